@@ -1,0 +1,19 @@
+"""Column names inside SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+
+def quoted(name: str) -> str:
+    """``name`` as an SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
+def all_present(names: Iterable[str]) -> str:
+    """The SQL condition that none of the columns is null."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names)

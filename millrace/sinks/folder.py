@@ -1,0 +1,93 @@
+"""The few file system operations that publishing needs, on whatever file system Spark writes to."""
+
+from __future__ import annotations
+
+import copy
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop file system whose renames are atomic."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._hadoop_path(self.path))
+
+    def make(self) -> Folder:
+        self._fs.mkdirs(self._hadoop_path(self.path))
+        return self
+
+    def names(self) -> list[str]:
+        """The sorted names of the visible entries; none if the folder is missing."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path(self.path)))
+        return sorted(name for name in names if not name.startswith("."))
+
+    def numbers(self, column: str) -> list[int]:
+        """The ascending values of the subfolders named ``<column>=<integer>``."""
+        prefix = f"{column}="
+        return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
+
+    def size_in_bytes(self) -> int:
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    @contextmanager
+    def staging(self) -> Iterator[Folder]:
+        """A new private path in this folder. Whatever has not been published from it on exit is discarded."""
+        stage = self / f".staging-{uuid.uuid4().hex}"
+        try:
+            yield stage
+        finally:
+            self._fs.delete(self._hadoop_path(stage.path), True)
+
+    def publish_as(self, destination: Folder) -> None:
+        """Rename this path to ``destination``. Raises ``FileExistsError`` if another writer got there first."""
+        target = self._hadoop_path(destination.path)
+        if self._fs.exists(target):
+            raise FileExistsError(destination.path)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._hadoop_path(self.path), target):
+            raise OSError(f"could not rename {self.path} to {destination.path}")
+        # Hadoop moves a folder into a destination that appeared meanwhile, where its name keeps it hidden.
+        if (destination / self.name).exists():
+            raise FileExistsError(destination.path)
+
+    def read_json(self, name: str) -> Any:
+        stream = self._fs.open(self._hadoop_path((self / name).path))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, name: str, content: Any) -> None:
+        """Add a small file, whole or not at all. A file of that name is left as it is."""
+        if (self / name).exists():
+            return
+        with self.staging() as stage:
+            stream = self._fs.create(self._hadoop_path(stage.path), False)
+            try:
+                stream.write(json.dumps(content, default=str).encode())
+            finally:
+                stream.close()
+            stage.publish_as(self / name)
