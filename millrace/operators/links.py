@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import lookup
+from millrace.operators.lookup import lookup
 
 Keep = Callable[[DataFrame], DataFrame]
 

@@ -8,6 +8,7 @@ Input that one task can take anyway stays in one slice and skips that step.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.dates import epoch_micros
+from millrace.operators.lookup import lookup
 from millrace.session import estimated_bytes
 
-MIN_SLICE_BYTES_SETTING = "millrace.slices.minBytes"
-MIN_SLICE_BYTES = 512 << 10
+# Input up to this size, as stored, is not sliced.
+UNSLICED_MAX_BYTES_SETTING = "millrace.unsliced.maxBytes"
+UNSLICED_MAX_BYTES = 4 << 20
 SLICES_PER_SHUFFLE_PARTITION = 8
 MAX_SLICES = 16_384
 
@@ -67,12 +70,12 @@ class Slices:
     def of(cls, rows: DataFrame, order: str) -> Slices:
         """Cut at quantiles of ``order``, so finely that a slice is a fraction of a shuffle partition."""
         conf = rows.sparkSession.conf
-        by_size = -(-estimated_bytes(rows) // int(conf.get(MIN_SLICE_BYTES_SETTING, str(MIN_SLICE_BYTES))))
-        by_cluster = SLICES_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-        count = min(by_size, by_cluster, MAX_SLICES)
-        position = _position(F.col(order), rows.schema[order].dataType) if count > 1 else None
+        if estimated_bytes(rows) <= int(conf.get(UNSLICED_MAX_BYTES_SETTING, str(UNSLICED_MAX_BYTES))):
+            return cls()
+        position = _position(F.col(order), rows.schema[order].dataType)
         if position is None:
             return cls()
+        count = min(SLICES_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
         shares = [index / count for index in range(1, count)]
         cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.25 / count)
         return cls([cut for cut in cuts if math.isfinite(cut)])
@@ -82,14 +85,27 @@ class Slices:
 
     @property
     def has_crowded_value(self) -> bool:
-        """Whether one value of the order column fills a slice by itself, which no cut can divide."""
-        return len(set(self.cuts)) < len(self.cuts)
+        """Whether one value of the order column, which no cut can divide, fills half a shuffle partition."""
+        return max(Counter(self.cuts).values(), default=0) >= SLICES_PER_SHUFFLE_PARTITION // 2
 
     def assign(self, rows: DataFrame, order: str) -> DataFrame:
         position = _position(F.col(order), rows.schema[order].dataType)
         return rows.withColumn(SLICE, count_at_most(position, sorted(set(self.cuts)), "double"))
 
 
+def with_key_figure(
+    rows: DataFrame, keys: Sequence[str], aggregate: str, name: str, slices: Slices, source: DataFrame | None = None
+) -> DataFrame:
+    """Add column ``name``: the SQL ``aggregate`` over all rows of the key. Rows with a null key get any value.
+
+    ``source`` may name cheaper rows that give the same figure.
+    """
+    if not slices:
+        return rows.withColumn(name, F.expr(aggregate).over(Window.partitionBy(*keys)))
+    figures = (rows if source is None else source).groupBy(*keys).agg(F.expr(aggregate).alias(name))
+    return lookup(rows, figures, keys)
+
+
 def with_next(
     rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str, slices: Slices
 ) -> DataFrame:

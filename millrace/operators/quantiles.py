@@ -8,8 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import lookup
-from millrace.operators.ordered import Slices, running
+from millrace.operators.ordered import Slices, running, with_key_figure
 
 
 def exact_quantiles(
@@ -20,15 +19,15 @@ def exact_quantiles(
     Keys and values are never null. Equal values are counted first, so only distinct ones are sorted.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    ranked = running(counts, keys, [value], Slices.of(rows, value), sums={"_rows_so_far": "_rows"})
-    totals = counts.groupBy(*keys).agg(F.sum("_rows").alias(count_column))
+    slices = Slices.of(rows, value)
+    ranked = running(counts, keys, [value], slices, sums={"_rows_so_far": "_rows"})
 
     def first_reaching(share: Fraction) -> Column:
         reached = F.col("_rows_so_far") * share.denominator >= F.col(count_column) * share.numerator
         return F.min(F.when(reached, F.col(value)))
 
     return (
-        lookup(ranked, totals, keys)
+        with_key_figure(ranked, keys, "sum(_rows)", count_column, slices, source=counts)
         .groupBy(*keys, count_column)
         .agg(*(first_reaching(share).alias(name) for name, share in shares.items()))
     )

@@ -4,15 +4,17 @@ WITH changes AS (
     WHERE customer_id IS NOT NULL AND version_no IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY customer_id, version_no ORDER BY load_no, change_id) = 1
 ),
+applied AS (
+    SELECT * FROM changes
+    WINDOW earlier_loads AS (PARTITION BY customer_id ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY coalesce(version_no > max(version_no) OVER earlier_loads, true)
+),
 versions AS (
     SELECT *,
            version_no AS __start_at,
            lead(version_no) OVER (PARTITION BY customer_id ORDER BY version_no) AS __end_at,
            __end_at IS NULL AS __is_current
-    FROM changes c
-    WHERE NOT EXISTS (
-        SELECT 1 FROM changes earlier
-        WHERE earlier.customer_id = c.customer_id AND earlier.load_no < c.load_no AND earlier.version_no >= c.version_no)
+    FROM applied
 )
 SELECT customer_id, full_name, email, phone, segment, __start_at, __end_at, __is_current
 FROM versions

@@ -9,15 +9,17 @@ changes AS (
     WHERE product_id IS NOT NULL AND updated_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY product_id, updated_at ORDER BY load_no, change_id) = 1
 ),
+applied AS (
+    SELECT * FROM changes
+    WINDOW earlier_loads AS (PARTITION BY product_id ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY coalesce(updated_at > max(updated_at) OVER earlier_loads, true)
+),
 versions AS (
     SELECT *,
            updated_at AS __start_at,
            lead(updated_at) OVER (PARTITION BY product_id ORDER BY updated_at) AS __end_at,
            __end_at IS NULL AS __is_current
-    FROM changes c
-    WHERE NOT EXISTS (
-        SELECT 1 FROM changes earlier
-        WHERE earlier.product_id = c.product_id AND earlier.load_no < c.load_no AND earlier.updated_at >= c.updated_at)
+    FROM applied
 ),
 summary AS (
     SELECT product_id, arg_max(change_id, updated_at) AS scd2_change_id, max(updated_at) AS current_since,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
 from millrace.functions.money import from_cents, marked_up, unit_price_cents
-from millrace.operators.joins import lookup
+from millrace.operators.lookup import lookup
 from millrace.operators.quantiles import exact_quantiles
 from millrace.operators.rule_mining import try_suggested_rules
 from millrace.plans.retail import first_deliveries

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.columns import DELETED, LOAD, SEQUENCE, TIE
-from millrace.operators.joins import as_of_join, lookup
+from millrace.operators.joins import as_of_join
+from millrace.operators.lookup import lookup
 from millrace.operators.ordered import Slices
 from millrace.plans.retail import LIVE_PRODUCTS, load_feed
 from millrace.sinks.workspace import Workspace

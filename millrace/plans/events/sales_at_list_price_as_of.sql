@@ -4,9 +4,12 @@ WITH changes AS (
     WHERE product_id IS NOT NULL AND updated_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY product_id, updated_at ORDER BY load_no, change_id) = 1
 ),
-versions AS (SELECT *, lead(updated_at) OVER (PARTITION BY product_id ORDER BY updated_at) AS replaced_at FROM changes)
+sales AS (
+    SELECT s.*, c.updated_at AS changed_at
+    FROM sales_raw s ASOF LEFT JOIN changes c ON s.product_id = c.product_id AND s.sold_at >= c.updated_at
+)
 SELECT s.sale_id, s.load_no, s.product_id, s.revenue, v.updated_at AS valid_from, v.category, v.price AS list_price,
        (v.price::DECIMAL(38, 2) * s.quantity - s.revenue)::DOUBLE AS discount
-FROM sales_raw s
-LEFT JOIN (SELECT * FROM versions WHERE op IS DISTINCT FROM 'DELETE') v
-    ON s.product_id = v.product_id AND v.updated_at <= s.sold_at AND s.sold_at < coalesce(v.replaced_at, 'infinity')
+FROM sales s
+LEFT JOIN (SELECT * FROM changes WHERE op IS DISTINCT FROM 'DELETE') v
+    ON s.product_id = v.product_id AND s.changed_at = v.updated_at

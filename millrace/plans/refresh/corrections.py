@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.columns import DELETED, LOAD
 from millrace.functions.money import marked_up
 from millrace.operators.changes import NEWEST, ChangeSpec
-from millrace.operators.joins import lookup
+from millrace.operators.lookup import lookup
 from millrace.operators.merging import Accumulate, Retract
 from millrace.plans.retail import ARRIVAL, IS_DELETE, load_feed, reported, with_parsed_date
 from millrace.sinks.workspace import Workspace

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import comparable_email, comparable_phone, is_valid_email
 from millrace.operators.changes import current_rows
-from millrace.operators.joins import lookup
+from millrace.operators.lookup import lookup
 from millrace.operators.links import connected_groups
 from millrace.plans.retail import LIVE_CUSTOMERS, first_deliveries, marked_up_total, reported
 from millrace.sinks.scratch import scratch_tables

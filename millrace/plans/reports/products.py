@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.changes import current_rows
-from millrace.operators.joins import lookup
+from millrace.operators.lookup import lookup
 from millrace.operators.links import follow_chains
 from millrace.plans.retail import LIVE_PRODUCTS, LIVE_STOCK, PRODUCTS, reported
 from millrace.sinks.scratch import scratch_tables

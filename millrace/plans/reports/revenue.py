@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.columns import LOAD
 from millrace.functions.money import mean
 from millrace.operators.changes import current_rows
-from millrace.operators.joins import lookup
+from millrace.operators.lookup import lookup
 from millrace.operators.ranking import lowest_first, top_row_per_key
 from millrace.plans.refresh.corrections import CORRECTED, CORRECTIONS, DELIVERED
 from millrace.plans.retail import (

@@ -44,10 +44,10 @@ class AppendTable(Table):
             with self.staging(rows, batch):
                 pass
 
-    def read(self, batch: Batch | None = None) -> DataFrame:
-        """All rows, or those that one batch appended."""
+    def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
+        """All rows, or those that the given batches appended."""
         # Spark takes scans of equal paths for equal, so reads at different times must differ in their paths.
-        paths = [self.batches(flow)[number].path for flow, number in ([batch] if batch else self.appended())]
+        paths = [self.batches(flow)[number].path for flow, number in (self.appended() if batches is None else batches)]
         if not paths:
             return no_rows(self.spark, self.schema())
         return self.spark.read.schema(self.schema()).parquet(*paths)

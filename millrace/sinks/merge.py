@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from millrace.columns import BATCH, BOOKKEEPING, DELETED
-from millrace.operators.joins import lookup
+from millrace.operators.lookup import lookup
 from millrace.operators.merging import MERGE_RULES, MergeRule
 from millrace.session import estimated_bytes
 from millrace.sinks.folder import Folder

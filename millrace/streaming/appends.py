@@ -43,4 +43,4 @@ def append_unseen(table: AppendTable, keys: Sequence[str], rows: DataFrame, batc
         firsts = first_row_per_key(rows, keys, [LOAD]) if LOAD in rows.columns else rows.dropDuplicates(list(keys))
         seen = table.create(rows.schema).read().select(*keys)
         table.append(firsts.join(seen, list(keys), "left_anti"), batch)
-    return table.read(batch)
+    return table.read([batch])

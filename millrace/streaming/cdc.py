@@ -6,7 +6,7 @@ rows of the keys that it holds.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,9 +15,8 @@ from millrace.columns import BATCH, BOOKKEEPING, CLOSED, DELETED, END_AT, IS_CUR
 from millrace.functions.names import all_present, listed, quoted
 from millrace.operators.changes import NEWEST, ChangeSpec, with_validity
 from millrace.operators.expectations import load_column_of
-from millrace.operators.joins import lookup
 from millrace.operators.merging import KeepHistory, KeepNewest, MergeRule
-from millrace.operators.ordered import Slices, with_next
+from millrace.operators.ordered import Slices, with_key_figure, with_next
 from millrace.operators.ranking import top_row_per_key
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
@@ -28,6 +27,15 @@ CHANGE_LOG_SCHEMA = (
     "equal_rows bigint, repeated_rows bigint, applied_rows bigint, new_keys bigint"
 )
 
+HISTORY_COUNTS = {
+    "rejected_rows": "IF(_outcome = 'rejected', _rows, 0)",
+    "late_rows": "IF(_outcome = 'late', _rows, 0)",
+    "equal_rows": "IF(_outcome = 'equal', _rows, 0)",
+    "repeated_rows": "IF(_outcome = 'newer', _rows - 1, 0)",
+    "applied_rows": "IF(_outcome = 'newer', 1, 0)",
+    "new_keys": f"IF(_outcome = 'newer' AND _mark IS NULL AND {IS_CURRENT}, 1, 0)",
+}
+
 
 class ChangeTarget:
     """A keyed table fed by the stream ``changes``. Every batch leaves its counts in the table ``change_log``."""
@@ -126,41 +134,30 @@ class CurrentState(LastBatchWins):
 class History(ChangeTarget):
     """Slowly changing dimension of type 2 that only moves forward.
 
-    A change applies if its sequence exceeds that of everything applied for its key in earlier batches; it then
+    A change applies if its sequence exceeds the key's mark, the highest applied in earlier batches. It then
     closes the open version and, unless it is a delete, opens one. Closed versions are never read again.
     """
 
-    OUTCOME_COUNTS: Mapping[str, str] = {
-        "rejected_rows": "IF(_outcome = 'rejected', _rows, 0)",
-        "late_rows": "IF(_outcome = 'late', _rows, 0)",
-        "equal_rows": "IF(_outcome = 'equal', _rows, 0)",
-        "repeated_rows": "IF(_outcome = 'applied', _rows - 1, 0)",
-        "applied_rows": "IF(_outcome = 'applied' AND _rows > 0, 1, 0)",
-        "new_keys": f"IF(_outcome = 'applied' AND _rows > 0 AND _mark IS NULL AND {IS_CURRENT}, 1, 0)",
-    }
-
-    def _rule(self) -> KeepHistory:
+    def _rule(self) -> MergeRule:
         return KeepHistory(self.spec.keys)
 
     def _stored_form(self, prepared: DataFrame) -> DataFrame:
         return self._with_closed(prepared.drop(TIE).withColumn(END_AT, F.col(SEQUENCE)))
 
     def _apply(self, prepared: DataFrame, number: int) -> None:
-        keys = list(self.spec.keys)
-        stored = self.table.stored(needed=prepared.select(*keys))
-        heads = self._rule().open_rows(stored.drop(END_AT, IS_CURRENT)).withColumnRenamed(START_AT, SEQUENCE)
-        marked = lookup(prepared, heads.selectExpr(*map(quoted, keys), f"{SEQUENCE} AS _mark"), keys)
-        judged = marked.selectExpr(
+        keys, slices = list(self.spec.keys), Slices.of(prepared, SEQUENCE)
+        once_open = self.table.stored(needed=prepared.select(*keys)).where(f"NOT {CLOSED}")
+        known = once_open.drop(END_AT, IS_CURRENT, CLOSED).withColumnRenamed(START_AT, SEQUENCE)
+        versions = _one_per_sequence(prepared, known, keys)
+        marked = with_key_figure(versions, keys, f"max(IF({BATCH} IS NULL, NULL, {SEQUENCE}))", "_mark", slices, known)
+        judged = with_next(marked, keys, SEQUENCE, SEQUENCE, END_AT, slices).selectExpr(
             "*",
             f"""CASE WHEN NOT ({self.spec.usable}) THEN 'rejected' WHEN {SEQUENCE} < _mark THEN 'late'
-                     WHEN {SEQUENCE} = _mark THEN 'equal' ELSE 'applied' END AS _outcome""",
+                     WHEN {SEQUENCE} = _mark THEN 'equal' ELSE 'newer' END AS _outcome""",
         )
-        changes = top_row_per_key(judged, [*keys, "_outcome", SEQUENCE], TIE, {"_rows": "count(*)"})
-        chain = changes.unionByName(heads.drop(CLOSED, BATCH).selectExpr("*", "'applied' AS _outcome"), True)
-        linked = with_next(chain, [*keys, "_outcome"], SEQUENCE, SEQUENCE, END_AT, Slices.of(prepared, SEQUENCE))
-        # An open delete stays as the key's mark; a stored version that remains open need not be written again.
-        wanted = f"_outcome = 'applied' AND IF({CLOSED}, NOT {DELETED}, _rows IS NOT NULL)"
-        self._store(self._with_closed(linked), wanted, number, self.OUTCOME_COUNTS)
+        # The row at the mark is the stored open version. A delete is kept only while it is open, as the mark.
+        wanted = f"IF({CLOSED}, _outcome IN ('equal', 'newer') AND NOT {DELETED}, _outcome = 'newer')"
+        self._store(self._with_closed(judged), wanted, number, HISTORY_COUNTS)
 
     @staticmethod
     def _with_closed(versions: DataFrame) -> DataFrame:
@@ -174,25 +171,33 @@ class RepairedHistory(ChangeTarget):
     and shortened versions are written; ``settled_load`` is the delivery that last did so.
     """
 
-    SETTLED = "settled_load"
-
     def _rule(self) -> MergeRule:
         return KeepNewest([*self.spec.keys, START_AT])
 
     def _stored_form(self, prepared: DataFrame) -> DataFrame:
         versions = with_validity(prepared.drop(TIE).withColumn(END_AT, F.col(SEQUENCE)))
-        return versions.selectExpr("*", f"CAST(NULL AS INT) AS {self.SETTLED}")
+        return versions.selectExpr("*", "CAST(NULL AS INT) AS settled_load")
 
     def _apply(self, prepared: DataFrame, number: int) -> None:
         keys = list(self.spec.keys)
-        stored = self.table.stored(needed=prepared.select(*keys)).drop(IS_CURRENT, self.SETTLED)
+        stored = self.table.stored(needed=prepared.select(*keys)).drop(IS_CURRENT, "settled_load")
         known = stored.withColumnsRenamed({START_AT: SEQUENCE, END_AT: "_stored_end"})
-        candidates = prepared.unionByName(known, allowMissingColumns=True)
-        # Incoming rows have no batch number yet, so they rank below any stored version of the same sequence.
-        versions = top_row_per_key(candidates, [*keys, SEQUENCE], f"struct({BATCH}, {TIE})", {"_rows": f"count({TIE})"})
-        successor = f"struct({SEQUENCE}, _load)"
-        linked = with_next(versions, keys, SEQUENCE, successor, "_next", Slices.of(candidates, SEQUENCE))
-        ended = linked.selectExpr("*", f"_next.{SEQUENCE} AS {END_AT}", f"greatest(_load, _next._load) AS {self.SETTLED}")
-        wanted = f"{all_present([*keys, START_AT])} AND ({BATCH} IS NULL OR NOT {END_AT} <=> _stored_end)"
-        rejected = f"IF({all_present([*keys, START_AT])}, 0, _rows)"
-        self._store(with_validity(ended), wanted, number, {"rejected_rows": rejected})
+        slices = Slices.of(prepared.unionByName(known, allowMissingColumns=True), SEQUENCE)
+        versions = _one_per_sequence(prepared, known, keys)
+        ended = with_next(versions, keys, SEQUENCE, f"struct({SEQUENCE}, _load)", "_next", slices).selectExpr(
+            "*",
+            f"_next.{SEQUENCE} AS {END_AT}",
+            "greatest(_load, _next._load) AS settled_load",
+            f"{self.spec.usable} AS _usable",
+        )
+        wanted = f"_usable AND ({BATCH} IS NULL OR NOT {END_AT} <=> _stored_end)"
+        self._store(with_validity(ended), wanted, number, {"rejected_rows": "IF(_usable, 0, _rows)"})
+
+
+def _one_per_sequence(prepared: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Incoming changes and stored versions as one row per key and sequence, with the incoming ones in ``_rows``.
+
+    Incoming rows have no batch number yet, so a stored version outranks them.
+    """
+    rows = prepared.unionByName(known, allowMissingColumns=True)
+    return top_row_per_key(rows, [*keys, SEQUENCE], f"struct({BATCH}, {TIE})", {"_rows": f"count({TIE})"})
