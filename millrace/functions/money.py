@@ -10,10 +10,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.settings import DEFAULTS, MARKUP_RATE
 
-
-def marked_up(amount: Column, rate: str = DEFAULTS[MARKUP_RATE]) -> Column:
+def marked_up(amount: Column, rate: str) -> Column:
     """``amount`` times ``rate``, unrounded. The type is the same for every rate, so tables outlive a change."""
     if not re.fullmatch(r"[0-9]{1,3}(\.[0-9]{1,4})?", rate):
         raise ValueError(f"a markup rate is a number below 1000 with at most four decimals, not {rate!r}")
@@ -26,10 +24,12 @@ def mean(total: Column, count: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
+    """An amount with two decimals as a whole number."""
     return (amount * 100).cast("bigint")
 
 
 def from_cents(cents: Column) -> Column:
+    """A whole number of cents as an exact amount."""
     return cents.cast("decimal(20,0)") * F.expr("0.01BD")
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.columns import BOOKKEEPING, DELETED, END_AT, IS_CURRENT, SEQUENCE, START_AT, TIE
-from millrace.functions.names import all_present, listed, quoted
-from millrace.operators.ordered import Slices, collapse_runs, count_at_most, with_next
+from millrace.functions.search import constant_array
+from millrace.functions.sql import all_present, listed, quoted
+from millrace.operators.ordered import Slices, collapse_runs, with_next
 from millrace.operators.ranking import lowest_first, top_row_per_key
 
 NEWEST = f"struct({SEQUENCE}, {TIE})"
@@ -45,9 +46,11 @@ class ChangeSpec:
             raise ValueError("a key column cannot be left out")
 
     def keeping(self, *columns: str) -> ChangeSpec:
+        """This spec for a result of the keys and ``columns`` only."""
         return replace(self, columns=columns)
 
     def without(self, *columns: str) -> ChangeSpec:
+        """This spec for a result that leaves ``columns`` out."""
         return replace(self, except_columns=columns)
 
     @property
@@ -68,9 +71,11 @@ class ChangeSpec:
         )
 
     def accepted(self, log: DataFrame) -> DataFrame:
+        """The prepared changes that are not rejected."""
         return self.prepare(log).where(self.usable)
 
     def one_per_sequence(self, accepted: DataFrame) -> DataFrame:
+        """Of the changes that share a key and a sequence, the one that wins the tie."""
         return top_row_per_key(accepted, [*self.keys, SEQUENCE], TIE)
 
 
@@ -82,15 +87,16 @@ def current_rows(log: DataFrame, spec: ChangeSpec) -> DataFrame:
 def history(log: DataFrame, spec: ChangeSpec) -> DataFrame:
     """A version for every change, valid until the key's next one. A delete ends a version and starts none."""
     accepted = spec.accepted(log)
-    slices = Slices.of(accepted, SEQUENCE)
-    return _visible(with_validity(with_next(spec.one_per_sequence(accepted), spec.keys, SEQUENCE, SEQUENCE, END_AT, slices)))
+    slices = Slices.of(accepted, spec.keys, SEQUENCE)
+    ended = with_next(spec.one_per_sequence(accepted), spec.keys, SEQUENCE, SEQUENCE, END_AT, slices)
+    return _visible(with_validity(ended))
 
 
 def tracked_history(log: DataFrame, spec: ChangeSpec, tracked: Sequence[str], count_column: str) -> DataFrame:
     """A version only where a ``tracked`` column changes; ``count_column`` tells how many changes it covers."""
-    accepted = spec.accepted(log)
-    slices = Slices.of(accepted, SEQUENCE)
-    changes = spec.one_per_sequence(accepted.select(*spec.keys, *tracked, SEQUENCE, TIE, DELETED))
+    accepted = spec.keeping(*tracked).accepted(log)
+    slices = Slices.of(accepted, spec.keys, SEQUENCE)
+    changes = spec.one_per_sequence(accepted)
     runs = collapse_runs(changes, spec.keys, SEQUENCE, END_AT, [*tracked, DELETED], count_column, slices)
     return _visible(with_validity(runs)).select(*spec.keys, *tracked, START_AT, END_AT, IS_CURRENT, count_column)
 
@@ -98,20 +104,19 @@ def tracked_history(log: DataFrame, spec: ChangeSpec, tracked: Sequence[str], co
 def rows_as_of(
     log: DataFrame, spec: ChangeSpec, instants: Sequence[datetime.date | int], instant_column: str
 ) -> DataFrame:
-    """For each of the ``instants``, the rows that were current then.
+    """For each of one or more ``instants``, the rows that were current then.
 
     Only a key's last change before each instant can matter, so its log shrinks to one row per instant first.
     """
     instants = sorted(set(instants))
     accepted = spec.accepted(log)
-    sequence_type = dict(accepted.dtypes)[SEQUENCE]
-    points = F.array(*(F.lit(str(instant)).cast(sequence_type) for instant in instants))
-    passed = count_at_most(F.col(SEQUENCE), instants, sequence_type) - F.array_contains(points, F.col(SEQUENCE)).cast("int")
-    in_time = accepted.withColumn("_first", passed).where(F.col("_first") < len(instants))
-    deciding = top_row_per_key(in_time, [*spec.keys, "_first"], NEWEST)
-    until = F.lead("_first", default=len(instants)).over(Window.partitionBy(*spec.keys).orderBy("_first"))
-    covered = deciding.withColumn("_covered", F.slice(points, F.col("_first") + 1, until - F.col("_first")))
-    return _visible(covered.withColumn(instant_column, F.explode("_covered")).drop("_first", "_covered"))
+    points = constant_array(instants, dict(accepted.dtypes)[SEQUENCE])
+    missed = F.col("_missed")
+    placed = accepted.withColumn("_missed", F.size(F.filter(points, lambda point: point < F.col(SEQUENCE))))
+    deciding = top_row_per_key(placed.where(missed < len(instants)), [*spec.keys, "_missed"], NEWEST)
+    until = F.lead(missed, default=len(instants)).over(Window.partitionBy(*spec.keys).orderBy(missed))
+    covered = deciding.withColumn("_covered", F.slice(points, missed + 1, until - missed))
+    return _visible(covered.withColumn(instant_column, F.explode("_covered")).drop("_missed", "_covered"))
 
 
 def with_validity(versions: DataFrame) -> DataFrame:

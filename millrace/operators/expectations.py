@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.columns import LOAD
+from millrace.operators.tally import Tally, load_of
 
 
 class Policy(StrEnum):
@@ -88,33 +88,20 @@ class ExpectationFailed(RuntimeError):
 
 
 class Audit:
-    """Counts violations while ``kept_rows`` is written, so checking costs no second scan.
-
-    Write ``kept_rows`` without a further shuffle: Spark counts a task of the last stage once, however often it
-    is retried, whereas an earlier stage is counted again when a lost executor makes it run again.
-    """
+    """Counts violations while ``kept_rows`` is written, which should happen without a further shuffle."""
 
     def __init__(self, rows: DataFrame, rules: Sequence[Rule]):
         if len({rule.name for rule in rules}) < len(rules):
             raise ValueError("the rules of a dataset need distinct names")
         self._rules = rules
-        self._observation = Observation()
         keeps = " AND ".join(rule.holds for rule in rules if rule.policy == Policy.DROP) or "true"
-        counts = [
-            f"max({load_column_of(rows)}) AS load",
-            "count(*) AS received",
-            f"count_if({keeps}) AS kept",
-            *(f"count_if(NOT {rule.holds}) AS failed_{index}" for index, rule in enumerate(rules)),
-        ]
-        self.kept_rows = rows.observe(self._observation, *map(F.expr, counts)).where(keeps)
+        totals = {"load": f"max({load_of(rows)})", "received": "count(*)", "kept": f"count_if({keeps})"}
+        failures = {f"failed_{index}": f"count_if(NOT {rule.holds})" for index, rule in enumerate(rules)}
+        self._tally = Tally(rows, totals | failures)
+        self.kept_rows = self._tally.rows.where(keeps)
 
     def findings(self) -> Findings:
         """The counts, once ``kept_rows`` has been written."""
-        counts = self._observation.get
+        counts = self._tally.result()
         failed = {rule: counts[f"failed_{index}"] for index, rule in enumerate(self._rules)}
         return Findings(counts["load"], counts["received"], counts["kept"], failed)
-
-
-def load_column_of(rows: DataFrame) -> str:
-    """SQL for the delivery that logs name for a row: null for sources that don't number theirs."""
-    return LOAD if LOAD in rows.columns else "CAST(NULL AS INT)"

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from millrace.columns import BOOKKEEPING, LOAD
 from millrace.functions.json import DOCUMENT
-from millrace.functions.names import quoted
+from millrace.functions.sql import quoted
 
 MAX_FIELDS = 10_000
 MAX_DECIMAL_DIGITS = 38

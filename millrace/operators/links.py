@@ -8,10 +8,11 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.lookup import lookup
+from millrace.operators.tally import Tally
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -72,6 +73,5 @@ def connected_groups(edges: DataFrame, keep: Keep) -> DataFrame:
 
 def _keep_counted(rows: DataFrame, keep: Keep, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Store ``rows``, counting on the way how many meet each SQL condition."""
-    observation = Observation()
-    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-    return keep(rows.observe(observation, *counts)), observation.get
+    tally = Tally(rows, {name: f"count_if({condition})" for name, condition in conditions.items()})
+    return keep(tally.rows), tally.result()

@@ -1,4 +1,4 @@
-"""The join of facts with a dimension."""
+"""Joins by key of facts with a dimension, and of a batch with a table that is far larger."""
 
 from __future__ import annotations
 
@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import all_present, quoted
+from millrace.functions.sql import all_present, listed, quoted
+from millrace.session import estimated_bytes
+from millrace.settings import KEY_FILTER_MIN_BYTES, Settings
+
+# A key filter is at most this many rows of two longs, whatever the batch holds.
+KEY_FILTER_WORDS = 1 << 21
+# Larger batches set most of its bits, and it would let nearly everything through.
+KEY_FILTER_MAX_BATCH_BYTES = 1 << 30
+KEY_FILTER_MIN_RATIO = 4
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,3 +29,26 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     known = dimension.where(all_present(keys)).withColumnsRenamed(renamed)
     same_key = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
     return facts.join(known, F.expr(same_key), how).drop(*renamed.values())
+
+
+def narrowed_to(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
+    """``stored`` with all rows of the keys in ``batch_keys``, and with all or none of each other key's.
+
+    If the table is large, and much larger than the batch, most other keys are left out while it is scanned. The
+    shuffle that follows then grows with the batch and not with the table.
+    """
+    stored_bytes = estimated_bytes(stored)
+    if stored_bytes < Settings(stored.sparkSession).number(KEY_FILTER_MIN_BYTES):
+        return stored
+    if estimated_bytes(batch_keys) > min(stored_bytes // KEY_FILTER_MIN_RATIO, KEY_FILTER_MAX_BATCH_BYTES):
+        return stored
+    return likely_matches(stored, batch_keys)
+
+
+def likely_matches(rows: DataFrame, keys: DataFrame, words: int = KEY_FILTER_WORDS) -> DataFrame:
+    """The rows whose key hashes to the same bit as one of ``keys``: a Bloom filter of at most ``words`` longs."""
+    hashed = f"xxhash64({listed(keys.columns)})"
+    word, bit = f"pmod(shiftright({hashed}, 6), {words})", f"shiftleft(1L, CAST({hashed} & 63 AS INT))"
+    same_types = keys.to(rows.select(*map(quoted, keys.columns)).schema.toNullable())
+    bitmap = same_types.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND ({bit} & _bits) <> 0"), "left_semi")

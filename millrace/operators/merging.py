@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.columns import BATCH, CLOSED, DELETED
-from millrace.functions.names import quoted
+from millrace.functions.sql import quoted
 from millrace.operators.ranking import top_row_per_key
 
 

@@ -1,8 +1,8 @@
 """Windows over the rows of a key in order, for keys that may hold a large share of all rows.
 
-``Window.partitionBy(key)`` sorts all of a key in one task. Here the order column is cut into slices of equal
-row count, windows run per key and slice, and a second, small step carries results across the slice borders.
-Input that one task can take anyway stays in one slice and skips that step.
+``Window.partitionBy(key)`` sorts all of a key in one task. Here the rows of a hot key are cut into slices along
+the order column, windows run per key and slice, and a second step carries results across the slice borders.
+Without a hot key, every function is the plain window.
 """
 
 from __future__ import annotations
@@ -12,85 +12,76 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.dates import epoch_micros
+from millrace.functions.search import count_at_most
+from millrace.functions.sql import listed
 from millrace.operators.lookup import lookup
-from millrace.session import estimated_bytes
+from millrace.session import estimated_bytes, shuffle_partitions
+from millrace.settings import UNSLICED_MAX_BYTES, Settings
 
-# Input up to this size, as stored, is not sliced.
-UNSLICED_MAX_BYTES_SETTING = "millrace.unsliced.maxBytes"
-UNSLICED_MAX_BYTES = 4 << 20
 SLICES_PER_SHUFFLE_PARTITION = 8
-MAX_SLICES = 16_384
+MAX_SLICES = 8192
+
+# Like the bounds of Spark's own range partitioning, hot keys and cuts are estimated from a share of the rows.
+PROBED_BYTES = 2 << 20
+PROBED_BYTES_PER_SLICE = 8 << 10
+MIN_PROBED_SHARE = 1e-4
+MAX_PROBING_TASKS = 128
 
 SLICE = "_slice"
 EDGES = -1
 
 
-def count_at_most(value: Column, ascending: Sequence[object], sql_type: str) -> Column:
-    """How many of the constants ``ascending`` are at most ``value``, by binary search; 0 for null."""
-    if not ascending:
-        return F.lit(0)
-    bounds = F.split(F.lit(",".join(map(str, ascending))), ",").cast(f"array<{sql_type}>")
-    strides = [1 << power for power in reversed(range(len(ascending).bit_length()))]
-
-    def search(sought: Column) -> Column:
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(bounds, found + stride) <= sought, found + stride).otherwise(found)
-
-        return F.aggregate(F.expr(f"array({', '.join(map(str, strides))})"), F.lit(0), advance)
-
-    # Bound to a lambda variable, the value is computed once and not in every step.
-    return F.transform(F.array(value), search)[0]
-
-
-def _position(value: Column, data_type: T.DataType) -> Column | None:
-    """A number that never falls as ``value`` rises; None for types without one, such as text."""
-    if isinstance(data_type, T.StructType):
-        return _position(value[data_type[0].name], data_type[0].dataType)
-    if isinstance(data_type, T.TimestampNTZType):
-        return epoch_micros(value).cast("double")
-    if isinstance(data_type, T.DateType):
-        return F.unix_date(value).cast("double")
-    if isinstance(data_type, T.NumericType | T.TimestampType):
-        return value.cast("double")
-    return None
-
-
 @dataclass(frozen=True)
 class Slices:
-    """Cuts through an order column. They decide how work is spread, never what comes out."""
+    """The hashes of hot keys, and cuts through the order column. They spread the work and never change a result."""
 
+    hot_hashes: Sequence[int] = ()
     cuts: Sequence[float] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, order: str) -> Slices:
-        """Cut at quantiles of ``order``, so finely that a slice is a fraction of a shuffle partition."""
-        conf = rows.sparkSession.conf
-        if estimated_bytes(rows) <= int(conf.get(UNSLICED_MAX_BYTES_SETTING, str(UNSLICED_MAX_BYTES))):
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Slices:
+        """Find the keys that would fill half a shuffle partition, and cut ``order`` into far smaller parts.
+
+        Input that one task can take anyway is not looked at, nor is an order by text, which has no cuts.
+        """
+        spark, size = rows.sparkSession, estimated_bytes(rows)
+        if size <= Settings(spark).number(UNSLICED_MAX_BYTES):
             return cls()
         position = _position(F.col(order), rows.schema[order].dataType)
         if position is None:
             return cls()
-        count = min(SLICES_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-        shares = [index / count for index in range(1, count)]
-        cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.25 / count)
-        return cls([cut for cut in cuts if math.isfinite(cut)])
+        partitions = shuffle_partitions(spark)
+        count = min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
+        probed_share = min(1.0, max((PROBED_BYTES + count * PROBED_BYTES_PER_SLICE) / size, MIN_PROBED_SHARE))
+        hashes, cuts = (
+            rows.sample(probed_share, seed=0)
+            .select(F.hash(*keys).alias("hash"), position.alias("position"))
+            .repartition(min(partitions, MAX_PROBING_TASKS))
+            .approxQuantile(["hash", "position"], [index / count for index in range(1, count)], 0.25 / count)
+        )
+        return cls([int(each) for each in _crowded(hashes)], [cut for cut in cuts if math.isfinite(cut)])
 
     def __bool__(self) -> bool:
-        return bool(self.cuts)
+        return bool(self.hot_hashes and self.cuts)
 
     @property
     def has_crowded_value(self) -> bool:
-        """Whether one value of the order column, which no cut can divide, fills half a shuffle partition."""
-        return max(Counter(self.cuts).values(), default=0) >= SLICES_PER_SHUFFLE_PARTITION // 2
+        """Whether a hot key may have too many rows on one value of the order column, which no cut can divide."""
+        return bool(self.hot_hashes and _crowded(self.cuts))
 
-    def assign(self, rows: DataFrame, order: str) -> DataFrame:
+    def is_hot(self, keys: Sequence[str]) -> Column:
+        return F.expr(f"hash({listed(keys)}) IN ({', '.join(map(str, self.hot_hashes))})")
+
+    def assign(self, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        """Add ``_slice``, which rises with ``order`` in a hot key and is 0 in all others."""
         position = _position(F.col(order), rows.schema[order].dataType)
-        return rows.withColumn(SLICE, count_at_most(position, sorted(set(self.cuts)), "double"))
+        number = count_at_most(position, sorted(set(self.cuts)), "double")
+        return rows.withColumn(SLICE, F.when(self.is_hot(keys), number).otherwise(0))
 
 
 def with_key_figure(
@@ -106,9 +97,7 @@ def with_key_figure(
     return lookup(rows, figures, keys)
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str, slices: Slices
-) -> DataFrame:
+def with_next(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str, slices: Slices) -> DataFrame:
     """Add column ``name``: the non-null SQL expression ``value`` on the key's next row, null on its last.
 
     ``order`` is unique within a key. The first and last rows of all slices meet in a second window, where the
@@ -118,7 +107,7 @@ def with_next(
     if not slices:
         return rows.withColumn(name, following.over(Window.partitionBy(*keys).orderBy(order)))
     window = Window.partitionBy(*keys, SLICE).orderBy(order)
-    inside = slices.assign(rows, order).withColumn(name, following.over(window))
+    inside = slices.assign(rows, keys, order).withColumn(name, following.over(window))
     across = _edges_together(inside, keys, order, is_last=F.col(name).isNull())
     return across.withColumn(name, F.coalesce(name, following.over(window))).drop(SLICE)
 
@@ -130,12 +119,11 @@ def collapse_runs(
 
     ``start`` is unique within a key. ``end`` becomes the next run's start and ``count`` the run's rows.
     """
-    runs = rows.select(
-        *keys, *tracked, start, F.lit(None).cast(rows.schema[start].dataType).alias(end), F.lit(1).alias(count)
-    )
+    no_end = F.lit(None).cast(rows.schema[start].dataType)
+    runs = rows.select(*keys, *tracked, start, no_end.alias(end), F.lit(1).alias(count))
     if not slices:
         return _join_neighbours(runs, keys, start, end, tracked, count)
-    inside = _join_neighbours(slices.assign(runs, start), [*keys, SLICE], start, end, tracked, count)
+    inside = _join_neighbours(slices.assign(runs, keys, start), [*keys, SLICE], start, end, tracked, count)
     across = _edges_together(inside, keys, start, is_last=F.col(end).isNull())
     return _join_neighbours(across, [*keys, SLICE], start, end, tracked, count).drop(SLICE)
 
@@ -151,34 +139,53 @@ def running(
     """Add running results over a key's rows up to each row. Keys are never null; ``order[0]`` is sliced.
 
     ``sums`` and ``latest`` map new columns to the column that is added up, or whose last non-null value is
-    carried forward. A slice starts from a summary of the slices before it.
+    carried forward. A slice of a hot key starts from a summary of the slices before it.
     """
     sums, latest = sums or {}, latest or {}
 
-    def results(window: Window) -> dict[str, Column]:
+    def results(window: WindowSpec) -> dict[str, Column]:
         added = {name: F.coalesce(F.sum(source).over(window), F.lit(0)) for name, source in sums.items()}
         return added | {name: F.last(source, True).over(window) for name, source in latest.items()}
 
-    def so_far(*partition: str) -> Window:
+    def so_far(*partition: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
+    def continued(name: str, own: Column) -> Column:
+        carried = F.col("_carried")[name]
+        return own + F.zeroifnull(carried) if name in sums else F.coalesce(own, carried)
+
     if not slices:
         return rows.withColumns(results(so_far(*keys)))
 
-    sliced = slices.assign(rows, order[0])
-    summaries = sliced.groupBy(*keys, SLICE).agg(
-        *(F.sum(source).alias(source) for source in sums.values()),
-        *(F.max_by(source, F.when(F.isnotnull(source), F.struct(*order))).alias(source) for source in latest.values()),
+    sliced = slices.assign(rows, keys, order[0])
+    totals = [F.sum(name).alias(name) for name in sums.values()]
+    lasts = [F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in latest.values()]
+    summaries = sliced.where(slices.is_hot(keys)).groupBy(*keys, SLICE).agg(*totals, *lasts)
+    earlier = results(Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1))
+    summary = F.struct(*(result.alias(name) for name, result in earlier.items())).alias("_carried")
+    return (
+        sliced.join(summaries.select(*keys, SLICE, summary), [*keys, SLICE], "left")
+        .withColumns({name: continued(name, own) for name, own in results(so_far(*keys, SLICE)).items()})
+        .drop(SLICE, "_carried")
     )
-    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(result.alias(name) for name, result in results(before).items()))
-    joined = sliced.join(summaries.select(*keys, SLICE, carried.alias("_carried")), [*keys, SLICE])
-    return joined.withColumns(
-        {
-            name: own + F.col("_carried")[name] if name in sums else F.coalesce(own, F.col("_carried")[name])
-            for name, own in results(so_far(*keys, SLICE)).items()
-        }
-    ).drop(SLICE, "_carried")
+
+
+def _crowded(quantiles: Sequence[float]) -> list[float]:
+    """The values that span so many quantiles that their rows would fill half a shuffle partition."""
+    return [value for value, spans in Counter(quantiles).items() if spans >= SLICES_PER_SHUFFLE_PARTITION // 2]
+
+
+def _position(value: Column, data_type: T.DataType) -> Column | None:
+    """A number that never falls as ``value`` rises; None for types without one, such as text."""
+    if isinstance(data_type, T.StructType):
+        return _position(value[data_type[0].name], data_type[0].dataType)
+    if isinstance(data_type, T.TimestampNTZType):
+        return epoch_micros(value).cast("double")
+    if isinstance(data_type, T.DateType):
+        return F.unix_date(value).cast("double")
+    if isinstance(data_type, T.NumericType | T.TimestampType):
+        return value.cast("double")
+    return None
 
 
 def _edges_together(rows: DataFrame, keys: Sequence[str], order: str, is_last: Column) -> DataFrame:

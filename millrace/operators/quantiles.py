@@ -19,7 +19,7 @@ def exact_quantiles(
     Keys and values are never null. Equal values are counted first, so only distinct ones are sorted.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    slices = Slices.of(rows, value)
+    slices = Slices.of(rows, keys, value)
     ranked = running(counts, keys, [value], slices, sums={"_rows_so_far": "_rows"})
 
     def first_reaching(share: Fraction) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.names import listed, quoted
+from millrace.functions.sql import listed, quoted
 
 
 def top_row_per_key(

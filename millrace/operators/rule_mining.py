@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.columns import LOAD
-from millrace.functions.names import quoted
+from millrace.functions.sql import quoted, text_literal
 from millrace.operators.expectations import Rule, expect
 
 # A rule is proposed if about this share of the earlier rows meets it.
@@ -64,9 +64,11 @@ def suggest_rules(rows: DataFrame) -> list[Suggestion]:
         F.struct(*(F.percentile_approx(quoted(name), [RARE_SHARE, 1 - RARE_SHARE]).alias(name) for name in amounts)),
     ).first()
 
-    suggestions = [Suggestion(field.name, "not_null") for field in fields if filled[field.name] >= MIN_COVERAGE * total > 0]
-    suggestions += [Suggestion(name, "range", "BETWEEN {} AND {}".format(*ranges[name])) for name in amounts if ranges[name]]
-    return [*suggestions, *_text_rules(rows, {name: filled[name] for name in texts if filled[name]})]
+    return [
+        *(Suggestion(field.name, "not_null") for field in fields if filled[field.name] >= MIN_COVERAGE * total > 0),
+        *(Suggestion(name, "range", "BETWEEN {} AND {}".format(*ranges[name])) for name in amounts if ranges[name]),
+        *_text_rules(rows, {name: filled[name] for name in texts if filled[name]}),
+    ]
 
 
 def try_suggested_rules(rows: DataFrame, is_newest: Column) -> DataFrame:
@@ -130,19 +132,15 @@ def _layout(text: Column, count_digits: bool) -> Column:
 
 
 def _value_rule(column: str, values: Sequence[str]) -> Suggestion:
-    return Suggestion(column, "value_set", f"IN ({', '.join(map(_literal, values))})")
+    return Suggestion(column, "value_set", f"IN ({', '.join(map(text_literal, values))})")
 
 
 def _format_rule(column: str, layouts: Sequence[str]) -> Suggestion:
-    return Suggestion(column, "format", "RLIKE " + _literal(rf"\A(?:{'|'.join(map(_pattern, layouts))})\z"))
+    alternatives = "|".join(map(_pattern, layouts))
+    return Suggestion(column, "format", "RLIKE " + text_literal(rf"\A(?:{alternatives})\z"))
 
 
 def _pattern(layout: str) -> str:
     runs = {"a": r"\p{L}+", "w": r"[\p{L}0-9]+"}
     parts = re.findall("9+|.", layout, re.DOTALL)
     return "".join(f"[0-9]{{{len(part)}}}" if part[0] == "9" else runs.get(part) or re.escape(part) for part in parts)
-
-
-def _literal(text: str) -> str:
-    """``text`` as an SQL string. The escaped brace keeps Spark from substituting ``${...}`` in it."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

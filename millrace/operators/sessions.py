@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.columns import DELETED
 from millrace.functions.dates import floor_to_minutes
+from millrace.functions.sql import named
 
 START = "session_start"
 END = "session_end"
@@ -34,29 +35,31 @@ class Sessions:
         """
         period = floor_to_minutes(F.col(self.time), self.gap_minutes).alias("_period")
         aggregates = {START: f"min({self.time})", END: f"max({self.time})", **self.measures}
-        grouped = events.groupBy(self.key, period)
-        return grouped.agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())).drop("_period")
+        return events.groupBy(self.key, period).agg(*named(aggregates)).drop("_period")
 
     def changes(self, stored: DataFrame, events: DataFrame) -> DataFrame:
         """What new ``events`` do to ``stored`` sessions, keyed by key and start.
 
         Gives each session that gained an event, and a delete marker for each stored start that it swallowed.
         """
-        pieces = self.pieces(events).selectExpr("*", "true AS _new").unionByName(stored.selectExpr("*", "false AS _new"))
+        added = self.pieces(events).selectExpr("*", "true AS _new")
+        pieces = added.unionByName(stored.selectExpr("*", "false AS _new"))
         in_order = Window.partitionBy(self.key).orderBy(START, "_new")
         reach = F.max(END).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.col(START) > reach + F.expr(f"INTERVAL {self.gap_minutes} MINUTES")
-        sessions = (
+        figures = {
+            "_start": f"min({START})",
+            END: f"max({END})",
+            **{name: f"sum({name})" for name in self.measures},
+            "_changed": "bool_or(_new)",
+            "_stored_starts": f"collect_list(IF(_new, NULL, {START}))",
+        }
+        return (
             pieces.withColumn("_opens", opens)
             .withColumn("_session", F.count_if("_opens").over(in_order))
             .groupBy(self.key, "_session")
-            .agg(
-                F.expr(f"min({START}) AS _start"),
-                F.expr(f"max({END}) AS {END}"),
-                *(F.expr(f"sum({name}) AS {name}") for name in self.measures),
-                F.expr("bool_or(_new) AS _changed"),
-                F.expr(f"collect_list(IF(_new, NULL, {START})) AS _stored_starts"),
-            )
+            .agg(*named(figures))
+            .where("_changed")
+            .selectExpr("*", f"explode(array_union(array(_start), _stored_starts)) AS {START}")
+            .selectExpr(self.key, START, END, *self.measures, f"{START} <> _start AS {DELETED}")
         )
-        starts = sessions.where("_changed").selectExpr("*", f"explode(array_union(array(_start), _stored_starts)) AS {START}")
-        return starts.selectExpr(self.key, START, END, *self.measures, f"{START} <> _start AS {DELETED}")

@@ -29,7 +29,8 @@ def count_frequent(items: DataFrame, summary: DataFrame | None, counters: int) -
     items, all counts are lowered by that of the first one left out, so none falls short of the truth by more
     than ``total_rows / (counters + 1)`` (Misra and Gries, 1982; merged as in Agarwal and others, 2012).
     """
-    tallies = items.toDF("item").where("item IS NOT NULL").selectExpr("1L AS rows", "explode(array(item, NULL)) AS item")
+    present = items.toDF("item").where("item IS NOT NULL")
+    tallies = present.selectExpr("1L AS rows", "explode(array(item, NULL)) AS item")
     if summary is not None:
         tallies = tallies.union(summary.selectExpr("inline(counts)")).union(summary.selectExpr("total_rows", "NULL"))
     # The null item carries the total, and so sorts first.

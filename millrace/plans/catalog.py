@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
         batch.batch_medallion_daily_revenue,
         batch.explore_daily_revenue,
         batch.layer_reconciliation,
+        stream.stream_silver_sales,
         stream.stream_medallion_daily_revenue,
         stream.silver_sales_crash_restart,
         stream.full_refresh_streaming_tables,
@@ -51,6 +52,7 @@ JOBS: dict[str, Job] = {
         current.stock_scd1_composite_key,
         current.scd1_change_feed,
         history.products_cdc_scd2,
+        history.scd2_current_versions,
         history.scd2_with_deletes,
         history.customers_scd2_by_version,
         history.scd2_late_history_repair,

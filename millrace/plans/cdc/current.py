@@ -5,57 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.columns import LOAD
-from millrace.operators.changes import ChangeSpec
-from millrace.plans.retail import LIVE_PRODUCTS, LIVE_STOCK, PRODUCTS, load_feed
+from millrace.plans.cdc.tables import CURRENT_STOCK, LIVE_PRODUCTS_SCD1, MERGED_PRODUCTS, PRODUCT_OFFERS, PRODUCTS_SCD1
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
-from millrace.streaming.cdc import ChangeTarget, CurrentState, LastBatchWins
-from millrace.streaming.flow import Flow
-
-PRODUCTS_SCD1 = ("products_scd1", "The newest state of each product.")
-
-
-def follow_changes(
-    workspace: Workspace, source: str, log: str, kind: type[ChangeTarget], name: str, comment: str, spec: ChangeSpec
-) -> ChangeTarget:
-    """Bring the table ``name`` up to date with the change log ``log``."""
-    feed = load_feed(workspace, source, log)
-    target = kind(workspace, name, comment, feed.stream(), spec)
-    target.flow.follow(feed)
-    return target
+from millrace.streaming.flow import Flow, fan_out
 
 
 def products_cdc_scd1(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep each product's newest change, which no late or repeated one can overwrite."""
-    workspace, spec = Workspace(spark, target), PRODUCTS.without("updated_at")
-    return follow_changes(workspace, source, "products_raw", CurrentState, *PRODUCTS_SCD1, spec).read()
+    return PRODUCTS_SCD1.update(Workspace(spark, target), source).read()
 
 
 def products_merge_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert each batch's newest row per product, for sources whose latest delivery is always right."""
-    table = ("products_merged", "Each product as its latest delivery had it.")
-    return follow_changes(Workspace(spark, target), source, "products_raw", LastBatchWins, *table, PRODUCTS).read()
+    return MERGED_PRODUCTS.update(Workspace(spark, target), source).read()
 
 
 def scd1_with_deletes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the products that exist now. Only a change newer than its delete brings a product back."""
-    spec = LIVE_PRODUCTS.keeping("change_id", "product_name", "category", "status", "price", "replaced_by")
-    table = ("live_products", "The newest state of each product that is not deleted.")
-    return follow_changes(Workspace(spark, target), source, "products_raw", CurrentState, *table, spec).read()
+    return LIVE_PRODUCTS_SCD1.update(Workspace(spark, target), source).read()
 
 
 def stock_scd1_composite_key(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the current stock level of each product in each store."""
-    spec = LIVE_STOCK.keeping("change_id", "on_hand", "updated_at")
-    table = ("current_stock", "Units on hand per store and product.")
-    return follow_changes(Workspace(spark, target), source, "stock_raw", CurrentState, *table, spec).read()
+    return CURRENT_STOCK.update(Workspace(spark, target), source).read()
 
 
 def net_changes(transitions: DataFrame) -> DataFrame:
     """The inserts, updates and deletes among the states of products before and after a batch."""
     same = "(before IS NULL) = (after IS NULL) AND before.status <=> after.status AND before.price <=> after.price"
     return transitions.where(f"NOT ({same})").selectExpr(
-        f"change.{LOAD}",
+        LOAD,
         "product_id",
         "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END AS change_type",
         "before.status AS old_status",
@@ -68,15 +48,13 @@ def net_changes(transitions: DataFrame) -> DataFrame:
 def scd1_change_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish what each load really changed in the products' status and price, for downstream refreshes."""
     workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "products_raw", "change_id", "product_id", "status", "price", "op", "updated_at")
-    changes, spec = feed.stream(), LIVE_PRODUCTS.keeping(LOAD, "status", "price")
-    offers = CurrentState(workspace, "product_offers", "The status and price of each product.", changes, spec)
+    feed = PRODUCT_OFFERS.feed(workspace, source)
+    offers = PRODUCT_OFFERS.open(workspace, feed.stream())
     published = workspace.append_table("product_offer_changes", "The net effect of each load on product_offers.")
-    published.create(net_changes(offers.transitions(0)).schema)
+    published.create(net_changes(offers.transitions(feed.empty(), 0)).schema)
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        offers.apply(rows, batch)
-        published.append(net_changes(offers.transitions(batch.number)), batch)
+    def publish(changes: DataFrame, batch: Batch) -> None:
+        published.append(net_changes(offers.transitions(changes, batch.number)), batch)
 
-    Flow(workspace, published.name, changes, apply).follow(feed)
+    Flow(workspace.progress(published.name), feed.stream(), fan_out(offers.apply, publish)).follow(feed)
     return published.read()

@@ -6,7 +6,8 @@ WITH changes AS (
 ),
 applied AS (
     SELECT * FROM changes
-    WINDOW earlier_loads AS (PARTITION BY customer_id ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier_loads AS (
+        PARTITION BY customer_id ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     QUALIFY coalesce(version_no > max(version_no) OVER earlier_loads, true)
 ),
 versions AS (

@@ -11,7 +11,8 @@ changes AS (
 ),
 applied AS (
     SELECT * FROM changes
-    WINDOW earlier_loads AS (PARTITION BY product_id ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier_loads AS (
+        PARTITION BY product_id ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     QUALIFY coalesce(updated_at > max(updated_at) OVER earlier_loads, true)
 ),
 versions AS (
@@ -27,5 +28,6 @@ summary AS (
     FROM versions
     GROUP BY product_id
 )
-SELECT product_id, change_id AS scd1_change_id, status, price, scd2_change_id, current_since, version_count, first_start_at
+SELECT product_id, change_id AS scd1_change_id, status, price, scd2_change_id, current_since, version_count,
+       first_start_at
 FROM products JOIN summary USING (product_id)

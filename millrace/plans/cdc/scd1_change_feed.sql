@@ -4,7 +4,7 @@ states AS (
     SELECT loads.load_no AS after_load, p.*
     FROM loads JOIN products_raw p ON p.load_no <= loads.load_no
     WHERE product_id IS NOT NULL AND updated_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY loads.load_no, product_id ORDER BY updated_at DESC, p.load_no, change_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY after_load, product_id ORDER BY updated_at DESC, p.load_no, change_id) = 1
 ),
 offers AS (
     SELECT after_load AS load_no, product_id, op IS DISTINCT FROM 'DELETE' AS present,

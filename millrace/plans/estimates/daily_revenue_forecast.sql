@@ -16,7 +16,9 @@ centred AS (
     WINDOW weekday AS (PARTITION BY store_id, (last_day - day) % 7)
 ),
 fitted AS (
-    SELECT *, regr_slope(coalesce(total, 0) - mean_total, day - mean_day) OVER (PARTITION BY store_id) AS slope FROM centred
+    SELECT *,
+           regr_slope(coalesce(total, 0) - mean_total, day - mean_day) OVER (PARTITION BY store_id) AS slope
+    FROM centred
 )
 SELECT store_id, DATE '1970-01-01' + (day + 14)::INT AS forecast_date,
        mean_total + slope * (day + 14 - mean_day) AS forecast_revenue

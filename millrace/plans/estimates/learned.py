@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
 from millrace.functions.money import from_cents, marked_up, unit_price_cents
+from millrace.functions.sql import all_present
 from millrace.operators.lookup import lookup
 from millrace.operators.quantiles import exact_quantiles
 from millrace.operators.rule_mining import try_suggested_rules
-from millrace.plans.retail import first_deliveries
+from millrace.operators.trend import weekday_sums, weekly_forecast
+from millrace.plans.retail import first_deliveries, markup_rate
 from millrace.session import side_by_side
 from millrace.sinks.workspace import Workspace
 from millrace.sources.loads import newest_load
@@ -24,7 +26,6 @@ FENCE_WIDTH = 3
 MEDIAN = Fraction(1, 2)
 
 FORECAST_DAYS = 14
-MIN_CALENDAR_DAYS = 14
 
 PROFILED_TABLES = ("sales_raw", "products_raw", "customers_raw")
 
@@ -50,10 +51,11 @@ def learned_price_bounds(spark: SparkSession, source: str, target: str | None =
     )
     bounds = Workspace(spark, target).view("price_bounds", "The plausible unit prices of each product.").publish(fences)
 
+    is_outlier = ~F.col("cents").between(F.col("low_cents"), F.col("high_cents"))
     checks = (
         lookup(priced.where(is_newest), bounds, ["product_id"], "inner")
         .groupBy("product_id")
-        .agg(F.expr("count(*) AS checked_rows"), F.expr("count_if(cents NOT BETWEEN low_cents AND high_cents) AS flagged_rows"))
+        .agg(F.count("*").alias("checked_rows"), F.count_if(is_outlier).alias("flagged_rows"))
     )
     return bounds.join(checks, "product_id", "left").select(
         "product_id",
@@ -78,7 +80,7 @@ def estimate_missing_revenue(spark: SparkSession, source: str, target: str | Non
     examples = first_deliveries(raw, "product_id", "quantity", "revenue").selectExpr(
         "sale_id", LOAD, "product_id", "revenue", "coalesce(nullif(quantity, 0), 1) AS units"
     )
-    sales = workspace.view("revenue_examples", "Each sale once, with the inputs of the revenue model.").publish(examples)
+    sales = workspace.view("revenue_examples", "Each sale once, with the revenue model's inputs.").publish(examples)
 
     training = sales.where(~is_newest & F.isnotnull("revenue")).selectExpr(
         "stack(2, true, 0L, false, product_id) AS (is_overall, product_id)",
@@ -95,40 +97,13 @@ def estimate_missing_revenue(spark: SparkSession, source: str, target: str | Non
 
 
 def daily_revenue_forecast(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Forecast each store's next two weeks from a least-squares fit of a trend and a level per weekday.
-
-    With one level per weekday the fit has a closed form: centre the day numbers within each weekday, regress on
-    them, and let each weekday's line pass through its mean. Seven pairs of sums per store are all it needs, and
-    days without sales, which count as 0, add nothing to them.
-    """
-    sales = read_table(spark, source, "sales_raw").where("store_id IS NOT NULL AND sold_at IS NOT NULL AND revenue IS NOT NULL")
-    days = sales.selectExpr("store_id", "revenue", "unix_date(CAST(sold_at AS DATE)) AS day")
-    sums = days.groupBy("store_id", F.expr("pmod(day, 7) AS weekday")).agg(
-        *map(F.expr, ("sum(revenue) AS total", "sum(revenue * day) AS moment", "min(day) AS first", "max(day) AS last"))
-    )
-    sums = Workspace(spark, target).view("weekday_sums", "The sums behind each store's revenue forecast.").publish(sums)
-    first, last = sums.selectExpr("coalesce(min(first), 0)", "coalesce(max(last), 0)").first()
-
-    calendar = [range(first + (weekday - first) % 7, last + 1, 7) for weekday in range(7)]
-    lengths = F.lit([len(days) for days in calendar])
-    doubled_centres = F.lit([2 * days.start + 7 * (len(days) - 1) for days in calendar])
-    spread = sum(49 * len(days) * (len(days) ** 2 - 1) / 12 for days in calendar)
-
-    # Doubled, a centre is a whole number, which keeps this difference of large sums exact.
-    covariance = F.sum(F.col("moment") + F.col("moment") - F.col("total") * doubled_centres[F.col("weekday")].cast("decimal(9)"))
-    fits = (
-        sums.where(F.lit(last - first + 1 >= MIN_CALENDAR_DAYS))
-        .groupBy("store_id")
-        .agg(
-            (covariance.cast("double") / (2 * spread)).alias("slope"),
-            F.expr("map_from_entries(collect_list(struct(weekday, CAST(total AS DOUBLE)))) AS totals"),
-        )
+    """Forecast each store's next two weeks from a least-squares fit of a trend and a level per weekday."""
+    sales = read_table(spark, source, "sales_raw").selectExpr("store_id", "CAST(sold_at AS DATE) AS day", "revenue")
+    view = Workspace(spark, target).view("weekday_sums", "The sums behind each store's revenue forecast.")
+    sums = view.publish(weekday_sums(sales.where(all_present(sales.columns)), "store_id", "day", "revenue"))
+    return weekly_forecast(sums, "store_id", FORECAST_DAYS).select(
+        "store_id", "forecast_date", marked_up(F.col("forecast"), markup_rate(spark)).alias("forecast_revenue")
     )
-    ahead = fits.selectExpr("*", f"explode(sequence({last + 1}, {last + FORECAST_DAYS})) AS day")
-    weekday = F.pmod("day", F.lit(7))
-    level = F.zeroifnull(F.col("totals")[weekday]) / lengths[weekday]
-    trend = F.col("slope") * (F.col("day") - doubled_centres[weekday] / 2)
-    return ahead.select("store_id", F.date_from_unix_date("day").alias("forecast_date"), marked_up(level + trend).alias("forecast_revenue"))
 
 
 def suggest_quality_rules(spark: SparkSession, source: str) -> DataFrame:

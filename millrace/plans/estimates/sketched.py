@@ -9,8 +9,7 @@ from millrace.columns import LOAD
 from millrace.functions.money import from_cents, to_cents
 from millrace.operators.merging import Accumulate
 from millrace.operators.sketches import count_frequent, distinct_sketch, quantile_sketch
-from millrace.plans.medallion.stream import LOADS_PER_BATCH
-from millrace.plans.retail import load_feed, with_parsed_date
+from millrace.plans.retail import LOADS_PER_BATCH, load_feed, with_parsed_date
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
 from millrace.sources.loads import deliveries
@@ -18,6 +17,7 @@ from millrace.sources.tables import read_table
 from millrace.streaming.flow import Flow
 
 PERIODS_OF_DAY = "stack(3, 'day', date, 'month', trunc(date, 'MONTH'), 'all', NULL) AS (grain, period_start)"
+BUYERS_PER_PERIOD = Accumulate(["grain", "period_start"], {"sale_rows": "sum", "buyers": "hll_union_agg"})
 REVENUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # With 2,000 counters a count is at most 0.05% of all rows too low. Reporting from 0.4% then finds every product
@@ -26,55 +26,59 @@ PRODUCT_COUNTERS = 2000
 FREQUENT_SHARE = 0.004
 
 
+def buyer_sketches(sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Per day, month and overall: the rows, buyers' sketch and its estimate for ``sales`` and ``stored`` together."""
+    figures = (F.count("*").alias("sale_rows"), distinct_sketch(F.col("customer_id")).alias("buyers"))
+    days = with_parsed_date(sales.where("customer_id IS NOT NULL").groupBy("date").agg(*figures))
+    periods = days.where("date IS NOT NULL").selectExpr(PERIODS_OF_DAY, "sale_rows", "buyers")
+    if stored is not None:
+        periods = periods.union(stored.select(periods.columns))
+    return BUYERS_PER_PERIOD.merge(periods).selectExpr("*", "hll_sketch_estimate(buyers) AS approx_customers")
+
+
 def approx_distinct_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the number of distinct buyers per day, per month and overall, from each load's sales alone.
 
     Distinct counts cannot be added, but their sketches can be merged: across loads, and from days to months.
     """
     workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "sales_raw", "date", "customer_id")
-    rule = Accumulate(["grain", "period_start"], {"sale_rows": "sum", "buyers": "hll_union_agg"})
-    figures = (F.count("*").alias("sale_rows"), distinct_sketch(F.col("customer_id")).alias("buyers"))
-
-    def periods(sales: DataFrame) -> DataFrame:
-        days = with_parsed_date(sales.where("customer_id IS NOT NULL").groupBy("date").agg(*figures))
-        return days.where("date IS NOT NULL").selectExpr(PERIODS_OF_DAY, "sale_rows", "buyers")
-
-    def estimated(sketches: DataFrame) -> DataFrame:
-        return rule.merge(sketches).selectExpr("*", "hll_sketch_estimate(buyers) AS approx_customers")
-
     view = workspace.view("distinct_buyers", "Sketched distinct customers per day, month and overall.")
-    view.create(estimated(periods(feed.read([]))).schema)
+    feed = load_feed(workspace, source, "sales_raw", "date", "customer_id", into=view.name)
+    view.create(buyer_sketches(feed.empty()).schema)
+    stored = view.read()
     for load in deliveries(feed):
-        view.publish(estimated(periods(feed.read([load])).union(view.read().drop("approx_customers"))), version=load)
-    return view.read().drop("buyers")
+        stored = view.publish(buyer_sketches(feed.read([load]), stored), version=load)
+    return stored.drop("buyers")
 
 
 def approx_revenue_quantiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the median and the tail of the sale amounts of each store."""
     sales = read_table(spark, source, "sales_raw").where("revenue IS NOT NULL")
-    cents = F.kll_sketch_get_quantile_bigint(quantile_sketch(to_cents(F.col("revenue"))), F.lit(list(REVENUE_QUANTILES.values())))
+    sketch = quantile_sketch(to_cents(F.col("revenue")))
+    cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(REVENUE_QUANTILES.values())))
     stores = sales.groupBy("store_id").agg(F.count("*").alias("sale_rows"), cents.alias("cents"))
-    amounts = (from_cents(F.col("cents")[index]).cast("decimal(18,2)").alias(name) for index, name in enumerate(REVENUE_QUANTILES))
+    amounts = {
+        name: from_cents(F.col("cents")[index]).cast("decimal(18,2)") for index, name in enumerate(REVENUE_QUANTILES)
+    }
     view = Workspace(spark, target).view("revenue_quantiles", "Sketched quantiles of sale amounts per store.")
-    return view.publish(stores.select("store_id", "sale_rows", *amounts))
+    return view.publish(stores.withColumns(amounts).drop("cents"))
 
 
 def approx_frequent_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Track the products that dominate the sales stream with a fixed number of counters."""
     workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "sales_raw", "product_id")
     summary = workspace.view("product_counters", "Bounded counts of the most frequent products.")
-    summary.create(count_frequent(feed.read([]).select("product_id"), None, PRODUCT_COUNTERS).schema)
+    feed = load_feed(workspace, source, "sales_raw", "product_id", into=summary.name)
+    summary.create(count_frequent(feed.empty().select("product_id"), None, PRODUCT_COUNTERS).schema)
 
-    def count(rows: DataFrame, batch: Batch) -> None:
-        summary.publish(count_frequent(rows, summary.read(), PRODUCT_COUNTERS), version=batch.number)
+    def count(products: DataFrame, batch: Batch) -> None:
+        summary.publish(count_frequent(products, summary.read(), PRODUCT_COUNTERS), version=batch.number)
 
-    flow = Flow(workspace, summary.name, feed.stream().select("product_id"), count)
-    for _ in deliveries(feed, loads_at_once=LOADS_PER_BATCH):
-        flow.run()
+    flow = Flow(workspace.progress(summary.name), feed.stream().select("product_id"), count)
+    flow.follow(feed, loads_at_once=LOADS_PER_BATCH)
     counters = summary.read().selectExpr("inline(counts) AS (approx_rows, product_id)", "total_rows")
-    return counters.where(F.col("approx_rows") >= FREQUENT_SHARE * F.col("total_rows")).select("product_id", "approx_rows", "total_rows")
+    frequent = counters.where(F.col("approx_rows") >= FREQUENT_SHARE * F.col("total_rows"))
+    return frequent.select("product_id", "approx_rows", "total_rows")
 
 
 def approx_source_profile(spark: SparkSession, source: str) -> DataFrame:

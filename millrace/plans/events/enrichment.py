@@ -4,52 +4,58 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.columns import DELETED, LOAD, SEQUENCE, TIE
+from millrace.columns import DELETED, LOAD, SEQUENCE
 from millrace.operators.joins import as_of_join
 from millrace.operators.lookup import lookup
 from millrace.operators.ordered import Slices
-from millrace.plans.retail import LIVE_PRODUCTS, load_feed
+from millrace.plans.cdc.tables import PRODUCT_LOOKUP
+from millrace.plans.retail import LIVE_PRODUCTS, load_feeds
+from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
-from millrace.sources.loads import deliveries
 from millrace.sources.tables import read_table
-from millrace.streaming.cdc import CurrentState
-from millrace.streaming.flow import Flow
+from millrace.streaming.flow import Flow, bundle, unbundle
 
 SALE_COLUMNS = ("sale_id", LOAD, "product_id", "revenue")
-PRODUCT_COLUMNS = ("category", "status", "price")
 
 
 def sales_at_list_price_as_of(spark: SparkSession, source: str) -> DataFrame:
     """Give each sale the product version valid at its till time, and its discount against that list price."""
     sales = read_table(spark, source, "sales_raw").select(*SALE_COLUMNS, "quantity", "sold_at")
     spec = LIVE_PRODUCTS.keeping("category", "price")
-    changes = spec.one_per_sequence(spec.accepted(read_table(spark, source, "products_raw"))).drop(TIE)
+    changes = spec.accepted(read_table(spark, source, "products_raw"))
     offer = f"IF({DELETED}, NULL, struct({SEQUENCE} AS valid_from, category, price AS list_price)) AS offer"
-    versions = changes.selectExpr("product_id", SEQUENCE, offer)
-    priced = as_of_join(sales, versions, ["product_id"], "sold_at", SEQUENCE, Slices.of(sales, "sold_at"))
-    return priced.selectExpr(*SALE_COLUMNS, "offer.*", "CAST(offer.list_price * quantity - revenue AS DOUBLE) AS discount")
+    versions = spec.one_per_sequence(changes).selectExpr("product_id", SEQUENCE, offer)
+
+    timeline = sales.select("product_id", "sold_at").union(changes.select("product_id", SEQUENCE)).dropna()
+    slices = Slices.of(timeline, ["product_id"], "sold_at")
+    priced = as_of_join(sales, versions, ["product_id"], "sold_at", SEQUENCE, slices)
+    discount = "CAST(offer.list_price * quantity - revenue AS DOUBLE) AS discount"
+    return priced.selectExpr(*SALE_COLUMNS, "offer.*", discount)
+
+
+def with_product(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sale with its product's row of a current-state table, if it has one."""
+    joined = lookup(sales, products.selectExpr("*", "true AS found"), ["product_id"])
+    return joined.selectExpr(*SALE_COLUMNS, "found IS NOT NULL AS product_found", *PRODUCT_LOOKUP.spec.columns)
 
 
 def stream_enrich_with_current_product(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each streamed sale with its product's state as known on arrival; later changes leave it alone.
 
-    The two flows advance in step, so a replayed batch of sales meets the same product table as the first time.
+    One flow carries both streams, so a replayed batch of sales meets the same product table as the first time.
     """
     workspace = Workspace(spark, target)
-    changes = load_feed(workspace, source, "products_raw", "change_id", "product_id", *PRODUCT_COLUMNS, "op", "updated_at")
-    sales = load_feed(workspace, source, "sales_raw", "sale_id", "product_id", "revenue")
-    spec = LIVE_PRODUCTS.keeping(*PRODUCT_COLUMNS)
-    products = CurrentState(workspace, "product_lookup", "What is known of each product.", changes.stream(), spec)
-
-    def enrich(rows: DataFrame) -> DataFrame:
-        known = products.read().selectExpr("*", "true AS found")
-        joined = lookup(rows, known, ["product_id"])
-        return joined.selectExpr(*SALE_COLUMNS, "found IS NOT NULL AS product_found", *PRODUCT_COLUMNS)
-
     enriched = workspace.append_table("enriched_sales", "Sales with their product as known on arrival.")
-    enriched.create(enrich(sales.read([])).schema)
-    sales_flow = Flow(workspace, enriched.name, sales.stream(), lambda rows, batch: enriched.append(enrich(rows), batch))
-    for _ in deliveries(changes, sales):
-        products.flow.run()
-        sales_flow.run()
+    needed = {"products_raw": PRODUCT_LOOKUP.log_columns, "sales_raw": ("sale_id", "product_id", "revenue")}
+    changes, sold = load_feeds(workspace, source, needed, into=enriched.name)
+    products = PRODUCT_LOOKUP.open(workspace, changes.stream())
+    enriched.create(with_product(sold.empty(), products.read()).schema)
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        products.apply(unbundle(rows, "change"), batch)
+        sales = unbundle(rows, "sale")
+        enriched.append(with_product(sales, products.table.read(needed=sales.select("product_id"))), batch)
+
+    both = bundle(change=changes.stream(), sale=sold.stream())
+    Flow(workspace.progress(enriched.name), both, apply).follow(changes, sold)
     return enriched.read()

@@ -7,4 +7,5 @@ WITH cleaned AS (
     WHERE sensor_id IS NOT NULL AND read_at IS NOT NULL AND trim(metric, ' ') <> ''
       AND regexp_full_match(trim(reading, ' '), '-?[0-9]{1,9}(\.[0-9]{1,3})?')
 )
-SELECT reading_id, sensor_id AS device_id, store_id, metric, reading AS measured_value, read_at AS measured_at FROM cleaned
+SELECT reading_id, sensor_id AS device_id, store_id, metric, reading AS measured_value,
+       read_at AS measured_at FROM cleaned

@@ -11,6 +11,7 @@ from millrace.functions.text import ascii_lower, parse_reading
 from millrace.operators.merging import Accumulate
 from millrace.plans.retail import load_feed, reported
 from millrace.sinks.table import Batch
+from millrace.sinks.view import temporary_view
 from millrace.sinks.workspace import Workspace
 from millrace.sources.tables import stream_table
 from millrace.streaming.appends import append_flow, append_unseen
@@ -22,39 +23,51 @@ HOURLY = Accumulate(HOUR_KEYS, {"readings": "sum", "min_value": "min", "max_valu
 
 def clean_readings(readings: DataFrame) -> DataFrame:
     """The readings with a sensor, a time, a metric and a plain number, the last two normalized."""
-    cleaned = readings.withColumns({"metric": ascii_lower(F.trim("metric")), "reading": parse_reading(F.trim("reading"))})
-    return cleaned.where("sensor_id IS NOT NULL AND read_at IS NOT NULL AND metric <> '' AND reading IS NOT NULL")
+    normalized = {"metric": ascii_lower(F.trim("metric")), "reading": parse_reading(F.trim("reading"))}
+    is_usable = "sensor_id IS NOT NULL AND read_at IS NOT NULL AND metric <> '' AND reading IS NOT NULL"
+    return readings.withColumns(normalized).where(is_usable)
 
 
 def hourly_figures(readings: DataFrame) -> DataFrame:
+    """Statistics per sensor, metric and hour, in a form that can be merged with those of other readings."""
     hours = clean_readings(readings).withColumn("hour_start", floor_to_minutes(F.col("read_at"), 60))
-    figures = ("count(*) AS readings", "min(reading) AS min_value", "max(reading) AS max_value", "sum(reading) AS total")
-    return hours.groupBy(*HOUR_KEYS).agg(*map(F.expr, figures))
+    return hours.groupBy(*HOURLY.keys).agg(
+        F.count("*").alias("readings"),
+        F.min("reading").alias("min_value"),
+        F.max("reading").alias("max_value"),
+        F.sum("reading").alias("total"),
+    )
 
 
 def sensor_stream_cleanup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Filter, clean, cast and rename the raw readings in an unstored view, and store what passes."""
     workspace = Workspace(spark, target)
-    clean_readings(stream_table(spark, source, "sensor_readings")).selectExpr(
-        "reading_id", "sensor_id AS device_id", "store_id", "metric", "reading AS measured_value", "read_at AS measured_at"
-    ).createOrReplaceTempView("clean_readings_view")
+    cleaned = clean_readings(stream_table(workspace.flow_session, source, "sensor_readings")).selectExpr(
+        "reading_id",
+        "sensor_id AS device_id",
+        "store_id",
+        "metric",
+        "reading AS measured_value",
+        "read_at AS measured_at",
+    )
+    view = temporary_view("clean_readings_view", cleaned)
     table = workspace.append_table("device_metrics", "Silver: the usable sensor readings, typed.")
-    append_flow(workspace, table.name, spark.readStream.table("clean_readings_view"), table, "Stores clean readings.").run()
+    append_flow(workspace, "clean_readings", view, table, "Stores the readings that pass the view.").run()
     return table.read()
 
 
 def stream_hourly_sensor_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep hourly statistics per sensor and metric, counting each reading once however late or often it comes."""
     workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "sensor_readings", "reading_id", "sensor_id", "metric", "reading", "read_at")
-    readings = feed.stream()
     unique = workspace.append_table("unique_readings", "The first delivery of each sensor reading.")
     hourly = workspace.merge_table("hourly_metrics", "Gold: readings per sensor, metric and hour.", HOURLY)
-    hourly.create(hourly_figures(readings).schema)
+    columns = ("reading_id", "sensor_id", "metric", "reading", "read_at")
+    feed = load_feed(workspace, source, "sensor_readings", *columns, into=hourly.name)
+    hourly.create(hourly_figures(feed.empty()).schema)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         hourly.upsert(hourly_figures(append_unseen(unique, ["reading_id"], rows, batch)), batch.number)
 
-    Flow(workspace, hourly.name, readings, apply).follow(feed)
+    Flow(workspace.progress(hourly.name), feed.stream(), apply).follow(feed)
     mean_value = mean(F.col("total"), F.col("readings"))
     return reported(hourly.read().withColumn("mean_value", mean_value).drop("total"), "min_value", "max_value")

@@ -11,6 +11,7 @@ cleaned AS (
       AND regexp_full_match(trim(reading, ' '), '-?[0-9]{1,9}(\.[0-9]{1,3})?')
 )
 SELECT sensor_id, metric, date_trunc('hour', read_at) AS hour_start, count(*) AS readings,
-       min(reading)::DOUBLE AS min_value, max(reading)::DOUBLE AS max_value, sum(reading)::DOUBLE / count(*) AS mean_value
+       min(reading)::DOUBLE AS min_value, max(reading)::DOUBLE AS max_value,
+       sum(reading)::DOUBLE / count(*) AS mean_value
 FROM cleaned
 GROUP BY sensor_id, metric, hour_start

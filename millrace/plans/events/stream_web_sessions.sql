@@ -1,11 +1,12 @@
 -- Each visitor's distinct events, split where more than 30 minutes pass.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc
+    SELECT *,
+           CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc
     FROM (SELECT DISTINCT payload FROM web_landing)
 ),
 events AS (
     SELECT *,
-           CASE WHEN regexp_full_match(doc ->> '$.ts', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{6}')
+           CASE WHEN regexp_full_match(doc ->> '$.ts', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}')
                      AND left(doc ->> '$.ts', 4) <> '0000'
                 THEN try_strptime(doc ->> '$.ts', '%Y-%m-%dT%H:%M:%S.%f') END AS ts,
            CASE WHEN json_type(doc, '$.visitor') = 'VARCHAR' THEN doc ->> '$.visitor' END AS visitor,

@@ -1,6 +1,7 @@
 -- What each flow appends in each of three runs.
 WITH appended AS (
-    SELECT IF(load_no < (SELECT max(load_no) FROM sales_north), 1, 2) AS run_no, 'north_sales_flow' AS flow_name, revenue
+    SELECT IF(load_no < (SELECT max(load_no) FROM sales_north), 1, 2) AS run_no, 'north_sales_flow' AS flow_name,
+           revenue
     FROM sales_north
     UNION ALL
     SELECT 2, 'south_sales_flow', revenue FROM sales_south

@@ -17,9 +17,10 @@ from millrace.streaming.ledger import RunLedger
 def incremental_run_ledger(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run a streaming table after every load, and once more idle, recording the new rows that each run took."""
     workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "sales_raw")
+    table = workspace.append_table("sales", "Every delivered sale.")
+    feed = load_feed(workspace, source, "sales_raw", into=table.name)
     sales = feed.stream()
-    ledger = RunLedger(workspace, workspace.append_table("sales", "Every delivered sale."), amount="revenue")
+    ledger = RunLedger(workspace, table, amount="revenue")
     for _ in deliveries(feed):
         ledger.run(sales_flow=sales)
     ledger.run(sales_flow=sales)
@@ -29,8 +30,9 @@ def incremental_run_ledger(spark: SparkSession, source: str, target: str | None
 def stream_dedupe_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each sale of an at-least-once stream once, as first delivered, however late a repeat comes."""
     workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "sales_raw")
+    table = workspace.append_table("unique_sales", "Silver: the first delivery of each sale.")
+    feed = load_feed(workspace, source, "sales_raw", into=table.name)
     sales = feed.stream()
-    table = workspace.append_table("unique_sales", "Silver: the first delivery of each sale.").create(sales.schema)
-    Flow(workspace, table.name, sales, partial(append_unseen, table, ["sale_id"])).follow(feed)
+    table.create(sales.schema)
+    Flow(workspace.progress(table.name), sales, partial(append_unseen, table, ["sale_id"])).follow(feed)
     return table.read()

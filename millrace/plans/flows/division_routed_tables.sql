@@ -1,3 +1,4 @@
 -- Each sale under its store's division, if that is a listed one.
-SELECT 'table_' || IF(division IN ('region_a', 'region_b', 'region_c'), division, 'unassigned') AS table_name, sales_raw.*
+SELECT 'table_' || IF(division IN ('region_a', 'region_b', 'region_c'), division, 'unassigned') AS table_name,
+       sales_raw.*
 FROM sales_raw LEFT JOIN stores ON sales_raw.store_id = stores.store_id

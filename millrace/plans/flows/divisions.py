@@ -20,13 +20,16 @@ from millrace.streaming.flow import run_together
 DIVISION_PRESETS = {TABLES_LIST: '["region_a", "region_b", "region_c"]'}
 TABLE_PREFIX = "table_"
 UNASSIGNED = "unassigned"
+COPY_FLOW = "division_copy"
+ROUTING_FLOW = "division_router"
 
 
 def copy_per_name(workspace: Workspace, sales: DataFrame, settings: Settings) -> list[AppendTable]:
     """Copy a stream into a table per listed name. Each has its own progress, so a new name catches up alone."""
     names = settings.names(TABLES_LIST)
     tables = [workspace.append_table(TABLE_PREFIX + name, f"All sales, copied for {name}.") for name in names]
-    run_together(*(append_flow(workspace, table.name, sales, table, "Copies the sales stream.") for table in tables))
+    _require_only_flow(tables, COPY_FLOW)
+    run_together(*(append_flow(workspace, COPY_FLOW, sales, table, "Copies the sales stream.") for table in tables))
     return tables
 
 
@@ -34,8 +37,10 @@ def parameterized_division_tables(
     spark: SparkSession, source: str, target: str | None = None, settings: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Give every listed division a full streaming copy of the sales."""
-    sales = stream_table(spark, source, "sales_raw")
-    return _labelled(copy_per_name(Workspace(spark, target), sales, Settings(spark, settings, DIVISION_PRESETS)), sales)
+    workspace = Workspace(spark, target)
+    sales = stream_table(workspace.flow_session, source, "sales_raw")
+    tables = copy_per_name(workspace, sales, Settings(spark, settings, DIVISION_PRESETS))
+    return _labelled({table.name: table.read() for table in tables} or {"": no_rows(spark, sales.schema)})
 
 
 def division_routed_tables(
@@ -48,15 +53,25 @@ def division_routed_tables(
         workspace.append_table(TABLE_PREFIX + name, f"Sales of the stores in division: {name}.")
         for name in dict.fromkeys([*names, UNASSIGNED])
     ]
-    sales = stream_table(spark, source, "sales_raw")
+    _require_only_flow(tables, ROUTING_FLOW)
+    sales = stream_table(workspace.flow_session, source, "sales_raw")
     stores = read_table(spark, source, "stores").where(F.col("division").isin(names)).select("store_id", "division")
-    table_name = F.concat(F.lit(TABLE_PREFIX), F.coalesce("division", F.lit(UNASSIGNED)))
-    located = sales.join(stores, "store_id", "left")
-    routing_flow(workspace, "division_router", located, table_name, sales.columns, tables).run()
-    return _labelled(tables, sales)
+    table_name = F.concat(F.lit(TABLE_PREFIX), F.coalesce("division", F.lit(UNASSIGNED))).alias("table_name")
+    routed = sales.join(stores, "store_id", "left").select(*sales.columns, table_name)
+    for table in tables:
+        table.create(sales.schema)
+    routing_flow(workspace, ROUTING_FLOW, routed, "table_name", tables).run()
+    return _labelled({table.name: table.read() for table in tables})
+
+
+def _require_only_flow(tables: Sequence[AppendTable], flow: str) -> None:
+    """Copies and routed tables have the same names, and a table filled in both ways would hold sales twice."""
+    for table in tables:
+        if set(table.flows()) - {flow}:
+            raise ValueError(f"{table.name} is already filled by another job; use another target")
 
 
-def _labelled(tables: Sequence[AppendTable], sales: DataFrame) -> DataFrame:
-    """The stored rows of all tables, each led by its table's name."""
-    contents = {table.name: table.read() for table in tables} or {"": no_rows(sales.sparkSession, sales.schema)}
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in contents.items()))
+def _labelled(contents: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all tables, each led by its table's name."""
+    labelled = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in contents.items())
+    return reduce(DataFrame.union, labelled)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.money import marked_up
-from millrace.plans.retail import DAILY_STATE_PARTITIONS, load_feed, reported, with_parsed_date
+from millrace.plans.retail import load_feed, markup_rate, reported, with_parsed_date
 from millrace.sinks.append import AppendTable
 from millrace.sinks.workspace import Workspace
 from millrace.sources.tables import stream_table
@@ -15,44 +17,46 @@ from millrace.streaming.flow import Flow, run_together
 from millrace.streaming.ledger import RunLedger
 from millrace.streaming.totals import RunningTotals
 
-REGIONS = ("north", "south")
+# The flow that carries each region's sales.
+FLOWS = {"north": "north_sales_flow", "south": "south_sales_flow"}
 
 
-def flow_name(region: str) -> str:
-    return f"{region}_sales_flow"
+def regional_streams(workspace: Workspace, source: str) -> dict[str, DataFrame]:
+    """Each region's sales as a stream with the region's own columns."""
+    return {region: stream_table(workspace.flow_session, source, f"sales_{region}") for region in FLOWS}
 
 
-def total_sales(workspace: Workspace) -> AppendTable:
-    return workspace.append_table("total_sales", "The sales of all regions, as they were reported.")
+def regional_sales(workspace: Workspace) -> AppendTable:
+    return workspace.append_table("regional_sales", "All columns of the regions' sales, and the flow of each.")
 
 
-def regional_flow(workspace: Workspace, region: str, sales: DataFrame) -> Flow:
-    return append_flow(workspace, flow_name(region), sales, total_sales(workspace), f"Sales from the {region}.")
+def regional_flow(workspace: Workspace, region: str, sales: DataFrame, table: AppendTable) -> Flow:
+    return append_flow(workspace, FLOWS[region], sales, table, f"Sales from the {region}.")
 
 
-def labelled_sales(spark: SparkSession, source: str, region: str) -> DataFrame:
-    """A region's stream, each row led by the name of the flow that carries it."""
-    return stream_table(spark, source, f"sales_{region}").select(F.lit(flow_name(region)).alias("flow_name"), "*")
+def labelled_flow(workspace: Workspace, region: str, sales: DataFrame, table: AppendTable) -> Flow:
+    """A region's flow that stores its own name with each row."""
+    return regional_flow(workspace, region, sales.select(F.lit(FLOWS[region]).alias("flow_name"), "*"), table)
 
 
 def regional_append_flows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the columns that both regions report to one table, through two flows that run at once."""
     workspace = Workspace(spark, target)
-    north, south = (stream_table(spark, source, f"sales_{region}") for region in REGIONS)
-    shared = [name for name in north.columns if name in south.columns]
-    table = total_sales(workspace).create(north.select(shared).schema)
-    run_together(
-        regional_flow(workspace, "north", north.select(shared)), regional_flow(workspace, "south", south.select(shared))
-    )
+    streams = regional_streams(workspace, source)
+    shared = [name for name in streams["north"].columns if name in streams["south"].columns]
+    table = workspace.append_table("total_sales", "The sales of all regions, as they were reported.")
+    table.create(streams["north"].select(shared).schema)
+    run_together(*(regional_flow(workspace, region, sales.select(shared), table) for region, sales in streams.items()))
     return table.read()
 
 
 def append_flows_differing_columns(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fill a table from the north, then from the south, whose extra ``channel`` column the table gains."""
     workspace = Workspace(spark, target)
-    for region in REGIONS:
-        regional_flow(workspace, region, labelled_sales(spark, source, region)).run()
-    return total_sales(workspace).read()
+    table = regional_sales(workspace)
+    for region, sales in regional_streams(workspace, source).items():
+        labelled_flow(workspace, region, sales, table).run()
+    return table.read()
 
 
 def append_flow_added_later(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -62,14 +66,15 @@ def append_flow_added_later(spark: SparkSession, source: str, target: str | None
     The third run finds nothing new.
     """
     workspace = Workspace(spark, target)
-    ledger = RunLedger(workspace, total_sales(workspace), amount="revenue")
-    north = load_feed(workspace, source, "sales_north")
+    table = workspace.append_table("onboarded_sales", "The sales of the regions attached so far.")
+    ledger = RunLedger(workspace, table, amount="revenue")
+    north = load_feed(workspace, source, "sales_north", into=table.name)
     north.deliver(north.waiting()[:-1])
-    flows = {flow_name("north"): north.stream()}
+    flows = {FLOWS["north"]: north.stream()}
     ledger.run(**flows)
 
     north.deliver(north.waiting())
-    flows[flow_name("south")] = stream_table(spark, source, "sales_south")
+    flows[FLOWS["south"]] = stream_table(workspace.flow_session, source, "sales_south")
     ledger.run(**flows)
     ledger.run(**flows)
     return ledger.log.read().selectExpr(
@@ -77,32 +82,28 @@ def append_flow_added_later(spark: SparkSession, source: str, target: str | None
     )
 
 
-def compare_regions(sales: DataFrame) -> DataFrame:
+def compare_regions(sales: DataFrame, rate: str) -> DataFrame:
     """Rows and marked-up revenue per day, for each region and for both together."""
-    is_from = {region: F.col("flow_name") == flow_name(region) for region in REGIONS}
-    revenues = {region: F.when(is_from[region], F.col("revenue")) for region in REGIONS} | {"total": F.col("revenue")}
-    return (
-        with_parsed_date(sales)
-        .groupBy("date")
-        .agg(
-            *(F.count_if(is_from[region]).alias(f"{region}_rows") for region in REGIONS),
-            *(marked_up(F.zeroifnull(F.sum(revenue))).alias(f"{name}_revenue") for name, revenue in revenues.items()),
-        )
-    )
+    is_from = {region: F.col("flow_name") == flow for region, flow in FLOWS.items()}
+    revenues = {region: F.when(is_from[region], F.col("revenue")) for region in FLOWS} | {"total": F.col("revenue")}
+    counts = (F.count_if(is_from[region]).alias(f"{region}_rows") for region in FLOWS)
+    totals = (marked_up(F.zeroifnull(F.sum(each)), rate).alias(f"{name}_revenue") for name, each in revenues.items())
+    return with_parsed_date(sales).groupBy("date").agg(*counts, *totals)
 
 
 def regional_daily_comparison(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream the shared regional table on into running totals that set north against south per day."""
     workspace = Workspace(spark, target)
-    run_together(*(regional_flow(workspace, region, labelled_sales(spark, source, region)) for region in REGIONS))
+    table, streams = regional_sales(workspace), regional_streams(workspace, source)
+    run_together(*(labelled_flow(workspace, region, sales, table) for region, sales in streams.items()))
     gold = RunningTotals(
         workspace,
         "regional_daily",
         "Gold: northern and southern revenue per day.",
-        total_sales(workspace),
-        ["date"],
-        compare_regions,
-        DAILY_STATE_PARTITIONS,
+        source=table,
+        keys=["date"],
+        aggregate=partial(compare_regions, rate=markup_rate(spark)),
+        few_groups=True,
     )
     gold.flow.run()
     return reported(gold.table.read(), "north_revenue", "south_revenue", "total_revenue")

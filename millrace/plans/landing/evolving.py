@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
 from millrace.functions.json import DOCUMENT, with_document
-from millrace.functions.names import quoted
+from millrace.functions.sql import quoted
+from millrace.operators.inference import Field
 from millrace.plans.landing.typed import land_web_log
+from millrace.plans.retail import load_feed
 from millrace.sinks.inferred import InferredTable
 from millrace.sinks.workspace import Workspace
-from millrace.sources.landing import json_session
-from millrace.sources.loads import LoadFeed, deliveries
-from millrace.sources.tables import read_table
+from millrace.sources.loads import deliveries
 from millrace.streaming.flow import Flow
 
 COLUMN_REPORT = "array<struct<column_name: string, first_load: int, filled_rows: bigint, null_rows: bigint>>"
@@ -25,20 +25,16 @@ REFRESH_LOG_SCHEMA = (
 
 
 def json_objects(lines: DataFrame) -> DataFrame:
-    return with_document(lines, "payload").where(F.isnotnull(DOCUMENT))
-
-
-def web_log_feed(workspace: Workspace, source: str) -> LoadFeed:
-    """The payloads of the web log exactly as the source has them, arriving load by load."""
-    log = read_table(json_session(workspace.spark), source, "web_landing")
-    return LoadFeed(log.select(LOAD, "payload"), workspace.landing_folder("web_landing"))
+    """The load and the parsed document of each line that is one JSON object."""
+    return with_document(lines, "payload").where(F.isnotnull(DOCUMENT)).select(LOAD, DOCUMENT)
 
 
 def ingest_inferred(workspace: Workspace, source: str) -> InferredTable:
-    feed = land_web_log(workspace, source)
+    """Bring ``web_documents`` up to date with the landed files, a batch per load."""
     table = workspace.inferred_table("web_documents", "Bronze: a column for every field of the web log.")
-    objects = json_objects(feed.stream()).select(LOAD, DOCUMENT)
-    Flow(workspace, table.name, objects, lambda rows, batch: table.add(rows, batch.number)).follow(feed)
+    feed = land_web_log(workspace, source, into=table.name)
+    objects = json_objects(feed.stream())
+    Flow(workspace.progress(table.name), objects, lambda rows, batch: table.add(rows, batch.number)).follow(feed)
     return table
 
 
@@ -53,21 +49,27 @@ def landing_inferred_table(spark: SparkSession, source: str, target: str | None
 def landing_schema_evolution(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Let bronze gain a column for each new field, and report when each came and how many rows fill it."""
     table = ingest_inferred(Workspace(spark, target), source)
-    columns = [
-        F.struct(F.lit(field.name), F.lit(field.first_load), F.count(quoted(field.column)), F.count_if(F.isnull(quoted(field.column))))
-        for field in table.fields().values()
-    ]
-    return table.read().agg(F.array(*columns).cast(COLUMN_REPORT).alias("report")).selectExpr("inline(report)")
+    report = F.array(*map(_column_figures, table.fields().values())).cast(COLUMN_REPORT)
+    return table.read().agg(report.alias("report")).selectExpr("inline(report)")
 
 
 def refresh_mode_on_schema_change(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Extend a view of all fields while loads only add fields, rebuild it when one changes type, and log which."""
     workspace = Workspace(spark, target)
-    feed = web_log_feed(workspace, source)
     view = workspace.inferred_table("web_fields", "Every field of the web log, rebuilt when one changes type.")
     log = workspace.log("web_fields_refreshes", "How each load refreshed web_fields.", REFRESH_LOG_SCHEMA)
+    feed = load_feed(workspace, source, "web_landing", "payload", into=view.name)
+
+    def all_so_far() -> DataFrame:
+        return json_objects(feed.read(feed.arrived()))
+
     for load in deliveries(feed):
-        refresh = view.add(json_objects(feed.read([load])), load, everything=lambda: json_objects(feed.read(feed.arrived())))
+        refresh = view.add(json_objects(feed.read([load])), load, everything=all_so_far)
         outcome = {"refresh_mode": "full" if refresh.full else "incremental", "view_rows": refresh.table_rows}
         log.record(f"load-{load}", [{LOAD: load, **asdict(refresh), **outcome}])
     return log.read()
+
+
+def _column_figures(field: Field) -> Column:
+    filled = F.count(quoted(field.column))
+    return F.struct(F.lit(field.name), F.lit(field.first_load), filled, F.count("*") - filled)

@@ -3,7 +3,8 @@ WITH lines AS (
     SELECT load_no, regexp_replace(payload, '[\r\n]', ' ', 'g') AS payload FROM web_landing
 ),
 documents AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc
+    SELECT *,
+           CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc
     FROM lines
 )
 SELECT field.key AS column_name, min(load_no) AS first_load, count(*) AS filled_rows,

@@ -1,6 +1,7 @@
 -- The fields that each load adds or retypes, and the refresh that follows.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc
+    SELECT *,
+           CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc
     FROM web_landing
 ),
 fields AS (

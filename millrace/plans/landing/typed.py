@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from millrace.columns import LOAD
 from millrace.functions.json import DOCUMENT, has_value, integer_field, string_field, time_field, with_document
 from millrace.sinks.workspace import Workspace
-from millrace.sources.landing import json_session, land_lines
+from millrace.sources.landing import land_lines
 from millrace.sources.loads import LoadFeed
 from millrace.sources.tables import read_table
-from millrace.streaming.appends import append_flow
-from millrace.streaming.flow import Flow, fan_out
+from millrace.streaming.appends import append_flow, routing_flow
 
 EVENT_FIELDS = {
     "id": integer_field,
@@ -25,9 +24,10 @@ EVENT_FIELDS = {
 }
 
 
-def land_web_log(workspace: Workspace, source: str) -> LoadFeed:
-    log = read_table(json_session(workspace.spark), source, "web_landing")
-    return land_lines(log, "payload", workspace.landing_folder("web_log"))
+def land_web_log(workspace: Workspace, source: str, into: str) -> LoadFeed:
+    """The web log as files of JSON lines, arriving load by load for the table ``into``."""
+    log = read_table(workspace.flow_session, source, "web_landing")
+    return land_lines(log, "payload", workspace.landing(into, "web_log"))
 
 
 def typed_events(lines: DataFrame) -> DataFrame:
@@ -50,30 +50,31 @@ def rejection_reason() -> Column:
 def landing_json_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append each landed file once to a typed bronze table, keeping unreadable lines in ``corrupt_line``."""
     workspace = Workspace(spark, target)
-    feed = land_web_log(workspace, source)
+    bronze = workspace.append_table("web_events", "Bronze: every line of the web log, typed.")
+    feed = land_web_log(workspace, source, into=bronze.name)
     corrupt_line = F.when(F.isnull(DOCUMENT), F.col("payload")).alias("corrupt_line")
     events = typed_events(feed.stream()).select(LOAD, *EVENT_FIELDS, corrupt_line)
-    bronze = workspace.append_table("web_events", "Bronze: every line of the web log, typed.")
-    append_flow(workspace, bronze.name, events, bronze, "Reads newly landed files.").follow(feed)
+    append_flow(workspace, "landed_files", events, bronze, "Reads newly landed files.").follow(feed)
     return bronze.read()
 
 
 def landing_bad_line_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Keep unreadable and mistyped lines out of bronze, and return them with the reason, for repair."""
-    workspace = Workspace(spark, target)
-    feed = land_web_log(workspace, source)
-    judged = typed_events(feed.stream()).withColumn("reason", rejection_reason()).drop(DOCUMENT)
-
-    def good(lines: DataFrame) -> DataFrame:
-        return lines.where("reason IS NULL").select(LOAD, *EVENT_FIELDS)
-
-    def bad(lines: DataFrame) -> DataFrame:
-        return lines.where("reason IS NOT NULL").select(LOAD, "payload", "reason")
+    """Keep unreadable and mistyped lines out of bronze, and return them with the reason, for repair.
 
+    Parsing is most of the work, so each line is parsed once and routed, not filtered once for each table.
+    """
+    workspace = Workspace(spark, target)
     bronze = workspace.append_table("valid_web_events", "Bronze: the sound lines of the web log.")
     quarantine = workspace.append_table("quarantined_web_lines", "Web log lines that need repair, as landed.")
-    bronze.create(good(judged).schema)
-    quarantine.create(bad(judged).schema)
-    sink = fan_out(lambda rows, batch: bronze.append(good(rows), batch), lambda rows, batch: quarantine.append(bad(rows), batch))
-    Flow(workspace, "web_line_triage", judged, sink).follow(feed)
+    feed = land_web_log(workspace, source, into="web_line_triage")
+    is_sound = F.isnull("reason")
+    judged = (
+        typed_events(feed.stream())
+        .select(LOAD, *EVENT_FIELDS, "payload", rejection_reason().alias("reason"))
+        .withColumn("payload", F.when(~is_sound, F.col("payload")))
+        .withColumn("table_name", F.when(is_sound, bronze.name).otherwise(quarantine.name))
+    )
+    bronze.create(judged.select(LOAD, *EVENT_FIELDS).schema)
+    quarantine.create(judged.select(LOAD, "payload", "reason").schema)
+    routing_flow(workspace, "web_line_triage", judged, "table_name", [bronze, quarantine]).follow(feed)
     return quarantine.read()

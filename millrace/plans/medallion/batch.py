@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.money import marked_up
-from millrace.plans.retail import dated_sales, marked_up_total, reported
-from millrace.settings import MARKUP_RATE, Settings
+from millrace.operators.joins import line_up
+from millrace.plans.retail import dated_sales, marked_up_total, markup_rate, reported
 from millrace.sinks.view import MaterializedView
 from millrace.sinks.workspace import Workspace
 
@@ -22,22 +22,15 @@ NEWEST_DAYS_FIRST = """
 
 
 def with_markup(sales: DataFrame, rate: str) -> DataFrame:
+    """The silver step: each sale's revenue times ``rate``."""
     return sales.withColumn("revenue", marked_up(F.col("revenue"), rate))
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
+    """The gold step, for a batch or a stream: the exact total of each day."""
     return sales.groupBy("date").agg(F.sum("revenue").alias("total_revenue"))
 
 
-def publish_bronze(workspace: Workspace, source: str) -> DataFrame:
-    return bronze_view(workspace).publish(dated_sales(workspace.spark, source))
-
-
-def publish_silver(workspace: Workspace, bronze: DataFrame, settings: Mapping[str, str] | None) -> DataFrame:
-    rate = Settings(workspace.spark, settings).text(MARKUP_RATE)
-    return workspace.view("enr_sales", f"Silver: sales with revenue times {rate}.").publish(with_markup(bronze, rate))
-
-
 def bronze_view(workspace: Workspace) -> MaterializedView:
     return workspace.view("src_sales", "Bronze: every delivered sale, its date parsed.")
 
@@ -46,6 +39,17 @@ def gold_view(workspace: Workspace) -> MaterializedView:
     return workspace.view("cur_sales", "Gold: marked-up revenue per day.")
 
 
+def publish_bronze(workspace: Workspace, source: str) -> DataFrame:
+    """Replace the bronze layer and return it as stored."""
+    return bronze_view(workspace).publish(dated_sales(workspace.spark, source))
+
+
+def publish_silver(workspace: Workspace, bronze: DataFrame, settings: Mapping[str, str] | None) -> DataFrame:
+    """Replace the silver layer and return it as stored."""
+    rate = markup_rate(workspace.spark, settings)
+    return workspace.view("enr_sales", f"Silver: sales with revenue times {rate}.").publish(with_markup(bronze, rate))
+
+
 def bronze_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the bronze layer alone: every sale as delivered, with a typed date that is null if malformed."""
     return publish_bronze(Workspace(spark, target), source)
@@ -77,7 +81,7 @@ def explore_daily_revenue(spark: SparkSession, source: str, target: str | None =
     The rows are numbered in one task, which the calendar bounds: there is one row per day.
     """
     gold = gold_view(Workspace(spark, target))
-    gold.publish(dated_sales(spark, source).groupBy("date").agg(marked_up_total()))
+    gold.publish(dated_sales(spark, source).groupBy("date").agg(marked_up_total(markup_rate(spark))))
     gold.register()
     return spark.sql(NEWEST_DAYS_FIRST)
 
@@ -90,8 +94,9 @@ def layer_reconciliation(spark: SparkSession, source: str, target: str | None =
     workspace = Workspace(spark, target)
     is_kept = F.coalesce(F.col("revenue") > 0, F.lit(False))
     bronze = publish_bronze(workspace, source)
-    silver = publish_silver(workspace, bronze.where(is_kept), None)
-    gold = gold_view(workspace).publish(daily_revenue(silver))
+    kept = with_markup(bronze.where(is_kept), markup_rate(spark))
+    silver = workspace.view("earning_sales", "Silver: the sales with positive revenue, marked up.").publish(kept)
+    gold = workspace.view("earning_days", "Gold: positive revenue per day.").publish(daily_revenue(silver))
 
     in_bronze = bronze.groupBy("date").agg(
         F.count("*").alias("bronze_rows"),
@@ -101,11 +106,5 @@ def layer_reconciliation(spark: SparkSession, source: str, target: str | None =
     in_silver = silver.groupBy("date").agg(F.count("*").alias("silver_rows"))
     in_gold = gold.withColumnRenamed("total_revenue", "gold_revenue")
     amounts = ("bronze_revenue", "dropped_revenue", "gold_revenue")
-    days = (
-        in_bronze.unionByName(in_silver, allowMissingColumns=True)
-        .unionByName(in_gold, allowMissingColumns=True)
-        .groupBy("date")
-        .agg(*(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in ("bronze_rows", "silver_rows", *amounts)))
-    )
-    counts = ("bronze_rows", "silver_rows", "bronze_rows - silver_rows AS dropped_rows")
-    return reported(days.selectExpr("date", *counts, *amounts), *amounts)
+    days = reported(line_up(["date"], in_bronze, in_silver, in_gold), *amounts).fillna(0)
+    return days.selectExpr("date", "bronze_rows", "silver_rows", "bronze_rows - silver_rows AS dropped_rows", *amounts)

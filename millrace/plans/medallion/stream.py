@@ -4,64 +4,76 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
+from millrace.operators.joins import line_up
 from millrace.operators.merging import KeepNewest
 from millrace.plans.medallion.batch import daily_revenue, with_markup
-from millrace.plans.retail import DAILY_STATE_PARTITIONS, load_feed, marked_up_total, reported, with_parsed_date
-from millrace.settings import MARKUP_RATE, Settings
+from millrace.plans.retail import LOADS_PER_BATCH, load_feed, marked_up_total, markup_rate, reported, with_parsed_date
 from millrace.sinks.table import Batch
+from millrace.sinks.view import temporary_view
 from millrace.sinks.workspace import Workspace
-from millrace.sources.loads import LoadFeed, deliveries
+from millrace.sources.loads import deliveries
+from millrace.sources.tables import stream_table
 from millrace.streaming.appends import append_flow
 from millrace.streaming.flow import Flow
 from millrace.streaming.totals import RunningTotals
 
-# Running totals don't depend on batch boundaries, so a backlog is worked off several loads at a time.
-LOADS_PER_BATCH = 3
+SILVER = "enr_sales_stream"
 
 
 class SilverStream:
-    """Sales pass through the unstored view ``src_sales_view`` and the markup into ``enr_sales_stream``."""
+    """Sales pass through the unstored view ``src_sales_view`` and the markup into a streaming table."""
 
-    def __init__(self, workspace: Workspace, feed: LoadFeed, settings: Mapping[str, str] | None = None):
-        spark = workspace.spark
-        with_parsed_date(feed.stream()).createOrReplaceTempView("src_sales_view")
-        marked_up = with_markup(spark.readStream.table("src_sales_view"), Settings(spark, settings).text(MARKUP_RATE))
-        self.table = workspace.append_table("enr_sales_stream", "Silver: each streamed sale once, marked up.")
-        self.flow = append_flow(workspace, self.table.name, marked_up, self.table, "Marks up the parsed sales.")
+    def __init__(self, workspace: Workspace, sales: DataFrame, rate: str, name: str = SILVER):
+        marked_up = with_markup(temporary_view("src_sales_view", with_parsed_date(sales)), rate)
+        self.table = workspace.append_table(name, "Silver: each streamed sale once, marked up.")
+        self.flow = append_flow(workspace, "markup_flow", marked_up, self.table, "Marks up the parsed sales.")
 
 
 class StreamingLayers:
     """Two hops with separate progress: the stored silver table is itself the stream behind the daily totals."""
 
-    def __init__(self, workspace: Workspace, feed: LoadFeed, settings: Mapping[str, str] | None = None):
-        self.silver = SilverStream(workspace, feed, settings)
+    def __init__(self, workspace: Workspace, sales: DataFrame, rate: str):
+        self.silver = SilverStream(workspace, sales, rate)
         self.gold = RunningTotals(
             workspace,
             "cur_sales_stream",
             "Gold: running revenue per day.",
-            self.silver.table,
-            ["date"],
-            daily_revenue,
-            DAILY_STATE_PARTITIONS,
+            source=self.silver.table,
+            keys=["date"],
+            aggregate=daily_revenue,
+            few_groups=True,
         )
 
     def run(self) -> None:
+        """Carry all sales that have arrived through both hops."""
         self.silver.flow.run()
         self.gold.flow.run()
 
 
+def stream_silver_sales(
+    spark: SparkSession, source: str, target: str | None = None, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Append the sales files that are new since the last run to silver, reading the source in place."""
+    workspace = Workspace(spark, target)
+    sales = stream_table(workspace.flow_session, source, "sales_raw")
+    silver = SilverStream(workspace, sales, markup_rate(spark, settings), name="silver_sales")
+    silver.flow.run()
+    return reported(silver.table.read(), "revenue")
+
+
 def stream_medallion_daily_revenue(
     spark: SparkSession, source: str, target: str | None = None, settings: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Keep revenue per day current from the sales stream. It equals the batch result however sales arrive."""
     workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "sales_raw")
-    layers = StreamingLayers(workspace, feed, settings)
+    feed = load_feed(workspace, source, "sales_raw", into=SILVER)
+    layers = StreamingLayers(workspace, feed.stream(), markup_rate(spark, settings))
     for _ in deliveries(feed, loads_at_once=LOADS_PER_BATCH):
         layers.run()
     return reported(layers.gold.table.read(), "total_revenue")
@@ -76,50 +88,65 @@ def silver_sales_crash_restart(spark: SparkSession, source: str, target: str | N
 
     The crash comes at the worst moment, when the rows are stored but Spark has not yet marked the batch done.
     """
-    workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "sales_raw")
-    silver = SilverStream(workspace, feed)
+    workspace, rate = Workspace(spark, target), markup_rate(spark)
+    feed = load_feed(workspace, source, "sales_raw", into=SILVER)
+    silver = SilverStream(workspace, feed.stream(), rate)
 
     def store_then_crash(rows: DataFrame, batch: Batch) -> None:
         silver.table.append(rows, batch)
         if not feed.waiting():
             raise PlannedCrash(f"stopped after writing batch {batch.number}")
 
-    silver.flow.sink = store_then_crash
     with suppress(PlannedCrash):
-        silver.flow.follow(feed)
-    restarted = SilverStream(workspace, feed)
-    restarted.flow.run()
-    return reported(restarted.table.read(), "revenue")
+        replace(silver.flow, sink=store_then_crash).follow(feed)
+    silver.flow.run()
+    return reported(silver.table.read(), "revenue")
 
 
 def full_refresh_streaming_tables(
-    spark: SparkSession, source: str, target: str | None = None, old_rate: str = "1.05", new_rate: str = "1.10"
+    spark: SparkSession, source: str, target: str | None = None, new_rate: str = "1.10"
 ) -> DataFrame:
     """Show per day what a full refresh restates after the markup rate changed just before the newest load.
 
     A normal run applies the new rate to new sales only; the refresh reprocesses all history into new tables.
     """
     workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "sales_raw")
+    feed = load_feed(workspace, source, "sales_raw", into=SILVER)
     loads = feed.waiting()
-    for rate, delivery in ((old_rate, loads[:-1]), (new_rate, loads[-1:])):
+    for rate, delivery in ((markup_rate(spark), loads[:-1]), (new_rate, loads[-1:])):
         feed.deliver(delivery)
-        layers = StreamingLayers(workspace, feed, {MARKUP_RATE: rate})
+        layers = StreamingLayers(workspace, feed.stream(), rate)
         layers.run()
     before = layers.gold.table.read().withColumnRenamed("total_revenue", "revenue_before")
 
     with workspace.full_refresh() as fresh:
-        feed = load_feed(fresh, source, "sales_raw")
+        feed = load_feed(fresh, source, "sales_raw", into=SILVER)
         feed.deliver(feed.waiting())
-        layers = StreamingLayers(fresh, feed, {MARKUP_RATE: new_rate})
+        layers = StreamingLayers(fresh, feed.stream(), new_rate)
         layers.run()
     after = layers.gold.table.read().withColumnRenamed("total_revenue", "revenue_after")
     counted = layers.silver.table.read().groupBy("date").agg(F.count("*").alias("silver_rows"))
+    return reported(line_up(["date"], before, after, counted), "revenue_before", "revenue_after")
+
 
-    figures = before.unionByName(after, allowMissingColumns=True).unionByName(counted, allowMissingColumns=True)
-    days = figures.groupBy("date").agg(*(F.max(name).alias(name) for name in figures.columns[1:]))
-    return reported(days, "revenue_before", "revenue_after")
+def daily_additions(sales: DataFrame, rate: str) -> DataFrame:
+    """What a batch of sales adds to each day."""
+    days = with_parsed_date(sales).groupBy("date")
+    return days.agg(F.max(LOAD).alias(LOAD), F.count("*").alias("new_rows"), marked_up_total(rate))
+
+
+def restatements(additions: DataFrame, totals: DataFrame) -> DataFrame:
+    """For each day with additions, its total before and after them."""
+    before = totals.selectExpr("date AS known_date", "total_revenue AS previous_revenue", "true AS restated")
+    new_total = "coalesce(previous_revenue + total_revenue, previous_revenue, total_revenue)"
+    return additions.join(before, F.expr("date <=> known_date"), "left").selectExpr(
+        LOAD,
+        "date",
+        "new_rows",
+        "previous_revenue",
+        f"CAST({new_total} AS DECIMAL(36, 6)) AS total_revenue",
+        "coalesce(restated, false) AS restated",
+    )
 
 
 def daily_revenue_restatements(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -128,28 +155,14 @@ def daily_revenue_restatements(spark: SparkSession, source: str, target: str | N
     A batch writes one row per day it touches. These rows are both the log and the update of the totals, so the
     two cannot drift apart.
     """
-    workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "sales_raw", "date", "revenue")
-    sales = with_parsed_date(feed.stream())
-    additions = (F.max(LOAD).alias(LOAD), F.count("*").alias("new_rows"), marked_up_total())
-
-    def updates(added: DataFrame, totals: DataFrame) -> DataFrame:
-        before = totals.selectExpr("date AS known_date", "total_revenue AS previous_revenue", "true AS restated")
-        return added.join(before, F.expr("date <=> known_date"), "left").selectExpr(
-            LOAD,
-            "date",
-            "new_rows",
-            "previous_revenue",
-            "CAST(coalesce(previous_revenue + total_revenue, previous_revenue, total_revenue) AS DECIMAL(36, 6))"
-            " AS total_revenue",
-            "coalesce(restated, false) AS restated",
-        )
+    workspace, rate = Workspace(spark, target), markup_rate(spark)
+    log = workspace.merge_table("daily_restatements", "Daily totals and each load's effect.", KeepNewest(["date"]))
+    feed = load_feed(workspace, source, "sales_raw", "date", "revenue", into=log.name)
+    nothing = daily_additions(feed.empty(), rate)
+    log.create(restatements(nothing, nothing).schema)
 
-    def restate(rows: DataFrame, batch: Batch) -> None:
-        log.upsert(updates(rows.groupBy("date").agg(*additions), log.read()), batch.number)
+    def restate(sales: DataFrame, batch: Batch) -> None:
+        log.upsert(restatements(daily_additions(sales, rate), log.read()), batch.number)
 
-    nothing = with_parsed_date(feed.read([])).groupBy("date").agg(*additions)
-    log = workspace.merge_table("daily_restatements", "Daily totals and each load's effect.", KeepNewest(["date"]))
-    log.create(updates(nothing, nothing).schema)
-    Flow(workspace, log.name, sales, restate).follow(feed)
+    Flow(workspace.progress(log.name), feed.stream(), restate).follow(feed)
     return reported(log.changes().select(log.schema().names), "previous_revenue", "total_revenue")

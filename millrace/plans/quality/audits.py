@@ -65,7 +65,8 @@ def orphan_reference_audit(spark: SparkSession, source: str) -> DataFrame:
     mentions = read_table(spark, source, "sales_raw").selectExpr(LOAD, ids).groupBy(LOAD, "column_name", "id").count()
 
     def arrivals(table: str, column: str, load: object) -> DataFrame:
-        return read_table(spark, source, table).selectExpr(f"'{column}' AS column_name", f"{column} AS id", f"{load} AS since")
+        rows = read_table(spark, source, table)
+        return rows.selectExpr(f"'{column}' AS column_name", f"{column} AS id", f"{load} AS since")
 
     known = (
         arrivals("products_raw", "product_id", LOAD)

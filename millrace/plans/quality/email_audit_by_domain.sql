@@ -11,6 +11,7 @@ addresses AS (
     WHERE op IS DISTINCT FROM 'DELETE'
 )
 SELECT translate(domain, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS mail_domain,
-       count(*) AS customers, count(*) FILTER (is_valid) AS valid_emails, count(*) FILTER (NOT is_valid) AS invalid_emails
+       count(*) AS customers, count(*) FILTER (is_valid) AS valid_emails,
+       count(*) FILTER (NOT is_valid) AS invalid_emails
 FROM addresses
 GROUP BY mail_domain

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
 from millrace.functions.dates import parse_booking_date
-from millrace.operators.expectations import ExpectationFailed, Policy, broken_rule_names, expect_all, expect_or_fail
+from millrace.operators.expectations import ExpectationFailed, Policy, broken_rule_names, expect_all
 from millrace.plans.medallion.batch import bronze_view
-from millrace.plans.retail import PRODUCT_RULES
+from millrace.plans.retail import PRODUCT_RULES, with_parsed_date
 from millrace.session import side_by_side
 from millrace.sinks.checked import QualityGate
 from millrace.sinks.view import MaterializedView
@@ -20,7 +20,6 @@ from millrace.sources.loads import load_numbers
 from millrace.sources.tables import read_table
 
 STRICT_PRODUCT_RULES = expect_all(PRODUCT_RULES, Policy.FAIL)
-READABLE_DATE = expect_or_fail("readable_date", "date IS NULL OR parsed_date IS NOT NULL")
 CLEAN_SALE_RULES = expect_all(
     {"positive_revenue": "revenue > 0", "valid_date": "parsed_date IS NOT NULL", "valid_id": "product_id IS NOT NULL"},
     Policy.DROP,
@@ -53,20 +52,22 @@ def publish_rollback_last_good(spark: SparkSession, source: str, target: str | N
 
 
 def strict_date_gate(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish bronze sales only if no date is malformed, and list every offending text for repair."""
-    workspace = Workspace(spark, target)
-    sales = _with_both_dates(read_table(spark, source, "sales_raw"))
-
-    def as_bronze(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("date", F.col("parsed_date")).drop("parsed_date")
+    """Publish bronze sales only if no date is malformed, and list every offending text for repair.
 
-    with suppress(ExpectationFailed):
-        QualityGate(workspace).publish(bronze_view(workspace), sales, [READABLE_DATE], then=as_bronze)
-    return (
-        sales.where(f"NOT {READABLE_DATE.holds}")
+    The check reads three columns and comes first, so a refusal wastes no write of the whole table.
+    """
+    workspace = Workspace(spark, target)
+    sales = read_table(spark, source, "sales_raw")
+    malformed = (
+        _with_both_dates(sales)
+        .where("date IS NOT NULL AND parsed_date IS NULL")
         .groupBy(F.col("date").alias("date_text"))
         .agg(F.count("*").alias("row_count"), F.min(LOAD).alias("first_load"), F.min("sale_id").alias("first_sale_id"))
     )
+    offenders = workspace.view("malformed_dates", "The date texts that keep src_sales unpublished.").publish(malformed)
+    if offenders.isEmpty():
+        bronze_view(workspace).publish(with_parsed_date(sales))
+    return offenders
 
 
 def quarantine_bad_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -2,10 +2,12 @@
 WITH mentions(load_no, column_name, id, since) AS (
     SELECT load_no, 'store_id', store_id, IF(store_id IN (SELECT store_id FROM stores), load_no, NULL) FROM sales_raw
     UNION ALL
-    SELECT load_no, 'product_id', product_id, (SELECT min(load_no) FROM products_raw p WHERE p.product_id = s.product_id)
+    SELECT load_no, 'product_id', product_id,
+           (SELECT min(load_no) FROM products_raw p WHERE p.product_id = s.product_id)
     FROM sales_raw s
     UNION ALL
-    SELECT load_no, 'customer_id', customer_id, (SELECT min(load_no) FROM customers_raw c WHERE c.customer_id = s.customer_id)
+    SELECT load_no, 'customer_id', customer_id,
+           (SELECT min(load_no) FROM customers_raw c WHERE c.customer_id = s.customer_id)
     FROM sales_raw s
 )
 SELECT load_no, column_name,

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
 from millrace.operators.expectations import ExpectationFailed, Policy, Rule, expect, expect_all, expect_or_drop
+from millrace.operators.joins import line_up
+from millrace.operators.lookup import lookup
 from millrace.plans.retail import PRODUCT_RULES, load_feed
 from millrace.session import side_by_side
 from millrace.sinks.checked import PUBLISHED, QualityGate
@@ -22,66 +24,68 @@ PRODUCT_STREAM_RULES = [*expect_all(PRODUCT_RULES, Policy.DROP), expect("positiv
 
 
 class CheckedCopy:
-    """A streaming table with the name and columns of a source table, filled under rules."""
+    """The streaming table ``name``, filled under rules from the source table ``original``."""
 
-    def __init__(self, workspace: Workspace, source: str, name: str):
-        self._workspace = workspace
-        self._feed = load_feed(workspace, source, name)
+    def __init__(self, workspace: Workspace, source: str, original: str, name: str):
+        self._progress = workspace.progress(name)
+        self._feed = load_feed(workspace, source, original, into=name)
         self._stream = self._feed.stream()
         self._gate = QualityGate(workspace)
-        self.table = workspace.append_table(name, f"The rows of {name} that its rules keep.").create(self._stream.schema)
+        self.table = workspace.append_table(name, f"The rows of {original} that this table's rules keep.")
+        self.table.create(self._stream.schema)
 
-    def run(self, rules: Sequence[Rule]) -> None:
-        """Continue from the stored progress, so the rules may differ from those of the run before."""
-        Flow(self._workspace, self.table.name, self._stream, self._gate.appender(self.table, rules)).follow(self._feed)
-
-    def log(self) -> DataFrame:
-        """The log rows of the stored batches."""
+    def run(self, rules: Sequence[Rule]) -> DataFrame:
+        """Continue from the stored progress, under any rules, and return the log rows of all stored batches."""
+        Flow(self._progress, self._stream, self._gate.appender(self.table, rules)).follow(self._feed)
         return self._gate.log.read().where((F.col("dataset") == self.table.name) & (F.col("outcome") == PUBLISHED))
 
+    def rows_per_load(self, column: str) -> DataFrame:
+        """How many rows of each load the table holds now."""
+        return self.table.read().groupBy(LOAD).agg(F.count("*").alias(column))
+
 
 def expect_warn_keep_all(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every sale while watching for missing product ids; each row shows its load's logged violations."""
-    return _sales_with_failures(Workspace(spark, target), source, VALID_ID, "load_violations")
+    sales = CheckedCopy(Workspace(spark, target), source, "sales_raw", "watched_sales")
+    return _with_failures(sales, VALID_ID, "load_violations")
 
 
 def expect_drop_positive_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store only sales with positive revenue; each row shows how many were dropped from its load."""
-    return _sales_with_failures(Workspace(spark, target), source, POSITIVE_REVENUE, "load_dropped")
+    sales = CheckedCopy(Workspace(spark, target), source, "sales_raw", "positive_sales")
+    return _with_failures(sales, POSITIVE_REVENUE, "load_dropped")
 
 
 def quality_violation_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream sales and products under several rules each, into one log per dataset, load and rule."""
     workspace = Workspace(spark, target)
-    log = QualityGate(workspace).log
-    side_by_side(
-        spark,
-        lambda: CheckedCopy(workspace, source, "sales_raw").run(SALE_STREAM_RULES),
-        lambda: CheckedCopy(workspace, source, "products_raw").run(PRODUCT_STREAM_RULES),
+    of_sales, of_products = side_by_side(
+        workspace.flow_session,
+        lambda: CheckedCopy(workspace, source, "sales_raw", "sales_raw").run(SALE_STREAM_RULES),
+        lambda: CheckedCopy(workspace, source, "products_raw", "products_raw").run(PRODUCT_STREAM_RULES),
     )
-    return log.read().select("dataset", LOAD, "rule_name", "policy", "passed", "failed", "written_rows")
+    log = of_sales.union(of_products)
+    return log.select("dataset", LOAD, "rule_name", "policy", "passed", "failed", "written_rows")
 
 
 def stream_fail_and_resume(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Let strict rules halt the product stream, resume it dropping the offenders, and account for each load."""
-    products = CheckedCopy(Workspace(spark, target), source, "products_raw")
+    products = CheckedCopy(Workspace(spark, target), source, "products_raw", "checked_products")
     halted_at = None
     try:
         products.run(expect_all(PRODUCT_RULES, Policy.FAIL))
     except ExpectationFailed as failure:
         halted_at = failure.findings.load
-    after_halt = products.table.read().groupBy(LOAD).agg(F.count("*").alias("rows_after_halt"))
-    products.run(expect_all(PRODUCT_RULES, Policy.DROP))
-    after_resume = products.table.read().groupBy(LOAD).agg(F.count("*").alias("rows_after_resume"))
+    after_halt = products.rows_per_load("rows_after_halt")
+    log = products.run(expect_all(PRODUCT_RULES, Policy.DROP))
+    after_resume = products.rows_per_load("rows_after_resume")
 
-    dropped = products.log().groupBy(LOAD).agg(F.expr("max(passed + failed - written_rows) AS dropped_rows"))
-    loads = dropped.join(after_halt, LOAD, "left").join(after_resume, LOAD, "left").fillna(0)
-    halted_here = F.col(LOAD).eqNullSafe(F.lit(halted_at)).alias("halted_here")
-    return loads.select(LOAD, "rows_after_halt", "rows_after_resume", "dropped_rows", halted_here)
+    dropped = log.groupBy(LOAD).agg(F.expr("max(passed + failed - written_rows) AS dropped_rows"))
+    loads = line_up([LOAD], after_halt, after_resume, dropped).fillna(0)
+    return loads.withColumn("halted_here", F.col(LOAD).eqNullSafe(F.lit(halted_at)))
 
 
-def _sales_with_failures(workspace: Workspace, source: str, rule: Rule, column: str) -> DataFrame:
-    sales = CheckedCopy(workspace, source, "sales_raw")
-    sales.run([rule])
-    stored = sales.table.read()
-    return stored.join(sales.log().select(LOAD, F.col("failed").alias(column)), LOAD, "left").select(*stored.columns, column)
+def _with_failures(copy: CheckedCopy, rule: Rule, column: str) -> DataFrame:
+    """Run ``copy`` under one rule, and give each stored row the failures logged for its load."""
+    failures = copy.run([rule]).select(LOAD, F.col("failed").alias(column))
+    return lookup(copy.table.read(), failures, [LOAD])

@@ -9,50 +9,74 @@ from pyspark.sql import functions as F
 
 from millrace.columns import DELETED, LOAD
 from millrace.functions.money import marked_up
-from millrace.operators.changes import NEWEST, ChangeSpec
-from millrace.operators.lookup import lookup
+from millrace.functions.sql import named
+from millrace.operators.changes import NEWEST
+from millrace.operators.lookup import lookup, narrowed_to
 from millrace.operators.merging import Accumulate, Retract
-from millrace.plans.retail import ARRIVAL, IS_DELETE, load_feed, reported, with_parsed_date
+from millrace.plans.retail import CORRECTIONS, load_feeds, markup_rate, reported, with_parsed_date
 from millrace.sinks.workspace import Workspace
 from millrace.sources.loads import deliveries
 
-CORRECTIONS = ChangeSpec(["sale_id"], "corrected_at", ARRIVAL, delete_when=IS_DELETE)
-
-# The state of a sale: as delivered, and as a correction leaves it.
+# The state of a sale: as delivered, and, as an aggregate over its corrections, as the newest one leaves it.
 DELIVERED = "struct(false AS cancelled, date, revenue)"
 CORRECTED = f"max_by(struct({DELETED} AS cancelled, date, revenue), {NEWEST})"
 
+SALES_PER_AMOUNT = Accumulate(["date", "revenue"], {"sale_rows": "sum"})
+
+
+def with_corrections(sales: DataFrame, log: DataFrame) -> DataFrame:
+    """Give each sale the date and revenue of its newest correction in ``log``, if any, and the flag ``cancelled``."""
+    standing = CORRECTIONS.accepted(log).groupBy("sale_id").agg(F.expr(f"{CORRECTED} AS standing"))
+    states = lookup(sales, standing, ["sale_id"]).withColumn("state", F.expr(f"coalesce(standing, {DELIVERED})"))
+    corrected = states.withColumns({name: F.col("state")[name] for name in ("date", "revenue", "cancelled")})
+    return corrected.drop("standing", "state")
+
 
 class CorrectedSales:
     """Sales and their corrections arriving together, seen as the state changes that each load causes."""
 
-    def __init__(self, workspace: Workspace, source: str, *columns: str):
-        self._sales = load_feed(workspace, source, "sales_raw", "sale_id", "date", "revenue", *columns)
-        self._corrections = load_feed(workspace, source, "sale_corrections")
+    def __init__(self, workspace: Workspace, source: str, *columns: str, into: str):
+        needed = {"sales_raw": ("sale_id", "date", "revenue", *columns), "sale_corrections": ()}
+        self._sales, self._corrections = load_feeds(workspace, source, needed, into)
         self._columns = ("sale_id", LOAD, *columns)
 
     def loads(self) -> Iterator[int]:
+        """Let the waiting loads arrive, one at a time."""
         return deliveries(self._sales, self._corrections)
 
     def effect_of(self, load: int) -> DataFrame:
         """The sales rows that a load adds or alters, with their state ``before`` (null if new) and ``after``.
 
-        Earlier sales are only probed for the ids whose standing correction this load has replaced.
+        Of earlier loads, only the sales that this load corrects matter, and the corrections of sales it names.
         """
-        earlier = [number for number in (*self._sales.arrived(), *self._corrections.arrived()) if number < load]
-        standing = (
-            CORRECTIONS.accepted(self._corrections.read([*earlier, load]))
-            .groupBy("sale_id")
-            .agg(F.expr(f"{CORRECTED} FILTER (WHERE {LOAD} < {load}) AS previous"), F.expr(f"{CORRECTED} AS standing"))
+        new_sales, new_corrections = self._sales.read([load]), self._corrections.read([load])
+        corrected_ids = new_corrections.select("sale_id")
+        named_ids = corrected_ids.union(new_sales.select("sale_id"))
+        sales = narrowed_to(self._sales.read_before(load), corrected_ids).union(new_sales)
+        corrections = narrowed_to(self._corrections.read_before(load), named_ids).union(new_corrections)
+
+        states = {"previous": f"{CORRECTED} FILTER (WHERE {LOAD} < {load})", "standing": CORRECTED}
+        standing = CORRECTIONS.accepted(corrections).groupBy("sale_id").agg(*named(states))
+        affected = lookup(sales, standing, ["sale_id"]).where(f"{LOAD} = {load} OR NOT previous <=> standing")
+        return affected.selectExpr(
+            *self._columns,
+            f"IF({LOAD} = {load}, NULL, coalesce(previous, {DELIVERED})) AS before",
+            f"coalesce(standing, {DELIVERED}) AS after",
         )
-        added = lookup(self._sales.read([load]), standing, ["sale_id"]).selectExpr(
-            *self._columns, "NULL AS before", f"coalesce(standing, {DELIVERED}) AS after"
-        )
-        replaced = standing.where("NOT previous <=> standing")
-        altered = lookup(self._sales.read(earlier), replaced, ["sale_id"], "inner").selectExpr(
-            *self._columns, f"coalesce(previous, {DELIVERED}) AS before", "standing AS after"
-        )
-        return altered.union(added)
+
+    def no_effect(self) -> DataFrame:
+        """No rows, but the columns of an effect."""
+        return self._sales.empty().selectExpr(*self._columns, f"{DELIVERED} AS before", f"{DELIVERED} AS after")
+
+
+def view_edits(effect: DataFrame, min_amount: int) -> DataFrame:
+    """A delete marker for each row that was in the view of large sales, and the new form of each that now is."""
+    state = F.expr(f"IF({DELETED}, before, after)")
+    return (
+        effect.selectExpr("*", f"explode(array(true, false)) AS {DELETED}")
+        .where(~state["cancelled"] & (state["revenue"] >= min_amount))
+        .selectExpr("sale_id", LOAD, "store_id", "after.date AS booked_on", "after.revenue AS amount", DELETED)
+    )
 
 
 def refresh_filtered_view(
@@ -60,53 +84,47 @@ def refresh_filtered_view(
 ) -> DataFrame:
     """Keep a view of large sales, which rows enter and leave as they arrive, change and get cancelled."""
     workspace = Workspace(spark, target)
-    sales = CorrectedSales(workspace, source, "store_id")
-
-    def shown(state: str) -> str:
-        return f"coalesce(NOT {state}.cancelled AND {state}.revenue >= {int(min_amount)}, false)"
-
-    def edits(load: int) -> DataFrame:
-        """A delete marker for each row that was in the view, and the new form of each that now is."""
-        both = sales.effect_of(load).selectExpr("*", f"explode(array(true, false)) AS {DELETED}")
-        return both.where(f"IF({DELETED}, {shown('before')}, {shown('after')})").selectExpr(
-            "sale_id", LOAD, "store_id", "after.date AS booked_on", "after.revenue AS amount", DELETED
-        )
-
     view = workspace.merge_table("large_sales", f"Sales of at least {min_amount}, as corrected.", Retract(["sale_id"]))
-    view.create(edits(0).schema)
+    sales = CorrectedSales(workspace, source, "store_id", into=view.name)
+    view.create(view_edits(sales.no_effect(), min_amount).schema)
     for load in sales.loads():
-        view.upsert(edits(load), load)
+        view.upsert(view_edits(sales.effect_of(load), min_amount), load)
     return view.read()
 
 
+def signed_counts(effect: DataFrame) -> DataFrame:
+    """Per day and amount, the sales that an effect adds less those that it takes away."""
+    states = effect.selectExpr("stack(2, before, -1L, after, 1L) AS (state, sale_rows)").where("NOT state.cancelled")
+    return SALES_PER_AMOUNT.merge(with_parsed_date(states.select("state.date", "state.revenue", "sale_rows")))
+
+
+def corrected_days(counts: DataFrame, rate: str) -> DataFrame:
+    """The number, total and highest amount of each day's sales, from their counts per amount."""
+    total = F.expr("CAST(sum(revenue * CAST(sale_rows AS DECIMAL(15))) AS DECIMAL(28, 2))")
+    return (
+        counts.where("sale_rows > 0")
+        .groupBy("date")
+        .agg(
+            F.sum("sale_rows").alias("sale_rows"),
+            marked_up(total, rate).alias("total_revenue"),
+            marked_up(F.max("revenue"), rate).alias("max_revenue"),
+        )
+    )
+
+
 def refresh_after_corrections(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep daily revenue right when past sales change their amount or day, or are cancelled.
 
     A sum can be corrected by subtraction, but a maximum cannot. So what is kept between loads is the number of
     sales per day and amount: a correction takes one from the old pair and adds one to the new.
     """
-    workspace = Workspace(spark, target)
-    sales = CorrectedSales(workspace, source)
-    rule = Accumulate(["date", "revenue"], {"sale_rows": "sum"})
-
-    def signed_counts(load: int) -> DataFrame:
-        states = sales.effect_of(load).selectExpr("inline(array(struct(before AS state, -1L AS sale_rows), struct(after AS state, 1L AS sale_rows)))")
-        return rule.merge(with_parsed_date(states.where("NOT state.cancelled").select("state.date", "state.revenue", "sale_rows")))
-
-    figures = (
-        F.expr("sum(sale_rows) AS sale_rows"),
-        marked_up(F.expr("CAST(sum(revenue * CAST(sale_rows AS DECIMAL(15))) AS DECIMAL(28, 2))")).alias("total_revenue"),
-        marked_up(F.max("revenue")).alias("max_revenue"),
-    )
-
-    def per_day(counts: DataFrame) -> DataFrame:
-        return counts.where("sale_rows > 0").groupBy("date").agg(*figures)
-
-    counts = workspace.merge_table("daily_amounts", "The number of corrected sales per day and amount.", rule)
-    counts.create(signed_counts(0).schema)
+    workspace, rate = Workspace(spark, target), markup_rate(spark)
+    counts = workspace.merge_table("daily_amounts", "Corrected sales counted per day and amount.", SALES_PER_AMOUNT)
     view = workspace.view("corrected_daily", "Marked-up revenue per day, as corrected.")
-    view.create(per_day(counts.read()).schema)
+    sales = CorrectedSales(workspace, source, into=counts.name)
+    counts.create(signed_counts(sales.no_effect()).schema)
+    view.create(corrected_days(counts.read(), rate).schema)
     for load in sales.loads():
-        counts.upsert(signed_counts(load), load)
-        view.publish(per_day(counts.read()), version=load)
+        counts.upsert(signed_counts(sales.effect_of(load)), load)
+        view.publish(corrected_days(counts.read(), rate), version=load)
     return reported(view.read(), "total_revenue", "max_revenue")

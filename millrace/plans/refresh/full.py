@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
 from millrace.functions.money import marked_up
-from millrace.operators.ordered import count_at_most
+from millrace.functions.search import constant_array, count_at_most
 from millrace.operators.ranking import top_rows_per_key
-from millrace.plans.retail import dated_sales, marked_up_total, reported
+from millrace.plans.retail import dated_sales, marked_up_total, markup_rate, reported
 from millrace.sinks.workspace import Workspace
 from millrace.sources.loads import newest_load
 from millrace.sources.tables import read_table
@@ -18,9 +18,9 @@ MEDIAN_DAYS = 7
 MAX_BAND_EDGES = 4096
 
 
-def store_trends(sales: DataFrame) -> DataFrame:
+def store_trends(sales: DataFrame, rate: str) -> DataFrame:
     """Each store's daily total, running total and moving median. The windows see one row per store and day."""
-    days = sales.groupBy("store_id", "date").agg(marked_up_total()).dropna()
+    days = sales.groupBy("store_id", "date").agg(marked_up_total(rate)).dropna()
     by_day = Window.partitionBy("store_id").orderBy(F.unix_date("date"))
     week = F.sort_array(F.collect_list("total_revenue").over(by_day.rangeBetween(1 - MEDIAN_DAYS, 0)))
     trends = days.withColumns({"running_revenue": F.sum("total_revenue").over(by_day), "week": week})
@@ -31,16 +31,16 @@ def store_trends(sales: DataFrame) -> DataFrame:
 def full_refresh_moving_median(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish store trends before the newest load, then refresh them in full: a late sale moves all later days."""
     view = Workspace(spark, target).view("store_trends", "Running and median daily revenue per store.")
-    sales = dated_sales(spark, source)
+    sales, rate = dated_sales(spark, source), markup_rate(spark)
     if not view.versions.numbers():
-        view.publish(store_trends(sales.where(F.col(LOAD) < newest_load(sales))))
-    return reported(view.publish(store_trends(sales)), "total_revenue", "running_revenue")
+        view.publish(store_trends(sales.where(F.col(LOAD) < newest_load(sales)), rate))
+    return reported(view.publish(store_trends(sales, rate)), "total_revenue", "running_revenue")
 
 
 def top_products_per_day(spark: SparkSession, source: str, target: str | None = None, places: int = 10) -> DataFrame:
     """Publish each day's best-selling products with their share of the whole day's revenue."""
     sales = dated_sales(spark, source).where("revenue > 0 AND product_id IS NOT NULL AND date IS NOT NULL")
-    products = sales.groupBy("date", "product_id").agg(marked_up_total())
+    products = sales.groupBy("date", "product_id").agg(marked_up_total(markup_rate(spark)))
     best = top_rows_per_key(products, ["date"], [F.desc("total_revenue"), F.asc("product_id")], places, "rank_no")
     days = products.groupBy("date").agg(F.sum("total_revenue").cast("double").alias("day_revenue"))
     ranking = best.join(days, "date").selectExpr(
@@ -59,44 +59,59 @@ def band_floor(revenue: Column, promotions: DataFrame) -> Column:
     edges = sorted(row[0] for row in bounds.take(MAX_BAND_EDGES + 1))
     if len(edges) > MAX_BAND_EDGES:
         return revenue
-    floors = F.split(F.lit(",".join(map(str, [min(edges, default=0) - 1, *edges]))), ",").cast("array<decimal(20,2)>")
-    return floors[count_at_most(revenue, edges, "decimal(18,2)")]
+    below_all = min(edges, default=0) - 1
+    return constant_array([below_all, *edges], "decimal(20,2)")[count_at_most(revenue, edges, "decimal(18,2)")]
 
 
-def promotion_window_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the sales under each promotion, which applies by period and amount and shares no key with them.
+def match_promotions(promotions: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each promotion with those ``totals`` per date and amount that it covers.
 
     The month serves as a key: a promotion is listed under each month of its period that sales can fall in, and
-    meets only that month's totals per day and amount band.
+    meets only that month's totals.
     """
-    promotions = read_table(spark, source, "promotions")
-    sales = dated_sales(spark, source).where("revenue IS NOT NULL AND date IS NOT NULL")
-    totals = sales.groupBy("date", band_floor(F.col("revenue"), promotions).alias("amount")).agg(
-        F.count("*").alias("sale_rows"), F.sum("revenue").alias("revenue")
-    )
-    workspace = Workspace(spark, target)
-    totals = workspace.view("banded_daily_sales", "Sales per day and promotion amount band.").publish(totals)
-
     span = totals.agg(F.expr("struct(min(date) AS first_day, max(date) AS last_day)")).scalar()
     months = (
         promotions.withColumn("span", span)
         .selectExpr("*", "greatest(first_day, span.first_day) AS since", "least(last_day, span.last_day) AS until")
         .where("since <= until")
-        .selectExpr("*", "explode(sequence(year(since) * 12 + month(since), year(until) * 12 + month(until))) AS month")
+        .withColumn("month", F.explode(F.sequence(_month_number("since"), _month_number("until"))))
+    )
+    return (
+        months.join(totals.withColumn("month", _month_number("date")), "month")
+        .where("date BETWEEN since AND until")
+        .where("coalesce(amount >= min_revenue, true) AND coalesce(amount < max_revenue, true)")
+    )
+
+
+def promotion_window_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish the sales under each promotion, which applies by period and amount and shares no key with them.
+
+    Sales are first added up per day and amount band, so the join does not grow with their number.
+    """
+    workspace = Workspace(spark, target)
+    promotions = read_table(spark, source, "promotions")
+    banded = (
+        dated_sales(spark, source)
+        .where("revenue IS NOT NULL AND date IS NOT NULL")
+        .groupBy("date", band_floor(F.col("revenue"), promotions).alias("amount"))
+        .agg(F.count("*").alias("sales"), F.sum("revenue").alias("revenue"))
     )
-    applies = """month = year(date) * 12 + month(date) AND date BETWEEN since AND until
-                 AND coalesce(amount >= min_revenue, true) AND coalesce(amount < max_revenue, true)"""
+    totals = workspace.view("banded_daily_sales", "Sales per day and promotion amount band.").publish(banded)
     matched = (
-        months.join(totals, F.expr(applies))
+        match_promotions(promotions, totals)
         .groupBy("promo_id")
-        .agg(F.sum("sale_rows").alias("sale_rows"), F.countDistinct("date").alias("sale_days"), F.sum("revenue").alias("revenue"))
+        .agg(F.sum("sales").alias("sales"), F.countDistinct("date").alias("days"), F.sum("revenue").alias("revenue"))
     )
     result = promotions.join(matched, "promo_id", "left").select(
         "promo_id",
         "promo_name",
-        F.zeroifnull("sale_rows").alias("sale_rows"),
-        F.zeroifnull("sale_days").alias("sale_days"),
-        marked_up(F.zeroifnull("revenue")).alias("total_revenue"),
+        F.zeroifnull("sales").alias("sale_rows"),
+        F.zeroifnull("days").alias("sale_days"),
+        marked_up(F.zeroifnull("revenue"), markup_rate(spark)).alias("total_revenue"),
     )
     view = workspace.view("promotion_revenue", "The sales that fall under each promotion.")
     return reported(view.publish(result), "total_revenue")
+
+
+def _month_number(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)

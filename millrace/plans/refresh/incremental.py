@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
 from millrace.functions.money import marked_up, mean
+from millrace.functions.sql import named
 from millrace.operators.changes import NEWEST
 from millrace.operators.merging import Accumulate
-from millrace.plans.retail import PRODUCTS, load_feed, marked_up_total, reported, with_parsed_date
+from millrace.plans.retail import (
+    PRODUCT_LOG_COLUMNS,
+    PRODUCTS,
+    load_feed,
+    load_feeds,
+    marked_up_total,
+    markup_rate,
+    reported,
+    with_parsed_date,
+)
 from millrace.sinks.workspace import Workspace
 from millrace.sources.loads import deliveries
 
@@ -23,6 +33,17 @@ STORE_DAY_FIGURES = {
     "refreshed_load": (f"max({LOAD})", "max"),
 }
 STORE_DAY_AMOUNTS = ("total_revenue", "min_revenue", "max_revenue")
+STORE_DAYS = Accumulate(["store_id", "date"], {name: combine for name, (_, combine) in STORE_DAY_FIGURES.items()})
+
+# A placement is a category led by the rank of the change that set it, so the highest is the newest.
+PRODUCT_TOTALS = Accumulate(["product_id"], {"sale_rows": "sum", "revenue": "sum", "placement": "max"})
+
+
+def store_days(sales: DataFrame, rate: str) -> DataFrame:
+    """The figures of ``sales`` per store and day, in a form that can be merged with those of other sales."""
+    figures = named({name: aggregate for name, (aggregate, _) in STORE_DAY_FIGURES.items()})
+    days = with_parsed_date(sales).groupBy(*STORE_DAYS.keys).agg(*figures)
+    return days.withColumns({name: marked_up(F.col(name), rate) for name in STORE_DAY_AMOUNTS})
 
 
 def incremental_refresh_store_daily(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -30,22 +51,28 @@ def incremental_refresh_store_daily(spark: SparkSession, source: str, target: st
 
     A mean cannot be merged, so the sum and the count behind it are stored instead.
     """
-    workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "sales_raw", "store_id", "date", "revenue")
-    keys = ["store_id", "date"]
-    figures = [F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in STORE_DAY_FIGURES.items()]
-    amounts = {name: marked_up(F.col(name)) for name in STORE_DAY_AMOUNTS}
-
-    def summarize(sales: DataFrame) -> DataFrame:
-        return with_parsed_date(sales).groupBy(*keys).agg(*figures).withColumns(amounts)
-
-    rule = Accumulate(keys, {name: combine for name, (_, combine) in STORE_DAY_FIGURES.items()})
-    view = workspace.merge_table("store_daily", "Marked-up sales per store and day.", rule)
-    view.create(summarize(feed.read([])).schema)
+    workspace, rate = Workspace(spark, target), markup_rate(spark)
+    view = workspace.merge_table("store_daily", "Marked-up sales per store and day.", STORE_DAYS)
+    feed = load_feed(workspace, source, "sales_raw", "store_id", "date", "revenue", into=view.name)
+    view.create(store_days(feed.empty(), rate).schema)
     for load in deliveries(feed):
-        view.upsert(summarize(feed.read([load])), load)
+        view.upsert(store_days(feed.read([load]), rate), load)
     average = mean(F.col("total_revenue"), F.col("priced_rows")).alias("average_revenue")
-    return reported(view.read().select(*keys, "sale_rows", *STORE_DAY_AMOUNTS, average, "refreshed_load"), *STORE_DAY_AMOUNTS)
+    summary = view.read().select(*STORE_DAYS.keys, "sale_rows", *STORE_DAY_AMOUNTS, average, "refreshed_load")
+    return reported(summary, *STORE_DAY_AMOUNTS)
+
+
+def product_totals(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row for each product in either input: its sales, and the category of its newest change."""
+    sold = sales.groupBy("product_id").agg(F.count("*").alias("sale_rows"), F.sum("revenue").alias("revenue"))
+    placed = PRODUCTS.accepted(changes).selectExpr("product_id", f"struct({NEWEST} AS rank, category) AS placement")
+    return PRODUCT_TOTALS.merge(sold.unionByName(placed, allowMissingColumns=True))
+
+
+def category_revenue(products: DataFrame, rate: str) -> DataFrame:
+    """The product totals added up under each product's present category."""
+    categories = products.where("sale_rows > 0").groupBy("placement.category")
+    return categories.agg(F.sum("sale_rows").alias("sale_rows"), marked_up_total(rate))
 
 
 def refresh_after_dimension_change(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -54,26 +81,15 @@ def refresh_after_dimension_change(spark: SparkSession, source: str, target: str
     What is kept between loads is each product's sales so far and its newest category. Both sides update that
     one row, so a product that moves takes its total along and no earlier sale is read again.
     """
-    workspace = Workspace(spark, target)
-    sales = load_feed(workspace, source, "sales_raw", "product_id", "revenue")
-    changes = load_feed(workspace, source, "products_raw", "change_id", "product_id", "category", "updated_at")
-    rule = Accumulate(["product_id"], {"sale_rows": "sum", "revenue": "sum", "placement": "max"})
-
-    def effect_of(loads: list[int]) -> DataFrame:
-        sold = sales.read(loads).groupBy("product_id").agg(F.expr("count(*) AS sale_rows"), F.expr("sum(revenue) AS revenue"))
-        placed = PRODUCTS.accepted(changes.read(loads)).selectExpr("product_id", f"struct({NEWEST} AS rank, category) AS placement")
-        return rule.merge(sold.unionByName(placed, allowMissingColumns=True))
-
-    def per_category(products: DataFrame) -> DataFrame:
-        sold = products.where("sale_rows > 0")
-        return sold.groupBy("placement.category").agg(F.expr("sum(sale_rows) AS sale_rows"), marked_up_total())
-
-    products = workspace.merge_table("product_totals", "Each product's sales so far and its category.", rule)
-    products.create(effect_of([]).schema)
+    workspace, rate = Workspace(spark, target), markup_rate(spark)
+    products = workspace.merge_table("product_totals", "Each product's sales so far and its category.", PRODUCT_TOTALS)
     view = workspace.view("category_revenue", "Revenue per category, a version for each load.")
-    view.create(per_category(products.read()).schema)
+    needed = {"sales_raw": ("product_id", "revenue"), "products_raw": (*PRODUCT_LOG_COLUMNS, "category")}
+    sales, changes = load_feeds(workspace, source, needed, into=products.name)
+    products.create(product_totals(sales.empty(), changes.empty()).schema)
+    view.create(category_revenue(products.read(), rate).schema)
     for load in deliveries(sales, changes):
-        products.upsert(effect_of([load]), load)
-        view.publish(per_category(products.read()), version=load)
-    versions = view.read_versions(LOAD)
-    return reported(versions.select(F.col(LOAD).cast("int"), "category", "sale_rows", "total_revenue"), "total_revenue")
+        products.upsert(product_totals(sales.read([load]), changes.read([load])), load)
+        view.publish(category_revenue(products.read(), rate), version=load)
+    versions = view.read_versions(LOAD).select(F.col(LOAD).cast("int"), "category", "sale_rows", "total_revenue")
+    return reported(versions, "total_revenue")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import comparable_email, comparable_phone, is_valid_email
 from millrace.operators.changes import current_rows
-from millrace.operators.lookup import lookup
 from millrace.operators.links import connected_groups
-from millrace.plans.retail import LIVE_CUSTOMERS, first_deliveries, marked_up_total, reported
+from millrace.operators.lookup import lookup
+from millrace.plans.retail import LIVE_CUSTOMERS, first_deliveries, marked_up_total, markup_rate, reported
 from millrace.sinks.scratch import scratch_tables
 from millrace.sinks.workspace import Workspace
 from millrace.sources.tables import read_table
@@ -25,7 +25,7 @@ def gold_customer_dimension(spark: SparkSession, source: str, target: str | None
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("purchases"),
-            marked_up_total(),
+            marked_up_total(markup_rate(spark)),
             F.min("sold_at").alias("first_sold_at"),
             F.max("sold_at").alias("last_sold_at"),
         )
@@ -39,24 +39,27 @@ def gold_customer_dimension(spark: SparkSession, source: str, target: str | None
     return reported(view.publish(dimension), "total_revenue")
 
 
-def customer_identity_clusters(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Group the accounts that a chain of shared email addresses or phone numbers connects.
+def shared_contacts(records: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between accounts that have had the same valid email address or phone number.
 
     Each account is linked only to the lowest one with the same contact, so a contact that a million accounts
     share gives a million links and not every pair.
     """
-    contact = F.explode(F.array(comparable_email(F.col("email")), comparable_phone(F.col("phone")))).alias("contact")
-    records = read_table(spark, source, "customers_raw").where("customer_id IS NOT NULL")
-    contacts = records.select("customer_id", contact).where("contact IS NOT NULL")
-    owners = contacts.groupBy("contact").agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))
-    shared = owners.where("lowest < highest")
-    edges = lookup(contacts, shared, ["contact"], "inner").selectExpr("customer_id AS a", "lowest AS b")
+    contact = F.explode(F.array(comparable_email(F.col("email")), comparable_phone(F.col("phone"))))
+    contacts = records.select(F.col("customer_id").alias("a"), contact.alias("contact")).where("contact IS NOT NULL")
+    owners = contacts.groupBy("contact").agg(F.min("a").alias("b"), F.max("a").alias("highest"))
+    return lookup(contacts, owners.where("b < highest"), ["contact"], "inner").select("a", "b")
 
+
+def customer_identity_clusters(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Group the accounts that a chain of shared email addresses or phone numbers connects."""
+    records = read_table(spark, source, "customers_raw").where("customer_id IS NOT NULL")
     view = Workspace(spark, target).view("customer_clusters", "Gold: the accounts that belong to one person.")
     with scratch_tables(spark) as keep:
-        members = keep(connected_groups(edges, keep)).withColumnRenamed("id", "customer_id")
-        groups = members.groupBy("group_id").agg(F.min("customer_id").alias("lowest"), F.count("*").alias("size"))
-        accounts = lookup(records.select("customer_id").distinct(), lookup(members, groups, ["group_id"]), ["customer_id"])
-        return view.publish(
-            accounts.selectExpr("customer_id", "coalesce(lowest, customer_id) AS cluster_id", "coalesce(size, 1) AS cluster_size")
+        members = keep(connected_groups(shared_contacts(records), keep))
+        groups = members.groupBy("group_id").agg(F.min("id").alias("lowest"), F.count("*").alias("size"))
+        linked = lookup(members, groups, ["group_id"]).withColumnRenamed("id", "customer_id")
+        clusters = lookup(records.select("customer_id").distinct(), linked, ["customer_id"]).selectExpr(
+            "customer_id", "coalesce(lowest, customer_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
         )
+        return view.publish(clusters)

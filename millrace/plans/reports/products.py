@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.changes import current_rows
-from millrace.operators.lookup import lookup
 from millrace.operators.links import follow_chains
+from millrace.operators.lookup import lookup
 from millrace.plans.retail import LIVE_PRODUCTS, LIVE_STOCK, PRODUCTS, reported
 from millrace.sinks.scratch import scratch_tables
 from millrace.sinks.workspace import Workspace
@@ -50,4 +50,5 @@ def product_successor_resolution(spark: SparkSession, source: str, target: str |
         )
         known = products.selectExpr("product_id AS final_product_id", "true AS known")
         outcome = "CASE WHEN hops IS NULL THEN 'loop' WHEN known THEN 'resolved' ELSE 'unknown' END AS outcome"
-        return view.publish(lookup(ends, known, ["final_product_id"]).selectExpr("product_id", outcome, "final_product_id", "hops"))
+        judged = lookup(ends, known, ["final_product_id"])
+        return view.publish(judged.selectExpr("product_id", outcome, "final_product_id", "hops"))

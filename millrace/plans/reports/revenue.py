@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
@@ -10,13 +10,15 @@ from millrace.functions.money import mean
 from millrace.operators.changes import current_rows
 from millrace.operators.lookup import lookup
 from millrace.operators.ranking import lowest_first, top_row_per_key
-from millrace.plans.refresh.corrections import CORRECTED, CORRECTIONS, DELIVERED
+from millrace.operators.tally import Tally
+from millrace.plans.refresh.corrections import with_corrections
 from millrace.plans.retail import (
     CUSTOMERS,
     PRODUCTS,
     all_sales_feeds,
     dated_sales,
     marked_up_total,
+    markup_rate,
     reported,
     with_parsed_date,
 )
@@ -41,47 +43,53 @@ def gold_daily_average(spark: SparkSession, source: str, target: str | None = No
     averages = days.agg(
         F.count("*").alias("sale_rows"),
         F.count("revenue").alias("priced_rows"),
-        mean(marked_up_total(), F.count("revenue")).alias("average_revenue"),
+        mean(marked_up_total(markup_rate(spark)), F.count("revenue")).alias("average_revenue"),
     )
     return Workspace(spark, target).view("daily_average", "Gold: the average sale per day.").publish(averages)
 
 
 def gold_revenue_by_dimensions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish revenue by store division, product category and customer segment, unknown ones under null."""
-    dimensions = {
-        "customer_id": current_rows(read_table(spark, source, "customers_raw"), CUSTOMERS.keeping("segment")),
-        "store_id": read_table(spark, source, "stores").select("store_id", "division"),
-        "product_id": current_rows(read_table(spark, source, "products_raw"), PRODUCTS.keeping("category")),
-    }
-    sales = read_table(spark, source, "sales_raw")
-    for key, dimension in dimensions.items():
-        sales = lookup(sales, dimension, [key])
-    cells = sales.groupBy("division", "category", "segment").agg(F.count("*").alias("sale_rows"), marked_up_total())
+    """Publish revenue by store division, product category and customer segment, unknown ones under null.
+
+    Once division and segment are known, sales add up to a few rows per product, and only these meet the products.
+    """
+    divisions = read_table(spark, source, "stores").select("store_id", "division")
+    segments = current_rows(read_table(spark, source, "customers_raw"), CUSTOMERS.keeping("segment"))
+    categories = current_rows(read_table(spark, source, "products_raw"), PRODUCTS.keeping("category"))
+    cells = (
+        read_table(spark, source, "sales_raw")
+        .transform(lookup, segments, ["customer_id"])
+        .transform(lookup, divisions, ["store_id"])
+        .groupBy("division", "segment", "product_id")
+        .agg(F.count("*").alias("sale_rows"), F.sum("revenue").alias("revenue"))
+        .transform(lookup, categories, ["product_id"])
+        .groupBy("division", "category", "segment")
+        .agg(F.sum("sale_rows").alias("sale_rows"), marked_up_total(markup_rate(spark)))
+    )
     view = Workspace(spark, target).view("revenue_by_dimensions", "Gold: revenue by division, category and segment.")
     return reported(view.publish(cells), "total_revenue")
 
 
-def trusted_daily_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish daily revenue fit for reporting: all feeds, each sale once, corrected, and only if it is valid."""
-    workspace = Workspace(spark, target)
-    bronze = workspace.view("all_sales", "Bronze: the rows of all sales feeds.").publish(all_sales_feeds(spark, source))
-
-    needed = bronze.select("sale_id", LOAD, "feed_no", "date", "revenue")
-    sales = top_row_per_key(needed, ["sale_id"], lowest_first([LOAD, "feed_no"]), {"deliveries": "count(*)"})
-    corrections = CORRECTIONS.accepted(read_table(spark, source, "sale_corrections"))
-    standing = corrections.groupBy("sale_id").agg(F.expr(f"{CORRECTED} AS standing"))
-    states = lookup(sales, standing, ["sale_id"]).withColumn("state", F.expr(f"coalesce(standing, {DELIVERED})"))
-    counts = Observation()
-    corrected = with_parsed_date(states.select("sale_id", LOAD, "deliveries", "state.*")).observe(
-        counts, *(F.expr(f"{count} AS {name}") for name, count in CLEANING_COUNTS.items())
-    )
-
+def publish_trusted_sales(workspace: Workspace, bronze: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Replace silver with each valid sale once, as corrected, and log where the other rows of bronze went."""
     silver = workspace.view("trusted_sales", "Silver: each valid sale once, as corrected.")
     log_schema = ", ".join(f"{name} bigint" for name in ("version", *CLEANING_COUNTS))
     log = workspace.log("trusted_sales_log", "Why rows of all_sales are not in trusted_sales.", log_schema)
+
+    needed = bronze.select("sale_id", LOAD, "feed_no", "date", "revenue")
+    sales = top_row_per_key(needed, ["sale_id"], lowest_first([LOAD, "feed_no"]), {"deliveries": "count(*)"})
+    tally = Tally(with_parsed_date(with_corrections(sales, corrections)), CLEANING_COUNTS)
+    trusted = tally.rows.where(f"NOT cancelled AND {IS_REPORTABLE}").drop("cancelled", "deliveries")
     version = silver.next_version()
-    with silver.staging(corrected.where(f"NOT cancelled AND {IS_REPORTABLE}").drop("cancelled", "deliveries"), version):
-        log.record(f"version-{version}", [{"version": version, **counts.get}])
+    with silver.staging(trusted, version):
+        log.record(f"version-{version}", [{"version": version, **tally.result()}])
+    return silver.read(version)
+
 
-    days = silver.read().groupBy("date").agg(F.count("*").alias("sale_count"), marked_up_total())
+def trusted_daily_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish daily revenue fit for reporting: all feeds, each sale once, corrected, and only if it is valid."""
+    workspace = Workspace(spark, target)
+    bronze = workspace.view("all_sales", "Bronze: the rows of all sales feeds.").publish(all_sales_feeds(spark, source))
+    silver = publish_trusted_sales(workspace, bronze, read_table(spark, source, "sale_corrections"))
+    days = silver.groupBy("date").agg(F.count("*").alias("sale_count"), marked_up_total(markup_rate(spark)))
     return reported(workspace.view("trusted_daily", "Gold: trusted revenue per day.").publish(days), "total_revenue")

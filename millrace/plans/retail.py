@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from millrace.functions.dates import parse_booking_date
 from millrace.functions.money import marked_up
 from millrace.operators.changes import ChangeSpec
 from millrace.operators.ranking import first_row_per_key
+from millrace.session import side_by_side
+from millrace.settings import MARKUP_RATE, Settings
 from millrace.sinks.workspace import Workspace
 from millrace.sources.loads import LoadFeed
 from millrace.sources.tables import read_table
@@ -24,30 +27,40 @@ SALES_FEEDS = ("sales_raw", "sales_north", "sales_south")
 ARRIVAL = (LOAD, "change_id")
 IS_DELETE = "op = 'DELETE'"
 
-# In the plain specs ``op`` is a column like any other; in the live ones a DELETE removes its key.
+# In the plain specs ``op`` is a column like any other; in the others a DELETE removes its key.
 PRODUCTS = ChangeSpec(["product_id"], "updated_at", ARRIVAL)
 CUSTOMERS = ChangeSpec(["customer_id"], "version_no", ARRIVAL)
 LIVE_PRODUCTS = replace(PRODUCTS, delete_when=IS_DELETE)
 LIVE_CUSTOMERS = replace(CUSTOMERS, delete_when=IS_DELETE)
 LIVE_STOCK = ChangeSpec(["store_id", "product_id"], "updated_at", ARRIVAL, delete_when=IS_DELETE)
+CORRECTIONS = ChangeSpec(["sale_id"], "corrected_at", ARRIVAL, delete_when=IS_DELETE)
+
+# The columns of the product log that its specs need, besides the load.
+PRODUCT_LOG_COLUMNS = ("change_id", "product_id", "op", "updated_at")
 
 # The rules for product records, by name.
 PRODUCT_RULES = {"valid_product_id": "product_id IS NOT NULL", "valid_timestamp": "updated_at IS NOT NULL"}
 
-# Daily totals have one group per calendar day, which a few state partitions hold at any volume of sales.
-DAILY_STATE_PARTITIONS = 2
+# Where batch boundaries don't change the result, a backlog is worked off several loads at a time.
+LOADS_PER_BATCH = 3
+
+
+def load_feed(workspace: Workspace, source: str, name: str, *columns: str, into: str) -> LoadFeed:
+    """A source table, or only some of its columns, arriving load by load for the table or flow ``into``."""
+    rows = read_table(workspace.flow_session, source, name)
+    return LoadFeed(rows.select(LOAD, *columns) if columns else rows, workspace.landing(into, name))
 
 
-def load_feed(workspace: Workspace, source: str, name: str, *columns: str) -> LoadFeed:
-    """A source table, or only some of its columns, arriving load by load."""
-    rows = read_table(workspace.spark, source, name)
-    return LoadFeed(rows.select(LOAD, *columns) if columns else rows, workspace.landing_folder(name))
+def load_feeds(workspace: Workspace, source: str, columns: Mapping[str, Sequence[str]], into: str) -> list[LoadFeed]:
+    """A feed for each source table in ``columns``, all prepared at the same time."""
+    feeds = (partial(load_feed, workspace, source, name, *wanted, into=into) for name, wanted in columns.items())
+    return side_by_side(workspace.flow_session, *feeds)
 
 
 def all_sales_feeds(spark: SparkSession, source: str) -> DataFrame:
     """The rows of all sales feeds, matched by column name, with the feed's position in ``feed_no``."""
     feeds = (read_table(spark, source, name).withColumn("feed_no", F.lit(no)) for no, name in enumerate(SALES_FEEDS))
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), feeds)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
 
 
 def with_parsed_date(sales: DataFrame) -> DataFrame:
@@ -56,6 +69,7 @@ def with_parsed_date(sales: DataFrame) -> DataFrame:
 
 
 def dated_sales(spark: SparkSession, source: str) -> DataFrame:
+    """The central sales feed with its dates parsed."""
     return with_parsed_date(read_table(spark, source, "sales_raw"))
 
 
@@ -64,9 +78,14 @@ def first_deliveries(sales: DataFrame, *columns: str) -> DataFrame:
     return first_row_per_key(sales.select("sale_id", LOAD, *columns), ["sale_id"], [LOAD])
 
 
-def marked_up_total() -> Column:
+def markup_rate(spark: SparkSession, settings: Mapping[str, str] | None = None) -> str:
+    """The factor from delivered to reported revenue in this run."""
+    return Settings(spark, settings).text(MARKUP_RATE)
+
+
+def marked_up_total(rate: str) -> Column:
     """The aggregate ``total_revenue``. Marking the exact sum up once equals marking up every sale."""
-    return marked_up(F.sum("revenue")).alias("total_revenue")
+    return marked_up(F.sum("revenue"), rate).alias("total_revenue")
 
 
 def reported(rows: DataFrame, *amounts: str) -> DataFrame:

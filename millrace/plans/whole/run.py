@@ -18,13 +18,19 @@ from millrace.plans.quality.gates import STRICT_PRODUCT_RULES, products_table
 from millrace.session import side_by_side
 from millrace.settings import TABLES_LIST, Settings
 from millrace.sinks.checked import FAILED, PUBLISHED, QualityGate
+from millrace.sinks.table import Table
 from millrace.sinks.workspace import Workspace
 from millrace.sources.tables import read_table, stream_table
 
 UNCHECKED_TABLES = (
-    *("src_sales", "enr_sales", "cur_sales"),
-    *("enr_sales_stream", "cur_sales_stream"),
-    *("total_sales", "products_scd1", "products_scd2"),
+    "src_sales",
+    "enr_sales",
+    "cur_sales",
+    "enr_sales_stream",
+    "cur_sales_stream",
+    "total_sales",
+    "products_scd1",
+    "products_scd2",
 )
 
 
@@ -38,27 +44,33 @@ def run_all_datasets(
     """
     workspace, parameters = Workspace(spark, target), Settings(spark, settings)
     copies = [TABLE_PREFIX + name for name in parameters.names(TABLES_LIST)]
+    sales = stream_table(workspace.flow_session, source, "sales_raw")
     side_by_side(
         spark,
         lambda: update_product_tables(workspace, source),
         lambda: stream_medallion_daily_revenue(spark, source, workspace.target, settings),
         lambda: batch_medallion_daily_revenue(spark, source, workspace.target, settings),
         lambda: regional_append_flows(spark, source, workspace.target),
-        lambda: copy_per_name(workspace, stream_table(spark, source, "sales_raw"), parameters),
+        lambda: copy_per_name(workspace, sales, parameters),
     )
     checked, outcome, error = products_table(workspace), PUBLISHED, None
     try:
         QualityGate(workspace).publish(checked, read_table(spark, source, "products_raw"), STRICT_PRODUCT_RULES)
     except ExpectationFailed as failure:
         outcome, error = FAILED, str(failure)
+    _log_run(workspace, outcome, error)
+
+    stored = workspace.tables()
+    reports = [_report(stored[name], PUBLISHED) for name in (*UNCHECKED_TABLES, *copies)]
+    return reduce(DataFrame.union, [*reports, _report(checked, outcome)])
+
+
+def _log_run(workspace: Workspace, outcome: str, error: str | None) -> None:
     runs = workspace.log("run_log", "How each run ended.", "run_no int, outcome string, error string")
     run_no = next((row["run_no"] for row in runs.last_entry()), 0) + 1
     runs.record(f"run-{run_no:09d}", [{"run_no": run_no, "outcome": outcome, "error": error}])
 
-    stored = workspace.tables()
-    outcomes = [*((stored[name], PUBLISHED) for name in (*UNCHECKED_TABLES, *copies)), (checked, outcome)]
-    reports = (
-        table.read().agg(F.lit(table.name).alias("dataset"), F.lit(outcome).alias("outcome"), F.count("*").alias("row_count"))
-        for table, outcome in outcomes
-    )
-    return reduce(DataFrame.union, reports)
+
+def _report(table: Table, outcome: str) -> DataFrame:
+    labels = (F.lit(table.name).alias("dataset"), F.lit(outcome).alias("outcome"))
+    return table.read().agg(*labels, F.count("*").alias("row_count"))

@@ -12,7 +12,8 @@ changes AS (
 ),
 applied AS (
     SELECT * FROM changes
-    WINDOW earlier_loads AS (PARTITION BY product_id ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier_loads AS (
+        PARTITION BY product_id ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     QUALIFY coalesce(updated_at > max(updated_at) OVER earlier_loads, true)
 ),
 versions AS (
@@ -22,7 +23,10 @@ versions AS (
            __end_at IS NULL AS __is_current
     FROM applied
 ),
-gate AS (SELECT count(*) FILTER (product_id IS NULL OR updated_at IS NULL) = 0 AS all_pass, count(*) AS total FROM products_raw)
+gate AS (
+    SELECT count(*) FILTER (product_id IS NULL OR updated_at IS NULL) = 0 AS all_pass, count(*) AS total
+    FROM products_raw
+)
 SELECT unnest(['src_sales', 'enr_sales', 'enr_sales_stream', 'table_default']) AS dataset, 'published' AS outcome,
        (SELECT count(*) FROM sales_raw) AS row_count
 UNION ALL

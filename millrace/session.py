@@ -53,6 +53,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate for ``rows``. It runs no job and is very large when the size is unknown."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

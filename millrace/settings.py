@@ -1,4 +1,4 @@
-"""Run-time parameters of a job."""
+"""Run-time parameters of a job. Each can be set in the Spark session, for example with ``--conf``."""
 
 from __future__ import annotations
 
@@ -8,11 +8,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# The names for which division tables are made, as a list of quoted names.
 TABLES_LIST = "tables_list"
+# The factor from delivered to reported revenue.
 MARKUP_RATE = "markup_rate"
+# A flow that starts on a long history works through it in batches of this size, each committed on its own.
+MAX_BATCH_BYTES = "spark.millrace.maxBatchBytes"
+# Input up to this size, as stored, is not searched for hot keys.
+UNSLICED_MAX_BYTES = "spark.millrace.unslicedMaxBytes"
+# A table of this size or more is narrowed to the keys of a batch before the two are joined.
+KEY_FILTER_MIN_BYTES = "spark.millrace.keyFilterMinBytes"
 
 # What a run uses when nobody sets the parameter.
-DEFAULTS = {TABLES_LIST: "['default']", MARKUP_RATE: "1.05"}
+DEFAULTS = {
+    TABLES_LIST: "['default']",
+    MARKUP_RATE: "1.05",
+    MAX_BATCH_BYTES: str(256 << 30),
+    UNSLICED_MAX_BYTES: str(4 << 20),
+    KEY_FILTER_MIN_BYTES: str(64 << 20),
+}
 
 
 @dataclass(frozen=True)
@@ -28,6 +42,9 @@ class Settings:
             return self.given[key]
         return self.spark.conf.get(key, {**DEFAULTS, **(self.presets or {})}[key])
 
+    def number(self, key: str) -> int:
+        return int(self.text(key))
+
     def names(self, key: str) -> list[str]:
         """The distinct names in a list such as ``["a", "b"]``. The text is parsed, never executed."""
         text = self.text(key)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sinks.folder import Folder
 from millrace.sinks.table import Batch, Parts, Table, no_rows, write_parquet
+from millrace.sources.tables import file_stream
 
 FLOW = "_flow"
 
@@ -22,12 +23,17 @@ class AppendTable(Table):
 
     kind = "streaming table"
 
+    def flows(self) -> list[str]:
+        """The names of the flows that have written to the table."""
+        return [name.removeprefix(f"{FLOW}=") for name in (self.folder / "rows").names()]
+
     def batches(self, flow: str) -> Parts:
+        """The batches that one flow has appended."""
         return Parts(self.folder / "rows" / f"{FLOW}={flow}")
 
     def appended(self) -> list[Batch]:
-        flows = (name.removeprefix(f"{FLOW}=") for name in (self.folder / "rows").names())
-        return [Batch(flow, number) for flow in flows for number in self.batches(flow).numbers()]
+        """The batches of all flows."""
+        return [Batch(flow, number) for flow in self.flows() for number in self.batches(flow).numbers()]
 
     def holds(self, batch: Batch) -> bool:
         return batch.number in self.batches(batch.flow)
@@ -40,6 +46,7 @@ class AppendTable(Table):
             self.create(rows.schema)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add a batch whole, unless an earlier attempt already has."""
         if not self.holds(batch):
             with self.staging(rows, batch):
                 pass
@@ -52,9 +59,13 @@ class AppendTable(Table):
             return no_rows(self.spark, self.schema())
         return self.spark.read.schema(self.schema()).parquet(*paths)
 
+    def read_before(self, batch: Batch) -> DataFrame:
+        """The rows that the flow of ``batch`` appended in its earlier batches."""
+        return self.read([Batch(batch.flow, n) for n in self.batches(batch.flow).numbers() if n < batch.number])
+
     def stream(self, spark: SparkSession | None = None) -> DataFrame:
         """The table as the source of a further flow, optionally in a session with settings of its own."""
-        reader = (spark or self.spark).readStream.schema(self.schema())
+        reader = file_stream(spark or self.spark).schema(self.schema())
         return reader.parquet((self.folder / "rows").make().path, recursiveFileLookup=True)
 
 
@@ -66,7 +77,6 @@ def append_routed(rows: DataFrame, route: str, tables: Sequence[AppendTable], ba
     waiting = [table for table in tables if not table.holds(batch)]
     if not waiting:
         return
-    schema = rows.drop(route).schema
     with waiting[0].folder.staging() as stage:
         write_parquet(rows, stage, [route])
         strays = set(stage.names()) - {f"{route}={table.name}" for table in tables}
@@ -74,4 +84,4 @@ def append_routed(rows: DataFrame, route: str, tables: Sequence[AppendTable], ba
             raise ValueError(f"rows are routed to no known table: {sorted(strays)}")
         for table in waiting:
             share = (stage / f"{route}={table.name}").make()
-            share.publish_as(table.create(schema).batches(batch.flow)[batch.number])
+            share.publish_as(table.batches(batch.flow)[batch.number])

@@ -44,7 +44,7 @@ class QualityGate:
         """Replace ``view`` with the rows that the rules keep, after the row-wise transformation ``then``."""
         audit, version = Audit(rows, rules), view.next_version()
         with view.staging(then(audit.kept_rows) if then else audit.kept_rows, version):
-            self._judge(view.name, Batch(self._run, version), audit.findings())
+            self._judge(view.name, Batch(self._run, version), audit.findings(), attempt=uuid.uuid4().hex)
         return view.read(version)
 
     def appender(self, table: AppendTable, rules: Sequence[Rule]) -> Callable[[DataFrame, Batch], None]:
@@ -54,7 +54,7 @@ class QualityGate:
             if not table.holds(batch):
                 audit = Audit(rows, rules)
                 with table.staging(audit.kept_rows, batch):
-                    self._judge(table.name, batch, audit.findings())
+                    self._judge(table.name, batch, audit.findings(), attempt=f"{batch.flow}-{batch.number}")
 
         return append
 
@@ -62,7 +62,8 @@ class QualityGate:
         """The log rows of the views that this gate was asked to publish."""
         return self.log.read().where(F.col("writer") == self._run)
 
-    def _judge(self, dataset: str, batch: Batch, findings: Findings) -> None:
+    def _judge(self, dataset: str, batch: Batch, findings: Findings, attempt: str) -> None:
+        """Log the findings, once for each outcome of an ``attempt``, and raise if they forbid publishing."""
         outcome = FAILED if findings.blocking else PUBLISHED
         write = {
             "dataset": dataset,
@@ -72,12 +73,10 @@ class QualityGate:
             "written_rows": 0 if findings.blocking else findings.kept,
             "outcome": outcome,
         }
-        self.log.record(
-            f"{dataset}-{batch.flow}-{batch.number}-{findings.load}-{outcome}",
-            [
-                {**write, "rule_name": rule.name, "policy": rule.policy, "passed": findings.received - failed, "failed": failed}
-                for rule, failed in findings.failed.items()
-            ],
-        )
+        verdicts = [
+            {"rule_name": rule.name, "policy": rule.policy, "passed": findings.received - failed, "failed": failed}
+            for rule, failed in findings.failed.items()
+        ]
+        self.log.record(f"{dataset}-{attempt}-{outcome}", [write | verdict for verdict in verdicts])
         if findings.blocking:
             raise ExpectationFailed(dataset, findings)

@@ -30,6 +30,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path(self.path))
 

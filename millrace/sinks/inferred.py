@@ -7,11 +7,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from millrace.operators.inference import Field, conform, discover_fields, stored_schema, typed_rows
+from millrace.operators.tally import Tally
 from millrace.sinks.folder import Folder
 from millrace.sinks.table import Parts, Table, no_rows
 
@@ -53,9 +53,9 @@ class InferredTable(Table):
         fields = discover_fields(documents, known)
         retyped = sum(fields[name].json_types != field.json_types for name, field in known.items())
         rebuild = retyped > 0 and everything is not None
-        rows, counted = typed_rows(everything() if rebuild else documents, fields), Observation()
-        with self._parts.staging(rows.observe(counted, F.count("*").alias("rows")), number) as stage:
-            processed, full = counted.get["rows"], rebuild or last is None
+        tally = Tally(typed_rows(everything() if rebuild else documents, fields), {"rows": "count(*)"})
+        with self._parts.staging(tally.rows, number) as stage:
+            processed, full = tally.result()["rows"], rebuild or last is None
             total = processed if full else processed + last.table_rows
             refresh = Refresh(len(fields) - len(known), retyped, full, processed, total)
             stage.write_json(STATE_FILE, {"fields": [each.to_json() for each in fields.values()], **asdict(refresh)})

@@ -10,20 +10,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from millrace.columns import BATCH, BOOKKEEPING, DELETED
-from millrace.operators.lookup import lookup
+from millrace.operators.lookup import narrowed_to
 from millrace.operators.merging import MERGE_RULES, MergeRule
-from millrace.session import estimated_bytes
 from millrace.sinks.folder import Folder
 from millrace.sinks.table import Parts, Table, read_definition
 
 MIN_PARTS_TO_COMPACT = 10
 MAX_PARTS_TO_READ = 200
 
-# Picking a batch's keys out of a table pays only where the table is large, and much larger than the batch.
-PREFILTER_MIN_BYTES_SETTING = "millrace.prefilter.minBytes"
-PREFILTER_MIN_BYTES = 64 << 20
-PREFILTER_MIN_RATIO = 4
-
 
 class MergeTable(Table):
     """A snapshot plus the batches of changed rows since, which ``rule`` folds together.
@@ -97,9 +91,7 @@ class MergeTable(Table):
         rows = self._changes.scan(pending, schema)
         if snapshot:
             rows = rows.unionByName(self._snapshots.scan(snapshot, schema))
-        if needed is not None and self._prefilter_pays(rows, needed):
-            rows = lookup(rows, needed.distinct(), needed.columns, "left_semi")
-        return rows
+        return rows if needed is None else narrowed_to(rows, needed)
 
     def _live_parts(self, through: int | None = None) -> tuple[list[int], list[int]]:
         """The number of the newest snapshot, if there is one, and those of the changes after it."""
@@ -116,8 +108,3 @@ class MergeTable(Table):
         snapshot_bytes = sum(self._snapshots[number].size_in_bytes() for number in snapshot)
         pending_bytes = sum(self._changes[number].size_in_bytes() for number in pending)
         return 2 * pending_bytes >= snapshot_bytes or len(pending) >= MAX_PARTS_TO_READ
-
-    def _prefilter_pays(self, rows: DataFrame, needed: DataFrame) -> bool:
-        size = estimated_bytes(rows)
-        floor = int(self.spark.conf.get(PREFILTER_MIN_BYTES_SETTING, str(PREFILTER_MIN_BYTES)))
-        return size >= floor and size >= PREFILTER_MIN_RATIO * estimated_bytes(needed)

@@ -1,4 +1,4 @@
-"""Materialized views: stored results that are replaced whole."""
+"""Views: stored results that are replaced whole, and named queries that store nothing."""
 
 from __future__ import annotations
 
@@ -15,6 +15,13 @@ from millrace.sinks.table import Parts, Table, no_rows
 SCHEMA_FILE = "_schema.json"
 
 
+def temporary_view(name: str, rows: DataFrame) -> DataFrame:
+    """Name a batch or streaming query in its session and read it by that name. Spark inlines it in its readers."""
+    rows.createOrReplaceTempView(name)
+    reader = rows.sparkSession.readStream if rows.isStreaming else rows.sparkSession.read
+    return reader.table(name)
+
+
 class MaterializedView(Table):
     """Readers see the highest published version; a failed run leaves the one before it visible.
 

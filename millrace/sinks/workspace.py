@@ -6,12 +6,13 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.operators.merging import MergeRule
-from millrace.session import shared_folder
+from millrace.session import fork_session, shared_folder
 from millrace.sinks.append import AppendTable
 from millrace.sinks.folder import Folder
 from millrace.sinks.inferred import InferredTable
@@ -22,6 +23,19 @@ from millrace.sinks.view import MaterializedView
 
 TABLE_KINDS = {table.kind: table for table in (MaterializedView, AppendTable, MergeTable, InferredTable, Log)}
 
+FLOW_SETTINGS = {
+    # A JSON object that repeats a field is valid, and its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Rows that go to a few folders are written as they come, without being sorted by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+# On a local disk Spark's default way to store a stream's progress starts dozens of processes for every batch.
+LOCAL_FLOW_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def checked_name(name: str) -> str:
     """``name`` if it is safe both as a folder name and as an SQL identifier."""
@@ -33,7 +47,7 @@ def checked_name(name: str) -> str:
 class Workspace:
     """Hands out the tables under ``target``. Running a job on the same target again resumes it.
 
-    Without a target, the workspace is a new folder under ``spark.checkpoint.dir``.
+    Jobs can share a target. Without one, the workspace is a new folder under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, target: str | None = None):
@@ -41,47 +55,62 @@ class Workspace:
         self.target = target or f"{shared_folder(spark)}/millrace-{uuid.uuid4().hex}"
         self._root = Folder(spark, self.target)
         self._switches = self._root / "_refreshes"
-        switches = self._switches.names()
-        self.folder = self._root / self._switches.read_json(switches[-1]) if switches else self._root
+        self._generations = [self._root / self._switches.read_json(name) for name in self._switches.names()]
+
+    @cached_property
+    def flow_session(self) -> SparkSession:
+        """A session for this run's streams. Its temporary views and settings reach no other run."""
+        return fork_session(self.spark, FLOW_SETTINGS | (LOCAL_FLOW_SETTINGS if self._root.is_local else {}))
 
     def view(self, name: str, comment: str) -> MaterializedView:
-        return MaterializedView(self._table_folder(name), comment)
+        """A stored result that each refresh replaces whole."""
+        return MaterializedView(self._find("tables", name), comment)
 
     def append_table(self, name: str, comment: str) -> AppendTable:
-        return AppendTable(self._table_folder(name), comment)
+        """A streaming table, to which any number of flows append."""
+        return AppendTable(self._find("tables", name), comment)
 
     def merge_table(self, name: str, comment: str, rule: MergeRule) -> MergeTable:
-        return MergeTable(self._table_folder(name), comment, rule)
+        """A keyed table, in which ``rule`` combines what successive batches write for a key."""
+        return MergeTable(self._find("tables", name), comment, rule)
 
     def inferred_table(self, name: str, comment: str) -> InferredTable:
-        return InferredTable(self._table_folder(name), comment).create(StructType())
+        """A table of JSON documents whose columns follow the data."""
+        return InferredTable(self._find("tables", name), comment).create(StructType())
 
     def log(self, name: str, comment: str, schema: str) -> Log:
-        return Log(self._table_folder(name), comment).create(StructType.fromDDL(schema))
+        """A table of a few counted rows per batch or run, with columns given as DDL."""
+        return Log(self._find("tables", name), comment).create(StructType.fromDDL(schema))
 
-    def progress_folder(self, flow: str) -> Folder:
-        return self.folder / "progress" / checked_name(flow)
+    def progress(self, consumer: str, flow: str | None = None) -> Folder:
+        """Where the only flow into ``consumer``, or the named one of several, keeps its progress."""
+        return self._find("progress", consumer) / checked_name(flow or consumer)
 
-    def landing_folder(self, source: str) -> Folder:
-        return self.folder / "landing" / checked_name(source)
+    def landing(self, consumer: str, source: str) -> Folder:
+        """Where the loads of ``source`` land for ``consumer``, which takes them at its own pace."""
+        return self._find("landing", consumer) / checked_name(source)
 
     def tables(self) -> dict[str, Table]:
         """Every table stored here, by name, for readers that did not run the job."""
-        folders = [self._table_folder(name) for name in (self.folder / "tables").names()]
+        names = {name for folder in (self._root, *self._generations) for name in (folder / "tables").names()}
+        folders = [self._find("tables", name) for name in sorted(names)]
         kinds = [read_definition(folder).get("kind") for folder in folders]
         return {folder.name: TABLE_KINDS[kind](folder) for folder, kind in zip(folders, kinds) if kind}
 
     @contextmanager
     def full_refresh(self) -> Iterator[Workspace]:
-        """An empty workspace that takes this one's place once the ``with`` block has filled it.
+        """An empty workspace whose contents replace their namesakes here once the ``with`` block has filled it.
 
-        Tables, progress and streaming state are thus reset together. Readers keep the old tables until the
-        switch, and for good if the block raises.
+        Tables, progress and streaming state are thus reset together, and other jobs' tables stay. Readers keep
+        the old tables until the switch, and for good if the block raises.
         """
-        generation = f"generation-{uuid.uuid4().hex}"
-        yield Workspace(self.spark, (self._root / generation).path)
-        self._switches.write_json(f"{len(self._switches.names()):06d}.json", generation)
-        self.folder = self._root / generation
-
-    def _table_folder(self, name: str) -> Folder:
-        return self.folder / "tables" / checked_name(name)
+        generation = self._root / f"generation-{uuid.uuid4().hex}"
+        yield Workspace(self.spark, generation.path)
+        self._switches.write_json(f"{len(self._switches.names()):06d}-{generation.name}.json", generation.name)
+        self._generations.append(generation)
+
+    def _find(self, kind: str, name: str) -> Folder:
+        """The folder of that name in the last full refresh that has one, else directly under the target."""
+        relative = f"{kind}/{checked_name(name)}"
+        refreshed = (generation / relative for generation in reversed(self._generations))
+        return next((folder for folder in refreshed if folder.exists()), self._root / relative)

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
-from millrace.session import fork_session
 from millrace.sinks.folder import Folder
 from millrace.sources.loads import LoadFeed
 
 
-def json_session(spark: SparkSession) -> SparkSession:
-    """A session in which an object that repeats a field is valid JSON, the last value winning."""
-    return fork_session(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
-
-
 def land_lines(log: DataFrame, column: str, folder: Folder) -> LoadFeed:
     """A feed of text files with one line per row of ``log``. Line breaks inside a value become spaces."""
-    line = F.regexp_replace(column, r"[\r\n]", " ").alias(column)
-    return LoadFeed(log.select(LOAD, line), folder, "text")
+    line = F.col(column)
+    for line_break in "\r\n":
+        line = F.replace(line, F.lit(line_break), F.lit(" "))
+    return LoadFeed(log.select(LOAD, line.alias(column)), folder, "text")

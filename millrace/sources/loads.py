@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from millrace.columns import LOAD
 from millrace.sinks.folder import Folder
 from millrace.sinks.table import no_rows
+from millrace.sources.tables import file_stream
 
 
 def load_numbers(rows: DataFrame) -> list[int]:
@@ -20,6 +21,7 @@ def load_numbers(rows: DataFrame) -> list[int]:
 
 
 def newest_load(rows: DataFrame) -> int | None:
+    """The number of the last delivery in a table; None if it is empty."""
     return rows.agg(F.max(LOAD)).first()[0]
 
 
@@ -44,9 +46,11 @@ class LoadFeed:
         self._waiting = self._find_waiting()
 
     def arrived(self) -> list[int]:
+        """The ascending numbers of the delivered loads."""
         return self._arrived.numbers(LOAD)
 
     def waiting(self) -> list[int]:
+        """The ascending numbers of the loads that are yet to be delivered."""
         return sorted(self._waiting)
 
     def deliver(self, loads: Iterable[int]) -> None:
@@ -55,17 +59,26 @@ class LoadFeed:
             self._waiting.pop(load).publish_as(self._arrived / f"{LOAD}={load}")
 
     def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema).format(self._format)
+        """The rows as a stream, which finds each load once it has been delivered."""
+        reader = file_stream(self._spark).schema(self._schema).format(self._format)
         return reader.load(self._arrived.path).select(*self._columns)
 
     def read(self, loads: Iterable[int]) -> DataFrame:
         """The rows of those of ``loads`` that have arrived. No file of another load is opened."""
         paths = [(self._arrived / f"{LOAD}={load}").path for load in sorted(set(loads) & set(self.arrived()))]
         if not paths:
-            return no_rows(self._spark, self._schema).select(*self._columns)
+            return self.empty()
         reader = self._spark.read.schema(self._schema).format(self._format)
         return reader.load(paths, basePath=self._arrived.path).select(*self._columns)
 
+    def read_before(self, load: int) -> DataFrame:
+        """The rows of all lower loads."""
+        return self.read(number for number in self.arrived() if number < load)
+
+    def empty(self) -> DataFrame:
+        """No rows, but the feed's columns: what a target table is derived from before the first load."""
+        return no_rows(self._spark, self._schema).select(*self._columns)
+
     def _split(self, rows: DataFrame) -> None:
         with self._splits.staging() as stage:
             rows.write.format(self._format).partitionBy(LOAD).save(stage.path)

@@ -7,15 +7,18 @@ tables of a catalog.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from millrace.settings import MAX_BATCH_BYTES, Settings
 
 CATALOG_PREFIX = "catalog:"
 
-# A flow that starts on a long history works through it in batches of this size, each committed on its own.
-MAX_BATCH_BYTES_SETTING = "millrace.stream.maxBatchBytes"
-MAX_BATCH_BYTES = 256 << 30
+# By default a file stream silently skips a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """The whole table as it stands now."""
     if source.startswith(CATALOG_PREFIX):
         return spark.read.table(_catalog_name(source, name))
     return spark.read.parquet(f"{source}/{name}.parquet")
@@ -23,13 +26,17 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table as a stream of its files, read in place: each run takes those it has not seen."""
-    limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(MAX_BATCH_BYTES))
-    reader = spark.readStream.option("maxBytesPerTrigger", limit)
+    reader = file_stream(spark).option("maxBytesPerTrigger", Settings(spark).number(MAX_BATCH_BYTES))
     if source.startswith(CATALOG_PREFIX):
         return reader.table(_catalog_name(source, name))
     # A file stream takes a folder or a pattern; the braces make a pattern that also fits a single file.
     return reader.schema(read_table(spark, source, name).schema).parquet(f"{source}/{{{name}.parquet}}")
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file, however long ago it was written."""
+    return spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+
+
 def _catalog_name(source: str, name: str) -> str:
     return f"{source.removeprefix(CATALOG_PREFIX)}.{name}"

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from millrace.columns import LOAD
+from millrace.operators.lookup import narrowed_to
 from millrace.operators.ranking import first_row_per_key
 from millrace.sinks.append import AppendTable, append_routed
 from millrace.sinks.table import Batch
@@ -14,33 +15,32 @@ from millrace.sinks.workspace import Workspace
 from millrace.streaming.flow import Flow
 
 FLOW_PROPERTY = "flow."
-ROUTE = "_route"
 
 
 def append_flow(workspace: Workspace, name: str, source: DataFrame, table: AppendTable, comment: str = "") -> Flow:
     """A flow that appends every row of ``source`` to ``table``, whose definition keeps the flow's comment."""
     table.create(source.schema, **{FLOW_PROPERTY + name: comment})
-    return Flow(workspace, name, source, table.append)
+    return Flow(workspace.progress(table.name, name), source, table.append)
 
 
-def routing_flow(
-    workspace: Workspace, name: str, source: DataFrame, table_name: Column, columns: Sequence[str], tables: Sequence[AppendTable]
-) -> Flow:
-    """A flow that appends the ``columns`` of each row to the one of ``tables`` that ``table_name`` gives."""
-    routed = source.select(*columns, table_name.alias(ROUTE))
-    for table in tables:
-        table.create(routed.drop(ROUTE).schema)
-    return Flow(workspace, name, routed, lambda rows, batch: append_routed(rows, ROUTE, tables, batch))
+def routing_flow(workspace: Workspace, name: str, source: DataFrame, route: str, tables: Sequence[AppendTable]) -> Flow:
+    """A flow that appends each row to the one of ``tables`` that its column ``route`` names.
+
+    The tables must have been created, and each shows just its own columns of the rows it gets.
+    """
+    return Flow(workspace.progress(name), source, lambda rows, batch: append_routed(rows, route, tables, batch))
 
 
 def append_unseen(table: AppendTable, keys: Sequence[str], rows: DataFrame, batch: Batch) -> DataFrame:
     """Append the first delivery of each key that ``table`` lacks, and return these rows as stored.
 
     A repeat may come any time later, so no watermark can bound what must be remembered. The table itself is
-    that memory: only its key columns are read, and no second copy of all keys sits in a state store.
+    that memory: only its key columns are read, and no second copy of all keys sits in a state store. Keys are
+    never null.
     """
     if not table.holds(batch):
-        firsts = first_row_per_key(rows, keys, [LOAD]) if LOAD in rows.columns else rows.dropDuplicates(list(keys))
-        seen = table.create(rows.schema).read().select(*keys)
-        table.append(firsts.join(seen, list(keys), "left_anti"), batch)
+        keys = list(keys)
+        firsts = first_row_per_key(rows, keys, [LOAD]) if LOAD in rows.columns else rows.dropDuplicates(keys)
+        seen = narrowed_to(table.create(rows.schema).read().select(keys), rows.select(keys))
+        table.append(firsts.join(seen, keys, "left_anti"), batch)
     return table.read([batch])

@@ -6,24 +6,25 @@ rows of the keys that it holds.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.columns import BATCH, BOOKKEEPING, CLOSED, DELETED, END_AT, IS_CURRENT, SEQUENCE, START_AT, TIE
-from millrace.functions.names import all_present, listed, quoted
+from millrace.columns import BATCH, BOOKKEEPING, CLOSED, DELETED, END_AT, IS_CURRENT, LOAD, SEQUENCE, START_AT, TIE
+from millrace.functions.sql import all_present, listed, named, quoted
 from millrace.operators.changes import NEWEST, ChangeSpec, with_validity
-from millrace.operators.expectations import load_column_of
 from millrace.operators.merging import KeepHistory, KeepNewest, MergeRule
 from millrace.operators.ordered import Slices, with_key_figure, with_next
 from millrace.operators.ranking import top_row_per_key
+from millrace.operators.tally import Tally, load_of
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
 from millrace.streaming.flow import Flow
 
-CHANGE_LOG_SCHEMA = (
-    "dataset string, batch_id bigint, load_no int, received_rows bigint, rejected_rows bigint, late_rows bigint, "
+OUTCOMES_SCHEMA = (
+    "batch_id bigint, load_no int, received_rows bigint, rejected_rows bigint, late_rows bigint, "
     "equal_rows bigint, repeated_rows bigint, applied_rows bigint, new_keys bigint"
 )
 
@@ -37,32 +38,40 @@ HISTORY_COUNTS = {
 }
 
 
-class ChangeTarget:
-    """A keyed table fed by the stream ``changes``. Every batch leaves its counts in the table ``change_log``."""
+class ChangeTarget(ABC):
+    """A keyed table fed by the stream ``changes``. Every batch leaves its counts in the log ``outcomes``."""
 
     def __init__(self, workspace: Workspace, name: str, comment: str, changes: DataFrame, spec: ChangeSpec):
         self.spec = spec
-        self.table = workspace.merge_table(name, comment, self._rule())
-        self.table.create(self._stored_form(spec.prepare(changes)).schema)
-        self.log = workspace.log("change_log", "What became of the rows of each change batch.", CHANGE_LOG_SCHEMA)
-        self.flow = Flow(workspace, name, changes, self.apply)
+        schema = self._stored_form(spec.prepare(changes)).schema
+        self._columns = schema.names
+        self.table = workspace.merge_table(name, comment, self._rule()).create(schema)
+        self.outcomes = workspace.log(f"{name}_outcomes", f"What became of the changes to {name}.", OUTCOMES_SCHEMA)
+        self.flow = Flow(workspace.progress(name), changes, self.apply)
 
     def apply(self, changes: DataFrame, batch: Batch) -> None:
+        """Make a batch of changes visible in one step. A batch that was applied before changes nothing."""
         if not self.table.holds(batch.number):
-            self._apply(self.spec.prepare(changes, f"{load_column_of(changes)} AS _load"), batch.number)
+            self._apply(self._prepare(changes), batch.number)
 
     def read(self) -> DataFrame:
+        """The table as its readers see it."""
         return self.table.read()
 
+    def _prepare(self, changes: DataFrame) -> DataFrame:
+        return self.spec.prepare(changes, f"{load_of(changes)} AS _load")
+
+    @abstractmethod
     def _rule(self) -> MergeRule:
-        raise NotImplementedError
+        """How the rows that batches write for a key combine."""
 
     def _stored_form(self, prepared: DataFrame) -> DataFrame:
         """Rows with the columns of the stored table."""
         return prepared
 
+    @abstractmethod
     def _apply(self, prepared: DataFrame, number: int) -> None:
-        raise NotImplementedError
+        """Store the effect of a batch's prepared changes."""
 
     def _store(self, rows: DataFrame, wanted: str, number: int, counts: Mapping[str, str]) -> None:
         """Upsert the ``wanted`` rows and log the sums of ``counts`` over all of them.
@@ -71,13 +80,11 @@ class ChangeTarget:
         taken in a write's last stage stay exact when a lost executor makes earlier stages run again.
         """
         counts = {"received_rows": "_rows", **counts}
-        sums = [f"coalesce(sum({sql}), 0) AS {name}" for name, sql in counts.items()]
-        observed = Observation()
-        counted = rows.observe(observed, *map(F.expr, ["max(_load) AS load_no", *sums]))
-        stored = counted.where(wanted).selectExpr(*map(quoted, self.table.schema().names))
+        sums = {name: f"coalesce(sum({count}), 0)" for name, count in counts.items()}
+        tally = Tally(rows, {"load_no": "max(_load)", **sums})
+        stored = tally.rows.where(wanted).selectExpr(*map(quoted, self._columns))
         with self.table.staging(stored, number):
-            entry = {"dataset": self.table.name, "batch_id": number, **observed.get}
-            self.log.record(f"{self.table.name}-{number}", [entry])
+            self.outcomes.record(f"batch-{number}", [{"batch_id": number, **tally.result()}])
 
 
 class LastBatchWins(ChangeTarget):
@@ -112,23 +119,24 @@ class CurrentState(LastBatchWins):
     def _usable(self) -> str:
         return self.spec.usable
 
-    def transitions(self, number: int) -> DataFrame:
-        """For each key of an applied batch, three structs: its ``change``, and its row ``before`` and ``after``.
+    def transitions(self, changes: DataFrame, number: int) -> DataFrame:
+        """For each key of batch ``number``, applied or not: its ``load_no``, and its row ``before`` and ``after``.
 
-        The last two are null where the key is absent, and equal where the change came too late.
+        The two structs are null where the key is absent, and equal where its changes came too late.
         """
-        keys, rank = list(self.spec.keys), self._rule().rank
-        incoming = self.table.changes(number)
+        keys = list(self.spec.keys)
+        incoming = self._prepare(changes).where(self.spec.usable).withColumn(BATCH, F.lit(number))
         earlier = self.table.stored(through=number - 1, needed=incoming.select(*keys))
-        rows = incoming.selectExpr("*", "true AS _incoming").unionByName(earlier.selectExpr("*", "false AS _incoming"))
-        values = f"struct({listed(name for name in incoming.columns if name not in (*keys, *BOOKKEEPING))})"
-        state = f"max_by(IF({DELETED}, NULL, {values}), {rank})"
-        states = rows.groupBy(*keys).agg(
-            F.expr(f"first({values}) FILTER (WHERE _incoming) AS change"),
-            F.expr(f"{state} FILTER (WHERE NOT _incoming) AS before"),
-            F.expr(f"{state} AS after"),
-        )
-        return states.where("change IS NOT NULL")
+        values = listed(name for name in self._columns if name not in (*keys, *BOOKKEEPING))
+        state = f"max_by(IF({DELETED}, NULL, struct({values})), {self._rule().rank})"
+        figures = {
+            LOAD: "max(_load)",
+            "before": f"{state} FILTER (WHERE {BATCH} < {number})",
+            "after": state,
+            BATCH: f"max({BATCH})",
+        }
+        states = incoming.unionByName(earlier, allowMissingColumns=True).groupBy(*keys).agg(*named(figures))
+        return states.where(F.col(BATCH) == number).drop(BATCH)
 
 
 class History(ChangeTarget):
@@ -145,11 +153,13 @@ class History(ChangeTarget):
         return self._with_closed(prepared.drop(TIE).withColumn(END_AT, F.col(SEQUENCE)))
 
     def _apply(self, prepared: DataFrame, number: int) -> None:
-        keys, slices = list(self.spec.keys), Slices.of(prepared, SEQUENCE)
+        keys = list(self.spec.keys)
+        slices = Slices.of(prepared, keys, SEQUENCE)
         once_open = self.table.stored(needed=prepared.select(*keys)).where(f"NOT {CLOSED}")
         known = once_open.drop(END_AT, IS_CURRENT, CLOSED).withColumnRenamed(START_AT, SEQUENCE)
         versions = _one_per_sequence(prepared, known, keys)
-        marked = with_key_figure(versions, keys, f"max(IF({BATCH} IS NULL, NULL, {SEQUENCE}))", "_mark", slices, known)
+        highest_stored = f"max(IF({BATCH} IS NULL, NULL, {SEQUENCE}))"
+        marked = with_key_figure(versions, keys, highest_stored, "_mark", slices, source=known)
         judged = with_next(marked, keys, SEQUENCE, SEQUENCE, END_AT, slices).selectExpr(
             "*",
             f"""CASE WHEN NOT ({self.spec.usable}) THEN 'rejected' WHEN {SEQUENCE} < _mark THEN 'late'
@@ -182,7 +192,7 @@ class RepairedHistory(ChangeTarget):
         keys = list(self.spec.keys)
         stored = self.table.stored(needed=prepared.select(*keys)).drop(IS_CURRENT, "settled_load")
         known = stored.withColumnsRenamed({START_AT: SEQUENCE, END_AT: "_stored_end"})
-        slices = Slices.of(prepared.unionByName(known, allowMissingColumns=True), SEQUENCE)
+        slices = Slices.of(prepared.unionByName(known, allowMissingColumns=True), keys, SEQUENCE)
         versions = _one_per_sequence(prepared, known, keys)
         ended = with_next(versions, keys, SEQUENCE, f"struct({SEQUENCE}, _load)", "_next", slices).selectExpr(
             "*",

@@ -3,43 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.session import side_by_side
+from millrace.sinks.folder import Folder
 from millrace.sinks.table import Batch
-from millrace.sinks.workspace import Workspace
 from millrace.sources.loads import LoadFeed, deliveries
 
 Sink = Callable[[DataFrame, Batch], object]
 
 
+@dataclass
 class Flow:
-    """Hands each micro-batch of ``source`` to ``sink``.
+    """Hands each micro-batch of ``source`` to ``sink``. The flow has the name of its ``progress`` folder.
 
     Spark records a batch's input before the sink runs and marks it done afterwards, so a batch that was cut
     short comes again with the same number and rows. Sinks skip what they have already stored of it.
     """
 
-    def __init__(self, workspace: Workspace, name: str, source: DataFrame, sink: Sink, output_mode: str = "append"):
-        self.name = name
-        self.sink = sink
-        self.spark = workspace.spark
-        self._failure: Exception | None = None
-        self._writer = (
-            source.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", workspace.progress_folder(name).path)
-            .foreachBatch(self._process)
-        )
+    progress: Folder
+    source: DataFrame
+    sink: Sink
+    output_mode: str = "append"
+    _failure: Exception | None = field(default=None, init=False)
 
     def run(self) -> None:
         """Process all input that has arrived, then stop. An error in the sink is raised as it was."""
+        self._finish(self._writer().trigger(availableNow=True), StreamingQuery.awaitTermination)
+
+    def follow(self, *feeds: LoadFeed, loads_at_once: int = 1) -> None:
+        """Work off the loads that the feeds behind ``source`` have waiting, a delivery per batch, then stop.
+
+        Each batch lets the next delivery arrive as its last step. The stream looks for new files only between
+        batches, so it finds one whole delivery at a time, and one query serves the whole backlog.
+        """
+        is_resumed = any(feed.arrived() for feed in feeds)
+        deliver_next = partial(next, deliveries(*feeds, loads_at_once=loads_at_once), None)
+        if is_resumed:
+            deliver_next()
+            self.run()
+        if deliver_next() is not None:
+            self._finish(self._writer(after_batch=deliver_next), StreamingQuery.processAllAvailable)
+
+    def start(self, every: str) -> StreamingQuery:
+        """Keep running, with a batch at an interval such as ``'30 seconds'``, until the query is stopped."""
+        return self._writer().trigger(processingTime=every).start()
+
+    def _writer(self, after_batch: Callable[[], object] | None = None) -> DataStreamWriter:
+        def process(rows: DataFrame, number: int) -> None:
+            try:
+                self.sink(rows, Batch(self.progress.name, number))
+            except Exception as error:
+                self._failure = error
+                raise
+            if after_batch:
+                after_batch()
+
+        writer = self.source.writeStream.outputMode(self.output_mode)
+        return writer.option("checkpointLocation", self.progress.path).foreachBatch(process)
+
+    def _finish(self, writer: DataStreamWriter, wait: Callable[[StreamingQuery], object]) -> None:
         self._failure = None
-        query = self._writer.trigger(availableNow=True).start()
+        query = writer.start()
         try:
-            query.awaitTermination()
+            wait(query)
         except StreamingQueryException:
             if self._failure is None:
                 raise
@@ -47,33 +79,28 @@ class Flow:
         finally:
             query.stop()
 
-    def follow(self, *feeds: LoadFeed) -> None:
-        """Run after each load that the feeds have waiting, which makes every load one batch."""
-        for _ in deliveries(*feeds):
-            self.run()
-
-    def start(self, every: str) -> StreamingQuery:
-        """Keep running, with a batch at an interval such as ``'30 seconds'``, until the query is stopped."""
-        return self._writer.trigger(processingTime=every).start()
-
-    def _process(self, rows: DataFrame, number: int) -> None:
-        try:
-            self.sink(rows, Batch(self.name, number))
-        except Exception as error:
-            self._failure = error
-            raise
-
 
 def run_together(*flows: Flow) -> None:
     """Run independent flows at once. If one fails, the others still finish."""
     if flows:
-        side_by_side(flows[0].spark, *(flow.run for flow in flows))
+        side_by_side(flows[0].source.sparkSession, *(flow.run for flow in flows))
 
 
 def fan_out(*sinks: Sink) -> Sink:
     """A sink that hands each batch to several at once. After a stop, a replay serves those that lack it."""
 
     def deliver(rows: DataFrame, batch: Batch) -> None:
-        side_by_side(rows.sparkSession, *(lambda sink=sink: sink(rows, batch) for sink in sinks))
+        side_by_side(rows.sparkSession, *(partial(sink, rows, batch) for sink in sinks))
 
     return deliver
+
+
+def bundle(**streams: DataFrame) -> DataFrame:
+    """Unlike streams as one, so that a single flow advances them in step. ``unbundle`` takes a batch apart."""
+    wrapped = (stream.selectExpr(f"struct(*) AS {name}") for name, stream in streams.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+
+
+def unbundle(rows: DataFrame, name: str) -> DataFrame:
+    """The rows that the stream ``name`` brought to a batch of a bundle."""
+    return rows.where(f"{name} IS NOT NULL").select(f"{name}.*")

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from decimal import Decimal
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from millrace.operators.expectations import load_column_of
+from millrace.operators.tally import Tally, load_of
 from millrace.sinks.append import AppendTable
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
-from millrace.streaming.flow import Flow, run_together
+from millrace.streaming.appends import append_flow
+from millrace.streaming.flow import run_together
 
 RECEIPT_FILE = "_receipt.json"
 LEDGER_SCHEMA = (
     "run_no int, flow_name string, load_no int, appended_rows bigint, appended_amount decimal(38,6), "
     "table_rows bigint, last_batches map<string,bigint>"
 )
+BEFORE_FIRST_RUN = {"run_no": 0, "table_rows": 0, "last_batches": {}}
 
 
 class RunLedger:
@@ -34,36 +38,35 @@ class RunLedger:
 
     def run(self, **sources: DataFrame) -> None:
         """Run a flow for each named stream from its stored progress, and record a row for each."""
-        for source in sources.values():
-            self._table.create(source.schema)
-        run_together(*(Flow(self._workspace, name, source, self._append) for name, source in sources.items()))
-
-        before = next(iter(self.log.last_entry()), {"run_no": 0, "table_rows": 0, "last_batches": {}})
-        last_batches, flows = dict(before["last_batches"]), []
-        for name in sources:
-            batches = self._table.batches(name)
-            new = [number for number in batches.numbers() if number > last_batches.get(name, -1)]
-            receipts = [batches[number].read_json(RECEIPT_FILE) for number in new]
-            last_batches.update({name: new[-1]} if new else {})
-            flows.append(
-                {
-                    "flow_name": name,
-                    "load_no": max((each["load"] for each in receipts if each["load"] is not None), default=None),
-                    "appended_rows": sum(each["rows"] for each in receipts),
-                    "appended_amount": sum(Decimal(each["amount"]) for each in receipts),
-                }
-            )
-        run = {
-            "run_no": before["run_no"] + 1,
-            "table_rows": before["table_rows"] + sum(flow["appended_rows"] for flow in flows),
-            "last_batches": last_batches,
-        }
-        self.log.record(f"run-{run['run_no']:09d}", [{**run, **flow} for flow in flows])
+        flows = [append_flow(self._workspace, name, source, self._table) for name, source in sources.items()]
+        run_together(*(replace(flow, sink=self._append) for flow in flows))
+        self._record(list(sources))
 
     def _append(self, rows: DataFrame, batch: Batch) -> None:
         if self._table.holds(batch):
             return
-        receipt = Observation()
-        counts = ("count(*) AS rows", f"coalesce(sum({self._amount}), 0) AS amount", f"max({load_column_of(rows)}) AS load")
-        with self._table.staging(rows.observe(receipt, *map(F.expr, counts)), batch) as stage:
-            stage.write_json(RECEIPT_FILE, receipt.get)
+        figures = {"rows": "count(*)", "amount": f"coalesce(sum({self._amount}), 0)", "load": f"max({load_of(rows)})"}
+        receipt = Tally(rows, figures)
+        with self._table.staging(receipt.rows, batch) as stage:
+            stage.write_json(RECEIPT_FILE, receipt.result())
+
+    def _record(self, flows: Sequence[str]) -> None:
+        previous = next(iter(self.log.last_entry()), BEFORE_FIRST_RUN)
+        counted = previous["last_batches"]
+        new = {flow: [n for n in self._table.batches(flow).numbers() if n > counted.get(flow, -1)] for flow in flows}
+        appended = [self._add_up(flow, numbers) for flow, numbers in new.items()]
+        run = {
+            "run_no": previous["run_no"] + 1,
+            "table_rows": previous["table_rows"] + sum(flow["appended_rows"] for flow in appended),
+            "last_batches": counted | {flow: numbers[-1] for flow, numbers in new.items() if numbers},
+        }
+        self.log.record(f"run-{run['run_no']:09d}", [run | flow for flow in appended])
+
+    def _add_up(self, flow: str, numbers: Sequence[int]) -> dict[str, Any]:
+        receipts = [self._table.batches(flow)[number].read_json(RECEIPT_FILE) for number in numbers]
+        return {
+            "flow_name": flow,
+            "load_no": max((each["load"] for each in receipts if each["load"] is not None), default=None),
+            "appended_rows": sum(each["rows"] for each in receipts),
+            "appended_amount": sum(Decimal(each["amount"]) for each in receipts),
+        }

@@ -7,18 +7,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from millrace.operators.merging import KeepNewest
-from millrace.session import fork_session
+from millrace.session import fork_session, shuffle_partitions
 from millrace.sinks.append import AppendTable
+from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
 from millrace.streaming.flow import Flow
 
+SHUFFLE_PARTITIONS_PER_SMALL_STATE = 8
+MIN_STATE_PARTITIONS = 2
+
 
 class RunningTotals:
     """Reads an append-only table as a stream and keeps ``aggregate`` of all its rows in a keyed table.
 
     Spark's state store holds the totals, without a watermark, so no row is ever too late. Each batch upserts the
-    groups it changed. Every state partition writes a file per batch; ``state_partitions`` lowers their number
-    for aggregates with few groups, whose rows are reduced to one per group and task before the shuffle anyway.
+    groups it changed. Every state partition writes a file per batch; ``few_groups`` lowers their number for
+    groups such as days, whose rows shrink to one per group and task before the shuffle anyway.
     """
 
     def __init__(
@@ -29,11 +33,19 @@ class RunningTotals:
         source: AppendTable,
         keys: Sequence[str],
         aggregate: Callable[[DataFrame], DataFrame],
-        state_partitions: int | None = None,
+        few_groups: bool = False,
     ):
-        spark = workspace.spark
-        if state_partitions:
-            spark = fork_session(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
-        totals = aggregate(source.stream(spark))
+        session = workspace.flow_session
+        if few_groups:
+            partitions = max(shuffle_partitions(session) // SHUFFLE_PARTITIONS_PER_SMALL_STATE, MIN_STATE_PARTITIONS)
+            session = fork_session(session, {"spark.sql.shuffle.partitions": str(partitions)})
+        totals = aggregate(source.stream(session))
         self.table = workspace.merge_table(name, comment, KeepNewest(keys)).create(totals.schema)
-        self.flow = Flow(workspace, name, totals, lambda rows, batch: self.table.upsert(rows, batch.number), "update")
+        self.flow = Flow(workspace.progress(name), totals, self._store, output_mode="update")
+
+    def _store(self, changed: DataFrame, batch: Batch) -> None:
+        if self.table.holds(batch.number):
+            # Spark commits a batch's state only while its rows are computed, so a replay cannot just be skipped.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(changed, batch.number)
