@@ -1,51 +1,63 @@
-"""Strict access to JSON lines: a value of the wrong JSON type is null, never coerced."""
+"""Strict reading of JSON lines: a line is exactly one object, and a value of the wrong type is never coerced."""
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.functions.dates import parse_event_time
+from millrace.functions.sql import quoted
 
 DOCUMENT = "_document"
 
+# The column types that a field can be declared with, and the type of JSON value that each is read from.
+JSON_TYPE_OF = {"bigint": "BIGINT", "boolean": "BOOLEAN", "string": "STRING", "timestamp_ntz": "STRING"}
 
-def with_document(lines: DataFrame, column: str) -> DataFrame:
-    """Add ``_document``: the line as a variant if it is exactly one JSON object, else null.
-
-    Spark's parser stops after the first value and would accept ``{} junk``. So the line is parsed as the head
-    of an array that ends in the line's own hash: only if that comes second was there nothing in between.
-    The generator keeps later filters from being pushed below the parse, which would repeat it for each field.
-    """
-    line = F.col(column)
-    seal = F.xxhash64(line)
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_object = line.rlike(r"\A[ \t\r\n]*\{") & (F.try_variant_get(DOCUMENT, "$[1]", "bigint") == seal)
-    parsed = lines.withColumn(DOCUMENT, F.explode(F.array(sealed)))
-    return parsed.withColumn(DOCUMENT, F.when(is_object, F.variant_get(DOCUMENT, "$[0]", "variant")))
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def has_value(name: str) -> Column:
-    """Whether the document has the top-level field with a value other than null."""
-    return F.coalesce(F.schema_of_variant(_field(name)) != "VOID", F.lit(False))
+def with_document(lines: DataFrame, column: str, shape: T.StructType | T.MapType) -> DataFrame:
+    """Add ``_document``: the line read as ``shape`` if it is exactly one JSON object that fits, else null.
 
+    Spark's parser stops after the first value and would accept ``{} junk``. So the line is parsed as the head of
+    an array that ends in a marker which no line can know: only if that comes second was there nothing in between.
+    """
+    marker = f"end_{secrets.token_hex(8)}"
+    is_struct = isinstance(shape, T.StructType)
+    element = T.StructType([*shape, T.StructField(marker, T.StringType())]) if is_struct else shape
+    wrapper = T.StructType().add(marker, T.ArrayType(element)).add("error", T.StringType())
+    wrapped = F.concat(F.lit(f'{{"{marker}":['), F.col(column), F.lit(f',{{"{marker}":""}}]}}'))
+    items = f"{DOCUMENT}.{marker}"
+    is_whole = f"{DOCUMENT}.error IS NULL AND get({items}, 1)['{marker}'] IS NOT NULL"
+    parsed = _computed_once(lines, {DOCUMENT: F.from_json(wrapped, wrapper, STRICT_JSON)})
+    return parsed.withColumn(DOCUMENT, F.expr(f"IF({is_whole}, {items}[0], NULL)"))
 
-def integer_field(name: str) -> Column:
-    return _typed_field(name, "BIGINT")
 
+def with_json_fields(lines: DataFrame, column: str, fields: Mapping[str, str]) -> DataFrame:
+    """Add ``_document`` and a column for each top-level field, by its case-sensitive name and its column type.
 
-def string_field(name: str) -> Column:
-    return _typed_field(name, "STRING")
+    A field that is missing or of another JSON type is null, and spoils no other.
+    """
 
+    def value(name: str) -> Column:
+        raw, json_type = f"{DOCUMENT}.{quoted(name)}", JSON_TYPE_OF[fields[name]]
+        return F.expr(f"IF(schema_of_variant({raw}) = '{json_type}', CAST({raw} AS {json_type}), NULL)")
 
-def time_field(name: str) -> Column:
-    return parse_event_time(string_field(name))
+    documents = with_document(lines, column, T.StructType([T.StructField(name, T.VariantType()) for name in fields]))
+    times = {name: parse_event_time(F.col(quoted(name))) for name, kind in fields.items() if kind == "timestamp_ntz"}
+    return _computed_once(documents, {name: value(name) for name in fields}).withColumns(times)
 
 
-def _field(name: str) -> Column:
-    return F.variant_get(DOCUMENT, f"$.{name}", "variant")
+def has_value(name: str) -> Column:
+    """After ``with_json_fields``: whether a declared field is there and not null, whatever its JSON type."""
+    raw = F.col(DOCUMENT)[name]
+    return raw.isNotNull() & ~F.is_variant_null(raw)
 
 
-def _typed_field(name: str, sql_type: str) -> Column:
-    value = _field(name)
-    return F.when(F.schema_of_variant(value) == sql_type, value.cast(sql_type))
+def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a generator. Behind a plain projection, each later filter would repeat them."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

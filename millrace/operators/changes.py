@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.columns import BOOKKEEPING, DELETED, END_AT, IS_CURRENT, SEQUENCE, START_AT, TIE
 from millrace.functions.search import constant_array
 from millrace.functions.sql import all_present, listed, quoted
-from millrace.operators.ordered import Slices, collapse_runs, with_next
+from millrace.operators.ordered import Slices, collapse_runs, one_per_position, with_next
 from millrace.operators.ranking import lowest_first, top_row_per_key
 
 NEWEST = f"struct({SEQUENCE}, {TIE})"
@@ -88,15 +88,15 @@ def history(log: DataFrame, spec: ChangeSpec) -> DataFrame:
     """A version for every change, valid until the key's next one. A delete ends a version and starts none."""
     accepted = spec.accepted(log)
     slices = Slices.of(accepted, spec.keys, SEQUENCE)
-    ended = with_next(spec.one_per_sequence(accepted), spec.keys, SEQUENCE, SEQUENCE, END_AT, slices)
-    return _visible(with_validity(ended))
+    changes = one_per_position(accepted, spec.keys, SEQUENCE, TIE, slices)
+    return _visible(with_validity(with_next(changes, spec.keys, SEQUENCE, SEQUENCE, END_AT, slices)))
 
 
 def tracked_history(log: DataFrame, spec: ChangeSpec, tracked: Sequence[str], count_column: str) -> DataFrame:
     """A version only where a ``tracked`` column changes; ``count_column`` tells how many changes it covers."""
     accepted = spec.keeping(*tracked).accepted(log)
     slices = Slices.of(accepted, spec.keys, SEQUENCE)
-    changes = spec.one_per_sequence(accepted)
+    changes = one_per_position(accepted, spec.keys, SEQUENCE, TIE, slices)
     runs = collapse_runs(changes, spec.keys, SEQUENCE, END_AT, [*tracked, DELETED], count_column, slices)
     return _visible(with_validity(runs)).select(*spec.keys, *tracked, START_AT, END_AT, IS_CURRENT, count_column)
 

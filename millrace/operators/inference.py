@@ -9,25 +9,26 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.columns import BOOKKEEPING, LOAD
-from millrace.functions.json import DOCUMENT
+from millrace.functions.json import DOCUMENT, with_document
 from millrace.functions.sql import quoted
 
 MAX_FIELDS = 10_000
+# Up to this many pairs of field and type are listed as they are, which is far cheaper than merging them in Spark.
+MAX_LISTED_TYPES = 500
 MAX_DECIMAL_DIGITS = 38
 BIGINT_AS_DECIMAL = T.DecimalType(19, 0)
+RESERVED_NAMES = ("", LOAD, DOCUMENT, *BOOKKEEPING)
 
-JSON_TYPE_OF_VALUE = """
-    CASE substring_index(schema_of_variant(value), '<', 1)
-        WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
-        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number'
-    END"""
+# The JSON type behind each kind of inferred type; all others are numbers.
+JSON_TYPES = {T.StringType: "string", T.BooleanType: "boolean", T.StructType: "object", T.ArrayType: "array"}
 
 
 @dataclass(frozen=True)
@@ -50,34 +51,24 @@ class Field:
         return cls(stored["name"], typed.name, stored["first_load"], frozenset(stored["json_types"]), typed.dataType)
 
 
-def discover_fields(documents: DataFrame, known: Mapping[str, Field]) -> dict[str, Field]:
-    """``known`` with the fields that ``documents`` add, and with types wide enough for all their values."""
-    values = documents.selectExpr(LOAD, f"explode(CAST({DOCUMENT} AS MAP<STRING, VARIANT>))")
-    profiles = (
-        values.where("value IS NOT NULL AND NOT is_variant_null(value)")
-        .groupBy("key")
-        .agg(F.min(LOAD), F.expr(f"collect_set({JSON_TYPE_OF_VALUE})"), F.schema_of_variant_agg("value"))
-        .orderBy("key")
-        .take(MAX_FIELDS + 1)
-    )
+def discover_fields(lines: DataFrame, column: str, known: Mapping[str, Field]) -> dict[str, Field]:
+    """``known`` with the fields that the JSON objects in ``column`` add, and with types that hold all their values."""
     fields = dict(known)
-    taken = {name.lower() for name in ("", LOAD, *BOOKKEEPING, *(field.column for field in known.values()))}
-    for name, first_load, json_types, type_text in sorted(profiles, key=lambda profile: profile[1]):
+    taken = {name.lower() for name in (*RESERVED_NAMES, *(field.column for field in known.values()))}
+    for first_load, name, type_text in sorted(_observed_types(lines, column)):
         field = fields.get(name) or Field(name, _claim(name, taken), first_load, frozenset(), T.NullType())
-        data_type = widen(field.data_type, _parse_type(type_text))
-        fields[name] = replace(field, json_types=field.json_types.union(json_types), data_type=data_type)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"more than {MAX_FIELDS} top-level fields: these documents are maps rather than records")
+        seen = _parse_type(type_text)
+        json_types = field.json_types | {JSON_TYPES.get(type(seen), "number")}
+        fields[name] = replace(field, json_types=json_types, data_type=widen(field.data_type, seen))
     return fields
 
 
-def typed_rows(documents: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-    """``load_no`` and one column per field."""
-    values = documents.selectExpr(LOAD, f"CAST({DOCUMENT} AS MAP<STRING, VARIANT>) AS _values")
-    by_name = F.col("_values")
-    return values.select(
-        LOAD, *(by_name[name].cast(stored_type(field.data_type)).alias(field.column) for name, field in fields.items())
-    )
+def typed_rows(lines: DataFrame, column: str, fields: Mapping[str, Field]) -> DataFrame:
+    """``load_no`` and one column per field, for each line that is a JSON object. ``fields`` must cover the lines."""
+    shape = T.StructType([T.StructField(name, stored_type(field.data_type)) for name, field in fields.items()])
+    objects = with_document(lines, column, shape).where(f"{DOCUMENT} IS NOT NULL").select(LOAD, f"{DOCUMENT}.*")
+    # Names that differ only in case can be told apart by position alone. The last column is the parser's marker.
+    return objects.toDF(*stored_schema(fields).names, DOCUMENT).drop(DOCUMENT)
 
 
 def conform(rows: DataFrame, written: Mapping[str, Field], current: Mapping[str, Field]) -> DataFrame:
@@ -119,6 +110,25 @@ def widen(known: T.DataType, seen: T.DataType) -> T.DataType:
     return T.VariantType()
 
 
+def _observed_types(lines: DataFrame, column: str) -> list[Row]:
+    """The first load, the name and the type of each top-level field, once for each type that its values have."""
+    documents = with_document(lines, column, T.MapType(T.StringType(), T.VariantType()))
+    values = documents.selectExpr(LOAD, f"explode({DOCUMENT})").withColumn("type", F.schema_of_variant("value"))
+
+    def listing(types: DataFrame, limit: int) -> list[Row] | None:
+        rows = types.select("first_load", "key", "type").take(limit + 1)
+        return [row for row in rows if row.type not in (None, "VOID")] if len(rows) <= limit else None
+
+    first_load = F.min(LOAD).alias("first_load")
+    observed = listing(values.groupBy("key", "type").agg(first_load), MAX_LISTED_TYPES)
+    if observed is None:
+        by_kind = values.groupBy("key", F.substring_index("type", "<", 1))
+        observed = listing(by_kind.agg(first_load, F.schema_of_variant_agg("value").alias("type")), MAX_FIELDS)
+    if observed is None:
+        raise ValueError(f"more than {MAX_FIELDS} top-level fields: these documents are maps rather than records")
+    return observed
+
+
 def _widen_struct(known: T.StructType, seen: T.StructType) -> T.DataType:
     members = {field.name: field.dataType for field in known}
     for field in seen:
@@ -157,6 +167,7 @@ def _convert(value: Column, before: T.DataType, after: T.DataType) -> Column:
     return value.cast(stored_type(after))
 
 
+@lru_cache(maxsize=MAX_LISTED_TYPES)
 def _parse_type(text: str) -> T.DataType:
     """The type that ``schema_of_variant`` spells as ``text``, where a struct is called an object."""
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match.group(1) or "STRUCT<", text)

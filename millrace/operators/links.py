@@ -44,12 +44,11 @@ def follow_chains(links: DataFrame, keep: Keep) -> DataFrame:
 
 
 def connected_groups(edges: DataFrame, keep: Keep) -> DataFrame:
-    """For undirected edges ``(a, b)``: each ``id`` linked to another, and the ``group_id`` shared by its group.
+    """For undirected edges ``(a, b)`` between integers: each linked ``id`` and the ``group_id`` of its group.
 
-    The group id is one of the members. In each pass every id merges into the first of itself and its neighbours,
-    and the edges between merged ids remain. Passes take turns in what is first: the lowest id, which collapses a
-    hub at once, or the lowest hash, which shrinks even a sorted chain by a constant factor (randomised
-    contraction; Bögeholz, Brand and Todor, 2020).
+    The group id is one of the members. In each pass every id merges into a nearby one with a low hash, and the
+    edges between merged ids remain. That collapses a hub at once and shrinks even a sorted chain by a constant
+    factor (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     merges = []
     for step in itertools.count():
@@ -57,12 +56,8 @@ def connected_groups(edges: DataFrame, keep: Keep) -> DataFrame:
         edges, counts = _keep_counted(both_ways, keep, edges="true")
         if not counts["edges"]:
             break
-        order = "xxhash64({0}, {1})" if step % 2 else "{0}"
-        first = f"IF({order.format('a', step)} <= {order.format('b', step)}, a, b)"
-        merged = keep(edges.groupBy("a").agg(F.expr(f"min_by({first}, {order.format(first, step)}) AS _into")))
-        merges.append(merged.selectExpr("a AS id", "_into AS group_id"))
-        for _ in "ab":
-            edges = lookup(edges, merged, ["a"]).selectExpr("b AS a", "_into AS b")
+        merges.append(_nearby_leaders(edges, seed=step))
+        edges = _with_ends_replaced(edges, merges[-1])
 
     groups = merges.pop() if merges else edges.selectExpr("a AS id", "b AS group_id")
     for earlier in reversed(merges):
@@ -71,6 +66,20 @@ def connected_groups(edges: DataFrame, keep: Keep) -> DataFrame:
     return groups
 
 
+def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Step twice from each ``id`` to the neighbour with the lowest hash; the lower stop is its ``group_id``."""
+    steps = edges.groupBy("a").agg(F.expr(f"min_by(b, xxhash64(b, {seed})) AS b"))
+    stops = lookup(steps.toDF("id", "first"), steps.toDF("first", "second"), ["first"])
+    return stops.selectExpr("id", f"IF(xxhash64(first, {seed}) < xxhash64(second, {seed}), first, second) AS group_id")
+
+
+def _with_ends_replaced(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each edge once, between the ids that its ends merged into."""
+    one_end = lookup(edges.where("a < b").selectExpr("a AS id", "b"), merged, ["id"])
+    both_ends = lookup(one_end.selectExpr("group_id AS a", "b AS id"), merged, ["id"])
+    return both_ends.selectExpr("a", "group_id AS b")
+
+
 def _keep_counted(rows: DataFrame, keep: Keep, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Store ``rows``, counting on the way how many meet each SQL condition."""
     tally = Tally(rows, {name: f"count_if({condition})" for name, condition in conditions.items()})

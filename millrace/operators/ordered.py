@@ -20,6 +20,7 @@ from millrace.functions.dates import epoch_micros
 from millrace.functions.search import count_at_most
 from millrace.functions.sql import listed
 from millrace.operators.lookup import lookup
+from millrace.operators.ranking import top_row_per_key
 from millrace.session import estimated_bytes, shuffle_partitions
 from millrace.settings import UNSLICED_MAX_BYTES, Settings
 
@@ -38,10 +39,17 @@ EDGES = -1
 
 @dataclass(frozen=True)
 class Slices:
-    """The hashes of hot keys, and cuts through the order column. They spread the work and never change a result."""
+    """How the rows of hot keys are spread over tasks. No choice of slices changes a result.
+
+    Attributes:
+        hot_hashes: The hashes of the keys that are cut.
+        cuts: Where they are cut along the order column.
+        has_crowded_value: Whether too many rows may share a key and a value of that column, which no cut divides.
+    """
 
     hot_hashes: Sequence[int] = ()
     cuts: Sequence[float] = ()
+    has_crowded_value: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Slices:
@@ -60,30 +68,47 @@ class Slices:
         probed_share = min(1.0, max((PROBED_BYTES + count * PROBED_BYTES_PER_SLICE) / size, MIN_PROBED_SHARE))
         hashes, cuts = (
             rows.sample(probed_share, seed=0)
-            .select(F.hash(*keys).alias("hash"), position.alias("position"))
+            .select(F.hash(*keys).alias("hash"), F.coalesce(position, F.lit(-math.inf)).alias("position"))
             .repartition(min(partitions, MAX_PROBING_TASKS))
             .approxQuantile(["hash", "position"], [index / count for index in range(1, count)], 0.25 / count)
         )
-        return cls([int(each) for each in _crowded(hashes)], [cut for cut in cuts if math.isfinite(cut)])
+        hot_hashes = [int(each) for each in _crowded(hashes)]
+        return cls(hot_hashes, sorted(set(filter(math.isfinite, cuts))), bool(hot_hashes and _crowded(cuts)))
 
     def __bool__(self) -> bool:
         return bool(self.hot_hashes and self.cuts)
 
-    @property
-    def has_crowded_value(self) -> bool:
-        """Whether a hot key may have too many rows on one value of the order column, which no cut can divide."""
-        return bool(self.hot_hashes and _crowded(self.cuts))
-
     def is_hot(self, keys: Sequence[str]) -> Column:
         return F.expr(f"hash({listed(keys)}) IN ({', '.join(map(str, self.hot_hashes))})")
 
     def assign(self, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-        """Add ``_slice``, which rises with ``order`` in a hot key and is 0 in all others."""
+        """Add ``_slice``, which rises with ``order`` in a hot key and is 0 in all others, unless it is there."""
+        if SLICE in rows.columns:
+            return rows
         position = _position(F.col(order), rows.schema[order].dataType)
-        number = count_at_most(position, sorted(set(self.cuts)), "double")
+        number = count_at_most(position, self.cuts, "double")
         return rows.withColumn(SLICE, F.when(self.is_hot(keys), number).otherwise(0))
 
 
+def one_per_position(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    rank: str,
+    slices: Slices,
+    measures: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``top_row_per_key`` for each key and value of ``order``, as input for ``with_next`` or ``collapse_runs``.
+
+    It shares their shuffle, unless a crowded value must be thinned out by every task before it is shuffled.
+    """
+    if slices.has_crowded_value:
+        return top_row_per_key(rows, [*keys, order], rank, measures)
+    if slices:
+        rows, keys = slices.assign(rows, keys, order), [*keys, SLICE]
+    return top_row_per_key(rows.repartition(*keys), [*keys, order], rank, measures)
+
+
 def with_key_figure(
     rows: DataFrame, keys: Sequence[str], aggregate: str, name: str, slices: Slices, source: DataFrame | None = None
 ) -> DataFrame:
@@ -135,38 +160,64 @@ def running(
     slices: Slices,
     sums: Mapping[str, str] | None = None,
     latest: Mapping[str, str] | None = None,
+    contributing: DataFrame | None = None,
 ) -> DataFrame:
     """Add running results over a key's rows up to each row. Keys are never null; ``order[0]`` is sliced.
 
     ``sums`` and ``latest`` map new columns to the column that is added up, or whose last non-null value is
-    carried forward. A slice of a hot key starts from a summary of the slices before it.
+    carried forward. A slice of a hot key starts from a summary of the slices before it. If only a few rows have
+    values to add or carry, ``contributing`` names them, and the summaries read no others.
     """
     sums, latest = sums or {}, latest or {}
+    partition = [*keys, SLICE] if slices else keys
+    so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    results = _running_results(so_far, sums, latest)
+    if not slices:
+        return rows.withColumns(results)
+    starts = _slice_starts(rows if contributing is None else contributing, keys, order, slices, sums, latest)
+    start = F.col("_start")
+    return (
+        slices.assign(rows, keys, order[0])
+        .join(starts, partition, "left")
+        .withColumns(results)
+        .withColumns({name: F.col(name) + F.zeroifnull(start[name]) for name in sums})
+        .withColumns({name: F.coalesce(name, start[name]) for name in latest})
+        .drop(SLICE, "_start")
+    )
 
-    def results(window: WindowSpec) -> dict[str, Column]:
-        added = {name: F.coalesce(F.sum(source).over(window), F.lit(0)) for name, source in sums.items()}
-        return added | {name: F.last(source, True).over(window) for name, source in latest.items()}
 
-    def so_far(*partition: str) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _running_results(window: WindowSpec, sums: Mapping[str, str], latest: Mapping[str, str]) -> dict[str, Column]:
+    added = {name: F.coalesce(F.sum(source).over(window), F.lit(0)) for name, source in sums.items()}
+    return added | {name: F.last(source, ignorenulls=True).over(window) for name, source in latest.items()}
 
-    def continued(name: str, own: Column) -> Column:
-        carried = F.col("_carried")[name]
-        return own + F.zeroifnull(carried) if name in sums else F.coalesce(own, carried)
 
-    if not slices:
-        return rows.withColumns(results(so_far(*keys)))
-
-    sliced = slices.assign(rows, keys, order[0])
-    totals = [F.sum(name).alias(name) for name in sums.values()]
-    lasts = [F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in latest.values()]
-    summaries = sliced.where(slices.is_hot(keys)).groupBy(*keys, SLICE).agg(*totals, *lasts)
-    earlier = results(Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1))
-    summary = F.struct(*(result.alias(name) for name, result in earlier.items())).alias("_carried")
-    return (
-        sliced.join(summaries.select(*keys, SLICE, summary), [*keys, SLICE], "left")
-        .withColumns({name: continued(name, own) for name, own in results(so_far(*keys, SLICE)).items()})
-        .drop(SLICE, "_carried")
+def _slice_starts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slices: Slices,
+    sums: Mapping[str, str],
+    latest: Mapping[str, str],
+) -> DataFrame:
+    """For the slices of hot keys, the struct ``_start``: the running results over all slices before."""
+
+    def last_value(source: str) -> Column:
+        return F.max_by(source, F.when(F.isnotnull(source), F.struct(*order)))
+
+    summaries = (
+        slices.assign(rows.where(slices.is_hot(keys)), keys, order[0])
+        .groupBy(*keys, SLICE)
+        .agg(
+            *(F.sum(source).alias(name) for name, source in sums.items()),
+            *(last_value(source).alias(name) for name, source in latest.items()),
+        )
+    )
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    results = _running_results(by_slice, {name: name for name in sums}, {name: name for name in latest})
+    # The results at a slice's end start all later slices, up to the next one that has a summary of its own.
+    until = F.lead(SLICE, default=len(slices.cuts) + 1).over(by_slice)
+    return summaries.withColumns({**results, "_until": until}).select(
+        *keys, F.expr(f"explode(sequence({SLICE} + 1, _until)) AS {SLICE}"), F.struct(*results).alias("_start")
     )
 
 

@@ -12,14 +12,19 @@ from millrace.operators.ordered import Slices, running, with_key_figure
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction], count_column: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, Fraction],
+    count_column: str,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Per key, its row count and for each share the value at ascending position ``ceil(share * count)``.
 
     Keys and values are never null. Equal values are counted first, so only distinct ones are sorted.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    slices = Slices.of(rows, keys, value)
+    slices = Slices.of(rows, keys, value) if slices is None else slices
     ranked = running(counts, keys, [value], slices, sums={"_rows_so_far": "_rows"})
 
     def first_reaching(share: Fraction) -> Column:

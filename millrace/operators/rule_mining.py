@@ -61,12 +61,12 @@ def suggest_rules(rows: DataFrame) -> list[Suggestion]:
     total, filled, ranges = rows.agg(
         F.count("*"),
         F.struct(*(F.count(quoted(field.name)).alias(field.name) for field in fields)),
-        F.struct(*(F.percentile_approx(quoted(name), [RARE_SHARE, 1 - RARE_SHARE]).alias(name) for name in amounts)),
+        F.struct(*(_usual_range(name).alias(name) for name in amounts)),
     ).first()
 
     return [
         *(Suggestion(field.name, "not_null") for field in fields if filled[field.name] >= MIN_COVERAGE * total > 0),
-        *(Suggestion(name, "range", "BETWEEN {} AND {}".format(*ranges[name])) for name in amounts if ranges[name]),
+        *(_range_rule(name, *ranges[name]) for name in amounts if ranges[name]),
         *_text_rules(rows, {name: filled[name] for name in texts if filled[name]}),
     ]
 
@@ -96,6 +96,14 @@ def try_suggested_rules(rows: DataFrame, is_newest: Column) -> DataFrame:
     )
 
 
+def _usual_range(column: str) -> Column:
+    return F.percentile_approx(F.col(quoted(column)).cast("double"), [RARE_SHARE, 1 - RARE_SHARE])
+
+
+def _range_rule(column: str, low: float, high: float) -> Suggestion:
+    return Suggestion(column, "range", f"BETWEEN {low:.15g} AND {high:.15g}")
+
+
 def _text_rules(rows: DataFrame, filled: dict[str, int]) -> Iterator[Suggestion]:
     """For each text column the strictest description that fits: its values, its layouts, or its looser layouts."""
     if not filled:

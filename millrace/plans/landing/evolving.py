@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
-from millrace.functions.json import DOCUMENT, with_document
 from millrace.functions.sql import quoted
 from millrace.operators.inference import Field
 from millrace.plans.landing.typed import land_web_log
 from millrace.plans.retail import load_feed
 from millrace.sinks.inferred import InferredTable
+from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
 from millrace.sources.loads import deliveries
 from millrace.streaming.flow import Flow
@@ -24,17 +24,15 @@ REFRESH_LOG_SCHEMA = (
 )
 
 
-def json_objects(lines: DataFrame) -> DataFrame:
-    """The load and the parsed document of each line that is one JSON object."""
-    return with_document(lines, "payload").where(F.isnotnull(DOCUMENT)).select(LOAD, DOCUMENT)
-
-
 def ingest_inferred(workspace: Workspace, source: str) -> InferredTable:
     """Bring ``web_documents`` up to date with the landed files, a batch per load."""
     table = workspace.inferred_table("web_documents", "Bronze: a column for every field of the web log.")
     feed = land_web_log(workspace, source, into=table.name)
-    objects = json_objects(feed.stream())
-    Flow(workspace.progress(table.name), objects, lambda rows, batch: table.add(rows, batch.number)).follow(feed)
+
+    def ingest(lines: DataFrame, batch: Batch) -> None:
+        table.add(lines, "payload", batch.number)
+
+    Flow(workspace.progress(table.name), feed.stream(), ingest).follow(feed)
     return table
 
 
@@ -59,12 +57,8 @@ def refresh_mode_on_schema_change(spark: SparkSession, source: str, target: str
     view = workspace.inferred_table("web_fields", "Every field of the web log, rebuilt when one changes type.")
     log = workspace.log("web_fields_refreshes", "How each load refreshed web_fields.", REFRESH_LOG_SCHEMA)
     feed = load_feed(workspace, source, "web_landing", "payload", into=view.name)
-
-    def all_so_far() -> DataFrame:
-        return json_objects(feed.read(feed.arrived()))
-
     for load in deliveries(feed):
-        refresh = view.add(json_objects(feed.read([load])), load, everything=all_so_far)
+        refresh = view.add(feed.read([load]), "payload", load, everything=lambda: feed.read(feed.arrived()))
         outcome = {"refresh_mode": "full" if refresh.full else "incremental", "view_rows": refresh.table_rows}
         log.record(f"load-{load}", [{LOAD: load, **asdict(refresh), **outcome}])
     return log.read()

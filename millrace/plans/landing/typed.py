@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
-from millrace.functions.json import DOCUMENT, has_value, integer_field, string_field, time_field, with_document
+from millrace.functions.json import DOCUMENT, has_value, with_json_fields
 from millrace.sinks.workspace import Workspace
 from millrace.sources.landing import land_lines
 from millrace.sources.loads import LoadFeed
@@ -14,13 +14,13 @@ from millrace.sources.tables import read_table
 from millrace.streaming.appends import append_flow, routing_flow
 
 EVENT_FIELDS = {
-    "id": integer_field,
-    "ts": time_field,
-    "visitor": string_field,
-    "action": string_field,
-    "customer_id": integer_field,
-    "product_id": integer_field,
-    "url": string_field,
+    "id": "bigint",
+    "ts": "timestamp_ntz",
+    "visitor": "string",
+    "action": "string",
+    "customer_id": "bigint",
+    "product_id": "bigint",
+    "url": "string",
 }
 
 
@@ -32,8 +32,7 @@ def land_web_log(workspace: Workspace, source: str, into: str) -> LoadFeed:
 
 def typed_events(lines: DataFrame) -> DataFrame:
     """The lines that are not blank, each with its document and the declared fields."""
-    documents = with_document(lines.where("trim(payload) <> ''"), "payload")
-    return documents.withColumns({name: extract(name) for name, extract in EVENT_FIELDS.items()})
+    return with_json_fields(lines.where("trim(payload) <> ''"), "payload", EVENT_FIELDS)
 
 
 def rejection_reason() -> Column:

@@ -120,8 +120,6 @@ def full_refresh_streaming_tables(
     before = layers.gold.table.read().withColumnRenamed("total_revenue", "revenue_before")
 
     with workspace.full_refresh() as fresh:
-        feed = load_feed(fresh, source, "sales_raw", into=SILVER)
-        feed.deliver(feed.waiting())
         layers = StreamingLayers(fresh, feed.stream(), new_rate)
         layers.run()
     after = layers.gold.table.read().withColumnRenamed("total_revenue", "revenue_after")

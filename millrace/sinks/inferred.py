@@ -41,19 +41,21 @@ class InferredTable(Table):
         super().__init__(folder, comment)
         self._parts = Parts(folder / "rows")
 
-    def add(self, documents: DataFrame, number: int, everything: Callable[[], DataFrame] | None = None) -> Refresh:
-        """Append a batch of parsed documents, or tell what it did if it is already stored.
+    def add(
+        self, lines: DataFrame, column: str, number: int, everything: Callable[[], DataFrame] | None = None
+    ) -> Refresh:
+        """Append the lines whose ``column`` is a JSON object, or tell what the batch did if it is already stored.
 
-        If a field is retyped and ``everything`` can give all documents so far, the table is rebuilt from those.
+        If a field is retyped and ``everything`` can give all lines so far, the table is rebuilt from those.
         """
         if number in self._parts:
             return self._state(number)[1]
         earlier = self._parts.numbers()
         known, last = self._state(earlier[-1]) if earlier else ({}, None)
-        fields = discover_fields(documents, known)
+        fields = discover_fields(lines, column, known)
         retyped = sum(fields[name].json_types != field.json_types for name, field in known.items())
         rebuild = retyped > 0 and everything is not None
-        tally = Tally(typed_rows(everything() if rebuild else documents, fields), {"rows": "count(*)"})
+        tally = Tally(typed_rows(everything() if rebuild else lines, column, fields), {"rows": "count(*)"})
         with self._parts.staging(tally.rows, number) as stage:
             processed, full = tally.result()["rows"], rebuild or last is None
             total = processed if full else processed + last.table_rows

@@ -16,7 +16,7 @@ from millrace.columns import BATCH, BOOKKEEPING, CLOSED, DELETED, END_AT, IS_CUR
 from millrace.functions.sql import all_present, listed, named, quoted
 from millrace.operators.changes import NEWEST, ChangeSpec, with_validity
 from millrace.operators.merging import KeepHistory, KeepNewest, MergeRule
-from millrace.operators.ordered import Slices, with_key_figure, with_next
+from millrace.operators.ordered import Slices, one_per_position, with_key_figure, with_next
 from millrace.operators.ranking import top_row_per_key
 from millrace.operators.tally import Tally, load_of
 from millrace.sinks.table import Batch
@@ -157,7 +157,7 @@ class History(ChangeTarget):
         slices = Slices.of(prepared, keys, SEQUENCE)
         once_open = self.table.stored(needed=prepared.select(*keys)).where(f"NOT {CLOSED}")
         known = once_open.drop(END_AT, IS_CURRENT, CLOSED).withColumnRenamed(START_AT, SEQUENCE)
-        versions = _one_per_sequence(prepared, known, keys)
+        versions = _one_per_sequence(prepared, known, keys, slices)
         highest_stored = f"max(IF({BATCH} IS NULL, NULL, {SEQUENCE}))"
         marked = with_key_figure(versions, keys, highest_stored, "_mark", slices, source=known)
         judged = with_next(marked, keys, SEQUENCE, SEQUENCE, END_AT, slices).selectExpr(
@@ -193,7 +193,7 @@ class RepairedHistory(ChangeTarget):
         stored = self.table.stored(needed=prepared.select(*keys)).drop(IS_CURRENT, "settled_load")
         known = stored.withColumnsRenamed({START_AT: SEQUENCE, END_AT: "_stored_end"})
         slices = Slices.of(prepared.unionByName(known, allowMissingColumns=True), keys, SEQUENCE)
-        versions = _one_per_sequence(prepared, known, keys)
+        versions = _one_per_sequence(prepared, known, keys, slices)
         ended = with_next(versions, keys, SEQUENCE, f"struct({SEQUENCE}, _load)", "_next", slices).selectExpr(
             "*",
             f"_next.{SEQUENCE} AS {END_AT}",
@@ -204,10 +204,10 @@ class RepairedHistory(ChangeTarget):
         self._store(with_validity(ended), wanted, number, {"rejected_rows": "IF(_usable, 0, _rows)"})
 
 
-def _one_per_sequence(prepared: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _one_per_sequence(prepared: DataFrame, known: DataFrame, keys: Sequence[str], slices: Slices) -> DataFrame:
     """Incoming changes and stored versions as one row per key and sequence, with the incoming ones in ``_rows``.
 
     Incoming rows have no batch number yet, so a stored version outranks them.
     """
     rows = prepared.unionByName(known, allowMissingColumns=True)
-    return top_row_per_key(rows, [*keys, SEQUENCE], f"struct({BATCH}, {TIE})", {"_rows": f"count({TIE})"})
+    return one_per_position(rows, keys, SEQUENCE, f"struct({BATCH}, {TIE})", slices, {"_rows": f"count({TIE})"})
