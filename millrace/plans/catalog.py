@@ -14,7 +14,7 @@ from millrace.plans.events import clicks, enrichment, sensors
 from millrace.plans.flows import central, divisions, regional
 from millrace.plans.landing import evolving, typed
 from millrace.plans.medallion import batch, stream
-from millrace.plans.quality import audits, gates, streams
+from millrace.plans.quality import audits, gates, lateness, streams
 from millrace.plans.refresh import corrections, full, incremental
 from millrace.plans.reports import customers, products, revenue
 from millrace.plans.whole import run
@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
         gates.publish_rollback_last_good,
         gates.strict_date_gate,
         gates.quarantine_bad_sales,
+        gates.readmit_corrected_sales,
         streams.expect_warn_keep_all,
         streams.expect_drop_positive_revenue,
         streams.quality_violation_log,
@@ -70,6 +71,8 @@ JOBS: dict[str, Job] = {
         audits.email_audit_by_domain,
         audits.duplicate_sale_audit,
         audits.orphan_reference_audit,
+        lateness.late_arrival_profile,
+        lateness.late_change_impact,
         typed.landing_json_ingest,
         typed.landing_bad_line_quarantine,
         evolving.landing_inferred_table,
@@ -112,3 +115,13 @@ def expected_sql(job: Job) -> str | None:
     """The DuckDB query beside a job's code that gives the same rows from the source tables, if there is one."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None
+
+
+def summary(job: Job) -> str:
+    """The first line of a job's description."""
+    return inspect.getdoc(job).partition("\n")[0]
+
+
+def stores_tables(job: Job) -> bool:
+    """Whether a job takes a ``target`` folder. The others only read and report."""
+    return "target" in inspect.signature(job).parameters

@@ -11,6 +11,7 @@ from millrace.columns import LOAD
 from millrace.functions.dates import parse_booking_date
 from millrace.operators.expectations import ExpectationFailed, Policy, broken_rule_names, expect_all
 from millrace.plans.medallion.batch import bronze_view
+from millrace.plans.refresh.corrections import with_corrections
 from millrace.plans.retail import PRODUCT_RULES, with_parsed_date
 from millrace.session import side_by_side
 from millrace.sinks.checked import QualityGate
@@ -86,6 +87,19 @@ def quarantine_bad_sales(spark: SparkSession, source: str, target: str | None =
     return quarantine.read()
 
 
+def readmit_corrected_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Judge the quarantined sales again as their corrections leave them, so that repaired ones can be reported.
+
+    The outcome of each is ``readmitted``, ``cancelled`` or ``still_failing``, with the rules it still breaks.
+    """
+    quarantined = quarantine_bad_sales(spark, source, target).withColumnRenamed("failed_rules", "failed_before")
+    corrected = _with_both_dates(with_corrections(quarantined, read_table(spark, source, "sale_corrections")))
+    outcome = "CASE WHEN cancelled THEN 'cancelled' WHEN failed_now = '' THEN 'readmitted' ELSE 'still_failing' END"
+    judged = corrected.withColumn("failed_now", F.when(~F.col("cancelled"), broken_rule_names(CLEAN_SALE_RULES)))
+    view = Workspace(spark, target).view("reviewed_quarantine", "Quarantined sales as corrected, and their outcome.")
+    return view.publish(judged.withColumn("outcome", F.expr(outcome)).drop("cancelled", "parsed_date"))
+
+
 def _with_both_dates(sales: DataFrame) -> DataFrame:
     """The sales with ``parsed_date`` beside the delivered text, for rules to refer to."""
     return sales.withColumn("parsed_date", parse_booking_date(F.col("date")))
