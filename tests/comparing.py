@@ -1,16 +1,29 @@
-"""Comparing Spark results with DuckDB's."""
+"""Building small inputs, and comparing Spark's results with expected ones."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SPARK_TYPE_OF = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """The rows under DDL ``columns``. Handed over as Arrow, they are read without starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def duck(source: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for every table in the folder ``source``."""
     connection = duckdb.connect()
@@ -21,10 +34,11 @@ def duck(source: str) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
+    """All rows as sorted tuples."""
     return in_order(map(tuple, result.collect()))
 
 
-def in_order(rows) -> list[tuple]:
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted by their exact values, nulls first; doubles only break ties."""
 
     def key(row: tuple) -> list:
@@ -35,6 +49,8 @@ def in_order(rows) -> list[tuple]:
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+    """The same rows in any order, doubles agreeing to nine digits."""
+
     def agree(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float):
             return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
@@ -51,3 +67,11 @@ def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
     types = [SPARK_TYPE_OF.get(str(each), str(each).lower()) for each in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), f"got {result.dtypes}, expected {types}"
     assert_same_rows(rows_of(result), expected.fetchall())
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run the query and return its physical plan, as adaptive execution has left it."""
+    result.collect()
+    with redirect_stdout(StringIO()) as plan:
+        result.explain()
+    return plan.getvalue().partition("== Initial Plan ==")[0]
