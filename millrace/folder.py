@@ -37,7 +37,11 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path(self.path))
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._hadoop_path(self.path))
+
     def make(self) -> Folder:
+        """Create the folder if it is missing, and return it."""
         self._fs.mkdirs(self._hadoop_path(self.path))
         return self
 

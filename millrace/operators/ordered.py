@@ -37,6 +37,11 @@ SLICE = "_slice"
 EDGES = -1
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so few that no key among them can hold a job up."""
+    return estimated_bytes(rows) <= Settings(rows.sparkSession).number(UNSLICED_MAX_BYTES)
+
+
 @dataclass(frozen=True)
 class Slices:
     """How the rows of hot keys are spread over tasks. No choice of slices changes a result.
@@ -57,17 +62,16 @@ class Slices:
 
         Input that one task can take anyway is not looked at, nor is an order by text, which has no cuts.
         """
-        spark, size = rows.sparkSession, estimated_bytes(rows)
-        if size <= Settings(spark).number(UNSLICED_MAX_BYTES):
+        if fits_one_task(rows):
             return cls()
         position = _position(F.col(order), rows.schema[order].dataType)
         if position is None:
             return cls()
-        partitions = shuffle_partitions(spark)
+        partitions = shuffle_partitions(rows.sparkSession)
         count = min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
-        probed_share = min(1.0, max((PROBED_BYTES + count * PROBED_BYTES_PER_SLICE) / size, MIN_PROBED_SHARE))
+        probed_share = (PROBED_BYTES + count * PROBED_BYTES_PER_SLICE) / estimated_bytes(rows)
         hashes, cuts = (
-            rows.sample(probed_share, seed=0)
+            rows.sample(min(1.0, max(probed_share, MIN_PROBED_SHARE)), seed=0)
             .select(F.hash(*keys).alias("hash"), F.coalesce(position, F.lit(-math.inf)).alias("position"))
             .repartition(min(partitions, MAX_PROBING_TASKS))
             .approxQuantile(["hash", "position"], [index / count for index in range(1, count)], 0.25 / count)

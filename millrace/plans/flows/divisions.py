@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.session import no_rows
 from millrace.settings import TABLES_LIST, Settings
 from millrace.sinks.append import AppendTable
-from millrace.sinks.table import no_rows
 from millrace.sinks.workspace import Workspace
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.appends import append_flow, routing_flow

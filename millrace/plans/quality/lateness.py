@@ -13,6 +13,7 @@ from millrace.functions.sql import named
 from millrace.operators.changes import history
 from millrace.operators.lookup import lookup
 from millrace.plans.retail import PRODUCTS
+from millrace.sinks.workspace import Workspace
 from millrace.sources.tables import read_table
 
 # The column that tells when each source's rows happened.
@@ -34,19 +35,22 @@ def marks_before_loads(rows: DataFrame, key: str, time: str) -> DataFrame:
     return highest.select(key, LOAD, F.max("highest").over(earlier).alias("mark"))
 
 
-def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count per source and load the rows older than what earlier loads had reached, by how much.
 
     These are the rows that a watermark of that delay would drop, so the counts tell whether a source can have one.
+    The marks are stored first. Spark then knows how few they are, and joins them without shuffling the sources.
     """
     sources = (
         read_table(spark, source, name).select(F.lit(name).alias("dataset"), LOAD, F.col(time).alias("happened_at"))
         for name, time in EVENT_TIMES.items()
     )
     rows = reduce(DataFrame.union, sources)
+    view = Workspace(spark, target).view("arrival_marks", "The newest time that each source had before each load.")
+    marks = view.publish(marks_before_loads(rows, "dataset", "happened_at"))
     late = {name: f"count_if(happened_at < mark - INTERVAL {delay})" for name, delay in DELAYS.items()}
     return (
-        lookup(rows, marks_before_loads(rows, "dataset", "happened_at"), ["dataset", LOAD])
+        lookup(rows, marks, ["dataset", LOAD])
         .groupBy("dataset", LOAD)
         .agg(*named({"row_count": "count(*)", "untimed_rows": "count_if(happened_at IS NULL)", **late}))
     )

@@ -9,6 +9,8 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -19,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression costs more than planning a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Flows that run at once use more generated classes than the default 100, and would recompile in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -53,7 +57,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame. Unlike one made from an empty list, the optimizer knows that it is empty."""
+    return spark.range(1).where("false").select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution joins small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

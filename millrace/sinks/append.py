@@ -7,8 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sinks.folder import Folder
-from millrace.sinks.table import Batch, Parts, Table, no_rows, write_parquet
+from millrace.folder import Folder
+from millrace.session import no_rows
+from millrace.sinks.table import Batch, Parts, Table, write_parquet
 from millrace.sources.tables import file_stream
 
 FLOW = "_flow"

@@ -10,10 +10,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from millrace.folder import Folder
 from millrace.operators.inference import Field, conform, discover_fields, stored_schema, typed_rows
 from millrace.operators.tally import Tally
-from millrace.sinks.folder import Folder
-from millrace.sinks.table import Parts, Table, no_rows
+from millrace.session import no_rows
+from millrace.sinks.table import Parts, Table
 
 STATE_FILE = "_fields.json"
 

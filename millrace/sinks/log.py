@@ -7,7 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from millrace.sinks.table import Table, no_rows
+from millrace.session import no_rows
+from millrace.sinks.table import Table
 
 
 class Log(Table):

@@ -10,9 +10,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from millrace.columns import BATCH, BOOKKEEPING, DELETED
+from millrace.folder import Folder
 from millrace.operators.lookup import narrowed_to
 from millrace.operators.merging import MERGE_RULES, MergeRule
-from millrace.sinks.folder import Folder
 from millrace.sinks.table import Parts, Table, read_definition
 
 MIN_PARTS_TO_COMPACT = 10

@@ -8,8 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.folder import Folder
 from millrace.session import shared_folder
-from millrace.sinks.folder import Folder
 from millrace.sinks.table import write_parquet
 
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, ClassVar, NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace.columns import BATCH
-from millrace.sinks.folder import Folder
+from millrace.folder import Folder
+from millrace.session import no_rows
 
 
 class Batch(NamedTuple):
@@ -36,10 +37,6 @@ def evolve(stored: StructType, incoming: StructType) -> StructType:
     return StructType(list(fields.values()))
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(1).where("false").select(F.lit(None).cast(schema).alias("row")).select("row.*")
-
-
 def write_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
     """Write to a new folder. The rename that follows marks success, so no marker file is needed."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -85,7 +82,7 @@ class Parts:
         return self.folder.spark.read.schema(numbered).option("basePath", self.folder.path).parquet(*paths)
 
 
-class Table:
+class Table(ABC):
     """A named, commented dataset in a folder of its own.
 
     Each change of the definition is a new small file, and the definition is all of them combined. So writers
@@ -98,7 +95,9 @@ class Table:
         self.folder = folder
         self.spark = folder.spark
         self.name = folder.name
-        self._declared: dict[str, Any] = {"kind": self.kind, "comment": comment} if comment else {"kind": self.kind}
+        self._declared: dict[str, Any] = {"kind": self.kind}
+        if comment:
+            self._declared["comment"] = comment
 
     def create(self, schema: StructType, **properties: Any) -> Self:
         """Make the table exist, empty at first, with at least these columns and with these properties."""
@@ -115,11 +114,12 @@ class Table:
         return read_definition(self.folder)
 
     def schema(self) -> StructType:
+        """The stored columns, those hidden from readers included."""
         return self.definition()["schema"]
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes don't change the returned DataFrame."""
-        raise NotImplementedError
 
     def register(self) -> None:
         """Make the table, as it stands now, available to SQL under its name."""

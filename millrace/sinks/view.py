@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from millrace.columns import BATCH
-from millrace.sinks.folder import Folder
-from millrace.sinks.table import Parts, Table, no_rows
+from millrace.folder import Folder
+from millrace.session import no_rows
+from millrace.sinks.table import Parts, Table
 
 SCHEMA_FILE = "_schema.json"
 

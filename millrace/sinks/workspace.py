@@ -11,10 +11,10 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.folder import Folder
 from millrace.operators.merging import MergeRule
 from millrace.session import fork_session, shared_folder
 from millrace.sinks.append import AppendTable
-from millrace.sinks.folder import Folder
 from millrace.sinks.inferred import InferredTable
 from millrace.sinks.log import Log
 from millrace.sinks.merge import MergeTable
@@ -28,6 +28,8 @@ FLOW_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Rows that go to a few folders are written as they come, without being sorted by folder first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A task keeps a sketch for each day of a few years in memory, instead of sorting its rows by day.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 # On a local disk Spark's default way to store a stream's progress starts dozens of processes for every batch.
 LOCAL_FLOW_SETTINGS = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
-from millrace.sinks.folder import Folder
+from millrace.folder import Folder
 from millrace.sources.loads import LoadFeed
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.columns import LOAD
-from millrace.sinks.folder import Folder
-from millrace.sinks.table import no_rows
+from millrace.folder import Folder
+from millrace.session import no_rows
 from millrace.sources.tables import file_stream
 
 

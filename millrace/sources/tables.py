@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from millrace.folder import Folder
 from millrace.settings import MAX_BATCH_BYTES, Settings
 
 CATALOG_PREFIX = "catalog:"
@@ -29,8 +30,11 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     reader = file_stream(spark).option("maxBytesPerTrigger", Settings(spark).number(MAX_BATCH_BYTES))
     if source.startswith(CATALOG_PREFIX):
         return reader.table(_catalog_name(source, name))
-    # A file stream takes a folder or a pattern; the braces make a pattern that also fits a single file.
-    return reader.schema(read_table(spark, source, name).schema).parquet(f"{source}/{{{name}.parquet}}")
+    path = f"{source}/{name}.parquet"
+    if Folder(spark, path).is_file():
+        # A file stream takes only a folder or a pattern; the braces make a pattern that fits this one file.
+        path = f"{source}/{{{name}.parquet}}"
+    return reader.schema(read_table(spark, source, name).schema).parquet(path)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

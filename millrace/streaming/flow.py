@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.folder import Folder
 from millrace.session import side_by_side
-from millrace.sinks.folder import Folder
 from millrace.sinks.table import Batch
 from millrace.sources.loads import LoadFeed, deliveries
 

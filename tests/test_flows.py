@@ -129,6 +129,13 @@ def test_a_run_takes_new_files_of_any_age_in_bounded_batches(spark, workspace, t
     assert table.definition()["flow.flow"] == "Copies numbers."
 
 
+def test_a_partitioned_source_keeps_its_partition_column(spark, workspace, tmp_path):
+    spark.range(2).selectExpr("id", "7 AS load_no").write.parquet(f"{tmp_path}/numbers.parquet", partitionBy="load_no")
+    table = workspace.append_table("numbers", "Numbers.")
+    append_flow(workspace, "flow", stream_table(spark, str(tmp_path), "numbers"), table).run()
+    assert rows_of(table.read()) == [(0, 7), (1, 7)]
+
+
 def test_a_started_flow_keeps_taking_files(spark, workspace, tmp_path):
     add_file(tmp_path, "a", [1])
     table = workspace.append_table("numbers", "Numbers.")

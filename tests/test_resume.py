@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from millrace.folder import Folder
 from millrace.plans.catalog import JOBS, expected_sql
-from millrace.sinks.folder import Folder
 from tests import odd_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.running import checks_in_background
