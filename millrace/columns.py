@@ -14,4 +14,8 @@ SEQUENCE = "_sequence"
 TIE = "_tie"
 DELETED = "_deleted"
 CLOSED = "_closed"
-BOOKKEEPING = (BATCH, SEQUENCE, TIE, DELETED, CLOSED)
+
+# The part of a hot key that a row belongs to while windows run.
+SLICE = "_slice"
+
+BOOKKEEPING = (BATCH, SEQUENCE, TIE, DELETED, CLOSED, SLICE)

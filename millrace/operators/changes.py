@@ -89,7 +89,8 @@ def history(log: DataFrame, spec: ChangeSpec) -> DataFrame:
     accepted = spec.accepted(log)
     slices = Slices.of(accepted, spec.keys, SEQUENCE)
     changes = one_per_position(accepted, spec.keys, SEQUENCE, TIE, slices)
-    return _visible(with_validity(with_next(changes, spec.keys, SEQUENCE, SEQUENCE, END_AT, slices)))
+    ended = with_next(changes, spec.keys, SEQUENCE, SEQUENCE, END_AT, slices, contributing=accepted)
+    return _visible(with_validity(ended))
 
 
 def tracked_history(log: DataFrame, spec: ChangeSpec, tracked: Sequence[str], count_column: str) -> DataFrame:
@@ -119,10 +120,11 @@ def rows_as_of(
     return _visible(covered.withColumn(instant_column, F.explode("_covered")).drop("_missed", "_covered"))
 
 
-def with_validity(versions: DataFrame) -> DataFrame:
-    """Turn the sequence and ``__end_at`` into the three validity columns, which come last."""
+def with_validity(versions: DataFrame, *extra: str) -> DataFrame:
+    """Turn the sequence and ``__end_at`` into the three validity columns, followed only by ``extra`` SQL."""
     others = (quoted(name) for name in versions.columns if name not in (SEQUENCE, END_AT))
-    return versions.selectExpr(*others, f"{SEQUENCE} AS {START_AT}", END_AT, f"{END_AT} IS NULL AS {IS_CURRENT}")
+    validity = (f"{SEQUENCE} AS {START_AT}", END_AT, f"{END_AT} IS NULL AS {IS_CURRENT}")
+    return versions.selectExpr(*others, *validity, *extra)
 
 
 def _visible(rows: DataFrame) -> DataFrame:

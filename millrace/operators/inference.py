@@ -10,6 +10,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -23,12 +24,14 @@ from millrace.functions.sql import quoted
 MAX_FIELDS = 10_000
 # Up to this many pairs of field and type are listed as they are, which is far cheaper than merging them in Spark.
 MAX_LISTED_TYPES = 500
+# A field that nests deeper is stored as JSON text.
+MAX_DEPTH = 32
 MAX_DECIMAL_DIGITS = 38
 BIGINT_AS_DECIMAL = T.DecimalType(19, 0)
 RESERVED_NAMES = ("", LOAD, DOCUMENT, *BOOKKEEPING)
 
-# The JSON type behind each kind of inferred type; all others are numbers.
-JSON_TYPES = {T.StringType: "string", T.BooleanType: "boolean", T.StructType: "object", T.ArrayType: "array"}
+# The JSON type behind each of Spark's names for a value's type; all others are numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ def discover_fields(lines: DataFrame, column: str, known: Mapping[str, Field]) -
     for first_load, name, type_text in sorted(_observed_types(lines, column)):
         field = fields.get(name) or Field(name, _claim(name, taken), first_load, frozenset(), T.NullType())
         seen = _parse_type(type_text)
-        json_types = field.json_types | {JSON_TYPES.get(type(seen), "number")}
+        json_types = field.json_types | {JSON_TYPES.get(type_text.partition("<")[0], "number")}
         fields[name] = replace(field, json_types=json_types, data_type=widen(field.data_type, seen))
     return fields
 
@@ -170,6 +173,9 @@ def _convert(value: Column, before: T.DataType, after: T.DataType) -> Column:
 @lru_cache(maxsize=MAX_LISTED_TYPES)
 def _parse_type(text: str) -> T.DataType:
     """The type that ``schema_of_variant`` spells as ``text``, where a struct is called an object."""
+    brackets = re.sub(r"`[^`]*`|[^<>]", "", text)
+    if max(accumulate(1 if bracket == "<" else -1 for bracket in brackets), default=0) > MAX_DEPTH:
+        return T.VariantType()
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match.group(1) or "STRUCT<", text)
     return T.StructType.fromDDL(f"value {ddl}")[0].dataType
 

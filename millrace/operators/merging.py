@@ -5,6 +5,7 @@ Every rule is associative: folding a snapshot with later batches gives the same
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -14,18 +15,24 @@ from pyspark.sql import functions as F
 
 from millrace.columns import BATCH, CLOSED, DELETED
 from millrace.functions.sql import quoted
+from millrace.operators.lookup import lookup
 from millrace.operators.ranking import top_row_per_key
 
 
 @dataclass(frozen=True)
-class MergeRule:
+class MergeRule(ABC):
+    """How stored rows with equal ``keys`` combine. It is saved with the table, so readers need not know it."""
+
     keys: Sequence[str]
 
     # Columns by which the rule reads stored rows apart, and by which they are therefore laid out.
     partition_by: ClassVar[Sequence[str]] = ()
+    # Whether merging moves every row, so that readers gain much from a snapshot.
+    shuffles_all_rows: ClassVar[bool] = True
 
+    @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """The present state, from stored rows that have the number of their batch in ``_batch``."""
 
 
 @dataclass(frozen=True)
@@ -43,12 +50,10 @@ class KeepHistory(MergeRule):
     """Closed rows never change and pass without a shuffle; of a key's open rows, the last batch's counts."""
 
     partition_by = (CLOSED,)
+    shuffles_all_rows = False
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.where(CLOSED).unionByName(self.open_rows(rows))
-
-    def open_rows(self, rows: DataFrame) -> DataFrame:
-        return top_row_per_key(rows.where(f"NOT {CLOSED}"), self.keys, BATCH)
+        return rows.where(CLOSED).unionByName(top_row_per_key(rows.where(f"NOT {CLOSED}"), self.keys, BATCH))
 
 
 @dataclass(frozen=True)
@@ -74,10 +79,9 @@ class Retract(MergeRule):
     partition_by = (DELETED,)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        markers = rows.where(DELETED).select(*map(quoted, self.keys), BATCH).alias("marker")
-        same_key = " AND ".join(f"live.{key} = marker.{key}" for key in map(quoted, self.keys))
-        withdrawn = F.expr(f"{same_key} AND live.{BATCH} < marker.{BATCH}")
-        return rows.where(f"NOT {DELETED}").alias("live").join(markers, withdrawn, "left_anti")
+        markers = rows.where(DELETED).groupBy(*map(quoted, self.keys)).agg(F.max(BATCH).alias("_withdrawn_in"))
+        written = lookup(rows.where(f"NOT {DELETED}"), markers, self.keys)
+        return written.where(f"_withdrawn_in IS NULL OR {BATCH} >= _withdrawn_in").drop("_withdrawn_in")
 
 
 MERGE_RULES = {rule.__name__: rule for rule in (KeepNewest, KeepHistory, Accumulate, Retract)}

@@ -1,8 +1,11 @@
 """Windows over the rows of a key in order, for keys that may hold a large share of all rows.
 
 ``Window.partitionBy(key)`` sorts all of a key in one task. Here the rows of a hot key are cut into slices along
-the order column, windows run per key and slice, and a second step carries results across the slice borders.
-Without a hot key, every function is the plain window.
+the order column, and windows run per key and slice. What a slice must know of the key's other slices, its border,
+is aggregated from the rows of hot keys alone. Without a hot key, every function is the plain window.
+
+A caller that knows fewer or cheaper rows which give the same borders passes these as ``contributing``. Rows with a
+null key are kept, but get arbitrary results.
 """
 
 from __future__ import annotations
@@ -12,14 +15,14 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.columns import SLICE
 from millrace.functions.dates import epoch_micros
 from millrace.functions.search import count_at_most
-from millrace.functions.sql import listed
-from millrace.operators.lookup import lookup
+from millrace.functions.sql import listed, quoted
 from millrace.operators.ranking import top_row_per_key
 from millrace.session import estimated_bytes, shuffle_partitions
 from millrace.settings import UNSLICED_MAX_BYTES, Settings
@@ -33,7 +36,7 @@ PROBED_BYTES_PER_SLICE = 8 << 10
 MIN_PROBED_SHARE = 1e-4
 MAX_PROBING_TASKS = 128
 
-SLICE = "_slice"
+BORDER = "_border"
 EDGES = -1
 
 
@@ -82,7 +85,13 @@ class Slices:
     def __bool__(self) -> bool:
         return bool(self.hot_hashes and self.cuts)
 
+    @property
+    def count(self) -> int:
+        """How many slices a hot key has. They are numbered from 0."""
+        return len(self.cuts) + 1
+
     def is_hot(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key is one of those that are cut."""
         return F.expr(f"hash({listed(keys)}) IN ({', '.join(map(str, self.hot_hashes))})")
 
     def assign(self, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -102,43 +111,64 @@ def one_per_position(
     slices: Slices,
     measures: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """``top_row_per_key`` for each key and value of ``order``, as input for ``with_next`` or ``collapse_runs``.
+    """``top_row_per_key`` for each key and value of ``order``, as input for the windows of this module.
 
-    It shares their shuffle, unless a crowded value must be thinned out by every task before it is shuffled.
+    It shares their shuffle, for which it may add ``_slice``. Only a crowded value needs a shuffle of its own,
+    before which every task thins it out.
     """
     if slices.has_crowded_value:
         return top_row_per_key(rows, [*keys, order], rank, measures)
     if slices:
         rows, keys = slices.assign(rows, keys, order), [*keys, SLICE]
-    return top_row_per_key(rows.repartition(*keys), [*keys, order], rank, measures)
+    best_first = Window.partitionBy(*keys, order).orderBy(F.expr(rank).desc())
+    position = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = {name: F.expr(aggregate).over(position) for name, aggregate in (measures or {}).items()}
+    placed = rows.repartition(*keys).withColumns({**figures, "_place": F.row_number().over(best_first)})
+    return placed.where("_place = 1").drop("_place")
 
 
 def with_key_figure(
-    rows: DataFrame, keys: Sequence[str], aggregate: str, name: str, slices: Slices, source: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    aggregate: str,
+    name: str,
+    slices: Slices,
+    contributing: DataFrame | None = None,
 ) -> DataFrame:
-    """Add column ``name``: the SQL ``aggregate`` over all rows of the key. Rows with a null key get any value.
-
-    ``source`` may name cheaper rows that give the same figure.
-    """
+    """Add column ``name``: the SQL ``aggregate`` over all rows of the key."""
+    figure = F.expr(aggregate)
     if not slices:
-        return rows.withColumn(name, F.expr(aggregate).over(Window.partitionBy(*keys)))
-    figures = (rows if source is None else source).groupBy(*keys).agg(F.expr(aggregate).alias(name))
-    return lookup(rows, figures, keys)
+        return rows.withColumn(name, figure.over(Window.partitionBy(*keys)))
+    hot = (rows if contributing is None else contributing).where(slices.is_hot(keys))
+    borders = hot.groupBy(*keys).agg(figure.alias(BORDER), _span(F.lit(0), F.lit(slices.count - 1)))
+    own = figure.over(Window.partitionBy(*keys, SLICE))
+    result = F.when(slices.is_hot(keys), F.col(BORDER)).otherwise(own)
+    return _across_slices(rows, keys, order, slices, borders, {name: result})
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str, slices: Slices) -> DataFrame:
+def with_next(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    name: str,
+    slices: Slices,
+    contributing: DataFrame | None = None,
+) -> DataFrame:
     """Add column ``name``: the non-null SQL expression ``value`` on the key's next row, null on its last.
 
-    ``order`` is unique within a key. The first and last rows of all slices meet in a second window, where the
-    row after a slice's last is the next slice's first.
+    ``order`` is unique within a key.
     """
     following = F.lead(F.expr(value))
     if not slices:
         return rows.withColumn(name, following.over(Window.partitionBy(*keys).orderBy(order)))
-    window = Window.partitionBy(*keys, SLICE).orderBy(order)
-    inside = slices.assign(rows, keys, order).withColumn(name, following.over(window))
-    across = _edges_together(inside, keys, order, is_last=F.col(name).isNull())
-    return across.withColumn(name, F.coalesce(name, following.over(window))).drop(SLICE)
+    hot = _hot_slices(rows if contributing is None else contributing, keys, order, slices)
+    # A slice's first row follows the last row of the nearest slice before it that has any.
+    previous = F.lag(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE))
+    borders = hot.agg(F.min_by(F.expr(value), order).alias(BORDER)).select(*keys, BORDER, _span(previous, previous))
+    result = F.coalesce(following.over(Window.partitionBy(*keys, SLICE).orderBy(order)), BORDER)
+    return _across_slices(rows, keys, order, slices, borders, {name: result})
 
 
 def collapse_runs(
@@ -166,28 +196,33 @@ def running(
     latest: Mapping[str, str] | None = None,
     contributing: DataFrame | None = None,
 ) -> DataFrame:
-    """Add running results over a key's rows up to each row. Keys are never null; ``order[0]`` is sliced.
+    """Add running results over a key's rows up to each row. ``order[0]`` is the column that is sliced.
 
     ``sums`` and ``latest`` map new columns to the column that is added up, or whose last non-null value is
-    carried forward. A slice of a hot key starts from a summary of the slices before it. If only a few rows have
-    values to add or carry, ``contributing`` names them, and the summaries read no others.
+    carried forward.
     """
     sums, latest = sums or {}, latest or {}
     partition = [*keys, SLICE] if slices else keys
     so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    results = _running_results(so_far, sums, latest)
+    own = _running_results(so_far, sums, latest)
     if not slices:
-        return rows.withColumns(results)
-    starts = _slice_starts(rows if contributing is None else contributing, keys, order, slices, sums, latest)
-    start = F.col("_start")
-    return (
-        slices.assign(rows, keys, order[0])
-        .join(starts, partition, "left")
-        .withColumns(results)
-        .withColumns({name: F.col(name) + F.zeroifnull(start[name]) for name in sums})
-        .withColumns({name: F.coalesce(name, start[name]) for name in latest})
-        .drop(SLICE, "_start")
+        return rows.withColumns(own)
+
+    def last_value(source: str) -> Column:
+        return F.max_by(source, F.when(F.isnotnull(source), F.struct(*order)))
+
+    summaries = _hot_slices(rows if contributing is None else contributing, keys, order[0], slices).agg(
+        *(F.sum(source).alias(name) for name, source in sums.items()),
+        *(last_value(source).alias(name) for name, source in latest.items()),
     )
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    at_end = _running_results(by_slice, {name: name for name in sums}, {name: name for name in latest})
+    # The results at a slice's end start all later slices, up to the next one that has a summary of its own.
+    later = _span(F.col(SLICE) + 1, F.lead(SLICE, default=slices.count).over(by_slice))
+    borders = summaries.withColumns(at_end).select(*keys, F.struct(*at_end).alias(BORDER), later)
+    results = {name: own[name] + F.zeroifnull(F.col(BORDER)[name]) for name in sums}
+    results |= {name: F.coalesce(own[name], F.col(BORDER)[name]) for name in latest}
+    return _across_slices(rows, keys, order[0], slices, borders, results)
 
 
 def _running_results(window: WindowSpec, sums: Mapping[str, str], latest: Mapping[str, str]) -> dict[str, Column]:
@@ -195,34 +230,22 @@ def _running_results(window: WindowSpec, sums: Mapping[str, str], latest: Mappin
     return added | {name: F.last(source, ignorenulls=True).over(window) for name, source in latest.items()}
 
 
-def _slice_starts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slices: Slices,
-    sums: Mapping[str, str],
-    latest: Mapping[str, str],
-) -> DataFrame:
-    """For the slices of hot keys, the struct ``_start``: the running results over all slices before."""
+def _hot_slices(rows: DataFrame, keys: Sequence[str], order: str, slices: Slices) -> GroupedData:
+    return slices.assign(rows.where(slices.is_hot(keys)), keys, order).groupBy(*keys, SLICE)
 
-    def last_value(source: str) -> Column:
-        return F.max_by(source, F.when(F.isnotnull(source), F.struct(*order)))
 
-    summaries = (
-        slices.assign(rows.where(slices.is_hot(keys)), keys, order[0])
-        .groupBy(*keys, SLICE)
-        .agg(
-            *(F.sum(source).alias(name) for name, source in sums.items()),
-            *(last_value(source).alias(name) for name, source in latest.items()),
-        )
-    )
-    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
-    results = _running_results(by_slice, {name: name for name in sums}, {name: name for name in latest})
-    # The results at a slice's end start all later slices, up to the next one that has a summary of its own.
-    until = F.lead(SLICE, default=len(slices.cuts) + 1).over(by_slice)
-    return summaries.withColumns({**results, "_until": until}).select(
-        *keys, F.expr(f"explode(sequence({SLICE} + 1, _until)) AS {SLICE}"), F.struct(*results).alias("_start")
-    )
+def _span(first: Column, last: Column) -> Column:
+    """The slices to which a border value applies."""
+    return F.sequence(first, last).alias(SLICE)
+
+
+def _across_slices(
+    rows: DataFrame, keys: Sequence[str], order: str, slices: Slices, borders: DataFrame, results: Mapping[str, Column]
+) -> DataFrame:
+    """Add ``results`` that combine a window over a slice with its border. Join and window share one shuffle."""
+    per_slice = borders.withColumn(SLICE, F.explode(SLICE))
+    joined = slices.assign(rows, keys, order).join(per_slice, [*keys, SLICE], "left")
+    return joined.select(*map(quoted, rows.columns), *(result.alias(name) for name, result in results.items()))
 
 
 def _crowded(quantiles: Sequence[float]) -> list[float]:

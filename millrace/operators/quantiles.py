@@ -25,14 +25,13 @@ def exact_quantiles(
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     slices = Slices.of(rows, keys, value) if slices is None else slices
-    ranked = running(counts, keys, [value], slices, sums={"_rows_so_far": "_rows"})
+    sliced = slices.assign(counts, keys, value) if slices else counts
+    totalled = with_key_figure(sliced, keys, value, "sum(_rows)", count_column, slices)
+    ranked = running(totalled, keys, [value], slices, sums={"_rows_so_far": "_rows"}, contributing=counts)
 
     def first_reaching(share: Fraction) -> Column:
         reached = F.col("_rows_so_far") * share.denominator >= F.col(count_column) * share.numerator
         return F.min(F.when(reached, F.col(value)))
 
-    return (
-        with_key_figure(ranked, keys, "sum(_rows)", count_column, slices, source=counts)
-        .groupBy(*keys, count_column)
-        .agg(*(first_reaching(share).alias(name) for name, share in shares.items()))
-    )
+    quantiles = (first_reaching(share).alias(name) for name, share in shares.items())
+    return ranked.groupBy(*keys, count_column).agg(*quantiles)

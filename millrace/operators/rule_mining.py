@@ -19,6 +19,7 @@ from millrace.operators.expectations import Rule, expect
 MIN_COVERAGE = 0.97
 # Values and formats rarer than this are taken for dirt, and ranges leave out this much at either end.
 RARE_SHARE = 0.005
+RANGE_ACCURACY = 2000
 MAX_VALUES = 24
 MAX_FORMATS = 8
 
@@ -28,6 +29,8 @@ DRIFT_SIGMAS = 4
 # Columns with these endings number things, so their values are bound to outgrow any learned range.
 IDENTIFIER_SUFFIXES = ("_id", "_no", "_by")
 
+RULE_COLUMNS = ("column_name", "rule_kind", "rule_name", "condition")
+COUNT_COLUMNS = ("earlier_rows", "earlier_failed", "newest_rows", "newest_failed")
 REPORT = (
     "array<struct<column_name: string, rule_kind: string, rule_name: string, condition: string, "
     "earlier_failed: bigint, newest_failed: bigint>>"
@@ -88,8 +91,8 @@ def try_suggested_rules(rows: DataFrame, is_newest: Column) -> DataFrame:
     )
     expected = "newest_rows * (earlier_failed + 1) / (earlier_rows + 1)"
     return counted.selectExpr("inline(outcomes)", "earlier_rows", "newest_rows").selectExpr(
-        *("column_name", "rule_kind", "rule_name", "condition"),
-        *("earlier_rows", "earlier_failed", "newest_rows", "newest_failed"),
+        *RULE_COLUMNS,
+        *COUNT_COLUMNS,
         f"""CASE WHEN newest_failed = 0 THEN 'holds'
                  WHEN newest_failed > {expected} + {DRIFT_SIGMAS} * sqrt({expected}) THEN 'drifted'
                  ELSE 'as_before' END AS verdict""",
@@ -97,7 +100,7 @@ def try_suggested_rules(rows: DataFrame, is_newest: Column) -> DataFrame:
 
 
 def _usual_range(column: str) -> Column:
-    return F.percentile_approx(F.col(quoted(column)).cast("double"), [RARE_SHARE, 1 - RARE_SHARE])
+    return F.percentile_approx(F.col(quoted(column)).cast("double"), [RARE_SHARE, 1 - RARE_SHARE], RANGE_ACCURACY)
 
 
 def _range_rule(column: str, low: float, high: float) -> Suggestion:

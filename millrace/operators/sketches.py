@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # 2 ** 14 registers give a standard error of 0.8% in at most 8 KiB.
 DISTINCT_SKETCH_BITS = 14
 
-# A rank error of about 0.07% of the rows.
-QUANTILE_SKETCH_SIZE = 4096
+# The rank error stays below 0.14% of the rows in 99 cases out of 100.
+QUANTILE_SKETCH_SIZE = 2048
 
 
 def distinct_sketch(value: Column) -> Column:

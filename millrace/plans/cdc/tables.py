@@ -44,6 +44,7 @@ class ChangeTable(Generic[Target]):
         feed = self.feed(workspace, source)
         target = self.open(workspace, feed.stream())
         target.flow.follow(feed)
+        target.table.settle()
         return target
 
 

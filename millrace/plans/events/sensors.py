@@ -69,5 +69,5 @@ def stream_hourly_sensor_metrics(spark: SparkSession, source: str, target: str |
         hourly.upsert(hourly_figures(append_unseen(unique, ["reading_id"], rows, batch)), batch.number)
 
     Flow(workspace.progress(hourly.name), feed.stream(), apply).follow(feed)
-    mean_value = mean(F.col("total"), F.col("readings"))
-    return reported(hourly.read().withColumn("mean_value", mean_value).drop("total"), "min_value", "max_value")
+    hours = hourly.settle().read().withColumn("mean_value", mean(F.col("total"), F.col("readings")))
+    return reported(hours.drop("total"), "min_value", "max_value")

@@ -13,10 +13,9 @@ from millrace.operators.inference import Field
 from millrace.plans.landing.typed import land_web_log
 from millrace.plans.retail import load_feed
 from millrace.sinks.inferred import InferredTable
-from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
 from millrace.sources.loads import deliveries
-from millrace.streaming.flow import Flow
+from millrace.streaming.appends import inferring_flow
 
 COLUMN_REPORT = "array<struct<column_name: string, first_load: int, filled_rows: bigint, null_rows: bigint>>"
 REFRESH_LOG_SCHEMA = (
@@ -28,11 +27,7 @@ def ingest_inferred(workspace: Workspace, source: str) -> InferredTable:
     """Bring ``web_documents`` up to date with the landed files, a batch per load."""
     table = workspace.inferred_table("web_documents", "Bronze: a column for every field of the web log.")
     feed = land_web_log(workspace, source, into=table.name)
-
-    def ingest(lines: DataFrame, batch: Batch) -> None:
-        table.add(lines, "payload", batch.number)
-
-    Flow(workspace.progress(table.name), feed.stream(), ingest).follow(feed)
+    inferring_flow(workspace, feed.stream(), "payload", table).follow(feed)
     return table
 
 

@@ -89,7 +89,7 @@ def refresh_filtered_view(
     view.create(view_edits(sales.no_effect(), min_amount).schema)
     for load in sales.loads():
         view.upsert(view_edits(sales.effect_of(load), min_amount), load)
-    return view.read()
+    return view.settle().read()
 
 
 def signed_counts(effect: DataFrame) -> DataFrame:

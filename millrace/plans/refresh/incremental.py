@@ -40,9 +40,12 @@ PRODUCT_TOTALS = Accumulate(["product_id"], {"sale_rows": "sum", "revenue": "sum
 
 
 def store_days(sales: DataFrame, rate: str) -> DataFrame:
-    """The figures of ``sales`` per store and day, in a form that can be merged with those of other sales."""
+    """The figures of ``sales`` per store and day, in a form that can be merged with those of other sales.
+
+    Dates are parsed once per group. All malformed texts thus give null days of their own, which merging joins.
+    """
     figures = named({name: aggregate for name, (aggregate, _) in STORE_DAY_FIGURES.items()})
-    days = with_parsed_date(sales).groupBy(*STORE_DAYS.keys).agg(*figures)
+    days = with_parsed_date(sales.groupBy(*STORE_DAYS.keys).agg(*figures))
     return days.withColumns({name: marked_up(F.col(name), rate) for name in STORE_DAY_AMOUNTS})
 
 
@@ -58,7 +61,7 @@ def incremental_refresh_store_daily(spark: SparkSession, source: str, target: st
     for load in deliveries(feed):
         view.upsert(store_days(feed.read([load]), rate), load)
     average = mean(F.col("total_revenue"), F.col("priced_rows")).alias("average_revenue")
-    summary = view.read().select(*STORE_DAYS.keys, "sale_rows", *STORE_DAY_AMOUNTS, average, "refreshed_load")
+    summary = view.settle().read().select(*STORE_DAYS.keys, "sale_rows", *STORE_DAY_AMOUNTS, average, "refreshed_load")
     return reported(summary, *STORE_DAY_AMOUNTS)
 
 

@@ -24,7 +24,7 @@ DEFAULTS = {
     TABLES_LIST: "['default']",
     MARKUP_RATE: "1.05",
     MAX_BATCH_BYTES: str(256 << 30),
-    UNSLICED_MAX_BYTES: str(4 << 20),
+    UNSLICED_MAX_BYTES: str(2 << 20),
     KEY_FILTER_MIN_BYTES: str(64 << 20),
 }
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.folder import Folder
 from millrace.session import no_rows
 from millrace.sinks.table import Batch, Parts, Table, write_parquet
-from millrace.sources.tables import file_stream
+from millrace.sources.tables import bounded_file_stream
 
 FLOW = "_flow"
 
@@ -37,6 +37,7 @@ class AppendTable(Table):
         return [Batch(flow, number) for flow in self.flows() for number in self.batches(flow).numbers()]
 
     def holds(self, batch: Batch) -> bool:
+        """Whether the batch has been appended."""
         return batch.number in self.batches(batch.flow)
 
     @contextmanager
@@ -66,7 +67,7 @@ class AppendTable(Table):
 
     def stream(self, spark: SparkSession | None = None) -> DataFrame:
         """The table as the source of a further flow, optionally in a session with settings of its own."""
-        reader = file_stream(spark or self.spark).schema(self.schema())
+        reader = bounded_file_stream(spark or self.spark).schema(self.schema())
         return reader.parquet((self.folder / "rows").make().path, recursiveFileLookup=True)
 
 

@@ -8,8 +8,10 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.columns import LOAD
 from millrace.folder import Folder
 from millrace.operators.inference import Field, conform, discover_fields, stored_schema, typed_rows
 from millrace.operators.tally import Tally
@@ -48,9 +50,12 @@ class InferredTable(Table):
         """Append the lines whose ``column`` is a JSON object, or tell what the batch did if it is already stored.
 
         If a field is retyped and ``everything`` can give all lines so far, the table is rebuilt from those.
+        Lines without a ``load_no`` get the number of their batch.
         """
         if number in self._parts:
             return self._state(number)[1]
+        if LOAD not in lines.columns:
+            lines = lines.withColumn(LOAD, F.lit(number).cast("int"))
         earlier = self._parts.numbers()
         known, last = self._state(earlier[-1]) if earlier else ({}, None)
         fields = discover_fields(lines, column, known)

@@ -6,6 +6,7 @@ import dataclasses
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from millrace.operators.lookup import narrowed_to
 from millrace.operators.merging import MERGE_RULES, MergeRule
 from millrace.sinks.table import Parts, Table, read_definition
 
+# A flow that keeps running considers a snapshot after the first number of batches, and takes one after the second.
 MIN_PARTS_TO_COMPACT = 10
 MAX_PARTS_TO_READ = 200
 
@@ -41,6 +43,7 @@ class MergeTable(Table):
         self._snapshots = Parts(folder / "snapshots", rule.partition_by)
 
     def holds(self, number: int) -> bool:
+        """Whether the batch has been applied."""
         return number in self._changes
 
     @contextmanager
@@ -49,14 +52,21 @@ class MergeTable(Table):
         with self._changes.staging(rows, number):
             yield
             self.create(rows.schema)
-        if self._compaction_is_due():
+        if self._compaction_is_due(MIN_PARTS_TO_COMPACT):
             self.compact()
 
     def upsert(self, rows: DataFrame, number: int) -> None:
+        """Apply a batch of changed rows whole, unless an earlier attempt already has."""
         if not self.holds(number):
             with self.staging(rows, number):
                 pass
 
+    def settle(self) -> Self:
+        """End a run: if it left much for every reader to merge, merge it once now."""
+        if self.rule.shuffles_all_rows and self._compaction_is_due(min_parts=1):
+            self.compact()
+        return self
+
     def compact(self) -> None:
         """Fold all changes into a snapshot that reads as a plain scan."""
         _, pending = self._live_parts()
@@ -101,9 +111,9 @@ class MergeTable(Table):
         )
         return snapshots[-1:], [number for number in changes if not snapshots or number > snapshots[-1]]
 
-    def _compaction_is_due(self) -> bool:
+    def _compaction_is_due(self, min_parts: int) -> bool:
         snapshot, pending = self._live_parts()
-        if len(pending) < MIN_PARTS_TO_COMPACT:
+        if len(pending) < min_parts:
             return False
         snapshot_bytes = sum(self._snapshots[number].size_in_bytes() for number in snapshot)
         pending_bytes = sum(self._changes[number].size_in_bytes() for number in pending)

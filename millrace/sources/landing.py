@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
 from millrace.folder import Folder
 from millrace.sources.loads import LoadFeed
+from millrace.sources.tables import bounded_file_stream
+
+
+def stream_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """The lines of the files that another system moves into the folder ``path``, as a stream of one column."""
+    return bounded_file_stream(spark).text(path, recursiveFileLookup=True).toDF(column)
 
 
 def land_lines(log: DataFrame, column: str, folder: Folder) -> LoadFeed:

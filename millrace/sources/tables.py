@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table as a stream of its files, read in place: each run takes those it has not seen."""
-    reader = file_stream(spark).option("maxBytesPerTrigger", Settings(spark).number(MAX_BATCH_BYTES))
+    reader = bounded_file_stream(spark)
     if source.startswith(CATALOG_PREFIX):
         return reader.table(_catalog_name(source, name))
     path = f"{source}/{name}.parquet"
@@ -42,5 +42,10 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", ANY_FILE_AGE)
 
 
+def bounded_file_stream(spark: SparkSession) -> DataStreamReader:
+    """A ``file_stream`` that works through a large backlog in several batches."""
+    return file_stream(spark).option("maxBytesPerTrigger", Settings(spark).number(MAX_BATCH_BYTES))
+
+
 def _catalog_name(source: str, name: str) -> str:
     return f"{source.removeprefix(CATALOG_PREFIX)}.{name}"

@@ -10,6 +10,7 @@ from millrace.columns import LOAD
 from millrace.operators.lookup import narrowed_to
 from millrace.operators.ranking import first_row_per_key
 from millrace.sinks.append import AppendTable, append_routed
+from millrace.sinks.inferred import InferredTable
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
 from millrace.streaming.flow import Flow
@@ -31,6 +32,11 @@ def routing_flow(workspace: Workspace, name: str, source: DataFrame, route: str,
     return Flow(workspace.progress(name), source, lambda rows, batch: append_routed(rows, route, tables, batch))
 
 
+def inferring_flow(workspace: Workspace, lines: DataFrame, column: str, table: InferredTable) -> Flow:
+    """A flow that appends the JSON objects in ``column`` to ``table``, which gains and widens columns as needed."""
+    return Flow(workspace.progress(table.name), lines, lambda rows, batch: table.add(rows, column, batch.number))
+
+
 def append_unseen(table: AppendTable, keys: Sequence[str], rows: DataFrame, batch: Batch) -> DataFrame:
     """Append the first delivery of each key that ``table`` lacks, and return these rows as stored.
 

@@ -7,7 +7,7 @@ rows of the keys that it holds.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ OUTCOMES_SCHEMA = (
     "equal_rows bigint, repeated_rows bigint, applied_rows bigint, new_keys bigint"
 )
 
+# Where incoming changes meet stored versions, only the stored have a batch, and only the incoming a tie rank.
+STORED_FIRST = f"struct({BATCH}, {TIE})"
+INCOMING_ROWS = {"_rows": f"count({TIE})"}
+HIGHEST_STORED = f"max(IF({BATCH} IS NULL, NULL, {SEQUENCE}))"
+IS_CLOSED = f"{END_AT} IS NOT NULL AS {CLOSED}"
+
 HISTORY_COUNTS = {
     "rejected_rows": "IF(_outcome = 'rejected', _rows, 0)",
     "late_rows": "IF(_outcome = 'late', _rows, 0)",
@@ -39,7 +45,11 @@ HISTORY_COUNTS = {
 
 
 class ChangeTarget(ABC):
-    """A keyed table fed by the stream ``changes``. Every batch leaves its counts in the log ``outcomes``."""
+    """A keyed table fed by the stream ``changes``. Every batch leaves its counts in the log ``outcomes``.
+
+    All kinds count received and rejected rows; only ``History`` compares a batch with the stored rows and so can
+    tell the others.
+    """
 
     def __init__(self, workspace: Workspace, name: str, comment: str, changes: DataFrame, spec: ChangeSpec):
         self.spec = spec
@@ -150,28 +160,22 @@ class History(ChangeTarget):
         return KeepHistory(self.spec.keys)
 
     def _stored_form(self, prepared: DataFrame) -> DataFrame:
-        return self._with_closed(prepared.drop(TIE).withColumn(END_AT, F.col(SEQUENCE)))
+        return with_validity(prepared.drop(TIE).withColumn(END_AT, F.col(SEQUENCE)), IS_CLOSED)
 
     def _apply(self, prepared: DataFrame, number: int) -> None:
         keys = list(self.spec.keys)
         slices = Slices.of(prepared, keys, SEQUENCE)
         once_open = self.table.stored(needed=prepared.select(*keys)).where(f"NOT {CLOSED}")
-        known = once_open.drop(END_AT, IS_CURRENT, CLOSED).withColumnRenamed(START_AT, SEQUENCE)
-        versions = _one_per_sequence(prepared, known, keys, slices)
-        highest_stored = f"max(IF({BATCH} IS NULL, NULL, {SEQUENCE}))"
-        marked = with_key_figure(versions, keys, highest_stored, "_mark", slices, source=known)
-        judged = with_next(marked, keys, SEQUENCE, SEQUENCE, END_AT, slices).selectExpr(
-            "*",
-            f"""CASE WHEN NOT ({self.spec.usable}) THEN 'rejected' WHEN {SEQUENCE} < _mark THEN 'late'
-                     WHEN {SEQUENCE} = _mark THEN 'equal' ELSE 'newer' END AS _outcome""",
-        )
+        known = _as_changes(once_open)
+        rows = prepared.unionByName(known, allowMissingColumns=True)
+        versions = one_per_position(rows, keys, SEQUENCE, STORED_FIRST, slices, INCOMING_ROWS)
+        ended = with_next(versions, keys, SEQUENCE, SEQUENCE, END_AT, slices, contributing=rows)
+        marked = with_key_figure(ended, keys, SEQUENCE, HIGHEST_STORED, "_mark", slices, contributing=known)
+        outcome = f"""CASE WHEN NOT ({self.spec.usable}) THEN 'rejected' WHEN {SEQUENCE} < _mark THEN 'late'
+                           WHEN {SEQUENCE} = _mark THEN 'equal' ELSE 'newer' END AS _outcome"""
         # The row at the mark is the stored open version. A delete is kept only while it is open, as the mark.
         wanted = f"IF({CLOSED}, _outcome IN ('equal', 'newer') AND NOT {DELETED}, _outcome = 'newer')"
-        self._store(self._with_closed(judged), wanted, number, HISTORY_COUNTS)
-
-    @staticmethod
-    def _with_closed(versions: DataFrame) -> DataFrame:
-        return with_validity(versions).selectExpr("*", f"NOT {IS_CURRENT} AS {CLOSED}")
+        self._store(with_validity(marked, IS_CLOSED, outcome), wanted, number, HISTORY_COUNTS)
 
 
 class RepairedHistory(ChangeTarget):
@@ -185,15 +189,15 @@ class RepairedHistory(ChangeTarget):
         return KeepNewest([*self.spec.keys, START_AT])
 
     def _stored_form(self, prepared: DataFrame) -> DataFrame:
-        versions = with_validity(prepared.drop(TIE).withColumn(END_AT, F.col(SEQUENCE)))
-        return versions.selectExpr("*", "CAST(NULL AS INT) AS settled_load")
+        versions = prepared.drop(TIE).withColumn(END_AT, F.col(SEQUENCE))
+        return with_validity(versions, "CAST(NULL AS INT) AS settled_load")
 
     def _apply(self, prepared: DataFrame, number: int) -> None:
         keys = list(self.spec.keys)
-        stored = self.table.stored(needed=prepared.select(*keys)).drop(IS_CURRENT, "settled_load")
-        known = stored.withColumnsRenamed({START_AT: SEQUENCE, END_AT: "_stored_end"})
-        slices = Slices.of(prepared.unionByName(known, allowMissingColumns=True), keys, SEQUENCE)
-        versions = _one_per_sequence(prepared, known, keys, slices)
+        known = _as_changes(self.table.stored(needed=prepared.select(*keys)), f"{END_AT} AS _stored_end")
+        rows = prepared.unionByName(known, allowMissingColumns=True)
+        slices = Slices.of(rows, keys, SEQUENCE)
+        versions = one_per_position(rows, keys, SEQUENCE, STORED_FIRST, slices, INCOMING_ROWS)
         ended = with_next(versions, keys, SEQUENCE, f"struct({SEQUENCE}, _load)", "_next", slices).selectExpr(
             "*",
             f"_next.{SEQUENCE} AS {END_AT}",
@@ -204,10 +208,8 @@ class RepairedHistory(ChangeTarget):
         self._store(with_validity(ended), wanted, number, {"rejected_rows": "IF(_usable, 0, _rows)"})
 
 
-def _one_per_sequence(prepared: DataFrame, known: DataFrame, keys: Sequence[str], slices: Slices) -> DataFrame:
-    """Incoming changes and stored versions as one row per key and sequence, with the incoming ones in ``_rows``.
-
-    Incoming rows have no batch number yet, so a stored version outranks them.
-    """
-    rows = prepared.unionByName(known, allowMissingColumns=True)
-    return one_per_position(rows, keys, SEQUENCE, f"struct({BATCH}, {TIE})", slices, {"_rows": f"count({TIE})"})
+def _as_changes(versions: DataFrame, *extra: str) -> DataFrame:
+    """Stored versions as the changes that opened them, with their batch and ``extra`` SQL expressions."""
+    derived = (START_AT, END_AT, IS_CURRENT, CLOSED, "settled_load")
+    values = (quoted(name) for name in versions.columns if name not in derived)
+    return versions.selectExpr(*values, f"{START_AT} AS {SEQUENCE}", *extra)

@@ -136,6 +136,15 @@ def test_a_partitioned_source_keeps_its_partition_column(spark, workspace, tmp_p
     assert rows_of(table.read()) == [(0, 7), (1, 7)]
 
 
+def test_a_column_that_new_source_files_add_reaches_the_table(spark, workspace, tmp_path):
+    merging = fork_session(spark, {"spark.sql.parquet.mergeSchema": "true"})
+    table = workspace.append_table("numbers", "Numbers.")
+    for rows in ("SELECT 1 AS id", "SELECT 2 AS id, 'new' AS label"):
+        spark.sql(rows).write.parquet(f"{tmp_path}/numbers.parquet", mode="append")
+        append_flow(workspace, "flow", stream_table(merging, str(tmp_path), "numbers"), table).run()
+    assert rows_of(table.read()) == [(1, None), (2, "new")]
+
+
 def test_a_started_flow_keeps_taking_files(spark, workspace, tmp_path):
     add_file(tmp_path, "a", [1])
     table = workspace.append_table("numbers", "Numbers.")

@@ -10,7 +10,9 @@ from pyspark.sql.types import DataType
 
 from millrace.operators.inference import MAX_LISTED_TYPES, widen
 from millrace.plans.landing.evolving import landing_inferred_table
-from tests.comparing import duck, frame
+from millrace.sources.landing import stream_lines
+from millrace.streaming.appends import inferring_flow
+from tests.comparing import duck, frame, rows_of
 
 
 def ingested(workspace, *loads):
@@ -81,6 +83,16 @@ def test_awkward_numbers_lose_no_row(workspace):
     assert [stored[f"alone_{index}"] for index in range(len(numbers))] == list(map(float, numbers))
 
 
+def test_a_deeply_nested_value_is_kept_as_text(workspace):
+    nested = "[" * 200 + "1" + "]" * 200
+    assert documents(ingested(workspace, [f'{{"deep": {nested}, "id": 1}}'])) == [{"deep": nested, "id": 1}]
+
+
+def test_nested_names_may_hold_any_characters(workspace):
+    document = {"outer": {"a b": 1, "OBJECT<x>": 2, "`": 3, "${spark.app.name}": 4, "é,;=": 5, "1e1": 6, "select": 7}}
+    assert documents(ingested(workspace, [json.dumps(document)])) == [document]
+
+
 def test_names_that_clash_get_columns_of_their_own(workspace):
     table = ingested(workspace, ['{"id": 1, "a.b `c`": 2}'], ['{"ID": 3, "id": 4, "load_no": 5, "": 6, "error": 7}'])
     assert documents(table) == [{"id": 1, "a.b `c`": 2}, {"ID_2": 3, "id": 4, "load_no_2": 5, "_2": 6, "error": 7}]
@@ -92,6 +104,15 @@ def test_documents_of_very_many_shapes_are_merged_in_spark(workspace):
     assert sorted(map(json.dumps, stored)) == sorted(map(json.dumps, shapes))
 
 
+def test_files_dropped_into_a_plain_folder_are_each_taken_once(workspace, tmp_path):
+    table, folder = workspace.inferred_table("documents", "Documents."), tmp_path / "landing"
+    folder.mkdir()
+    for name, text in {"monday.json": '{"id": 1}\n\n', "tuesday.json": '{"id": 2, "tags": ["new"]}'}.items():
+        (folder / name).write_text(text)
+        inferring_flow(workspace, stream_lines(workspace.flow_session, str(folder), "line"), "line", table).run()
+    assert rows_of(table.read()) == [(0, 1, None), (1, 2, ["new"])]
+
+
 def test_the_inferred_web_log_gives_every_landed_object_back(spark, small_source):
     table = landing_inferred_table(spark, small_source)
     texts = {name for name, kind in table.dtypes if kind == "string"}

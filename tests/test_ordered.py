@@ -11,8 +11,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.columns import SLICE
 from millrace.operators.joins import as_of_join, line_up, trailing_events
-from millrace.operators.ordered import SLICE, Slices, collapse_runs, one_per_position, running, with_next
+from millrace.operators.ordered import Slices, collapse_runs, one_per_position, running, with_key_figure, with_next
 from millrace.operators.quantiles import exact_quantiles
 from tests.comparing import frame, in_order, rows_of
 
@@ -59,7 +60,13 @@ def test_the_best_row_of_each_position_gets_the_next_position(spark, series, sli
         for rows in by_key(series)
         for row, following in itertools.zip_longest(rows, rows[1:])
     ]
-    assert rows_of(with_next(best, ["key"], "time", "time", "next", slices)) == in_order(expected)
+    assert rows_of(with_next(best, ["key"], "time", "time", "next", slices).drop(SLICE)) == in_order(expected)
+
+
+def test_every_row_learns_a_figure_of_its_whole_key(spark, series, slices):
+    expected = [(*row, len(rows)) for rows in by_key(series) for row in rows]
+    counted = with_key_figure(timed(spark, series), ["key"], "time", "count(*)", "rows", slices)
+    assert rows_of(counted) == in_order(expected)
 
 
 def test_runs_are_joined_across_slices(spark, series, slices):

@@ -38,6 +38,8 @@ INCREMENTAL_JOBS = [
     "quality_violation_log",
     "landing_bad_line_quarantine",
     "landing_schema_evolution",
+    "approx_distinct_customers",
+    "approx_frequent_products",
 ]
 
 
@@ -84,7 +86,11 @@ def resumed(request, spark, tmp_path_factory, fuses):
         fuses[target] = 1
         with pytest.raises(Killed):
             job(spark, str(source), target)
-        assert_matches_sql(job(spark, str(source), target), str(source), expected_sql(job))
+        result = job(spark, str(source), target)
+        if expected_sql(job):
+            assert_matches_sql(result, str(source), expected_sql(job))
+        else:
+            assert rows_of(result) == rows_of(job(spark, str(source)))
 
     with checks_in_background(request, check) as checks:
         yield checks

@@ -9,7 +9,7 @@ from millrace.operators.merging import Accumulate, KeepNewest, Retract
 from millrace.sinks.append import append_routed
 from millrace.sinks.table import Batch, SchemaConflict
 from millrace.sinks.workspace import Workspace
-from tests.comparing import rows_of
+from tests.comparing import executed_plan, rows_of
 
 
 def test_a_staged_version_is_invisible_until_it_is_published(spark, workspace):
@@ -82,6 +82,25 @@ def test_a_compaction_between_batches_changes_no_result(spark, workspace, rule,
     assert rows_of(table.read(through=0)) == [(1, 5), (2, 6)]
 
 
+def test_a_run_ends_with_a_snapshot_only_if_it_changed_much(spark, workspace):
+    table = workspace.merge_table("numbers", "Numbers by key.", KeepNewest(["id"]))
+    table.upsert(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"), 0)
+    assert "Exchange" not in executed_plan(table.settle().read().where("id = 1"))
+    table.upsert(spark.sql("SELECT 1L AS id, 7L AS value"), 1)
+    assert rows_of(table.settle().read().where("id = 1")) == [(1, 7)]
+    assert (table.folder / "snapshots").names() == ["_batch=0"]
+
+
+def test_withdrawing_very_many_copies_of_a_row_pairs_none_of_them(strained_spark, tmp_path):
+    table = Workspace(strained_spark, str(tmp_path)).merge_table("copies", "Copies of one row.", Retract(["key"]))
+    copies = strained_spark.range(300_000)
+    table.upsert(copies.selectExpr("1 AS key", "'old' AS value", "false AS _deleted"), 0)
+    table.upsert(copies.selectExpr("1 AS key", "'new' AS value", "explode(array(true, false)) AS _deleted"), 1)
+    counts = table.read().groupBy("value").count()
+    assert "partial_max(_batch" in executed_plan(counts)
+    assert rows_of(counts) == [("new", 300_000)]
+
+
 def test_a_full_refresh_switches_its_own_tables_at_once_and_leaves_others(spark, workspace):
     def counts():
         return {name: table.read().count() for name, table in Workspace(spark, workspace.target).tables().items()}
