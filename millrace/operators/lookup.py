@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from millrace.functions.sql import all_present, listed, quoted
 from millrace.session import estimated_bytes
-from millrace.settings import KEY_FILTER_MIN_BYTES, Settings
+from millrace.settings import KEY_FILTER_MIN_BYTES, KEY_FILTER_MIN_RATIO, Settings
 
 # A key filter is at most this many rows of two longs, whatever the batch holds.
 KEY_FILTER_WORDS = 1 << 21
 # Larger batches set most of its bits, and it would let nearly everything through.
 KEY_FILTER_MAX_BATCH_BYTES = 1 << 30
-KEY_FILTER_MIN_RATIO = 4
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -37,10 +36,11 @@ def narrowed_to(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
     If the table is large, and much larger than the batch, most other keys are left out while it is scanned. The
     shuffle that follows then grows with the batch and not with the table.
     """
-    stored_bytes = estimated_bytes(stored)
-    if stored_bytes < Settings(stored.sparkSession).number(KEY_FILTER_MIN_BYTES):
+    settings, stored_bytes = Settings(stored.sparkSession), estimated_bytes(stored)
+    if stored_bytes < settings.number(KEY_FILTER_MIN_BYTES):
         return stored
-    if estimated_bytes(batch_keys) > min(stored_bytes // KEY_FILTER_MIN_RATIO, KEY_FILTER_MAX_BATCH_BYTES):
+    batch_bytes = estimated_bytes(batch_keys)
+    if batch_bytes > KEY_FILTER_MAX_BATCH_BYTES or stored_bytes < settings.number(KEY_FILTER_MIN_RATIO) * batch_bytes:
         return stored
     return likely_matches(stored, batch_keys)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,8 @@ def copy_per_name(workspace: Workspace, sales: DataFrame, settings: Settings) ->
     """Copy a stream into a table per listed name. Each has its own progress, so a new name catches up alone."""
     names = settings.names(TABLES_LIST)
     tables = [workspace.append_table(TABLE_PREFIX + name, f"All sales, copied for {name}.") for name in names]
-    _require_only_flow(tables, COPY_FLOW)
+    for table in tables:
+        table.require_only(COPY_FLOW)
     run_together(*(append_flow(workspace, COPY_FLOW, sales, table, "Copies the sales stream.") for table in tables))
     return tables
 
@@ -53,24 +54,17 @@ def division_routed_tables(
         workspace.append_table(TABLE_PREFIX + name, f"Sales of the stores in division: {name}.")
         for name in dict.fromkeys([*names, UNASSIGNED])
     ]
-    _require_only_flow(tables, ROUTING_FLOW)
     sales = stream_table(workspace.flow_session, source, "sales_raw")
     stores = read_table(spark, source, "stores").where(F.col("division").isin(names)).select("store_id", "division")
     table_name = F.concat(F.lit(TABLE_PREFIX), F.coalesce("division", F.lit(UNASSIGNED))).alias("table_name")
     routed = sales.join(stores, "store_id", "left").select(*sales.columns, table_name)
     for table in tables:
+        table.require_only(ROUTING_FLOW)
         table.create(sales.schema)
     routing_flow(workspace, ROUTING_FLOW, routed, "table_name", tables).run()
     return _labelled({table.name: table.read() for table in tables})
 
 
-def _require_only_flow(tables: Sequence[AppendTable], flow: str) -> None:
-    """Copies and routed tables have the same names, and a table filled in both ways would hold sales twice."""
-    for table in tables:
-        if set(table.flows()) - {flow}:
-            raise ValueError(f"{table.name} is already filled by another job; use another target")
-
-
 def _labelled(contents: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all tables, each led by its table's name."""
     labelled = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in contents.items())

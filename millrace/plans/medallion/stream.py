@@ -18,28 +18,32 @@ from millrace.sinks.table import Batch
 from millrace.sinks.view import temporary_view
 from millrace.sinks.workspace import Workspace
 from millrace.sources.loads import deliveries
-from millrace.sources.tables import stream_table
+from millrace.sources.tables import is_single_file, stream_table
 from millrace.streaming.appends import append_flow
 from millrace.streaming.flow import Flow
 from millrace.streaming.totals import RunningTotals
 
 SILVER = "enr_sales_stream"
 
+# The two ways in which sales reach silver. A table is filled in one of them only.
+IN_PLACE, BY_LOAD = "source_files", "landed_loads"
+
 
 class SilverStream:
-    """Sales pass through the unstored view ``src_sales_view`` and the markup into a streaming table."""
+    """Sales pass through the unstored view ``src_sales_view`` and the markup into ``enr_sales_stream``."""
 
-    def __init__(self, workspace: Workspace, sales: DataFrame, rate: str, name: str = SILVER):
+    def __init__(self, workspace: Workspace, sales: DataFrame, rate: str, flow: str = BY_LOAD):
         marked_up = with_markup(temporary_view("src_sales_view", with_parsed_date(sales)), rate)
-        self.table = workspace.append_table(name, "Silver: each streamed sale once, marked up.")
-        self.flow = append_flow(workspace, "markup_flow", marked_up, self.table, "Marks up the parsed sales.")
+        self.table = workspace.append_table(SILVER, "Silver: each streamed sale once, marked up.")
+        self.table.require_only(flow)
+        self.flow = append_flow(workspace, flow, marked_up, self.table, "Marks up the parsed sales.")
 
 
 class StreamingLayers:
     """Two hops with separate progress: the stored silver table is itself the stream behind the daily totals."""
 
-    def __init__(self, workspace: Workspace, sales: DataFrame, rate: str):
-        self.silver = SilverStream(workspace, sales, rate)
+    def __init__(self, workspace: Workspace, sales: DataFrame, rate: str, flow: str = BY_LOAD):
+        self.silver = SilverStream(workspace, sales, rate, flow)
         self.gold = RunningTotals(
             workspace,
             "cur_sales_stream",
@@ -62,7 +66,7 @@ def stream_silver_sales(
     """Append the sales files that are new since the last run to silver, reading the source in place."""
     workspace = Workspace(spark, target)
     sales = stream_table(workspace.flow_session, source, "sales_raw")
-    silver = SilverStream(workspace, sales, markup_rate(spark, settings), name="silver_sales")
+    silver = SilverStream(workspace, sales, markup_rate(spark, settings), IN_PLACE)
     silver.flow.run()
     return reported(silver.table.read(), "revenue")
 
@@ -70,11 +74,18 @@ def stream_silver_sales(
 def stream_medallion_daily_revenue(
     spark: SparkSession, source: str, target: str | None = None, settings: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Keep revenue per day current from the sales stream. It equals the batch result however sales arrive."""
-    workspace = Workspace(spark, target)
-    feed = load_feed(workspace, source, "sales_raw", into=SILVER)
-    layers = StreamingLayers(workspace, feed.stream(), markup_rate(spark, settings))
-    for _ in deliveries(feed, loads_at_once=LOADS_PER_BATCH):
+    """Keep revenue per day current from the sales stream. It equals the batch result however sales arrive.
+
+    A folder of sales is read in place, file by file. A single file can only be followed by its load numbers.
+    """
+    workspace, rate = Workspace(spark, target), markup_rate(spark, settings)
+    if is_single_file(spark, source, "sales_raw"):
+        feed = load_feed(workspace, source, "sales_raw", into=SILVER)
+        layers = StreamingLayers(workspace, feed.stream(), rate)
+        for _ in deliveries(feed, loads_at_once=LOADS_PER_BATCH):
+            layers.run()
+    else:
+        layers = StreamingLayers(workspace, stream_table(workspace.flow_session, source, "sales_raw"), rate, IN_PLACE)
         layers.run()
     return reported(layers.gold.table.read(), "total_revenue")
 

@@ -88,7 +88,7 @@ def quarantine_bad_sales(spark: SparkSession, source: str, target: str | None =
 
 
 def readmit_corrected_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Judge the quarantined sales again as their corrections leave them, so that repaired ones can be reported.
+    """Check the quarantined sales again as their corrections leave them, so that repaired ones can be reported.
 
     The outcome of each is ``readmitted``, ``cancelled`` or ``still_failing``, with the rules it still breaks.
     """

@@ -66,10 +66,10 @@ def incremental_refresh_store_daily(spark: SparkSession, source: str, target: st
 
 
 def product_totals(sales: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row for each product in either input: its sales, and the category of its newest change."""
+    """Per product, a row for its sales and one for the category of its newest change, which merging joins."""
     sold = sales.groupBy("product_id").agg(F.count("*").alias("sale_rows"), F.sum("revenue").alias("revenue"))
-    placed = PRODUCTS.accepted(changes).selectExpr("product_id", f"struct({NEWEST} AS rank, category) AS placement")
-    return PRODUCT_TOTALS.merge(sold.unionByName(placed, allowMissingColumns=True))
+    placement = F.expr(f"max(struct({NEWEST} AS rank, category)) AS placement")
+    return sold.unionByName(PRODUCTS.accepted(changes).groupBy("product_id").agg(placement), allowMissingColumns=True)
 
 
 def category_revenue(products: DataFrame, rate: str) -> DataFrame:

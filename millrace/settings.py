@@ -16,8 +16,9 @@ MARKUP_RATE = "markup_rate"
 MAX_BATCH_BYTES = "spark.millrace.maxBatchBytes"
 # Input up to this size, as stored, is not searched for hot keys.
 UNSLICED_MAX_BYTES = "spark.millrace.unslicedMaxBytes"
-# A table of this size or more is narrowed to the keys of a batch before the two are joined.
+# A table of this size, and this many times that of a batch, is narrowed to the batch's keys before they are joined.
 KEY_FILTER_MIN_BYTES = "spark.millrace.keyFilterMinBytes"
+KEY_FILTER_MIN_RATIO = "spark.millrace.keyFilterMinRatio"
 
 # What a run uses when nobody sets the parameter.
 DEFAULTS = {
@@ -26,6 +27,7 @@ DEFAULTS = {
     MAX_BATCH_BYTES: str(256 << 30),
     UNSLICED_MAX_BYTES: str(2 << 20),
     KEY_FILTER_MIN_BYTES: str(64 << 20),
+    KEY_FILTER_MIN_RATIO: "4",
 }
 
 

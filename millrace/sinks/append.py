@@ -28,6 +28,11 @@ class AppendTable(Table):
         """The names of the flows that have written to the table."""
         return [name.removeprefix(f"{FLOW}=") for name in (self.folder / "rows").names()]
 
+    def require_only(self, flow: str) -> None:
+        """Refuse a table that another flow has filled, where both carry the same rows and would double them."""
+        if others := [name for name in self.flows() if name != flow]:
+            raise ValueError(f"{self.name} is already filled by another job's flow, {others[0]}; use another target")
+
     def batches(self, flow: str) -> Parts:
         """The batches that one flow has appended."""
         return Parts(self.folder / "rows" / f"{FLOW}={flow}")

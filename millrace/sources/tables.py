@@ -30,11 +30,14 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     reader = bounded_file_stream(spark)
     if source.startswith(CATALOG_PREFIX):
         return reader.table(_catalog_name(source, name))
-    path = f"{source}/{name}.parquet"
-    if Folder(spark, path).is_file():
-        # A file stream takes only a folder or a pattern; the braces make a pattern that fits this one file.
-        path = f"{source}/{{{name}.parquet}}"
-    return reader.schema(read_table(spark, source, name).schema).parquet(path)
+    # A file stream takes only a folder or a pattern; the braces make a pattern that fits one file.
+    entry = f"{{{name}.parquet}}" if is_single_file(spark, source, name) else f"{name}.parquet"
+    return reader.schema(read_table(spark, source, name).schema).parquet(f"{source}/{entry}")
+
+
+def is_single_file(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether the table is one file rather than a folder. A stream takes it in one batch and never sees it grow."""
+    return not source.startswith(CATALOG_PREFIX) and Folder(spark, f"{source}/{name}.parquet").is_file()
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millrace.session import build_session, fork_session
-from millrace.settings import KEY_FILTER_MIN_BYTES, UNSLICED_MAX_BYTES
+from millrace.settings import KEY_FILTER_MIN_BYTES, KEY_FILTER_MIN_RATIO, UNSLICED_MAX_BYTES
 from millrace.sinks.workspace import Workspace
 from tests import odd_tables
 
@@ -39,6 +39,7 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     conf = {
         UNSLICED_MAX_BYTES: "0",
         KEY_FILTER_MIN_BYTES: "0",
+        KEY_FILTER_MIN_RATIO: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -178,7 +178,7 @@ def _stores() -> pa.Table:
         {
             "store_id": [1, 2, 3, 0, -7, 2**63 - 1],
             "store_name": ["Main", "Main", None, "", "Corner", "Far"],
-            "city": ["Alpha", None, "Beta", "Beta", "Gamma", "Delta"],
+            "city": ["Alpha", None, "Beta", "Beta", "Gamma", "Omega"],
             "territory": ["north", "south", None, "north", "south", "north"],
             "division": ["region_a", "Region_A", None, "region_b", "region_d", "unassigned"],
         }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from millrace.operators.lookup import likely_matches, lookup, narrowed_to
 from millrace.session import fork_session
+from millrace.settings import KEY_FILTER_MIN_BYTES
 from tests.comparing import executed_plan, frame, rows_of
 
 
@@ -33,7 +34,8 @@ def test_the_key_filter_keeps_whole_keys_and_all_wanted_ones(spark):
     assert set(kept.values()) == {3}
 
 
-def test_a_table_is_narrowed_only_if_it_is_large_and_far_larger_than_the_batch(spark, strained_spark):
-    assert narrowed_to(strained_spark.range(10_000), strained_spark.range(10)).count() == 10
-    assert narrowed_to(strained_spark.range(10_000), strained_spark.range(5000)).count() == 10_000
+def test_a_table_is_narrowed_only_if_it_is_large_and_far_larger_than_the_batch(spark):
+    all_large = fork_session(spark, {KEY_FILTER_MIN_BYTES: "0"})
+    assert narrowed_to(all_large.range(10_000), all_large.range(10)).count() == 10
+    assert narrowed_to(all_large.range(10_000), all_large.range(5000)).count() == 10_000
     assert narrowed_to(spark.range(10_000), spark.range(10)).count() == 10_000
