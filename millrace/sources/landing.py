@@ -10,6 +10,8 @@ from millrace.folder import Folder
 from millrace.sources.loads import LoadFeed
 from millrace.sources.tables import bounded_file_stream
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def stream_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
     """The lines of the files that another system moves into the folder ``path``, as a stream of one column."""
@@ -21,4 +23,6 @@ def land_lines(log: DataFrame, column: str, folder: Folder) -> LoadFeed:
     line = F.col(column)
     for line_break in "\r\n":
         line = F.replace(line, F.lit(line_break), F.lit(" "))
+    # Readers drop a byte order mark that starts a file. Behind a blank line it stays part of its own.
+    line = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
     return LoadFeed(log.select(LOAD, line.alias(column)), folder, "text")

@@ -157,7 +157,7 @@ def _web_log(draw: random.Random) -> pa.Table:
 
     first = events(60, EVENT_FIELDS | {"status": [200, 404]})
     loads = {
-        -4: ["not json"],
+        -4: ["\ufeff{}", "not json"],
         0: [*first, *BROKEN_LINES, *[first[0]] * 30],
         3: [*events(40, EVENT_FIELDS | {"consent": [True, None]}), *first[:9]],
         12: [*events(60, EVENT_FIELDS | LATER_FIELDS), *BROKEN_LINES],

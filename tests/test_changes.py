@@ -5,10 +5,12 @@ from __future__ import annotations
 import itertools
 import random
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from millrace.operators.changes import ChangeSpec, current_rows, history, rows_as_of, tracked_history
+from millrace.session import side_by_side
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
 from millrace.streaming.cdc import CurrentState, History, LastBatchWins, RepairedHistory
@@ -69,9 +71,12 @@ def test_in_a_plain_upsert_the_last_batch_wins_even_with_older_rows(workspace):
 
 def test_current_state_does_not_depend_on_the_order_of_batches(workspace):
     batches = [[(1, 1, "a"), (2, 3, "gone")], [(1, 3, None), (2, 2, "b"), (3, 1, "gone")], [(1, 2, "c"), (3, 2, "d")]]
-    for index, order in enumerate(itertools.permutations(batches)):
-        target = fed(workspace, CurrentState, order, WITH_DELETES, f"order_{index}")
-        assert rows_of(target.read()) == [(1, None), (3, "d")]
+
+    def result(index, order):
+        return rows_of(fed(workspace, CurrentState, order, WITH_DELETES, f"order_{index}").read())
+
+    runs = [partial(result, *each) for each in enumerate(itertools.permutations(batches))]
+    assert side_by_side(workspace.spark, *runs) == [[(1, None), (3, "d")]] * 6
 
 
 @pytest.mark.parametrize("kind", [CurrentState, History])
