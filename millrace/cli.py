@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--target", help="the folder for the tables; by default a new one under spark.checkpoint.dir")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a run setting")
     run.add_argument("--full-refresh", action="store_true", help="rebuild the job's tables from all history")
+    run.add_argument("--namespace", help="a catalog namespace in which to list the target's materialized views")
     run.add_argument("--output", help="a new folder to which the whole result is written as Parquet")
 
     tables = commands.add_parser("tables", help="describe the stored tables")
@@ -71,8 +72,13 @@ def _run(arguments: argparse.Namespace) -> None:
         return
     workspace = Workspace(spark, arguments.target)
     print(f"target: {workspace.target}")
-    with workspace.full_refresh() if arguments.full_refresh else nullcontext(workspace) as place:
-        _report(job(spark, arguments.source, place.target), arguments)
+    try:
+        with workspace.full_refresh() if arguments.full_refresh else nullcontext(workspace) as place:
+            _report(job(spark, arguments.source, place.target), arguments)
+    finally:
+        # A run that fails on one table may have published others.
+        if arguments.namespace:
+            workspace.list_views_in_catalog(arguments.namespace)
 
 
 def _report(result: DataFrame, arguments: argparse.Namespace) -> None:

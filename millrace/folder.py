@@ -30,8 +30,14 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system, which means the same in any session."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     @property
     def is_local(self) -> bool:
+        """Whether the path is on a disk or mount of this machine."""
         return self._fs.getUri().getScheme() == "file"
 
     def exists(self) -> bool:
@@ -58,6 +64,7 @@ class Folder:
         return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
 
     def size_in_bytes(self) -> int:
+        """The size of all files below the path."""
         return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
 
     @contextmanager
@@ -82,6 +89,7 @@ class Folder:
             raise FileExistsError(destination.path)
 
     def read_json(self, name: str) -> Any:
+        """The content of a small file that ``write_json`` added."""
         stream = self._fs.open(self._hadoop_path((self / name).path))
         try:
             return json.loads(bytes(stream.readAllBytes()))

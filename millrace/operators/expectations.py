@@ -33,6 +33,7 @@ class Rule:
 
     @property
     def holds(self) -> str:
+        """The condition as SQL that is never null."""
         return f"coalesce(({self.condition}), false)"
 
 

@@ -85,11 +85,13 @@ def conform(rows: DataFrame, written: Mapping[str, Field], current: Mapping[str,
 
 
 def stored_schema(fields: Mapping[str, Field]) -> T.StructType:
+    """The columns of a table with these fields."""
     columns = (T.StructField(field.column, stored_type(field.data_type)) for field in fields.values())
     return T.StructType([T.StructField(LOAD, T.IntegerType()), *columns])
 
 
 def stored_type(inferred: T.DataType) -> T.DataType:
+    """An inferred type with text in place of the parts that Parquet cannot hold."""
     if isinstance(inferred, T.ArrayType):
         return T.ArrayType(stored_type(inferred.elementType))
     if isinstance(inferred, T.StructType) and inferred.fields:

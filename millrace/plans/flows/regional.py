@@ -31,6 +31,7 @@ def regional_sales(workspace: Workspace) -> AppendTable:
 
 
 def regional_flow(workspace: Workspace, region: str, sales: DataFrame, table: AppendTable) -> Flow:
+    """A region's own flow into a shared table."""
     return append_flow(workspace, FLOWS[region], sales, table, f"Sales from the {region}.")
 
 

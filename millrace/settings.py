@@ -40,11 +40,13 @@ class Settings:
     presets: Mapping[str, str] | None = None
 
     def text(self, key: str) -> str:
+        """A parameter as it was given."""
         if self.given and key in self.given:
             return self.given[key]
         return self.spark.conf.get(key, {**DEFAULTS, **(self.presets or {})}[key])
 
     def number(self, key: str) -> int:
+        """A parameter that is a whole number."""
         return int(self.text(key))
 
     def names(self, key: str) -> list[str]:

@@ -70,6 +70,7 @@ class InferredTable(Table):
         return refresh
 
     def fields(self) -> Mapping[str, Field]:
+        """The fields seen so far, by their JSON names, in the order in which they appeared."""
         numbers = self._parts.numbers()
         return self._state(numbers[-1])[0] if numbers else {}
 

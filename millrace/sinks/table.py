@@ -57,6 +57,7 @@ class Parts:
         return self[number].exists()
 
     def numbers(self) -> list[int]:
+        """The ascending numbers of the published parts."""
         return self.folder.numbers(BATCH)
 
     @contextmanager
@@ -127,6 +128,7 @@ class Table(ABC):
 
 
 def read_definition(folder: Folder) -> dict[str, Any]:
+    """All revisions of a table's definition combined: their columns add up, and later properties win."""
     revisions = folder / "_definition"
     definition: dict[str, Any] = {"schema": StructType()}
     for name in revisions.names():

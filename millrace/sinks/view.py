@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from millrace.columns import BATCH
 from millrace.folder import Folder
+from millrace.functions.sql import quoted, text_literal
 from millrace.session import no_rows
 from millrace.sinks.table import Parts, Table
 
@@ -36,6 +37,7 @@ class MaterializedView(Table):
         self.versions = Parts(folder / "versions")
 
     def next_version(self) -> int:
+        """The number after that of the newest published version."""
         return max(self.versions.numbers(), default=0) + 1
 
     @contextmanager
@@ -55,6 +57,7 @@ class MaterializedView(Table):
         return self.read(version)
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The given version or the newest; no rows before the first."""
         if version is None:
             version = max(self.versions.numbers(), default=None)
         if version is None:
@@ -67,5 +70,15 @@ class MaterializedView(Table):
         schema = self._schema_of(numbers[-1]) if numbers else self.schema()
         return self.versions.scan(numbers, schema).withColumnRenamed(BATCH, version_column)
 
+    def list_in_catalog(self, namespace: str) -> None:
+        """Point a commented catalog view of the same name at the present version, for other sessions to query.
+
+        Replacing that view is one step too, so its readers never see half a refresh.
+        """
+        if numbers := self.versions.numbers():
+            comment = text_literal(self.definition().get("comment", ""))
+            files = f"parquet.{quoted(self.versions[numbers[-1]].qualified_path)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{self.name} COMMENT {comment} AS SELECT * FROM {files}")
+
     def _schema_of(self, version: int) -> StructType:
         return StructType.fromJson(self.versions[version].read_json(SCHEMA_FILE))

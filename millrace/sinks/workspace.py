@@ -99,6 +99,12 @@ class Workspace:
         kinds = [read_definition(folder).get("kind") for folder in folders]
         return {folder.name: TABLE_KINDS[kind](folder) for folder, kind in zip(folders, kinds) if kind}
 
+    def list_views_in_catalog(self, namespace: str) -> None:
+        """Let other sessions query each materialized view, as it stands now, as ``<namespace>.<name>``."""
+        for table in self.tables().values():
+            if isinstance(table, MaterializedView):
+                table.list_in_catalog(namespace)
+
     @contextmanager
     def full_refresh(self) -> Iterator[Workspace]:
         """An empty workspace whose contents replace their namesakes here once the ``with`` block has filled it.

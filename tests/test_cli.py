@@ -40,6 +40,18 @@ def test_a_new_rate_reaches_stored_rows_only_through_a_full_refresh(spark, odd_s
     assert revenues("fourth") == doubled
 
 
+def test_views_listed_in_the_catalog_follow_each_run(spark, odd_source, workspace):
+    spark.sql("CREATE DATABASE reports")
+    places = ["--source", odd_source, "--target", workspace.target, "--namespace", "spark_catalog.reports"]
+    seen = []
+    for rate in (1, 2):
+        main(["run", "explore_daily_revenue", *places, "--set", f"markup_rate={rate}"])
+        seen.append(rows_of(spark.newSession().table("reports.cur_sales")))
+        assert seen[-1] == rows_of(workspace.tables()["cur_sales"].read())
+    assert seen[0] != seen[1]
+    assert spark.catalog.getTable("reports.cur_sales").description == "Gold: marked-up revenue per day."
+
+
 def test_a_broken_strict_rule_fails_the_command(spark, odd_source, workspace):
     with pytest.raises(SystemExit, match="not published"):
         main(["run", "products_quality_gate", "--source", odd_source, "--target", workspace.target])
