@@ -19,6 +19,8 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -55,8 +57,10 @@ class Folder:
         """The sorted names of the visible entries; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path(self.path)))
-        return sorted(name for name in names if not name.startswith("."))
+        # Fetched as one text, a folder of many thousand batches takes no more calls into the JVM than a small one.
+        paths = self._paths_of(self._fs.listStatus(self._hadoop_path(self.path)))
+        names = (path.rpartition("/")[2] for path in self._as_sequence(paths).mkString("\0").split("\0"))
+        return sorted(name for name in names if name and not name.startswith("."))
 
     def numbers(self, column: str) -> list[int]:
         """The ascending values of the subfolders named ``<column>=<integer>``."""
