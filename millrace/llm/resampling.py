@@ -15,19 +15,19 @@ from millrace.llm.spread import count_slots, stored, uniform
 from millrace.llm.words import Words, extended, scrambled, split_words
 
 BUCKETS = 1 << 16
-# The target model starts from the raw one with this many observations per bucket, so that a small target corpus
-# does not count against all that it happens to lack.
-PRIOR_PER_BUCKET = 10
+# Added to each bucket of both models at the target's scale, so that a small target corpus does not count against
+# all that it happens to lack.
+ADDED_COUNT = 50
 QUANTILE_ERROR = 0.001
 SORTED_AT_ONCE = 20_000
 
 
-def resample(docs: DataFrame, target: DataFrame, min_share: float, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, target: DataFrame, min_share: float, min_weight: float = 0.01, seed: int = 0) -> DataFrame:
     """Draw documents ``(doc_id, text)`` without replacement, in proportion to their importance weights.
 
     Adding Gumbel noise to each log weight and taking the top k is such a draw. k is the number of documents that
-    are at least as likely under the model of ``target`` as under that of all documents, but no less than
-    ``min_share`` of them. Returns a row per input row with ``log_weight``, ``draw`` (with the noise) and ``kept``.
+    weigh ``min_weight`` or more, but no less than ``min_share`` of all. Returns a row per input row with its
+    ``log_weight``, its ``draw`` (with the noise) and whether it is ``kept``.
 
     A null or empty text has a log weight of 0, and so has every text if ``target`` is empty, which keeps all. The
     noise follows from ``doc_id`` and ``seed``: repeated rows tie, and ties are kept or left out together. Other
@@ -35,7 +35,7 @@ def resample(docs: DataFrame, target: DataFrame, min_share: float, seed: int = 0
     """
     noise = -F.log(-F.log(uniform("doc_id", F.lit(seed))))
     drawn = stored(importance_weights(docs, target).withColumn("draw", F.col("log_weight") + noise))
-    total, likely = drawn.selectExpr("count(*)", "count_if(log_weight >= 0)").first()
+    total, likely = drawn.agg(F.count("*"), F.count_if(F.exp("log_weight") >= min_weight)).first()
     k = min(total, max(likely, math.ceil(min_share * total)))
     return drawn.withColumn("kept", F.col("draw") >= (kth_largest(drawn, "draw", k) if k else math.inf))
 
@@ -46,8 +46,8 @@ def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
     Both models are bags of hashed unigrams and bigrams, of words and of word shapes, counted over all their texts.
     """
     raw_counts, target_counts = (count_slots(rows.select("text"), _all_buckets, BUCKETS) for rows in (docs, target))
-    raw_model, prior = (raw_counts + 1) / (raw_counts.sum() + BUCKETS), PRIOR_PER_BUCKET * BUCKETS
-    log_ratios = np.log((target_counts / raw_model + prior) / (target_counts.sum() + prior))
+    expected_counts = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
+    log_ratios = np.log((target_counts + ADDED_COUNT) / (expected_counts + ADDED_COUNT))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
