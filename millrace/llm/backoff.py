@@ -153,12 +153,16 @@ def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grams(tokens: np.ndarray, order: int) -> Iterator[Grams]:
-    """The n-grams of each length up to ``order``."""
-    hashes = tokens
+    """The n-grams of each length up to ``order``.
+
+    All that would reach back beyond the start of a text are the key 0, so no key depends on the order of the texts.
+    """
+    hashes, in_one_text = tokens, np.arange(len(tokens)) > 0
     for length in range(1, order + 1):
         keys, at = np.unique(hashes >> (WORD_BITS - _key_bits(length)), return_inverse=True)
         yield Grams(keys, at.astype(np.int32))
-        hashes = extended(np.roll(hashes, 1), tokens)
+        hashes = extended(np.roll(hashes, 1), tokens) * in_one_text
+        in_one_text &= np.roll(tokens, length) != END
 
 
 def _key_bits(length: int) -> int:
@@ -171,9 +175,7 @@ def _requests(block: pa.Table, order: int, shards: int) -> Iterator[dict]:
     sender = block["block"][0].as_py()
     counted = np.append(False, np.repeat(~block["held_out"].to_numpy(), n_tokens))
     for length, (keys, at) in enumerate(_grams(tokens, order), 1):
-        if length > 2:
-            counted &= np.roll(tokens, length - 2) != END
-        counts = np.bincount(at[counted], minlength=len(keys))
+        counts = np.bincount(at[counted], minlength=len(keys)) * (keys != 0)
         owners = (keys >> (_key_bits(length) - 32)) * np.uint64(shards) >> 32
         for start, stop in pairwise(run_bounds(owners)):
             gaps = np.diff(keys[start:stop], prepend=np.uint64(0))
