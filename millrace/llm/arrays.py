@@ -50,6 +50,19 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
             yield batch.slice(start, stop - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``key``, in batches that cut no key's rows apart. The groups must be small."""
+    rest = None
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([rest, batch]) if rest else batch
+        last = run_bounds(batch[key].to_numpy())[-2]
+        rest = batch.slice(last)
+        if last:
+            yield batch.slice(0, last)
+    if rest:
+        yield rest
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of strings or binary values. A null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +10,24 @@ from pyspark.sql import functions as F
 
 from millrace.llm.backoff import score_texts
 from millrace.llm.host_rules import BASE_RULES, domain_of, judge_by_host
+from millrace.llm.html.extraction import extract_main_text, fit_extractor
+from millrace.llm.html.layouts import practice_pages
+from millrace.llm.jaccard import jaccard_groups
 from millrace.llm.language import fit_languages, identify_languages
+from millrace.llm.neighbours import link_embeddings
 from millrace.llm.packing import pack_sequences
+from millrace.llm.piece_model import load_piece_model
+from millrace.llm.pieces import encode_texts
 from millrace.llm.resampling import resample
+from millrace.llm.spread import likely_among
 from millrace.llm.warc import read_archives, with_payload_sizes, write_archives
 from millrace.llm.words import words_of
-from millrace.operators.lookup import likely_matches
 from millrace.session import shared_folder
 from millrace.sources.tables import read_table
 
+PRACTICE_PAGES = 2000
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def backoff_lm_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document with a trigram model of nine tenths of them; the other tenth is held out."""
@@ -30,6 +40,21 @@ def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     return pack_documents(read_table(spark, source, "documents"))
 
 
+def embedding_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is 0.93 or more, and keep the first of each group."""
+    return link_embeddings(read_table(spark, source, "embeddings"), F.col("label"), min_cosine=0.93)
+
+
+def jaccard_components(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 85% alike."""
+    return jaccard_groups(read_table(spark, source, "documents"), shingle_words=4, min_percent=85)
+
+
+def page_main_text(spark: SparkSession, source: str) -> DataFrame:
+    """Extract the article of every page, with trees that have learned from generated layouts."""
+    return extract_main_text(read_table(spark, source, "pages"), fit_extractor(practice_pages(spark, PRACTICE_PAGES)))
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict every document's language with a model of three quarters of them; the rest is held out."""
     docs, held_out = read_table(spark, source, "documents"), _in_fold(2, of=4)
@@ -59,6 +84,12 @@ def warc_round_trip(spark: SparkSession, source: str, target: str | None = None)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def sentencepiece_ids(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
+    """Encode every document and decode it again. The model defaults to one in the folder ``TOKENIZER_DIR``."""
+    model = load_piece_model(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    return encode_texts(read_table(spark, source, "documents"), model)
+
+
 def resample_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Resample towards the documents labelled as good and not toxic.
 
@@ -66,7 +97,7 @@ def resample_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Without any label, all documents are kept.
     """
     good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    target = likely_matches(docs.select("doc_id", "text"), good).join(good, "doc_id", "left_semi")
+    target = likely_among(docs.select("doc_id", "text"), good).join(good, "doc_id", "left_semi")
     least_good = "coalesce(avg(quality) - 2 * sqrt(try_divide(var_pop(quality), count(quality))), 1D)"
     return resample(docs, target, min_share=labels.selectExpr(least_good).first()[0])
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.folder import Folder
 from millrace.llm.arrays import pack, unpack
+from millrace.operators.lookup import KEY_FILTER_WORDS, likely_matches
 from millrace.session import shared_folder
 from millrace.sinks.table import write_parquet
 
@@ -21,6 +22,8 @@ Keep = Callable[[DataFrame], DataFrame]
 # So many of the most frequent keys are joined by broadcast. No other key can hold more than one row in so many.
 HOT_KEYS = 4096
 COUNTERS_PER_ROW = 1 << 14
+# A word has 64 bits, so such a filter lets about one other row in sixteen through.
+KEYS_PER_FILTER_WORD = 4
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -54,6 +57,11 @@ def with_group_figures(rows: DataFrame, groups: DataFrame, key: str, size: str)
     return rows.join(hot, same_key).unionByName(others).drop("_key")
 
 
+def likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose key is not in ``keys``, by a Bloom filter of bounded size and no shuffle."""
+    return likely_matches(rows, keys, min(parts_for(keys.count(), KEYS_PER_FILTER_WORD), KEY_FILTER_WORDS))
+
+
 def count_slots(rows: DataFrame, slots: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int) -> np.ndarray:
     """How often each number below ``size`` is among those that ``slots`` yields for all rows.
 
