@@ -137,12 +137,10 @@ class Similarity:
     def link_tiles(self, tile_pairs: DataFrame) -> DataFrame:
         """For pairs of tiles, just enough links ``(a, b)`` to connect the components of their similar documents."""
 
-        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for left, right in zip(batch["docs_a"], batch["docs_b"]):
-                    yield pa.record_batch(list(self._spanning_links(left.values, right.values)), ["a", "b"])
+        def verify(pair: pa.Table) -> pa.Table:
+            return pa.table(list(self._spanning_links(pair["docs_a"][0].values, pair["docs_b"][0].values)), ["a", "b"])
 
-        return tile_pairs.select("docs_a", "docs_b").mapInArrow(verify, "a long, b long").distinct()
+        return tile_pairs.groupBy("a", "b").applyInArrow(verify, "a long, b long").distinct()
 
     def _spanning_links(self, left_docs: pa.StructArray, right_docs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
         left, right = (shingle_sets(docs.field("text"), self.shingle_words) for docs in (left_docs, right_docs))
@@ -237,7 +235,7 @@ def _tile_pairs(crowded: DataFrame, texts: DataFrame, tile_docs: int, keep: Keep
     packed = keep(members.groupBy("tile").agg(F.collect_set(F.struct("component_id", "text")).alias("docs")))
     for end in "ab":
         pairs = lookup(pairs, packed.toDF(end, f"docs_{end}"), [end], "inner")
-    return pairs.repartition("a", "b")
+    return pairs
 
 
 def _tiles(crowded: DataFrame, tile_docs: int, keep: Keep) -> DataFrame:
