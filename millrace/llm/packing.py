@@ -16,6 +16,7 @@ from millrace.llm.spread import parts_for, stored
 
 # Pieces are packed in shards of about this many. A shard leaves about one sequence in a thousand half empty.
 SHARD_PIECES = 4096
+TRAITS = ("n_tokens", "source", "cluster")
 
 
 def pack_sequences(
@@ -29,13 +30,13 @@ def pack_sequences(
 ) -> DataFrame:
     """Give every token of every ``doc_id`` a place in a sequence of at most ``capacity`` tokens.
 
-    Only a document longer than a sequence is cut. Pieces are placed from the longest down, each in the fullest
+    Only a document longer than a sequence is cut. The hardest pieces are placed first, each in the fullest
     sequence that has room for it, holds no piece of its duplicate ``cluster`` and fewer than ``per_source`` of its
     ``source``. Shards are dealt by id, so a large source or cluster is spread over all of them.
 
     Returns a row per piece: ``doc_id``, ``source``, ``cluster``, its ``token_start`` in the document, its
     ``n_tokens``, and ``sequence_id`` and ``sequence_offset``. A null source or cluster conflicts with nothing. A
-    document with a null or no positive length has no piece. Repeated rows are packed each, and ties in length go
+    document with a null or no positive length has no piece. Repeated rows are packed each, and ties go
     by id. Other columns are ignored.
     """
     if capacity < 1 or per_source < 1:
@@ -47,10 +48,9 @@ def pack_sequences(
     shards = parts_for(pieces.count(), shard_pieces)
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "token_start", "source", "cluster")]
-        rows = rows.sort_by([("n_tokens", "descending"), *ties])
-        lengths, sources, clusters = (rows[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
-        numbers, offsets = zip(*best_fit(lengths, sources, clusters, capacity, per_source))
+        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "token_start", *TRAITS)])
+        rows = rows.take(hardest_first(*(rows[name].to_pylist() for name in TRAITS), capacity, per_source))
+        numbers, offsets = zip(*best_fit(*(rows[name].to_pylist() for name in TRAITS), capacity, per_source))
         shard = rows["shard"][0].as_py()
         placed = rows.append_column("sequence_id", [[number * shards + shard for number in numbers]])
         return placed.append_column("sequence_offset", [offsets]).drop_columns("shard")
@@ -68,6 +68,21 @@ class Bin:
     pieces_by_source: Counter = field(default_factory=Counter)
 
 
+def hardest_first(lengths: Sequence[int], sources: Sequence, clusters: Sequence, capacity: int, per_source: int) -> list[int]:
+    """The places of the pieces, by the part of a bin that each fills plus the part of all bins that its kind needs.
+
+    By length alone, the short pieces of a large source would come last and find only full bins.
+    """
+    of_source, of_cluster = (Counter(value for value in values if value is not None) for values in (sources, clusters))
+    fewest_bins = sum(lengths) / capacity
+
+    def hardness(place: int) -> float:
+        needed_bins = max(of_source[sources[place]] / per_source, of_cluster[clusters[place]])
+        return lengths[place] / capacity + needed_bins / fewest_bins
+
+    return sorted(range(len(lengths)), key=hardness, reverse=True)
+
+
 def best_fit(
     lengths: Sequence[int], sources: Sequence, clusters: Sequence, capacity: int, per_source: int
 ) -> Iterator[tuple[int, int]]:
