@@ -33,18 +33,18 @@ def judge_by_host(
     """Check every ``(doc_id, text)`` against ``rules``, and block the hosts whose documents mostly fail.
 
     A host's failure rate is shrunk towards that of all hosts by a beta prior fitted to them, so a few bad pages
-    don't condemn a small host. Returns a row per input row: its ``text_figures``, ``failed_rules``, ``host``,
-    ``host_docs``, the shrunk ``host_failure_rate``, ``host_blocked`` if that exceeds ``max_failure_rate``, and
-    ``kept`` if no rule failed and the host is not blocked.
+    don't condemn a small host. Returns a row per input row: its ``text_figures``, the names of its
+    ``failed_rules``, ``host``, ``host_docs``, the shrunk ``host_failure_rate``, ``host_blocked`` if that exceeds
+    ``max_failure_rate``, and ``kept`` if no rule failed and the host is not blocked.
 
     A null text has no words. A document without a host is judged by the rules alone. Repeated rows count each.
     Other columns are ignored.
     """
-    failed_rules = F.array_compact(F.array(*(F.when(F.expr(rule), F.lit(name)) for name, rule in rules.items())))
+    failed_rules = F.concat_ws(",", *(F.when(F.expr(rules[name]), name) for name in sorted(rules)))
     figures = text_figures(docs.select("doc_id", host.alias("host"), "text"))
-    checked = stored(figures.withColumn("failed_rules", failed_rules.cast("array<string>")))
+    checked = stored(figures.withColumn("failed_rules", failed_rules))
 
-    counts = F.count("*").alias("host_docs"), F.count_if(F.size("failed_rules") > 0).alias("failures")
+    counts = F.count("*").alias("host_docs"), F.count_if(F.col("failed_rules") != "").alias("failures")
     hosts = stored(checked.groupBy("host").agg(*counts))
     alpha, beta = beta_prior(hosts.where("host IS NOT NULL"))
     rate = F.when(F.col("host").isNotNull(), (F.col("failures") + alpha) / (F.col("host_docs") + alpha + beta))
@@ -55,7 +55,7 @@ def judge_by_host(
         F.coalesce(rate > max_failure_rate, F.lit(False)).alias("host_blocked"),
     )
     judged = with_group_figures(checked, verdicts, "host", "host_docs")
-    return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_blocked"))
+    return judged.withColumn("kept", (F.col("failed_rules") == "") & ~F.col("host_blocked"))
 
 
 def domain_of(origin: Column) -> Column:

@@ -99,7 +99,7 @@ class _PageReader(HTMLParser):
         self._unseen_tag, self._unseen_tags = None, Counter()
 
     def read(self, page: str) -> None:
-        self.feed(page.removeprefix("﻿"))
+        self.feed(page.removeprefix("\ufeff"))
         self.close()
         self._end_run()
         while self._open:

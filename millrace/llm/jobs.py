@@ -65,7 +65,7 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 def host_quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Judge every document by the quality rules and by how the other documents of its source fare."""
     judged = judge_documents(read_table(spark, source, "documents"))
-    base_failed = F.arrays_overlap("failed_rules", F.lit(list(BASE_RULES))).alias("base_failed")
+    base_failed = F.expr(" OR ".join(BASE_RULES.values())).alias("base_failed")
     figures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     reasons = "failed_rules", "host", "host_docs", "host_failure_rate", "host_blocked"
     return judged.select("doc_id", *figures, base_failed, "kept", *reasons)

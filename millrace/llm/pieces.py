@@ -99,7 +99,7 @@ class PieceCodec:
         data, piece_bounds = flat_bytes(self._surfaces.take(ids))
         bounds = piece_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
         first_ids = np.append(ids, NO_PIECE)[np.searchsorted(piece_bounds, bounds[:-1], "right") - 1]
-        prefixes = np.where(model.adds_prefix & ~np.isin(first_ids, model.byte_ids), " ", "")
+        prefixes = np.where(model.adds_prefix & ~np.isin(first_ids, [*model.byte_ids, model.unknown_id]), " ", "")
         texts = [
             str(data[start:stop], "utf-8", "replace").removeprefix(prefix)
             for (start, stop), prefix in zip(pairwise(bounds), prefixes)
