@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.plans.catalog import JOBS, stores_tables, summary
 from millrace.session import build_session, fork_session
 from millrace.sinks.checked import FAILED
+from millrace.sinks.erasable import ErasableTable
 from millrace.sinks.merge import MergeTable
 from millrace.sinks.workspace import Workspace
 from millrace.streaming.appends import FLOW_PROPERTY
@@ -35,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--target", help="the folder for the tables; by default a new one under spark.checkpoint.dir")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a run setting")
     run.add_argument("--full-refresh", action="store_true", help="rebuild the job's tables from all history")
-    run.add_argument("--namespace", help="a catalog namespace in which to list the target's materialized views")
+    run.add_argument("--namespace", help="a catalog namespace in which to list the target's tables")
     run.add_argument("--output", help="a new folder to which the whole result is written as Parquet")
 
     tables = commands.add_parser("tables", help="describe the stored tables")
@@ -45,8 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     compact = commands.add_parser("compact", help="fold the changes of all keyed tables into snapshots")
     compact.set_defaults(command=_compact)
+    leftovers = commands.add_parser("leftovers", help="list the files that erasures have replaced, for deletion")
+    leftovers.set_defaults(command=_list_leftovers)
 
-    for command in (tables, sql, compact):
+    for command in (tables, sql, compact, leftovers):
         command.add_argument("--target", required=True, help="the folder that jobs have stored their tables in")
     for command in (run, sql):
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -78,7 +81,7 @@ def _run(arguments: argparse.Namespace) -> None:
     finally:
         # A run that fails on one table may have published others.
         if arguments.namespace:
-            workspace.list_views_in_catalog(arguments.namespace)
+            workspace.list_in_catalog(arguments.namespace)
 
 
 def _report(result: DataFrame, arguments: argparse.Namespace) -> None:
@@ -112,3 +115,9 @@ def _compact(arguments: argparse.Namespace) -> None:
         if isinstance(table, MergeTable):
             table.compact()
             print(f"compacted {name}")
+
+
+def _list_leftovers(arguments: argparse.Namespace) -> None:
+    for table in Workspace(build_session(), arguments.target).tables().values():
+        for path in table.leftovers() if isinstance(table, ErasableTable) else ():
+            print(path)

@@ -15,7 +15,11 @@ TIE = "_tie"
 DELETED = "_deleted"
 CLOSED = "_closed"
 
+# The hours, counted from 1970, that a stored row spans. Scans can skip files by integers, but not by zoneless times.
+FIRST_HOUR = "_first_hour"
+LAST_HOUR = "_last_hour"
+
 # The part of a hot key that a row belongs to while windows run.
 SLICE = "_slice"
 
-BOOKKEEPING = (BATCH, SEQUENCE, TIE, DELETED, CLOSED, SLICE)
+BOOKKEEPING = (BATCH, SEQUENCE, TIE, DELETED, CLOSED, FIRST_HOUR, LAST_HOUR, SLICE)

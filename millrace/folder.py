@@ -78,7 +78,11 @@ class Folder:
         try:
             yield stage
         finally:
-            self._fs.delete(self._hadoop_path(stage.path), True)
+            stage.discard()
+
+    def discard(self) -> None:
+        """Remove a file or folder that the caller has itself written in this run."""
+        self._fs.delete(self._hadoop_path(self.path), True)
 
     def publish_as(self, destination: Folder) -> None:
         """Rename this path to ``destination``. Raises ``FileExistsError`` if another writer got there first."""

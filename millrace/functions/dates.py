@@ -27,6 +27,11 @@ def epoch_micros(time: Column) -> Column:
     return F.call_function("div", since_epoch, F.expr("INTERVAL '0.000001' SECOND"))
 
 
+def epoch_hours(time: Column) -> Column:
+    """The number of the clock hour, counted from 1970, that holds a time without a zone."""
+    return F.call_function("div", epoch_micros(floor_to_minutes(time, 60)), F.lit(3_600_000_000))
+
+
 def floor_to_minutes(time: Column, minutes: int) -> Column:
     """The start of the clock period of ``minutes`` that holds a time without a zone.
 

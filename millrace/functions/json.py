@@ -20,7 +20,7 @@ JSON_TYPE_OF = {"bigint": "BIGINT", "boolean": "BOOLEAN", "string": "STRING", "t
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def with_document(lines: DataFrame, column: str, shape: T.StructType | T.MapType) -> DataFrame:
+def with_document(lines: DataFrame, column: str, shape: T.StructType | T.VariantType) -> DataFrame:
     """Add ``_document``: the line read as ``shape`` if it is exactly one JSON object that fits, else null.
 
     Spark's parser stops after the first value and would accept ``{} junk``. So the line is parsed as the head of
@@ -32,7 +32,12 @@ def with_document(lines: DataFrame, column: str, shape: T.StructType | T.MapType
     wrapper = T.StructType().add(marker, T.ArrayType(element)).add("error", T.StringType())
     wrapped = F.concat(F.lit(f'{{"{marker}":['), F.col(column), F.lit(f',{{"{marker}":""}}]}}'))
     items = f"{DOCUMENT}.{marker}"
-    is_whole = f"{DOCUMENT}.error IS NULL AND get({items}, 1)['{marker}'] IS NOT NULL"
+    if is_struct:
+        fits = f"get({items}, 1).{marker} IS NOT NULL"
+    else:
+        is_object = f"try_cast(get({items}, 0) AS STRUCT<{marker}: STRING>) IS NOT NULL"
+        fits = f"try_variant_get(get({items}, 1), '$.{marker}') IS NOT NULL AND {is_object}"
+    is_whole = f"{DOCUMENT}.error IS NULL AND {fits}"
     parsed = _computed_once(lines, {DOCUMENT: F.from_json(wrapped, wrapper, STRICT_JSON)})
     return parsed.withColumn(DOCUMENT, F.expr(f"IF({is_whole}, {items}[0], NULL)"))
 

@@ -6,7 +6,7 @@ import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.columns import BOOKKEEPING, DELETED, END_AT, IS_CURRENT, SEQUENCE, START_AT, TIE
@@ -24,7 +24,7 @@ class ChangeSpec:
 
     Attributes:
         keys: The columns that identify what changed. A change with a null in one is rejected.
-        sequence_by: A column or SQL expression that is higher for newer changes. Null is rejected.
+        sequence_by: A name, SQL expression or Column that is higher for newer changes. Null is rejected.
         tie_break: Integer columns that decide between changes of equal sequence, the lowest winning. Without
             them the choice is arbitrary but the same in every run.
         except_columns: Columns of the log that the result leaves out.
@@ -33,7 +33,7 @@ class ChangeSpec:
     """
 
     keys: Sequence[str]
-    sequence_by: str
+    sequence_by: str | Column
     tie_break: Sequence[str] = ()
     except_columns: Sequence[str] = ()
     delete_when: str | None = None
@@ -62,9 +62,12 @@ class ChangeSpec:
         """The kept columns and ``extra`` SQL expressions, with the sequence, tie rank and delete flag beside them."""
         tie = lowest_first(self.tie_break) if self.tie_break else f"xxhash64(to_json(struct({listed(log.columns)})))"
         wanted = log.columns if self.columns is None else [*self.keys, *self.columns]
+        sequence = self.sequence_by
+        if isinstance(sequence, Column):
+            log, sequence = log.withColumn(SEQUENCE, sequence), SEQUENCE
         return log.selectExpr(
             *(quoted(name) for name in wanted if name not in self.except_columns),
-            f"{self.sequence_by} AS {SEQUENCE}",
+            f"{sequence} AS {SEQUENCE}",
             f"{tie} AS {TIE}",
             f"coalesce({self.delete_when or 'false'}, false) AS {DELETED}",
             *extra,

@@ -89,7 +89,10 @@ class ExpectationFailed(RuntimeError):
 
 
 class Audit:
-    """Counts violations while ``kept_rows`` is written, which should happen without a further shuffle."""
+    """Counts violations while ``kept_rows`` or ``all_rows`` is written, which should happen without a further shuffle.
+
+    ``keeps`` is the SQL condition that no rule drops a row.
+    """
 
     def __init__(self, rows: DataFrame, rules: Sequence[Rule]):
         if len({rule.name for rule in rules}) < len(rules):
@@ -99,10 +102,10 @@ class Audit:
         totals = {"load": f"max({load_of(rows)})", "received": "count(*)", "kept": f"count_if({keeps})"}
         failures = {f"failed_{index}": f"count_if(NOT {rule.holds})" for index, rule in enumerate(rules)}
         self._tally = Tally(rows, totals | failures)
-        self.kept_rows = self._tally.rows.where(keeps)
+        self.keeps, self.all_rows, self.kept_rows = keeps, self._tally.rows, self._tally.rows.where(keeps)
 
     def findings(self) -> Findings:
-        """The counts, once ``kept_rows`` has been written."""
+        """The counts, once the rows have been written."""
         counts = self._tally.result()
         failed = {rule: counts[f"failed_{index}"] for index, rule in enumerate(self._rules)}
         return Findings(counts["load"], counts["received"], counts["kept"], failed)

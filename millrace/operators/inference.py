@@ -1,37 +1,42 @@
-"""Column types for JSON documents that come without a schema, and how they widen as more arrive.
+"""Columns for JSON documents that come without a schema, found from every value and widened as more arrive.
 
-An inferred type may be ``void`` (nothing but nulls so far), an empty struct, or ``variant`` (values that share no
-type). Parquet holds all three as text.
+A line is parsed in one way only, into a variant. Both its types and its typed columns come from that, so no line
+can be an object for one and not for the other.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from functools import lru_cache
-from itertools import accumulate
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
+from itertools import groupby
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.columns import BOOKKEEPING, LOAD
 from millrace.functions.json import DOCUMENT, with_document
 from millrace.functions.sql import quoted
-
-MAX_FIELDS = 10_000
-# Up to this many pairs of field and type are listed as they are, which is far cheaper than merging them in Spark.
-MAX_LISTED_TYPES = 500
-# A field that nests deeper is stored as JSON text.
-MAX_DEPTH = 32
-MAX_DECIMAL_DIGITS = 38
-BIGINT_AS_DECIMAL = T.DecimalType(19, 0)
-RESERVED_NAMES = ("", LOAD, DOCUMENT, *BOOKKEEPING)
-
-# The JSON type behind each of Spark's names for a value's type; all others are numbers.
-JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+from millrace.operators import shapes
+from millrace.operators.ranking import top_rows_per_key
+from millrace.operators.shapes import ANY_MEMBER, ARRAY, ELEMENT, LONG_NUMBER, MEMBER, OBJECT, Shape
+
+# So many fields get a column. Any further ones are kept as text in one map.
+MAX_FIELDS = 1000
+OTHER_FIELDS = "other_fields"
+# While a field has more paths than this, its widest object becomes a map. Such objects are keyed by ids.
+MAX_PATHS = 500
+# What lies deeper inside a field is kept as JSON text. One pass over a batch looks this many levels further.
+MAX_DEPTH, LEVELS_PER_PASS = 32, 4
+
+MEMBERS, ELEMENTS = "try_cast(value AS MAP<STRING, VARIANT>)", "try_cast(value AS ARRAY<VARIANT>)"
+SIGNIFICANT_DIGITS = "length(trim(BOTH '0' FROM translate(CAST(value AS STRING), '-.', '')))"
+KIND = f"""CASE WHEN {MEMBERS} IS NOT NULL THEN '{OBJECT}' WHEN {ELEMENTS} IS NOT NULL THEN '{ARRAY}'
+                ELSE nullif(schema_of_variant(value), 'VOID') END AS kind"""
+IS_LONG = f"(kind = 'BIGINT' OR kind LIKE 'DECIMAL%') AND {SIGNIFICANT_DIGITS} > 15"
+KINDS = f"array_compact(array_append(collect_set(kind), IF(bool_or(is_long), '{LONG_NUMBER}', NULL))) AS kinds"
 
 
 @dataclass(frozen=True)
@@ -41,145 +46,139 @@ class Field:
     name: str
     column: str
     first_load: int
-    json_types: frozenset[str]
-    data_type: T.DataType
+    shape: Shape
+
+    @cached_property
+    def data_type(self) -> T.DataType:
+        return shapes.column_type(self.shape)
+
+    @property
+    def json_types(self) -> set[str]:
+        return shapes.json_types(self.shape[()])
 
     def to_json(self) -> dict[str, Any]:
-        typed = T.StructField(self.column, self.data_type).jsonValue()
-        return {"name": self.name, "first_load": self.first_load, "json_types": sorted(self.json_types), "as": typed}
+        return asdict(self) | {"shape": [[path, sorted(kinds)] for path, kinds in self.shape.items()]}
 
     @classmethod
     def from_json(cls, stored: Mapping[str, Any]) -> Field:
-        typed = T.StructField.fromJson(stored["as"])
-        return cls(stored["name"], typed.name, stored["first_load"], frozenset(stored["json_types"]), typed.dataType)
-
-
-def discover_fields(lines: DataFrame, column: str, known: Mapping[str, Field]) -> dict[str, Field]:
-    """``known`` with the fields that the JSON objects in ``column`` add, and with types that hold all their values."""
-    fields = dict(known)
-    taken = {name.lower() for name in (*RESERVED_NAMES, *(field.column for field in known.values()))}
-    for first_load, name, type_text in sorted(_observed_types(lines, column)):
-        field = fields.get(name) or Field(name, _claim(name, taken), first_load, frozenset(), T.NullType())
-        seen = _parse_type(type_text)
-        json_types = field.json_types | {JSON_TYPES.get(type_text.partition("<")[0], "number")}
-        fields[name] = replace(field, json_types=json_types, data_type=widen(field.data_type, seen))
+        return cls(**{**stored, "shape": shapes.merged((tuple(path), kinds) for path, kinds in stored["shape"])})
+
+
+def documents(lines: DataFrame, column: str) -> DataFrame:
+    """``load_no`` and ``_document`` of each line that is one JSON object. Of a repeated name the last value counts."""
+    return with_document(lines, column, T.VariantType()).where(f"{DOCUMENT} IS NOT NULL").select(LOAD, DOCUMENT)
+
+
+def discover_fields(docs: DataFrame, known: Mapping[str, Field]) -> dict[str, Field]:
+    """``known`` with the fields that ``docs`` add, and with shapes that cover all their values.
+
+    No more than ``MAX_FIELDS`` names and ``MAX_PATHS`` paths of each are ever fetched, whatever the documents hold.
+    """
+    values = docs.selectExpr(LOAD, f"explode(CAST({DOCUMENT} AS MAP<STRING, VARIANT>)) AS (name, value)")
+    fields, nested = _top_level_fields(values.where("NOT is_variant_null(value)"), known)
+    depth = LEVELS_PER_PASS
+    while nested:
+        found = _inner_shapes(values, [fields[name] for name in nested], depth)
+        fields |= {name: replace(fields[name], shape=shape) for name, shape in found.items()}
+        narrower = {name: shapes.with_widest_as_map(shape) for name, shape in found.items() if len(shape) > MAX_PATHS}
+        narrower = {name: shape for name, shape in narrower.items() if shape != found[name]}
+        fields |= {name: replace(fields[name], shape=shape) for name, shape in narrower.items()}
+        if not narrower:
+            nested = [name for name, shape in found.items() if depth < MAX_DEPTH and _goes_on(shape, depth)]
+            depth = min(2 * depth, MAX_DEPTH)
     return fields
 
 
-def typed_rows(lines: DataFrame, column: str, fields: Mapping[str, Field]) -> DataFrame:
-    """``load_no`` and one column per field, for each line that is a JSON object. ``fields`` must cover the lines."""
-    shape = T.StructType([T.StructField(name, stored_type(field.data_type)) for name, field in fields.items()])
-    objects = with_document(lines, column, shape).where(f"{DOCUMENT} IS NOT NULL").select(LOAD, f"{DOCUMENT}.*")
-    # Names that differ only in case can be told apart by position alone. The last column is the parser's marker.
-    return objects.toDF(*stored_schema(fields).names, DOCUMENT).drop(DOCUMENT)
-
-
-def conform(rows: DataFrame, written: Mapping[str, Field], current: Mapping[str, Field]) -> DataFrame:
-    """Rows typed under the ``written`` fields, as they read under the ``current``, wider ones."""
-
-    def column(field: Field) -> Column:
-        before = written[field.name].data_type if field.name in written else T.NullType()
-        return _convert(F.col(quoted(field.column)), before, field.data_type).alias(field.column)
-
-    return rows.select(LOAD, *map(column, current.values()))
-
-
-def stored_schema(fields: Mapping[str, Field]) -> T.StructType:
-    """The columns of a table with these fields."""
-    columns = (T.StructField(field.column, stored_type(field.data_type)) for field in fields.values())
-    return T.StructType([T.StructField(LOAD, T.IntegerType()), *columns])
-
-
-def stored_type(inferred: T.DataType) -> T.DataType:
-    """An inferred type with text in place of the parts that Parquet cannot hold."""
-    if isinstance(inferred, T.ArrayType):
-        return T.ArrayType(stored_type(inferred.elementType))
-    if isinstance(inferred, T.StructType) and inferred.fields:
-        return T.StructType([T.StructField(field.name, stored_type(field.dataType)) for field in inferred])
-    return T.StringType() if isinstance(inferred, T.StructType | T.NullType | T.VariantType) else inferred
-
-
-def widen(known: T.DataType, seen: T.DataType) -> T.DataType:
-    """The narrowest type that holds the values of both."""
-    if isinstance(seen, T.NullType):
-        return known
-    unknown = isinstance(known, T.NullType)
-    if isinstance(seen, T.ArrayType) and (unknown or isinstance(known, T.ArrayType)):
-        return T.ArrayType(widen(known if unknown else known.elementType, seen.elementType))
-    if isinstance(seen, T.StructType) and (unknown or isinstance(known, T.StructType)):
-        return _widen_struct(T.StructType() if unknown else known, seen)
-    if unknown or known == seen:
-        return seen
-    if isinstance(known, T.NumericType) and isinstance(seen, T.NumericType):
-        return _widen_number(known, seen)
-    return T.VariantType()
-
-
-def _observed_types(lines: DataFrame, column: str) -> list[Row]:
-    """The first load, the name and the type of each top-level field, once for each type that its values have."""
-    documents = with_document(lines, column, T.MapType(T.StringType(), T.VariantType()))
-    values = documents.selectExpr(LOAD, f"explode({DOCUMENT})").withColumn("type", F.schema_of_variant("value"))
-
-    def listing(types: DataFrame, limit: int) -> list[Row] | None:
-        rows = types.select("first_load", "key", "type").take(limit + 1)
-        return [row for row in rows if row.type not in (None, "VOID")] if len(rows) <= limit else None
-
-    first_load = F.min(LOAD).alias("first_load")
-    observed = listing(values.groupBy("key", "type").agg(first_load), MAX_LISTED_TYPES)
-    if observed is None:
-        by_kind = values.groupBy("key", F.substring_index("type", "<", 1))
-        observed = listing(by_kind.agg(first_load, F.schema_of_variant_agg("value").alias("type")), MAX_FIELDS)
-    if observed is None:
-        raise ValueError(f"more than {MAX_FIELDS} top-level fields: these documents are maps rather than records")
-    return observed
-
-
-def _widen_struct(known: T.StructType, seen: T.StructType) -> T.DataType:
-    members = {field.name: field.dataType for field in known}
-    for field in seen:
-        members[field.name] = widen(members.get(field.name, T.NullType()), field.dataType)
-    # Spark tells the members of a struct apart without regard to case, and needs each to have a name.
-    if len({name.lower() for name in members} - {""}) < len(members):
-        return T.VariantType()
-    return T.StructType([T.StructField(name, data_type) for name, data_type in members.items()])
-
-
-def _widen_number(*types: T.DataType) -> T.DataType:
-    if T.DoubleType() in types:
-        return T.DoubleType()
-    decimals = [each if isinstance(each, T.DecimalType) else BIGINT_AS_DECIMAL for each in types]
-    scale = max(each.scale for each in decimals)
-    digits = scale + max(each.precision - each.scale for each in decimals)
-    return T.DecimalType(digits, scale) if digits <= MAX_DECIMAL_DIGITS else T.DoubleType()
-
-
-def _convert(value: Column, before: T.DataType, after: T.DataType) -> Column:
-    if isinstance(before, T.NullType):
-        return F.lit(None).cast(stored_type(after))
-    if before == after:
-        return value
-    if isinstance(after, T.ArrayType):
-        return F.transform(value, lambda element: _convert(element, before.elementType, after.elementType))
-    if isinstance(after, T.StructType):
-        known = {field.name: field.dataType for field in before}
-        members = (
-            _convert(value[field.name], known.get(field.name, T.NullType()), field.dataType).alias(field.name)
-            for field in after
-        )
-        return F.when(value.isNotNull(), F.struct(*members))
-    if isinstance(stored_type(before), T.ArrayType | T.StructType):
-        return F.to_json(value)
-    return value.cast(stored_type(after))
-
-
-@lru_cache(maxsize=MAX_LISTED_TYPES)
-def _parse_type(text: str) -> T.DataType:
-    """The type that ``schema_of_variant`` spells as ``text``, where a struct is called an object."""
-    brackets = re.sub(r"`[^`]*`|[^<>]", "", text)
-    if max(accumulate(1 if bracket == "<" else -1 for bracket in brackets), default=0) > MAX_DEPTH:
-        return T.VariantType()
-    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match.group(1) or "STRUCT<", text)
-    return T.StructType.fromDDL(f"value {ddl}")[0].dataType
+def typed_rows(docs: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """The columns of ``table_schema`` and the document itself. ``fields`` must cover the documents."""
+    # Names that differ only in case can be told apart by position alone.
+    members = T.StructType([T.StructField(name, field.data_type) for name, field in fields.items()])
+    typed = docs.select(LOAD, F.col(DOCUMENT).cast(members).alias("typed"), DOCUMENT).select(LOAD, "typed.*", DOCUMENT)
+    typed = typed.toDF(LOAD, *(field.column for field in fields.values()), DOCUMENT)
+    if len(fields) < MAX_FIELDS:
+        return typed
+    as_text = F.col(DOCUMENT).cast("map<string, string>")
+    return typed.withColumn(OTHER_FIELDS, F.map_filter(as_text, lambda name, text: text.isNotNull() & ~name.isin(*fields)))
+
+
+def conform(scan: Callable[[T.StructType], DataFrame], written: T.StructType, fields: Mapping[str, Field]) -> DataFrame:
+    """Rows that ``typed_rows`` gave under the schema ``written``, as they read under the present, wider ``fields``."""
+    before = {column.name: column.dataType for column in written}
+    retyped = {f.column: f for f in fields.values() if f.column in before and not _reads_as(before[f.column], f.data_type)}
+    schema = table_schema(fields)
+    rows = scan(T.StructType([column for column in schema if column.name not in retyped]).add(DOCUMENT, T.VariantType()))
+
+    def from_document(field: Field) -> Column:
+        return F.col(DOCUMENT).cast(T.StructType().add(field.name, field.data_type))[field.name].alias(field.column)
+
+    return rows.select(*(from_document(retyped[name]) if name in retyped else quoted(name) for name in schema.names))
+
+
+def table_schema(fields: Mapping[str, Field]) -> T.StructType:
+    """The columns that readers see of a table with these fields."""
+    columns = (T.StructField(field.column, field.data_type) for field in fields.values())
+    schema = T.StructType([T.StructField(LOAD, T.IntegerType()), *columns])
+    return schema if len(fields) < MAX_FIELDS else schema.add(OTHER_FIELDS, T.MapType(T.StringType(), T.StringType()))
+
+
+def _top_level_fields(values: DataFrame, known: Mapping[str, Field]) -> tuple[dict[str, Field], list[str]]:
+    """The fields with the kinds of their own values, and the names of those that have more inside.
+
+    If not all new fields can have a column, the most frequent ones do.
+    """
+    found = _kinds(values, "name").orderBy(~F.col("name").isin(list(known)), F.desc("rows"), "name").take(2 * MAX_FIELDS)
+    admitted = {*known, *[row.name for row in found if row.name not in known][: MAX_FIELDS - len(known)]}
+    taken = {name.lower() for name in ("", LOAD, DOCUMENT, OTHER_FIELDS, *BOOKKEEPING, *(f.column for f in known.values()))}
+    fields, nested = dict(known), []
+    for row in sorted((row for row in found if row.name in admitted), key=lambda row: (row.first_load, row.name)):
+        field = fields.get(row.name) or Field(row.name, _claim(row.name, taken), row.first_load, {})
+        shape = shapes.merged([*field.shape.items(), ((), row.kinds)])
+        fields[row.name] = replace(field, first_load=min(field.first_load, row.first_load), shape=shape)
+        if shape[()] in ({OBJECT}, {ARRAY}):
+            nested.append(row.name)
+    return fields, nested
+
+
+def _inner_shapes(values: DataFrame, fields: list[Field], depth: int) -> dict[str, Shape]:
+    """Each field's shape with the batch's paths down to ``depth``: all of them, or enough to show there are too many."""
+    maps = F.lit([[field.name, *path] for field in fields for path in shapes.map_paths(field.shape)])
+    in_map = F.array_contains(maps.cast("array<array<string>>"), F.concat(F.array("name"), "path"))
+    members = f"""transform(map_entries({MEMBERS}),
+        entry -> struct(array_append(path, IF(in_map, '{ANY_MEMBER}', '{MEMBER}' || entry.key)), entry.value, true))"""
+    elements = f"transform({ELEMENTS}, element -> struct(array_append(path, '{ELEMENT}'), element, true))"
+    nodes = "ARRAY<STRUCT<path: ARRAY<STRING>, value: VARIANT, is_new: BOOLEAN>>"
+    itself = f"CAST(array(struct(path, value, false)) AS {nodes})"
+    inside = f"IF(is_new, coalesce(CAST({members} AS {nodes}), CAST({elements} AS {nodes})), NULL)"
+
+    values = values.where(F.col("name").isin([field.name for field in fields]))
+    values = values.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS path", "true AS is_new")
+    for _ in range(depth):
+        values = values.withColumn("in_map", in_map).selectExpr(LOAD, "name", f"inline(coalesce({itself} || {inside}, {itself}))")
+    outer_first = [F.size("path"), F.col("first_load"), F.col("path")]
+    rows = top_rows_per_key(_kinds(values, "name", "path"), ["name"], outer_first, MAX_PATHS + 1, "place").collect()
+    found = groupby(sorted(rows, key=lambda row: (row.name, row.place)), key=lambda row: row.name)
+    known = {field.name: field.shape.items() for field in fields}
+    return {name: shapes.merged([*known[name], *((tuple(row.path), row.kinds) for row in of)]) for name, of in found}
+
+
+def _kinds(values: DataFrame, *keys: str) -> DataFrame:
+    """Per key: the ``kinds`` of its values, how many ``rows`` it has, and its ``first_load``."""
+    by_kind = values.selectExpr("*", KIND).groupBy(*keys, "kind")
+    counted = by_kind.agg(F.count("*").alias("rows"), F.min(LOAD).alias(LOAD), F.expr(f"bool_or({IS_LONG}) AS is_long"))
+    return counted.groupBy(*keys).agg(F.expr(KINDS), F.sum("rows").alias("rows"), F.min(LOAD).alias("first_load"))
+
+
+def _goes_on(shape: Shape, depth: int) -> bool:
+    return any(len(path) == depth and kinds in ({OBJECT}, {ARRAY}) for path, kinds in shape.items())
+
+
+def _reads_as(written: T.DataType, wanted: T.DataType) -> bool:
+    """Whether a type has only gained members, which Parquet reads as null by itself."""
+    if isinstance(written, T.ArrayType) and isinstance(wanted, T.ArrayType):
+        return _reads_as(written.elementType, wanted.elementType)
+    if isinstance(written, T.StructType) and isinstance(wanted, T.StructType):
+        return all(_reads_as(member.dataType, wanted[member.name].dataType) for member in written)
+    return written == wanted
 
 
 def _claim(name: str, taken: set[str]) -> str:

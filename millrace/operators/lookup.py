@@ -6,45 +6,65 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from millrace.functions.sql import all_present, listed, quoted
+from millrace.operators.ranges import covering_ranges, overlapping
 from millrace.session import estimated_bytes
-from millrace.settings import KEY_FILTER_MIN_BYTES, KEY_FILTER_MIN_RATIO, Settings
+from millrace.settings import KEY_FILTER_MIN_BYTES, Settings
 
 # A key filter is at most this many rows of two longs, whatever the batch holds.
 KEY_FILTER_WORDS = 1 << 21
-# Larger batches set most of its bits, and it would let nearly everything through.
-KEY_FILTER_MAX_BATCH_BYTES = 1 << 30
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", spread_by: str | None = None
+) -> DataFrame:
     """Give each fact the other columns of its key's row in ``dimension``. Null keys match nothing.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle, which is not
     so when one was just aggregated by the same keys. A null-safe comparison hashes differently and so gives
     both sides a shuffle of their own. Whether the dimension is small enough to broadcast is left to Spark.
+
+    Where many facts have a null key, name a varied column of the key's type as ``spread_by``. They are then dealt
+    out by that instead of meeting in one partition.
     """
     renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
     known = dimension.where(all_present(keys)).withColumnsRenamed(renamed)
-    same_key = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
-    return facts.join(known, F.expr(same_key), how).drop(*renamed.values())
+    if spread_by:
+        terms = [all_present(keys), *(f"coalesce({quoted(key)}, {spread_by}) <=> {renamed[key]}" for key in keys)]
+    else:
+        terms = [f"{quoted(key)} <=> {renamed[key]}" for key in keys]
+    return facts.join(known, F.expr(" AND ".join(terms)), how).drop(*renamed.values())
 
 
 def narrowed_to(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
     """``stored`` with all rows of the keys in ``batch_keys``, and with all or none of each other key's.
 
-    If the table is large, and much larger than the batch, most other keys are left out while it is scanned. The
-    shuffle that follows then grows with the batch and not with the table.
+    If the table is large, most other keys are left out while it is scanned, so the shuffle that follows grows with
+    the batch and not with the table. If the first key is an integer, the scan also skips the files and pages that
+    hold none of the batch's values; the more, the better the table is sorted by it.
     """
-    settings, stored_bytes = Settings(stored.sparkSession), estimated_bytes(stored)
-    if stored_bytes < settings.number(KEY_FILTER_MIN_BYTES):
-        return stored
-    batch_bytes = estimated_bytes(batch_keys)
-    if batch_bytes > KEY_FILTER_MAX_BATCH_BYTES or stored_bytes < settings.number(KEY_FILTER_MIN_RATIO) * batch_bytes:
+    if not _is_large(stored):
         return stored
+    leading = batch_keys.schema[0]
+    if isinstance(leading.dataType, IntegralType):
+        name = quoted(leading.name)
+        stored = stored.where(f"{name} IS NULL OR {overlapping(name, name, covering_ranges(batch_keys.select(name)))}")
     return likely_matches(stored, batch_keys)
 
 
+def reaching(stored: DataFrame, first: str, last: str, points: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """``stored`` with all rows whose span, from one integer column to another, comes near one of a batch's ``points``.
+
+    Near is from ``before`` below a point to ``after`` above it. If the table is large, the scan skips the files and
+    pages without such a row.
+    """
+    if not _is_large(stored):
+        return stored
+    return stored.where(overlapping(first, last, [(low - before, high + after) for low, high in covering_ranges(points)]))
+
+
 def likely_matches(rows: DataFrame, keys: DataFrame, words: int = KEY_FILTER_WORDS) -> DataFrame:
     """The rows whose key hashes to the same bit as one of ``keys``: a Bloom filter of at most ``words`` longs."""
     hashed = f"xxhash64({listed(keys.columns)})"
@@ -52,3 +72,7 @@ def likely_matches(rows: DataFrame, keys: DataFrame, words: int = KEY_FILTER_WOR
     same_types = keys.to(rows.select(*map(quoted, keys.columns)).schema.toNullable())
     bitmap = same_types.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND ({bit} & _bits) <> 0"), "left_semi")
+
+
+def _is_large(stored: DataFrame) -> bool:
+    return estimated_bytes(stored) > Settings(stored.sparkSession).number(KEY_FILTER_MIN_BYTES)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.columns import BATCH, CLOSED, DELETED
-from millrace.functions.sql import quoted
+from millrace.functions.sql import listed, quoted
 from millrace.operators.lookup import lookup
 from millrace.operators.ranking import top_row_per_key
 
@@ -34,6 +34,10 @@ class MergeRule(ABC):
     def merge(self, rows: DataFrame) -> DataFrame:
         """The present state, from stored rows that have the number of their batch in ``_batch``."""
 
+    @abstractmethod
+    def query(self, rows: str) -> str:
+        """The same in plain SQL over the relation ``rows``."""
+
 
 @dataclass(frozen=True)
 class KeepNewest(MergeRule):
@@ -44,6 +48,17 @@ class KeepNewest(MergeRule):
     def merge(self, rows: DataFrame) -> DataFrame:
         return top_row_per_key(rows, self.keys, self.rank)
 
+    def query(self, rows: str) -> str:
+        newest = f"SELECT max_by(struct(*), {self.rank}) AS newest FROM {rows} GROUP BY {listed(self.keys)}"
+        return f"SELECT newest.* FROM ({newest})"
+
+
+@dataclass(frozen=True)
+class ReviseHistory(KeepNewest):
+    """One row per version, open or closed: that of the last batch. The start of a version is among the keys."""
+
+    partition_by = (CLOSED,)
+
 
 @dataclass(frozen=True)
 class KeepHistory(MergeRule):
@@ -55,6 +70,10 @@ class KeepHistory(MergeRule):
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.where(CLOSED).unionByName(top_row_per_key(rows.where(f"NOT {CLOSED}"), self.keys, BATCH))
 
+    def query(self, rows: str) -> str:
+        still_open = KeepNewest(self.keys).query(f"(SELECT * FROM {rows} WHERE NOT {CLOSED})")
+        return f"SELECT * FROM {rows} WHERE {CLOSED} UNION ALL {still_open}"
+
 
 @dataclass(frozen=True)
 class Accumulate(MergeRule):
@@ -71,6 +90,10 @@ class Accumulate(MergeRule):
             )
         )
 
+    def query(self, rows: str) -> str:
+        figures = ", ".join(f"{function}({quoted(name)}) AS {quoted(name)}" for name, function in self.measures.items())
+        return f"SELECT {listed(self.keys)}, {figures} FROM {rows} GROUP BY {listed(self.keys)}"
+
 
 @dataclass(frozen=True)
 class Retract(MergeRule):
@@ -83,5 +106,10 @@ class Retract(MergeRule):
         written = lookup(rows.where(f"NOT {DELETED}"), markers, self.keys)
         return written.where(f"_withdrawn_in IS NULL OR {BATCH} >= _withdrawn_in").drop("_withdrawn_in")
 
+    def query(self, rows: str) -> str:
+        keys = listed(self.keys)
+        markers = f"SELECT {keys}, max({BATCH}) AS _withdrawn_in FROM {rows} WHERE {DELETED} GROUP BY {keys}"
+        return f"SELECT * FROM {rows} LEFT JOIN ({markers}) USING ({keys}) WHERE ({BATCH} < _withdrawn_in) IS NOT TRUE"
+
 
-MERGE_RULES = {rule.__name__: rule for rule in (KeepNewest, KeepHistory, Accumulate, Retract)}
+MERGE_RULES = {rule.__name__: rule for rule in (KeepNewest, ReviseHistory, KeepHistory, Accumulate, Retract)}

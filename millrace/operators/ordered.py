@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
@@ -22,13 +23,12 @@ from pyspark.sql import types as T
 from millrace.columns import SLICE
 from millrace.functions.dates import epoch_micros
 from millrace.functions.search import count_at_most
-from millrace.functions.sql import listed, quoted
+from millrace.functions.sql import listed, named, quoted
 from millrace.operators.ranking import top_row_per_key
 from millrace.session import estimated_bytes, shuffle_partitions
 from millrace.settings import UNSLICED_MAX_BYTES, Settings
 
 SLICES_PER_SHUFFLE_PARTITION = 8
-MAX_SLICES = 8192
 
 # Like the bounds of Spark's own range partitioning, hot keys and cuts are estimated from a share of the rows.
 PROBED_BYTES = 2 << 20
@@ -45,6 +45,18 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= Settings(rows.sparkSession).number(UNSLICED_MAX_BYTES)
 
 
+@contextmanager
+def reused(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, cached unless they are few, for plans that look at them several times. A lost part is computed again."""
+    if fits_one_task(rows):
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class Slices:
     """How the rows of hot keys are spread over tasks. No choice of slices changes a result.
@@ -71,7 +83,7 @@ class Slices:
         if position is None:
             return cls()
         partitions = shuffle_partitions(rows.sparkSession)
-        count = min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
+        count = SLICES_PER_SHUFFLE_PARTITION * partitions
         probed_share = (PROBED_BYTES + count * PROBED_BYTES_PER_SLICE) / estimated_bytes(rows)
         hashes, cuts = (
             rows.sample(min(1.0, max(probed_share, MIN_PROBED_SHARE)), seed=0)
@@ -172,19 +184,28 @@ def with_next(
 
 
 def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], start: str, end: str, tracked: Sequence[str], count: str, slices: Slices
+    rows: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    tracked: Sequence[str],
+    count: str,
+    slices: Slices,
+    carried: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per run of a key's consecutive rows that agree in the ``tracked`` columns, null equalling null.
 
     ``start`` is unique within a key. ``end`` becomes the next run's start and ``count`` the run's rows.
+    ``carried`` maps further columns to SQL aggregates of them that can be applied to their own results.
     """
+    measures = {count: f"sum({count})", **(carried or {})}
     no_end = F.lit(None).cast(rows.schema[start].dataType)
-    runs = rows.select(*keys, *tracked, start, no_end.alias(end), F.lit(1).alias(count))
+    runs = rows.select(*keys, *tracked, start, no_end.alias(end), F.lit(1).alias(count), *(carried or ()))
     if not slices:
-        return _join_neighbours(runs, keys, start, end, tracked, count)
-    inside = _join_neighbours(slices.assign(runs, keys, start), [*keys, SLICE], start, end, tracked, count)
+        return _join_neighbours(runs, keys, start, end, tracked, measures)
+    inside = _join_neighbours(slices.assign(runs, keys, start), [*keys, SLICE], start, end, tracked, measures)
     across = _edges_together(inside, keys, start, is_last=F.col(end).isNull())
-    return _join_neighbours(across, [*keys, SLICE], start, end, tracked, count).drop(SLICE)
+    return _join_neighbours(across, [*keys, SLICE], start, end, tracked, measures).drop(SLICE)
 
 
 def running(
@@ -273,7 +294,7 @@ def _edges_together(rows: DataFrame, keys: Sequence[str], order: str, is_last: C
 
 
 def _join_neighbours(
-    runs: DataFrame, partition: Sequence[str], start: str, end: str, tracked: Sequence[str], count: str
+    runs: DataFrame, partition: Sequence[str], start: str, end: str, tracked: Sequence[str], measures: Mapping[str, str]
 ) -> DataFrame:
     """Join runs that touch and agree. A run without an end reaches to the next run of its partition."""
     window = Window.partitionBy(*partition).orderBy(start)
@@ -284,6 +305,6 @@ def _join_neighbours(
     return (
         linked.withColumn("_run", F.count_if("_opens").over(window))
         .groupBy(*partition, *tracked, "_run")
-        .agg(F.min(start).alias(start), F.max_by(end, start).alias(end), F.sum(count).alias(count))
+        .agg(F.min(start).alias(start), F.max_by(end, start).alias(end), *named(measures))
         .drop("_run")
     )

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.columns import DELETED
-from millrace.functions.dates import floor_to_minutes
+from millrace.columns import DELETED, FIRST_HOUR, LAST_HOUR
+from millrace.functions.dates import epoch_hours, floor_to_minutes
 from millrace.functions.sql import named
+from millrace.operators.lookup import narrowed_to, reaching
 
 START = "session_start"
 END = "session_end"
@@ -37,6 +39,14 @@ class Sessions:
         aggregates = {START: f"min({self.time})", END: f"max({self.time})", **self.measures}
         return events.groupBy(self.key, period).agg(*named(aggregates)).drop("_period")
 
+    def within_reach(self, stored: DataFrame, events: DataFrame) -> DataFrame:
+        """Those rows that ``changes`` gave earlier which ``events`` might extend or join.
+
+        A session's end only grows, so wherever one row for a start is chosen, so are all later ones.
+        """
+        hours, gap = events.select(epoch_hours(F.col(self.time))), math.ceil(self.gap_minutes / 60)
+        return narrowed_to(reaching(stored, FIRST_HOUR, LAST_HOUR, hours, gap, gap), events.select(self.key))
+
     def changes(self, stored: DataFrame, events: DataFrame) -> DataFrame:
         """What new ``events`` do to ``stored`` sessions, keyed by key and start.
 
@@ -62,4 +72,5 @@ class Sessions:
             .where("_changed")
             .selectExpr("*", f"explode(array_union(array(_start), _stored_starts)) AS {START}")
             .selectExpr(self.key, START, END, *self.measures, f"{START} <> _start AS {DELETED}")
+            .withColumns({FIRST_HOUR: epoch_hours(F.col(START)), LAST_HOUR: epoch_hours(F.col(END))})
         )

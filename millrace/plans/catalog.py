@@ -8,16 +8,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from millrace.plans.cdc import current, history, rebuild
+from millrace.plans.cdc import current, guarded, history, rebuild, vendors
 from millrace.plans.estimates import learned, sketched
 from millrace.plans.events import clicks, enrichment, sensors
-from millrace.plans.flows import central, divisions, regional
+from millrace.plans.flows import central, divisions, erasure, regional
 from millrace.plans.landing import evolving, typed
 from millrace.plans.medallion import batch, stream
-from millrace.plans.quality import audits, gates, lateness, streams
+from millrace.plans.quality import audits, gates, lateness, streams, totals
 from millrace.plans.refresh import corrections, full, incremental
 from millrace.plans.reports import customers, products, revenue
-from millrace.plans.whole import run
+from millrace.plans.whole import published, run, scheduled
 
 Job = Callable[..., DataFrame]
 
@@ -42,10 +42,12 @@ JOBS: dict[str, Job] = {
         divisions.division_routed_tables,
         central.incremental_run_ledger,
         central.stream_dedupe_sales,
+        erasure.customer_erasure,
         rebuild.latest_change_per_product,
         rebuild.scd2_history_rebuild,
         rebuild.scd2_tracked_columns,
         rebuild.catalog_as_of_month_starts,
+        rebuild.stock_price_timeline,
         current.products_cdc_scd1,
         current.products_merge_upsert,
         current.scd1_with_deletes,
@@ -56,8 +58,11 @@ JOBS: dict[str, Job] = {
         history.scd2_with_deletes,
         history.customers_scd2_by_version,
         history.scd2_late_history_repair,
+        history.stream_scd2_tracked_columns,
         history.cdc_outcome_audit,
         history.products_cdc_fan_out,
+        vendors.vendor_tables,
+        guarded.cdc_quality_rules,
         gates.products_quality_gate,
         gates.publish_rollback_last_good,
         gates.strict_date_gate,
@@ -67,6 +72,7 @@ JOBS: dict[str, Job] = {
         streams.expect_drop_positive_revenue,
         streams.quality_violation_log,
         streams.stream_fail_and_resume,
+        totals.running_totals_quality_rules,
         audits.customer_email_validity,
         audits.email_audit_by_domain,
         audits.duplicate_sale_audit,
@@ -76,6 +82,7 @@ JOBS: dict[str, Job] = {
         typed.landing_json_ingest,
         typed.landing_bad_line_quarantine,
         evolving.landing_inferred_table,
+        evolving.shipment_inferred_table,
         evolving.landing_schema_evolution,
         evolving.refresh_mode_on_schema_change,
         incremental.incremental_refresh_store_daily,
@@ -107,6 +114,8 @@ JOBS: dict[str, Job] = {
         learned.daily_revenue_forecast,
         learned.suggest_quality_rules,
         run.run_all_datasets,
+        scheduled.scheduled_catch_up,
+        published.streaming_tables_by_name,
     )
 }
 

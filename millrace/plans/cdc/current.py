@@ -49,12 +49,12 @@ def scd1_change_feed(spark: SparkSession, source: str, target: str | None = None
     """Publish what each load really changed in the products' status and price, for downstream refreshes."""
     workspace = Workspace(spark, target)
     feed = PRODUCT_OFFERS.feed(workspace, source)
-    offers = PRODUCT_OFFERS.open(workspace, feed.stream())
+    offers = PRODUCT_OFFERS.open(workspace, feed)
     published = workspace.append_table("product_offer_changes", "The net effect of each load on product_offers.")
-    published.create(net_changes(offers.transitions(feed.empty(), 0)).schema)
+    published.create(net_changes(offers.transitions(*feed.empty(), 0)).schema)
 
     def publish(changes: DataFrame, batch: Batch) -> None:
         published.append(net_changes(offers.transitions(changes, batch.number)), batch)
 
-    Flow(workspace.progress(published.name), feed.stream(), fan_out(offers.apply, publish)).follow(feed)
+    Flow(workspace.progress(published.name), feed, fan_out(offers.apply, publish)).follow()
     return published.read()

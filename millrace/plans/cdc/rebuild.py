@@ -8,9 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.columns import END_AT, IS_CURRENT, START_AT
 from millrace.functions.money import mean
 from millrace.operators.changes import current_rows, history, rows_as_of, tracked_history
-from millrace.plans.retail import LIVE_PRODUCTS, PRODUCTS
+from millrace.operators.joins import overlapping_periods
+from millrace.operators.ordered import Slices
+from millrace.plans.retail import LIVE_PRODUCTS, LIVE_STOCK, PRODUCTS, reported
+from millrace.session import side_by_side
+from millrace.sinks.scratch import scratch_tables
 from millrace.sinks.workspace import Workspace
 from millrace.sources.tables import read_table
 
@@ -53,3 +58,27 @@ def catalog_as_of_month_starts(
             mean(F.sum("price"), F.count("price")).alias("average_price"),
         )
     )
+
+
+def stock_price_timeline(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish each store's stock of a product and its value over time, with a period for every change of either."""
+    view = Workspace(spark, target).view("stock_timeline", "Units on hand and their value, per store and product.")
+    with scratch_tables(spark) as keep:
+        stock, prices = side_by_side(
+            spark,
+            lambda: keep(history(read_table(spark, source, "stock_raw"), LIVE_STOCK.keeping("on_hand"))),
+            lambda: keep(history(read_table(spark, source, "products_raw"), LIVE_PRODUCTS.keeping("price"))),
+        )
+        starts = stock.select("product_id", START_AT).union(prices.select("product_id", START_AT))
+        slices = Slices.of(starts, ["product_id"], START_AT)
+        periods = overlapping_periods(stock.drop(IS_CURRENT), prices.drop(IS_CURRENT), ["product_id"], START_AT, END_AT, slices)
+        timeline = periods.selectExpr(
+            "store_id",
+            "product_id",
+            f"{START_AT} AS valid_from",
+            f"{END_AT} AS valid_to",
+            "on_hand",
+            "price",
+            "on_hand * price AS stock_value",
+        )
+        return reported(view.publish(timeline), "stock_value")

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Generic, TypeVar
 
-from pyspark.sql import DataFrame
-
 from millrace.columns import LOAD
 from millrace.operators.changes import ChangeSpec
-from millrace.plans.retail import LIVE_CUSTOMERS, LIVE_PRODUCTS, LIVE_STOCK, PRODUCT_LOG_COLUMNS, PRODUCTS, load_feed
+from millrace.plans.retail import (
+    LIVE_CUSTOMERS,
+    LIVE_PRODUCTS,
+    LIVE_STOCK,
+    PRODUCT_LOG_COLUMNS,
+    PRODUCTS,
+    VENDORS,
+    load_feed,
+)
 from millrace.sinks.workspace import Workspace
 from millrace.sources.loads import LoadFeed
-from millrace.streaming.cdc import ChangeTarget, CurrentState, History, LastBatchWins, RepairedHistory
+from millrace.streaming.cdc import ChangeTarget, CurrentState, LastBatchWins
+from millrace.streaming.flow import Source
+from millrace.streaming.history import History, RepairedHistory, TrackedHistory
 
 Target = TypeVar("Target", bound=ChangeTarget)
 
@@ -22,28 +31,31 @@ PRODUCT_ATTRIBUTES = ("change_id", "product_name", "category", "status", "price"
 
 @dataclass(frozen=True)
 class ChangeTable(Generic[Target]):
-    """A table of some ``kind`` that follows the source table ``log``, of which it needs all or ``log_columns``."""
+    """A table of some ``kind`` that follows the source table ``log``, of which it needs all or ``log_columns``.
+
+    Tables that one job may update together name the same ``deliveries``, so that their batches mean the same.
+    """
 
     name: str
     comment: str
-    kind: type[Target]
+    kind: Callable[..., Target]
     log: str
     spec: ChangeSpec
     log_columns: Sequence[str] = ()
+    deliveries: str | None = None
 
     def feed(self, workspace: Workspace, source: str) -> LoadFeed:
         """The change log, arriving load by load."""
-        return load_feed(workspace, source, self.log, *self.log_columns, into=self.name)
+        return load_feed(workspace, source, self.log, *self.log_columns, into=self.deliveries or self.name)
 
-    def open(self, workspace: Workspace, changes: DataFrame) -> Target:
+    def open(self, workspace: Workspace, changes: Source) -> Target:
         """The stored table as the target of ``changes``, created empty if it is new."""
         return self.kind(workspace, self.name, self.comment, changes, self.spec)
 
     def update(self, workspace: Workspace, source: str) -> Target:
         """Apply all loads of the log that the table has not seen, one batch each."""
-        feed = self.feed(workspace, source)
-        target = self.open(workspace, feed.stream())
-        target.flow.follow(feed)
+        target = self.open(workspace, self.feed(workspace, source))
+        target.flow.follow()
         target.table.settle()
         return target
 
@@ -54,6 +66,7 @@ PRODUCTS_SCD1 = ChangeTable(
     kind=CurrentState,
     log="products_raw",
     spec=PRODUCTS.without("updated_at"),
+    deliveries="product_tables",
 )
 LIVE_PRODUCTS_SCD1 = ChangeTable(
     name="live_products",
@@ -85,6 +98,13 @@ MERGED_PRODUCTS = ChangeTable(
     log="products_raw",
     spec=PRODUCTS,
 )
+VENDORS_SCD1 = ChangeTable(
+    name="vendors_scd1",
+    comment="The newest state of each vendor.",
+    kind=CurrentState,
+    log="vendors_raw",
+    spec=VENDORS.without("updated_at"),
+)
 CURRENT_STOCK = ChangeTable(
     name="current_stock",
     comment="Units on hand per store and product.",
@@ -99,6 +119,7 @@ PRODUCTS_SCD2 = ChangeTable(
     kind=History,
     log="products_raw",
     spec=PRODUCTS.without("updated_at"),
+    deliveries="product_tables",
 )
 LIVE_PRODUCTS_SCD2 = ChangeTable(
     name="live_products_history",
@@ -123,6 +144,20 @@ REPAIRED_PRODUCTS_SCD2 = ChangeTable(
     spec=PRODUCTS.keeping("change_id", "status", "price"),
     log_columns=(*PRODUCT_LOG_COLUMNS, "status", "price"),
 )
+TRACKED_PRODUCTS_SCD2 = ChangeTable(
+    name="tracked_products_history",
+    comment="A version of a product for each change of its status or price.",
+    kind=partial(TrackedHistory, tracked=["status", "price"]),
+    log="products_raw",
+    spec=PRODUCTS.keeping("change_id", "product_name", "category", "status", "price"),
+)
+VENDORS_SCD2 = ChangeTable(
+    name="vendors_scd2",
+    comment="A version of a vendor for each change that arrived in order.",
+    kind=History,
+    log="vendors_raw",
+    spec=VENDORS.without("updated_at"),
+)
 CUSTOMERS_SCD2 = ChangeTable(
     name="customers_history",
     comment="The versions of each customer.",

@@ -12,7 +12,6 @@ from millrace.operators.sketches import count_frequent, distinct_sketch, quantil
 from millrace.plans.retail import LOADS_PER_BATCH, load_feed, with_parsed_date
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
-from millrace.sources.loads import deliveries
 from millrace.sources.tables import read_table
 from millrace.streaming.flow import Flow
 
@@ -44,10 +43,10 @@ def approx_distinct_customers(spark: SparkSession, source: str, target: str | No
     workspace = Workspace(spark, target)
     view = workspace.view("distinct_buyers", "Sketched distinct customers per day, month and overall.")
     feed = load_feed(workspace, source, "sales_raw", "date", "customer_id", into=view.name)
-    view.create(buyer_sketches(feed.empty()).schema)
+    view.create(buyer_sketches(*feed.empty()).schema)
     stored = view.read()
-    for load in deliveries(feed):
-        stored = view.publish(buyer_sketches(feed.read([load]), stored), version=load)
+    for delivery in feed.deliveries():
+        stored = view.publish(buyer_sketches(*feed.read(delivery), stored), version=delivery.number)
     return stored.drop("buyers")
 
 
@@ -69,13 +68,13 @@ def approx_frequent_products(spark: SparkSession, source: str, target: str | Non
     workspace = Workspace(spark, target)
     summary = workspace.view("product_counters", "Bounded counts of the most frequent products.")
     feed = load_feed(workspace, source, "sales_raw", "product_id", into=summary.name)
-    summary.create(count_frequent(feed.empty().select("product_id"), None, PRODUCT_COUNTERS).schema)
+    sold = feed.transform(lambda sales: sales.select("product_id"))
+    summary.create(count_frequent(*sold.empty(), None, PRODUCT_COUNTERS).schema)
 
     def count(products: DataFrame, batch: Batch) -> None:
         summary.publish(count_frequent(products, summary.read(), PRODUCT_COUNTERS), version=batch.number)
 
-    flow = Flow(workspace.progress(summary.name), feed.stream().select("product_id"), count)
-    flow.follow(feed, loads_at_once=LOADS_PER_BATCH)
+    Flow(workspace.progress(summary.name), sold, count).follow(loads_at_once=LOADS_PER_BATCH)
     counters = summary.read().selectExpr("inline(counts) AS (approx_rows, product_id)", "total_rows")
     frequent = counters.where(F.col("approx_rows") >= FREQUENT_SHARE * F.col("total_rows"))
     return frequent.select("product_id", "approx_rows", "total_rows")

@@ -9,11 +9,11 @@ from millrace.operators.joins import as_of_join
 from millrace.operators.lookup import lookup
 from millrace.operators.ordered import Slices
 from millrace.plans.cdc.tables import PRODUCT_LOOKUP
-from millrace.plans.retail import LIVE_PRODUCTS, load_feeds
+from millrace.plans.retail import LIVE_PRODUCTS, joint_feed
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
 from millrace.sources.tables import read_table
-from millrace.streaming.flow import Flow, bundle, unbundle
+from millrace.streaming.flow import Flow
 
 SALE_COLUMNS = ("sale_id", LOAD, "product_id", "revenue")
 
@@ -35,7 +35,7 @@ def sales_at_list_price_as_of(spark: SparkSession, source: str) -> DataFrame:
 
 def with_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each sale with its product's row of a current-state table, if it has one."""
-    joined = lookup(sales, products.selectExpr("*", "true AS found"), ["product_id"])
+    joined = lookup(sales, products.selectExpr("*", "true AS found"), ["product_id"], spread_by="sale_id")
     return joined.selectExpr(*SALE_COLUMNS, "found IS NOT NULL AS product_found", *PRODUCT_LOOKUP.spec.columns)
 
 
@@ -47,15 +47,14 @@ def stream_enrich_with_current_product(spark: SparkSession, source: str, target:
     workspace = Workspace(spark, target)
     enriched = workspace.append_table("enriched_sales", "Sales with their product as known on arrival.")
     needed = {"products_raw": PRODUCT_LOOKUP.log_columns, "sales_raw": ("sale_id", "product_id", "revenue")}
-    changes, sold = load_feeds(workspace, source, needed, into=enriched.name)
-    products = PRODUCT_LOOKUP.open(workspace, changes.stream())
-    enriched.create(with_product(sold.empty(), products.read()).schema)
+    feed = joint_feed(workspace, source, needed, into=enriched.name)
+    no_changes, no_sales = feed.empty()
+    products = PRODUCT_LOOKUP.open(workspace, no_changes)
+    enriched.create(with_product(no_sales, products.read()).schema)
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        products.apply(unbundle(rows, "change"), batch)
-        sales = unbundle(rows, "sale")
+    def apply(changes: DataFrame, sales: DataFrame, batch: Batch) -> None:
+        products.apply(changes, batch)
         enriched.append(with_product(sales, products.table.read(needed=sales.select("product_id"))), batch)
 
-    both = bundle(change=changes.stream(), sale=sold.stream())
-    Flow(workspace.progress(enriched.name), both, apply).follow(changes, sold)
+    Flow(workspace.progress(enriched.name), feed, apply).follow()
     return enriched.read()

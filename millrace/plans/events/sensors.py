@@ -59,15 +59,15 @@ def sensor_stream_cleanup(spark: SparkSession, source: str, target: str | None =
 def stream_hourly_sensor_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep hourly statistics per sensor and metric, counting each reading once however late or often it comes."""
     workspace = Workspace(spark, target)
-    unique = workspace.append_table("unique_readings", "The first delivery of each sensor reading.")
+    unique = workspace.append_table("unique_readings", "The first delivery of each sensor reading.", ["reading_id"])
     hourly = workspace.merge_table("hourly_metrics", "Gold: readings per sensor, metric and hour.", HOURLY)
     columns = ("reading_id", "sensor_id", "metric", "reading", "read_at")
     feed = load_feed(workspace, source, "sensor_readings", *columns, into=hourly.name)
-    hourly.create(hourly_figures(feed.empty()).schema)
+    hourly.create(hourly_figures(*feed.empty()).schema)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         hourly.upsert(hourly_figures(append_unseen(unique, ["reading_id"], rows, batch)), batch.number)
 
-    Flow(workspace.progress(hourly.name), feed.stream(), apply).follow(feed)
+    Flow(workspace.progress(hourly.name), feed, apply).follow()
     hours = hourly.settle().read().withColumn("mean_value", mean(F.col("total"), F.col("readings")))
     return reported(hours.drop("total"), "min_value", "max_value")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.retail import load_feed
 from millrace.sinks.workspace import Workspace
-from millrace.sources.loads import deliveries
 from millrace.streaming.appends import append_unseen
 from millrace.streaming.flow import Flow
 from millrace.streaming.ledger import RunLedger
@@ -18,10 +17,9 @@ def incremental_run_ledger(spark: SparkSession, source: str, target: str | None
     """Run a streaming table after every load, and once more idle, recording the new rows that each run took."""
     workspace = Workspace(spark, target)
     table = workspace.append_table("sales", "Every delivered sale.")
-    feed = load_feed(workspace, source, "sales_raw", into=table.name)
-    sales = feed.stream()
+    sales = load_feed(workspace, source, "sales_raw", into=table.name)
     ledger = RunLedger(workspace, table, amount="revenue")
-    for _ in deliveries(feed):
+    for _ in sales.deliveries():
         ledger.run(sales_flow=sales)
     ledger.run(sales_flow=sales)
     return ledger.log.read().selectExpr("run_no", "load_no", "appended_rows AS new_rows", "table_rows")
@@ -30,9 +28,8 @@ def incremental_run_ledger(spark: SparkSession, source: str, target: str | None
 def stream_dedupe_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each sale of an at-least-once stream once, as first delivered, however late a repeat comes."""
     workspace = Workspace(spark, target)
-    table = workspace.append_table("unique_sales", "Silver: the first delivery of each sale.")
-    feed = load_feed(workspace, source, "sales_raw", into=table.name)
-    sales = feed.stream()
+    table = workspace.append_table("unique_sales", "Silver: the first delivery of each sale.", sort_by=["sale_id"])
+    sales = load_feed(workspace, source, "sales_raw", into=table.name)
     table.create(sales.schema)
-    Flow(workspace.progress(table.name), sales, partial(append_unseen, table, ["sale_id"])).follow(feed)
+    Flow(workspace.progress(table.name), sales, partial(append_unseen, table, ["sale_id"])).follow()
     return table.read()

@@ -1,4 +1,5 @@
--- Each sale under its store's division, if that is a listed one.
-SELECT 'table_' || IF(division IN ('region_a', 'region_b', 'region_c'), division, 'unassigned') AS table_name,
-       sales_raw.*
-FROM sales_raw LEFT JOIN stores ON sales_raw.store_id = stores.store_id
+-- Each sale under its store's division, if that is in the list variable tables_list.
+SELECT 'table_' || coalesce(division, 'unassigned') AS table_name, sales_raw.*
+FROM sales_raw
+LEFT JOIN stores
+    ON stores.store_id = sales_raw.store_id AND list_contains(coalesce(getvariable('tables_list'), ['default']), division)

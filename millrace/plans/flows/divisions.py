@@ -16,8 +16,6 @@ from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.appends import append_flow, routing_flow
 from millrace.streaming.flow import run_together
 
-# The divisions that these jobs serve unless the run or the session names others.
-DIVISION_PRESETS = {TABLES_LIST: '["region_a", "region_b", "region_c"]'}
 TABLE_PREFIX = "table_"
 UNASSIGNED = "unassigned"
 COPY_FLOW = "division_copy"
@@ -40,7 +38,7 @@ def parameterized_division_tables(
     """Give every listed division a full streaming copy of the sales."""
     workspace = Workspace(spark, target)
     sales = stream_table(workspace.flow_session, source, "sales_raw")
-    tables = copy_per_name(workspace, sales, Settings(spark, settings, DIVISION_PRESETS))
+    tables = copy_per_name(workspace, sales, Settings(spark, settings))
     return _labelled({table.name: table.read() for table in tables} or {"": no_rows(spark, sales.schema)})
 
 
@@ -49,7 +47,7 @@ def division_routed_tables(
 ) -> DataFrame:
     """Give every listed division a table of its own stores' sales; all others go to ``table_unassigned``."""
     workspace = Workspace(spark, target)
-    names = Settings(spark, settings, DIVISION_PRESETS).names(TABLES_LIST)
+    names = Settings(spark, settings).names(TABLES_LIST)
     tables = [
         workspace.append_table(TABLE_PREFIX + name, f"Sales of the stores in division: {name}.")
         for name in dict.fromkeys([*names, UNASSIGNED])

@@ -1,4 +1,2 @@
--- A full copy of the sales for each of three divisions.
-SELECT 'table_region_a' AS table_name, * FROM sales_raw
-UNION ALL SELECT 'table_region_b', * FROM sales_raw
-UNION ALL SELECT 'table_region_c', * FROM sales_raw
+-- A full copy of the sales for each name in the list variable tables_list.
+SELECT 'table_' || unnest(coalesce(getvariable('tables_list'), ['default'])) AS table_name, * FROM sales_raw

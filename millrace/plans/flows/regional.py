@@ -30,6 +30,10 @@ def regional_sales(workspace: Workspace) -> AppendTable:
     return workspace.append_table("regional_sales", "All columns of the regions' sales, and the flow of each.")
 
 
+def total_sales(workspace: Workspace) -> AppendTable:
+    return workspace.append_table("total_sales", "The sales of all regions, as they were reported.")
+
+
 def regional_flow(workspace: Workspace, region: str, sales: DataFrame, table: AppendTable) -> Flow:
     """A region's own flow into a shared table."""
     return append_flow(workspace, FLOWS[region], sales, table, f"Sales from the {region}.")
@@ -45,7 +49,8 @@ def regional_append_flows(spark: SparkSession, source: str, target: str | None =
     workspace = Workspace(spark, target)
     streams = regional_streams(workspace, source)
     shared = [name for name in streams["north"].columns if name in streams["south"].columns]
-    table = workspace.append_table("total_sales", "The sales of all regions, as they were reported.")
+    table = total_sales(workspace)
+    table.require_only(*FLOWS.values())
     table.create(streams["north"].select(shared).schema)
     run_together(*(regional_flow(workspace, region, sales.select(shared), table) for region, sales in streams.items()))
     return table.read()
@@ -71,7 +76,7 @@ def append_flow_added_later(spark: SparkSession, source: str, target: str | None
     ledger = RunLedger(workspace, table, amount="revenue")
     north = load_feed(workspace, source, "sales_north", into=table.name)
     north.deliver(north.waiting()[:-1])
-    flows = {FLOWS["north"]: north.stream()}
+    flows = {FLOWS["north"]: north}
     ledger.run(**flows)
 
     north.deliver(north.waiting())

@@ -9,41 +9,55 @@ from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
 from millrace.functions.sql import quoted
-from millrace.operators.inference import Field
-from millrace.plans.landing.typed import land_web_log
+from millrace.operators.inference import OTHER_FIELDS, Field
+from millrace.operators.merging import Accumulate
+from millrace.plans.landing.typed import land_payloads
 from millrace.plans.retail import load_feed
 from millrace.sinks.inferred import InferredTable
 from millrace.sinks.workspace import Workspace
-from millrace.sources.loads import deliveries
 from millrace.streaming.appends import inferring_flow
 
 COLUMN_REPORT = "array<struct<column_name: string, first_load: int, filled_rows: bigint, null_rows: bigint>>"
 REFRESH_LOG_SCHEMA = (
     "load_no int, added_fields int, retyped_fields int, refresh_mode string, processed_rows bigint, view_rows bigint"
 )
+# A load that came in parts was refreshed in full if any part was: 'full' sorts before 'incremental'.
+PARTS_OF_A_LOAD = Accumulate(
+    [LOAD],
+    {"added_fields": "sum", "retyped_fields": "sum", "refresh_mode": "min", "processed_rows": "sum", "view_rows": "max"},
+)
 
 
-def ingest_inferred(workspace: Workspace, source: str) -> InferredTable:
-    """Bring ``web_documents`` up to date with the landed files, a batch per load."""
-    table = workspace.inferred_table("web_documents", "Bronze: a column for every field of the web log.")
-    feed = land_web_log(workspace, source, into=table.name)
-    inferring_flow(workspace, feed.stream(), "payload", table).follow(feed)
+def ingest_inferred(workspace: Workspace, source: str, log: str = "web_landing", name: str = "web_documents") -> InferredTable:
+    """Bring the table ``name`` up to date with the landed files of ``log``, a batch per load."""
+    table = workspace.inferred_table(name, f"Bronze: a column for every field of {log}.")
+    landing = land_payloads(workspace, source, log, into=name)
+    inferring_flow(workspace, landing.stream(), "payload", table).follow(landing)
     return table
 
 
 def landing_inferred_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn landed JSON objects into a fully typed table, with structs and arrays where the documents nest.
 
-    Integers widen to decimals and doubles as needed, and a field of mixed JSON types becomes text.
+    Integers widen to decimals, and to doubles where those hold them exactly. Any other mix of types becomes text.
     """
     return ingest_inferred(Workspace(spark, target), source).read()
 
 
+def shipment_inferred_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Type the carriers' notices, whose numbers outgrow their types and whose objects gain members, without loss."""
+    return ingest_inferred(Workspace(spark, target), source, "shipment_landing", "shipments").read()
+
+
 def landing_schema_evolution(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Let bronze gain a column for each new field, and report when each came and how many rows fill it."""
     table = ingest_inferred(Workspace(spark, target), source)
-    report = F.array(*map(_column_figures, table.fields().values())).cast(COLUMN_REPORT)
-    return table.read().agg(report.alias("report")).selectExpr("inline(report)")
+    rows, figures = table.read(), F.array(*map(_column_figures, table.fields().values())).cast(COLUMN_REPORT)
+    report = rows.agg(figures.alias("report")).selectExpr("inline(report)")
+    if OTHER_FIELDS not in rows.columns:
+        return report
+    others = rows.select(LOAD, F.explode(OTHER_FIELDS)).groupBy("key").agg(F.min(LOAD), F.count("*").alias("filled"))
+    return report.union(others.withColumn("null_rows", rows.count() - F.col("filled")))
 
 
 def refresh_mode_on_schema_change(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -52,11 +66,11 @@ def refresh_mode_on_schema_change(spark: SparkSession, source: str, target: str
     view = workspace.inferred_table("web_fields", "Every field of the web log, rebuilt when one changes type.")
     log = workspace.log("web_fields_refreshes", "How each load refreshed web_fields.", REFRESH_LOG_SCHEMA)
     feed = load_feed(workspace, source, "web_landing", "payload", into=view.name)
-    for load in deliveries(feed):
-        refresh = view.add(feed.read([load]), "payload", load, everything=lambda: feed.read(feed.arrived()))
+    for delivery in feed.deliveries():
+        refresh = view.add(*feed.read(delivery), "payload", delivery.number, lambda: feed.read(*feed.arrived())[0])
         outcome = {"refresh_mode": "full" if refresh.full else "incremental", "view_rows": refresh.table_rows}
-        log.record(f"load-{load}", [{LOAD: load, **asdict(refresh), **outcome}])
-    return log.read()
+        log.record(f"delivery-{delivery.number}", [{LOAD: delivery.load, **asdict(refresh), **outcome}])
+    return PARTS_OF_A_LOAD.merge(log.read())
 
 
 def _column_figures(field: Field) -> Column:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from millrace.columns import LOAD
 from millrace.functions.json import DOCUMENT, has_value, with_json_fields
 from millrace.sinks.workspace import Workspace
-from millrace.sources.landing import land_lines
-from millrace.sources.loads import LoadFeed
+from millrace.sources.landing import LandingFolder
 from millrace.sources.tables import read_table
 from millrace.streaming.appends import append_flow, routing_flow
 
@@ -24,10 +23,10 @@ EVENT_FIELDS = {
 }
 
 
-def land_web_log(workspace: Workspace, source: str, into: str) -> LoadFeed:
-    """The web log as files of JSON lines, arriving load by load for the table ``into``."""
-    log = read_table(workspace.flow_session, source, "web_landing")
-    return land_lines(log, "payload", workspace.landing(into, "web_log"))
+def land_payloads(workspace: Workspace, source: str, name: str, into: str) -> LandingFolder:
+    """The payloads of a source table as files of JSON lines, landing load by load for the table ``into``."""
+    log = read_table(workspace.flow_session, source, name)
+    return LandingFolder(log, "payload", workspace.inventory(into, f"{name}_lines"))
 
 
 def typed_events(lines: DataFrame) -> DataFrame:
@@ -50,10 +49,10 @@ def landing_json_ingest(spark: SparkSession, source: str, target: str | None = N
     """Append each landed file once to a typed bronze table, keeping unreadable lines in ``corrupt_line``."""
     workspace = Workspace(spark, target)
     bronze = workspace.append_table("web_events", "Bronze: every line of the web log, typed.")
-    feed = land_web_log(workspace, source, into=bronze.name)
+    landing = land_payloads(workspace, source, "web_landing", into=bronze.name)
     corrupt_line = F.when(F.isnull(DOCUMENT), F.col("payload")).alias("corrupt_line")
-    events = typed_events(feed.stream()).select(LOAD, *EVENT_FIELDS, corrupt_line)
-    append_flow(workspace, "landed_files", events, bronze, "Reads newly landed files.").follow(feed)
+    events = typed_events(landing.stream()).select(LOAD, *EVENT_FIELDS, corrupt_line)
+    append_flow(workspace, "landed_files", events, bronze, "Reads newly landed files.").follow(landing)
     return bronze.read()
 
 
@@ -65,15 +64,15 @@ def landing_bad_line_quarantine(spark: SparkSession, source: str, target: str |
     workspace = Workspace(spark, target)
     bronze = workspace.append_table("valid_web_events", "Bronze: the sound lines of the web log.")
     quarantine = workspace.append_table("quarantined_web_lines", "Web log lines that need repair, as landed.")
-    feed = land_web_log(workspace, source, into="web_line_triage")
+    landing = land_payloads(workspace, source, "web_landing", into="web_line_triage")
     is_sound = F.isnull("reason")
     judged = (
-        typed_events(feed.stream())
+        typed_events(landing.stream())
         .select(LOAD, *EVENT_FIELDS, "payload", rejection_reason().alias("reason"))
         .withColumn("payload", F.when(~is_sound, F.col("payload")))
         .withColumn("table_name", F.when(is_sound, bronze.name).otherwise(quarantine.name))
     )
     bronze.create(judged.select(LOAD, *EVENT_FIELDS).schema)
     quarantine.create(judged.select(LOAD, "payload", "reason").schema)
-    routing_flow(workspace, "web_line_triage", judged, "table_name", [bronze, quarantine]).follow(feed)
+    routing_flow(workspace, "web_line_triage", judged, "table_name", [bronze, quarantine]).follow(landing)
     return quarantine.read()

@@ -14,13 +14,13 @@ from millrace.operators.joins import line_up
 from millrace.operators.merging import KeepNewest
 from millrace.plans.medallion.batch import daily_revenue, with_markup
 from millrace.plans.retail import LOADS_PER_BATCH, load_feed, marked_up_total, markup_rate, reported, with_parsed_date
+from millrace.sinks.merge import MergeTable
 from millrace.sinks.table import Batch
 from millrace.sinks.view import temporary_view
 from millrace.sinks.workspace import Workspace
-from millrace.sources.loads import deliveries
-from millrace.sources.tables import is_single_file, stream_table
+from millrace.sources.tables import stream_table
 from millrace.streaming.appends import append_flow
-from millrace.streaming.flow import Flow
+from millrace.streaming.flow import Flow, Source
 from millrace.streaming.totals import RunningTotals
 
 SILVER = "enr_sales_stream"
@@ -32,17 +32,19 @@ IN_PLACE, BY_LOAD = "source_files", "landed_loads"
 class SilverStream:
     """Sales pass through the unstored view ``src_sales_view`` and the markup into ``enr_sales_stream``."""
 
-    def __init__(self, workspace: Workspace, sales: DataFrame, rate: str, flow: str = BY_LOAD):
-        marked_up = with_markup(temporary_view("src_sales_view", with_parsed_date(sales)), rate)
+    def __init__(self, workspace: Workspace, sales: Source, rate: str, flow: str = BY_LOAD):
+        def refine(rows: DataFrame) -> DataFrame:
+            return with_markup(temporary_view("src_sales_view", with_parsed_date(rows), "Bronze: dated sales."), rate)
+
         self.table = workspace.append_table(SILVER, "Silver: each streamed sale once, marked up.")
         self.table.require_only(flow)
-        self.flow = append_flow(workspace, flow, marked_up, self.table, "Marks up the parsed sales.")
+        self.flow = append_flow(workspace, flow, sales.transform(refine), self.table, "Marks up the parsed sales.")
 
 
 class StreamingLayers:
     """Two hops with separate progress: the stored silver table is itself the stream behind the daily totals."""
 
-    def __init__(self, workspace: Workspace, sales: DataFrame, rate: str, flow: str = BY_LOAD):
+    def __init__(self, workspace: Workspace, sales: Source, rate: str, flow: str = BY_LOAD):
         self.silver = SilverStream(workspace, sales, rate, flow)
         self.gold = RunningTotals(
             workspace,
@@ -60,6 +62,17 @@ class StreamingLayers:
         self.gold.flow.run()
 
 
+def update_streaming_layers(
+    workspace: Workspace, source: str, rate: str, loads_at_once: int = 1, loads: slice = slice(None)
+) -> MergeTable:
+    """Carry those waiting ``loads`` of sales through both hops, and return the gold table."""
+    feed = load_feed(workspace, source, "sales_raw", into=SILVER)
+    layers = StreamingLayers(workspace, feed, rate)
+    for _ in feed.deliveries(loads_at_once, feed.waiting()[loads]):
+        layers.run()
+    return layers.gold.table
+
+
 def stream_silver_sales(
     spark: SparkSession, source: str, target: str | None = None, settings: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -76,18 +89,10 @@ def stream_medallion_daily_revenue(
 ) -> DataFrame:
     """Keep revenue per day current from the sales stream. It equals the batch result however sales arrive.
 
-    A folder of sales is read in place, file by file. A single file can only be followed by its load numbers.
+    A backlog is worked off a few loads at a time, and the totals are updated after each such batch.
     """
-    workspace, rate = Workspace(spark, target), markup_rate(spark, settings)
-    if is_single_file(spark, source, "sales_raw"):
-        feed = load_feed(workspace, source, "sales_raw", into=SILVER)
-        layers = StreamingLayers(workspace, feed.stream(), rate)
-        for _ in deliveries(feed, loads_at_once=LOADS_PER_BATCH):
-            layers.run()
-    else:
-        layers = StreamingLayers(workspace, stream_table(workspace.flow_session, source, "sales_raw"), rate, IN_PLACE)
-        layers.run()
-    return reported(layers.gold.table.read(), "total_revenue")
+    gold = update_streaming_layers(Workspace(spark, target), source, markup_rate(spark, settings), LOADS_PER_BATCH)
+    return reported(gold.read(), "total_revenue")
 
 
 class PlannedCrash(RuntimeError):
@@ -101,7 +106,7 @@ def silver_sales_crash_restart(spark: SparkSession, source: str, target: str | N
     """
     workspace, rate = Workspace(spark, target), markup_rate(spark)
     feed = load_feed(workspace, source, "sales_raw", into=SILVER)
-    silver = SilverStream(workspace, feed.stream(), rate)
+    silver = SilverStream(workspace, feed, rate)
 
     def store_then_crash(rows: DataFrame, batch: Batch) -> None:
         silver.table.append(rows, batch)
@@ -109,7 +114,7 @@ def silver_sales_crash_restart(spark: SparkSession, source: str, target: str | N
             raise PlannedCrash(f"stopped after writing batch {batch.number}")
 
     with suppress(PlannedCrash):
-        replace(silver.flow, sink=store_then_crash).follow(feed)
+        replace(silver.flow, sink=store_then_crash).follow()
     silver.flow.run()
     return reported(silver.table.read(), "revenue")
 
@@ -126,12 +131,12 @@ def full_refresh_streaming_tables(
     loads = feed.waiting()
     for rate, delivery in ((markup_rate(spark), loads[:-1]), (new_rate, loads[-1:])):
         feed.deliver(delivery)
-        layers = StreamingLayers(workspace, feed.stream(), rate)
+        layers = StreamingLayers(workspace, feed, rate)
         layers.run()
     before = layers.gold.table.read().withColumnRenamed("total_revenue", "revenue_before")
 
     with workspace.full_refresh() as fresh:
-        layers = StreamingLayers(fresh, feed.stream(), new_rate)
+        layers = StreamingLayers(fresh, feed, new_rate)
         layers.run()
     after = layers.gold.table.read().withColumnRenamed("total_revenue", "revenue_after")
     counted = layers.silver.table.read().groupBy("date").agg(F.count("*").alias("silver_rows"))
@@ -167,11 +172,11 @@ def daily_revenue_restatements(spark: SparkSession, source: str, target: str | N
     workspace, rate = Workspace(spark, target), markup_rate(spark)
     log = workspace.merge_table("daily_restatements", "Daily totals and each load's effect.", KeepNewest(["date"]))
     feed = load_feed(workspace, source, "sales_raw", "date", "revenue", into=log.name)
-    nothing = daily_additions(feed.empty(), rate)
+    nothing = daily_additions(*feed.empty(), rate)
     log.create(restatements(nothing, nothing).schema)
 
     def restate(sales: DataFrame, batch: Batch) -> None:
         log.upsert(restatements(daily_additions(sales, rate), log.read()), batch.number)
 
-    Flow(workspace.progress(log.name), feed.stream(), restate).follow(feed)
+    Flow(workspace.progress(log.name), feed, restate).follow()
     return reported(log.changes().select(log.schema().names), "previous_revenue", "total_revenue")

@@ -29,15 +29,19 @@ class CheckedCopy:
     def __init__(self, workspace: Workspace, source: str, original: str, name: str):
         self._progress = workspace.progress(name)
         self._feed = load_feed(workspace, source, original, into=name)
-        self._stream = self._feed.stream()
         self._gate = QualityGate(workspace)
         self.table = workspace.append_table(name, f"The rows of {original} that this table's rules keep.")
-        self.table.create(self._stream.schema)
+        self.table.create(self._feed.schema)
 
     def run(self, rules: Sequence[Rule]) -> DataFrame:
-        """Continue from the stored progress, under any rules, and return the log rows of all stored batches."""
-        Flow(self._progress, self._stream, self._gate.appender(self.table, rules)).follow(self._feed)
-        return self._gate.log.read().where((F.col("dataset") == self.table.name) & (F.col("outcome") == PUBLISHED))
+        """Continue from the stored progress, under any rules, and return the log of all stored batches.
+
+        It has a row per load and rule, in which the batches of a load that came in parts are added up.
+        """
+        Flow(self._progress, self._feed, self._gate.appender(self.table, rules)).follow()
+        log = self._gate.log.read().where((F.col("dataset") == self.table.name) & (F.col("outcome") == PUBLISHED))
+        counts = (F.sum(name).alias(name) for name in ("passed", "failed", "written_rows"))
+        return log.groupBy("dataset", LOAD, "rule_name").agg(F.max_by("policy", "batch_id").alias("policy"), *counts)
 
     def rows_per_load(self, column: str) -> DataFrame:
         """How many rows of each load the table holds now."""
@@ -64,8 +68,7 @@ def quality_violation_log(spark: SparkSession, source: str, target: str | None =
         lambda: CheckedCopy(workspace, source, "sales_raw", "sales_raw").run(SALE_STREAM_RULES),
         lambda: CheckedCopy(workspace, source, "products_raw", "products_raw").run(PRODUCT_STREAM_RULES),
     )
-    log = of_sales.union(of_products)
-    return log.select("dataset", LOAD, "rule_name", "policy", "passed", "failed", "written_rows")
+    return of_sales.union(of_products)
 
 
 def stream_fail_and_resume(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -88,4 +91,5 @@ def stream_fail_and_resume(spark: SparkSession, source: str, target: str | None
 def _with_failures(copy: CheckedCopy, rule: Rule, column: str) -> DataFrame:
     """Run ``copy`` under one rule, and give each stored row the failures logged for its load."""
     failures = copy.run([rule]).select(LOAD, F.col("failed").alias(column))
-    return lookup(copy.table.read(), failures, [LOAD])
+    # There is one row per load, which is as few as the deliveries that this run has just listed.
+    return lookup(copy.table.read(), F.broadcast(failures), [LOAD])

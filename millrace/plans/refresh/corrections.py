@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,25 @@ from millrace.columns import DELETED, LOAD
 from millrace.functions.money import marked_up
 from millrace.functions.sql import named
 from millrace.operators.changes import NEWEST
+from millrace.operators.joins import new_and_earlier
 from millrace.operators.lookup import lookup, narrowed_to
 from millrace.operators.merging import Accumulate, Retract
-from millrace.plans.retail import CORRECTIONS, load_feeds, markup_rate, reported, with_parsed_date
+from millrace.plans.retail import CORRECTIONS, joint_feed, markup_rate, reported, with_parsed_date
+from millrace.session import side_by_side
+from millrace.sinks.merge import MergeTable
+from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
-from millrace.sources.loads import deliveries
+from millrace.sources.loads import Delivery
 
 # The state of a sale: as delivered, and, as an aggregate over its corrections, as the newest one leaves it.
 DELIVERED = "struct(false AS cancelled, date, revenue)"
 CORRECTED = f"max_by(struct({DELETED} AS cancelled, date, revenue), {NEWEST})"
 
 SALES_PER_AMOUNT = Accumulate(["date", "revenue"], {"sale_rows": "sum"})
+DAY_FIGURES = Accumulate(
+    ["date"],
+    {"sale_rows": "sum", "priced_rows": "sum", "total_revenue": "sum", "max_revenue": "max", "max_lost": "max"},
+)
 
 
 def with_corrections(sales: DataFrame, log: DataFrame) -> DataFrame:
@@ -33,41 +42,55 @@ def with_corrections(sales: DataFrame, log: DataFrame) -> DataFrame:
 
 
 class CorrectedSales:
-    """Sales and their corrections arriving together, seen as the state changes that each load causes."""
+    """Sales and their corrections arriving together, seen as the state changes that each delivery causes.
+
+    The few columns that a later delivery may need of both are kept in the order of ``sale_id``, so that it reads
+    only the pages near the sales that it names.
+    """
 
     def __init__(self, workspace: Workspace, source: str, *columns: str, into: str):
         needed = {"sales_raw": ("sale_id", "date", "revenue", *columns), "sale_corrections": ()}
-        self._sales, self._corrections = load_feeds(workspace, source, needed, into)
-        self._columns = ("sale_id", LOAD, *columns)
+        self.feed = joint_feed(workspace, source, needed, into)
+        self._flow, self._columns = into, ("sale_id", LOAD, *columns)
+        self._sales, self._corrections = (
+            workspace.append_table(f"{into}_{name}", f"What {into} looks up in {name}.", ["sale_id"]).create(rows.schema)
+            for name, rows in zip(needed, self.feed.empty())
+        )
+
+    def apply(self, delivery: Delivery, table: MergeTable, edits: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert the ``edits`` that follow from a delivery's effect, and remember its rows for later ones."""
+        sales, corrections = self.feed.read(delivery)
+        batch = Batch(self._flow, delivery.number)
+        side_by_side(
+            self.feed.spark,
+            lambda: table.upsert(edits(self._effect(sales, corrections, batch)), batch.number),
+            lambda: self._sales.append(sales, batch),
+            lambda: self._corrections.append(corrections.where("sale_id IS NOT NULL"), batch),
+        )
 
-    def loads(self) -> Iterator[int]:
-        """Let the waiting loads arrive, one at a time."""
-        return deliveries(self._sales, self._corrections)
+    def no_effect(self) -> DataFrame:
+        """No rows, but the columns of an effect."""
+        return self._sales.read([]).selectExpr(*self._columns, f"{DELIVERED} AS before", f"{DELIVERED} AS after")
 
-    def effect_of(self, load: int) -> DataFrame:
-        """The sales rows that a load adds or alters, with their state ``before`` (null if new) and ``after``.
+    def _effect(self, new_sales: DataFrame, new_corrections: DataFrame, batch: Batch) -> DataFrame:
+        """The sales rows that a batch adds or alters, with their state ``before`` (null if new) and ``after``.
 
-        Of earlier loads, only the sales that this load corrects matter, and the corrections of sales it names.
+        Of earlier batches, only the sales that this one corrects matter, and the corrections of sales it names.
         """
-        new_sales, new_corrections = self._sales.read([load]), self._corrections.read([load])
         corrected_ids = new_corrections.select("sale_id")
         named_ids = corrected_ids.union(new_sales.select("sale_id"))
-        sales = narrowed_to(self._sales.read_before(load), corrected_ids).union(new_sales)
-        corrections = narrowed_to(self._corrections.read_before(load), named_ids).union(new_corrections)
+        sales = new_and_earlier(new_sales, narrowed_to(self._sales.read_before(batch), corrected_ids))
+        log = new_and_earlier(new_corrections, narrowed_to(self._corrections.read_before(batch), named_ids))
 
-        states = {"previous": f"{CORRECTED} FILTER (WHERE {LOAD} < {load})", "standing": CORRECTED}
-        standing = CORRECTIONS.accepted(corrections).groupBy("sale_id").agg(*named(states))
-        affected = lookup(sales, standing, ["sale_id"]).where(f"{LOAD} = {load} OR NOT previous <=> standing")
+        states = {"previous": f"{CORRECTED} FILTER (WHERE NOT is_new)", "standing": CORRECTED}
+        standing = CORRECTIONS.accepted(log).groupBy("sale_id").agg(*named(states))
+        affected = lookup(sales, standing, ["sale_id"]).where("is_new OR NOT previous <=> standing")
         return affected.selectExpr(
             *self._columns,
-            f"IF({LOAD} = {load}, NULL, coalesce(previous, {DELIVERED})) AS before",
+            f"IF(is_new, NULL, coalesce(previous, {DELIVERED})) AS before",
             f"coalesce(standing, {DELIVERED}) AS after",
         )
 
-    def no_effect(self) -> DataFrame:
-        """No rows, but the columns of an effect."""
-        return self._sales.empty().selectExpr(*self._columns, f"{DELIVERED} AS before", f"{DELIVERED} AS after")
-
 
 def view_edits(effect: DataFrame, min_amount: int) -> DataFrame:
     """A delete marker for each row that was in the view of large sales, and the new form of each that now is."""
@@ -87,8 +110,8 @@ def refresh_filtered_view(
     view = workspace.merge_table("large_sales", f"Sales of at least {min_amount}, as corrected.", Retract(["sale_id"]))
     sales = CorrectedSales(workspace, source, "store_id", into=view.name)
     view.create(view_edits(sales.no_effect(), min_amount).schema)
-    for load in sales.loads():
-        view.upsert(view_edits(sales.effect_of(load), min_amount), load)
+    for delivery in sales.feed.deliveries():
+        sales.apply(delivery, view, partial(view_edits, min_amount=min_amount))
     return view.settle().read()
 
 
@@ -98,33 +121,48 @@ def signed_counts(effect: DataFrame) -> DataFrame:
     return SALES_PER_AMOUNT.merge(with_parsed_date(states.select("state.date", "state.revenue", "sale_rows")))
 
 
-def corrected_days(counts: DataFrame, rate: str) -> DataFrame:
-    """The number, total and highest amount of each day's sales, from their counts per amount."""
-    total = F.expr("CAST(sum(revenue * CAST(sale_rows AS DECIMAL(15))) AS DECIMAL(28, 2))")
-    return (
-        counts.where("sale_rows > 0")
-        .groupBy("date")
-        .agg(
-            F.sum("sale_rows").alias("sale_rows"),
-            marked_up(total, rate).alias("total_revenue"),
-            marked_up(F.max("revenue"), rate).alias("max_revenue"),
-        )
+def day_figures(counts: DataFrame, rate: str) -> DataFrame:
+    """Signed counts per day and amount as what they add to the day, and the highest amount that they take away."""
+    total = F.expr("CAST(revenue * CAST(sale_rows AS DECIMAL(15)) AS DECIMAL(28, 2))")
+    return counts.select(
+        "date",
+        "sale_rows",
+        F.expr("IF(revenue IS NULL, 0, sale_rows) AS priced_rows"),
+        marked_up(total, rate).alias("total_revenue"),
+        marked_up(F.expr("IF(sale_rows > 0, revenue, NULL)"), rate).alias("max_revenue"),
+        marked_up(F.expr("IF(sale_rows < 0, revenue, NULL)"), rate).alias("max_lost"),
     )
 
 
+def corrected_days(days: DataFrame, counts: MergeTable, number: int, rate: str) -> DataFrame:
+    """The stored ``days`` after batch ``number`` of ``counts``.
+
+    Only a day that lost a sale at its highest amount goes back to its earlier counts for a new maximum.
+    """
+    changes = day_figures(counts.changes(number), rate)
+    days = DAY_FIGURES.merge(changes.unionByName(days, allowMissingColumns=True)).where("sale_rows > 0")
+    lost = [day for (day,) in days.where("max_lost = max_revenue").select("date").collect()]
+    stored = counts.stored(through=number).where(F.col("date").isin(lost) | (F.isnull("date") & F.lit(None in lost)))
+    remaining = day_figures(SALES_PER_AMOUNT.merge(stored), rate).select("date", "max_revenue")
+    doubtful = days.withColumn("max_revenue", F.nullif("max_revenue", "max_lost"))
+    mended = DAY_FIGURES.merge(doubtful.unionByName(remaining, allowMissingColumns=True)) if lost else days
+    return mended.withColumn("total_revenue", F.expr("IF(priced_rows > 0, total_revenue, NULL)")).drop("max_lost")
+
+
 def refresh_after_corrections(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep daily revenue right when past sales change their amount or day, or are cancelled.
 
-    A sum can be corrected by subtraction, but a maximum cannot. So what is kept between loads is the number of
-    sales per day and amount: a correction takes one from the old pair and adds one to the new.
+    A correction takes a sale from its old day and amount and adds it to the new. That mends counts and sums, but
+    not a maximum, so the number of sales per day and amount is kept too, for the days that lose theirs.
     """
     workspace, rate = Workspace(spark, target), markup_rate(spark)
-    counts = workspace.merge_table("daily_amounts", "Corrected sales counted per day and amount.", SALES_PER_AMOUNT)
+    counts = workspace.merge_table("daily_amounts", "Corrected sales per day and amount.", SALES_PER_AMOUNT, ["date"])
     view = workspace.view("corrected_daily", "Marked-up revenue per day, as corrected.")
     sales = CorrectedSales(workspace, source, into=counts.name)
     counts.create(signed_counts(sales.no_effect()).schema)
-    view.create(corrected_days(counts.read(), rate).schema)
-    for load in sales.loads():
-        counts.upsert(signed_counts(sales.effect_of(load)), load)
-        view.publish(corrected_days(counts.read(), rate), version=load)
-    return reported(view.read(), "total_revenue", "max_revenue")
+    view.create(day_figures(counts.read(), rate).drop("max_lost").schema)
+    for delivery in sales.feed.deliveries():
+        sales.apply(delivery, counts, signed_counts)
+        if delivery.number not in view.versions:
+            view.publish(corrected_days(view.read(), counts, delivery.number, rate), delivery.number)
+    return reported(view.read().drop("priced_rows"), "total_revenue", "max_revenue")

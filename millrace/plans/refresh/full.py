@@ -15,7 +15,6 @@ from millrace.sources.loads import newest_load
 from millrace.sources.tables import read_table
 
 MEDIAN_DAYS = 7
-MAX_BAND_EDGES = 4096
 
 
 def store_trends(sales: DataFrame, rate: str) -> DataFrame:
@@ -53,12 +52,10 @@ def top_products_per_day(spark: SparkSession, source: str, target: str | None =
 def band_floor(revenue: Column, promotions: DataFrame) -> Column:
     """An amount that every promotion's band treats like ``revenue``: the highest band edge up to it.
 
-    Sales then add up to a few rows per day. With too many edges to search, every amount stands for itself.
+    Sales then add up to a few rows per day. The promotions are a fixed list, and so are their edges.
     """
     bounds = promotions.selectExpr("explode(array(min_revenue, max_revenue))").dropna().distinct()
-    edges = sorted(row[0] for row in bounds.take(MAX_BAND_EDGES + 1))
-    if len(edges) > MAX_BAND_EDGES:
-        return revenue
+    edges = sorted(row[0] for row in bounds.collect())
     below_all = min(edges, default=0) - 1
     return constant_array([below_all, *edges], "decimal(20,2)")[count_at_most(revenue, edges, "decimal(18,2)")]
 

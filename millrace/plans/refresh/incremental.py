@@ -13,15 +13,14 @@ from millrace.operators.merging import Accumulate
 from millrace.plans.retail import (
     PRODUCT_LOG_COLUMNS,
     PRODUCTS,
+    joint_feed,
     load_feed,
-    load_feeds,
     marked_up_total,
     markup_rate,
     reported,
     with_parsed_date,
 )
 from millrace.sinks.workspace import Workspace
-from millrace.sources.loads import deliveries
 
 # Each stored figure of a store's day: how a load's sales give it, and how two of them combine.
 STORE_DAY_FIGURES = {
@@ -57,9 +56,9 @@ def incremental_refresh_store_daily(spark: SparkSession, source: str, target: st
     workspace, rate = Workspace(spark, target), markup_rate(spark)
     view = workspace.merge_table("store_daily", "Marked-up sales per store and day.", STORE_DAYS)
     feed = load_feed(workspace, source, "sales_raw", "store_id", "date", "revenue", into=view.name)
-    view.create(store_days(feed.empty(), rate).schema)
-    for load in deliveries(feed):
-        view.upsert(store_days(feed.read([load]), rate), load)
+    view.create(store_days(*feed.empty(), rate).schema)
+    for delivery in feed.deliveries():
+        view.upsert(store_days(*feed.read(delivery), rate), delivery.number)
     average = mean(F.col("total_revenue"), F.col("priced_rows")).alias("average_revenue")
     summary = view.settle().read().select(*STORE_DAYS.keys, "sale_rows", *STORE_DAY_AMOUNTS, average, "refreshed_load")
     return reported(summary, *STORE_DAY_AMOUNTS)
@@ -82,17 +81,23 @@ def refresh_after_dimension_change(spark: SparkSession, source: str, target: str
     """Publish revenue per category after each load, past sales following their product to a new category.
 
     What is kept between loads is each product's sales so far and its newest category. Both sides update that
-    one row, so a product that moves takes its total along and no earlier sale is read again.
+    one row, so a product that moves takes its total along and no earlier sale is read again. Of a load that came
+    in parts, the version after the last part is returned.
     """
     workspace, rate = Workspace(spark, target), markup_rate(spark)
     products = workspace.merge_table("product_totals", "Each product's sales so far and its category.", PRODUCT_TOTALS)
     view = workspace.view("category_revenue", "Revenue per category, a version for each load.")
     needed = {"sales_raw": ("product_id", "revenue"), "products_raw": (*PRODUCT_LOG_COLUMNS, "category")}
-    sales, changes = load_feeds(workspace, source, needed, into=products.name)
-    products.create(product_totals(sales.empty(), changes.empty()).schema)
-    view.create(category_revenue(products.read(), rate).schema)
-    for load in deliveries(sales, changes):
-        products.upsert(product_totals(sales.read([load]), changes.read([load])), load)
-        view.publish(category_revenue(products.read(), rate), version=load)
-    versions = view.read_versions(LOAD).select(F.col(LOAD).cast("int"), "category", "sale_rows", "total_revenue")
-    return reported(versions, "total_revenue")
+    feed = joint_feed(workspace, source, needed, into=products.name)
+    products.create(product_totals(*feed.empty()).schema)
+
+    def version(load: int) -> DataFrame:
+        return category_revenue(products.read(), rate).select(F.lit(load).alias(LOAD), "*")
+
+    view.create(version(0).schema)
+    for delivery in feed.deliveries():
+        products.upsert(product_totals(*feed.read(delivery)), delivery.number)
+        view.publish(version(delivery.load), delivery.number)
+    last_of_load = {delivery.load: delivery.number for delivery in feed.arrived()}
+    versions = view.read_versions("version").where(F.col("version").isin(list(last_of_load.values())))
+    return reported(versions.drop("version"), "total_revenue")

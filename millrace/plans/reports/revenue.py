@@ -58,7 +58,7 @@ def gold_revenue_by_dimensions(spark: SparkSession, source: str, target: str | N
     categories = current_rows(read_table(spark, source, "products_raw"), PRODUCTS.keeping("category"))
     cells = (
         read_table(spark, source, "sales_raw")
-        .transform(lookup, segments, ["customer_id"])
+        .transform(lookup, segments, ["customer_id"], spread_by="sale_id")
         .transform(lookup, divisions, ["store_id"])
         .groupBy("division", "segment", "product_id")
         .agg(F.count("*").alias("sale_rows"), F.sum("revenue").alias("revenue"))

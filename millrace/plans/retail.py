@@ -17,7 +17,7 @@ from millrace.operators.ranking import first_row_per_key
 from millrace.session import side_by_side
 from millrace.settings import MARKUP_RATE, Settings
 from millrace.sinks.workspace import Workspace
-from millrace.sources.loads import LoadFeed
+from millrace.sources.loads import LoadedTable, LoadFeed
 from millrace.sources.tables import read_table
 
 # The tables that report sales, most trusted first.
@@ -30,6 +30,7 @@ IS_DELETE = "op = 'DELETE'"
 # In the plain specs ``op`` is a column like any other; in the others a DELETE removes its key.
 PRODUCTS = ChangeSpec(["product_id"], "updated_at", ARRIVAL)
 CUSTOMERS = ChangeSpec(["customer_id"], "version_no", ARRIVAL)
+VENDORS = ChangeSpec(["vendor_id"], "updated_at", ARRIVAL)
 LIVE_PRODUCTS = replace(PRODUCTS, delete_when=IS_DELETE)
 LIVE_CUSTOMERS = replace(CUSTOMERS, delete_when=IS_DELETE)
 LIVE_STOCK = ChangeSpec(["store_id", "product_id"], "updated_at", ARRIVAL, delete_when=IS_DELETE)
@@ -47,14 +48,21 @@ LOADS_PER_BATCH = 3
 
 def load_feed(workspace: Workspace, source: str, name: str, *columns: str, into: str) -> LoadFeed:
     """A source table, or only some of its columns, arriving load by load for the table or flow ``into``."""
-    rows = read_table(workspace.flow_session, source, name)
-    return LoadFeed(rows.select(LOAD, *columns) if columns else rows, workspace.landing(into, name))
+    return joint_feed(workspace, source, {name: columns}, into)
 
 
-def load_feeds(workspace: Workspace, source: str, columns: Mapping[str, Sequence[str]], into: str) -> list[LoadFeed]:
-    """A feed for each source table in ``columns``, all prepared at the same time."""
-    feeds = (partial(load_feed, workspace, source, name, *wanted, into=into) for name, wanted in columns.items())
-    return side_by_side(workspace.flow_session, *feeds)
+def joint_feed(
+    workspace: Workspace, source: str, columns: Mapping[str, Sequence[str]], into: str, may_copy: bool = True
+) -> LoadFeed:
+    """The source tables in ``columns``, arriving in step. Their new files are looked for at the same time."""
+    session = workspace.flow_session
+
+    def loaded(name: str, wanted: Sequence[str]) -> LoadedTable:
+        table = read_table(session, source, name)
+        return LoadedTable(table, workspace.inventory(into, name), wanted and (LOAD, *wanted), may_copy)
+
+    tables = side_by_side(session, *(partial(loaded, *each) for each in columns.items()))
+    return LoadFeed(workspace.deliveries(into), *tables)
 
 
 def all_sales_feeds(spark: SparkSession, source: str) -> DataFrame:

@@ -16,9 +16,8 @@ MARKUP_RATE = "markup_rate"
 MAX_BATCH_BYTES = "spark.millrace.maxBatchBytes"
 # Input up to this size, as stored, is not searched for hot keys.
 UNSLICED_MAX_BYTES = "spark.millrace.unslicedMaxBytes"
-# A table of this size, and this many times that of a batch, is narrowed to the batch's keys before they are joined.
+# A larger table is narrowed to a batch's keys or times before they are joined.
 KEY_FILTER_MIN_BYTES = "spark.millrace.keyFilterMinBytes"
-KEY_FILTER_MIN_RATIO = "spark.millrace.keyFilterMinRatio"
 
 # What a run uses when nobody sets the parameter.
 DEFAULTS = {
@@ -26,24 +25,22 @@ DEFAULTS = {
     MARKUP_RATE: "1.05",
     MAX_BATCH_BYTES: str(256 << 30),
     UNSLICED_MAX_BYTES: str(2 << 20),
-    KEY_FILTER_MIN_BYTES: str(64 << 20),
-    KEY_FILTER_MIN_RATIO: "4",
+    KEY_FILTER_MIN_BYTES: str(8 << 20),
 }
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Looks a parameter up in the run's own values, the session, the job's presets and the defaults, in turn."""
+    """Looks a parameter up in the run's own values, the session and the defaults, in turn."""
 
     spark: SparkSession
     given: Mapping[str, str] | None = None
-    presets: Mapping[str, str] | None = None
 
     def text(self, key: str) -> str:
         """A parameter as it was given."""
         if self.given and key in self.given:
             return self.given[key]
-        return self.spark.conf.get(key, {**DEFAULTS, **(self.presets or {})}[key])
+        return self.spark.conf.get(key, DEFAULTS[key])
 
     def number(self, key: str) -> int:
         """A parameter that is a whole number."""

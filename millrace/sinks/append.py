@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.folder import Folder
 from millrace.session import no_rows
-from millrace.sinks.table import Batch, Parts, Table, write_parquet
+from millrace.sinks.table import Batch, Parts, Table, files_query, write_parquet
 from millrace.sources.tables import bounded_file_stream
 
 FLOW = "_flow"
@@ -19,23 +19,28 @@ class AppendTable(Table):
     """Each batch is the folder ``rows/_flow=<name>/_batch=<number>``.
 
     Flows never share a path, so they cannot conflict, and a replayed batch finds its folder and is skipped.
-    A batch with new columns adds them to the table; rows stored before read null there.
+    A batch with new columns adds them to the table; rows stored before read null there. A table that batches look
+    things up in has its files in the order of ``sort_by``.
     """
 
     kind = "streaming table"
 
+    def __init__(self, folder: Folder, comment: str = "", sort_by: Sequence[str] = ()):
+        super().__init__(folder, comment)
+        self._sort_by = sort_by
+
     def flows(self) -> list[str]:
         """The names of the flows that have written to the table."""
         return [name.removeprefix(f"{FLOW}=") for name in (self.folder / "rows").names()]
 
-    def require_only(self, flow: str) -> None:
+    def require_only(self, *flows: str) -> None:
         """Refuse a table that another flow has filled, where both carry the same rows and would double them."""
-        if others := [name for name in self.flows() if name != flow]:
+        if others := [name for name in self.flows() if name not in flows]:
             raise ValueError(f"{self.name} is already filled by another job's flow, {others[0]}; use another target")
 
     def batches(self, flow: str) -> Parts:
         """The batches that one flow has appended."""
-        return Parts(self.folder / "rows" / f"{FLOW}={flow}")
+        return Parts(self.folder / "rows" / f"{FLOW}={flow}", sort_by=self._sort_by)
 
     def appended(self) -> list[Batch]:
         """The batches of all flows."""
@@ -70,6 +75,10 @@ class AppendTable(Table):
         """The rows that the flow of ``batch`` appended in its earlier batches."""
         return self.read([Batch(batch.flow, n) for n in self.batches(batch.flow).numbers() if n < batch.number])
 
+    def query(self) -> str:
+        """All batches, later ones included, in the present columns."""
+        return files_query(self.folder / "rows", self.schema())
+
     def stream(self, spark: SparkSession | None = None) -> DataFrame:
         """The table as the source of a further flow, optionally in a session with settings of its own."""
         reader = bounded_file_stream(spark or self.spark).schema(self.schema())

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.columns import DELETED, LOAD
 from millrace.operators.expectations import Audit, ExpectationFailed, Findings, Rule
 from millrace.sinks.append import AppendTable
+from millrace.sinks.merge import MergeTable
 from millrace.sinks.table import Batch
 from millrace.sinks.view import MaterializedView
 from millrace.sinks.workspace import Workspace
@@ -54,16 +57,44 @@ class QualityGate:
             if not table.holds(batch):
                 audit = Audit(rows, rules)
                 with table.staging(audit.kept_rows, batch):
-                    self._judge(table.name, batch, audit.findings(), attempt=f"{batch.flow}-{batch.number}")
+                    self._judge(table.name, batch, audit.findings())
 
         return append
 
+    def guard(
+        self, dataset: str, rules: Sequence[Rule], sink: Callable[[DataFrame, Batch], object]
+    ) -> Callable[[DataFrame, Batch], None]:
+        """Put the rules in front of any sink, such as a change-capture target, which gets only the rows they keep.
+
+        The rules read their columns of a batch first, so a batch that breaks a strict rule never reaches the sink.
+        """
+
+        def check(rows: DataFrame, batch: Batch) -> None:
+            audit = Audit(rows, rules)
+            if not self.log.holds(_entry(dataset, batch, PUBLISHED)):
+                audit.all_rows.select().write.format("noop").mode("append").save()
+                self._judge(dataset, batch, audit.findings())
+            sink(rows.where(audit.keeps), batch)
+
+        return check
+
+    def upsert(self, table: MergeTable, rows: DataFrame, rules: Sequence[Rule], batch: Batch) -> None:
+        """Apply a batch to a keyed table. The rows that the rules drop are stored too, but hidden from readers."""
+        if not table.holds(batch.number):
+            audit = Audit(rows, rules)
+            with table.staging(audit.all_rows.withColumn(DELETED, ~F.expr(audit.keeps)).drop(LOAD), batch.number):
+                self._judge(table.name, batch, audit.findings())
+
+    def verdicts(self, dataset: str, batch: Batch, outcome: str = PUBLISHED) -> list[dict[str, Any]]:
+        """The log rows of the attempt at a flow's batch that had this ``outcome``."""
+        return self.log.entry(_entry(dataset, batch, outcome))
+
     def own_entries(self) -> DataFrame:
         """The log rows of the views that this gate was asked to publish."""
         return self.log.read().where(F.col("writer") == self._run)
 
-    def _judge(self, dataset: str, batch: Batch, findings: Findings, attempt: str) -> None:
-        """Log the findings, once for each outcome of an ``attempt``, and raise if they forbid publishing."""
+    def _judge(self, dataset: str, batch: Batch, findings: Findings, attempt: str = "") -> None:
+        """Log the findings, once for each outcome of a batch or ``attempt``, and raise if they forbid publishing."""
         outcome = FAILED if findings.blocking else PUBLISHED
         write = {
             "dataset": dataset,
@@ -77,6 +108,10 @@ class QualityGate:
             {"rule_name": rule.name, "policy": rule.policy, "passed": findings.received - failed, "failed": failed}
             for rule, failed in findings.failed.items()
         ]
-        self.log.record(f"{dataset}-{attempt}-{outcome}", [write | verdict for verdict in verdicts])
+        self.log.record(_entry(dataset, batch, outcome) + attempt, [write | verdict for verdict in verdicts])
         if findings.blocking:
             raise ExpectationFailed(dataset, findings)
+
+
+def _entry(dataset: str, batch: Batch, outcome: str) -> str:
+    return f"{dataset}-{batch.flow}-{batch.number}-{outcome}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from millrace.columns import LOAD
 from millrace.folder import Folder
-from millrace.operators.inference import Field, conform, discover_fields, stored_schema, typed_rows
+from millrace.operators.inference import Field, conform, discover_fields, documents, table_schema, typed_rows
 from millrace.operators.tally import Tally
 from millrace.session import no_rows
 from millrace.sinks.table import Parts, Table
@@ -35,7 +35,8 @@ class Refresh:
 class InferredTable(Table):
     """Each batch is stored with the fields known by then, so rows and schema change in one step.
 
-    Earlier batches are not rewritten when a field appears or its type widens: they are converted on reading.
+    Earlier batches are not rewritten when a field appears or its type widens: a field that has widened since
+    is read from the documents, which are stored beside the typed columns.
     """
 
     kind = "inferred table"
@@ -58,10 +59,10 @@ class InferredTable(Table):
             lines = lines.withColumn(LOAD, F.lit(number).cast("int"))
         earlier = self._parts.numbers()
         known, last = self._state(earlier[-1]) if earlier else ({}, None)
-        fields = discover_fields(lines, column, known)
+        fields = discover_fields(documents(lines, column), known)
         retyped = sum(fields[name].json_types != field.json_types for name, field in known.items())
         rebuild = retyped > 0 and everything is not None
-        tally = Tally(typed_rows(everything() if rebuild else lines, column, fields), {"rows": "count(*)"})
+        tally = Tally(typed_rows(documents(everything() if rebuild else lines, column), fields), {"rows": "count(*)"})
         with self._parts.staging(tally.rows, number) as stage:
             processed, full = tally.result()["rows"], rebuild or last is None
             total = processed if full else processed + last.table_rows
@@ -75,7 +76,7 @@ class InferredTable(Table):
         return self._state(numbers[-1])[0] if numbers else {}
 
     def schema(self) -> StructType:
-        return stored_schema(self.fields())
+        return table_schema(self.fields())
 
     def read(self) -> DataFrame:
         live: dict[int, Mapping[str, Field]] = {}
@@ -84,11 +85,11 @@ class InferredTable(Table):
             if refresh.full:
                 break
         if not live:
-            return no_rows(self.spark, stored_schema({}))
+            return no_rows(self.spark, table_schema({}))
         current = live[max(live)]
         scans = (
-            conform(self._parts.scan(numbers, stored_schema(written)), written, current)
-            for written, numbers in itertools.groupby(live, key=live.get)
+            conform(partial(self._parts.scan, list(numbers)), written, current)
+            for written, numbers in itertools.groupby(live, key=lambda number: table_schema(live[number]))
         )
         return reduce(DataFrame.union, scans)
 

@@ -20,6 +20,14 @@ class Log(Table):
         """Add ``rows`` under the name ``entry``, unless the log already has an entry of that name."""
         (self.folder / "entries").write_json(f"{entry}.json", list(rows))
 
+    def holds(self, entry: str) -> bool:
+        """Whether there is an entry of that name."""
+        return (self.folder / "entries" / f"{entry}.json").exists()
+
+    def entry(self, entry: str) -> list[dict[str, Any]]:
+        """The rows of the entry of that name."""
+        return (self.folder / "entries").read_json(f"{entry}.json")
+
     def last_entry(self) -> list[dict[str, Any]]:
         """The rows of the entry whose name sorts last; none for an empty log."""
         entries = self.folder / "entries"

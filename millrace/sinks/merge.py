@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from millrace.columns import BATCH, BOOKKEEPING, DELETED
+from millrace.columns import BATCH, BOOKKEEPING, CLOSED, DELETED
 from millrace.folder import Folder
+from millrace.functions.sql import listed
 from millrace.operators.lookup import narrowed_to
 from millrace.operators.merging import MERGE_RULES, MergeRule
-from millrace.sinks.table import Parts, Table, read_definition
+from millrace.operators.ranking import top_row_per_key
+from millrace.sinks.table import Parts, Table, files_query, numbered, read_definition
 
 # A flow that keeps running considers a snapshot after the first number of batches, and takes one after the second.
 MIN_PARTS_TO_COMPACT = 10
@@ -32,20 +34,26 @@ class MergeTable(Table):
 
     kind = "keyed table"
 
-    def __init__(self, folder: Folder, comment: str = "", rule: MergeRule | None = None):
+    def __init__(self, folder: Folder, comment: str = "", rule: MergeRule | None = None, sort_by: Sequence[str] = ()):
         super().__init__(folder, comment)
         if rule is None:
-            name, arguments = json.loads(read_definition(folder)["rule"])
-            rule = MERGE_RULES[name](**arguments)
+            definition = read_definition(folder)
+            name, arguments = json.loads(definition["rule"])
+            rule, sort_by = MERGE_RULES[name](**arguments), definition.get("sort_by", ())
         self.rule = rule
         self._declared["rule"] = json.dumps([type(rule).__name__, dataclasses.asdict(rule)])
-        self._changes = Parts(folder / "changes", rule.partition_by)
-        self._snapshots = Parts(folder / "snapshots", rule.partition_by)
+        self._declared["sort_by"] = list(sort_by)
+        self._changes = Parts(folder / "changes", rule.partition_by, sort_by)
+        self._snapshots = Parts(folder / "snapshots", rule.partition_by, sort_by)
 
     def holds(self, number: int) -> bool:
         """Whether the batch has been applied."""
         return number in self._changes
 
+    def holds_any_after(self, number: int) -> bool:
+        """Whether a batch with a higher number has been applied."""
+        return any(applied > number for applied in self._changes.numbers())
+
     @contextmanager
     def staging(self, rows: DataFrame, number: int) -> Iterator[None]:
         """Write a batch of changed rows out of sight, then apply it unless the ``with`` block raises."""
@@ -77,11 +85,22 @@ class MergeTable(Table):
         """The rows that readers see, now or as they stood after batch ``through``."""
         snapshot, pending = self._live_parts(through)
         rows = self._scan(snapshot, pending, needed)
-        if pending:
-            rows = self.rule.merge(rows)
-        if DELETED in rows.columns:
-            rows = rows.where(f"NOT {DELETED}")
-        return rows.drop(*BOOKKEEPING)
+        return self.merged(rows) if pending else _visible(rows)
+
+    def merged(self, stored: DataFrame) -> DataFrame:
+        """What readers see of some of the ``stored`` rows."""
+        return _visible(self.rule.merge(stored))
+
+    def query(self) -> str:
+        """The present snapshot and all changes after it, later ones included, in the present columns."""
+        schema, (snapshot, _) = self.schema(), self._live_parts()
+        stored = files_query(self._changes.folder, numbered(schema))
+        for number in snapshot:
+            folded = f"SELECT *, {number} FROM ({files_query(self._snapshots[number], schema)})"
+            stored = f"SELECT * FROM ({stored}) WHERE {BATCH} > {number} UNION ALL {folded}"
+        columns = listed(name for name in schema.names if name not in BOOKKEEPING)
+        live = f"NOT {DELETED}" if DELETED in schema.names else "true"
+        return f"SELECT {columns} FROM ({self.rule.query(f'({stored})')}) WHERE {live}"
 
     def stored(self, through: int | None = None, needed: DataFrame | None = None) -> DataFrame:
         """Snapshot and change rows, not yet merged, with deletes and bookkeeping columns.
@@ -113,8 +132,52 @@ class MergeTable(Table):
 
     def _compaction_is_due(self, min_parts: int) -> bool:
         snapshot, pending = self._live_parts()
-        if len(pending) < min_parts:
-            return False
-        snapshot_bytes = sum(self._snapshots[number].size_in_bytes() for number in snapshot)
-        pending_bytes = sum(self._changes[number].size_in_bytes() for number in pending)
-        return 2 * pending_bytes >= snapshot_bytes or len(pending) >= MAX_PARTS_TO_READ
+        return _folding_pays([self._snapshots[n] for n in snapshot], [self._changes[n] for n in pending], min_parts)
+
+
+class HistoryTable(MergeTable):
+    """A keyed table of versions, whose writer finds each key's open version without reading the closed ones.
+
+    The open rows that batches leave behind are folded into one per key on their own, so what a batch reads
+    follows the number of keys and not the length of their history.
+    """
+
+    def __init__(self, folder: Folder, comment: str, rule: MergeRule, keys: Sequence[str]):
+        super().__init__(folder, comment, rule, sort_by=keys)
+        self._keys, self._open = keys, Parts(folder / "open", sort_by=keys)
+
+    @contextmanager
+    def staging(self, rows: DataFrame, number: int) -> Iterator[None]:
+        with super().staging(rows, number):
+            yield
+        folded, pending = self._open_parts()
+        since = [self._changes[n] / f"{CLOSED}=false" for n in pending]
+        if _folding_pays([self._open[n] for n in folded], since, MIN_PARTS_TO_COMPACT):
+            self._open.add(self.open_versions().drop(BATCH), number)
+
+    def once_open(self, needed: DataFrame | None = None) -> DataFrame:
+        """The open version of each key, or at least of the ``needed`` ones, and a few that later batches closed."""
+        (folded, pending), schema = self._open_parts(), self.schema()
+        rows = self._changes.scan(pending, schema).where(f"NOT {CLOSED}")
+        if folded:
+            rows = rows.unionByName(self._open.scan(folded, schema))
+        return rows if needed is None else narrowed_to(rows, needed)
+
+    def open_versions(self, needed: DataFrame | None = None) -> DataFrame:
+        """The same without those that later batches closed."""
+        return top_row_per_key(self.once_open(needed), self._keys, BATCH)
+
+    def _open_parts(self) -> tuple[list[int], list[int]]:
+        folded = self._open.numbers()[-1:]
+        return folded, [number for number in self._changes.numbers() if not folded or number > folded[0]]
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return (rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows).drop(*BOOKKEEPING)
+
+
+def _folding_pays(folded: Sequence[Folder], pending: Sequence[Folder], min_parts: int) -> bool:
+    if len(pending) < min_parts:
+        return False
+    folded_bytes, pending_bytes = (sum(each.size_in_bytes() for each in parts if each.exists()) for parts in (folded, pending))
+    return 2 * pending_bytes >= folded_bytes or len(pending) >= MAX_PARTS_TO_READ

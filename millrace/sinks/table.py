@@ -8,13 +8,18 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, ClassVar, NamedTuple, Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from millrace.columns import BATCH
+from millrace.columns import BATCH, BOOKKEEPING
 from millrace.folder import Folder
+from millrace.functions.sql import quoted, text_literal
 from millrace.session import no_rows
 
+# A lookup in sorted rows reads whole pages, so theirs are a tenth of the usual length.
+SORTED_PAGE_ROWS = 2000
+
 
 class Batch(NamedTuple):
     """One micro-batch of one flow. A replay has the same identity and the same rows."""
@@ -37,18 +42,45 @@ def evolve(stored: StructType, incoming: StructType) -> StructType:
     return StructType(list(fields.values()))
 
 
-def write_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Write to a new folder. The rename that follows marks success, so no marker file is needed."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer = rows.write
+    if sort_by:
+        writer = rows.sortWithinPartitions(*partition_by, *sort_by).write
+        writer.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.parquet(folder.path, partitionBy=list(partition_by) or None)
 
 
+def files_query(folder: Folder, schema: StructType) -> str:
+    """Plain SQL for the rows of the Parquet files below ``folder``, whichever are there when it runs."""
+    files = f"parquet.{quoted(folder.qualified_path)} WITH (mergeSchema 'true')"
+    try:
+        found = {name.lower() for name in folder.spark.sql(f"SELECT * FROM {files}").columns}
+    except AnalysisException:
+        files, found = "range(0)", set()
+
+    def column(field: StructField) -> str:
+        name = quoted(field.name)
+        if field.name.lower() in found and field.name not in BOOKKEEPING:
+            return name
+        return f"CAST({name if field.name.lower() in found else 'NULL'} AS {field.dataType.simpleString()}) AS {name}"
+
+    return f"SELECT {', '.join(map(column, schema))} FROM {files}"
+
+
+def numbered(schema: StructType) -> StructType:
+    """The columns of stored rows together with the number of their part."""
+    return StructType([*schema, StructField(BATCH, LongType())])
+
+
 class Parts:
-    """A series of immutable Parquet folders named ``_batch=<number>``."""
+    """A series of immutable Parquet folders named ``_batch=<number>``. Each file is in the order of ``sort_by``."""
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
         self.folder = folder
         self.partition_by = partition_by
+        self.sort_by = sort_by
 
     def __getitem__(self, number: int) -> Folder:
         return self.folder / f"{BATCH}={number}"
@@ -64,7 +96,7 @@ class Parts:
     def staging(self, rows: DataFrame, number: int) -> Iterator[Folder]:
         """Write ``rows`` out of sight, then publish them as one part unless the ``with`` block raises."""
         with self.folder.staging() as stage:
-            write_parquet(rows, stage, self.partition_by)
+            write_parquet(rows, stage, self.partition_by, self.sort_by)
             yield stage
             stage.publish_as(self[number])
 
@@ -76,11 +108,10 @@ class Parts:
 
     def scan(self, numbers: Iterable[int], schema: StructType) -> DataFrame:
         """The rows of the given parts, with their part's number in ``_batch``."""
-        numbered = StructType([*schema, StructField(BATCH, LongType())])
         paths = [self[number].path for number in numbers]
         if not paths:
-            return no_rows(self.folder.spark, numbered)
-        return self.folder.spark.read.schema(numbered).option("basePath", self.folder.path).parquet(*paths)
+            return no_rows(self.folder.spark, numbered(schema))
+        return self.folder.spark.read.schema(numbered(schema)).option("basePath", self.folder.path).parquet(*paths)
 
 
 class Table(ABC):
@@ -103,6 +134,8 @@ class Table(ABC):
     def create(self, schema: StructType, **properties: Any) -> Self:
         """Make the table exist, empty at first, with at least these columns and with these properties."""
         stored = self.definition()
+        if stored.get("kind", self.kind) != self.kind:
+            raise ValueError(f"{self.name} is already another job's {stored['kind']}; use another target")
         wanted = {**self._declared, **properties, "schema": evolve(stored["schema"], schema)}
         if any(stored.get(key) != value for key, value in wanted.items()):
             revisions = self.folder / "_definition"
@@ -126,6 +159,19 @@ class Table(ABC):
         """Make the table, as it stands now, available to SQL under its name."""
         self.read().createOrReplaceTempView(self.name)
 
+    def query(self) -> str | None:
+        """Plain SQL that gives the table's rows in any session, if this kind of table has such."""
+        return None
+
+    def list_in_catalog(self, namespace: str) -> None:
+        """Put a commented view of the same name into the catalog, for sessions without this library to query.
+
+        Replacing that view is one step too, so its readers never see half a refresh.
+        """
+        if query := self.query():
+            comment = text_literal(self.definition().get("comment", ""))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{self.name} COMMENT {comment} AS {query}")
+
 
 def read_definition(folder: Folder) -> dict[str, Any]:
     """All revisions of a table's definition combined: their columns add up, and later properties win."""

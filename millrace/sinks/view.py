@@ -5,23 +5,33 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.columns import BATCH
 from millrace.folder import Folder
-from millrace.functions.sql import quoted, text_literal
+from millrace.functions.sql import text_literal
 from millrace.session import no_rows
-from millrace.sinks.table import Parts, Table
+from millrace.sinks.table import Parts, Table, files_query
 
 SCHEMA_FILE = "_schema.json"
+VIEW_COMMENT = "spark.millrace.viewComment."
 
 
-def temporary_view(name: str, rows: DataFrame) -> DataFrame:
-    """Name a batch or streaming query in its session and read it by that name. Spark inlines it in its readers."""
+def temporary_view(name: str, rows: DataFrame, comment: str = "") -> DataFrame:
+    """Name a batch or streaming query in its session and read it by that name. Spark inlines it in its readers.
+
+    Spark forgets the comment of a temporary view, so it is kept as a setting of the same session.
+    """
+    spark = rows.sparkSession
     rows.createOrReplaceTempView(name)
-    reader = rows.sparkSession.readStream if rows.isStreaming else rows.sparkSession.read
-    return reader.table(name)
+    spark.conf.set(VIEW_COMMENT + name, comment)
+    return (spark.readStream if rows.isStreaming else spark.read).table(name)
+
+
+def view_comments(spark: SparkSession) -> dict[str, str]:
+    """The comments of a session's temporary views, by name."""
+    return {key.removeprefix(VIEW_COMMENT): text for key, text in spark.conf.getAll.items() if key.startswith(VIEW_COMMENT)}
 
 
 class MaterializedView(Table):
@@ -70,15 +80,10 @@ class MaterializedView(Table):
         schema = self._schema_of(numbers[-1]) if numbers else self.schema()
         return self.versions.scan(numbers, schema).withColumnRenamed(BATCH, version_column)
 
-    def list_in_catalog(self, namespace: str) -> None:
-        """Point a commented catalog view of the same name at the present version, for other sessions to query.
-
-        Replacing that view is one step too, so its readers never see half a refresh.
-        """
-        if numbers := self.versions.numbers():
-            comment = text_literal(self.definition().get("comment", ""))
-            files = f"parquet.{quoted(self.versions[numbers[-1]].qualified_path)}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{self.name} COMMENT {comment} AS SELECT * FROM {files}")
+    def query(self) -> str | None:
+        """The present version; a later one needs a new query."""
+        numbers = self.versions.numbers()
+        return files_query(self.versions[numbers[-1]], self._schema_of(numbers[-1])) if numbers else None
 
     def _schema_of(self, version: int) -> StructType:
         return StructType.fromJson(self.versions[version].read_json(SCHEMA_FILE))

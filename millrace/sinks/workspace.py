@@ -1,10 +1,10 @@
-"""The target of a job: its tables, the progress of its flows and its landing folders, kept together."""
+"""The target of a job: its tables, the progress of its flows and what it has seen of its sources, kept together."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -15,17 +15,20 @@ from millrace.folder import Folder
 from millrace.operators.merging import MergeRule
 from millrace.session import fork_session, shared_folder
 from millrace.sinks.append import AppendTable
+from millrace.sinks.erasable import ErasableTable
 from millrace.sinks.inferred import InferredTable
 from millrace.sinks.log import Log
-from millrace.sinks.merge import MergeTable
+from millrace.sinks.merge import HistoryTable, MergeTable
 from millrace.sinks.table import Table, read_definition
 from millrace.sinks.view import MaterializedView
 
-TABLE_KINDS = {table.kind: table for table in (MaterializedView, AppendTable, MergeTable, InferredTable, Log)}
+TABLE_KINDS = {table.kind: table for table in (MaterializedView, AppendTable, MergeTable, ErasableTable, InferredTable, Log)}
 
 FLOW_SETTINGS = {
     # A JSON object that repeats a field is valid, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A document that is kept beside its typed columns is stored as it is, not cut into columns a second time.
+    "spark.sql.variant.writeShredding.enabled": "false",
     # Rows that go to a few folders are written as they come, without being sorted by folder first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A task keeps a sketch for each day of a few years in memory, instead of sorting its rows by day.
@@ -68,13 +71,21 @@ class Workspace:
         """A stored result that each refresh replaces whole."""
         return MaterializedView(self._find("tables", name), comment)
 
-    def append_table(self, name: str, comment: str) -> AppendTable:
+    def append_table(self, name: str, comment: str, sort_by: Sequence[str] = ()) -> AppendTable:
         """A streaming table, to which any number of flows append."""
-        return AppendTable(self._find("tables", name), comment)
+        return AppendTable(self._find("tables", name), comment, sort_by)
 
-    def merge_table(self, name: str, comment: str, rule: MergeRule) -> MergeTable:
+    def merge_table(self, name: str, comment: str, rule: MergeRule, sort_by: Sequence[str] = ()) -> MergeTable:
         """A keyed table, in which ``rule`` combines what successive batches write for a key."""
-        return MergeTable(self._find("tables", name), comment, rule)
+        return MergeTable(self._find("tables", name), comment, rule, sort_by)
+
+    def history_table(self, name: str, comment: str, rule: MergeRule, keys: Sequence[str]) -> HistoryTable:
+        """A keyed table that holds the versions of whatever ``keys`` identify."""
+        return HistoryTable(self._find("tables", name), comment, rule, keys)
+
+    def erasable_table(self, name: str, comment: str) -> ErasableTable:
+        """A table whose stored rows can be changed in the files themselves."""
+        return ErasableTable(self._find("tables", name), comment)
 
     def inferred_table(self, name: str, comment: str) -> InferredTable:
         """A table of JSON documents whose columns follow the data."""
@@ -88,9 +99,14 @@ class Workspace:
         """Where the only flow into ``consumer``, or the named one of several, keeps its progress."""
         return self._find("progress", consumer) / checked_name(flow or consumer)
 
-    def landing(self, consumer: str, source: str) -> Folder:
-        """Where the loads of ``source`` land for ``consumer``, which takes them at its own pace."""
-        return self._find("landing", consumer) / checked_name(source)
+    def deliveries(self, consumer: str) -> Folder:
+        """Where the deliveries to ``consumer`` are noted, which takes them at its own pace."""
+        return self._find("deliveries", consumer)
+
+    def inventory(self, consumer: str, source: str) -> Folder:
+        """Where the seen files of ``source`` are listed, for all consumers that the same full refresh has rebuilt."""
+        home = self._home(f"deliveries/{checked_name(consumer)}", f"progress/{consumer}")
+        return home / "sources" / checked_name(source)
 
     def tables(self) -> dict[str, Table]:
         """Every table stored here, by name, for readers that did not run the job."""
@@ -99,11 +115,10 @@ class Workspace:
         kinds = [read_definition(folder).get("kind") for folder in folders]
         return {folder.name: TABLE_KINDS[kind](folder) for folder, kind in zip(folders, kinds) if kind}
 
-    def list_views_in_catalog(self, namespace: str) -> None:
-        """Let other sessions query each materialized view, as it stands now, as ``<namespace>.<name>``."""
+    def list_in_catalog(self, namespace: str) -> None:
+        """Let other sessions query the materialized views, streaming tables and keyed tables as ``<namespace>.<name>``."""
         for table in self.tables().values():
-            if isinstance(table, MaterializedView):
-                table.list_in_catalog(namespace)
+            table.list_in_catalog(namespace)
 
     @contextmanager
     def full_refresh(self) -> Iterator[Workspace]:
@@ -120,5 +135,9 @@ class Workspace:
     def _find(self, kind: str, name: str) -> Folder:
         """The folder of that name in the last full refresh that has one, else directly under the target."""
         relative = f"{kind}/{checked_name(name)}"
-        refreshed = (generation / relative for generation in reversed(self._generations))
-        return next((folder for folder in refreshed if folder.exists()), self._root / relative)
+        return self._home(relative) / relative
+
+    def _home(self, *relatives: str) -> Folder:
+        """The last full refresh that has one of these folders, else the target."""
+        newest_first = reversed(self._generations)
+        return next((each for each in newest_first if any((each / path).exists() for path in relatives)), self._root)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.columns import LOAD
 from millrace.folder import Folder
-from millrace.sources.loads import LoadFeed
-from millrace.sources.tables import bounded_file_stream
+from millrace.sources.inventory import LOOK, Find, Inventory
+from millrace.sources.loads import Piece
+from millrace.sources.tables import bounded_file_stream, file_stream
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -18,11 +21,39 @@ def stream_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
     return bounded_file_stream(spark).text(path, recursiveFileLookup=True).toDF(column)
 
 
-def land_lines(log: DataFrame, column: str, folder: Folder) -> LoadFeed:
-    """A feed of text files with one line per row of ``log``. Line breaks inside a value become spaces."""
-    line = F.col(column)
-    for line_break in "\r\n":
-        line = F.replace(line, F.lit(line_break), F.lit(" "))
-    # Readers drop a byte order mark that starts a file. Behind a blank line it stays part of its own.
-    line = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
-    return LoadFeed(log.select(LOAD, line.alias(column)), folder, "text")
+class LandingFolder:
+    """Text files with a line for each row of ``log``, which land load by load. Line breaks in a value become spaces.
+
+    Lines are written once, out of sight, and a load lands by a rename. All jobs on a target stream the same files.
+    """
+
+    def __init__(self, log: DataFrame, column: str, folder: Folder):
+        self._spark, self._column = log.sparkSession, column
+        self._landed = (folder / "landed").make()
+        self._inventory = Inventory(log, folder)
+        self._inventory.update(self._write_lines)
+        looks = {look: self._inventory.folder_of(look) for look in self._inventory.finds}
+        self._waiting = {Piece(load, n): look / f"{LOAD}={load}" for n, look in looks.items() for load in look.numbers(LOAD)}
+
+    def waiting(self) -> list[int]:
+        return sorted({piece.load for piece in self._waiting})
+
+    def deliver(self, loads: Sequence[int]) -> None:
+        for piece in sorted(piece for piece in self._waiting if piece.load in loads):
+            self._waiting.pop(piece).publish_as(self._landed / f"{LOAD}={piece.load}" / f"{LOOK}={piece.look}")
+
+    def has_begun(self) -> bool:
+        return bool(self._landed.names())
+
+    def stream(self) -> DataFrame:
+        """The lines and their loads as a file stream, which finds each file once it has landed."""
+        reader = file_stream(self._spark).schema(f"{self._column} string, {LOAD} int, {LOOK} int")
+        return reader.format("text").load(self._landed.path).select(LOAD, self._column)
+
+    def _write_lines(self, finds: list[Find], stage: Folder) -> None:
+        line = F.col(self._column)
+        for line_break in "\r\n":
+            line = F.replace(line, F.lit(line_break), F.lit(" "))
+        # Readers drop a byte order mark that starts a file. Behind a blank line it stays part of its own.
+        line = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+        self._inventory.rows_of(finds).select(LOAD, line.alias(self._column)).write.partitionBy(LOAD).text(stage.path)

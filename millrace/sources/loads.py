@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+import copy
+import json
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple, Protocol, Self
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.columns import LOAD
 from millrace.folder import Folder
+from millrace.functions.sql import quoted
 from millrace.session import no_rows
+from millrace.sources.inventory import Find, Inventory
 from millrace.sources.tables import file_stream
 
+SPLIT = "_split"
+# What follows a table's own folder in the path of one of its files.
+PARTITIONS_AND_FILE = re.compile(r"(/[^/]+=[^/]*)*/[^/]+$")
+PATTERN_SIGN = re.compile(r"[\\{}\[\]*?]")
+
 
 def load_numbers(rows: DataFrame) -> list[int]:
     """The ascending numbers of the deliveries in a table."""
@@ -25,80 +38,163 @@ def newest_load(rows: DataFrame) -> int | None:
     return rows.agg(F.max(LOAD)).first()[0]
 
 
+class Arrivals(Protocol):
+    """Loads that wait until they are let through to a flow."""
+
+    def waiting(self) -> list[int]:
+        """The ascending numbers of the loads that have rows yet to be delivered."""
+
+    def deliver(self, loads: Sequence[int]) -> object:
+        """Let the waiting rows of ``loads`` arrive together."""
+
+    def has_begun(self) -> bool:
+        """Whether anything has been delivered."""
+
+
+class Piece(NamedTuple):
+    """The rows of one load that one look at a table found."""
+
+    load: int
+    look: int
+
+
+class LoadedTable:
+    """A source table, or some ``columns`` of it, as pieces that can be read one by one.
+
+    A file that holds one load is read where it lies. Files that mix loads are split once for all jobs on the
+    target, without a shuffle, so that no batch scans the loads of another. With ``may_copy`` off they are read in
+    place too, once per load.
+    """
+
+    def __init__(self, table: DataFrame, folder: Folder, columns: Sequence[str] = (), may_copy: bool = True):
+        self.spark = table.sparkSession
+        self._schema, self._columns = table.schema, list(map(quoted, columns or table.columns))
+        self._inventory = Inventory(table, folder)
+        self._inventory.update(self._split if may_copy else lambda *_: None)
+        self._files: dict[Piece, list[str]] = {}
+        self._copies: dict[Piece, str] = {}
+        for look, finds in self._inventory.finds.items():
+            folder = self._inventory.folder_of(look)
+            copies = {Piece(load, look): (folder / f"{SPLIT}={load}").path for load in folder.numbers(SPLIT)}
+            copied = set(_not_readable_alone(finds) if copies else ())
+            self._copies |= copies
+            for find in finds:
+                self._files.setdefault(Piece(find.load, look), []).extend([] if find in copied else [unquote(find.path)])
+
+    def pieces(self) -> set[Piece]:
+        return set(self._files)
+
+    def read(self, pieces: Sequence[Piece]) -> DataFrame:
+        """The rows of ``pieces``. No file without any of them is opened."""
+        copies = [self._copies[piece] for piece in pieces if piece in self._copies]
+        scans = [self.spark.read.schema(self._schema).parquet(*copies)] if copies else []
+        scans += [self._in_place(self._files[piece], piece.load) for piece in pieces if self._files[piece]]
+        return reduce(DataFrame.union, (scan.selectExpr(*self._columns) for scan in scans or [self._no_rows()]))
+
+    def _no_rows(self) -> DataFrame:
+        return no_rows(self.spark, self._schema)
+
+    def _in_place(self, files: list[str], load: int) -> DataFrame:
+        reader = self.spark.read.schema(self._schema).option("basePath", PARTITIONS_AND_FILE.sub("", files[0]))
+        return reader.parquet(*(PATTERN_SIGN.sub(r"\\\g<0>", file) for file in files)).where(f"{LOAD} = {load}")
+
+    def _split(self, finds: list[Find], stage: Folder) -> None:
+        if mixed := _not_readable_alone(finds):
+            self._inventory.rows_of(mixed).withColumn(SPLIT, F.col(LOAD)).write.partitionBy(SPLIT).parquet(stage.path)
+
+
+class Delivery(NamedTuple):
+    """Pieces that arrived together, table by table. Deliveries are numbered from 0 in the order of arrival."""
+
+    number: int
+    pieces: list[list[Piece]]
+
+    @classmethod
+    def from_json(cls, notice: list) -> Delivery:
+        number, pieces = notice
+        return cls(number, [[Piece(*piece) for piece in of_table] for of_table in pieces])
+
+    @property
+    def load(self) -> int:
+        """The highest load among the pieces."""
+        return max(piece.load for of_table in self.pieces for piece in of_table)
+
+
 class LoadFeed:
-    """Lands a table in a folder one ``load_no`` at a time, for jobs that depend on the order of arrival.
+    """Lets one or more tables arrive in step, one ``load_no`` at a time, for jobs that depend on that order.
 
-    One pass without a shuffle splits the loads that the folder doesn't know yet into a subfolder each. Delivering
-    a load renames its subfolder into ``arrived``, where a file stream picks all its files up as one batch. A
-    load is therefore read once, by as many tasks as it has files. A load that has been split is final: rows added
-    to the source later belong to a higher one.
+    Delivering moves no rows. It puts a small notice that names the pieces into ``folder``, and a flow streams these
+    notices. Rows that reach a table after their load was delivered wait for a further delivery.
     """
 
-    def __init__(self, rows: DataFrame, folder: Folder, file_format: str = "parquet"):
-        self._spark: SparkSession = rows.sparkSession
-        self._format = file_format
-        self._columns = rows.columns
-        self._schema = StructType([*(field for field in rows.schema if field.name != LOAD), rows.schema[LOAD]])
-        self._arrived = (folder / "arrived").make()
-        self._splits = folder / "waiting"
-        known = [*self.arrived(), *self._find_waiting()]
-        self._split(rows.where(F.col(LOAD) > max(known)) if known else rows)
-        self._waiting = self._find_waiting()
-
-    def arrived(self) -> list[int]:
-        """The ascending numbers of the delivered loads."""
-        return self._arrived.numbers(LOAD)
+    def __init__(self, folder: Folder, *tables: LoadedTable):
+        self.spark = tables[0].spark
+        self._folder, self._tables = folder.make(), tables
+        self._arrived = [Delivery.from_json(folder.read_json(name)) for name in folder.names()]
+        self._steps: list[Callable[[DataFrame], DataFrame]] = []
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """The same feed with a row-wise ``step`` applied to whatever is read from it."""
+        transformed = copy.copy(self)
+        transformed._steps = [*self._steps, step]
+        return transformed
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of a feed of one table."""
+        (rows,) = self.empty()
+        return rows.schema
+
+    def empty(self) -> list[DataFrame]:
+        """No rows, but the columns of each table: what a target is derived from before the first load."""
+        return self.read()
+
+    def read(self, *deliveries: Delivery) -> list[DataFrame]:
+        """The rows that ``deliveries`` brought to each table."""
+        wanted = ([piece for each in deliveries for piece in each.pieces[place]] for place in range(len(self._tables)))
+        return [reduce(lambda rows, step: step(rows), self._steps, t.read(p)) for t, p in zip(self._tables, wanted)]
+
+    def arrived(self) -> list[Delivery]:
+        return list(self._arrived)
+
+    def has_begun(self) -> bool:
+        return bool(self._arrived)
 
     def waiting(self) -> list[int]:
-        """The ascending numbers of the loads that are yet to be delivered."""
-        return sorted(self._waiting)
-
-    def deliver(self, loads: Iterable[int]) -> None:
-        """Let those of ``loads`` arrive that are still waiting."""
-        for load in sorted(self._waiting.keys() & set(loads)):
-            self._waiting.pop(load).publish_as(self._arrived / f"{LOAD}={load}")
-
-    def stream(self) -> DataFrame:
-        """The rows as a stream, which finds each load once it has been delivered."""
-        reader = file_stream(self._spark).schema(self._schema).format(self._format)
-        return reader.load(self._arrived.path).select(*self._columns)
-
-    def read(self, loads: Iterable[int]) -> DataFrame:
-        """The rows of those of ``loads`` that have arrived. No file of another load is opened."""
-        paths = [(self._arrived / f"{LOAD}={load}").path for load in sorted(set(loads) & set(self.arrived()))]
-        if not paths:
-            return self.empty()
-        reader = self._spark.read.schema(self._schema).format(self._format)
-        return reader.load(paths, basePath=self._arrived.path).select(*self._columns)
-
-    def read_before(self, load: int) -> DataFrame:
-        """The rows of all lower loads."""
-        return self.read(number for number in self.arrived() if number < load)
-
-    def empty(self) -> DataFrame:
-        """No rows, but the feed's columns: what a target table is derived from before the first load."""
-        return no_rows(self._spark, self._schema).select(*self._columns)
-
-    def _split(self, rows: DataFrame) -> None:
-        with self._splits.staging() as stage:
-            rows.write.format(self._format).partitionBy(LOAD).save(stage.path)
-            if stage.numbers(LOAD):
-                stage.publish_as(self._splits / uuid.uuid4().hex)
-
-    def _find_waiting(self) -> dict[int, Folder]:
-        splits = [self._splits / name for name in self._splits.names()]
-        return {load: split / f"{LOAD}={load}" for split in splits for load in split.numbers(LOAD)}
-
-
-def deliveries(*feeds: LoadFeed, loads_at_once: int = 1) -> Iterator[int]:
-    """Deliver the waiting loads of all feeds in step, yielding the highest number of each delivery.
-
-    After a stop, the last load to have arrived comes first once more, because its processing may be unfinished.
-    """
-    unfinished = sorted(load for feed in feeds for load in feed.arrived())[-1:]
-    loads = sorted({*unfinished, *(load for feed in feeds for load in feed.waiting())})
-    for start in range(0, len(loads), loads_at_once):
-        delivery = loads[start : start + loads_at_once]
-        for feed in feeds:
-            feed.deliver(delivery)
-        yield delivery[-1]
+        return sorted({piece.load for of_table in self._waiting_pieces() for piece in of_table})
+
+    def deliver(self, loads: Sequence[int]) -> None:
+        pieces = [sorted(piece for piece in of_table if piece.load in loads) for of_table in self._waiting_pieces()]
+        if any(pieces):
+            delivery = Delivery(len(self._arrived), pieces)
+            self._folder.write_json(f"{delivery.number:09d}.json", delivery)
+            self._arrived.append(delivery)
+
+    def deliveries(self, loads_at_once: int = 1, loads: Iterable[int] | None = None) -> Iterator[Delivery]:
+        """Deliver the waiting ``loads``, by default all, as the caller asks for one delivery after another.
+
+        After a stop, the last delivery comes first once more, because its processing may be unfinished.
+        """
+        yield from self._arrived[-1:]
+        loads = self.waiting() if loads is None else sorted(loads)
+        for start in range(0, len(loads), loads_at_once):
+            self.deliver(loads[start : start + loads_at_once])
+            yield self._arrived[-1]
+
+    def notices(self) -> DataFrame:
+        """The stream that announces each delivery."""
+        return file_stream(self.spark).text(self._folder.path)
+
+    def announced(self, notices: DataFrame) -> list[Delivery]:
+        """The deliveries in one micro-batch of ``notices``, in order."""
+        return sorted(Delivery.from_json(json.loads(notice)) for (notice,) in notices.collect())
+
+    def _waiting_pieces(self) -> Iterator[set[Piece]]:
+        for place, table in enumerate(self._tables):
+            yield table.pieces().difference(*(delivery.pieces[place] for delivery in self._arrived))
+
+
+def _not_readable_alone(finds: list[Find]) -> list[Find]:
+    """The finds that share their file with another load, or whose file is not Parquet."""
+    loads = Counter(find.path for find in finds)
+    return [find for find in finds if loads[find.path] > 1 or not find.path.endswith(".parquet")]

@@ -19,27 +19,22 @@ ANY_FILE_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The whole table as it stands now."""
+    """The whole table as it stands now, with every column that any of its files has."""
     if source.startswith(CATALOG_PREFIX):
         return spark.read.table(_catalog_name(source, name))
-    return spark.read.parquet(f"{source}/{name}.parquet")
+    return spark.read.parquet(f"{source}/{name}.parquet", mergeSchema=True)
 
 
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The table as a stream of its files, read in place: each run takes those it has not seen."""
+    """The table as a stream of its files, read in place: each run takes those it has not seen, and their columns."""
     reader = bounded_file_stream(spark)
     if source.startswith(CATALOG_PREFIX):
         return reader.table(_catalog_name(source, name))
     # A file stream takes only a folder or a pattern; the braces make a pattern that fits one file.
-    entry = f"{{{name}.parquet}}" if is_single_file(spark, source, name) else f"{name}.parquet"
+    entry = f"{{{name}.parquet}}" if Folder(spark, f"{source}/{name}.parquet").is_file() else f"{name}.parquet"
     return reader.schema(read_table(spark, source, name).schema).parquet(f"{source}/{entry}")
 
 
-def is_single_file(spark: SparkSession, source: str, name: str) -> bool:
-    """Whether the table is one file rather than a folder. A stream takes it in one batch and never sees it grow."""
-    return not source.startswith(CATALOG_PREFIX) and Folder(spark, f"{source}/{name}.parquet").is_file()
-
-
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes every new file, however long ago it was written."""
     return spark.readStream.option("maxFileAge", ANY_FILE_AGE)

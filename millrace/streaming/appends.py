@@ -6,19 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from millrace.columns import LOAD
-from millrace.operators.lookup import narrowed_to
+from millrace.columns import FIRST_HOUR, LOAD
+from millrace.operators.lookup import narrowed_to, reaching
 from millrace.operators.ranking import first_row_per_key
 from millrace.sinks.append import AppendTable, append_routed
 from millrace.sinks.inferred import InferredTable
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
-from millrace.streaming.flow import Flow
+from millrace.streaming.flow import Flow, Source
 
 FLOW_PROPERTY = "flow."
 
 
-def append_flow(workspace: Workspace, name: str, source: DataFrame, table: AppendTable, comment: str = "") -> Flow:
+def append_flow(workspace: Workspace, name: str, source: Source, table: AppendTable, comment: str = "") -> Flow:
     """A flow that appends every row of ``source`` to ``table``, whose definition keeps the flow's comment."""
     table.create(source.schema, **{FLOW_PROPERTY + name: comment})
     return Flow(workspace.progress(table.name, name), source, table.append)
@@ -41,12 +41,15 @@ def append_unseen(table: AppendTable, keys: Sequence[str], rows: DataFrame, batc
     """Append the first delivery of each key that ``table`` lacks, and return these rows as stored.
 
     A repeat may come any time later, so no watermark can bound what must be remembered. The table itself is
-    that memory: only its key columns are read, and no second copy of all keys sits in a state store. Keys are
-    never null.
+    that memory: only its key columns are read, and no second copy of all keys sits in a state store. It should
+    be sorted by an integer key, or by ``_first_hour`` if the rows have that and repeats agree in it; then only the
+    files and pages near the batch are read. Keys are never null.
     """
     if not table.holds(batch):
         keys = list(keys)
         firsts = first_row_per_key(rows, keys, [LOAD]) if LOAD in rows.columns else rows.dropDuplicates(keys)
-        seen = narrowed_to(table.create(rows.schema).read().select(keys), rows.select(keys))
-        table.append(firsts.join(seen, keys, "left_anti"), batch)
+        seen = table.create(rows.schema).read()
+        if FIRST_HOUR in rows.columns:
+            seen = reaching(seen, FIRST_HOUR, FIRST_HOUR, rows.select(FIRST_HOUR))
+        table.append(firsts.join(narrowed_to(seen.select(keys), rows.select(keys)), keys, "left_anti"), batch)
     return table.read([batch])

@@ -12,50 +12,37 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.columns import BATCH, BOOKKEEPING, CLOSED, DELETED, END_AT, IS_CURRENT, LOAD, SEQUENCE, START_AT, TIE
+from millrace.columns import BATCH, BOOKKEEPING, DELETED, LOAD, SEQUENCE, TIE
 from millrace.functions.sql import all_present, listed, named, quoted
-from millrace.operators.changes import NEWEST, ChangeSpec, with_validity
-from millrace.operators.merging import KeepHistory, KeepNewest, MergeRule
-from millrace.operators.ordered import Slices, one_per_position, with_key_figure, with_next
+from millrace.operators.changes import NEWEST, ChangeSpec
+from millrace.operators.merging import KeepNewest, MergeRule
 from millrace.operators.ranking import top_row_per_key
 from millrace.operators.tally import Tally, load_of
+from millrace.sinks.merge import MergeTable
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
-from millrace.streaming.flow import Flow
+from millrace.streaming.flow import Flow, Source
 
 OUTCOMES_SCHEMA = (
     "batch_id bigint, load_no int, received_rows bigint, rejected_rows bigint, late_rows bigint, "
     "equal_rows bigint, repeated_rows bigint, applied_rows bigint, new_keys bigint"
 )
 
-# Where incoming changes meet stored versions, only the stored have a batch, and only the incoming a tie rank.
-STORED_FIRST = f"struct({BATCH}, {TIE})"
-INCOMING_ROWS = {"_rows": f"count({TIE})"}
-HIGHEST_STORED = f"max(IF({BATCH} IS NULL, NULL, {SEQUENCE}))"
-IS_CLOSED = f"{END_AT} IS NOT NULL AS {CLOSED}"
-
-HISTORY_COUNTS = {
-    "rejected_rows": "IF(_outcome = 'rejected', _rows, 0)",
-    "late_rows": "IF(_outcome = 'late', _rows, 0)",
-    "equal_rows": "IF(_outcome = 'equal', _rows, 0)",
-    "repeated_rows": "IF(_outcome = 'newer', _rows - 1, 0)",
-    "applied_rows": "IF(_outcome = 'newer', 1, 0)",
-    "new_keys": f"IF(_outcome = 'newer' AND _mark IS NULL AND {IS_CURRENT}, 1, 0)",
-}
-
 
 class ChangeTarget(ABC):
     """A keyed table fed by the stream ``changes``. Every batch leaves its counts in the log ``outcomes``.
 
     All kinds count received and rejected rows; only ``History`` compares a batch with the stored rows and so can
-    tell the others.
+    tell the others. The table gains the columns that the changes gain, and keeps those that they lose.
     """
 
-    def __init__(self, workspace: Workspace, name: str, comment: str, changes: DataFrame, spec: ChangeSpec):
+    def __init__(self, workspace: Workspace, name: str, comment: str, changes: Source, spec: ChangeSpec):
         self.spec = spec
-        schema = self._stored_form(spec.prepare(changes)).schema
-        self._columns = schema.names
-        self.table = workspace.merge_table(name, comment, self._rule()).create(schema)
+        schema = changes.transform(lambda rows: self._stored_form(spec.prepare(rows))).schema
+        self.table = self._table(workspace, name, comment).create(schema)
+        stored = self.table.schema()
+        self._columns = stored.names
+        self._lost_columns = {each.name: F.lit(None).cast(each.dataType) for each in stored if each.name not in schema.names}
         self.outcomes = workspace.log(f"{name}_outcomes", f"What became of the changes to {name}.", OUTCOMES_SCHEMA)
         self.flow = Flow(workspace.progress(name), changes, self.apply)
 
@@ -68,8 +55,16 @@ class ChangeTarget(ABC):
         """The table as its readers see it."""
         return self.table.read()
 
+    def outcomes_of(self, number: int) -> dict[str, int]:
+        """The logged counts of an applied batch."""
+        return self.outcomes.entry(f"batch-{number}")[0]
+
     def _prepare(self, changes: DataFrame) -> DataFrame:
-        return self.spec.prepare(changes, f"{load_of(changes)} AS _load")
+        prepared = self.spec.prepare(changes, f"{load_of(changes)} AS _load")
+        return prepared.withColumns(self._lost_columns) if self._lost_columns else prepared
+
+    def _table(self, workspace: Workspace, name: str, comment: str) -> MergeTable:
+        return workspace.merge_table(name, comment, self._rule())
 
     @abstractmethod
     def _rule(self) -> MergeRule:
@@ -147,69 +142,3 @@ class CurrentState(LastBatchWins):
         }
         states = incoming.unionByName(earlier, allowMissingColumns=True).groupBy(*keys).agg(*named(figures))
         return states.where(F.col(BATCH) == number).drop(BATCH)
-
-
-class History(ChangeTarget):
-    """Slowly changing dimension of type 2 that only moves forward.
-
-    A change applies if its sequence exceeds the key's mark, the highest applied in earlier batches. It then
-    closes the open version and, unless it is a delete, opens one. Closed versions are never read again.
-    """
-
-    def _rule(self) -> MergeRule:
-        return KeepHistory(self.spec.keys)
-
-    def _stored_form(self, prepared: DataFrame) -> DataFrame:
-        return with_validity(prepared.drop(TIE).withColumn(END_AT, F.col(SEQUENCE)), IS_CLOSED)
-
-    def _apply(self, prepared: DataFrame, number: int) -> None:
-        keys = list(self.spec.keys)
-        slices = Slices.of(prepared, keys, SEQUENCE)
-        once_open = self.table.stored(needed=prepared.select(*keys)).where(f"NOT {CLOSED}")
-        known = _as_changes(once_open)
-        rows = prepared.unionByName(known, allowMissingColumns=True)
-        versions = one_per_position(rows, keys, SEQUENCE, STORED_FIRST, slices, INCOMING_ROWS)
-        ended = with_next(versions, keys, SEQUENCE, SEQUENCE, END_AT, slices, contributing=rows)
-        marked = with_key_figure(ended, keys, SEQUENCE, HIGHEST_STORED, "_mark", slices, contributing=known)
-        outcome = f"""CASE WHEN NOT ({self.spec.usable}) THEN 'rejected' WHEN {SEQUENCE} < _mark THEN 'late'
-                           WHEN {SEQUENCE} = _mark THEN 'equal' ELSE 'newer' END AS _outcome"""
-        # The row at the mark is the stored open version. A delete is kept only while it is open, as the mark.
-        wanted = f"IF({CLOSED}, _outcome IN ('equal', 'newer') AND NOT {DELETED}, _outcome = 'newer')"
-        self._store(with_validity(marked, IS_CLOSED, outcome), wanted, number, HISTORY_COUNTS)
-
-
-class RepairedHistory(ChangeTarget):
-    """Slowly changing dimension of type 2 that fits late changes into the stored past.
-
-    A late change shortens the version before it, so the intervals don't depend on the order of arrival. Only new
-    and shortened versions are written; ``settled_load`` is the delivery that last did so.
-    """
-
-    def _rule(self) -> MergeRule:
-        return KeepNewest([*self.spec.keys, START_AT])
-
-    def _stored_form(self, prepared: DataFrame) -> DataFrame:
-        versions = prepared.drop(TIE).withColumn(END_AT, F.col(SEQUENCE))
-        return with_validity(versions, "CAST(NULL AS INT) AS settled_load")
-
-    def _apply(self, prepared: DataFrame, number: int) -> None:
-        keys = list(self.spec.keys)
-        known = _as_changes(self.table.stored(needed=prepared.select(*keys)), f"{END_AT} AS _stored_end")
-        rows = prepared.unionByName(known, allowMissingColumns=True)
-        slices = Slices.of(rows, keys, SEQUENCE)
-        versions = one_per_position(rows, keys, SEQUENCE, STORED_FIRST, slices, INCOMING_ROWS)
-        ended = with_next(versions, keys, SEQUENCE, f"struct({SEQUENCE}, _load)", "_next", slices).selectExpr(
-            "*",
-            f"_next.{SEQUENCE} AS {END_AT}",
-            "greatest(_load, _next._load) AS settled_load",
-            f"{self.spec.usable} AS _usable",
-        )
-        wanted = f"_usable AND ({BATCH} IS NULL OR NOT {END_AT} <=> _stored_end)"
-        self._store(with_validity(ended), wanted, number, {"rejected_rows": "IF(_usable, 0, _rows)"})
-
-
-def _as_changes(versions: DataFrame, *extra: str) -> DataFrame:
-    """Stored versions as the changes that opened them, with their batch and ``extra`` SQL expressions."""
-    derived = (START_AT, END_AT, IS_CURRENT, CLOSED, "settled_load")
-    values = (quoted(name) for name in versions.columns if name not in derived)
-    return versions.selectExpr(*values, f"{START_AT} AS {SEQUENCE}", *extra)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -13,21 +13,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millrace.folder import Folder
 from millrace.session import side_by_side
 from millrace.sinks.table import Batch
-from millrace.sources.loads import LoadFeed, deliveries
+from millrace.sources.loads import Arrivals, LoadFeed
 
-Sink = Callable[[DataFrame, Batch], object]
+# A sink takes the rows of a batch, a DataFrame for each table of its source, and then the ``Batch``.
+Sink = Callable[..., object]
+Source = DataFrame | LoadFeed
 
 
 @dataclass
 class Flow:
-    """Hands each micro-batch of ``source`` to ``sink``. The flow has the name of its ``progress`` folder.
+    """Hands each batch of ``source`` to ``sink``. The flow has the name of its ``progress`` folder.
 
-    Spark records a batch's input before the sink runs and marks it done afterwards, so a batch that was cut
-    short comes again with the same number and rows. Sinks skip what they have already stored of it.
+    A batch is a micro-batch of a streaming DataFrame, or a delivery of a feed. Spark records a batch's input before
+    the sink runs and marks it done afterwards, so a batch that was cut short comes again with the same number and
+    rows. Sinks skip what they have already stored of it.
     """
 
     progress: Folder
-    source: DataFrame
+    source: Source
     sink: Sink
     output_mode: str = "append"
     _failure: Exception | None = field(default=None, init=False)
@@ -36,18 +39,24 @@ class Flow:
         """Process all input that has arrived, then stop. An error in the sink is raised as it was."""
         self._finish(self._writer().trigger(availableNow=True), StreamingQuery.awaitTermination)
 
-    def follow(self, *feeds: LoadFeed, loads_at_once: int = 1) -> None:
-        """Work off the loads that the feeds behind ``source`` have waiting, a delivery per batch, then stop.
+    def follow(self, arrivals: Arrivals | None = None, loads: Sequence[int] | None = None, loads_at_once: int = 1) -> None:
+        """Work off the waiting ``loads``, by default all, a delivery per batch, then stop.
 
-        Each batch lets the next delivery arrive as its last step. The stream looks for new files only between
-        batches, so it finds one whole delivery at a time, and one query serves the whole backlog.
+        They wait in the feed that is the source, or in the ``arrivals`` behind a file stream. Each batch lets the
+        next delivery arrive as its last step. The stream looks for new files only between batches, so it finds one
+        whole delivery at a time, and one query serves the whole backlog.
         """
-        is_resumed = any(feed.arrived() for feed in feeds)
-        deliver_next = partial(next, deliveries(*feeds, loads_at_once=loads_at_once), None)
-        if is_resumed:
-            deliver_next()
+        arrivals = arrivals or self.source
+        backlog = list(arrivals.waiting() if loads is None else loads)
+
+        def deliver_next() -> None:
+            arrivals.deliver(backlog[:loads_at_once])
+            del backlog[:loads_at_once]
+
+        if arrivals.has_begun():
             self.run()
-        if deliver_next() is not None:
+        if backlog:
+            deliver_next()
             self._finish(self._writer(after_batch=deliver_next), StreamingQuery.processAllAvailable)
 
     def start(self, every: str) -> StreamingQuery:
@@ -55,16 +64,22 @@ class Flow:
         return self._writer().trigger(processingTime=every).start()
 
     def _writer(self, after_batch: Callable[[], object] | None = None) -> DataStreamWriter:
+        feed = self.source if isinstance(self.source, LoadFeed) else None
+
         def process(rows: DataFrame, number: int) -> None:
             try:
-                self.sink(rows, Batch(self.progress.name, number))
+                if feed:
+                    for delivery in feed.announced(rows):
+                        self.sink(*feed.read(delivery), Batch(self.progress.name, delivery.number))
+                else:
+                    self.sink(rows, Batch(self.progress.name, number))
             except Exception as error:
                 self._failure = error
                 raise
             if after_batch:
                 after_batch()
 
-        writer = self.source.writeStream.outputMode(self.output_mode)
+        writer = (feed.notices() if feed else self.source).writeStream.outputMode(self.output_mode)
         return writer.option("checkpointLocation", self.progress.path).foreachBatch(process)
 
     def _finish(self, writer: DataStreamWriter, wait: Callable[[StreamingQuery], object]) -> None:
@@ -83,7 +98,7 @@ class Flow:
 def run_together(*flows: Flow) -> None:
     """Run independent flows at once. If one fails, the others still finish."""
     if flows:
-        side_by_side(flows[0].source.sparkSession, *(flow.run for flow in flows))
+        side_by_side(flows[0].progress.spark, *(flow.run for flow in flows))
 
 
 def fan_out(*sinks: Sink) -> Sink:
@@ -93,14 +108,3 @@ def fan_out(*sinks: Sink) -> Sink:
         side_by_side(rows.sparkSession, *(partial(sink, rows, batch) for sink in sinks))
 
     return deliver
-
-
-def bundle(**streams: DataFrame) -> DataFrame:
-    """Unlike streams as one, so that a single flow advances them in step. ``unbundle`` takes a batch apart."""
-    wrapped = (stream.selectExpr(f"struct(*) AS {name}") for name, stream in streams.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
-
-
-def unbundle(rows: DataFrame, name: str) -> DataFrame:
-    """The rows that the stream ``name`` brought to a batch of a bundle."""
-    return rows.where(f"{name} IS NOT NULL").select(f"{name}.*")

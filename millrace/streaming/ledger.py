@@ -14,7 +14,7 @@ from millrace.sinks.append import AppendTable
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
 from millrace.streaming.appends import append_flow
-from millrace.streaming.flow import run_together
+from millrace.streaming.flow import Source, run_together
 
 RECEIPT_FILE = "_receipt.json"
 LEDGER_SCHEMA = (
@@ -36,7 +36,7 @@ class RunLedger:
         self._amount = amount
         self.log = workspace.log(f"{table.name}_runs", f"What each run appended to {table.name}.", LEDGER_SCHEMA)
 
-    def run(self, **sources: DataFrame) -> None:
+    def run(self, **sources: Source) -> None:
         """Run a flow for each named stream from its stored progress, and record a row for each."""
         flows = [append_flow(self._workspace, name, source, self._table) for name, source in sources.items()]
         run_together(*(replace(flow, sink=self._append) for flow in flows))

@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.operators.merging import KeepNewest
+from millrace.columns import DELETED, LOAD
+from millrace.operators.expectations import Rule
+from millrace.operators.merging import Accumulate, KeepNewest
+from millrace.operators.tally import load_of
 from millrace.session import fork_session, shuffle_partitions
 from millrace.sinks.append import AppendTable
+from millrace.sinks.checked import QualityGate
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
 from millrace.streaming.flow import Flow
@@ -49,3 +54,28 @@ class RunningTotals:
             changed.write.format("noop").mode("append").save()
         else:
             self.table.upsert(changed, batch.number)
+
+
+class CheckedTotals:
+    """Running totals that quality rules judge whenever a batch changes them, before readers see the change.
+
+    A total that a rule drops is hidden, but goes on accumulating and returns once it passes. ``additions`` shows
+    the columns of what ``add`` is given: the keys and measures of ``totals``, and optionally ``load_no``.
+    """
+
+    def __init__(
+        self, workspace: Workspace, name: str, comment: str, additions: DataFrame, totals: Accumulate, rules: Sequence[Rule]
+    ):
+        self._totals, self._rules = totals, rules
+        self.gate = QualityGate(workspace)
+        schema = additions.select(*totals.keys, *totals.measures, F.lit(False).alias(DELETED)).schema
+        self.table = workspace.merge_table(name, comment, KeepNewest(totals.keys), sort_by=totals.keys).create(schema)
+
+    def add(self, additions: DataFrame, batch: Batch) -> None:
+        """Merge one batch into the totals of its groups. A batch that was added before changes nothing."""
+        keys, measures = self._totals.keys, self._totals.measures
+        known = self.table.rule.merge(self.table.stored(needed=additions.select(*keys))).select(*keys, *measures)
+        incoming = additions.selectExpr(*keys, *measures, f"{load_of(additions)} AS {LOAD}", "true AS _changed")
+        both = incoming.unionByName(known, allowMissingColumns=True)
+        changed = Accumulate(keys, {**measures, LOAD: "max", "_changed": "max"}).merge(both).where("_changed")
+        self.gate.upsert(self.table, changed.drop("_changed"), self._rules, batch)

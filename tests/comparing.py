@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -69,9 +67,12 @@ def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as it stands. Unlike ``explain``, this can be called from several threads at once."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run the query and return its physical plan, as adaptive execution has left it."""
     result.collect()
-    with redirect_stdout(StringIO()) as plan:
-        result.explain()
-    return plan.getvalue().partition("== Initial Plan ==")[0]
+    return physical_plan(result)

@@ -10,22 +10,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millrace.session import build_session, fork_session
-from millrace.settings import KEY_FILTER_MIN_BYTES, KEY_FILTER_MIN_RATIO, UNSLICED_MAX_BYTES
+from millrace.settings import KEY_FILTER_MIN_BYTES, UNSLICED_MAX_BYTES
 from millrace.sinks.workspace import Workspace
 from tests import odd_tables
 
+SMALL_JOB_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs gain more from quick compilation and small buffers than from peak speed.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    conf = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        # Thousands of tiny jobs gain more from quick compilation and small buffers than from peak speed.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.buffer.pageSize": "1m",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
-    }
+    conf = SMALL_JOB_SETTINGS | {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
     # A task may fail once, so that tests can show what a retry does.
     session = build_session("local[*, 2]", conf)
     session.sparkContext.setLogLevel("OFF")
@@ -39,7 +41,6 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     conf = {
         UNSLICED_MAX_BYTES: "0",
         KEY_FILTER_MIN_BYTES: "0",
-        KEY_FILTER_MIN_RATIO: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

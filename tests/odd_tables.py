@@ -77,6 +77,16 @@ STOCK: Choices = {
     "op": (pa.string(), OPS),
     "updated_at": (TIME, SEQUENCES),
 }
+VENDOR: Choices = {
+    "vendor_id": (pa.int64(), IDS),
+    "vendor_name": (pa.string(), TEXTS),
+    "terms": (pa.string(), [None, "net_30", "NET_30"]),
+    "updated_at": (TIME, SEQUENCES),
+    "fax": (pa.string(), [None, "555-0100"]),
+    "lead_days": (pa.int32(), [None, 0, 2**31 - 1]),
+    "credit_limit": (MONEY, AMOUNTS),
+    "certified": (pa.bool_(), [None]),
+}
 NUMBER_TEXTS = ["4", " -0.5 ", "-999", "999999999.999", "007.10", "4,5", "4 C", "1e3", "NaN", "4\n", "1.2345", "", None]
 READING: Choices = {
     "sensor_id": (pa.int64(), IDS),
@@ -122,6 +132,8 @@ def build(seed: int = 1) -> dict[str, pa.Table]:
         "web_landing": _web_log(draw),
         "stores": _stores(),
         "promotions": _promotions(draw),
+        "vendors_raw": _deliveries(draw, "change_id", VENDOR, {-1: 0, 0: 30, 2: 0, 5: 30}),
+        "shipment_landing": _web_log(draw),
     }
 
 

@@ -8,12 +8,14 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators.changes import ChangeSpec, current_rows, history, rows_as_of, tracked_history
 from millrace.session import side_by_side
 from millrace.sinks.table import Batch
 from millrace.sinks.workspace import Workspace
-from millrace.streaming.cdc import CurrentState, History, LastBatchWins, RepairedHistory
+from millrace.streaming.cdc import CurrentState, LastBatchWins
+from millrace.streaming.history import History, RepairedHistory, SnapshotHistory, TrackedHistory
 from tests.comparing import frame, in_order, rows_of
 
 COLUMNS = "key int, seq int, status string"
@@ -95,33 +97,80 @@ def test_every_received_change_is_accounted_for(workspace):
     assert (outcome.repeated_rows, outcome.applied_rows, outcome.new_keys) == (1, 2, 1)
 
 
-def test_history_over_many_batches_matches_applying_each_change_in_turn(strained_spark, tmp_path):
+def overlapping_batches():
+    """Twelve batches whose sequences overlap, so that many changes are late."""
     draw = random.Random(4)
-    batches = []
     for step in range(12):
         points = {(draw.choice([1, 1, 2, 3, 4]), draw.randrange(3 * step, 3 * step + 12)) for _ in range(8)}
-        batches.append([(key, seq, draw.choice(["a", "b", "gone"])) for key, seq in sorted(points)])
-    applied = {}
-    for key, seq, status in itertools.chain(*batches):
-        if key not in applied or seq > applied[key][-1][0]:
-            applied.setdefault(key, []).append((seq, status))
+        yield [(key, seq, draw.choice(["a", "b", "gone"])) for key, seq in sorted(points)]
+
+
+def in_turn(changes):
+    applied = []
+    for change in changes:
+        applied += [change] * (not applied or change[1] > applied[-1][1])
+    return applied
+
+
+def on_a_new_status(changes):
+    return [next(run) for _, run in itertools.groupby(in_turn(changes), key=lambda change: change[2])]
+
+
+def however_late(changes):
+    return sorted({change[1]: change for change in reversed(changes)}.values())
+
+
+@pytest.mark.parametrize(
+    ("kind", "opening"),
+    [(History, in_turn), (partial(TrackedHistory, tracked=["status"]), on_a_new_status), (RepairedHistory, however_late)],
+)
+def test_history_over_many_batches_matches_applying_each_change_by_hand(strained_spark, tmp_path, kind, opening):
+    batches = list(overlapping_batches())
+    by_key = [opening([change for change in itertools.chain(*batches) if change[0] == key]) for key in range(5)]
     expected = [
-        (key, status, seq, following and following[0], following is None)
-        for key, changes in applied.items()
-        for (seq, status), following in itertools.zip_longest(changes, changes[1:])
+        (key, status, seq, following and following[1], following is None)
+        for changes in by_key
+        for (key, seq, status), following in itertools.zip_longest(changes, changes[1:])
         if status != "gone"
     ]
-    target = fed(Workspace(strained_spark, str(tmp_path)), History, batches, WITH_DELETES)
-    assert rows_of(target.read()) == in_order(expected)
+    target = fed(Workspace(strained_spark, str(tmp_path)), kind, batches, WITH_DELETES)
+    assert rows_of(target.read().drop("settled_load")) == in_order(expected)
     assert (tmp_path / "tables/target/snapshots").exists()
-
-
-def test_a_log_may_gain_a_column(spark, workspace):
-    fed(workspace, History, [[(1, 10, "a")]])
-    wider = frame(spark, [(1, 20, "b", "red")], f"{COLUMNS}, colour string")
-    target = History(workspace, "target", "A table under test.", wider, SPEC)
-    target.apply(wider, Batch("target", 1))
-    assert rows_of(target.read().select("status", "colour", "__end_at")) == [("a", None, 20), ("b", "red", None)]
+    assert target.table.once_open().count() <= 3 * len(by_key)
+
+
+def test_an_untracked_change_updates_the_open_version_and_moves_the_mark(workspace):
+    batches = [[(1, 10, "a")], [(1, 30, "a")], [(1, 20, "late")], [(1, 40, "a"), (1, 50, None), (1, 60, None)]]
+    target = fed(workspace, partial(TrackedHistory, tracked=["status"]), batches, ChangeSpec(["key"], F.col("seq") + 1))
+    assert rows_of(target.read()) == [(1, 40, "a", 11, 51, False), (1, 60, None, 51, None, True)]
+    assert [target.outcomes_of(2)[name] for name in ("received_rows", "late_rows", "applied_rows")] == [1, 1, 0]
+
+
+@pytest.mark.parametrize("kind", [History, RepairedHistory, partial(TrackedHistory, tracked=["status"])])
+def test_a_log_may_gain_a_column_and_lose_it_again(spark, workspace, kind):
+    fed(workspace, kind, [[(1, 10, "a")]])
+    later = frame(spark, [(1, 20, "b", "red")], f"{COLUMNS}, colour string"), frame(spark, [(1, 30, "c")], COLUMNS)
+    for number, changes in enumerate(later, 1):
+        target = kind(workspace, "target", "A table under test.", changes, SPEC)
+        target.apply(changes, Batch("target", number))
+    versions = target.read().select("status", "colour", "__end_at")
+    assert rows_of(versions) == [("a", None, 20), ("b", "red", 30), ("c", None, None)]
+
+
+def test_snapshots_open_and_close_versions_across_restarts_and_replays(spark, workspace):
+    def apply(rows, number):
+        snapshot = frame(spark, rows, "key int, status string")
+        versions = SnapshotHistory(workspace, "target", "A table under test.", snapshot, ["key"])
+        versions.apply(snapshot, number)
+        return rows_of(versions.table.read())
+
+    first = [(1, "a"), (1, "a"), (2, None), (None, "keyless")]
+    assert apply(first, -1) == apply([], -1) == apply(first, 2) == [(1, "a", -1, None, True), (2, None, -1, None, True)]
+    apply([(1, "A")], 5)
+    apply([], 6)
+    assert apply([(2, None)], 9) == [(1, "A", 5, 6, False), (1, "a", -1, 5, False), (2, None, -1, 5, False), (2, None, 9, None, True)]
+    with pytest.raises(ValueError, match="already taken"):
+        apply(first, 7)
 
 
 def test_ties_without_a_tie_break_do_not_depend_on_row_order(spark):

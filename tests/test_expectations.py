@@ -6,8 +6,10 @@ import pytest
 from pyspark import TaskContext
 
 from millrace.operators.expectations import ExpectationFailed, Rule, expect, expect_or_drop, expect_or_fail
+from millrace.operators.merging import Accumulate
 from millrace.sinks.checked import QualityGate
 from millrace.sinks.table import Batch
+from millrace.streaming.totals import CheckedTotals
 from tests.comparing import rows_of
 
 
@@ -70,3 +72,34 @@ def test_rules_need_a_known_policy_and_distinct_names(workspace, prices):
         Rule("rule", "true", "ignore")
     with pytest.raises(ValueError, match="distinct names"):
         QualityGate(workspace).publish(workspace.view("prices", "Checked."), prices, [expect("rule", "true")] * 2)
+
+
+def test_a_guard_halts_a_batch_before_its_sink_and_logs_each_outcome_once(workspace, prices):
+    gate, received = QualityGate(workspace), []
+
+    def guarded(rule):
+        return gate.guard("prices", [rule("has_id", "id IS NOT NULL")], lambda rows, _: received.append(rows_of(rows)))
+
+    for _ in range(2):
+        with pytest.raises(ExpectationFailed, match="has_id"):
+            guarded(expect_or_fail)(prices, Batch("flow", 0))
+    assert received == []
+    for _ in range(2):
+        guarded(expect_or_drop)(prices, Batch("flow", 0))
+    assert received == [[(1, 2), (2, 1)]] * 2
+    assert logged(gate) == [("has_id", "drop", 2, 1, 2, "published"), ("has_id", "fail", 2, 1, 0, "failed")]
+
+
+def test_a_hidden_total_outlasts_a_restart_and_a_compaction_and_a_strict_rule_stops_an_update(spark, workspace):
+    def add(amount, number):
+        rows = spark.sql(f"SELECT 1 AS id, {amount}L AS total")
+        rules = [expect_or_drop("positive", "total > 0"), expect_or_fail("plausible", "total < 100")]
+        totals = CheckedTotals(workspace, "totals", "Totals.", rows, Accumulate(["id"], {"total": "sum"}), rules)
+        totals.add(rows, Batch("flow", number))
+        totals.table.compact()
+        return rows_of(totals.table.read())
+
+    assert [add(5, 0), add(-8, 1), add(-8, 1), add(4, 2)] == [[(1, 5)], [], [], [(1, 1)]]
+    with pytest.raises(ExpectationFailed, match="plausible"):
+        add(99, 3)
+    assert add(0, 3) == [(1, 1)]

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from millrace.session import fork_session
 from millrace.settings import MAX_BATCH_BYTES
-from millrace.sinks.view import temporary_view
-from millrace.sources.loads import LoadFeed, deliveries
+from millrace.sinks.view import temporary_view, view_comments
+from millrace.sources.inventory import SourceChanged
+from millrace.sources.loads import LoadedTable, LoadFeed
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.appends import append_flow
-from millrace.streaming.flow import Flow, bundle, fan_out, unbundle
+from millrace.streaming.flow import Flow, fan_out
 from millrace.streaming.totals import RunningTotals
 from tests.comparing import rows_of
 
@@ -26,10 +27,18 @@ class Crash(RuntimeError):
     pass
 
 
-def feed_of(workspace, loads, name="numbers"):
-    """A feed in which each load has the ids 0 to 3, in two files."""
-    rows = workspace.flow_session.range(0, 4, 1, 2).withColumn("load_no", F.explode(F.lit(loads)))
-    return LoadFeed(rows, workspace.landing("test", name))
+def table_of(workspace, loads, name="numbers"):
+    """A source in which each load has the ids 0 to 3, in two files. Loads that it has already are left alone."""
+    source = Path(workspace.target).parent
+    for load in loads:
+        for first in (0, 2):
+            if not (source / f"{name}.parquet" / f"{load}-{first}.parquet").exists():
+                add_file(source, f"{load}-{first}", [first, first + 1], [load] * 2, name)
+    return LoadedTable(read_table(workspace.flow_session, str(source), name), workspace.inventory("test", name))
+
+
+def feed_of(workspace, loads, consumer="test"):
+    return LoadFeed(workspace.deliveries(consumer), table_of(workspace, loads))
 
 
 def crashing_in(number, sink):
@@ -43,13 +52,19 @@ def crashing_in(number, sink):
     return store_then_crash
 
 
-def add_file(folder: Path, name: str, ids: list[int]) -> Path:
-    path = folder / "numbers.parquet" / f"{name}.parquet"
+def add_file(folder: Path, name: str, ids: list[int], loads: list[int] | None = None, table: str = "numbers") -> Path:
+    path = folder / f"{table}.parquet" / f"{name}.parquet"
     path.parent.mkdir(exist_ok=True)
-    pq.write_table(pa.table({"id": ids}), path)
+    pq.write_table(pa.table({"id": ids} | ({"load_no": pa.array(loads, pa.int32())} if loads else {})), path)
     return path
 
 
+def delivered(feed):
+    """The rows of each delivery that has been waiting."""
+    before = len(feed.arrived())
+    return [rows_of(*feed.read(delivery)) for delivery in feed.deliveries() if delivery.number >= before]
+
+
 def test_each_load_is_one_batch_in_numeric_order_even_across_a_crash(workspace):
     seen = []
 
@@ -58,59 +73,90 @@ def test_each_load_is_one_batch_in_numeric_order_even_across_a_crash(workspace):
 
     feed = feed_of(workspace, [10, -1, 0, 9])
     with pytest.raises(Crash):
-        Flow(workspace.progress("test"), feed.stream(), crashing_in(1, note)).follow(feed)
+        Flow(workspace.progress("test"), feed, crashing_in(1, note)).follow()
     feed = feed_of(workspace, [10, -1, 0, 9, 11])
-    Flow(workspace.progress("test"), feed.stream(), note).follow(feed)
+    Flow(workspace.progress("test"), feed, note).follow()
     assert seen == [(0, (-1, 4)), (1, (0, 4)), (1, (0, 4)), (2, (9, 4)), (3, (10, 4)), (4, (11, 4))]
 
 
 def test_a_load_that_arrived_just_before_a_crash_keeps_its_own_batch(workspace):
     table, feed = workspace.append_table("numbers", "Numbers."), feed_of(workspace, [1, 2, 3])
-    flow = append_flow(workspace, "flow", feed.stream(), table)
+    flow = append_flow(workspace, "flow", feed, table)
     with pytest.raises(Crash):
-        replace(flow, sink=crashing_in(0, table.append)).follow(feed)
+        replace(flow, sink=crashing_in(0, table.append)).follow()
     feed.deliver([2])
-    flow.follow(feed)
+    flow.follow()
     loads = [rows_of(table.read([batch]).groupBy("load_no").count()) for batch in table.appended()]
     assert loads == [[(1, 4)], [(2, 4)], [(3, 4)]]
 
 
-def test_a_refresh_opens_only_the_files_of_its_load(workspace):
+def test_a_delivery_opens_only_the_source_files_of_its_load_and_copies_none(workspace):
     feed = feed_of(workspace, [1, 2])
-    for load in deliveries(feed):
-        assert {Path(file).parent.name for file in feed.read([load]).inputFiles()} == {f"load_no={load}"}
-
-
-def test_bundled_streams_advance_in_step(workspace):
-    left, right, seen = feed_of(workspace, [1, 2], "left"), feed_of(workspace, [2, 3], "right"), []
+    for delivery in feed.deliveries():
+        (rows,) = feed.read(delivery)
+        assert {Path(file).name for file in rows.inputFiles()} == {f"{delivery.load}-{n}.parquet" for n in (0, 2)}
+    assert not list(Path(workspace.target).rglob("*.parquet"))
+
+
+def test_a_file_that_mixes_loads_is_split_once_for_all_consumers(spark, workspace, tmp_path):
+    add_file(tmp_path, "mixed {100%}", [1, 2, 3], [1, 2, 1])
+    add_file(tmp_path, "pure [50%]", [4], [2])
+    for consumer in ("first", "second"):
+        assert delivered(feed_of(workspace, [], consumer)) == [[(1, 1), (3, 1)], [(2, 2), (4, 2)]]
+    assert sum(pq.read_metadata(file).num_rows for file in Path(workspace.target).rglob("*.parquet")) == 3
+
+
+def test_the_rest_of_a_load_and_a_lower_load_are_further_deliveries(workspace, tmp_path):
+    add_file(tmp_path, "half", [1, 2], [2, 3])
+    assert delivered(feed_of(workspace, [])) == [[(1, 2)], [(2, 3)]]
+    add_file(tmp_path, "rest", [3], [3])
+    add_file(tmp_path, "late", [4], [1])
+    assert delivered(feed_of(workspace, [])) == [[(4, 1)], [(3, 3)]]
+    assert delivered(feed_of(workspace, [])) == []
+    assert delivered(feed_of(workspace, [], "newcomer")) == [[(4, 1)], [(1, 2)], [(2, 3), (3, 3)]]
+
+
+def test_a_rewritten_file_may_gain_a_load_but_not_change_one(workspace, tmp_path):
+    add_file(tmp_path, "all", [1, 2], [1, 2])
+    delivered(feed_of(workspace, []))
+    add_file(tmp_path, "all", [1, 2, 3, 4], [1, 2, 3, 4])
+    assert delivered(feed_of(workspace, [])) == [[(3, 3)], [(4, 4)]]
+    add_file(tmp_path, "all", [1, 2, 3, 4, 5], [1, 2, 3, 4, 4])
+    with pytest.raises(SourceChanged, match="full refresh"):
+        feed_of(workspace, [])
+
+
+def test_the_tables_of_one_feed_advance_in_step(workspace):
+    feed = LoadFeed(workspace.deliveries("test"), table_of(workspace, [1, 2], "one"), table_of(workspace, [2, 3], "other"))
+    seen = []
 
-    def note(rows, _):
-        seen.append([rows_of(unbundle(rows, name).select("load_no").distinct()) for name in ("one", "other")])
+    def note(one, other, _):
+        seen.append([rows_of(rows.select("load_no").distinct()) for rows in (one, other)])
 
-    Flow(workspace.progress("test"), bundle(one=left.stream(), other=right.stream()), note).follow(left, right)
+    Flow(workspace.progress("test"), feed, note).follow()
     assert seen == [[[(1,)], []], [[(2,)], [(2,)]], [[], [(3,)]]]
 
 
 def test_a_restart_serves_the_target_that_a_fan_out_missed(workspace):
     feed = feed_of(workspace, [1, 2])
     first, second = (workspace.append_table(name, name) for name in ("first", "second"))
-    flow = Flow(workspace.progress("test"), feed.stream(), fan_out(first.append, second.append))
+    flow = Flow(workspace.progress("test"), feed, fan_out(first.append, second.append))
     with pytest.raises(Crash):
-        replace(flow, sink=fan_out(first.append, crashing_in(0, lambda *_: None))).follow(feed)
+        replace(flow, sink=fan_out(first.append, crashing_in(0, lambda *_: None))).follow()
     assert (len(first.appended()), len(second.appended())) == (1, 0)
-    flow.follow(feed)
+    flow.follow()
     assert rows_of(first.read()) == rows_of(second.read()) and first.read().count() == 8
 
 
 def test_running_totals_survive_a_crash_after_their_write(workspace):
     feed, table = feed_of(workspace, [1, 2, 3]), workspace.append_table("numbers", "Numbers.")
-    silver = append_flow(workspace, "flow", feed.stream(), table)
+    silver = append_flow(workspace, "flow", feed, table)
     totals = RunningTotals(workspace, "counts", "Counts.", table, ["id"], lambda rows: rows.groupBy("id").count(), True)
     with pytest.raises(Crash):
-        for _ in deliveries(feed):
+        for _ in feed.deliveries():
             silver.run()
             replace(totals.flow, sink=crashing_in(1, totals.flow.sink)).run()
-    for _ in deliveries(feed):
+    for _ in feed.deliveries():
         silver.run()
         totals.flow.run()
     assert rows_of(totals.table.read()) == [(number, 3) for number in range(4)]
@@ -133,15 +179,14 @@ def test_a_partitioned_source_keeps_its_partition_column(spark, workspace, tmp_p
     spark.range(2).selectExpr("id", "7 AS load_no").write.parquet(f"{tmp_path}/numbers.parquet", partitionBy="load_no")
     table = workspace.append_table("numbers", "Numbers.")
     append_flow(workspace, "flow", stream_table(spark, str(tmp_path), "numbers"), table).run()
-    assert rows_of(table.read()) == [(0, 7), (1, 7)]
+    assert [rows_of(table.read())] == delivered(feed_of(workspace, [])) == [[(0, 7), (1, 7)]]
 
 
 def test_a_column_that_new_source_files_add_reaches_the_table(spark, workspace, tmp_path):
-    merging = fork_session(spark, {"spark.sql.parquet.mergeSchema": "true"})
     table = workspace.append_table("numbers", "Numbers.")
     for rows in ("SELECT 1 AS id", "SELECT 2 AS id, 'new' AS label"):
         spark.sql(rows).write.parquet(f"{tmp_path}/numbers.parquet", mode="append")
-        append_flow(workspace, "flow", stream_table(merging, str(tmp_path), "numbers"), table).run()
+        append_flow(workspace, "flow", stream_table(spark, str(tmp_path), "numbers"), table).run()
     assert rows_of(table.read()) == [(1, None), (2, "new")]
 
 
@@ -166,7 +211,17 @@ def test_catalog_tables_are_sources_too(spark, workspace):
     assert rows_of(table.read()) == rows_of(read_table(spark, "catalog:spark_catalog.shop", "numbers")) != []
 
 
-def test_a_temporary_view_stays_a_stream_and_stays_in_its_run(spark, workspace):
-    view = temporary_view("private_numbers", feed_of(workspace, [1]).stream())
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_catalog_tables_arrive_load_by_load_too(spark, workspace, file_format):
+    name = f"numbers_in_{file_format}"
+    spark.range(0, 2, 1, 2).selectExpr("id", "int(id) AS load_no").write.saveAsTable(name, format=file_format)
+    table = LoadedTable(read_table(spark, "catalog:default", name), workspace.inventory("test", name))
+    assert delivered(LoadFeed(workspace.deliveries("test"), table)) == [[(0, 0)], [(1, 1)]]
+
+
+def test_a_temporary_view_has_its_comment_stays_a_stream_and_stays_in_its_run(spark, workspace, tmp_path):
+    add_file(tmp_path, "a", [1])
+    view = temporary_view("private_numbers", stream_table(workspace.flow_session, str(tmp_path), "numbers"), "It's mine.")
     assert view.isStreaming and not workspace.tables()
+    assert view_comments(workspace.flow_session) == {"private_numbers": "It's mine."}
     assert not spark.catalog.tableExists("private_numbers")

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
-from pyspark.sql.types import DataType
 
-from millrace.operators.inference import MAX_LISTED_TYPES, widen
-from millrace.plans.landing.evolving import landing_inferred_table
+from millrace.operators import inference
+from millrace.operators.inference import MAX_DEPTH, MAX_FIELDS, MAX_PATHS
+from millrace.plans.landing.evolving import (
+    landing_inferred_table,
+    landing_schema_evolution,
+    refresh_mode_on_schema_change,
+    shipment_inferred_table,
+)
 from millrace.sources.landing import stream_lines
 from millrace.streaming.appends import inferring_flow
 from tests.comparing import duck, frame, rows_of
@@ -24,6 +30,13 @@ def ingested(workspace, *loads):
     return workspace.tables()["documents"].read().orderBy("load_no")
 
 
+def web_log(spark, tmp_path, *loads):
+    """A source whose web log has these loads of lines."""
+    lines = [(number, line) for number, load in enumerate(loads) for line in load]
+    frame(spark, lines, "load_no int, payload string").write.parquet(f"{tmp_path}/web_landing.parquet")
+    return str(tmp_path)
+
+
 def without_nulls(value):
     if isinstance(value, dict):
         return {name: without_nulls(member) for name, member in value.items() if member is not None}
@@ -34,21 +47,26 @@ def documents(table):
     return [without_nulls(row.asDict(recursive=True)) for row in table.drop("load_no").collect()]
 
 
-@pytest.mark.parametrize(
-    ("known", "seen", "expected"),
-    [
-        ("void", "bigint", "bigint"),
-        ("bigint", "decimal(3,2)", "decimal(21,2)"),
-        ("bigint", "decimal(30,25)", "double"),
-        ("bigint", "boolean", "variant"),
-        ("array<void>", "array<struct<a: bigint>>", "array<struct<a: bigint>>"),
-        ("struct<a: bigint>", "struct<a: double, b: string>", "struct<a: double, b: string>"),
-        ("struct<a: bigint>", "struct<A: bigint>", "variant"),
-        ("struct<a: bigint>", "array<bigint>", "variant"),
-    ],
-)
-def test_types_widen_to_hold_both(spark, known, seen, expected):
-    assert widen(DataType.fromDDL(known), DataType.fromDDL(seen)) == DataType.fromDDL(expected)
+WIDENINGS = [
+    ("null", "1", "bigint"),
+    ("1", "1.25", "decimal(21,2)"),
+    ("1.5", "1e3", "double"),
+    ("9007199254740993", "1e3", "string"),
+    ("1", "12345." + "1" * 25, "string"),
+    ("1", "true", "string"),
+    ("[]", '[{"a": 1}]', "array<struct<a:bigint>>"),
+    ('{"a": 1}', '{"a": 1e0, "b": ""}', "struct<a:double,b:string>"),
+    ('{"a": 1}', '{"A": 1}', "map<string,bigint>"),
+    ('{"a": 1}', "[1]", "string"),
+]
+
+
+@pytest.mark.parametrize("loads", [[[0], [1]], [[1], [0]], [[0, 1]]])
+def test_types_widen_to_hold_both_in_any_order(workspace, loads):
+    lines = ["{" + ", ".join(f'"f{n}": {case[side]}' for n, case in enumerate(WIDENINGS)) + "}" for side in (0, 1)]
+    table = ingested(workspace, *([lines[side] for side in load] for load in loads)).drop("load_no")
+    assert dict(table.dtypes) == {f"f{n}": expected for n, (*_, expected) in enumerate(WIDENINGS)}
+    assert sum(value is not None for row in table.collect() for value in row) == 2 * len(WIDENINGS) - 1
 
 
 def test_nested_values_keep_their_meaning_as_types_widen(workspace):
@@ -77,15 +95,37 @@ def test_a_field_of_mixed_types_becomes_text_and_loses_no_value(workspace):
 
 
 def test_awkward_numbers_lose_no_row(workspace):
-    numbers = ["0.0", "-0", "0.001", "100.0", "1.50", str(2**64), "1e2", "1e999", "0." + "1" * 50]
-    lines = [f'{{"alone_{index}": {number}, "mixed": {number}}}' for index, number in enumerate(numbers)]
-    stored = {name: float(value) for each in documents(ingested(workspace, lines)) for name, value in each.items()}
-    assert [stored[f"alone_{index}"] for index in range(len(numbers))] == list(map(float, numbers))
+    numbers = {"0.0": 0, "-0": 0, "0.001": Decimal("0.001"), "1.50": Decimal("1.5"), str(2**64): 2**64, "1e2": 100}
+    lines = [f'{{"alone_{n}": {number}, "mixed": {number}, "n": {n}}}' for n, number in enumerate([*numbers, "1e999"])]
+    stored = sorted(documents(ingested(workspace, lines)), key=lambda each: each["n"])
+    assert [each[f"alone_{n}"] for n, each in enumerate(stored)] == [*numbers.values(), float("inf")]
+    assert [Decimal(each["mixed"]) for each in stored[:-1]] == list(numbers.values())
+
+
+def test_long_ids_and_null_members_outlast_any_widening(workspace):
+    first = ['{"id": 9007199254740993, "d": {"a": null, "b": 1}}']
+    table = ingested(workspace, first, ['{"id": 1e3, "d": {"b": 2}}'], ['{"id": 9007199254740995}'], ['{"id": "x", "d": 7}'])
+    assert documents(table) == [
+        {"id": "9007199254740993", "d": '{"a":null,"b":1}'},
+        {"id": "1000.0", "d": '{"b":2}'},
+        {"id": "9007199254740995"},
+        {"id": "x", "d": "7"},
+    ]
+
 
+def test_a_line_that_repeats_a_name_is_a_row_in_all_three_jobs(spark, tmp_path):
+    source = web_log(spark, tmp_path, ['{"id":"x","id":1,"d":{"a":"x","a":1}}', '{"id":2,"d":{"a":2}}'])
+    assert rows_of(landing_inferred_table(spark, source).select("id", "d.a")) == [(1, 1), (2, 2)]
+    assert rows_of(landing_schema_evolution(spark, source)) == [("d", 0, 2, 0), ("id", 0, 2, 0)]
+    assert rows_of(refresh_mode_on_schema_change(spark, source)) == [(0, 2, 0, "full", 2, 2)]
 
-def test_a_deeply_nested_value_is_kept_as_text(workspace):
-    nested = "[" * 200 + "1" + "]" * 200
-    assert documents(ingested(workspace, [f'{{"deep": {nested}, "id": 1}}'])) == [{"deep": nested, "id": 1}]
+
+def test_a_deeply_nested_value_is_typed_as_far_as_it_goes_and_text_below(workspace):
+    def nested(depth, inner="1"):
+        return "[" * depth + inner + "]" * depth
+
+    expected = json.loads(nested(MAX_DEPTH, json.dumps(nested(200 - MAX_DEPTH))))
+    assert documents(ingested(workspace, [f'{{"deep": {nested(200)}, "id": 1}}'])) == [{"deep": expected, "id": 1}]
 
 
 def test_nested_names_may_hold_any_characters(workspace):
@@ -98,10 +138,31 @@ def test_names_that_clash_get_columns_of_their_own(workspace):
     assert documents(table) == [{"id": 1, "a.b `c`": 2}, {"ID_2": 3, "id": 4, "load_no_2": 5, "_2": 6, "error": 7}]
 
 
-def test_documents_of_very_many_shapes_are_merged_in_spark(workspace):
-    shapes = [{"flags": {f"f{bit}": 1 for bit in range(12) if n >> bit & 1}} for n in range(1, MAX_LISTED_TYPES + 50)]
-    stored = documents(ingested(workspace, map(json.dumps, shapes)))
-    assert sorted(map(json.dumps, stored)) == sorted(map(json.dumps, shapes))
+def test_a_fields_type_does_not_depend_on_another_with_very_many_shapes(workspace):
+    shapes = [{"flags": {f"f{bit}": 1 for bit in range(10) if n >> bit & 1}} for n in range(1, 1024)]
+    table = ingested(workspace, [*map(json.dumps, shapes), '{"n": 1}', '{"n": 2.5}'])
+    assert dict(table.dtypes)["n"] == "decimal(20,1)"
+    assert sorted(map(json.dumps, documents(table.where("n IS NULL")))) == sorted(map(json.dumps, shapes))
+
+
+def test_an_object_keyed_by_ids_becomes_a_map(workspace):
+    carts = [{"cart": {"items": {f"id{n}": {"units": n}}, "owner": n}} for n in range(3 * MAX_PATHS)]
+    table = ingested(workspace, map(json.dumps, carts[:2]), map(json.dumps, carts[2:]))
+    assert dict(table.dtypes)["cart"] == "struct<items:map<string,struct<units:bigint>>,owner:bigint>"
+    assert documents(table.orderBy("cart.owner")) == carts
+
+
+def test_a_very_wide_line_blocks_nothing_and_loses_nothing(workspace):
+    wide = {f"f{n}": n for n in range(12 * MAX_FIELDS)}
+    first, second, third = documents(ingested(workspace, ['{"id": 1}'], [json.dumps(wide)], ['{"id": 2, "new": [1]}']))
+    assert (first, third) == ({"id": 1}, {"id": 2, "other_fields": {"new": "[1]"}})
+    assert {name: int(text) for name, text in second.pop("other_fields").items()} | second == wide
+
+
+def test_fields_without_a_column_are_reported_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inference, "MAX_FIELDS", 1)
+    report = landing_schema_evolution(spark, web_log(spark, tmp_path, ['{"a": 1}'], ['{"b": 2, "c": null}']))
+    assert rows_of(report) == [("a", 0, 1, 1), ("b", 1, 1, 1)]
 
 
 def test_files_dropped_into_a_plain_folder_are_each_taken_once(workspace, tmp_path):
@@ -127,3 +188,25 @@ def test_the_inferred_web_log_gives_every_landed_object_back(spark, small_source
     types = dict(table.dtypes)
     assert types["device"].startswith("struct") and types["trials"].startswith("array")
     assert (types["consent"], types["status"]) == ("boolean", "string")
+
+
+def test_the_inferred_shipments_give_every_value_back_exactly(spark, medium_source):
+    def agree(stored, landed):
+        if isinstance(stored, str) and not isinstance(landed, str):
+            return json.loads(stored, parse_float=Decimal) == landed
+        if isinstance(stored, dict):
+            return landed.keys() <= stored.keys() and all(agree(stored[name], landed.get(name)) for name in stored)
+        if isinstance(stored, list):
+            return len(stored) == len(landed) and all(map(agree, stored, landed))
+        return (Decimal(repr(stored)) if isinstance(stored, float) else stored) == landed
+
+    table = shipment_inferred_table(spark, medium_source)
+    stored = defaultdict(list)
+    for row in table.drop("load_no").collect():
+        stored[row.shipment_id].append(row.asDict(recursive=True))
+    objects = duck(medium_source).sql("SELECT payload FROM shipment_landing WHERE json_valid(payload) AND payload LIKE '{%'")
+    landed = [json.loads(payload, parse_float=Decimal) for (payload,) in objects.fetchall()]
+    assert len(landed) == table.count()
+    for document in landed:
+        filled = {name: value for name, value in document.items() if value is not None}
+        assert any(agree(row, filled) for row in stored[document.get("shipment_id")]), document

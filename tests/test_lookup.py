@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from millrace.operators.lookup import likely_matches, lookup, narrowed_to
-from millrace.session import fork_session
+from millrace.operators.ranges import covering_ranges
+from millrace.session import estimated_bytes, fork_session
 from millrace.settings import KEY_FILTER_MIN_BYTES
 from tests.comparing import executed_plan, frame, rows_of
 
@@ -34,8 +37,30 @@ def test_the_key_filter_keeps_whole_keys_and_all_wanted_ones(spark):
     assert set(kept.values()) == {3}
 
 
-def test_a_table_is_narrowed_only_if_it_is_large_and_far_larger_than_the_batch(spark):
+def test_a_table_is_narrowed_if_it_is_large_however_large_the_batch_seems(spark):
     all_large = fork_session(spark, {KEY_FILTER_MIN_BYTES: "0"})
-    assert narrowed_to(all_large.range(10_000), all_large.range(10)).count() == 10
-    assert narrowed_to(all_large.range(10_000), all_large.range(5000)).count() == 10_000
+    huge_looking = all_large.range(200_000_000).where("id < 10")
+    assert estimated_bytes(huge_looking) > 1 << 30
+    assert narrowed_to(all_large.range(10_000), huge_looking).count() == 10
     assert narrowed_to(spark.range(10_000), spark.range(10)).count() == 10_000
+
+
+def test_narrowing_keeps_a_null_key_that_the_batch_has(strained_spark):
+    stored, wanted = (frame(strained_spark, rows, "key int") for rows in ([(None,), (1,), (2,)], [(None,), (2,)]))
+    assert rows_of(narrowed_to(stored, wanted)) == [(None,), (2,)]
+
+
+def test_ranges_cover_all_values_and_skip_the_widest_gaps(spark):
+    values = frame(spark, [(value,) for value in (-(2**63), 1, 2, 3, 7, 500, 2**63 - 1, None)], "value long")
+    assert covering_ranges(values, 4) == [(-(2**63), -(2**63)), (1, 7), (500, 500), (2**63 - 1, 2**63 - 1)]
+    assert covering_ranges(spark.range(10**6).union(spark.range(10**9, 10**9 + 5))) == [(0, 999_999), (10**9, 10**9 + 4)]
+    assert covering_ranges(spark.range(0)) == []
+
+
+def test_facts_with_a_null_key_are_spread_and_still_match_nothing(strained_spark):
+    spark = fork_session(strained_spark, {"spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(8000).selectExpr("id", "IF(id < 2, id, NULL) AS key")
+    joined = lookup(facts, spark.range(8000).selectExpr("id AS key", "1 AS found"), ["key"], spread_by="id")
+    partitions = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("found").alias("found"))
+    largest, found = partitions.selectExpr("max(rows)", "sum(found)").first()
+    assert largest < 1200 and found == 2

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.changes import history
 from millrace.operators.ranking import top_rows_per_key
-from millrace.plans.catalog import JOBS, stores_tables
+from millrace.plans.catalog import JOBS
 from millrace.plans.events.clicks import product_views
 from millrace.plans.medallion.batch import daily_revenue
 from millrace.plans.refresh.full import match_promotions
 from millrace.plans.retail import PRODUCTS, dated_sales
+from millrace.sinks.table import Parts
 from millrace.sources.tables import read_table
-from tests.comparing import executed_plan
+from tests import odd_tables
+from tests.comparing import executed_plan, physical_plan
+from tests.running import checks_in_background
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 
@@ -24,9 +28,30 @@ def shuffles(plan: str) -> int:
     return plan.count("Exchange hashpartitioning")
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS.values() if not stores_tables(job)])
-def test_reports_pair_no_rows_and_run_no_python(spark, small_source, job):
-    assert not re.search(UNSCALABLE, executed_plan(job(spark, small_source)))
+@pytest.fixture(scope="module")
+def planned(request, strained_spark, tmp_path_factory):
+    """Runs jobs on two loads with the plans for large input, and looks at each write, those of micro-batches too."""
+    staging = Parts.staging
+
+    def checked_staging(parts, rows, number):
+        assert not re.search(UNSCALABLE, physical_plan(rows)), parts.folder.path
+        return staging(parts, rows, number)
+
+    def check(name):
+        assert not re.search(UNSCALABLE, executed_plan(JOBS[name](strained_spark, source)))
+
+    two_loads = pc.field("load_no").isin([0, 3])
+    tables = {name: rows.filter(two_loads) if "load_no" in rows.schema.names else rows for name, rows in odd_tables.build().items()}
+    source = odd_tables.write(tables, tmp_path_factory.mktemp("planned"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Parts, "staging", checked_staging)
+        with checks_in_background(request, check) as checks:
+            yield checks
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_no_result_and_no_write_pairs_rows_or_runs_python(planned, job):
+    planned[job].result()
 
 
 def test_promotions_are_matched_by_an_equality(spark, small_source):

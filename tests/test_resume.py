@@ -40,6 +40,27 @@ INCREMENTAL_JOBS = [
     "landing_schema_evolution",
     "approx_distinct_customers",
     "approx_frequent_products",
+    "customer_erasure",
+    "cdc_quality_rules",
+    "running_totals_quality_rules",
+    "stream_scd2_tracked_columns",
+    "vendor_tables",
+]
+
+# The jobs whose result is the same in whatever order and in whatever parts the loads arrive.
+ORDER_FREE_JOBS = [
+    "refresh_after_corrections",
+    "refresh_filtered_view",
+    "stream_web_sessions",
+    "stream_medallion_daily_revenue",
+    "expect_warn_keep_all",
+    "expect_drop_positive_revenue",
+    "quality_violation_log",
+    "products_cdc_scd1",
+    "stock_scd1_composite_key",
+    "incremental_refresh_store_daily",
+    "landing_json_ingest",
+    "landing_schema_evolution",
 ]
 
 
@@ -47,13 +68,13 @@ class Killed(RuntimeError):
     pass
 
 
-def deliver(source: Path, name: str, loads: pc.Expression) -> None:
-    """Add a file with some loads to each table of ``source``. Tables without loads come whole the first time."""
+def deliver(source: Path, name: str, loads: pc.Expression, rows: slice = slice(None)) -> None:
+    """Add a file with those ``rows`` of some loads to each table. Tables without loads come whole the first time."""
     for table_name, table in odd_tables.build(seed=2).items():
         folder, has_loads = source / f"{table_name}.parquet", "load_no" in table.column_names
         if has_loads or not folder.exists():
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(table.filter(loads) if has_loads else table, folder / f"{name}.parquet")
+            pq.write_table(table.filter(loads)[rows] if has_loads else table, folder / f"{name}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +122,55 @@ def test_a_run_a_killed_run_and_a_restart_equal_one_run_over_everything(resumed,
     resumed[job].result()
 
 
+@pytest.fixture(scope="module")
+def caught_up(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("caught_up")
+
+    def check(name: str) -> None:
+        job, source, target = JOBS[name], root / name / "source", str(root / name / "target")
+        deliver(source, "half", pc.field("load_no") > 0, rows=slice(None, None, 2))
+        job(spark, str(source), target)
+        deliver(source, "rest", pc.field("load_no") > 0, rows=slice(1, None, 2))
+        deliver(source, "lower", pc.field("load_no") <= 0)
+        assert_matches_sql(job(spark, str(source), target), str(source), expected_sql(job))
+
+    with checks_in_background(request, check) as checks:
+        yield checks
+
+
+@pytest.mark.parametrize("job", ORDER_FREE_JOBS)
+def test_half_landed_loads_and_late_lower_ones_add_up_to_one_run_over_everything(caught_up, job):
+    caught_up[job].result()
+
+
+def test_a_view_with_a_version_per_load_takes_the_second_part_of_a_load(spark, tmp_path, workspace):
+    job = JOBS["refresh_after_dimension_change"]
+    deliver(tmp_path, "early", pc.field("load_no") < 11)
+    for name, rows in {"half": slice(None, None, 2), "rest": slice(1, None, 2)}.items():
+        deliver(tmp_path, name, pc.field("load_no") >= 11, rows)
+        result = job(spark, str(tmp_path), workspace.target)
+    assert_matches_sql(result, str(tmp_path), expected_sql(job))
+
+
+def test_two_jobs_on_one_target_keep_one_copy_of_a_source_that_mixes_loads(spark, odd_source, workspace):
+    for name in ("incremental_refresh_store_daily", "expect_drop_positive_revenue"):
+        JOBS[name](spark, odd_source, workspace.target)
+    files = (file for file in Path(workspace.target).rglob("*.parquet") if "tables" not in file.parts)
+    assert sum(pq.read_metadata(file).num_rows for file in files) == odd_tables.build()["sales_raw"].num_rows
+
+
+def test_a_full_refresh_of_one_job_leaves_another_its_progress(spark, tmp_path, workspace):
+    refreshed, other = JOBS["incremental_refresh_store_daily"], JOBS["expect_warn_keep_all"]
+    for load in (-2, 0):
+        deliver(tmp_path, str(load), pc.field("load_no") == load)
+        other(spark, str(tmp_path), workspace.target)
+    with workspace.full_refresh() as fresh:
+        refreshed(spark, str(tmp_path), fresh.target)
+    deliver(tmp_path, "late", pc.field("load_no") > 0)
+    for job in (refreshed, other):
+        assert_matches_sql(job(spark, str(tmp_path), workspace.target), str(tmp_path), expected_sql(job))
+
+
 def test_jobs_that_read_the_same_log_can_share_a_target(spark, odd_source, workspace):
     for name in ("products_cdc_scd1", "products_cdc_fan_out", "products_cdc_scd2"):
         assert_matches_sql(JOBS[name](spark, odd_source, workspace.target), odd_source, expected_sql(JOBS[name]))

@@ -6,18 +6,19 @@ from types import SimpleNamespace
 
 import pytest
 
-from millrace.plans.flows.divisions import parameterized_division_tables
+from millrace.plans.catalog import expected_sql
+from millrace.plans.flows.divisions import division_routed_tables, parameterized_division_tables
 from millrace.session import fork_session, shared_folder
 from millrace.settings import TABLES_LIST, Settings
 from millrace.sinks.workspace import Workspace
+from tests.comparing import assert_matches_sql
 
 
-def test_the_run_outranks_the_session_which_outranks_presets_and_defaults(spark):
-    session, presets = fork_session(spark, {TABLES_LIST: "['session']"}), {TABLES_LIST: "['preset']"}
+def test_the_run_outranks_the_session_which_outranks_the_defaults(spark):
+    session = fork_session(spark, {TABLES_LIST: "['session']"})
     assert Settings(spark).names(TABLES_LIST) == ["default"]
-    assert Settings(spark, None, presets).names(TABLES_LIST) == ["preset"]
-    assert Settings(session, None, presets).names(TABLES_LIST) == ["session"]
-    assert Settings(session, {TABLES_LIST: ' ["a", "b", "a"]'}, presets).names(TABLES_LIST) == ["a", "b"]
+    assert Settings(session).names(TABLES_LIST) == ["session"]
+    assert Settings(session, {TABLES_LIST: ' ["a", "b", "a"]'}).names(TABLES_LIST) == ["a", "b"]
 
 
 @pytest.mark.parametrize("text", ["", "region_a", "'region_a'", "[1]", "['a'] * 2", "[print('executed')]"])
@@ -27,6 +28,13 @@ def test_only_a_literal_list_of_names_is_accepted(spark, text, capsys):
     assert "executed" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", [parameterized_division_tables, division_routed_tables])
+def test_the_division_jobs_serve_the_listed_names(spark, odd_source, job):
+    names = "['region_a', 'region_b', 'region_c']"
+    result = job(spark, odd_source, settings={TABLES_LIST: names})
+    assert_matches_sql(result, odd_source, f"SET VARIABLE tables_list = {names}; {expected_sql(job)}")
+
+
 def test_a_name_added_to_the_list_catches_up_alone(spark, odd_source, workspace):
     def copies(names):
         rows = parameterized_division_tables(spark, odd_source, workspace.target, {TABLES_LIST: repr(names)})

@@ -78,10 +78,30 @@ def test_a_compaction_between_batches_changes_no_result(spark, workspace, rule,
         table.upsert(batch.drop("_deleted") if isinstance(rule, Accumulate) else batch, number)
         if number == 1:
             table.compact()
-    assert rows_of(workspace.tables()["amounts"].read()) == expected
+            query = table.query()
+    assert rows_of(workspace.tables()["amounts"].read()) == rows_of(spark.newSession().sql(query)) == expected
     assert rows_of(table.read(through=0)) == [(1, 5), (2, 6)]
 
 
+def test_another_session_follows_a_streaming_table_by_name_and_sees_no_unfinished_batch(spark, workspace):
+    table, reader = workspace.append_table("followed", "It's followed.").create(spark.range(0).schema), spark.newSession()
+    table.list_in_catalog("default")
+    assert reader.table("followed").dtypes == [("id", "bigint")] and reader.table("followed").isEmpty()
+    table.append(spark.range(1), Batch("north", 0))
+    table.append(spark.sql("SELECT 1L AS id, 'web' AS channel"), Batch("south", 0))
+    table.list_in_catalog("default")
+    with table.staging(spark.range(2, 3), Batch("north", 1)):
+        assert rows_of(reader.table("followed")) == [(0, None), (1, "web")]
+    assert rows_of(reader.table("followed")) == [(0, None), (1, "web"), (2, None)]
+    assert reader.catalog.getTable("followed").description == "It's followed."
+
+
+def test_a_name_belongs_to_one_kind_of_table(spark, workspace):
+    workspace.view("numbers", "Some numbers.").publish(spark.range(1))
+    with pytest.raises(ValueError, match="another job"):
+        workspace.append_table("numbers", "Some numbers.").create(spark.range(0).schema)
+
+
 def test_a_run_ends_with_a_snapshot_only_if_it_changed_much(spark, workspace):
     table = workspace.merge_table("numbers", "Numbers by key.", KeepNewest(["id"]))
     table.upsert(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"), 0)

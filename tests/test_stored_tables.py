@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from millrace.cli import main
+from millrace.plans.flows.erasure import customer_erasure
 from millrace.plans.landing.typed import landing_bad_line_quarantine
 from millrace.plans.medallion.batch import batch_medallion_daily_revenue, explore_daily_revenue
 from millrace.plans.medallion.stream import silver_sales_crash_restart
 from millrace.plans.quality.gates import products_quality_gate, quarantine_bad_sales, strict_date_gate
 from millrace.plans.reports.revenue import trusted_daily_revenue
+from millrace.plans.whole.published import AMOUNTS, streaming_tables_by_name
 from millrace.sinks.append import AppendTable
 from millrace.sources.loads import load_numbers
 from millrace.sources.tables import read_table
 from tests import odd_tables
-from tests.comparing import duck, rows_of
+from tests.comparing import duck, frame, rows_of
 
 
 @pytest.fixture
@@ -88,3 +94,47 @@ def test_the_cleaning_log_accounts_for_every_row_of_all_feeds(spark, odd_source,
     [(_, received, *fates, trusted)] = rows_of(stored(workspace, "trusted_sales_log"))
     assert received == stored(workspace, "all_sales").count() == sum(fates) + trusted
     assert trusted == stored(workspace, "trusted_sales").count() and all(fates)
+
+
+def test_published_tables_read_the_same_by_name_and_unstored_views_stay_unpublished(spark, odd_source, workspace):
+    streaming_tables_by_name(spark, odd_source, workspace.target, "by_name")
+    reader = spark.newSession()
+    listed = {table.name: table.description for table in reader.catalog.listTables("by_name")}
+    assert listed.keys() == {*AMOUNTS, "enr_sales_stream"} and all(listed.values())
+    for name in listed:
+        by_name = reader.sql(f"SELECT * FROM by_name.{name}")
+        assert by_name.dtypes == stored(workspace, name).dtypes and rows_of(by_name) == rows_of(stored(workspace, name))
+
+
+def customers_in_files(workspace):
+    """For each file of the target, apart from the list of erased ids, the customers that it holds."""
+    files = (file for file in Path(workspace.target).rglob("*.parquet") if "erased_customers" not in file.parts)
+    return {file: set(pq.ParquetFile(file).read()["customer_id"].to_pylist()) for file in files}
+
+
+def test_no_file_holds_an_erased_customer(spark, small_source, workspace):
+    customer_erasure(spark, small_source, workspace.target)
+    erased = {customer for (customer,) in stored(workspace, "erased_customers").collect()}
+    assert erased and not any(erased & customers for customers in customers_in_files(workspace).values())
+
+
+def test_an_erasure_replaces_only_the_files_concerned_and_names_those_of_earlier_runs(spark, workspace, tmp_path, capsys):
+    def deliver(load, customer, op):
+        sale = "sale_id long, load_no int, customer_id long, revenue decimal(18,2), note string"
+        change = "change_id long, load_no int, customer_id long, op string"
+        frame(spark, [(load, load, customer, 5, "note")], sale).write.parquet(f"{tmp_path}/sales_raw.parquet", "append")
+        frame(spark, [(load, load, customer, op)], change).write.parquet(f"{tmp_path}/customers_raw.parquet", "append")
+
+    deliver(1, 7, "INSERT")
+    deliver(2, 8, "INSERT")
+    customer_erasure(spark, str(tmp_path), workspace.target)
+    deliver(3, 7, "DELETE")
+    deliver(4, 7, "INSERT")
+    with pytest.warns(UserWarning, match="earlier runs"):
+        customer_erasure(spark, str(tmp_path), workspace.target)
+    sales = stored(workspace, "sales_log")
+    assert rows_of(sales.select("customer_id", "note")) == [*[(None, None)] * 3, (8, "note")]
+    assert any("_batch=1" in file for file in sales.inputFiles())
+    main(["leftovers", "--target", workspace.target])
+    listed = {Path(line.removeprefix("file:")) for line in capsys.readouterr().out.splitlines()}
+    assert listed == {file for file, customers in customers_in_files(workspace).items() if 7 in customers} != set()
