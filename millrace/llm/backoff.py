@@ -194,7 +194,9 @@ def _add_up(requests: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
 def _answer(requests: pa.Table) -> pa.Table:
     """The corpus counts for each request, in the order in which it asked, so that no key travels back."""
     totals, asked = _add_up(requests)
-    return requests.select(["length", "shard", "sender"]).append_column("counts", [[pack(totals[each]) for each in asked]])
+    return requests.select(["length", "shard", "sender"]).append_column(
+        "counts", [[pack(totals[each]) for each in asked]]
+    )
 
 
 def _vocabulary_size(requests: pa.Table) -> pa.Table:

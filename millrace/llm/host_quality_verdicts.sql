@@ -33,7 +33,9 @@ checked AS (
         ) AS failed_rules
     FROM texts LEFT JOIN repeats USING (doc_id)
 ),
-hosts AS (SELECT host, count(*) AS host_docs, count(*) FILTER (WHERE failed_rules <> '') AS failures FROM checked GROUP BY host),
+hosts AS (
+    SELECT host, count(*) AS host_docs, count(*) FILTER (WHERE failed_rules <> '') AS failures FROM checked GROUP BY host
+),
 prior AS (
     SELECT sum(failures) / sum(host_docs) AS mean,
         (sum(failures ** 2 / host_docs) - sum(host_docs) * mean ** 2) / (mean * (1 - mean)) - (count(*) - 1) AS excess,

@@ -20,10 +20,19 @@ UNSEEN = set("audio button canvas iframe noscript object script select style svg
 CONTROLS = set("button input select textarea".split())
 IMPLIED = set("html head body".split())
 # The open elements that a start tag closes, beside a paragraph.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+CLOSES = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Block elements that are laid out alike. The number of its line is an element's kind; 0 is any other.
-KIND_TAGS = ["h1", "h2 h3 h4 h5 h6", "p pre blockquote figcaption", "li dt dd", "ul ol dl", "td th", "table tbody thead tr"]
+KIND_TAGS = [
+    "h1", "h2 h3 h4 h5 h6", "p pre blockquote figcaption", "li dt dd", "ul ol dl", "td th", "table tbody thead tr"
+]
 KINDS = {tag: number for number, tags in enumerate(KIND_TAGS, 1) for tag in tags.split()}
 TITLE = KINDS["h1"]
 
@@ -38,7 +47,9 @@ FURNITURE_WORDS = (
     "popup promo rail recommended related search share sharing side sidebar signup social sponsor sponsored "
     "subscribe tags teaser toolbar trending widget"
 ).split()
-COMMENT_WORDS = "comment commentlist comments discussion feedback reactions replies reply respond responses thread".split()
+COMMENT_WORDS = (
+    "comment commentlist comments discussion feedback reactions replies reply respond responses thread"
+).split()
 CUE_WORDS = [CONTENT_WORDS, HEADER_WORDS, FURNITURE_WORDS, COMMENT_WORDS]
 CUES = len(CUE_TAGS) + len(CUE_WORDS)
 TAG_CUES = {tag: 1 << bit for bit, tags in enumerate(CUE_TAGS) for tag in tags.split()}

@@ -64,7 +64,9 @@ class _Tree:
         good, bad = self._nearest(nodes.cues & CONTENT_CUES > 0), self._nearest(nodes.cues & ~CONTENT_CUES > 0)
         # A wrapper of the whole page may well be called "has-sidebar", so the size of a marked element matters.
         for marked in (good, bad):
-            features += [_ratio(self.plain[marked], self.plain[self.root]), self.titles[self.root] - self.titles[marked]]
+            features += [
+                _ratio(self.plain[marked], self.plain[self.root]), self.titles[self.root] - self.titles[marked]
+            ]
         return [*features, nodes.depth[good] - nodes.depth[bad]]
 
     def siblings(self) -> list[np.ndarray]:
@@ -78,7 +80,9 @@ class _Tree:
         preceding[following] = self.number
         features = [figure[level] for level in self.lineage for figure in (alike[family], alike_share)]
         for beside in (following, preceding):
-            features += [np.append(figure, -1)[beside[self.element]] for figure in (self.plain, self.link_share, nodes.kind)]
+            features += [
+                np.append(figure, -1)[beside[self.element]] for figure in (self.plain, self.link_share, nodes.kind)
+            ]
         return [*features, np.bincount(parent)[parent][self.element], _ratio(self.plain, self.plain[self.parent])]
 
     def place(self) -> list[np.ndarray]:

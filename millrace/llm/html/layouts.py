@@ -89,7 +89,9 @@ class Layout:
         return f"<ul>{self._times(2, 8, lambda: self._main('li', 1, 40))}</ul>"
 
     def _quotation(self) -> str:
-        outer, inner = self.random.choice([("blockquote", "p"), ("blockquote", ""), ("pre", ""), ("figure", "figcaption")])
+        outer, inner = self.random.choice(
+            [("blockquote", "p"), ("blockquote", ""), ("pre", ""), ("figure", "figcaption")]
+        )
         return f"<{outer}>{self._main(inner, 3, 80)}</{outer}>"
 
     def _table(self) -> str:
@@ -124,7 +126,9 @@ class Layout:
         return f"<form>{self._some(0.6, self._heading, self._remark)}<label>{self._words(1, 4)}</label><input></form>"
 
     def _teasers(self) -> str:
-        item = self.random.choice(["<li>{}</li>", "<div><h3>{}</h3><p>{}</p></div>", "<article><h3>{}</h3>{}</article>"])
+        item = self.random.choice(
+            ["<li>{}</li>", "<div><h3>{}</h3><p>{}</p></div>", "<article><h3>{}</h3>{}</article>"]
+        )
         items = self._times(1, 6, lambda: item.format(self._link(10), self._words(6, 40)))
         return self._part("aside", FURNITURE_WORDS, self._some(0.7, self._heading) + items)
 
@@ -147,7 +151,9 @@ class Layout:
     def _name(self, names: list[str], always: bool = False) -> str:
         if always or self._chance(self.named):
             return f' class="{self.random.choice(names)}{self.random.choice(["", "", "", "-box", "-content"])}"'
-        return self.random.choice(["", f' class="{self.random.choice(NEUTRAL_NAMES)}"', f' class="x{self._count(1, 99)}"'])
+        return self.random.choice(
+            ["", f' class="{self.random.choice(NEUTRAL_NAMES)}"', f' class="x{self._count(1, 99)}"']
+        )
 
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.4):

@@ -108,7 +108,9 @@ class Similarity:
                 yield pa.record_batch(columns)
 
         further = "".join(f", {name} array<int>" for name in self.further_prefixes())
-        return texts.mapInArrow(sign, f"doc_id long, n_shingles long, fingerprint binary, prefix_0 array<long>{further}")
+        return texts.mapInArrow(
+            sign, f"doc_id long, n_shingles long, fingerprint binary, prefix_0 array<long>{further}"
+        )
 
     def further_prefixes(self) -> list[str]:
         """The columns of the signatures that hold the prefixes which are not indexed."""
@@ -240,10 +242,11 @@ def _tile_pairs(crowded: DataFrame, texts: DataFrame, tile_docs: int, keep: Keep
 
 def _tiles(crowded: DataFrame, tile_docs: int, keep: Keep) -> DataFrame:
     """Each document's ``tile``. A large component, its ``side``, fills tiles of its own; the rest go by first token."""
-    docs = keep(crowded.groupBy("doc_id", "component_id").agg(F.min("token").alias("token"), F.max("n_shingles").alias("size")))
+    figures = F.min("token").cast("string").alias("token"), F.max("n_shingles").alias("size")
+    docs = keep(crowded.groupBy("doc_id", "component_id").agg(*figures))
     sized = with_group_figures(docs, keep(docs.groupBy("component_id").count()), "component_id", "count")
     side = F.when(F.col("count") >= tile_docs, F.col("component_id"))
-    docs = keep(sized.withColumns({"side": side, "family": F.coalesce(F.concat(F.lit("side "), side), F.col("token").cast("string"))}))
+    docs = keep(sized.withColumns({"side": side, "family": F.coalesce(F.concat(F.lit("side "), side), "token")}))
     tiles_needed = F.ceil(F.sum(F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / tile_docs))))
     dealt = with_group_figures(docs, keep(docs.groupBy("family").agg(tiles_needed.alias("tiles"))), "family", "tiles")
     tile = F.concat_ws("/", "family", F.pmod(F.xxhash64("doc_id"), F.col("tiles")))

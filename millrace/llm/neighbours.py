@@ -71,7 +71,9 @@ def link_embeddings(
         counts = keep(_link_counts(nodes, graph, longest, min_cosine, tile_nodes, keep))
         groups = components(graph.where(IS_LINK).selectExpr("id AS a", "other AS b"), keep)
         figures = lookup(lookup(nodes.select("id", "fingerprint", "copies"), counts, ["id"]), groups, ["id"])
-        return stored(_by_row(rows, keep(figures)).withColumn("audited_recall", F.lit(_recall(audit, counts, F.col("nodes")))))
+        return stored(
+            _by_row(rows, keep(figures)).withColumn("audited_recall", F.lit(_recall(audit, counts, F.col("nodes"))))
+        )
 
 
 def _fingerprinted(vectors: DataFrame, group: Column) -> DataFrame:
@@ -145,7 +147,9 @@ def _link_counts(
         links = lookup(links, ends.toDF(end, f"copies_{end}", f"dense_{end}"), [end])
     links, in_dense_group = keep(links), F.expr("(dense_a AND dense_b) IS TRUE")
 
-    counts = links.where(~in_dense_group).selectExpr("stack(2, a, 1L, copies_b, b, 1L, copies_a) AS (id, nodes, vectors)")
+    counts = links.where(~in_dense_group).selectExpr(
+        "stack(2, a, 1L, copies_b, b, 1L, copies_a) AS (id, nodes, vectors)"
+    )
     if not links.where(in_dense_group).isEmpty():
         hubs = components(links.where(in_dense_group), keep).selectExpr("component_id AS hub", "id")
         cells = lookup(_cells(hubs, tile_nodes, keep, exhaustive=True), nodes, ["id"])

@@ -41,7 +41,9 @@ def pack_sequences(
     """
     if capacity < 1 or per_source < 1:
         raise ValueError("capacity and per_source must be at least 1")
-    sized = docs.select("doc_id", source.alias("source"), cluster.alias("cluster"), n_tokens.cast("long").alias("total"))
+    sized = docs.select(
+        "doc_id", source.alias("source"), cluster.alias("cluster"), n_tokens.cast("long").alias("total")
+    )
     starts = F.when(F.col("total") > 0, F.sequence(F.lit(0), F.col("total") - 1, F.lit(capacity)))
     length = F.least(F.col("total") - F.col("token_start"), F.lit(capacity))
     pieces = stored(sized.withColumn("token_start", F.explode(starts)).withColumn("n_tokens", length).drop("total"))
@@ -56,7 +58,9 @@ def pack_sequences(
         return placed.append_column("sequence_offset", [offsets]).drop_columns("shard")
 
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, f"{pieces.schema.toDDL()}, sequence_id long, sequence_offset long")
+    return dealt.groupBy("shard").applyInArrow(
+        pack_shard, f"{pieces.schema.toDDL()}, sequence_id long, sequence_offset long"
+    )
 
 
 @dataclass
@@ -68,7 +72,9 @@ class Bin:
     pieces_by_source: Counter = field(default_factory=Counter)
 
 
-def hardest_first(lengths: Sequence[int], sources: Sequence, clusters: Sequence, capacity: int, per_source: int) -> list[int]:
+def hardest_first(
+    lengths: Sequence[int], sources: Sequence, clusters: Sequence, capacity: int, per_source: int
+) -> list[int]:
     """The places of the pieces, by the part of a bin that each fills plus the part of all bins that its kind needs.
 
     By length alone, the short pieces of a large source would come last and find only full bins.

@@ -22,7 +22,9 @@ QUANTILE_ERROR = 0.001
 SORTED_AT_ONCE = 20_000
 
 
-def resample(docs: DataFrame, target: DataFrame, min_share: float, min_weight: float = 0.01, seed: int = 0) -> DataFrame:
+def resample(
+    docs: DataFrame, target: DataFrame, min_share: float, min_weight: float = 0.01, seed: int = 0
+) -> DataFrame:
     """Draw documents ``(doc_id, text)`` without replacement, in proportion to their importance weights.
 
     Adding Gumbel noise to each log weight and taking the top k is such a draw. k is the number of documents that

@@ -62,7 +62,9 @@ def likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return likely_matches(rows, keys, min(parts_for(keys.count(), KEYS_PER_FILTER_WORD), KEY_FILTER_WORDS))
 
 
-def count_slots(rows: DataFrame, slots: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int) -> np.ndarray:
+def count_slots(
+    rows: DataFrame, slots: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int
+) -> np.ndarray:
     """How often each number below ``size`` is among those that ``slots`` yields for all rows.
 
     Each task counts its own rows, a shuffle adds the counters up range by range, and only the sums are fetched.

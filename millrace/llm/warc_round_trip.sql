@@ -3,7 +3,9 @@ WITH payloads AS (
     FROM pages
 ),
 originals AS (
-    SELECT *, nullif(min(page_id) FILTER (WHERE payload_bytes >= 100) OVER (PARTITION BY payload_digest), page_id) AS refers_to
+    SELECT *,
+        nullif(min(page_id) FILTER (WHERE payload_bytes >= 100) OVER (PARTITION BY payload_digest), page_id)
+            AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest, IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

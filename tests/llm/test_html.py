@@ -37,7 +37,8 @@ LAYOUTS = {
         "<section id=comments>{remarks}</section></main><aside>{blurb}{blurb}</aside><footer>{blurb}</footer>"
     ),
     "class names": (
-        "<div class=cookieBar>{blurb}<button>OK</button></div><div id=topnav>{links}</div><div class='wrap has-sidebar'>"
+        "<div class=cookieBar>{blurb}<button>OK</button></div><div id=topnav>{links}</div>"
+        "<div class='wrap has-sidebar'>"
         "<div class=post>{title}<div class=post-body>{start}<div class=ad-slot>{blurb}</div>{rest}</div></div>"
         "<div class=sidebar>{blurb}{links}</div></div><div class=comment-list>{remarks}</div><div id=foot>{blurb}</div>"
     ),
@@ -79,7 +80,9 @@ def test_held_out_layouts_are_mostly_exact(spark, forest):
 def test_sample_pages_give_their_article_element(spark, forest, medium_source):
     def article(page):
         blocks = re.search("<article>(.*)</article>", page, re.DOTALL)[1].split("<p>")
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", each)).split()) for each in blocks)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", each)).split()) for each in blocks))
+        )
 
     pages = read_table(spark, medium_source, "pages")
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in rows_of(pages)]

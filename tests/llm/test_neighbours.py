@@ -17,7 +17,9 @@ EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
 
 def around(rng, centre, count, noise):
-    return list(centre / np.linalg.norm(centre) + noise * rng.standard_normal((count, len(centre))) / len(centre) ** 0.5)
+    return list(
+        centre / np.linalg.norm(centre) + noise * rng.standard_normal((count, len(centre))) / len(centre) ** 0.5
+    )
 
 
 def brute_force(rows):
@@ -36,8 +38,12 @@ def link(spark, rows, **parameters):
 def test_pairs_chains_loose_groups_and_a_hot_group_are_linked_as_by_brute_force(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((500, 32))
-    vectors = [*centres[40:], *[centres[0]] * 30, *around(rng, centres[0], 350, 0.1), *around(rng, centres[1], 20, 0.05)]
-    vectors += around(rng, centres[2], 90, 0.27) + [each for centre in centres[5:40] for each in around(rng, centre, 2, 0.26)]
+    vectors = [
+        *centres[40:], *[centres[0]] * 30, *around(rng, centres[0], 350, 0.1), *around(rng, centres[1], 20, 0.05)
+    ]
+    vectors += around(rng, centres[2], 90, 0.27) + [
+        each for centre in centres[5:40] for each in around(rng, centre, 2, 0.26)
+    ]
     vectors += [each for centre in around(rng, centres[3], 2, 0.2) for each in around(rng, centre, 45, 0.01)]
     vectors += [math.cos(step / 4) * centres[4] + math.sin(step / 4) * centres[39] for step in range(12)]
     rows = [(n, vector.tolist(), int(n % 10 == 0)) for n, vector in enumerate(rng.permutation(vectors))]

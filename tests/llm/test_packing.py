@@ -33,7 +33,9 @@ def brute_force(pieces, capacity, per_source):
 @pytest.mark.parametrize("per_source", [1, 2, 5])
 def test_each_piece_goes_to_the_tightest_compatible_bin(per_source):
     rng = random.Random(per_source)
-    pieces = [(rng.randint(1, 40), rng.choice([None, *"aaabcd"]), rng.choice([None, 0, 0, *range(30)])) for _ in range(400)]
+    pieces = [
+        (rng.randint(1, 40), rng.choice([None, *"aaabcd"]), rng.choice([None, 0, 0, *range(30)])) for _ in range(400)
+    ]
     assert list(best_fit(*zip(*pieces), 100, per_source)) == list(brute_force(pieces, 100, per_source))
 
 
@@ -60,14 +62,18 @@ def test_every_token_has_one_place_and_no_sequence_breaks_a_rule(spark):
 
 
 def test_a_source_with_a_third_of_all_documents_costs_little_room(spark):
-    docs = spark.range(3000).selectExpr("id AS doc_id", "ceil(exp(5.5 + randn(0))) AS size", "IF(id % 3 = 0, -1, id % 20) AS site")
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id", "ceil(exp(5.5 + randn(0))) AS size", "IF(id % 3 = 0, -1, id % 20) AS site"
+    )
     packed = pack_sequences(docs, F.col("size"), F.col("site"), F.col("doc_id"))
     assert packed.selectExpr("sum(n_tokens) / 2048 / count(DISTINCT sequence_id)").first()[0] > 0.99
 
 
 def test_odd_texts_are_their_words_and_an_end_and_copies_are_kept_apart(spark):
     packed = jobs.pack_documents(cluttered(documents(spark, enumerate(ODD_TEXTS))))
-    assert rows_of(packed.select("doc_id", "n_tokens")) == [(n, len(words(text)) + 1) for n, text in enumerate(ODD_TEXTS)]
+    assert rows_of(packed.select("doc_id", "n_tokens")) == [
+        (n, len(words(text)) + 1) for n, text in enumerate(ODD_TEXTS)
+    ]
     assert packed.where("n_tokens = 1").select("sequence_id").distinct().count() == 4
     assert jobs.pack_documents(documents(spark, [])).isEmpty()
 

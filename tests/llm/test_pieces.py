@@ -61,7 +61,9 @@ def test_a_unigram_model_gives_the_path_with_the_best_score(model_file, tmp_path
     rng = random.Random(1)
     texts = ["".join(rng.choices("aeinrst", k=rng.randint(1, 10))) for _ in range(300)]
     encoded = PieceCodec(load_piece_model(variant(model_file, tmp_path, AS_UNIGRAM))).encode(pa.array(texts))
-    assert [sum(map(library.get_score, ids)) for ids in encoded.to_pylist()] == [best_score(f"▁{text}") for text in texts]
+    assert [sum(map(library.get_score, ids)) for ids in encoded.to_pylist()] == [
+        best_score(f"▁{text}") for text in texts
+    ]
 
 
 def test_other_kinds_of_model_are_refused(model_file, tmp_path):
@@ -76,7 +78,9 @@ def test_odd_rows_are_encoded_and_decoded(spark, model_file, library):
         (n, None, None, None) if text is None else (n, ids := library.encode(text), len(ids), "▁" not in text)
         for n, text in rows
     )
-    assert rows_of(decode_ids(cluttered(encoded), model)) == in_order((n, text and text.replace("▁", " ")) for n, text in rows)
+    assert rows_of(decode_ids(cluttered(encoded), model)) == in_order(
+        (n, text and text.replace("▁", " ")) for n, text in rows
+    )
     assert encode_texts(documents(spark, []), model).isEmpty()
 
 

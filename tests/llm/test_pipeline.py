@@ -10,7 +10,9 @@ from corpus_pipeline import STAGES, run
 from tests.comparing import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, edited, prose
 
-CLEAN, JUNK, SHORT, FROM_BAD_HOST, COPIES = range(80), range(100, 110), range(200, 240), range(300, 305), range(400, 420)
+CLEAN, JUNK, SHORT, FROM_BAD_HOST, COPIES = range(80), range(100, 110), range(200, 240), range(300, 305), range(
+    400, 420
+)
 
 
 @pytest.fixture(scope="module")

@@ -26,7 +26,9 @@ def test_held_out_good_documents_stay_and_bad_ones_go(spark, medium_source):
 
 
 def test_exactly_k_are_drawn_in_proportion_to_their_weights(spark, monkeypatch):
-    weights = spark.range(60_000).select(F.col("id").alias("doc_id"), F.log(1 + 2 * (F.col("id") % 2)).alias("log_weight"))
+    weights = spark.range(60_000).select(
+        F.col("id").alias("doc_id"), F.log(1 + 2 * (F.col("id") % 2)).alias("log_weight")
+    )
     monkeypatch.setattr(resampling, "importance_weights", lambda *_: weights)
     drawn = resample(weights, weights, min_share=0.025, min_weight=math.inf).where("kept")
     (_, light), (_, heavy) = rows_of(drawn.groupBy(F.col("doc_id") % 2).count())

@@ -44,7 +44,9 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path)
     )
 
 
-def test_a_record_is_read_from_its_offset_with_the_leading_dictionary_which_makes_it_smaller(spark, medium_source, tmp_path):
+def test_a_record_is_read_from_its_offset_with_the_leading_dictionary_which_makes_it_smaller(
+    spark, medium_source, tmp_path
+):
     assert_matches_sql(
         jobs.warc_round_trip(spark, medium_source, str(tmp_path)), medium_source, expected_sql(jobs.warc_round_trip)
     )
@@ -52,8 +54,11 @@ def test_a_record_is_read_from_its_offset_with_the_leading_dictionary_which_make
     magic, size = struct.unpack_from("<II", content)
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size]))
     reader = zstandard.ZstdDecompressor(dictionary)
-    records = [reader.decompress(content[offset:]) for offset, in rows_of(read_archives(spark, str(tmp_path)).select("offset"))]
-    assert magic == 0x184D2A5D and zstandard.get_frame_parameters(content[8 + size :]).dict_id == dictionary.dict_id() != 0
+    records = [
+        reader.decompress(content[offset:]) for offset, in rows_of(read_archives(spark, str(tmp_path)).select("offset"))
+    ]
+    assert magic == 0x184D2A5D
+    assert zstandard.get_frame_parameters(content[8 + size :]).dict_id == dictionary.dict_id() != 0
     assert all(record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") for record in records)
     assert len(content) < 0.85 * sum(len(zstandard.compress(record)) for record in records)
 
