@@ -98,15 +98,21 @@ def typed_rows(docs: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     if len(fields) < MAX_FIELDS:
         return typed
     as_text = F.col(DOCUMENT).cast("map<string, string>")
-    return typed.withColumn(OTHER_FIELDS, F.map_filter(as_text, lambda name, text: text.isNotNull() & ~name.isin(*fields)))
+    return typed.withColumn(
+        OTHER_FIELDS, F.map_filter(as_text, lambda name, text: text.isNotNull() & ~name.isin(*fields))
+    )
 
 
 def conform(scan: Callable[[T.StructType], DataFrame], written: T.StructType, fields: Mapping[str, Field]) -> DataFrame:
     """Rows that ``typed_rows`` gave under the schema ``written``, as they read under the present, wider ``fields``."""
     before = {column.name: column.dataType for column in written}
-    retyped = {f.column: f for f in fields.values() if f.column in before and not _reads_as(before[f.column], f.data_type)}
+    retyped = {
+        f.column: f for f in fields.values() if f.column in before and not _reads_as(before[f.column], f.data_type)
+    }
     schema = table_schema(fields)
-    rows = scan(T.StructType([column for column in schema if column.name not in retyped]).add(DOCUMENT, T.VariantType()))
+    rows = scan(
+        T.StructType([column for column in schema if column.name not in retyped]).add(DOCUMENT, T.VariantType())
+    )
 
     def from_document(field: Field) -> Column:
         return F.col(DOCUMENT).cast(T.StructType().add(field.name, field.data_type))[field.name].alias(field.column)
@@ -126,9 +132,12 @@ def _top_level_fields(values: DataFrame, known: Mapping[str, Field]) -> tuple[di
 
     If not all new fields can have a column, the most frequent ones do.
     """
-    found = _kinds(values, "name").orderBy(~F.col("name").isin(list(known)), F.desc("rows"), "name").take(2 * MAX_FIELDS)
+    known_first = ~F.col("name").isin(list(known)), F.desc("rows"), "name"
+    found = _kinds(values, "name").orderBy(*known_first).take(MAX_FIELDS)
     admitted = {*known, *[row.name for row in found if row.name not in known][: MAX_FIELDS - len(known)]}
-    taken = {name.lower() for name in ("", LOAD, DOCUMENT, OTHER_FIELDS, *BOOKKEEPING, *(f.column for f in known.values()))}
+    taken = {
+        name.lower() for name in ("", LOAD, DOCUMENT, OTHER_FIELDS, *BOOKKEEPING, *(f.column for f in known.values()))
+    }
     fields, nested = dict(known), []
     for row in sorted((row for row in found if row.name in admitted), key=lambda row: (row.first_load, row.name)):
         field = fields.get(row.name) or Field(row.name, _claim(row.name, taken), row.first_load, {})
@@ -140,7 +149,7 @@ def _top_level_fields(values: DataFrame, known: Mapping[str, Field]) -> tuple[di
 
 
 def _inner_shapes(values: DataFrame, fields: list[Field], depth: int) -> dict[str, Shape]:
-    """Each field's shape with the batch's paths down to ``depth``: all of them, or enough to show there are too many."""
+    """Each field's shape with the batch's paths down to ``depth``: all, or enough to show there are too many."""
     maps = F.lit([[field.name, *path] for field in fields for path in shapes.map_paths(field.shape)])
     in_map = F.array_contains(maps.cast("array<array<string>>"), F.concat(F.array("name"), "path"))
     members = f"""transform(map_entries({MEMBERS}),
@@ -153,7 +162,9 @@ def _inner_shapes(values: DataFrame, fields: list[Field], depth: int) -> dict[st
     values = values.where(F.col("name").isin([field.name for field in fields]))
     values = values.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS path", "true AS is_new")
     for _ in range(depth):
-        values = values.withColumn("in_map", in_map).selectExpr(LOAD, "name", f"inline(coalesce({itself} || {inside}, {itself}))")
+        values = values.withColumn("in_map", in_map).selectExpr(
+            LOAD, "name", f"inline(coalesce({itself} || {inside}, {itself}))"
+        )
     outer_first = [F.size("path"), F.col("first_load"), F.col("path")]
     rows = top_rows_per_key(_kinds(values, "name", "path"), ["name"], outer_first, MAX_PATHS + 1, "place").collect()
     found = groupby(sorted(rows, key=lambda row: (row.name, row.place)), key=lambda row: row.name)

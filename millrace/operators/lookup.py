@@ -62,7 +62,9 @@ def reaching(stored: DataFrame, first: str, last: str, points: DataFrame, before
     """
     if not _is_large(stored):
         return stored
-    return stored.where(overlapping(first, last, [(low - before, high + after) for low, high in covering_ranges(points)]))
+    return stored.where(
+        overlapping(first, last, [(low - before, high + after) for low, high in covering_ranges(points)])
+    )
 
 
 def likely_matches(rows: DataFrame, keys: DataFrame, words: int = KEY_FILTER_WORDS) -> DataFrame:

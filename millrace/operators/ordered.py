@@ -47,7 +47,7 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 @contextmanager
 def reused(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows``, cached unless they are few, for plans that look at them several times. A lost part is computed again."""
+    """``rows``, cached unless they are few, for plans that read them several times. Lost parts are recomputed."""
     if fits_one_task(rows):
         yield rows
         return

@@ -20,7 +20,9 @@ def covering_ranges(values: DataFrame, max_ranges: int = MAX_RANGES) -> list[Ran
     values = values.toDF("value").selectExpr("CAST(value AS BIGINT) AS value").dropna()
     cell_counts = values.selectExpr(*(f"approx_count_distinct(value >> {bits}, 0.2)" for bits in CELL_BITS)).first()
     bits = next(bits for bits, count in zip(CELL_BITS, cell_counts) if count <= MAX_CELLS)
-    cells = sorted(row[1:] for row in values.groupBy(F.shiftright("value", bits)).agg(F.min("value"), F.max("value")).collect())
+    cells = sorted(
+        row[1:] for row in values.groupBy(F.shiftright("value", bits)).agg(F.min("value"), F.max("value")).collect()
+    )
     if not cells:
         return []
     widest = sorted(range(1, len(cells)), key=lambda place: cells[place - 1][1] - cells[place][0])[: max_ranges - 1]

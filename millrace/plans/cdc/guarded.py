@@ -79,6 +79,10 @@ def cdc_quality_rules(spark: SparkSession, source: str, target: str | None = Non
         with suppress(ExpectationFailed):
             products.run([*LENIENT_RULES, *expect_all(PRODUCT_RULES, policy)])
             break
-    figures = (F.max_by(name, "batch_id").alias(name) for name in ("outcome", "scd1_rows", "scd2_rows", "scd1_price_sum"))
+    figures = (
+        F.max_by(name, "batch_id").alias(name) for name in ("outcome", "scd1_rows", "scd2_rows", "scd1_price_sum")
+    )
     loads = products.attempts.read().groupBy("run_no", LOAD, "rule_name", "policy")
-    return reported(loads.agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"), *figures), "scd1_price_sum")
+    return reported(
+        loads.agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"), *figures), "scd1_price_sum"
+    )

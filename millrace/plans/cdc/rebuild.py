@@ -71,7 +71,9 @@ def stock_price_timeline(spark: SparkSession, source: str, target: str | None =
         )
         starts = stock.select("product_id", START_AT).union(prices.select("product_id", START_AT))
         slices = Slices.of(starts, ["product_id"], START_AT)
-        periods = overlapping_periods(stock.drop(IS_CURRENT), prices.drop(IS_CURRENT), ["product_id"], START_AT, END_AT, slices)
+        periods = overlapping_periods(
+            stock.drop(IS_CURRENT), prices.drop(IS_CURRENT), ["product_id"], START_AT, END_AT, slices
+        )
         timeline = periods.selectExpr(
             "store_id",
             "product_id",

@@ -20,4 +20,5 @@ SELECT store_id, product_id,
        least(stock.ended_at, prices.ended_at) AS valid_to,
        on_hand, price, (on_hand * price::DECIMAL(28, 2))::DOUBLE AS stock_value
 FROM stock JOIN prices USING (product_id)
-WHERE stock.op IS DISTINCT FROM 'DELETE' AND prices.op IS DISTINCT FROM 'DELETE' AND coalesce(valid_from < valid_to, true)
+WHERE stock.op IS DISTINCT FROM 'DELETE' AND prices.op IS DISTINCT FROM 'DELETE'
+  AND coalesce(valid_from < valid_to, true)

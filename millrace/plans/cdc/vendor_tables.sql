@@ -6,7 +6,8 @@ WITH changes AS (
 ),
 applied AS (
     SELECT * FROM changes
-    WINDOW earlier_loads AS (PARTITION BY vendor_id ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier_loads AS (
+        PARTITION BY vendor_id ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     QUALIFY coalesce(updated_at > max(updated_at) OVER earlier_loads, true)
 )
 SELECT 'vendors_log' AS table_name, * EXCLUDE (updated_at) FROM vendors_raw

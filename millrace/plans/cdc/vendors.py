@@ -24,5 +24,6 @@ def vendor_tables(spark: SparkSession, source: str, target: str | None = None) -
     log = workspace.append_table("vendors_log", "Every delivered vendor change.").create(changes.schema)
     current, versions = VENDORS_SCD1.open(workspace, changes), VENDORS_SCD2.open(workspace, changes)
     Flow(workspace.progress("vendor_tables"), changes, fan_out(log.append, current.apply, versions.apply)).follow()
-    tables = (table.read().select(F.lit(table.name).alias("table_name"), "*") for table in (log, current.table, versions.table))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).drop("updated_at")
+    tables = log, current.table, versions.table
+    labelled = (table.read().select(F.lit(table.name).alias("table_name"), "*") for table in tables)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled).drop("updated_at")

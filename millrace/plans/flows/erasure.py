@@ -29,7 +29,8 @@ COUNTS_SCHEMA = (
 def anonymised(rows: DataFrame, erased: DataFrame, *personal: str, spread_by: str | None = None) -> DataFrame:
     """``rows`` with the customer id and the ``personal`` columns null wherever the customer is ``erased``."""
     marked = lookup(rows, erased.selectExpr(KEY, "true AS _erased"), [KEY], spread_by=spread_by)
-    return marked.withColumns({name: F.when(F.isnull("_erased"), F.col(name)) for name in (KEY, *personal)}).drop("_erased")
+    blanked = {name: F.when(F.isnull("_erased"), F.col(name)) for name in (KEY, *personal)}
+    return marked.withColumns(blanked).drop("_erased")
 
 
 class CustomerTables:
@@ -44,7 +45,9 @@ class CustomerTables:
         self.erased = workspace.append_table("erased_customers", "The ids of erased customers.", sort_by=[KEY])
         self.customers = workspace.erasable_table("customers_log", "The changes of customers who are not erased.")
         self.sales = workspace.erasable_table("sales_log", "All sales, those of erased customers without id and note.")
-        self.totals = workspace.erasable_table("customer_totals", "Revenue per customer; null for guests and the erased.")
+        self.totals = workspace.erasable_table(
+            "customer_totals", "Revenue per customer; null for guests and the erased."
+        )
         self.erased.create(customers.select(KEY).schema)
         for table, rows in ((self.customers, customers), (self.sales, sales), (self.totals, self._totals_of(sales))):
             table.create(rows.schema)

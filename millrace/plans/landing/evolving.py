@@ -24,11 +24,19 @@ REFRESH_LOG_SCHEMA = (
 # A load that came in parts was refreshed in full if any part was: 'full' sorts before 'incremental'.
 PARTS_OF_A_LOAD = Accumulate(
     [LOAD],
-    {"added_fields": "sum", "retyped_fields": "sum", "refresh_mode": "min", "processed_rows": "sum", "view_rows": "max"},
+    {
+        "added_fields": "sum",
+        "retyped_fields": "sum",
+        "refresh_mode": "min",
+        "processed_rows": "sum",
+        "view_rows": "max",
+    },
 )
 
 
-def ingest_inferred(workspace: Workspace, source: str, log: str = "web_landing", name: str = "web_documents") -> InferredTable:
+def ingest_inferred(
+    workspace: Workspace, source: str, log: str = "web_landing", name: str = "web_documents"
+) -> InferredTable:
     """Bring the table ``name`` up to date with the landed files of ``log``, a batch per load."""
     table = workspace.inferred_table(name, f"Bronze: a column for every field of {log}.")
     landing = land_payloads(workspace, source, log, into=name)

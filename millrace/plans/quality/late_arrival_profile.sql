@@ -9,7 +9,8 @@ WITH timed(dataset, load_no, happened_at) AS (
 marked AS (
     SELECT *, max(happened_at) OVER earlier_loads AS mark
     FROM timed
-    WINDOW earlier_loads AS (PARTITION BY dataset ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier_loads AS (
+        PARTITION BY dataset ORDER BY load_no GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT dataset, load_no,
        count(*) AS row_count,

@@ -6,7 +6,8 @@ WITH dated AS (
     FROM sales_raw
 ),
 totals AS (
-    SELECT load_no, date, sum(sum(revenue)) OVER by_load * 1.05 AS total_revenue, lead(load_no) OVER by_load AS next_load
+    SELECT load_no, date, sum(sum(revenue)) OVER by_load * 1.05 AS total_revenue,
+           lead(load_no) OVER by_load AS next_load
     FROM dated
     GROUP BY load_no, store_id, date
     WINDOW by_load AS (PARTITION BY store_id, date ORDER BY load_no)

@@ -53,7 +53,7 @@ class CorrectedSales:
         self.feed = joint_feed(workspace, source, needed, into)
         self._flow, self._columns = into, ("sale_id", LOAD, *columns)
         self._sales, self._corrections = (
-            workspace.append_table(f"{into}_{name}", f"What {into} looks up in {name}.", ["sale_id"]).create(rows.schema)
+            workspace.append_table(f"{into}_{name}", f"What {into} needs of {name}.", ["sale_id"]).create(rows.schema)
             for name, rows in zip(needed, self.feed.empty())
         )
 

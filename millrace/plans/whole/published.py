@@ -17,7 +17,9 @@ from millrace.sinks.workspace import Workspace
 from millrace.streaming.appends import append_flow
 
 # Each published table, and the column that its readers add up.
-AMOUNTS = {"total_sales": "revenue", "cur_sales_stream": "total_revenue", "products_scd1": "price", "products_scd2": "price"}
+AMOUNTS = {
+    "total_sales": "revenue", "cur_sales_stream": "total_revenue", "products_scd1": "price", "products_scd2": "price"
+}
 LOAD_FLOWS = {region: f"{region}_loads" for region in FLOWS}
 ANSWERS_SCHEMA = "run_no int, table_name string, row_count bigint, amount_sum decimal(38,6)"
 

@@ -18,7 +18,9 @@ from millrace.streaming.flow import Flow
 from millrace.streaming.ledger import RunLedger
 
 STORE_TOTALS = Accumulate(["store_id"], {"sale_rows": "sum", "total_revenue": "sum"})
-RUNS_SCHEMA = "run_no int, table_name string, new_rows bigint, table_rows bigint, amount_sum decimal(38,6), read_rows bigint"
+RUNS_SCHEMA = (
+    "run_no int, table_name string, new_rows bigint, table_rows bigint, amount_sum decimal(38,6), read_rows bigint"
+)
 
 # The source rows that a table has taken in all runs, its own rows, and the sum of its amounts.
 Figures = tuple[int | None, int, Decimal | None]
@@ -35,7 +37,9 @@ def catch_up_store_totals(workspace: Workspace, sales: DataFrame) -> Figures:
     """Add the unseen sales files to the revenue per store."""
 
     def per_store(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("store_id").agg(F.count("*").alias("sale_rows"), marked_up_total(markup_rate(workspace.spark)))
+        return rows.groupBy("store_id").agg(
+            F.count("*").alias("sale_rows"), marked_up_total(markup_rate(workspace.spark))
+        )
 
     def add(rows: DataFrame, batch: Batch) -> None:
         totals.upsert(per_store(rows), batch.number)

@@ -179,5 +179,7 @@ def _visible(rows: DataFrame) -> DataFrame:
 def _folding_pays(folded: Sequence[Folder], pending: Sequence[Folder], min_parts: int) -> bool:
     if len(pending) < min_parts:
         return False
-    folded_bytes, pending_bytes = (sum(each.size_in_bytes() for each in parts if each.exists()) for parts in (folded, pending))
+    folded_bytes, pending_bytes = (
+        sum(each.size_in_bytes() for each in parts if each.exists()) for parts in (folded, pending)
+    )
     return 2 * pending_bytes >= folded_bytes or len(pending) >= MAX_PARTS_TO_READ

@@ -42,7 +42,9 @@ def evolve(stored: StructType, incoming: StructType) -> StructType:
     return StructType(list(fields.values()))
 
 
-def write_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> None:
     """Write to a new folder. The rename that follows marks success, so no marker file is needed."""
     writer = rows.write
     if sort_by:

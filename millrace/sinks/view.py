@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from millrace.columns import BATCH
 from millrace.folder import Folder
-from millrace.functions.sql import text_literal
 from millrace.session import no_rows
 from millrace.sinks.table import Parts, Table, files_query
 
@@ -31,7 +30,9 @@ def temporary_view(name: str, rows: DataFrame, comment: str = "") -> DataFrame:
 
 def view_comments(spark: SparkSession) -> dict[str, str]:
     """The comments of a session's temporary views, by name."""
-    return {key.removeprefix(VIEW_COMMENT): text for key, text in spark.conf.getAll.items() if key.startswith(VIEW_COMMENT)}
+    return {
+        key.removeprefix(VIEW_COMMENT): text for key, text in spark.conf.getAll.items() if key.startswith(VIEW_COMMENT)
+    }
 
 
 class MaterializedView(Table):

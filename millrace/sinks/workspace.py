@@ -22,7 +22,9 @@ from millrace.sinks.merge import HistoryTable, MergeTable
 from millrace.sinks.table import Table, read_definition
 from millrace.sinks.view import MaterializedView
 
-TABLE_KINDS = {table.kind: table for table in (MaterializedView, AppendTable, MergeTable, ErasableTable, InferredTable, Log)}
+TABLE_KINDS = {
+    table.kind: table for table in (MaterializedView, AppendTable, MergeTable, ErasableTable, InferredTable, Log)
+}
 
 FLOW_SETTINGS = {
     # A JSON object that repeats a field is valid, and its last value counts.
@@ -116,7 +118,7 @@ class Workspace:
         return {folder.name: TABLE_KINDS[kind](folder) for folder, kind in zip(folders, kinds) if kind}
 
     def list_in_catalog(self, namespace: str) -> None:
-        """Let other sessions query the materialized views, streaming tables and keyed tables as ``<namespace>.<name>``."""
+        """Let other sessions query the stored views, streaming tables and keyed tables as ``<namespace>.<name>``."""
         for table in self.tables().values():
             table.list_in_catalog(namespace)
 

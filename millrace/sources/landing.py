@@ -33,7 +33,9 @@ class LandingFolder:
         self._inventory = Inventory(log, folder)
         self._inventory.update(self._write_lines)
         looks = {look: self._inventory.folder_of(look) for look in self._inventory.finds}
-        self._waiting = {Piece(load, n): look / f"{LOAD}={load}" for n, look in looks.items() for load in look.numbers(LOAD)}
+        self._waiting = {
+            Piece(load, n): look / f"{LOAD}={load}" for n, look in looks.items() for load in look.numbers(LOAD)
+        }
 
     def waiting(self) -> list[int]:
         return sorted({piece.load for piece in self._waiting})

@@ -79,7 +79,9 @@ class LoadedTable:
             copied = set(_not_readable_alone(finds) if copies else ())
             self._copies |= copies
             for find in finds:
-                self._files.setdefault(Piece(find.load, look), []).extend([] if find in copied else [unquote(find.path)])
+                self._files.setdefault(Piece(find.load, look), []).extend(
+                    [] if find in copied else [unquote(find.path)]
+                )
 
     def pieces(self) -> set[Piece]:
         return set(self._files)

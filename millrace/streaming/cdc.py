@@ -42,7 +42,9 @@ class ChangeTarget(ABC):
         self.table = self._table(workspace, name, comment).create(schema)
         stored = self.table.schema()
         self._columns = stored.names
-        self._lost_columns = {each.name: F.lit(None).cast(each.dataType) for each in stored if each.name not in schema.names}
+        self._lost_columns = {
+            each.name: F.lit(None).cast(each.dataType) for each in stored if each.name not in schema.names
+        }
         self.outcomes = workspace.log(f"{name}_outcomes", f"What became of the changes to {name}.", OUTCOMES_SCHEMA)
         self.flow = Flow(workspace.progress(name), changes, self.apply)
 

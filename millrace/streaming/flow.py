@@ -39,7 +39,9 @@ class Flow:
         """Process all input that has arrived, then stop. An error in the sink is raised as it was."""
         self._finish(self._writer().trigger(availableNow=True), StreamingQuery.awaitTermination)
 
-    def follow(self, arrivals: Arrivals | None = None, loads: Sequence[int] | None = None, loads_at_once: int = 1) -> None:
+    def follow(
+        self, arrivals: Arrivals | None = None, loads: Sequence[int] | None = None, loads_at_once: int = 1
+    ) -> None:
         """Work off the waiting ``loads``, by default all, a delivery per batch, then stop.
 
         They wait in the feed that is the source, or in the ``arrivals`` behind a file stream. Each batch lets the

@@ -64,7 +64,9 @@ class CheckedTotals:
     """
 
     def __init__(
-        self, workspace: Workspace, name: str, comment: str, additions: DataFrame, totals: Accumulate, rules: Sequence[Rule]
+        self, workspace: Workspace, name: str, comment: str, additions: DataFrame, totals: Accumulate, rules: Sequence[
+            Rule
+        ]
     ):
         self._totals, self._rules = totals, rules
         self.gate = QualityGate(workspace)

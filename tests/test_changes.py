@@ -122,7 +122,11 @@ def however_late(changes):
 
 @pytest.mark.parametrize(
     ("kind", "opening"),
-    [(History, in_turn), (partial(TrackedHistory, tracked=["status"]), on_a_new_status), (RepairedHistory, however_late)],
+    [
+        (History, in_turn),
+        (partial(TrackedHistory, tracked=["status"]), on_a_new_status),
+        (RepairedHistory, however_late),
+    ],
 )
 def test_history_over_many_batches_matches_applying_each_change_by_hand(strained_spark, tmp_path, kind, opening):
     batches = list(overlapping_batches())
@@ -168,7 +172,9 @@ def test_snapshots_open_and_close_versions_across_restarts_and_replays(spark, wo
     assert apply(first, -1) == apply([], -1) == apply(first, 2) == [(1, "a", -1, None, True), (2, None, -1, None, True)]
     apply([(1, "A")], 5)
     apply([], 6)
-    assert apply([(2, None)], 9) == [(1, "A", 5, 6, False), (1, "a", -1, 5, False), (2, None, -1, 5, False), (2, None, 9, None, True)]
+    assert apply([(2, None)], 9) == [
+        (1, "A", 5, 6, False), (1, "a", -1, 5, False), (2, None, -1, 5, False), (2, None, 9, None, True)
+    ]
     with pytest.raises(ValueError, match="already taken"):
         apply(first, 7)
 

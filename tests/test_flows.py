@@ -9,7 +9,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.session import fork_session
 from millrace.settings import MAX_BATCH_BYTES
@@ -127,7 +126,9 @@ def test_a_rewritten_file_may_gain_a_load_but_not_change_one(workspace, tmp_path
 
 
 def test_the_tables_of_one_feed_advance_in_step(workspace):
-    feed = LoadFeed(workspace.deliveries("test"), table_of(workspace, [1, 2], "one"), table_of(workspace, [2, 3], "other"))
+    feed = LoadFeed(
+        workspace.deliveries("test"), table_of(workspace, [1, 2], "one"), table_of(workspace, [2, 3], "other")
+    )
     seen = []
 
     def note(one, other, _):
@@ -221,7 +222,9 @@ def test_catalog_tables_arrive_load_by_load_too(spark, workspace, file_format):
 
 def test_a_temporary_view_has_its_comment_stays_a_stream_and_stays_in_its_run(spark, workspace, tmp_path):
     add_file(tmp_path, "a", [1])
-    view = temporary_view("private_numbers", stream_table(workspace.flow_session, str(tmp_path), "numbers"), "It's mine.")
+    view = temporary_view(
+        "private_numbers", stream_table(workspace.flow_session, str(tmp_path), "numbers"), "It's mine."
+    )
     assert view.isStreaming and not workspace.tables()
     assert view_comments(workspace.flow_session) == {"private_numbers": "It's mine."}
     assert not spark.catalog.tableExists("private_numbers")

@@ -104,7 +104,9 @@ def test_awkward_numbers_lose_no_row(workspace):
 
 def test_long_ids_and_null_members_outlast_any_widening(workspace):
     first = ['{"id": 9007199254740993, "d": {"a": null, "b": 1}}']
-    table = ingested(workspace, first, ['{"id": 1e3, "d": {"b": 2}}'], ['{"id": 9007199254740995}'], ['{"id": "x", "d": 7}'])
+    table = ingested(
+        workspace, first, ['{"id": 1e3, "d": {"b": 2}}'], ['{"id": 9007199254740995}'], ['{"id": "x", "d": 7}']
+    )
     assert documents(table) == [
         {"id": "9007199254740993", "d": '{"a":null,"b":1}'},
         {"id": "1000.0", "d": '{"b":2}'},
@@ -204,7 +206,9 @@ def test_the_inferred_shipments_give_every_value_back_exactly(spark, medium_sour
     stored = defaultdict(list)
     for row in table.drop("load_no").collect():
         stored[row.shipment_id].append(row.asDict(recursive=True))
-    objects = duck(medium_source).sql("SELECT payload FROM shipment_landing WHERE json_valid(payload) AND payload LIKE '{%'")
+    objects = duck(medium_source).sql(
+        "SELECT payload FROM shipment_landing WHERE json_valid(payload) AND payload LIKE '{%'"
+    )
     landed = [json.loads(payload, parse_float=Decimal) for (payload,) in objects.fetchall()]
     assert len(landed) == table.count()
     for document in landed:

@@ -53,7 +53,9 @@ def test_narrowing_keeps_a_null_key_that_the_batch_has(strained_spark):
 def test_ranges_cover_all_values_and_skip_the_widest_gaps(spark):
     values = frame(spark, [(value,) for value in (-(2**63), 1, 2, 3, 7, 500, 2**63 - 1, None)], "value long")
     assert covering_ranges(values, 4) == [(-(2**63), -(2**63)), (1, 7), (500, 500), (2**63 - 1, 2**63 - 1)]
-    assert covering_ranges(spark.range(10**6).union(spark.range(10**9, 10**9 + 5))) == [(0, 999_999), (10**9, 10**9 + 4)]
+    assert covering_ranges(spark.range(10**6).union(spark.range(10**9, 10**9 + 5))) == [
+        (0, 999_999), (10**9, 10**9 + 4)
+    ]
     assert covering_ranges(spark.range(0)) == []
 
 

@@ -41,7 +41,8 @@ def planned(request, strained_spark, tmp_path_factory):
         assert not re.search(UNSCALABLE, executed_plan(JOBS[name](strained_spark, source)))
 
     two_loads = pc.field("load_no").isin([0, 3])
-    tables = {name: rows.filter(two_loads) if "load_no" in rows.schema.names else rows for name, rows in odd_tables.build().items()}
+    tables = odd_tables.build()
+    tables |= {name: rows.filter(two_loads) for name, rows in tables.items() if "load_no" in rows.schema.names}
     source = odd_tables.write(tables, tmp_path_factory.mktemp("planned"))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Parts, "staging", checked_staging)

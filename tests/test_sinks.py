@@ -84,7 +84,8 @@ def test_a_compaction_between_batches_changes_no_result(spark, workspace, rule,
 
 
 def test_another_session_follows_a_streaming_table_by_name_and_sees_no_unfinished_batch(spark, workspace):
-    table, reader = workspace.append_table("followed", "It's followed.").create(spark.range(0).schema), spark.newSession()
+    table = workspace.append_table("followed", "It's followed.").create(spark.range(0).schema)
+    reader = spark.newSession()
     table.list_in_catalog("default")
     assert reader.table("followed").dtypes == [("id", "bigint")] and reader.table("followed").isEmpty()
     table.append(spark.range(1), Batch("north", 0))

@@ -118,7 +118,9 @@ def test_no_file_holds_an_erased_customer(spark, small_source, workspace):
     assert erased and not any(erased & customers for customers in customers_in_files(workspace).values())
 
 
-def test_an_erasure_replaces_only_the_files_concerned_and_names_those_of_earlier_runs(spark, workspace, tmp_path, capsys):
+def test_an_erasure_replaces_only_the_files_concerned_and_names_those_of_earlier_runs(
+    spark, workspace, tmp_path, capsys
+):
     def deliver(load, customer, op):
         sale = "sale_id long, load_no int, customer_id long, revenue decimal(18,2), note string"
         change = "change_id long, load_no int, customer_id long, op string"
