@@ -11,7 +11,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
 # The text that a task works on at once. Its arrays are some tens of times as large.
 SLICE_BYTES = 1 << 20
@@ -89,19 +88,24 @@ def list_array(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Integers from zero up, compressed byte position by byte position, so that small ones take a few bits."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([bytes([width]), *blocks, stream.flush()])
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The unsigned integers that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for position, plane in enumerate(planes):
-        values[:, position] = plane
-    return values.view("<u8").ravel()
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Rows of integers from zero up as binary values, seven bits to a byte, so that small ones take little room."""
+    values = values.astype(np.uint64)
+    width = max(1, (int(values.max(initial=0)).bit_length() + 6) // 7)
+    digits, used = np.empty((len(values), width), np.uint8), np.ones((len(values), width + 1), bool)
+    for place in range(width):
+        used[:, place + 1] = goes_on = values > 0x7F
+        digits[:, place] = values.astype(np.uint8) & 0x7F | goes_on.view(np.uint8) << 7
+        values >>= 7
+    data = digits[used[:, :-1]]
+    return binary_array(data, np.append(0, np.flatnonzero(data < 0x80) + 1)[bounds]).cast(pa.binary())
+
+
+def unpack(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The unsigned integers and the bounds that ``pack`` was given."""
+    data, bounds = flat_bytes(rows)
+    lasts = np.flatnonzero(data < 0x80)
+    values, widths = data[lasts].astype(np.uint64), np.diff(lasts, prepend=-1)
+    for back in range(1, widths.max(initial=0)):
+        values = np.where(widths > back, values << 7 | data[lasts - back] & 0x7F, values)
+    return values, np.searchsorted(lasts, bounds)

@@ -14,19 +14,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bounds_of, pack, row_sums, run_bounds, unpack
+from millrace.llm.arrays import bounds_of, pack, row_sums, run_bounds, sliced, unpack
 from millrace.llm.spread import parts_for
 from millrace.llm.words import extended, split_words
 
 BLOCK_BYTES = 6 << 20
 # The token that ends a text. The state after it is the one in which the next text starts.
-END = np.uint64(1)
+END = ~np.uint64(0)
 ROOT = 0
-# Words are told apart by their whole hash. For longer n-grams, a byte less makes the shuffle a sixth smaller.
-WORD_BITS, GRAM_BITS = 64, 56
+# Words are told apart by nearly their whole hash. The keys of longer n-grams have this many bits within a shard, so
+# that about one in ten million is mistaken for another, whatever the size of the corpus.
+WORD_BITS, BITS_IN_SHARD = 62, 43
+COUNT_BITS = 2
+LARGE_COUNT = (1 << COUNT_BITS) - 1
 LANE_TOKENS = 128
 
 SCORES = (
@@ -52,21 +56,20 @@ def score_texts(
     A null or empty text is just an end. Repeated rows are counted and scored each. Without training texts every
     score is 0. Other columns are ignored.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out")
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0]
     parts = max(parts_for(text_bytes, block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    order = len(prior_weights) + 1
+    key_bits = [WORD_BITS] + [min(BITS_IN_SHARD + parts.bit_length(), WORD_BITS)] * len(prior_weights)
 
     def ask(block: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_requests(block, order, parts)))
+        return pa.concat_tables(_requests(block, key_bits, parts))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(block, answers, prior_weights, added_count)
+        return _score_block(block, answers, key_bits, prior_weights, added_count)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))).groupBy("block")
-    requests = blocks.applyInArrow(ask, "length long, shard long, sender long, keys binary, counts binary")
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
+    blocks = dealt.mapInArrow(_compressed, "doc_id long, held_out boolean, block long, text binary").groupBy("block")
+    requests = blocks.applyInArrow(ask, "length long, shard long, sender long, grams binary, large_counts binary")
     shards = requests.groupBy("length", "shard")
     sizes = shards.applyInArrow(_vocabulary_size, "tokens long, words long")
     corpus = sizes.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("words").alias("words"))).scalar()
@@ -146,57 +149,70 @@ class Automaton:
         return targets, failed + taken
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in a form that is a third smaller than what Spark's own shuffle codec makes of them."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    for batch in sliced(batches, "text"):
+        texts = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
+        yield batch.drop_columns("text").append_column("text", pa.array(map(compressor.compress, texts)))
+
+
 def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """An end, then the tokens of all texts; and how many tokens each text has."""
-    words = split_words(block["text"])
+    words = split_words(pa.array(map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())))
     return np.insert(words.hashes(), words.bounds, END), np.diff(words.bounds) + 1
 
 
-def _grams(tokens: np.ndarray, order: int) -> Iterator[Grams]:
-    """The n-grams of each length up to ``order``.
+def _grams(tokens: np.ndarray, key_bits: Sequence[int]) -> Iterator[Grams]:
+    """The n-grams of each length, with keys of that many bits.
 
     All that would reach back beyond the start of a text are the key 0, so no key depends on the order of the texts.
     """
     hashes, in_one_text = tokens, np.arange(len(tokens)) > 0
-    for length in range(1, order + 1):
-        keys, at = np.unique(hashes >> (WORD_BITS - _key_bits(length)), return_inverse=True)
+    for length, bits in enumerate(key_bits, 1):
+        keys, at = np.unique(hashes >> (64 - bits), return_inverse=True)
         yield Grams(keys, at.astype(np.int32))
         hashes = extended(np.roll(hashes, 1), tokens) * in_one_text
         in_one_text &= np.roll(tokens, length) != END
 
 
-def _key_bits(length: int) -> int:
-    return WORD_BITS if length == 1 else GRAM_BITS
+def _requests(block: pa.Table, key_bits: Sequence[int], shards: int) -> Iterator[pa.Table]:
+    """A block's n-grams and their counts in its training texts, as one row for each shard's range of keys.
 
-
-def _requests(block: pa.Table, order: int, shards: int) -> Iterator[dict]:
-    """A block's n-grams and their counts in its training texts, as one row for each shard's range of keys."""
+    A key travels as its distance from the one before. Nearly all counts are small enough to share those bytes.
+    """
     tokens, n_tokens = _tokens(block)
-    sender = block["block"][0].as_py()
     counted = np.append(False, np.repeat(~block["held_out"].to_numpy(), n_tokens))
-    for length, (keys, at) in enumerate(_grams(tokens, order), 1):
-        counts = np.bincount(at[counted], minlength=len(keys)) * (keys != 0)
-        owners = (keys >> (_key_bits(length) - 32)) * np.uint64(shards) >> 32
-        for start, stop in pairwise(run_bounds(owners)):
-            gaps = np.diff(keys[start:stop], prepend=np.uint64(0))
-            address = {"length": length, "shard": int(owners[start]), "sender": sender}
-            yield {**address, "keys": pack(gaps), "counts": pack(counts[start:stop])}
-
-
-def _add_up(requests: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The corpus count of each n-gram of a shard, and which of them each request names."""
-    asked = [np.cumsum(unpack(gaps)) for gaps in requests["keys"].to_pylist()]
-    _, numbers = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(numbers, _unpacked(requests["counts"])).astype(np.int64)
-    return totals, np.split(numbers, np.cumsum([len(keys) for keys in asked[:-1]], dtype=np.int64))
+    for length, (keys, at) in enumerate(_grams(tokens, key_bits), 1):
+        counts = np.bincount(at[counted], minlength=len(keys)).view(np.uint64) * (keys != 0)
+        owners = (keys >> (key_bits[length - 1] - 32)) * np.uint64(shards) >> 32
+        bounds, large = run_bounds(owners), np.flatnonzero(counts >= LARGE_COUNT)
+        gaps = np.diff(keys, prepend=np.uint64(0))
+        gaps[bounds[:-1]] = keys[bounds[:-1]]
+        yield pa.table(
+            {
+                "length": pa.repeat(length, len(bounds) - 1),
+                "shard": owners[bounds[:-1]].view(np.int64),
+                "sender": pa.repeat(block["block"][0], len(bounds) - 1),
+                "grams": pack(gaps << COUNT_BITS | np.minimum(counts, LARGE_COUNT), bounds),
+                "large_counts": pack(counts[large], np.searchsorted(large, bounds)),
+            }
+        )
+
+
+def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The corpus count of each n-gram of a shard, which of them the requests name, and the requests' bounds."""
+    grams, bounds = unpack(requests["grams"])
+    counts, sums = grams & LARGE_COUNT, np.append(np.uint64(0), np.cumsum(grams >> COUNT_BITS))
+    counts[counts == LARGE_COUNT], _ = unpack(requests["large_counts"])
+    _, asked = np.unique(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), return_inverse=True)
+    return np.bincount(asked, counts).astype(np.int64), asked, bounds
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     """The corpus counts for each request, in the order in which it asked, so that no key travels back."""
-    totals, asked = _add_up(requests)
-    return requests.select(["length", "shard", "sender"]).append_column(
-        "counts", [[pack(totals[each]) for each in asked]]
-    )
+    totals, asked, bounds = _add_up(requests)
+    return requests.select(["length", "shard", "sender"]).append_column("counts", pack(totals[asked], bounds))
 
 
 def _vocabulary_size(requests: pa.Table) -> pa.Table:
@@ -205,15 +221,13 @@ def _vocabulary_size(requests: pa.Table) -> pa.Table:
     return pa.table({"tokens": [totals.sum()], "words": [np.count_nonzero(totals)]})
 
 
-def _unpacked(counts: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([unpack(each) for each in counts.to_pylist()]).view(np.int64)
-
-
-def _score_block(block: pa.Table, answers: pa.Table, priors: Sequence[float], added_count: float) -> pa.Table:
+def _score_block(
+    block: pa.Table, answers: pa.Table, key_bits: Sequence[int], priors: Sequence[float], added_count: float
+) -> pa.Table:
     tokens, n_tokens = _tokens(block)
-    grams = list(_grams(tokens, len(priors) + 1))
-    answered = _unpacked(answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"])
-    counts = np.split(answered, bounds_of([len(each.keys) for each in grams])[1:-1])
+    grams = list(_grams(tokens, key_bits))
+    answered, _ = unpack(answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"])
+    counts = np.split(answered.view(np.int64), bounds_of([len(each.keys) for each in grams])[1:-1])
     corpus = answers["corpus"][0].as_py()
     chances = (counts[0] + added_count) / (corpus["tokens"] + added_count * (corpus["words"] + 1))
     automaton = Automaton(grams, counts, chances, priors)

@@ -34,7 +34,9 @@ checked AS (
     FROM texts LEFT JOIN repeats USING (doc_id)
 ),
 hosts AS (
-    SELECT host, count(*) AS host_docs, count(*) FILTER (WHERE failed_rules <> '') AS failures FROM checked GROUP BY host
+    SELECT host, count(*) AS host_docs, count(*) FILTER (WHERE failed_rules <> '') AS failures
+    FROM checked
+    GROUP BY host
 ),
 prior AS (
     SELECT sum(failures) / sum(host_docs) AS mean,

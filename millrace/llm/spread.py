@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.folder import Folder
-from millrace.llm.arrays import pack, unpack
+from millrace.llm.arrays import bounds_of, pack, sliced, unpack
 from millrace.operators.lookup import KEY_FILTER_WORDS, likely_matches
 from millrace.session import shared_folder
 from millrace.sinks.table import write_parquet
@@ -70,21 +70,23 @@ def count_slots(
     Each task counts its own rows, a shuffle adds the counters up range by range, and only the sums are fetched.
     """
 
+    def row(start: int, counters: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"start": [start], "counters": pack(counters, bounds_of([len(counters)]))})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(size, np.int64)
         for found in slots(batches):
             np.add.at(counters, found, 1)
-        starts = range(0, size, COUNTERS_PER_ROW)
-        if counters.any():
-            ranges = [pack(counters[start : start + COUNTERS_PER_ROW]) for start in starts]
-            yield pa.record_batch({"start": list(starts), "counters": ranges})
+        for start in range(0, size, COUNTERS_PER_ROW) if counters.any() else ():
+            yield row(start, counters[start : start + COUNTERS_PER_ROW])
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(unpack(counters.as_py()) for batch in batches for counters in batch["counters"])
-        yield pa.record_batch({"start": [key[0].as_py()], "counters": [pack(total)]})
+        parts = (unpack(batch["counters"])[0].reshape(len(batch), -1) for batch in sliced(batches, "counters"))
+        yield row(key[0].as_py(), sum(part.sum(axis=0) for part in parts))
 
     schema = "start long, counters binary"
+    sums = rows.mapInArrow(count, schema).groupBy("start").applyInArrow(add_up, schema).toArrow()
     totals = np.zeros(size, np.int64)
-    for start, counters in rows.mapInArrow(count, schema).groupBy("start").applyInArrow(add_up, schema).collect():
-        totals[start : start + COUNTERS_PER_ROW] = unpack(bytes(counters))
+    for place, start in enumerate(sums["start"].to_pylist()):
+        totals[start : start + COUNTERS_PER_ROW], _ = unpack(sums["counters"].slice(place, 1))
     return totals

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import spread
-from millrace.llm.arrays import pack, sliced, unpack, whole_groups
+from millrace.llm.arrays import bounds_of, pack, sliced, unpack, whole_groups
 from millrace.llm.components import components
 from millrace.llm.words import split_words
 from millrace.sinks.scratch import scratch_tables
@@ -23,9 +23,10 @@ examples = settings(database=None, deadline=None)
 
 
 @examples
-@given(st.lists(st.integers(0, 2**64 - 1)))
-def test_packed_integers_come_back(values):
-    assert unpack(pack(np.array(values, np.uint64))).tolist() == values
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1))))
+def test_packed_integers_come_back(rows):
+    values, bounds = unpack(pack(np.array(sum(rows, []), np.uint64), bounds_of(list(map(len, rows)))))
+    assert [values[start:stop].tolist() for start, stop in pairwise(bounds)] == rows
 
 
 @examples
