@@ -1 +1 @@
-"""Web log lines ingested from a landing folder of JSON files."""
+"""Log lines ingested from a landing folder of JSON files."""

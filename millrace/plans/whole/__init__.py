@@ -1 +1 @@
-"""The core tables built in one run."""
+"""Several tables built, caught up or published in one run."""
