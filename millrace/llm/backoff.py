@@ -9,20 +9,19 @@ can reach, and walks through it. An n-gram travels once per block, however frequ
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, pack, row_sums, run_bounds, sliced, unpack
 from millrace.llm.spread import parts_for
 from millrace.llm.words import extended, split_words
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 5 << 20
 # The token that ends a text. The state after it is the one in which the next text starts.
 END = ~np.uint64(0)
 ROOT = 0
@@ -33,6 +32,7 @@ COUNT_BITS = 2
 LARGE_COUNT = (1 << COUNT_BITS) - 1
 LANE_TOKENS = 128
 
+ADDRESS = "length long, shard int, sender int"
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -67,14 +67,19 @@ def score_texts(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(block, answers, key_bits, prior_weights, added_count)
 
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
-    blocks = dealt.mapInArrow(_compressed, "doc_id long, held_out boolean, block long, text binary").groupBy("block")
-    requests = blocks.applyInArrow(ask, "length long, shard long, sender long, grams binary, large_counts binary")
-    shards = requests.groupBy("length", "shard")
+    def a_task_each(rows: DataFrame, part: str, *further_keys: str) -> GroupedData:
+        return rows.repartitionById(parts, part).groupBy(part, *further_keys)
+
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
+    blocks = a_task_each(
+        dealt.mapInArrow(_compressed, "doc_id long, held_out boolean, block int, text binary"), "block"
+    )
+    requests = blocks.applyInArrow(ask, f"{ADDRESS}, grams binary, large_counts binary")
+    shards = a_task_each(requests, "shard", "length")
     sizes = shards.applyInArrow(_vocabulary_size, "tokens long, words long")
     corpus = sizes.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("words").alias("words"))).scalar()
-    answers = shards.applyInArrow(_answer, "length long, shard long, sender long, counts binary")
-    return blocks.cogroup(answers.withColumn("corpus", corpus).groupBy("sender")).applyInArrow(score, SCORES)
+    answers = shards.applyInArrow(_answer, f"{ADDRESS}, counts binary")
+    return blocks.cogroup(a_task_each(answers.withColumn("corpus", corpus), "sender")).applyInArrow(score, SCORES)
 
 
 class Grams(NamedTuple):
@@ -93,30 +98,29 @@ class Automaton:
 
     def __init__(self, grams: list[Grams], counts: list[np.ndarray], chances: np.ndarray, priors: Sequence[float]):
         words = grams[0].at
-        first_state = 1 + bounds_of([len(each.keys) for each in grams])
+        first_state = 1 + bounds_of([len(each.keys) for each in grams]).astype(np.int32)
         start = first_state[0] + words[0]
         self.memory, self.vocabulary = len(priors), len(chances)
         self.root_weights = np.log10(chances)
         self.root_targets = np.where((counts[0] > 0) & bool(priors), first_state[0] + np.arange(len(chances)), ROOT)
 
-        # The first arc is there so that every search ends at one.
-        arcs, failures = [([np.iinfo(np.int64).max], [0.0], [ROOT])], [([0.0], [ROOT])]
-        shorter_states = np.full(len(chances), ROOT)
+        arcs, failures, shorter_states = [], [([0.0], [ROOT])], np.full(len(chances), ROOT)
         for length, prior in enumerate(priors, 1):
             failures.append((np.log10(prior / (counts[length - 1] + prior)), shorter_states))
-            place = np.empty(len(grams[length].keys), np.int64)
-            place[grams[length].at] = np.arange(len(words))
+            place = np.empty(len(grams[length].keys), np.int32)
+            place[grams[length].at] = np.arange(len(words), dtype=np.int32)
             history, shorter, word = grams[length - 1].at[place - 1], grams[length - 1].at[place], words[place]
             chances = (counts[length] + prior * chances[shorter]) / (counts[length - 1][history] + prior)
             shorter_states = first_state[length - 1] + shorter
-            seen = np.flatnonzero(counts[length])
+            labels = self._labels(first_state[length - 1] + history, word)
+            seen = np.argsort(labels).astype(np.int32)
+            seen = seen[counts[length][seen] > 0]
             targets = first_state[length] + seen if length < self.memory else shorter_states[seen]
-            labels = (first_state[length - 1] + history[seen]) * self.vocabulary + word[seen]
-            arcs.append((labels, np.log10(chances[seen]), np.where(word[seen] == words[0], start, targets)))
+            arcs.append((labels[seen], np.log10(chances[seen]), np.where(word[seen] == words[0], start, targets)))
 
-        labels, weights, targets = map(np.concatenate, zip(*arcs))
-        by_label = np.argsort(labels)
-        self.labels, self.weights, self.targets = labels[by_label], weights[by_label], targets[by_label]
+        # Arcs are in the order of their labels. A last one is there so that every search ends at some arc.
+        arcs.append(([np.iinfo(np.int64).max], [0.0], np.int32([ROOT])))
+        self.labels, self.weights, self.targets = map(np.concatenate, zip(*arcs))
         self.failure_weights, self.failure_targets = map(np.concatenate, zip(*failures))
 
     def walk(self, words: np.ndarray) -> np.ndarray:
@@ -132,13 +136,16 @@ class Automaton:
             gathered.append(weights)
         return np.stack(gathered[self.memory :], axis=1).ravel()[: len(words)]
 
+    def _labels(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return states.astype(np.int64) * self.vocabulary + words
+
     def _advance(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Follow failure arcs until a state has an arc for the word, and take that."""
         targets, taken, failed = self.root_targets[words], self.root_weights[words], np.zeros(len(words))
         lanes = np.flatnonzero(states)
         states = states[lanes]
         while len(lanes):
-            labels = states * self.vocabulary + words[lanes]
+            labels = self._labels(states, words[lanes])
             arcs = np.searchsorted(self.labels, labels)
             found = self.labels[arcs] == labels
             targets[lanes[found]], taken[lanes[found]] = self.targets[arcs[found]], self.weights[arcs[found]]
@@ -192,7 +199,7 @@ def _requests(block: pa.Table, key_bits: Sequence[int], shards: int) -> Iterator
         yield pa.table(
             {
                 "length": pa.repeat(length, len(bounds) - 1),
-                "shard": owners[bounds[:-1]].view(np.int64),
+                "shard": owners[bounds[:-1]].astype(np.int32),
                 "sender": pa.repeat(block["block"][0], len(bounds) - 1),
                 "grams": pack(gaps << COUNT_BITS | np.minimum(counts, LARGE_COUNT), bounds),
                 "large_counts": pack(counts[large], np.searchsorted(large, bounds)),
