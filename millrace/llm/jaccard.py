@@ -188,17 +188,21 @@ def _pairs_with_pivots(postings: DataFrame, measure: Similarity, keep: Keep) ->
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, measure: Similarity, keep: Keep) -> DataFrame:
     """The similar ones among stored ``pairs``. Texts are fetched only for those that pass under every order."""
     further = measure.further_prefixes()
-    candidates = _with_both_sides(pairs, sets.select("doc_id", *further))
+    candidates = _with_documents(pairs, sets.select("doc_id", *further))
     for name in further:
         candidates = candidates.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
-    return measure.link_pairs(_with_both_sides(keep(candidates.select("a", "b")), texts))
+    return measure.link_pairs(_with_documents(keep(candidates.select("a", "b")), texts))
 
 
-def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """``pairs`` with the columns of ``table`` for both ends. A pivot, mostly ``a``, is multiplied last."""
-    wanted = likely_among(table, pairs.selectExpr("stack(2, a, b) AS doc_id"))
+def _with_documents(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """``_with_both_ends`` from a table of all documents, most of which are left out before the shuffle."""
+    return _with_both_ends(pairs, likely_among(table, pairs.selectExpr("stack(2, a, b) AS doc_id")))
+
+
+def _with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """``pairs`` with the rows of ``table`` whose first column is ``a`` and ``b``. A pivot, mostly ``a``, comes last."""
     for end in "ba":
-        pairs = lookup(pairs, wanted.toDF(end, *(f"{name}_{end}" for name in table.columns[1:])), [end], "inner")
+        pairs = lookup(pairs, table.toDF(end, *(f"{name}_{end}" for name in table.columns[1:])), [end], "inner")
     return pairs
 
 
@@ -225,23 +229,26 @@ def _pairs_across_components(postings: DataFrame, measure: Similarity) -> DataFr
 
 
 def _tile_pairs(crowded: DataFrame, texts: DataFrame, tile_docs: int, keep: Keep) -> DataFrame:
-    """The documents of large buckets in tiles, and a row ``(docs_a, docs_b)`` for any two that share a bucket.
+    """The documents of large buckets in tiles, and a row ``(docs_a, docs_b)`` for any two that may hold a new link.
 
-    A document is in one tile, however many buckets it is in. Two tiles of one and the same component are skipped.
+    A document is in one tile, however many buckets it is in. Families that share a bucket are paired first, and
+    only then their tiles, so the tiles of one large component never meet each other.
     """
     tiles = _tiles(crowded, tile_docs, keep)
-    in_buckets = lookup(crowded.select("doc_id", "token"), tiles, ["doc_id"]).select("token", "side", "tile").distinct()
-    pairs = in_buckets.toDF("token", "side_a", "a").join(in_buckets.toDF("token", "side_b", "b"), "token")
-    pairs = pairs.where("a <= b AND coalesce(side_a <> side_b, true)").select("a", "b").distinct()
     members = likely_among(texts, tiles.select("doc_id")).join(tiles, "doc_id")
-    packed = keep(members.groupBy("tile").agg(F.collect_set(F.struct("component_id", "text")).alias("docs")))
+    packed = keep(members.groupBy("family", "tile").agg(F.collect_set(F.struct("component_id", "text")).alias("docs")))
+
+    buckets = lookup(crowded.select("doc_id", "token"), tiles, ["doc_id"]).select("token", "side", "family").distinct()
+    pairs = buckets.toDF("token", "side_a", "family_a").join(buckets.toDF("token", "side_b", "family_b"), "token")
+    pairs = pairs.where("family_a < family_b OR (family_a = family_b AND side_a IS NULL)")
+    pairs = pairs.select("family_a", "family_b").distinct()
     for end in "ab":
-        pairs = lookup(pairs, packed.toDF(end, f"docs_{end}"), [end], "inner")
-    return pairs
+        pairs = pairs.join(packed.selectExpr(f"family AS family_{end}", f"tile AS {end}"), f"family_{end}")
+    return _with_both_ends(pairs.where("family_a < family_b OR a <= b").select("a", "b"), packed.drop("family"))
 
 
 def _tiles(crowded: DataFrame, tile_docs: int, keep: Keep) -> DataFrame:
-    """Each document's ``tile``. A large component, its ``side``, fills tiles of its own; the rest go by first token."""
+    """Each document's ``tile`` within its ``family``: its component, the ``side``, if large, else its first token."""
     figures = F.min("token").cast("string").alias("token"), F.max("n_shingles").alias("size")
     docs = keep(crowded.groupBy("doc_id", "component_id").agg(*figures))
     sized = with_group_figures(docs, keep(docs.groupBy("component_id").count()), "component_id", "count")
@@ -250,4 +257,4 @@ def _tiles(crowded: DataFrame, tile_docs: int, keep: Keep) -> DataFrame:
     tiles_needed = F.ceil(F.sum(F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / tile_docs))))
     dealt = with_group_figures(docs, keep(docs.groupBy("family").agg(tiles_needed.alias("tiles"))), "family", "tiles")
     tile = F.concat_ws("/", "family", F.pmod(F.xxhash64("doc_id"), F.col("tiles")))
-    return keep(dealt.select("doc_id", "component_id", "side", tile.alias("tile")))
+    return keep(dealt.select("doc_id", "component_id", "side", "family", tile.alias("tile")))
