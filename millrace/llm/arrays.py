@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 # The text that a task works on at once. Its arrays are some tens of times as large.
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 16
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -45,7 +46,8 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
     """The same rows in batches with about ``max_bytes`` in ``column``. A longer value stays whole."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes)):
+        slices = bounds_of(sizes)[:-1] // max_bytes + np.arange(len(batch)) // SLICE_ROWS
+        for start, stop in pairwise(run_bounds(slices)):
             yield batch.slice(start, stop - start)
 
 

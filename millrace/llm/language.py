@@ -129,7 +129,7 @@ def _gram_counts(texts: pa.Array) -> Vectors:
         starts = len(letters) - last
         hashes = (hashes[:starts] + letters[last:] + np.uint32(1)) * np.uint32(0x9E3779B1)
         wanted = wanted[:starts] | lettered[last:]
-        # The padding keeps the letters of two texts apart; an n-gram belongs to the text in which it ends.
+        # An n-gram counts if it has a letter and lies within one text.
         keys.append((rows[last:] | hashes >> (32 - BUCKET_BITS))[wanted & (rows[last:] == rows[:starts])])
     keys = np.sort(np.concatenate(keys))
     runs = run_bounds(keys)
