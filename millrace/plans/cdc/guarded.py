@@ -58,14 +58,24 @@ class GuardedProducts:
 
         Flow(self._progress, self._changes, attempt).follow()
 
+    def has_halted(self) -> bool:
+        """Whether a strict rule has ever stopped the stream."""
+        return self._run_no() > 1
+
+    def _last_attempt(self) -> dict:
+        return next(iter(self.attempts.last_entry()), BEFORE_FIRST_ATTEMPT)
+
+    def _run_no(self) -> int:
+        last = self._last_attempt()
+        return last["run_no"] + (last["outcome"] == OUTCOMES[FAILED])
+
     def _log(self, batch: Batch, outcome: str) -> None:
-        last = next(iter(self.attempts.last_entry()), BEFORE_FIRST_ATTEMPT)
         applied = self._versions.outcomes_of(batch.number)["applied_rows"] if outcome == PUBLISHED else 0
         current = self._current.read().selectExpr("count(*) AS scd1_rows", "coalesce(sum(price), 0) AS scd1_price_sum")
         figures = {
-            "run_no": last["run_no"] + (last["outcome"] == OUTCOMES[FAILED]),
+            "run_no": self._run_no(),
             "outcome": OUTCOMES[outcome],
-            "scd2_rows": last["scd2_rows"] + applied,
+            "scd2_rows": self._last_attempt()["scd2_rows"] + applied,
             **current.first().asDict(),
         }
         verdicts = self._gate.verdicts(DATASET, batch, outcome)
@@ -75,10 +85,11 @@ class GuardedProducts:
 def cdc_quality_rules(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Guard the product changes with rules; if a strict one halts the stream, resume it dropping the offenders."""
     products = GuardedProducts(Workspace(spark, target), source)
-    for policy in (Policy.FAIL, Policy.DROP):
+    if not products.has_halted():
         with suppress(ExpectationFailed):
-            products.run([*LENIENT_RULES, *expect_all(PRODUCT_RULES, policy)])
-            break
+            products.run([*LENIENT_RULES, *expect_all(PRODUCT_RULES, Policy.FAIL)])
+    if products.has_halted():
+        products.run([*LENIENT_RULES, *expect_all(PRODUCT_RULES, Policy.DROP)])
     figures = (
         F.max_by(name, "batch_id").alias(name) for name in ("outcome", "scd1_rows", "scd2_rows", "scd1_price_sum")
     )

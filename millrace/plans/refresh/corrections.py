@@ -142,7 +142,8 @@ def corrected_days(days: DataFrame, counts: MergeTable, number: int, rate: str)
     changes = day_figures(counts.changes(number), rate)
     days = DAY_FIGURES.merge(changes.unionByName(days, allowMissingColumns=True)).where("sale_rows > 0")
     lost = [day for (day,) in days.where("max_lost = max_revenue").select("date").collect()]
-    stored = counts.stored(through=number).where(F.col("date").isin(lost) | (F.isnull("date") & F.lit(None in lost)))
+    literals = "".join(f", DATE '{day}'" for day in lost if day)
+    stored = counts.stored(through=number).where(f"date IN (NULL{literals}) OR (date IS NULL AND {None in lost})")
     remaining = day_figures(SALES_PER_AMOUNT.merge(stored), rate).select("date", "max_revenue")
     doubtful = days.withColumn("max_revenue", F.nullif("max_revenue", "max_lost"))
     mended = DAY_FIGURES.merge(doubtful.unionByName(remaining, allowMissingColumns=True)) if lost else days
