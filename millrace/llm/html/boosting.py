@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
 BINS = 48
-LEAF_PENALTY = 5.0
+LEAF_PENALTY, MAX_LEAF = 20.0, 2.5
 # Each tree sees the rows that are still wrong, and this share of those that are already right.
-EASY_SHARE = 0.04
+EASY_SHARE = 0.06
+# Each level may split on this share of the features, so that no decision rests on a single one.
+FEATURE_SHARE = 0.5
 
 
 class Forest(NamedTuple):
@@ -24,7 +27,7 @@ class Forest(NamedTuple):
         return sum(leaves[_leaf_numbers(rows, features, thresholds)] for features, thresholds, leaves in zip(*self))
 
 
-def fit_forest(rows: np.ndarray, labels: np.ndarray, trees: int = 70, depth: int = 6, rate: float = 0.3) -> Forest:
+def fit_forest(rows: np.ndarray, labels: np.ndarray, trees: int = 100, depth: int = 6, rate: float = 0.2) -> Forest:
     """Fit trees one after another to the gradient of the logistic loss, choosing splits from histograms."""
     random, quantiles = np.random.default_rng(0), np.linspace(0, 1, BINS - 1)
     edges = np.array([_edges(column, quantiles) for column in rows.T])
@@ -36,7 +39,7 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, trees: int = 70, depth: int
         shares = np.minimum(EASY_SHARE * (1 + np.abs(errors) / np.abs(errors).mean()), 1)
         seen = np.flatnonzero(random.random(len(rows)) < shares)
         slopes, curvatures = errors[seen] / shares[seen], (chances * (1 - chances))[seen] / shares[seen]
-        features, bins, leaves = _grow(binned[seen], slopes, curvatures, depth)
+        features, bins, leaves = _grow(binned[seen], slopes, curvatures, depth, random)
         forest.append((features, edges[features, bins], rate * leaves))
         log_odds += rate * leaves[_leaf_numbers(rows, features, edges[features, bins])]
     return Forest(*map(np.array, zip(*forest)))
@@ -48,20 +51,23 @@ def _edges(column: np.ndarray, quantiles: np.ndarray) -> np.ndarray:
     return np.quantile(values if len(values) < BINS else column, quantiles, method="nearest")
 
 
-def _grow(binned: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+def _grow(
+    binned: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int, random: np.random.Generator
+) -> tuple[np.ndarray, ...]:
     """One tree, level by level: the feature and the last bin on the left of each split, and the leaves."""
-    width, nodes, splits = binned.shape[1], np.zeros(len(binned), np.int64), []
-    cells, weights = binned + np.arange(width) * BINS, [np.repeat(each, width) for each in (slopes, curvatures)]
+    width, nodes, splits = math.ceil(FEATURE_SHARE * binned.shape[1]), np.zeros(len(binned), np.int64), []
+    weights = [np.repeat(each, width) for each in (slopes, curvatures)]
     for level in range(depth):
-        slots, shape = (cells + nodes[:, None] * width * BINS).ravel(), (1 << level, width, BINS)
+        offered, shape = random.permutation(binned.shape[1])[:width], (1 << level, width, BINS)
+        slots = (binned[:, offered] + (nodes[:, None] * width + np.arange(width)) * BINS).ravel()
         slope, curvature = (np.bincount(slots, each, np.prod(shape)).reshape(shape).cumsum(axis=2) for each in weights)
         gains = slope**2 / (curvature + LEAF_PENALTY)
         gains += (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + LEAF_PENALTY)
-        features, bins = np.divmod(gains[..., :-1].reshape(1 << level, -1).argmax(axis=1), BINS - 1)
-        splits.append((features, bins))
-        nodes = 2 * nodes + (binned[np.arange(len(binned)), features[nodes]] > bins[nodes])
+        chosen, bins = np.divmod(gains[..., :-1].reshape(1 << level, -1).argmax(axis=1), BINS - 1)
+        splits.append((offered[chosen], bins))
+        nodes = 2 * nodes + (binned[np.arange(len(binned)), offered[chosen][nodes]] > bins[nodes])
     leaves = np.bincount(nodes, slopes, 1 << depth) / (np.bincount(nodes, curvatures, 1 << depth) + LEAF_PENALTY)
-    return *map(np.concatenate, zip(*splits)), leaves
+    return *map(np.concatenate, zip(*splits)), leaves.clip(-MAX_LEAF, MAX_LEAF)
 
 
 def _leaf_numbers(rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:

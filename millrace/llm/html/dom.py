@@ -42,9 +42,9 @@ CONTENT_WORDS = "article body content copy entry main page post prose story text
 HEADER_WORDS = "banner head header logo masthead top topbar".split()
 FURNITURE_WORDS = (
     "ad ads adsbygoogle advert advertisement advertising alert aside author bottom breadcrumb breadcrumbs byline "
-    "complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr legal links login menu "
-    "meta modal more nav navbar navigation newsletter notice notification overlay pager pagination paywall popular "
-    "popup promo rail recommended related search share sharing side sidebar signup social sponsor sponsored "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr legal links login "
+    "menu meta modal more nav navbar navigation newsletter notice notification overlay pager pagination paywall "
+    "popular popup promo rail recommended related search share sharing side sidebar signup social sponsor sponsored "
     "subscribe tags teaser toolbar trending widget"
 ).split()
 COMMENT_WORDS = (
@@ -63,8 +63,8 @@ class Nodes(NamedTuple):
     """The nodes of several pages in document order, so that the subtree of node ``i`` is ``i`` to ``end[i]``.
 
     A page's root is its own ``parent``. A run of text is a leaf with its parent's ``kind``; elements without any
-    text are left out. Elements with the same tag and class have the same ``look``. The last three arrays count what
-    a node holds itself.
+    text are left out. Elements with the same tag and class have the same ``look``, which is negative without a
+    class. The last three arrays count what a node holds itself.
     """
 
     texts: list[str]
@@ -169,7 +169,8 @@ class _PageReader(HTMLParser):
             self._close()
         node = self._add()
         node.tag, node.kind, node.cues = tag, KINDS.get(tag, 0), TAG_CUES.get(tag, 0)
-        node.look = self._looks.setdefault((tag, named.get("class")), len(self._looks) + 1)
+        look = self._looks.setdefault((tag, named.get("class")), len(self._looks) + 1)
+        node.look = look if named.get("class") else -look
         for name in named.keys() & {"class", "id", "role", "itemprop"}:
             for word in NAME_WORD.findall(named[name] or ""):
                 node.cues |= WORD_CUES.get(word.lower(), 0)

@@ -17,9 +17,10 @@ from millrace.llm.html.features import node_features, subtree_sums
 
 BLOCK_BREAK = "\n\n"
 PARSED_AT_ONCE = 1 << 19
+SETTLED_SHARE = 1 / 6
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = 2000, nodes_per_page: int = 80) -> Forest:
+def fit_extractor(labelled: DataFrame, max_pages: int = 3000, nodes_per_page: int = 80) -> Forest:
     """Learn from rows ``(html, main_text)`` whether a node holds any of its page's main text.
 
     The blocks of ``main_text`` are parted by blank lines. The trees are fitted on a sample of at most ``max_pages``
@@ -29,14 +30,13 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2000, nodes_per_page: in
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "html", PARSED_AT_ONCE):
             nodes = parse_pages(batch["html"].to_pylist())
-            is_main, samples = np.zeros(len(nodes.texts), bool), []
-            for page, main_text in zip(_pages(nodes), batch["main_text"].to_pylist()):
+            pages, is_main = _pages(nodes), np.zeros(len(nodes.texts), bool)
+            for page, main_text in zip(pages, batch["main_text"].to_pylist()):
                 blocks = {" ".join(block.split()) for block in (main_text or "").split(BLOCK_BREAK)} - {""}
                 is_main[page] = [text in blocks for text in nodes.texts[page]]
-                size = page.stop - page.start
-                samples.append(page.start + np.random.default_rng(size).permutation(size)[:nodes_per_page])
-            rows = np.column_stack([subtree_sums(nodes, is_main) > 0, node_features(nodes)])
-            packed = [rows[sample].tobytes() for sample in samples]
+            labels = subtree_sums(nodes, is_main) > 0
+            rows, is_open = np.column_stack([labels, node_features(nodes)]), labels[nodes.parent]
+            packed = [rows[page][_worth_learning(is_open[page])[:nodes_per_page]].tobytes() for page in pages]
             yield pa.record_batch({"rows": packed, "width": [rows.shape[1]] * len(packed)})
 
     chosen = labelled.select("html", "main_text").orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
@@ -87,5 +87,11 @@ def consistent_choice(parents: list[int], log_odds: list[float]) -> list[bool]:
     return kept
 
 
+def _worth_learning(is_open: np.ndarray) -> np.ndarray:
+    """In random order, a page's nodes whose parent holds main text, and a few of those that the parent settles."""
+    random = np.random.default_rng(len(is_open))
+    return random.permutation(np.flatnonzero(is_open | (random.random(len(is_open)) < SETTLED_SHARE)))
+
+
 def _pages(nodes: Nodes) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*np.flatnonzero(nodes.depth == 0), len(nodes.texts)])]

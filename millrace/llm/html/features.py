@@ -34,10 +34,12 @@ class _Tree:
         self.plain = self.chars - subtree_sums(nodes, nodes.link_chars)
         self.link_share = 1 - _ratio(self.plain, self.chars)
         self.titles = subtree_sums(nodes, self.is_text & (nodes.kind == TITLE))
-        # A run that fills its element is described by that element and its surroundings.
-        self.element = np.where(self.is_text & (self.runs[nodes.parent] == 1), nodes.parent, self.number)
+        # A chain of wrappers around one child counts as one node, which its outermost element stands for.
+        outermost = self.runs != self.runs[nodes.parent]
+        self.element = self._nearest(outermost)
         self.parent = nodes.parent[self.element]
-        self.lineage = self.element, self.parent, nodes.parent[self.parent]
+        self.lineage = self.element, self.element[self.parent], self.element[self.parent[self.parent]]
+        self.level = np.cumsum(outermost - np.bincount(nodes.end[outermost], minlength=len(outermost) + 1)[:-1])
 
     def density(self) -> list[np.ndarray]:
         """How much and what kind of text the subtrees of a node, its parent and its grandparent hold."""
@@ -48,9 +50,9 @@ class _Tree:
             _ratio(self.chars, subtree_sums(self.nodes, self.nodes.tags) + 1),
             _ratio(self.plain, self.plain[self.root]),
             _ratio(subtree_sums(self.nodes, self.nodes.controls), self.runs),
-            self.nodes.kind,
         ]
-        return [self.is_text, self.chars, *(figure[nodes] for nodes in self.lineage for figure in figures)]
+        kinds = (self.nodes.kind[nodes] for nodes in (self.number, self.parent, *self.lineage))
+        return [self.is_text, self.chars, *kinds, *(figure[nodes] for nodes in self.lineage for figure in figures)]
 
     def names(self) -> list[np.ndarray]:
         """What the tags and attribute words on the way to a node, and those inside it, suggest."""
@@ -67,7 +69,7 @@ class _Tree:
             features += [
                 _ratio(self.plain[marked], self.plain[self.root]), self.titles[self.root] - self.titles[marked]
             ]
-        return [*features, nodes.depth[good] - nodes.depth[bad]]
+        return [*features, np.sign(nodes.depth[good] - nodes.depth[bad])]
 
     def siblings(self) -> list[np.ndarray]:
         """How a node compares with those beside it. Comments and teasers are many of one look, with several runs."""
@@ -78,7 +80,9 @@ class _Tree:
         following = np.where(nodes.end < nodes.end[nodes.parent], nodes.end, size)
         preceding = np.full(size + 1, size)
         preceding[following] = self.number
-        features = [figure[level] for level in self.lineage for figure in (alike[family], alike_share)]
+        features = [
+            figure[each] for each in self.lineage for figure in (alike[family] * np.sign(nodes.look), alike_share)
+        ]
         for beside in (following, preceding):
             features += [
                 np.append(figure, -1)[beside[self.element]] for figure in (self.plain, self.link_share, nodes.kind)
@@ -94,6 +98,7 @@ class _Tree:
         text_before, runs_before = bounds_of(self.plain * self.is_text), bounds_of(self.is_text)
         features = [
             nodes.depth,
+            self.level,
             _ratio(held[self.element], held[fullest]),
             _ratio(held[self.parent], held[fullest]),
             _ratio(text_before[:-1] - text_before[self.root], self.plain[self.root]),
@@ -101,12 +106,15 @@ class _Tree:
             self.titles[self.root],
             self.runs[self.root],
         ]
+        # An article that adverts cut apart goes on in elements of the same look.
+        looks = nodes.look[self.element]
+        features += [np.sign(looks[each]) * (looks[each] == looks[fullest]) for each in self.lineage]
         for anchor in (fullest, title):
             around = (self.number <= anchor) & (anchor < nodes.end)
             shared = self._nearest(around)
             features += [
-                nodes.depth[self.element] - nodes.depth[shared],
-                nodes.depth[anchor] - nodes.depth[shared],
+                self.level - self.level[shared],
+                self.level[anchor] - self.level[shared],
                 runs_before[:-1] - runs_before[anchor],
                 runs_before[self.parent] - runs_before[anchor],
             ]
@@ -120,7 +128,7 @@ class _Tree:
         return nearest
 
     def _steps_up(self, nearest: np.ndarray, marked: np.ndarray) -> np.ndarray:
-        return np.where(marked[nearest], self.nodes.depth[self.element] - self.nodes.depth[nearest], np.inf)
+        return np.where(marked[nearest], self.level - self.level[nearest], np.inf)
 
     def _best_of_page(self, values: np.ndarray) -> np.ndarray:
         """For each node the first one of its page with the highest value."""

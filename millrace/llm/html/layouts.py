@@ -32,49 +32,66 @@ class Layout:
         self.random = random.Random(seed)
         self.tagged = self.random.choice([0, 0, 0.6, 1, 1])
         self.named = self.random.choice([0, 0.6, 1, 1])
-        self.paragraph_tag = self.random.choice(["p"] * 7 + ["div", "div", ""])
+        self.paragraph_tag = self.random.choice(["p"] * 6 + ["div"] * 3 + [""])
+        self.wrapper = self.random.choice(["{}"] * 8 + ["<div>{}</div>", "<div class=text><div>{}</div></div>"])
+        self.subheaded = self.random.choice([0, 0, 0.4, 1])
         self.main_blocks: list[str] = []
 
     def page(self) -> dict[str, str]:
         """The page's ``html`` and its ``main_text``."""
-        rich = self.random.choice([0, 0.3, 0.6, 0.9, 0.9, 0.9])
+        rich = self.random.choice([0, 0.2, 0.4, 0.6, 0.9, 0.9, 0.9])
         content = self._some(rich / 3, self._menu, self._advert)
-        content += "" if rich and self._chance(0.04) else self._article(rich)
-        content += self._some(rich / 2, self._comments, self._teasers, self._advert, self._form)
-        content = self._part("main", CONTENT_WORDS, content) if self._chance(0.5) else content
+        if max(self.named, self.tagged) < 1 or self._chance(0.88):
+            content += self._article(rich) + self._some(rich / 2, self._comments)
+        else:
+            content += self._some(0.6, self._menu, self._footer) + self._some(0.15, self._sidebar, self._notice)
+        content += self._some(rich / 2, self._teasers, self._advert, self._form)
+        content = self._part("main", CONTENT_WORDS, content) if self._chance(0.35) else content
         columns = [self._some(rich / 3, self._sidebar), content, self._some(rich, self._sidebar)]
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         above = self._some(rich, self._header, self._menu) + self._some(rich / 2, self._notice, self._advert)
         below = self._some(rich, self._footer) + self._some(rich / 4, self._notice)
-        body = self._wrapped(above + self._wrapped("".join(columns)) + below)
+        if self._chance(0.12):
+            body = f"<table><tr><td>{above}<tr><td>{'<td>'.join(columns)}<tr><td>{below}</table>"
+        else:
+            body = self._wrapped(above + self._wrapped("".join(columns)) + below)
         html = f"<form>{body}</form>" if self._chance(0.04) else body
         return {"html": html, "main_text": "\n\n".join(self.main_blocks)}
 
+    def _inset(self, chance: float, *parts: Callable[[], str]) -> str:
+        """Furniture inside the article. Any site names that, since not even a reader could tell it otherwise."""
+        usually, self.named = self.named, 1
+        inset, self.named = self._some(chance, *parts), usually
+        return inset
+
     def _article(self, rich: float) -> str:
-        head = self._main(self.random.choice(["h1"] * 5 + ["h2"]), 1, 14) if self._chance(0.85) else ""
+        head = self._main(self.random.choice(["h1"] * 5 + ["h2"]), 1, 14) if self._chance(0.75) else ""
         if head and self._chance(rich / 3):
             head += self._part("", ["author", "byline", "meta"], self._words(2, 6) + self._link(), always=True)
         if head and self._chance(0.2):
             head = self._part("header", ["entry-header", "post-head"], head)
-        sections = [self._section(rich, first=not number) for number in range(self._count(1, 3))]
-        if len(sections) > 1 and self._chance(0.4):
-            tag, name = self.random.choice(["section", "div"]), self._name(CONTENT_WORDS)
-            sections = [f"<{tag}{name}>{section}</{tag}>" + self._some(rich / 2, self._advert) for section in sections]
+        most_sections, most_paragraphs = self.random.choice([(1, 40), (3, 20), (5, 12), (30, 2)])
+        sections = [self._section(rich, most_paragraphs) for _ in range(self._count(1, most_sections))]
+        if len(sections) > 1 and self._chance(0.8):
+            tag, gaps = self.random.choice(["section", "div"]), self.random.choice([0, 0.7])
+            name = self._name(self.random.choice([CONTENT_WORDS, NEUTRAL_NAMES]), always=tag == "div")
+            sections = [f"<{tag}{name}>{section}</{tag}>" + self._inset(gaps, self._advert) for section in sections]
         body = "".join(sections)
         body = self._part("", CONTENT_WORDS, body) if self._chance(0.4) else body
-        tail = self._some(rich / 6, self._menu, self._teasers, self._comments, self._footer, self._form)
+        tail = self._some(rich / 4, self._menu, self._teasers, self._form)
+        tail += self._inset(rich / 6, self._comments, self._footer)
+        tag, names = ("article", CONTENT_WORDS) if self._chance(0.7) else ("", NEUTRAL_NAMES)
         if self._chance(0.1):
-            return head + self._part("article", CONTENT_WORDS, body + tail)
-        return head + body + tail if self._chance(0.1) else self._part("article", CONTENT_WORDS, head + body + tail)
+            return head + self._part(tag, names, body + tail)
+        return head + body + tail if self._chance(0.1) else self._part(tag, names, head + body + tail)
 
-    def _section(self, rich: float, first: bool) -> str:
-        blocks = [] if first or self._chance(0.4) else [self._main(self.random.choice(["h2", "h3"]), 1, 9)]
+    def _section(self, rich: float, most_paragraphs: int) -> str:
+        blocks = [self._main(self.random.choice(["h2", "h3"]), 1, 9)] if self._chance(self.subheaded) else []
         longest = self.random.choice([8, 60, 150, 150, 400])
-        for _ in range(self._count(1, 14)):
-            blocks.append(self._main(self.paragraph_tag, self.random.choice([1, longest // 5]), longest))
+        for _ in range(self._count(1, most_paragraphs)):
+            paragraph = self._main(self.paragraph_tag, self.random.choice([1, longest // 5]), longest)
+            blocks.append(self.wrapper.format(paragraph))
             blocks.append(self._some(0.03, self._list, self._list, self._quotation, self._table))
-            blocks.append(self._some(rich / 30, self._advert, self._advert, self._teasers, self._form, self._notice))
+            blocks.append(self._inset(rich / 30, self._advert, self._advert, self._teasers, self._form, self._notice))
         return "".join(blocks)
 
     def _main(self, tag: str, least: int, most: int) -> str:
@@ -101,18 +118,22 @@ class Layout:
     def _menu(self) -> str:
         wrap, item = self.random.choice([("<ul>{}</ul>", "<li>{}</li>"), ("{}", "{} | "), ("{}", "<div>{}</div>")])
         items = self._times(1, 10, lambda: item.format(self._link()))
-        return self._part("nav", ["breadcrumb", "menu", "nav", "share", "tags"], wrap.format(items))
+        label = self._some(0.2, lambda: " " + self._words(1, 5))
+        return self._part("nav", ["breadcrumb", "menu", "nav", "share", "tags"], wrap.format(items) + label)
 
     def _header(self) -> str:
-        name = self.random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"]).format(self._link())
+        name = self.random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"])
+        name = name.format(self._link() if self._chance(0.6) else self._words(1, 4))
         return self._part("header", HEADER_WORDS, name + self._some(0.4, self._remark, self._menu, self._form))
 
     def _footer(self) -> str:
         return self._part("footer", FURNITURE_WORDS, self._some(0.4, self._menu, self._prose) + self._remark())
 
     def _sidebar(self) -> str:
-        boxes = self._some(0.4, self._heading, self._prose, self._menu, self._teasers, self._advert, self._form)
-        return self._part("aside", FURNITURE_WORDS, boxes)
+        chance = self.random.choice([0.15, 0.4])
+        boxes = self._some(chance, self._heading, self._remark, self._link, self._prose)
+        boxes += self._some(chance, self._menu, self._teasers, self._advert, self._form)
+        return self._part("aside", FURNITURE_WORDS, boxes or self._remark())
 
     def _advert(self) -> str:
         words = self._link(20) if self._chance(0.3) else self._remark(60)
@@ -173,6 +194,7 @@ class Layout:
         return f' <a href="/">{self._words(1, most)}</a>'
 
     def _words(self, least: int, most: int) -> str:
+        most *= 8 if most > 20 and self._chance(0.1) else 1
         return " ".join(self.random.randbytes(self.random.randint(1, 4)).hex() for _ in range(self._count(least, most)))
 
     def _some(self, chance: float, *parts: Callable[[], str]) -> str:

@@ -25,7 +25,7 @@ from millrace.llm.words import words_of
 from millrace.session import shared_folder
 from millrace.sources.tables import read_table
 
-PRACTICE_PAGES = 2000
+PRACTICE_PAGES = 3000
 PIECE_MODEL = "piece_bpe_32k.model"
 
 

@@ -51,6 +51,10 @@ LAYOUTS = {
         "<article><header>{title}</header>{start}<form>{blurb}<input></form>{rest}<div class=share>{links}</div>"
         "<section class=comments>{remarks}</section><footer>{blurb}</footer></article>"
     ),
+    "roles and parts": (
+        "<div role=dialog>{blurb}</div><div role=navigation>{links}</div><div>{title}<div class=part>{start}</div>"
+        "<div class=ad>{blurb}</div><div class=part><div><div>{rest}</div></div></div></div><footer>{blurb}</footer>"
+    ),
     "all in a form": "<form><div class=menu>{links}</div><div id=content>{title}{start}{rest}</div></form>",
     "all in the body": "<body><div>{links}</div>{title}{start}{rest}<div class=footer>{blurb}</div>",
 }
