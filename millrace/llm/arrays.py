@@ -90,24 +90,48 @@ def list_array(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
 
 
+def numbered_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of some hashes in ascending order, and the place of each hash among them.
+
+    Sorting their leading bits together with their positions is much faster than sorting positions by value, and
+    leaves next to nothing for the exact sort that follows.
+    """
+    position_bits, spread = len(hashes).bit_length(), hashes - hashes.min()
+    leading = spread >> max(int(spread.max()).bit_length() + position_bits - 64, 0)
+    order = np.sort(leading << position_bits | np.arange(len(hashes), dtype=np.uint64)).view(np.int64)
+    order &= (1 << position_bits) - 1
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    is_first, places = np.append(True, ordered[1:] != ordered[:-1]), np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered[is_first], places
+
+
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Rows of integers from zero up as binary values, seven bits to a byte, so that small ones take little room."""
-    values = values.astype(np.uint64)
-    width = max(1, (int(values.max(initial=0)).bit_length() + 6) // 7)
-    digits, used = np.empty((len(values), width), np.uint8), np.ones((len(values), width + 1), bool)
-    for place in range(width):
-        used[:, place + 1] = goes_on = values > 0x7F
-        digits[:, place] = values.astype(np.uint8) & 0x7F | goes_on.view(np.uint8) << 7
+    values, widths = values.astype(np.uint64), np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        widths += values >= 1 << bits
+    starts = bounds_of(widths)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1].copy()
+    while len(values):
+        goes_on = values > 0x7F
+        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        if not goes_on.all():
+            values, places = values[goes_on], places[goes_on]
         values >>= 7
-    data = digits[used[:, :-1]]
-    return binary_array(data, np.append(0, np.flatnonzero(data < 0x80) + 1)[bounds]).cast(pa.binary())
+        places += 1
+    return binary_array(data, starts[bounds]).cast(pa.binary())
 
 
 def unpack(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The unsigned integers and the bounds that ``pack`` was given."""
     data, bounds = flat_bytes(rows)
     lasts = np.flatnonzero(data < 0x80)
-    values, widths = data[lasts].astype(np.uint64), np.diff(lasts, prepend=-1)
+    values, widths = data[lasts].astype(np.uint64), np.diff(lasts, prepend=-1).astype(np.uint8)
     for back in range(1, widths.max(initial=0)):
-        values = np.where(widths > back, values << 7 | data[lasts - back] & 0x7F, values)
+        longer = slice(None) if widths.min() > back else np.flatnonzero(widths > back)
+        values[longer] = values[longer] << 7 | data[lasts[longer] - back] & 0x7F
     return values, np.searchsorted(lasts, bounds)

@@ -12,12 +12,13 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bounds_of, pack, row_sums, run_bounds, sliced, unpack
+from millrace.llm.arrays import bounds_of, numbered_hashes, pack, row_sums, run_bounds, sliced, unpack
 from millrace.llm.spread import parts_for
 from millrace.llm.words import extended, split_words
 
@@ -30,7 +31,7 @@ ROOT = 0
 WORD_BITS, BITS_IN_SHARD = 62, 43
 COUNT_BITS = 2
 LARGE_COUNT = (1 << COUNT_BITS) - 1
-LANE_TOKENS = 128
+LANE_TOKENS = 64
 
 ADDRESS = "length long, shard int, sender int"
 SCORES = (
@@ -104,7 +105,8 @@ class Automaton:
         self.root_weights = np.log10(chances)
         self.root_targets = np.where((counts[0] > 0) & bool(priors), first_state[0] + np.arange(len(chances)), ROOT)
 
-        arcs, failures, shorter_states = [], [([0.0], [ROOT])], np.full(len(chances), ROOT)
+        arcs, failures = [(np.int64([]), [], np.int32([]))], [([0.0], [ROOT])]
+        shorter_states = np.full(len(chances), ROOT)
         for length, prior in enumerate(priors, 1):
             failures.append((np.log10(prior / (counts[length - 1] + prior)), shorter_states))
             place = np.empty(len(grams[length].keys), np.int32)
@@ -112,15 +114,13 @@ class Automaton:
             history, shorter, word = grams[length - 1].at[place - 1], grams[length - 1].at[place], words[place]
             chances = (counts[length] + prior * chances[shorter]) / (counts[length - 1][history] + prior)
             shorter_states = first_state[length - 1] + shorter
-            labels = self._labels(first_state[length - 1] + history, word)
-            seen = np.argsort(labels).astype(np.int32)
-            seen = seen[counts[length][seen] > 0]
+            seen = np.flatnonzero(counts[length]).astype(np.int32)
+            labels, word = self._labels(first_state[length - 1] + history, word)[seen], word[seen]
             targets = first_state[length] + seen if length < self.memory else shorter_states[seen]
-            arcs.append((labels[seen], np.log10(chances[seen]), np.where(word[seen] == words[0], start, targets)))
+            arcs.append((labels, np.log10(chances[seen]), np.where(word == words[0], start, targets)))
 
-        # Arcs are in the order of their labels. A last one is there so that every search ends at some arc.
-        arcs.append(([np.iinfo(np.int64).max], [0.0], np.int32([ROOT])))
-        self.labels, self.weights, self.targets = map(np.concatenate, zip(*arcs))
+        labels, self.weights, self.targets = map(np.concatenate, zip(*arcs))
+        self.arcs = pd.Index(labels, copy=False)
         self.failure_weights, self.failure_targets = map(np.concatenate, zip(*failures))
 
     def walk(self, words: np.ndarray) -> np.ndarray:
@@ -145,9 +145,8 @@ class Automaton:
         lanes = np.flatnonzero(states)
         states = states[lanes]
         while len(lanes):
-            labels = self._labels(states, words[lanes])
-            arcs = np.searchsorted(self.labels, labels)
-            found = self.labels[arcs] == labels
+            arcs = self.arcs.get_indexer(self._labels(states, words[lanes]))
+            found = arcs >= 0
             targets[lanes[found]], taken[lanes[found]] = self.targets[arcs[found]], self.weights[arcs[found]]
             lanes, states = lanes[~found], states[~found]
             failed[lanes] += self.failure_weights[states]
@@ -177,10 +176,10 @@ def _grams(tokens: np.ndarray, key_bits: Sequence[int]) -> Iterator[Grams]:
     """
     hashes, in_one_text = tokens, np.arange(len(tokens)) > 0
     for length, bits in enumerate(key_bits, 1):
-        keys, at = np.unique(hashes >> (64 - bits), return_inverse=True)
-        yield Grams(keys, at.astype(np.int32))
-        hashes = extended(np.roll(hashes, 1), tokens) * in_one_text
-        in_one_text &= np.roll(tokens, length) != END
+        if length > 1:
+            hashes = extended(np.roll(hashes, 1), tokens) * in_one_text
+            in_one_text &= np.roll(tokens != END, length - 1)
+        yield Grams(*numbered_hashes(hashes >> (64 - bits)))
 
 
 def _requests(block: pa.Table, key_bits: Sequence[int], shards: int) -> Iterator[pa.Table]:
@@ -212,7 +211,7 @@ def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     grams, bounds = unpack(requests["grams"])
     counts, sums = grams & LARGE_COUNT, np.append(np.uint64(0), np.cumsum(grams >> COUNT_BITS))
     counts[counts == LARGE_COUNT], _ = unpack(requests["large_counts"])
-    _, asked = np.unique(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), return_inverse=True)
+    _, asked = numbered_hashes(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)))
     return np.bincount(asked, counts).astype(np.int64), asked, bounds
 
 

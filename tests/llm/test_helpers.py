@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import spread
-from millrace.llm.arrays import bounds_of, pack, sliced, unpack, whole_groups
+from millrace.llm.arrays import bounds_of, numbered_hashes, pack, sliced, unpack, whole_groups
 from millrace.llm.components import components
 from millrace.llm.words import split_words
 from millrace.sinks.scratch import scratch_tables
@@ -29,6 +29,13 @@ def test_packed_integers_come_back(rows):
     assert [values[start:stop].tolist() for start, stop in pairwise(bounds)] == rows
 
 
+@examples
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1), min_size=1))
+def test_hashes_are_numbered_in_order_however_little_they_differ(values):
+    distinct, places = numbered_hashes(np.array(values, np.uint64))
+    assert distinct.tolist() == sorted(set(values)) and distinct[places].tolist() == values
+
+
 @examples
 @given(st.lists(st.none() | st.text("aZ é\t\n\x0e\x08@[\u2003")))
 def test_words_are_those_of_the_pattern(texts):
