@@ -10,19 +10,18 @@ from pyspark.sql import DataFrame
 
 from millrace.columns import LOAD
 from millrace.folder import Folder
-from millrace.functions.sql import text_literal
 
 LOOK = "look"
 FINDS_FILE = "_finds.json"
 FILE_PATH = "_metadata.file_path"
-FILE_STAMP = "concat_ws(' ', _metadata.file_size, unix_millis(_metadata.file_modification_time))"
+FILE_STAMP = f"xxhash64({FILE_PATH}, _metadata.file_size, _metadata.file_modification_time)"
 
 
 class Find(NamedTuple):
-    """The rows of one load in one file. The ``stamp`` changes when the file is written again."""
+    """The rows of one load in one file. The ``stamp`` identifies the file until it is written again."""
 
     path: str
-    stamp: str
+    stamp: int
     load: int
     rows: int
 
@@ -44,6 +43,7 @@ class Inventory:
         self._folder = folder
 
     def folder_of(self, look: int) -> Folder:
+        """Where a look is stored, with whatever was prepared for it."""
         return self._folder / f"{LOOK}={look}"
 
     def update(self, prepare: Callable[[list[Find], Folder], None]) -> None:
@@ -63,14 +63,14 @@ class Inventory:
 
     def rows_of(self, finds: list[Find]) -> DataFrame:
         """The rows behind ``finds``. No other file is opened."""
-        in_files = _among(FILE_PATH, (find.path for find in finds))
-        of_loads = _among(f"concat({FILE_PATH}, ' ', {LOAD})", (f"{find.path} {find.load}" for find in finds))
+        in_files = _among(FILE_STAMP, (find.stamp for find in finds))
+        of_loads = _among(f"({FILE_STAMP} ^ CAST({LOAD} AS BIGINT))", (find.stamp ^ find.load for find in finds))
         return self.table.where(f"{in_files} AND {of_loads}")
 
     def _unseen(self) -> list[Find]:
         """What new and rewritten files add. Only their load numbers are read, and a row per file and load fetched."""
         known = {(find.path, find.load): find for finds in self.finds.values() for find in finds}
-        is_known = _among(f"concat({FILE_PATH}, ' ', {FILE_STAMP})", (f"{f.path} {f.stamp}" for f in known.values()))
+        is_known = _among(FILE_STAMP, (find.stamp for find in known.values()))
         files = self.table.where(f"NOT {is_known}").selectExpr(f"{FILE_PATH} AS path", f"{FILE_STAMP} AS stamp", LOAD)
         found = sorted(Find(*row) for row in files.groupBy(files.columns).count().collect())
         for find in found:
@@ -79,6 +79,6 @@ class Inventory:
         return [find for find in found if (find.path, find.load) not in known]
 
 
-def _among(expression: str, texts: Iterable[str]) -> str:
-    literals = ", ".join(map(text_literal, sorted(set(texts))))
+def _among(expression: str, numbers: Iterable[int]) -> str:
+    literals = ", ".join(f"{number}L" for number in sorted(set(numbers)))
     return f"{expression} IN ({literals})" if literals else "false"

@@ -71,26 +71,21 @@ class LoadedTable:
         self._schema, self._columns = table.schema, list(map(quoted, columns or table.columns))
         self._inventory = Inventory(table, folder)
         self._inventory.update(self._split if may_copy else lambda *_: None)
+        self.pieces = {Piece(find.load, look) for look, finds in self._inventory.finds.items() for find in finds}
         self._files: dict[Piece, list[str]] = {}
         self._copies: dict[Piece, str] = {}
         for look, finds in self._inventory.finds.items():
             folder = self._inventory.folder_of(look)
             copies = {Piece(load, look): (folder / f"{SPLIT}={load}").path for load in folder.numbers(SPLIT)}
-            copied = set(_not_readable_alone(finds) if copies else ())
             self._copies |= copies
-            for find in finds:
-                self._files.setdefault(Piece(find.load, look), []).extend(
-                    [] if find in copied else [unquote(find.path)]
-                )
-
-    def pieces(self) -> set[Piece]:
-        return set(self._files)
+            for find in sorted(set(finds).difference(_not_readable_alone(finds) if copies else ())):
+                self._files.setdefault(Piece(find.load, look), []).append(unquote(find.path))
 
     def read(self, pieces: Sequence[Piece]) -> DataFrame:
         """The rows of ``pieces``. No file without any of them is opened."""
         copies = [self._copies[piece] for piece in pieces if piece in self._copies]
         scans = [self.spark.read.schema(self._schema).parquet(*copies)] if copies else []
-        scans += [self._in_place(self._files[piece], piece.load) for piece in pieces if self._files[piece]]
+        scans += [self._in_place(self._files[piece], piece.load) for piece in pieces if piece in self._files]
         return reduce(DataFrame.union, (scan.selectExpr(*self._columns) for scan in scans or [self._no_rows()]))
 
     def _no_rows(self) -> DataFrame:
@@ -153,10 +148,14 @@ class LoadFeed:
 
     def read(self, *deliveries: Delivery) -> list[DataFrame]:
         """The rows that ``deliveries`` brought to each table."""
-        wanted = ([piece for each in deliveries for piece in each.pieces[place]] for place in range(len(self._tables)))
-        return [reduce(lambda rows, step: step(rows), self._steps, t.read(p)) for t, p in zip(self._tables, wanted)]
+        scans = (
+            table.read([piece for delivery in deliveries for piece in delivery.pieces[place]])
+            for place, table in enumerate(self._tables)
+        )
+        return [reduce(lambda rows, step: step(rows), self._steps, scan) for scan in scans]
 
     def arrived(self) -> list[Delivery]:
+        """All deliveries so far, in order."""
         return list(self._arrived)
 
     def has_begun(self) -> bool:
@@ -193,7 +192,7 @@ class LoadFeed:
 
     def _waiting_pieces(self) -> Iterator[set[Piece]]:
         for place, table in enumerate(self._tables):
-            yield table.pieces().difference(*(delivery.pieces[place] for delivery in self._arrived))
+            yield table.pieces.difference(*(delivery.pieces[place] for delivery in self._arrived))
 
 
 def _not_readable_alone(finds: list[Find]) -> list[Find]:
