@@ -72,9 +72,8 @@ def score_texts(
         return rows.repartitionById(parts, part).groupBy(part, *further_keys)
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
-    blocks = a_task_each(
-        dealt.mapInArrow(_compressed, "doc_id long, held_out boolean, block int, text binary"), "block"
-    )
+    compressed = dealt.mapInArrow(_compressed, "doc_id long, held_out boolean, block int, text binary")
+    blocks = a_task_each(compressed, "block")
     requests = blocks.applyInArrow(ask, f"{ADDRESS}, grams binary, large_counts binary")
     shards = a_task_each(requests, "shard", "length")
     sizes = shards.applyInArrow(_vocabulary_size, "tokens long, words long")

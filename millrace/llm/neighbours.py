@@ -71,9 +71,8 @@ def link_embeddings(
         counts = keep(_link_counts(nodes, graph, longest, min_cosine, tile_nodes, keep))
         groups = components(graph.where(IS_LINK).selectExpr("id AS a", "other AS b"), keep)
         figures = lookup(lookup(nodes.select("id", "fingerprint", "copies"), counts, ["id"]), groups, ["id"])
-        return stored(
-            _by_row(rows, keep(figures)).withColumn("audited_recall", F.lit(_recall(audit, counts, F.col("nodes"))))
-        )
+        recall = _recall(audit, counts, F.col("nodes"))
+        return stored(_by_row(rows, keep(figures)).withColumn("audited_recall", F.lit(recall)))
 
 
 def _fingerprinted(vectors: DataFrame, group: Column) -> DataFrame:
