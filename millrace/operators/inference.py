@@ -26,10 +26,11 @@ from millrace.operators.shapes import ANY_MEMBER, ARRAY, ELEMENT, LONG_NUMBER, M
 # So many fields get a column. Any further ones are kept as text in one map.
 MAX_FIELDS = 1000
 OTHER_FIELDS = "other_fields"
+RESERVED_NAMES = ("", LOAD, DOCUMENT, OTHER_FIELDS, *BOOKKEEPING)
 # While a field has more paths than this, its widest object becomes a map. Such objects are keyed by ids.
 MAX_PATHS = 500
-# What lies deeper inside a field is kept as JSON text. One pass over a batch looks this many levels further.
-MAX_DEPTH, LEVELS_PER_PASS = 32, 4
+# What lies deeper inside a field is kept as JSON text. The first pass over a batch looks only a few levels deep.
+MAX_DEPTH, FIRST_DEPTH = 32, 4
 
 MEMBERS, ELEMENTS = "try_cast(value AS MAP<STRING, VARIANT>)", "try_cast(value AS ARRAY<VARIANT>)"
 SIGNIFICANT_DIGITS = "length(trim(BOTH '0' FROM translate(CAST(value AS STRING), '-.', '')))"
@@ -76,7 +77,7 @@ def discover_fields(docs: DataFrame, known: Mapping[str, Field]) -> dict[str, Fi
     """
     values = docs.selectExpr(LOAD, f"explode(CAST({DOCUMENT} AS MAP<STRING, VARIANT>)) AS (name, value)")
     fields, nested = _top_level_fields(values.where("NOT is_variant_null(value)"), known)
-    depth = LEVELS_PER_PASS
+    depth = FIRST_DEPTH
     while nested:
         found = _inner_shapes(values, [fields[name] for name in nested], depth)
         fields |= {name: replace(fields[name], shape=shape) for name, shape in found.items()}
@@ -98,26 +99,21 @@ def typed_rows(docs: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     if len(fields) < MAX_FIELDS:
         return typed
     as_text = F.col(DOCUMENT).cast("map<string, string>")
-    return typed.withColumn(
-        OTHER_FIELDS, F.map_filter(as_text, lambda name, text: text.isNotNull() & ~name.isin(*fields))
-    )
+    others = F.map_filter(as_text, lambda name, text: text.isNotNull() & ~name.isin(*fields))
+    return typed.withColumn(OTHER_FIELDS, others)
 
 
 def conform(scan: Callable[[T.StructType], DataFrame], written: T.StructType, fields: Mapping[str, Field]) -> DataFrame:
     """Rows that ``typed_rows`` gave under the schema ``written``, as they read under the present, wider ``fields``."""
-    before = {column.name: column.dataType for column in written}
-    retyped = {
-        f.column: f for f in fields.values() if f.column in before and not _reads_as(before[f.column], f.data_type)
-    }
-    schema = table_schema(fields)
-    rows = scan(
-        T.StructType([column for column in schema if column.name not in retyped]).add(DOCUMENT, T.VariantType())
-    )
+    schema, by_column = table_schema(fields), {field.column: field for field in fields.values()}
+    retyped = {before.name for before in written if not _reads_as(before.dataType, schema[before.name].dataType)}
+    unchanged = T.StructType([column for column in schema if column.name not in retyped])
+    rows = scan(unchanged.add(DOCUMENT, T.VariantType()))
 
     def from_document(field: Field) -> Column:
         return F.col(DOCUMENT).cast(T.StructType().add(field.name, field.data_type))[field.name].alias(field.column)
 
-    return rows.select(*(from_document(retyped[name]) if name in retyped else quoted(name) for name in schema.names))
+    return rows.select(*(from_document(by_column[name]) if name in retyped else quoted(name) for name in schema.names))
 
 
 def table_schema(fields: Mapping[str, Field]) -> T.StructType:
@@ -135,9 +131,7 @@ def _top_level_fields(values: DataFrame, known: Mapping[str, Field]) -> tuple[di
     known_first = ~F.col("name").isin(list(known)), F.desc("rows"), "name"
     found = _kinds(values, "name").orderBy(*known_first).take(MAX_FIELDS)
     admitted = {*known, *[row.name for row in found if row.name not in known][: MAX_FIELDS - len(known)]}
-    taken = {
-        name.lower() for name in ("", LOAD, DOCUMENT, OTHER_FIELDS, *BOOKKEEPING, *(f.column for f in known.values()))
-    }
+    taken = {name.lower() for name in (*RESERVED_NAMES, *(field.column for field in known.values()))}
     fields, nested = dict(known), []
     for row in sorted((row for row in found if row.name in admitted), key=lambda row: (row.first_load, row.name)):
         field = fields.get(row.name) or Field(row.name, _claim(row.name, taken), row.first_load, {})
@@ -158,13 +152,12 @@ def _inner_shapes(values: DataFrame, fields: list[Field], depth: int) -> dict[st
     nodes = "ARRAY<STRUCT<path: ARRAY<STRING>, value: VARIANT, is_new: BOOLEAN>>"
     itself = f"CAST(array(struct(path, value, false)) AS {nodes})"
     inside = f"IF(is_new, coalesce(CAST({members} AS {nodes}), CAST({elements} AS {nodes})), NULL)"
+    one_level_deeper = f"inline(coalesce({itself} || {inside}, {itself}))"
 
     values = values.where(F.col("name").isin([field.name for field in fields]))
     values = values.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS path", "true AS is_new")
     for _ in range(depth):
-        values = values.withColumn("in_map", in_map).selectExpr(
-            LOAD, "name", f"inline(coalesce({itself} || {inside}, {itself}))"
-        )
+        values = values.withColumn("in_map", in_map).selectExpr(LOAD, "name", one_level_deeper)
     outer_first = [F.size("path"), F.col("first_load"), F.col("path")]
     rows = top_rows_per_key(_kinds(values, "name", "path"), ["name"], outer_first, MAX_PATHS + 1, "place").collect()
     found = groupby(sorted(rows, key=lambda row: (row.name, row.place)), key=lambda row: row.name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import defaultdict
 from decimal import Decimal
 
@@ -47,6 +48,17 @@ def documents(table):
     return [without_nulls(row.asDict(recursive=True)) for row in table.drop("load_no").collect()]
 
 
+def agree(stored, landed):
+    """Whether a stored value says exactly what the landed one did."""
+    if isinstance(stored, str) and not isinstance(landed, str):
+        return json.loads(stored, parse_float=Decimal) == landed
+    if isinstance(stored, dict):
+        return landed.keys() <= stored.keys() and all(agree(stored[name], landed.get(name)) for name in stored)
+    if isinstance(stored, list):
+        return len(stored) == len(landed) and all(map(agree, stored, landed))
+    return (Decimal(repr(stored)) if isinstance(stored, float) else stored) == landed
+
+
 WIDENINGS = [
     ("null", "1", "bigint"),
     ("1", "1.25", "decimal(21,2)"),
@@ -167,6 +179,28 @@ def test_fields_without_a_column_are_reported_too(spark, tmp_path, monkeypatch):
     assert rows_of(report) == [("a", 0, 1, 1), ("b", 1, 1, 1)]
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_documents_that_drift_at_random_give_every_value_back(workspace, seed):
+    draw = random.Random(seed)
+    scalars = ["null", "true", '""', '"7"', "0", "-12", "0.5", "0.001", "1e-7", "2.5E3", str(2**63), "9007199254740993"]
+
+    def value(path):
+        # A path mostly holds one kind of value, and now and then any other.
+        chooser = draw if draw.random() < 0.08 else random.Random(f"{seed} {path}")
+        kind = chooser.choice(["object", "array", "scalar"] if len(path) < 7 else ["scalar"])
+        if kind == "object":
+            names = draw.sample(["a", "b", "c", "d.e", *["A", ""] * (draw.random() < 0.05)], draw.randrange(3))
+            return "{" + ", ".join(f'"{name}": {value([*path, name])}' for name in names) + "}"
+        elements = (value([*path, 0]) for _ in range(draw.randrange(3)))
+        return f"[{', '.join(elements)}]" if kind == "array" else chooser.choice(scalars)
+
+    lines = ["{" + "".join(f'"f{n}": {value([n])}, ' for n in range(30)) + f'"line": {line}}}' for line in range(12)]
+    rows = ingested(workspace, lines[:1], lines[1:4], lines[4:]).orderBy("line").collect()
+    for row, line in zip(rows, lines, strict=True):
+        filled = {name: each for name, each in json.loads(line, parse_float=Decimal).items() if each is not None}
+        assert [name for name in filled if not agree(row.asDict(recursive=True)[name], filled[name])] == []
+
+
 def test_files_dropped_into_a_plain_folder_are_each_taken_once(workspace, tmp_path):
     table, folder = workspace.inferred_table("documents", "Documents."), tmp_path / "landing"
     folder.mkdir()
@@ -193,15 +227,6 @@ def test_the_inferred_web_log_gives_every_landed_object_back(spark, small_source
 
 
 def test_the_inferred_shipments_give_every_value_back_exactly(spark, medium_source):
-    def agree(stored, landed):
-        if isinstance(stored, str) and not isinstance(landed, str):
-            return json.loads(stored, parse_float=Decimal) == landed
-        if isinstance(stored, dict):
-            return landed.keys() <= stored.keys() and all(agree(stored[name], landed.get(name)) for name in stored)
-        if isinstance(stored, list):
-            return len(stored) == len(landed) and all(map(agree, stored, landed))
-        return (Decimal(repr(stored)) if isinstance(stored, float) else stored) == landed
-
     table = shipment_inferred_table(spark, medium_source)
     stored = defaultdict(list)
     for row in table.drop("load_no").collect():
