@@ -2,7 +2,7 @@
 
 The model holds every n-gram of the training texts, so no machine ever holds all of it. Texts are dealt into
 blocks. Each block sends its distinct n-grams, with its own counts, to the shards that own them, and the shards
-answer with the counts of the whole corpus. From these the block builds the part of the automaton that its texts
+answer with what all other blocks add. From that the block builds the part of the automaton that its texts
 can reach, and walks through it. An n-gram travels once per block, however frequent it is.
 """
 
@@ -83,10 +83,11 @@ def score_texts(
 
 
 class Grams(NamedTuple):
-    """The distinct n-grams of one length in a block, and which of them ends at each token."""
+    """The distinct n-grams of one length in a block, which of them ends at each token, and their training counts."""
 
     keys: np.ndarray
     at: np.ndarray
+    own_counts: np.ndarray
 
 
 class Automaton:
@@ -162,13 +163,15 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("text", pa.array(map(compressor.compress, texts)))
 
 
-def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """An end, then the tokens of all texts; and how many tokens each text has."""
+def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An end, then the tokens of all texts; which of them count for training; and how many each text has."""
     words = split_words(pa.array(map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())))
-    return np.insert(words.hashes(), words.bounds, END), np.diff(words.bounds) + 1
+    n_tokens = np.diff(words.bounds) + 1
+    in_training = np.append(False, np.repeat(~block["held_out"].to_numpy(), n_tokens))
+    return np.insert(words.hashes(), words.bounds, END), in_training, n_tokens
 
 
-def _grams(tokens: np.ndarray, key_bits: Sequence[int]) -> Iterator[Grams]:
+def _grams(tokens: np.ndarray, in_training: np.ndarray, key_bits: Sequence[int]) -> Iterator[Grams]:
     """The n-grams of each length, with keys of that many bits.
 
     All that would reach back beyond the start of a text are the key 0, so no key depends on the order of the texts.
@@ -178,7 +181,8 @@ def _grams(tokens: np.ndarray, key_bits: Sequence[int]) -> Iterator[Grams]:
         if length > 1:
             hashes = extended(np.roll(hashes, 1), tokens) * in_one_text
             in_one_text &= np.roll(tokens != END, length - 1)
-        yield Grams(*numbered_hashes(hashes >> (64 - bits)))
+        keys, at = numbered_hashes(hashes >> (64 - bits))
+        yield Grams(keys, at, np.bincount(at[in_training], minlength=len(keys)).astype(np.uint32) * (keys != 0))
 
 
 def _requests(block: pa.Table, key_bits: Sequence[int], shards: int) -> Iterator[pa.Table]:
@@ -186,10 +190,8 @@ def _requests(block: pa.Table, key_bits: Sequence[int], shards: int) -> Iterator
 
     A key travels as its distance from the one before. Nearly all counts are small enough to share those bytes.
     """
-    tokens, n_tokens = _tokens(block)
-    counted = np.append(False, np.repeat(~block["held_out"].to_numpy(), n_tokens))
-    for length, (keys, at) in enumerate(_grams(tokens, key_bits), 1):
-        counts = np.bincount(at[counted], minlength=len(keys)).view(np.uint64) * (keys != 0)
+    tokens, in_training, _ = _tokens(block)
+    for length, (keys, _, counts) in enumerate(_grams(tokens, in_training, key_bits), 1):
         owners = (keys >> (key_bits[length - 1] - 32)) * np.uint64(shards) >> 32
         bounds, large = run_bounds(owners), np.flatnonzero(counts >= LARGE_COUNT)
         gaps = np.diff(keys, prepend=np.uint64(0))
@@ -205,33 +207,38 @@ def _requests(block: pa.Table, key_bits: Sequence[int], shards: int) -> Iterator
         )
 
 
-def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The corpus count of each n-gram of a shard, which of them the requests name, and the requests' bounds."""
+def _requested(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each requested n-gram as its number within the shard, its count in the sender, and the requests' bounds."""
     grams, bounds = unpack(requests["grams"])
     counts, sums = grams & LARGE_COUNT, np.append(np.uint64(0), np.cumsum(grams >> COUNT_BITS))
     counts[counts == LARGE_COUNT], _ = unpack(requests["large_counts"])
-    _, asked = numbered_hashes(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)))
-    return np.bincount(asked, counts).astype(np.int64), asked, bounds
+    _, numbers = numbered_hashes(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)))
+    return numbers, counts, bounds
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    """The corpus counts for each request, in the order in which it asked, so that no key travels back."""
-    totals, asked, bounds = _add_up(requests)
-    return requests.select(["length", "shard", "sender"]).append_column("counts", pack(totals[asked], bounds))
+    """What other blocks add to each count, which is mostly nothing. It follows the request, so no key travels back."""
+    numbers, counts, bounds = _requested(requests)
+    elsewhere = np.bincount(numbers, counts)[numbers] - counts
+    return requests.select(["length", "shard", "sender"]).append_column("counts", pack(elsewhere, bounds))
 
 
 def _vocabulary_size(requests: pa.Table) -> pa.Table:
     """The training tokens and the distinct ones among them that a shard owns."""
-    totals = _add_up(requests)[0] if requests["length"][0].as_py() == 1 else np.zeros(0, np.int64)
+    if requests["length"][0].as_py() > 1:
+        return pa.table({"tokens": [0], "words": [0]})
+    numbers, counts, _ = _requested(requests)
+    totals = np.bincount(numbers, counts).astype(np.int64)
     return pa.table({"tokens": [totals.sum()], "words": [np.count_nonzero(totals)]})
 
 
 def _score_block(
     block: pa.Table, answers: pa.Table, key_bits: Sequence[int], priors: Sequence[float], added_count: float
 ) -> pa.Table:
-    tokens, n_tokens = _tokens(block)
-    grams = list(_grams(tokens, key_bits))
+    tokens, in_training, n_tokens = _tokens(block)
+    grams = list(_grams(tokens, in_training, key_bits))
     answered, _ = unpack(answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"])
+    answered += np.concatenate([each.own_counts for each in grams])
     counts = np.split(answered.view(np.int64), bounds_of([len(each.keys) for each in grams])[1:-1])
     corpus = answers["corpus"][0].as_py()
     chances = (counts[0] + added_count) / (corpus["tokens"] + added_count * (corpus["words"] + 1))
