@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,32 +11,45 @@ from pyspark.sql.types import IntegralType
 
 from millrace.functions.sql import all_present, listed, quoted
 from millrace.operators.ranges import covering_ranges, overlapping
-from millrace.session import estimated_bytes
+from millrace.operators.skew import fits_one_task, slices_of_hot_keys
+from millrace.session import estimated_bytes, is_broadcast
 from millrace.settings import KEY_FILTER_MIN_BYTES, Settings
 
+JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 # A key filter is at most this many rows of two longs, whatever the batch holds.
 KEY_FILTER_WORDS = 1 << 21
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", spread_by: str | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: str | None = None,
+    probed: DataFrame | None = None,
 ) -> DataFrame:
     """Give each fact the other columns of its key's row in ``dimension``. Null keys match nothing.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle, which is not
-    so when one was just aggregated by the same keys. A null-safe comparison hashes differently and so gives
-    both sides a shuffle of their own. Whether the dimension is small enough to broadcast is left to Spark.
+    Where one key, or null, may hold a large share of the facts, name a varied column of theirs as ``spread_by``.
+    Such facts are then salted with it, and the dimension repeats a hot key's row for every salt. Hot keys are found
+    by a first look at the facts, or at ``probed`` if that has the same keys and is cheaper to read. There is no
+    such look if the facts are few or Spark will broadcast the dimension.
 
-    Where many facts have a null key, name a varied column of the key's type as ``spread_by``. They are then dealt
-    out by that instead of meeting in one partition.
+    Other joins rest on adaptive execution. It splits a hot key only if both sides come straight from a shuffle,
+    which is not so when one was just aggregated by the same keys. A null-safe comparison hashes differently and so
+    gives both sides a shuffle of their own.
     """
+    if how not in JOIN_TYPES:
+        raise ValueError(f"how must be one of {', '.join(JOIN_TYPES)}, not {how!r}")
     renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    known = dimension.where(all_present(keys)).withColumnsRenamed(renamed)
+    known, terms = dimension.where(all_present(keys)), [f"{quoted(key)} <=> {renamed[key]}" for key in keys]
     if spread_by:
-        terms = [all_present(keys), *(f"coalesce({quoted(key)}, {spread_by}) <=> {renamed[key]}" for key in keys)]
-    else:
-        terms = [f"{quoted(key)} <=> {renamed[key]}" for key in keys]
-    return facts.join(known, F.expr(" AND ".join(terms)), how).drop(*renamed.values())
+        is_harmless = fits_one_task(facts) or is_broadcast(dimension)
+        salts = "1" if is_harmless else _salt_counts(facts if probed is None else probed, dimension, keys)
+        known = known.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+        terms.append(f"IF({all_present(keys)}, pmod(hash({spread_by}), {salts}), hash({spread_by})) = _salt")
+    joined = facts.join(known.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how)
+    return joined.drop("_salt", *renamed.values())
 
 
 def narrowed_to(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
@@ -76,5 +90,20 @@ def likely_matches(rows: DataFrame, keys: DataFrame, words: int = KEY_FILTER_WOR
     return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND ({bit} & _bits) <> 0"), "left_semi")
 
 
+def _salt_counts(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for the number of salts of a row's key, the same on both sides. Powers of two keep the cases few."""
+    names = list(map(quoted, keys))
+    compared = facts.select(names).union(dimension.select(names)).schema
+    # Texts that are equal under a collation need not hash alike.
+    if " collate " in compared.simpleString():
+        return "1"
+    typed = (f"CAST({name} AS {field.dataType.simpleString()})" for name, field in zip(names, compared))
+    key_hash, by_count = f"hash({', '.join(typed)})", defaultdict(list)
+    for hashed, slices in slices_of_hot_keys(facts.where(all_present(keys)), F.expr(key_hash)).items():
+        by_count[1 << (slices - 1).bit_length()].append(str(hashed))
+    cases = " ".join(f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {count}" for count, hashes in by_count.items())
+    return f"CASE {cases} ELSE 1 END" if cases else "1"
+
+
 def _is_large(stored: DataFrame) -> bool:
     return estimated_bytes(stored) > Settings(stored.sparkSession).number(KEY_FILTER_MIN_BYTES)

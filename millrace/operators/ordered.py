@@ -25,26 +25,15 @@ from millrace.functions.dates import epoch_micros
 from millrace.functions.search import count_at_most
 from millrace.functions.sql import listed, named, quoted
 from millrace.operators.ranking import top_row_per_key
-from millrace.session import estimated_bytes, shuffle_partitions
-from millrace.settings import UNSLICED_MAX_BYTES, Settings
+from millrace.operators.skew import HOT_SLICES, fits_one_task, probe, slice_count
+from millrace.session import shuffle_partitions
 
-SLICES_PER_SHUFFLE_PARTITION = 8
-
-# Like the bounds of Spark's own range partitioning, hot keys and cuts are estimated from a share of the rows.
-PROBED_BYTES = 2 << 20
-PROBED_BYTES_PER_SLICE = 8 << 10
-MIN_PROBED_SHARE = 1e-4
 MAX_PROBING_TASKS = 128
 
 BORDER = "_border"
 EDGES = -1
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether ``rows`` are so few that no key among them can hold a job up."""
-    return estimated_bytes(rows) <= Settings(rows.sparkSession).number(UNSLICED_MAX_BYTES)
-
-
 @contextmanager
 def reused(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows``, cached unless they are few, for plans that read them several times. Lost parts are recomputed."""
@@ -82,11 +71,9 @@ class Slices:
         position = _position(F.col(order), rows.schema[order].dataType)
         if position is None:
             return cls()
-        partitions = shuffle_partitions(rows.sparkSession)
-        count = SLICES_PER_SHUFFLE_PARTITION * partitions
-        probed_share = (PROBED_BYTES + count * PROBED_BYTES_PER_SLICE) / estimated_bytes(rows)
+        partitions, count = shuffle_partitions(rows.sparkSession), slice_count(rows.sparkSession)
         hashes, cuts = (
-            rows.sample(min(1.0, max(probed_share, MIN_PROBED_SHARE)), seed=0)
+            probe(rows)
             .select(F.hash(*keys).alias("hash"), F.coalesce(position, F.lit(-math.inf)).alias("position"))
             .repartition(min(partitions, MAX_PROBING_TASKS))
             .approxQuantile(["hash", "position"], [index / count for index in range(1, count)], 0.25 / count)
@@ -271,7 +258,7 @@ def _across_slices(
 
 def _crowded(quantiles: Sequence[float]) -> list[float]:
     """The values that span so many quantiles that their rows would fill half a shuffle partition."""
-    return [value for value, spans in Counter(quantiles).items() if spans >= SLICES_PER_SHUFFLE_PARTITION // 2]
+    return [value for value, spans in Counter(quantiles).items() if spans >= HOT_SLICES]
 
 
 def _position(value: Column, data_type: T.DataType) -> Column | None:

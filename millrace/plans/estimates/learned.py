@@ -38,7 +38,7 @@ def learned_price_bounds(spark: SparkSession, source: str, target: str | None =
     sales = read_table(spark, source, "sales_raw")
     is_newest = F.col(LOAD) == newest_load(sales)
     priced = sales.where("product_id IS NOT NULL AND revenue > 0 AND quantity > 0").select(
-        LOAD, "product_id", unit_price_cents(F.col("revenue"), F.col("quantity")).alias("cents")
+        "sale_id", LOAD, "product_id", unit_price_cents(F.col("revenue"), F.col("quantity")).alias("cents")
     )
     quartiles = exact_quantiles(
         priced.where(~is_newest), ["product_id"], "cents", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}, "training_rows"
@@ -53,7 +53,7 @@ def learned_price_bounds(spark: SparkSession, source: str, target: str | None =
 
     is_outlier = ~F.col("cents").between(F.col("low_cents"), F.col("high_cents"))
     checks = (
-        lookup(priced.where(is_newest), bounds, ["product_id"], "inner")
+        lookup(priced.where(is_newest), bounds, ["product_id"], "inner", spread_by="sale_id")
         .groupBy("product_id")
         .agg(F.count("*").alias("checked_rows"), F.count_if(is_outlier).alias("flagged_rows"))
     )
@@ -91,7 +91,7 @@ def estimate_missing_revenue(spark: SparkSession, source: str, target: str | Non
 
     overall = model.where("is_overall").agg(F.max("unit_price")).scalar()
     per_product = model.where("NOT is_overall").select("product_id", "unit_price")
-    wanted = lookup(sales.where(is_newest | F.isnull("revenue")), per_product, ["product_id"])
+    wanted = lookup(sales.where(is_newest | F.isnull("revenue")), per_product, ["product_id"], spread_by="sale_id")
     estimate = F.col("units") * F.coalesce("unit_price", overall, F.lit(0.0))
     return wanted.select("sale_id", LOAD, "revenue", estimate.alias("estimated_revenue"))
 

@@ -66,7 +66,7 @@ def late_change_impact(spark: SparkSession, source: str) -> DataFrame:
     is_missed = F.col(START_AT) < F.col("mark")
     duration = epoch_micros(F.col(END_AT)) - epoch_micros(F.col(START_AT))
     return (
-        lookup(history(log, PRODUCTS.keeping(LOAD)), marks, ["product_id", LOAD])
+        lookup(history(log, PRODUCTS.keeping(LOAD)), marks, ["product_id", LOAD], spread_by=START_AT, probed=log)
         .groupBy("product_id")
         .agg(
             F.count("*").alias("versions"),

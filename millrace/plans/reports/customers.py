@@ -48,7 +48,7 @@ def shared_contacts(records: DataFrame) -> DataFrame:
     contact = F.explode(F.array(comparable_email(F.col("email")), comparable_phone(F.col("phone"))))
     contacts = records.select(F.col("customer_id").alias("a"), contact.alias("contact")).where("contact IS NOT NULL")
     owners = contacts.groupBy("contact").agg(F.min("a").alias("b"), F.max("a").alias("highest"))
-    return lookup(contacts, owners.where("b < highest"), ["contact"], "inner").select("a", "b")
+    return lookup(contacts, owners.where("b < highest"), ["contact"], "inner", spread_by="a").select("a", "b")
 
 
 def customer_identity_clusters(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def customer_identity_clusters(spark: SparkSession, source: str, target: str | N
     with scratch_tables(spark) as keep:
         members = keep(connected_groups(shared_contacts(records), keep))
         groups = members.groupBy("group_id").agg(F.min("id").alias("lowest"), F.count("*").alias("size"))
-        linked = lookup(members, groups, ["group_id"]).withColumnRenamed("id", "customer_id")
+        linked = lookup(members, groups, ["group_id"], spread_by="id").withColumnRenamed("id", "customer_id")
         clusters = lookup(records.select("customer_id").distinct(), linked, ["customer_id"]).selectExpr(
             "customer_id", "coalesce(lowest, customer_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
         )

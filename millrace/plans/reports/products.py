@@ -50,5 +50,6 @@ def product_successor_resolution(spark: SparkSession, source: str, target: str |
         )
         known = products.selectExpr("product_id AS final_product_id", "true AS known")
         outcome = "CASE WHEN hops IS NULL THEN 'loop' WHEN known THEN 'resolved' ELSE 'unknown' END AS outcome"
-        judged = lookup(ends, known, ["final_product_id"])
+        reached = chains.selectExpr("end_id AS final_product_id")
+        judged = lookup(ends, known, ["final_product_id"], spread_by="product_id", probed=reached)
         return view.publish(judged.selectExpr("product_id", outcome, "final_product_id", "hops"))

@@ -72,6 +72,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` look so small that Spark broadcasts them to a join by itself."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps at once, so that their Spark jobs share the cluster, and wait for all."""
     with ThreadPoolExecutor(len(steps)) as pool:

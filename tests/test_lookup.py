@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.lookup import likely_matches, lookup, narrowed_to
 from millrace.operators.ranges import covering_ranges
+from millrace.operators.skew import slice_count, slices_of_hot_keys
 from millrace.session import estimated_bytes, fork_session
 from millrace.settings import KEY_FILTER_MIN_BYTES
 from tests.comparing import executed_plan, frame, rows_of
 
 
+@pytest.fixture(scope="module")
+def unadaptive_spark(strained_spark):
+    return fork_session(strained_spark, {"spark.sql.adaptive.enabled": "false"})
+
+
+def skewed_facts(spark):
+    """A third of the facts have the key 1, a sixth have none, and the others have their own id."""
+    key = "CAST(CASE WHEN id % 3 = 0 THEN 1 WHEN id % 6 > 1 THEN id END AS INT) AS key"
+    return spark.range(12_000).selectExpr("id", key)
+
+
 def test_null_keys_match_nothing(spark):
     facts = frame(spark, [(1,), (1,), (2,), (None,)], "key int")
     dimension = frame(spark, [(1, "one"), (None, "nobody")], "key int, name string")
@@ -59,10 +72,43 @@ def test_ranges_cover_all_values_and_skip_the_widest_gaps(spark):
     assert covering_ranges(spark.range(0)) == []
 
 
-def test_facts_with_a_null_key_are_spread_and_still_match_nothing(strained_spark):
-    spark = fork_session(strained_spark, {"spark.sql.adaptive.enabled": "false"})
+def test_facts_with_a_null_key_are_spread_and_still_match_nothing(unadaptive_spark):
+    spark = unadaptive_spark
     facts = spark.range(8000).selectExpr("id", "IF(id < 2, id, NULL) AS key")
     joined = lookup(facts, spark.range(8000).selectExpr("id AS key", "1 AS found"), ["key"], spread_by="id")
     partitions = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("found").alias("found"))
     largest, found = partitions.selectExpr("max(rows)", "sum(found)").first()
     assert largest < 1200 and found == 2
+
+
+def test_a_hot_key_is_salted_without_adaptive_execution(unadaptive_spark):
+    dimension = unadaptive_spark.range(12_000).selectExpr("id AS key", "1 AS found")
+    joined = lookup(skewed_facts(unadaptive_spark), dimension, ["key"], spread_by="id")
+    partitions = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("found").alias("found"))
+    largest, found = partitions.selectExpr("max(rows)", "sum(found)").first()
+    assert largest < 2400 and found == 10_000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_row_even_if_the_key_types_differ(unadaptive_spark, how):
+    facts = skewed_facts(unadaptive_spark)
+    dimension = unadaptive_spark.range(6000).selectExpr("nullif(id, 7) AS key", "-id AS value")
+    salted, plain = lookup(facts, dimension, ["key"], how, spread_by="id"), facts.join(dimension, "key", how)
+    assert rows_of(salted) == rows_of(plain.select(salted.columns))
+
+
+def test_a_hot_key_matches_its_other_spelling_under_a_collation(unadaptive_spark):
+    facts = unadaptive_spark.range(1000).selectExpr("id", "collate(IF(id < 900, 'TEA', 'JAM'), 'UTF8_LCASE') AS key")
+    dimension = unadaptive_spark.range(2).selectExpr("collate(IF(id = 0, 'tea', 'oil'), 'UTF8_LCASE') AS key")
+    assert lookup(facts, dimension, ["key"], "inner", spread_by="id").count() == 900
+
+
+def test_hot_keys_get_slices_in_proportion_and_a_few_rows_get_none(spark):
+    assert slices_of_hot_keys(skewed_facts(spark).dropna(), F.col("key")) == {1: int(0.4 * slice_count(spark))}
+    assert slices_of_hot_keys(spark.range(50), F.col("id") % 2) == {}
+    assert slices_of_hot_keys(spark.range(0), F.col("id")) == {}
+
+
+def test_a_join_that_would_return_unmatched_dimension_rows_is_refused(spark):
+    with pytest.raises(ValueError, match="full"):
+        lookup(spark.range(1), spark.range(1), ["id"], "full")
