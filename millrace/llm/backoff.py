@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import bounds_of, numbered_hashes, pack, row_sums, run_bounds, sliced, unpack
 from millrace.llm.spread import parts_for
 from millrace.llm.words import extended, split_words
+from millrace.session import shuffle_partitions
 
 BLOCK_BYTES = 5 << 20
+# Spark tracks a shuffle for every pair of tasks. Beyond so many, or the session's shuffle partitions if those are
+# more, a task therefore takes several blocks or shards, one after another.
+MAX_TASKS = 4096
 # The token that ends a text. The state after it is the one in which the next text starts.
 END = ~np.uint64(0)
 ROOT = 0
@@ -68,18 +72,19 @@ def score_texts(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(block, answers, key_bits, prior_weights, added_count)
 
-    def a_task_each(rows: DataFrame, part: str, *further_keys: str) -> GroupedData:
-        return rows.repartitionById(parts, part).groupBy(part, *further_keys)
+    def evenly(rows: DataFrame, part: str, *further_keys: str) -> GroupedData:
+        tasks = min(parts, max(MAX_TASKS, shuffle_partitions(docs.sparkSession)))
+        return rows.repartitionById(tasks, part).groupBy(part, *further_keys)
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
     compressed = dealt.mapInArrow(_compressed, "doc_id long, held_out boolean, block int, text binary")
-    blocks = a_task_each(compressed, "block")
+    blocks = evenly(compressed, "block")
     requests = blocks.applyInArrow(ask, f"{ADDRESS}, grams binary, large_counts binary")
-    shards = a_task_each(requests, "shard", "length")
+    shards = evenly(requests, "shard", "length")
     sizes = shards.applyInArrow(_vocabulary_size, "tokens long, words long")
     corpus = sizes.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("words").alias("words"))).scalar()
     answers = shards.applyInArrow(_answer, f"{ADDRESS}, counts binary")
-    return blocks.cogroup(a_task_each(answers.withColumn("corpus", corpus), "sender")).applyInArrow(score, SCORES)
+    return blocks.cogroup(evenly(answers.withColumn("corpus", corpus), "sender")).applyInArrow(score, SCORES)
 
 
 class Grams(NamedTuple):

@@ -9,9 +9,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import jobs
+from millrace.llm import backoff, jobs
 from millrace.llm.backoff import score_texts
 from millrace.plans.catalog import expected_sql
+from millrace.session import shuffle_partitions
 from tests.comparing import assert_matches_sql, assert_same_rows, executed_plan, rows_of
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, words
 
@@ -51,6 +52,16 @@ def test_the_automaton_gives_the_probabilities_of_the_smoothed_model(spark, prio
     assert_same_rows(rows_of(scores), list(brute_force(rows, priors)))
 
 
+def test_many_blocks_share_few_tasks_and_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(backoff, "MAX_TASKS", 1)
+    rng, priors = random.Random(1), (20.0, 3.0)
+    rows = [(number, prose(rng, 40, "abc")) for number in range(100)]
+    scores = score_texts(documents(spark, rows), F.expr(HELD_OUT), priors, block_bytes=300)
+    found = rows_of(scores.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in found], list(brute_force(rows, priors)))
+    assert {row[-1] for row in found} == set(range(shuffle_partitions(spark)))
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     texts = [""]
     for text in texts:
