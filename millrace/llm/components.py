@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.spread import Keep
+from millrace.llm.spread import Keep, with_both_ends
 from millrace.operators.lookup import lookup
 
 LINKS_PER_TASK = 1 << 20
@@ -27,12 +27,12 @@ def components(links: DataFrame, keep: Keep, links_per_task: int = LINKS_PER_TAS
 
     around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (id, other)")
     leaders = keep(around.groupBy("id").agg(F.min_by("other", F.xxhash64("other", F.lit(seed))).alias("leader")))
-    for end in "ab":
-        links = lookup(links, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
-    merged = components(links.distinct(), keep, links_per_task, seed + 1).toDF("leader", "merged")
-    groups = keep(lookup(leaders, merged, ["leader"]).select("id", F.coalesce("merged", "leader").alias("leader")))
+    between_leaders = with_both_ends(links, leaders).selectExpr("leader_a AS a", "leader_b AS b").distinct()
+    merged = components(between_leaders, keep, links_per_task, seed + 1).toDF("leader", "merged")
+    followed = lookup(leaders, merged, ["leader"], spread_by="id")
+    groups = keep(followed.select("id", F.coalesce("merged", "leader").alias("leader")))
     smallest = groups.groupBy("leader").agg(F.min("id").alias("component_id"))
-    return keep(lookup(groups, smallest, ["leader"]).drop("leader"))
+    return keep(lookup(groups, smallest, ["leader"], spread_by="id").drop("leader"))
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -33,7 +33,7 @@ from millrace.llm.shingles import (
     prefixes,
     shingle_sets,
 )
-from millrace.llm.spread import Keep, count_slots, likely_among, stored, with_group_figures
+from millrace.llm.spread import Keep, count_slots, likely_among, stored, with_both_ends, with_group_figures
 from millrace.operators.lookup import lookup
 from millrace.sinks.scratch import scratch_tables
 
@@ -195,15 +195,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, measure: Simi
 
 
 def _with_documents(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """``_with_both_ends`` from a table of all documents, most of which are left out before the shuffle."""
-    return _with_both_ends(pairs, likely_among(table, pairs.selectExpr("stack(2, a, b) AS doc_id")))
-
-
-def _with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """``pairs`` with the rows of ``table`` whose first column is ``a`` and ``b``. A pivot, mostly ``a``, comes last."""
-    for end in "ba":
-        pairs = lookup(pairs, table.toDF(end, *(f"{name}_{end}" for name in table.columns[1:])), [end], "inner")
-    return pairs
+    """``with_both_ends`` from a table of all documents, most of which are left out before the shuffle."""
+    return with_both_ends(pairs, likely_among(table, pairs.selectExpr("stack(2, a, b) AS doc_id")))
 
 
 def _with_components(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -244,7 +237,7 @@ def _tile_pairs(crowded: DataFrame, texts: DataFrame, tile_docs: int, keep: Keep
     pairs = pairs.select("family_a", "family_b").distinct()
     for end in "ab":
         pairs = pairs.join(packed.selectExpr(f"family AS family_{end}", f"tile AS {end}"), f"family_{end}")
-    return _with_both_ends(pairs.where("family_a < family_b OR a <= b").select("a", "b"), packed.drop("family"))
+    return with_both_ends(keep(pairs.where("family_a < family_b OR a <= b").select("a", "b")), packed.drop("family"))
 
 
 def _tiles(crowded: DataFrame, tile_docs: int, keep: Keep) -> DataFrame:

@@ -129,7 +129,7 @@ def _cells(hubs: DataFrame, tile_nodes: int, keep: Keep, exhaustive: bool = Fals
     hubs = keep(hubs)
     large = keep(hubs.groupBy("hub").count().where(F.col("count") > tile_nodes))
     tiles = F.coalesce(F.ceil(F.col("count") / tile_nodes), F.lit(1))
-    dealt = lookup(hubs, large, ["hub"]).withColumn("tile", F.pmod(F.xxhash64("hub", "id"), tiles))
+    dealt = lookup(hubs, large, ["hub"], spread_by="id").withColumn("tile", F.pmod(F.xxhash64("hub", "id"), tiles))
     paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)) if exhaustive else F.col("tile"))
     cell = F.xxhash64("hub", F.least("tile", "partner"), F.greatest("tile", "partner"))
     return paired.select("id", cell.alias("cell"), "tile", (F.col("tile") != F.col("partner")).alias("two_tiles"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.folder import Folder
 from millrace.llm.arrays import bounds_of, pack, sliced, unpack
-from millrace.operators.lookup import KEY_FILTER_WORDS, likely_matches
+from millrace.operators.lookup import KEY_FILTER_WORDS, likely_matches, lookup
 from millrace.session import shared_folder
 from millrace.sinks.table import write_parquet
 
@@ -57,6 +57,19 @@ def with_group_figures(rows: DataFrame, groups: DataFrame, key: str, size: str)
     return rows.join(hot, same_key).unionByName(others).drop("_key")
 
 
+def with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Stored pairs ``(a, b)`` with the rows of ``table`` whose first column is ``a`` and ``b``.
+
+    Its other columns come as ``<name>_a`` and ``<name>_b``. An end that many pairs share is salted with the other.
+    ``a`` is joined last, so if that is the shared one, its row is not shuffled again for every pair.
+    """
+    joined = pairs
+    for end, other in ("ba", "ab"):
+        named = table.toDF(end, *(f"{name}_{end}" for name in table.columns[1:]))
+        joined = lookup(joined, named, [end], "inner", spread_by=other, probed=pairs)
+    return joined
+
+
 def likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """``rows`` without most of those whose key is not in ``keys``, by a Bloom filter of bounded size and no shuffle."""
     return likely_matches(rows, keys, min(parts_for(keys.count(), KEYS_PER_FILTER_WORD), KEY_FILTER_WORDS))

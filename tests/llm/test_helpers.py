@@ -10,11 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from millrace.llm import spread
 from millrace.llm.arrays import bounds_of, numbered_hashes, pack, sliced, unpack, whole_groups
 from millrace.llm.components import components
 from millrace.llm.words import split_words
+from millrace.session import fork_session
 from millrace.sinks.scratch import scratch_tables
 from tests.comparing import frame, rows_of
 from tests.llm.corpus import smallest_in_group, words
@@ -59,10 +61,19 @@ def test_hot_and_other_groups_both_get_their_figures(strained_spark, monkeypatch
     assert sorted(rows_of(joined), key=str) == sorted(((key, keys.count(key)) for key in keys), key=str)
 
 
+def test_the_pairs_of_one_pivot_are_spread_over_tasks(strained_spark):
+    spark = fork_session(strained_spark, {"spark.sql.adaptive.enabled": "false"})
+    pairs = spark.range(8000).selectExpr("0L AS a", "id AS b")
+    joined = spread.with_both_ends(pairs, spark.range(8000).selectExpr("id", "-id AS value"))
+    right = F.count_if(F.expr("value_a = -a AND value_b = -b")).alias("right")
+    largest, total = joined.groupBy(F.spark_partition_id()).agg(right).selectExpr("max(right)", "sum(right)").first()
+    assert largest < 2000 and total == 8000
+
+
 @pytest.mark.parametrize("links_per_task", [60, 10_000])
-def test_components_of_chains_hubs_and_loose_links(spark, links_per_task):
-    rng = random.Random(0)
-    links = [*pairwise(range(200)), *((999, 1000 + n) for n in range(100)), (5, 5), (-(2**63), 2**63 - 1)]
+def test_components_of_chains_hubs_and_loose_links(strained_spark, links_per_task):
+    spark, rng = strained_spark, random.Random(0)
+    links = [*pairwise(range(200)), *((999, 1000 + n) for n in range(400)), (5, 5), (-(2**63), 2**63 - 1)]
     links += [(rng.randrange(300, 400), rng.randrange(400, 500)) for _ in range(100)]
     with scratch_tables(spark) as keep:
         found = dict(rows_of(components(frame(spark, links, "a long, b long"), keep, links_per_task)))
