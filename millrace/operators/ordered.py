@@ -29,6 +29,9 @@ from millrace.operators.skew import HOT_SLICES, fits_one_task, probe, slice_coun
 from millrace.session import shuffle_partitions
 
 MAX_PROBING_TASKS = 128
+# Texts are cut by so many leading characters. Those that agree in all of them share a slice and are sorted there.
+CUT_CHARS = 64
+DRAWN_TEXTS_PER_CUT = 16
 
 BORDER = "_border"
 EDGES = -1
@@ -57,14 +60,14 @@ class Slices:
     """
 
     hot_hashes: Sequence[int] = ()
-    cuts: Sequence[float] = ()
+    cuts: Sequence[float | str] = ()
     has_crowded_value: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Slices:
         """Find the keys that would fill half a shuffle partition, and cut ``order`` into far smaller parts.
 
-        Input that one task can take anyway is not looked at, nor is an order by text, which has no cuts.
+        Input that one task can take anyway is not looked at, nor is an order by a type that has no cuts.
         """
         if fits_one_task(rows):
             return cls()
@@ -72,14 +75,16 @@ class Slices:
         if position is None:
             return cls()
         partitions, count = shuffle_partitions(rows.sparkSession), slice_count(rows.sparkSession)
-        hashes, cuts = (
-            probe(rows)
-            .select(F.hash(*keys).alias("hash"), F.coalesce(position, F.lit(-math.inf)).alias("position"))
-            .repartition(min(partitions, MAX_PROBING_TASKS))
-            .approxQuantile(["hash", "position"], [index / count for index in range(1, count)], 0.25 / count)
-        )
+        ranks, error = [index / count for index in range(1, count)], 0.25 / count
+        probed = probe(rows).select(F.hash(*keys).alias("hash"), position.alias("position"))
+        probed = probed.repartition(min(partitions, MAX_PROBING_TASKS))
+        if isinstance(probed.schema["position"].dataType, T.StringType):
+            hashes, cuts = probed.approxQuantile("hash", ranks, error), _text_quantiles(probed, "position", ranks)
+        else:
+            numbers = probed.withColumn("position", F.coalesce("position", F.lit(-math.inf)))
+            hashes, cuts = numbers.approxQuantile(["hash", "position"], ranks, error)
         hot_hashes = [int(each) for each in _crowded(hashes)]
-        return cls(hot_hashes, sorted(set(filter(math.isfinite, cuts))), bool(hot_hashes and _crowded(cuts)))
+        return cls(hot_hashes, sorted(set(cuts) - {-math.inf, math.inf}), bool(hot_hashes and _crowded(cuts)))
 
     def __bool__(self) -> bool:
         return bool(self.hot_hashes and self.cuts)
@@ -98,7 +103,7 @@ class Slices:
         if SLICE in rows.columns:
             return rows
         position = _position(F.col(order), rows.schema[order].dataType)
-        number = count_at_most(position, self.cuts, "double")
+        number = count_at_most(position, self.cuts, "string" if str in map(type, self.cuts) else "double")
         return rows.withColumn(SLICE, F.when(self.is_hot(keys), number).otherwise(0))
 
 
@@ -256,13 +261,20 @@ def _across_slices(
     return joined.select(*map(quoted, rows.columns), *(result.alias(name) for name, result in results.items()))
 
 
-def _crowded(quantiles: Sequence[float]) -> list[float]:
+def _text_quantiles(rows: DataFrame, column: str, ranks: Sequence[float]) -> list[str]:
+    """Estimates from a few texts for each rank, as Spark has a sketch only for numbers. Null counts as empty."""
+    drawn = rows.select(column).orderBy(F.rand(seed=0)).take(DRAWN_TEXTS_PER_CUT * len(ranks))
+    texts = sorted(text or "" for (text,) in drawn)
+    return [texts[int(rank * len(texts))] for rank in ranks if texts]
+
+
+def _crowded(quantiles: Sequence[float | str]) -> list[float | str]:
     """The values that span so many quantiles that their rows would fill half a shuffle partition."""
     return [value for value, spans in Counter(quantiles).items() if spans >= HOT_SLICES]
 
 
 def _position(value: Column, data_type: T.DataType) -> Column | None:
-    """A number that never falls as ``value`` rises; None for types without one, such as text."""
+    """A number or hex text that never falls as ``value`` rises; None for types without one, such as collated text."""
     if isinstance(data_type, T.StructType):
         return _position(value[data_type[0].name], data_type[0].dataType)
     if isinstance(data_type, T.TimestampNTZType):
@@ -271,6 +283,8 @@ def _position(value: Column, data_type: T.DataType) -> Column | None:
         return F.unix_date(value).cast("double")
     if isinstance(data_type, T.NumericType | T.TimestampType):
         return value.cast("double")
+    if data_type in (T.StringType(), T.BinaryType()):
+        return F.hex(F.substring(value, 1, CUT_CHARS))
     return None
 
 

@@ -139,6 +139,16 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(strained_spark):
     assert largest < 90_000 / 30
 
 
+def test_a_hot_key_ordered_by_text_is_cut_in_the_order_of_the_texts(strained_spark):
+    texts = sorted({"", "a,b", "é", "\U0001f600", "\uffff", "x" * 99, "x" * 100, *(str(at(n)) for n in range(3000))})
+    rows = frame(strained_spark, [(1, text) for text in reversed(texts)], "key int, stamp string")
+    slices = Slices.of(rows, ["key"], "stamp")
+    largest = slices.assign(rows, ["key"], "stamp").groupBy(SLICE).count().agg(F.max("count")).first()[0]
+    assert largest < len(texts) / 20
+    followed = with_next(rows, ["key"], "stamp", "stamp", "next", slices).select("stamp", "next")
+    assert dict(rows_of(followed)) == dict(itertools.zip_longest(texts, texts[1:]))
+
+
 @pytest.mark.parametrize("position", ["7", "NULL"])
 def test_copies_that_no_cut_divides_are_noticed(strained_spark, position):
     rows = strained_spark.range(9000).selectExpr("IF(id < 3000, 0, id) AS key", f"IF(id < 3000, {position}, id) AS n")
