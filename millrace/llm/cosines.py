@@ -19,6 +19,8 @@ BUCKET_VECTORS = 128
 # So many cuts are made that a pair at the threshold is parted by all of them no more often than this.
 MISS_CHANCE = 0.005
 AUDITED_AT_ONCE = 1024
+# More than rounding can take off a sum of angles, in radians.
+ANGLE_SLACK = 1e-5
 
 
 def hyperplane_buckets(nodes: DataFrame, min_cosine: float, seed: int) -> DataFrame:
@@ -69,19 +71,55 @@ def proposals(cells: DataFrame, min_cosine: float) -> DataFrame:
 def counted_links(cells: DataFrame, min_cosine: float) -> DataFrame:
     """Count each node's links within a cell, or only those across its two tiles where it has ``two_tiles``.
 
-    Returns per cell and ``id`` the linked ``nodes`` and the ``vectors`` that they stand for. No pair is listed.
+    Returns per cell and linked ``id`` the linked ``nodes`` and the ``vectors`` that they stand for. One row of a cell
+    also names the ``other`` end of a link, which is enough to join two tiles that are each connected.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
-            ids, tiles, copies = (batch[name].to_numpy() for name in ("id", "tile", "copies"))
+            ids, copies = (batch[name].to_numpy() for name in ("id", "copies"))
             for cell, vectors in _runs(batch, "cell"):
-                sides = (tiles if batch["two_tiles"][cell.start].as_py() else ids)[cell]
-                linked = (vectors @ vectors.T >= min_cosine) & (sides[:, None] != sides)
-                yield pa.record_batch({"id": ids[cell], "nodes": linked.sum(axis=1), "vectors": linked @ copies[cell]})
+                linked = (vectors @ vectors.T >= min_cosine) & _compared(batch[cell])
+                links = linked.sum(axis=1)
+                other = pa.array(ids[cell][linked.argmax(axis=1)], mask=np.arange(len(links)) != links.argmax())
+                counts = {"id": ids[cell], "nodes": links, "vectors": linked @ copies[cell], "other": other}
+                yield pa.record_batch(counts).filter(links > 0)
 
     rows = _sorted_by_cell(cells, "id", "tile", "two_tiles", "copies")
-    return rows.mapInArrow(count, "id long, nodes long, vectors long")
+    return rows.mapInArrow(count, "id long, nodes long, vectors long, other long")
+
+
+def balls(cells: DataFrame) -> DataFrame:
+    """For each cell, as ``id``: its ``space``, a central ``vector`` and the widest angle to that, its ``radius``."""
+
+    def enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "cell"):
+            found = []
+            for cell, vectors in _runs(batch, "cell"):
+                total = vectors.sum(axis=0)
+                centre = total / length if (length := np.linalg.norm(total)) > 0.5 else vectors[0]
+                found.append((cell.start, centre, _angles(vectors @ centre).max()))
+            firsts, centres, radii = map(pa.array, zip(*found))
+            yield pa.record_batch([*batch.select(["id", "space"]).take(firsts).columns, centres, radii], names)
+
+    names = ["id", "space", "vector", "radius"]
+    rows = _sorted_by_cell(cells.withColumn("id", F.col("cell")), "id", "space")
+    return rows.mapInArrow(enclose, "id long, space long, vector array<double>, radius double")
+
+
+def within_reach(cells: DataFrame, min_cosine: float) -> DataFrame:
+    """The pairs ``(a, b)`` of the balls in each cell between which the triangle inequality allows a link."""
+    reach = math.acos(min_cosine) + ANGLE_SLACK
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "cell"):
+            ids, radii = (batch[name].to_numpy() for name in ("id", "radius"))
+            for cell, centres in _runs(batch, "cell"):
+                gaps = _angles(centres @ centres.T) - radii[cell, None] - radii[cell]
+                rows, columns = np.nonzero(np.triu((gaps <= reach) & _compared(batch[cell])))
+                yield pa.record_batch({"a": ids[cell][rows], "b": ids[cell][columns]})
+
+    return _sorted_by_cell(cells, "id", "tile", "two_tiles", "radius").mapInArrow(pair, "a long, b long")
 
 
 def audited_links(nodes: DataFrame, min_cosine: float, probes: int) -> DataFrame:
@@ -102,6 +140,16 @@ def audited_links(nodes: DataFrame, min_cosine: float, probes: int) -> DataFrame
     return columns.mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("true_links"))
 
 
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def _compared(cell: pa.RecordBatch) -> np.ndarray:
+    """Which pairs of its rows a cell stands for: those across its tiles if it has ``two_tiles``, or else all."""
+    sides = cell["tile" if cell["two_tiles"][0].as_py() else "id"].to_numpy()
+    return sides[:, None] != sides
+
+
 def _sorted_by_cell(cells: DataFrame, *columns: str) -> DataFrame:
     rows = cells.select(F.xxhash64("cell", "space").alias("cell"), "vector", *columns)
     return rows.repartition("cell").sortWithinPartitions("cell", "id")

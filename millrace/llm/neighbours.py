@@ -3,7 +3,7 @@
 Equal vectors are one node. Random hyperplanes give each node its first neighbours. Then, pass by pass, the nodes
 that have a neighbour in common are compared, and each keeps the best that it has met. A list that fills up with
 links is doubled. Nodes that fill even the longest list lie in a dense group, whose links are then counted in full,
-tile by tile, instead of being listed.
+tile by tile, instead of being listed. That takes in the links between dense groups, and joins those that touch.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.components import components
-from millrace.llm.cosines import audited_links, counted_links, hyperplane_buckets, proposals
+from millrace.llm.cosines import audited_links, balls, counted_links, hyperplane_buckets, proposals, within_reach
 from millrace.llm.spread import Keep, stored, uniform, with_group_figures
 from millrace.operators.lookup import lookup
 from millrace.sinks.scratch import scratch_tables
@@ -68,8 +68,8 @@ def link_embeddings(
         else:
             warnings.warn(f"the neighbour graph has not met its audit after {max_passes} passes", stacklevel=2)
 
-        counts = keep(_link_counts(nodes, graph, longest, min_cosine, tile_nodes, keep))
-        groups = components(graph.where(IS_LINK).selectExpr("id AS a", "other AS b"), keep)
+        counts, spanning = _counts_and_links(nodes, graph, longest, min_cosine, tile_nodes, keep)
+        groups = components(spanning, keep)
         figures = lookup(lookup(nodes.select("id", "fingerprint", "copies"), counts, ["id"]), groups, ["id"])
         recall = _recall(audit, counts, F.col("nodes"))
         return stored(_by_row(rows, keep(figures)).withColumn("audited_recall", F.lit(recall)))
@@ -124,22 +124,36 @@ def _neighbourhoods(graph: DataFrame, neighbours: int, seed: int) -> DataFrame:
     return sampled.selectExpr("stack(3, id, id, id, other, other, id) AS (hub, id)").distinct()
 
 
-def _cells(hubs: DataFrame, tile_nodes: int, keep: Keep, exhaustive: bool = False) -> DataFrame:
-    """Deal each hub's nodes into tiles. A cell is a tile, or if ``exhaustive`` also any two tiles of a hub."""
+def _dense(graph: DataFrame, longest: int) -> DataFrame:
+    """The nodes whose links fill the longest list."""
+    return graph.where((F.col("rank") == 1) & (F.col("links") >= longest)).select("id", F.lit(True).alias("dense"))
+
+
+def _tiles(hubs: DataFrame, tile_nodes: int, keep: Keep) -> DataFrame:
+    """Deal each hub's nodes into a number of ``tiles``."""
     hubs = keep(hubs)
     large = keep(hubs.groupBy("hub").count().where(F.col("count") > tile_nodes))
     tiles = F.coalesce(F.ceil(F.col("count") / tile_nodes), F.lit(1))
-    dealt = lookup(hubs, large, ["hub"], spread_by="id").withColumn("tile", F.pmod(F.xxhash64("hub", "id"), tiles))
-    paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)) if exhaustive else F.col("tile"))
+    dealt = lookup(hubs, large, ["hub"], spread_by="id")
+    return dealt.withColumns({"tiles": tiles, "tile": F.pmod(F.xxhash64("hub", "id"), tiles)})
+
+
+def _cells(hubs: DataFrame, tile_nodes: int, keep: Keep, exhaustive: bool = False) -> DataFrame:
+    """The nodes of each cell, which is a tile, or if ``exhaustive`` also any two tiles of a hub."""
+    partner = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)) if exhaustive else F.col("tile")
+    paired = _tiles(hubs, tile_nodes, keep).withColumn("partner", partner)
     cell = F.xxhash64("hub", F.least("tile", "partner"), F.greatest("tile", "partner"))
     return paired.select("id", cell.alias("cell"), "tile", (F.col("tile") != F.col("partner")).alias("two_tiles"))
 
 
-def _link_counts(
+def _counts_and_links(
     nodes: DataFrame, graph: DataFrame, longest: int, min_cosine: float, tile_nodes: int, keep: Keep
-) -> DataFrame:
-    """For each linked ``id``, the ``nodes`` that it links with and the ``vectors`` that they stand for."""
-    dense = graph.where((F.col("rank") == 1) & (F.col("links") >= longest)).select("id", F.lit(True).alias("dense"))
+) -> tuple[DataFrame, DataFrame]:
+    """For each linked ``id``, the ``nodes`` that it links with and the ``vectors`` that they stand for.
+
+    With them come enough links ``(a, b)`` to connect whatever the counted ones connect.
+    """
+    dense = _dense(graph, longest)
     ends = lookup(nodes.select("id", "copies"), dense, ["id"])
     links = graph.where(IS_LINK).selectExpr("least(id, other) AS a", "greatest(id, other) AS b").distinct()
     for end in "ab":
@@ -149,11 +163,27 @@ def _link_counts(
     counts = links.where(~in_dense_group).selectExpr(
         "stack(2, a, 1L, copies_b, b, 1L, copies_a) AS (id, nodes, vectors)"
     )
-    if not links.where(in_dense_group).isEmpty():
-        hubs = components(links.where(in_dense_group), keep).selectExpr("component_id AS hub", "id")
-        cells = lookup(_cells(hubs, tile_nodes, keep, exhaustive=True), nodes, ["id"])
-        counts = counts.union(counted_links(cells, min_cosine))
-    return counts.groupBy("id").agg(F.sum("nodes").alias("nodes"), F.sum("vectors").alias("vectors"))
+    spanning = links.where(~in_dense_group).select("a", "b")
+    if not dense.isEmpty():
+        known = components(links.where(in_dense_group), keep)
+        hubs = lookup(dense, known, ["id"]).selectExpr("coalesce(component_id, id) AS hub", "id")
+        counted = keep(counted_links(_cells_within_reach(nodes, hubs, min_cosine, tile_nodes, keep), min_cosine))
+        counts = counts.union(counted.drop("other"))
+        spanning = spanning.union(known).union(counted.where("other IS NOT NULL").select("id", "other"))
+    return keep(counts.groupBy("id").agg(F.sum("nodes").alias("nodes"), F.sum("vectors").alias("vectors"))), spanning
+
+
+def _cells_within_reach(nodes: DataFrame, hubs: DataFrame, min_cosine: float, tile_nodes: int, keep: Keep) -> DataFrame:
+    """A cell for each tile, and for any two tiles of a space, whatever their hubs, that are near enough for a link."""
+    tiled = _tiles(hubs, tile_nodes, keep).select("id", F.xxhash64("hub", "tile").alias("tile"))
+    members = keep(lookup(tiled, nodes.select("id", "space", "vector", "copies"), ["id"]))
+    bounds = keep(balls(members.withColumnRenamed("tile", "cell")))
+    by_space = _cells(bounds.selectExpr("space AS hub", "id"), tile_nodes, keep, exhaustive=True)
+    pairs = keep(within_reach(lookup(by_space, bounds, ["id"]), min_cosine))
+    cells = pairs.union(bounds.select("id", "id")).selectExpr(
+        "xxhash64(a, b) AS cell", "a <> b AS two_tiles", "explode(array_distinct(array(a, b))) AS tile"
+    )
+    return members.join(cells, "tile")
 
 
 def _recall(audit: DataFrame, found: DataFrame, links: Column, up_to: int | None = None) -> float:

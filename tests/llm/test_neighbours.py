@@ -52,6 +52,19 @@ def test_pairs_chains_loose_groups_and_a_hot_group_are_linked_as_by_brute_force(
     assert rows_of(result.select("audited_recall").distinct()) == [(1.0,)]
 
 
+def test_one_link_joins_two_groups_of_thousands_and_a_third_stays_apart(spark):
+    def at(angle):
+        return np.array([math.cos(angle), math.sin(angle), *[0.0] * 14])
+
+    rng, size = np.random.default_rng(2), 2000
+    # The last two vectors each link with all of one group, and with each other.
+    vectors = [*(each for angle in (0, 0.77, 1.25) for each in around(rng, at(angle), size, 0.02)), at(0.2), at(0.57)]
+    expected = [*[(size, 0)] * (2 * size), *[(size - 1, 2 * size)] * size, *[(size + 1, 0)] * 2]
+    result = link(spark, [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)])
+    assert rows_of(result.where("kept").select("vec_id")) == [(0,), (2 * size,)]
+    assert {row.vec_id: (row.n_links, row.component_id) for row in result.collect()} == dict(enumerate(expected))
+
+
 def test_descent_finds_what_a_poor_start_misses_and_says_so_if_it_may_not(spark, monkeypatch):
     monkeypatch.setattr(cosines, "BUCKET_VECTORS", 2)
     monkeypatch.setattr(cosines, "MISS_CHANCE", 0.6)
