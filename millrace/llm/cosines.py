@@ -52,8 +52,7 @@ def proposals(cells: DataFrame, min_cosine: float) -> DataFrame:
             ids, worst, capacity = (batch[name].to_numpy() for name in ("id", "worst", "capacity"))
             offers = []
             for cell, vectors in _runs(batch, "cell"):
-                merits = vectors @ vectors.T
-                np.fill_diagonal(merits, -np.inf)
+                merits = np.where(_compared(batch[cell]), vectors @ vectors.T, -np.inf)
                 rows, columns = np.nonzero(merits >= min_cosine)
                 if len(rows):
                     ends = ids[cell].view(np.uint64)
@@ -65,27 +64,29 @@ def proposals(cells: DataFrame, min_cosine: float) -> DataFrame:
                 offers.append((ids[cell][rows], ids[cell][columns], merits[rows, columns]))
             yield pa.record_batch(list(map(np.concatenate, zip(*offers))), ["id", "other", "merit"])
 
-    return _sorted_by_cell(cells, "id", "worst", "capacity").mapInArrow(propose, "id long, other long, merit double")
+    rows = _sorted_by_cell(cells, "id", "tile", "two_tiles", "worst", "capacity")
+    return rows.mapInArrow(propose, "id long, other long, merit double")
 
 
 def counted_links(cells: DataFrame, min_cosine: float) -> DataFrame:
     """Count each node's links within a cell, or only those across its two tiles where it has ``two_tiles``.
 
-    Returns per cell and linked ``id`` the linked ``nodes`` and the ``vectors`` that they stand for. One row of a cell
-    also names the ``other`` end of a link, which is enough to join two tiles that are each connected.
+    Returns per cell and linked ``id`` the linked ``nodes`` and the ``vectors`` that they stand for. Each ``lone`` node
+    also names the ``other`` end of a link, and so does one row of a cell, which joins two connected tiles.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
-            ids, copies = (batch[name].to_numpy() for name in ("id", "copies"))
+            ids, copies, lone = (np.asarray(batch[name]) for name in ("id", "copies", "lone"))
             for cell, vectors in _runs(batch, "cell"):
                 linked = (vectors @ vectors.T >= min_cosine) & _compared(batch[cell])
                 links = linked.sum(axis=1)
-                other = pa.array(ids[cell][linked.argmax(axis=1)], mask=np.arange(len(links)) != links.argmax())
+                spans = lone[cell] | (np.arange(len(links)) == links.argmax())
+                other = pa.array(ids[cell][linked.argmax(axis=1)], mask=~spans)
                 counts = {"id": ids[cell], "nodes": links, "vectors": linked @ copies[cell], "other": other}
                 yield pa.record_batch(counts).filter(links > 0)
 
-    rows = _sorted_by_cell(cells, "id", "tile", "two_tiles", "copies")
+    rows = _sorted_by_cell(cells, "id", "tile", "two_tiles", "copies", "lone")
     return rows.mapInArrow(count, "id long, nodes long, vectors long, other long")
 
 
@@ -108,24 +109,31 @@ def balls(cells: DataFrame) -> DataFrame:
 
 
 def within_reach(cells: DataFrame, min_cosine: float) -> DataFrame:
-    """The pairs ``(a, b)`` of the balls in each cell between which the triangle inequality allows a link."""
+    """The pairs ``(a, b)`` of the balls in each cell between which the triangle inequality allows a link.
+
+    A ``lone`` ball is a single node. Two such are no pair, and one is always ``b``.
+    """
     reach = math.acos(min_cosine) + ANGLE_SLACK
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
-            ids, radii = (batch[name].to_numpy() for name in ("id", "radius"))
+            ids, radii, lone = (np.asarray(batch[name]) for name in ("id", "radius", "lone"))
             for cell, centres in _runs(batch, "cell"):
                 gaps = _angles(centres @ centres.T) - radii[cell, None] - radii[cell]
-                rows, columns = np.nonzero(np.triu((gaps <= reach) & _compared(batch[cell])))
-                yield pa.record_batch({"a": ids[cell][rows], "b": ids[cell][columns]})
+                in_order = ~lone[cell, None] & (lone[cell] | (ids[cell, None] < ids[cell]))
+                rows, columns = np.nonzero((gaps <= reach) & in_order & _compared(batch[cell]))
+                yield pa.record_batch({"a": ids[cell][rows], "b": ids[cell][columns], "lone": lone[cell][columns]})
 
-    return _sorted_by_cell(cells, "id", "tile", "two_tiles", "radius").mapInArrow(pair, "a long, b long")
+    rows = _sorted_by_cell(cells, "id", "tile", "two_tiles", "radius", "lone")
+    return rows.mapInArrow(pair, "a long, b long, lone boolean")
 
 
 def audited_links(nodes: DataFrame, min_cosine: float, probes: int) -> DataFrame:
-    """For a sample of at most ``probes`` nodes, the ``true_links`` that comparing each with all nodes finds."""
+    """For up to ``probes`` nodes that are ``dense`` and as many others, their ``true_links`` among all nodes."""
     columns = nodes.select("id", "space", "vector")
-    sample = columns.orderBy(F.xxhash64("id")).limit(probes).toArrow().combine_chunks().to_batches()
+    kinds = (nodes.where(kind).select(columns.columns) for kind in ("dense IS TRUE", "dense IS NOT TRUE"))
+    drawn = pa.concat_tables(kind.orderBy(F.xxhash64("id")).limit(probes).toArrow() for kind in kinds)
+    sample = drawn.combine_chunks().to_batches() if len(drawn) else []
     by_space = {space: (rows["id"].to_numpy(), vectors) for space, rows, vectors in _by_space(sample)}
     shared = nodes.sparkSession.sparkContext.broadcast(by_space)
 

@@ -3,7 +3,8 @@
 Equal vectors are one node. Random hyperplanes give each node its first neighbours. Then, pass by pass, the nodes
 that have a neighbour in common are compared, and each keeps the best that it has met. A list that fills up with
 links is doubled. Nodes that fill even the longest list lie in a dense group, whose links are then counted in full,
-tile by tile, instead of being listed. That takes in the links between dense groups, and joins those that touch.
+tile by tile, instead of being listed. That takes in all links that leave a dense group, and joins what it touches.
+Every other node meets all members of its buckets and neighbourhoods, however many they are.
 """
 
 from __future__ import annotations
@@ -39,10 +40,11 @@ def link_embeddings(
 ) -> DataFrame:
     """Link the rows ``(vec_id, embedding)`` of one ``group`` whose cosine is ``min_cosine`` or more.
 
-    Passes go on until the graph has settled and an audit finds ``min_recall`` of the true links of at most
-    ``probes`` sampled nodes; after ``max_passes`` a warning says that it has not. Returns a row per input row:
-    ``vec_id``, its ``n_links``, ``component_id`` (the smallest id that links lead to), ``kept`` if that is its own,
-    and the ``audited_recall`` of the whole result, which is 1 if the sample has no link.
+    An audit samples at most ``probes`` nodes in dense groups and as many outside them, and judges the two kinds
+    apart. Passes go on until the graph has settled and the average sampled node of each kind has ``min_recall`` of
+    its true links; after ``max_passes`` a warning says that it has not. Returns a row per input row: ``vec_id``, its
+    ``n_links``, ``component_id`` (the smallest id that links lead to), ``kept`` if that is its own, and
+    ``audited_recall``: the share of sampled links found for the kind that fares worse, or 1 if there are none.
 
     A row links with nothing if its id, group or vector is null, or the vector is empty, zero, or holds a null or
     non-finite number. Vectors of different lengths are not compared. Repeated rows are copies of each other. Other
@@ -53,25 +55,40 @@ def link_embeddings(
     rows, longest = _fingerprinted(vectors, group), neighbours << DOUBLINGS
     with scratch_tables(vectors.sparkSession) as keep:
         nodes = _nodes(rows, keep)
-        audit = keep(audited_links(nodes, min_cosine, probes))
-        graph = nodes.limit(0).selectExpr("id", "id AS other", "0D AS merit")
-        graph, hubs, links = _lists(graph, neighbours), hyperplane_buckets(nodes, min_cosine, 0), None
+
+        def refined(graph: DataFrame, cells: DataFrame) -> DataFrame:
+            cells = lookup(cells, _with_list_limits(nodes, graph, neighbours), ["id"])
+            return keep(_lists(proposals(cells, min_cosine).union(graph.select("id", "other", "merit")), neighbours))
+
+        def tiled(hubs: DataFrame, graph: DataFrame) -> DataFrame:
+            # Dense nodes need not meet each other here, because all their links are counted in the end.
+            marked = lookup(hubs, _dense(graph, longest), ["id"])
+            return _tiles(marked, tile_nodes, keep, passive="dense IS TRUE")
+
+        graph = _lists(nodes.limit(0).selectExpr("id", "id AS other", "0D AS merit"), neighbours)
+        tiles, links = tiled(hyperplane_buckets(nodes, min_cosine, 0), graph), None
+        if not (crowded := tiles.where("tiles > 1")).isEmpty():
+            # A look within single tiles shows most dense nodes, which spares the first pass their pairs.
+            graph = refined(graph, _cells(crowded).where("NOT two_tiles"))
+            tiles = tiled(tiles.select("hub", "id"), graph)
+        audit = keep(audited_links(lookup(nodes, _dense(graph, longest), ["id"]), min_cosine, probes))
         for number in range(1, max_passes + 1):
-            cells = lookup(_cells(hubs, tile_nodes, keep), _with_list_limits(nodes, graph, neighbours), ["id"])
-            graph = keep(_lists(proposals(cells, min_cosine).union(graph.select("id", "other", "merit")), neighbours))
+            graph = refined(graph, _cells(tiles))
             links_before, links = links, graph.where(IS_LINK).count()
             hubs = _neighbourhoods(graph, neighbours, number)
             if links_before is not None and links - links_before <= SETTLED * links:
-                if _recall(audit, graph.where("rank = 1"), F.col("links"), up_to=longest) >= min_recall:
+                listed = graph.where("rank = 1")
+                if min(_recall(audit, listed, F.col("links"), longest, up_to=longest)) >= min_recall:
                     break
                 hubs = hubs.union(hyperplane_buckets(nodes, min_cosine, number))
+            tiles = tiled(hubs, graph)
         else:
             warnings.warn(f"the neighbour graph has not met its audit after {max_passes} passes", stacklevel=2)
 
         counts, spanning = _counts_and_links(nodes, graph, longest, min_cosine, tile_nodes, keep)
         groups = components(spanning, keep)
         figures = lookup(lookup(nodes.select("id", "fingerprint", "copies"), counts, ["id"]), groups, ["id"])
-        recall = _recall(audit, counts, F.col("nodes"))
+        recall, _ = _recall(audit, counts, F.col("nodes"), longest)
         return stored(_by_row(rows, keep(figures)).withColumn("audited_recall", F.lit(recall)))
 
 
@@ -129,19 +146,26 @@ def _dense(graph: DataFrame, longest: int) -> DataFrame:
     return graph.where((F.col("rank") == 1) & (F.col("links") >= longest)).select("id", F.lit(True).alias("dense"))
 
 
-def _tiles(hubs: DataFrame, tile_nodes: int, keep: Keep) -> DataFrame:
-    """Deal each hub's nodes into a number of ``tiles``."""
-    hubs = keep(hubs)
-    large = keep(hubs.groupBy("hub").count().where(F.col("count") > tile_nodes))
-    tiles = F.coalesce(F.ceil(F.col("count") / tile_nodes), F.lit(1))
-    dealt = lookup(hubs, large, ["hub"], spread_by="id")
-    return dealt.withColumns({"tiles": tiles, "tile": F.pmod(F.xxhash64("hub", "id"), tiles)})
+def _tiles(hubs: DataFrame, tile_nodes: int, keep: Keep, passive: str = "false") -> DataFrame:
+    """Deal each hub's nodes into ``tiles``. If it needs several, its ``passive`` nodes follow its ``active_tiles``."""
+    hubs = keep(hubs.selectExpr("hub", "id", f"{passive} AS passive"))
+    kinds = F.count_if(~F.col("passive")).alias("active"), F.count_if("passive").alias("passive")
+    needed = (F.ceil(F.col(kind) / tile_nodes).alias(f"{kind}_tiles") for kind in ("active", "passive"))
+    large = keep(hubs.groupBy("hub").agg(*kinds).where(f"active + passive > {tile_nodes}").select("hub", *needed))
+    tile = "IF(passive, active_tiles + pmod(xxhash64(hub, id), passive_tiles), pmod(xxhash64(hub, id), active_tiles))"
+    return lookup(hubs, large, ["hub"], spread_by="id").selectExpr(
+        "hub",
+        "id",
+        f"coalesce({tile}, 0) AS tile",
+        "coalesce(active_tiles + passive_tiles, 1) AS tiles",
+        "coalesce(active_tiles, 1) AS active_tiles",
+    )
 
 
-def _cells(hubs: DataFrame, tile_nodes: int, keep: Keep, exhaustive: bool = False) -> DataFrame:
-    """The nodes of each cell, which is a tile, or if ``exhaustive`` also any two tiles of a hub."""
-    partner = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)) if exhaustive else F.col("tile")
-    paired = _tiles(hubs, tile_nodes, keep).withColumn("partner", partner)
+def _cells(tiles: DataFrame) -> DataFrame:
+    """The nodes of each cell: an active tile, alone or with any other tile of its hub."""
+    partners = F.expr("explode(sequence(0, IF(tile < active_tiles, tiles, active_tiles) - 1))")
+    paired = tiles.where("active_tiles > 0").withColumn("partner", partners)
     cell = F.xxhash64("hub", F.least("tile", "partner"), F.greatest("tile", "partner"))
     return paired.select("id", cell.alias("cell"), "tile", (F.col("tile") != F.col("partner")).alias("two_tiles"))
 
@@ -159,11 +183,10 @@ def _counts_and_links(
     for end in "ab":
         links = lookup(links, ends.toDF(end, f"copies_{end}", f"dense_{end}"), [end])
     links, in_dense_group = keep(links), F.expr("(dense_a AND dense_b) IS TRUE")
+    listed = links.where("dense_a IS NULL AND dense_b IS NULL")
 
-    counts = links.where(~in_dense_group).selectExpr(
-        "stack(2, a, 1L, copies_b, b, 1L, copies_a) AS (id, nodes, vectors)"
-    )
-    spanning = links.where(~in_dense_group).select("a", "b")
+    counts = listed.selectExpr("stack(2, a, 1L, copies_b, b, 1L, copies_a) AS (id, nodes, vectors)")
+    spanning = listed.select("a", "b")
     if not dense.isEmpty():
         known = components(links.where(in_dense_group), keep)
         hubs = lookup(dense, known, ["id"]).selectExpr("coalesce(component_id, id) AS hub", "id")
@@ -174,24 +197,46 @@ def _counts_and_links(
 
 
 def _cells_within_reach(nodes: DataFrame, hubs: DataFrame, min_cosine: float, tile_nodes: int, keep: Keep) -> DataFrame:
-    """A cell for each tile, and for any two tiles of a space, whatever their hubs, that are near enough for a link."""
+    """Cells that hold, once, every pair with an end in ``hubs`` that is near enough to be a link.
+
+    Each tile meets itself, the other tiles of its space within reach, and such ``lone`` nodes, which are in no hub.
+    """
+    nodes = nodes.select("id", "space", "vector", "copies")
     tiled = _tiles(hubs, tile_nodes, keep).select("id", F.xxhash64("hub", "tile").alias("tile"))
-    members = keep(lookup(tiled, nodes.select("id", "space", "vector", "copies"), ["id"]))
+    members = keep(lookup(tiled, nodes, ["id"]))
     bounds = keep(balls(members.withColumnRenamed("tile", "cell")))
-    by_space = _cells(bounds.selectExpr("space AS hub", "id"), tile_nodes, keep, exhaustive=True)
-    pairs = keep(within_reach(lookup(by_space, bounds, ["id"]), min_cosine))
-    cells = pairs.union(bounds.select("id", "id")).selectExpr(
-        "xxhash64(a, b) AS cell", "a <> b AS two_tiles", "explode(array_distinct(array(a, b))) AS tile"
-    )
-    return members.join(cells, "tile")
-
-
-def _recall(audit: DataFrame, found: DataFrame, links: Column, up_to: int | None = None) -> float:
-    """The share of the audited nodes' links that were found, counting ``up_to`` so many of each node."""
+    beside = lookup(nodes, bounds.select("space").distinct(), ["space"], "inner", spread_by="id")
+    points = beside.join(members, "id", "left_anti").selectExpr("id", "space", "vector", "0D AS radius", "true AS lone")
+    both = keep(points.unionByName(bounds.withColumn("lone", F.lit(False))))
+    by_space = _cells(_tiles(both.withColumnRenamed("space", "hub"), tile_nodes, keep, passive="lone"))
+    pairs = keep(within_reach(lookup(by_space, both, ["id"]), min_cosine))
+
+    guests = _tiles(pairs.where("lone").selectExpr("a AS hub", "b AS id"), tile_nodes, keep)
+    guests = guests.selectExpr("id", "hub AS a", "xxhash64(hub, tile) AS b")
+    meetings = pairs.where("NOT lone").drop("lone").union(bounds.select("id", "id"))
+    meetings = meetings.union(guests.select("a", "b").distinct())
+    cell = "xxhash64(a, b) AS cell", "a <> b AS two_tiles"
+    of_members = meetings.selectExpr(*cell, "explode(array_distinct(array(a, b))) AS tile", "false AS lone")
+    of_guests = guests.selectExpr(*cell, "b AS tile", "true AS lone", "id")
+    return members.join(of_members, "tile").unionByName(lookup(of_guests, nodes, ["id"]))
+
+
+def _recall(
+    audit: DataFrame, found: DataFrame, links: Column, longest: int, up_to: int | None = None
+) -> tuple[float, float]:
+    """The share found of all audited links, and of the average node's, counting ``up_to`` so many of each node.
+
+    Nodes with fewer than ``longest`` links are judged apart from the others, and the lower figures count.
+    """
     wanted = F.least("true_links", F.lit(up_to))
-    audited = found.join(F.broadcast(audit), "id").agg(F.sum(F.least(links, wanted))).first()[0]
-    total = audit.agg(F.sum(wanted)).first()[0]
-    return (audited or 0) / total if total else 1.0
+    kind = (F.col("true_links") >= longest).alias("dense")
+    hits = found.join(F.broadcast(audit), "id").select(kind, F.least(links, wanted).alias("hits"), wanted.alias("own"))
+    both = audit.select(kind, wanted.alias("wanted")).unionByName(hits, allowMissingColumns=True)
+    shares = both.groupBy("dense").agg(
+        F.expr("coalesce(sum(hits), 0) / sum(wanted)").alias("of_links"),
+        F.expr("coalesce(sum(hits / own), 0) / count(wanted)").alias("per_node"),
+    )
+    return tuple(shares.selectExpr("coalesce(min(of_links), 1D)", "coalesce(min(per_node), 1D)").first())
 
 
 def _by_row(rows: DataFrame, figures: DataFrame) -> DataFrame:

@@ -31,6 +31,14 @@ def brute_force(rows):
     return [(n, linked[n].sum(), smallest[n], smallest[n] == n) for n in range(len(rows))]
 
 
+def group_with_fringe(members, fringe):
+    """Rows of near copies, and then of vectors that each link with just one of them."""
+    sides = np.random.default_rng(3).standard_normal((members, 63))
+    sides /= np.linalg.norm(sides, axis=1, keepdims=True)
+    placed = [*((0.18, side) for side in sides), *((0.46, side) for side in sides[:fringe])]
+    return [(n, [math.cos(angle), *(math.sin(angle) * side).tolist()], 0) for n, (angle, side) in enumerate(placed)]
+
+
 def link(spark, rows, **parameters):
     return link_embeddings(cluttered(frame(spark, rows, EMBEDDINGS)), F.col("label"), **parameters)
 
@@ -65,6 +73,22 @@ def test_one_link_joins_two_groups_of_thousands_and_a_third_stays_apart(spark):
     assert {row.vec_id: (row.n_links, row.component_id) for row in result.collect()} == dict(enumerate(expected))
 
 
+def test_a_vector_finds_its_only_link_in_a_group_of_many_tiles(spark):
+    rows = group_with_fringe(1200, 40)
+    assert rows_of(link(spark, rows, tile_nodes=64).drop("audited_recall")) == brute_force(rows)
+
+
+def test_a_dense_group_does_not_hide_missed_links_from_the_audit(spark, monkeypatch):
+    monkeypatch.setattr(cosines, "MISS_CHANCE", 0.6)
+    rng = np.random.default_rng(4)
+    pairs = [each for centre in rng.standard_normal((40, 64)) for each in around(rng, centre, 2, 0.2)]
+    rows = [*group_with_fringe(1200, 0), *((n, vector.tolist(), 0) for n, vector in enumerate(pairs, 1200))]
+    with pytest.warns(UserWarning, match="audit"):
+        result = link(spark, rows, max_passes=1)
+    found, recall = result.where("vec_id >= 1200").selectExpr("avg(n_links)", "max(audited_recall)").first()
+    assert recall == pytest.approx(found) and recall < 0.97
+
+
 def test_descent_finds_what_a_poor_start_misses_and_says_so_if_it_may_not(spark, monkeypatch):
     monkeypatch.setattr(cosines, "BUCKET_VECTORS", 2)
     monkeypatch.setattr(cosines, "MISS_CHANCE", 0.6)
