@@ -30,9 +30,8 @@ MAX_TASKS = 4096
 # The token that ends a text. The state after it is the one in which the next text starts.
 END = ~np.uint64(0)
 ROOT = 0
-# Words are told apart by nearly their whole hash. The keys of longer n-grams have this many bits within a shard, so
-# that about one in ten million is mistaken for another, whatever the size of the corpus.
-WORD_BITS, BITS_IN_SHARD = 62, 43
+# N-grams are told apart by all of their hash that fits into 64 bits beside a small count.
+KEY_BITS = 62
 COUNT_BITS = 2
 LARGE_COUNT = (1 << COUNT_BITS) - 1
 LANE_TOKENS = 64
@@ -64,7 +63,7 @@ def score_texts(
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0]
     parts = max(parts_for(text_bytes, block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    key_bits = [WORD_BITS] + [min(BITS_IN_SHARD + parts.bit_length(), WORD_BITS)] * len(prior_weights)
+    key_bits = [KEY_BITS] * (1 + len(prior_weights))
 
     def ask(block: pa.Table) -> pa.Table:
         return pa.concat_tables(_requests(block, key_bits, parts))

@@ -62,6 +62,12 @@ def test_many_blocks_share_few_tasks_and_give_the_same_scores(spark, monkeypatch
     assert {row[-1] for row in found} == set(range(shuffle_partitions(spark)))
 
 
+def test_bigrams_whose_hashes_share_53_leading_bits_keep_their_own_counts(spark):
+    rows, priors = [(1, "w7458 w8702"), (2, "w10801 w8533")], (20.0, 3.0)
+    scores = score_texts(documents(spark, rows), F.expr(HELD_OUT), priors)
+    assert_same_rows(rows_of(scores), list(brute_force(rows, priors)))
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     texts = [""]
     for text in texts:
