@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.backoff import score_texts
+from millrace.llm.components import components
 from millrace.llm.host_rules import BASE_RULES, domain_of, judge_by_host
 from millrace.llm.html.extraction import extract_main_text, fit_extractor
 from millrace.llm.html.layouts import practice_pages
@@ -19,10 +20,12 @@ from millrace.llm.packing import pack_sequences
 from millrace.llm.piece_model import load_piece_model
 from millrace.llm.pieces import encode_texts
 from millrace.llm.resampling import resample
-from millrace.llm.spread import likely_among
+from millrace.llm.spread import likely_among, with_both_ends
 from millrace.llm.warc import read_archives, with_payload_sizes, write_archives
 from millrace.llm.words import words_of
+from millrace.operators.lookup import lookup
 from millrace.session import shared_folder
+from millrace.sinks.scratch import scratch_tables
 from millrace.sources.tables import read_table
 
 PRACTICE_PAGES = 3000
@@ -36,8 +39,20 @@ def backoff_lm_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
-    """Pack all documents into sequences that mix their sources and never hold two copies of a text."""
-    return pack_documents(read_table(spark, source, "documents"))
+    """Pack all documents into sequences that mix their sources and never hold two copies or near copies of a text.
+
+    A cluster is all that is connected by the same words, in any case, or by five-word shingles that are 80% alike.
+    """
+    docs, words = read_table(spark, source, "documents"), words_of(F.col("text"))
+    texts = docs.select(F.coalesce("doc_id", _wording(words)).alias("doc_id"), "text")
+    near = jaccard_groups(texts, shingle_words=5, min_percent=80).selectExpr("component_id AS a", "doc_id AS b")
+    with scratch_tables(spark) as keep:
+        figures = (F.size("words") + 1).alias("length"), _wording(F.col("words")).alias("id")
+        sized = keep(docs.withColumn("words", words).select("doc_id", "source", *figures))
+        wordings = sized.select(F.coalesce("doc_id", "id"), "id").distinct()
+        links = with_both_ends(near.where("a <> b"), wordings).selectExpr("id_a AS a", "id_b AS b")
+        clustered = lookup(sized, components(links, keep), ["id"], spread_by="doc_id")
+        return pack_sequences(clustered, F.col("length"), F.col("source"), F.coalesce("component_id", "id"))
 
 
 def embedding_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -110,7 +125,12 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pack documents as their words and one end each. Texts with the same words, in any case, are one cluster."""
     texts, words = docs.select("doc_id", "source", words_of(F.col("text")).alias("words")), F.col("words")
-    return pack_sequences(texts, F.size(words) + 1, F.col("source"), F.xxhash64(F.lower(F.concat_ws(" ", words))))
+    return pack_sequences(texts, F.size(words) + 1, F.col("source"), _wording(words))
+
+
+def _wording(words: Column) -> Column:
+    """A hash that texts with the same words, in any case, share."""
+    return F.xxhash64(F.lower(F.concat_ws(" ", words)))
 
 
 def _in_fold(fold: int, of: int) -> Column:

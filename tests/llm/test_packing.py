@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.llm import jobs
 from millrace.llm.packing import best_fit, pack_sequences
 from tests.comparing import frame, rows_of
-from tests.llm.corpus import ODD_TEXTS, cluttered, documents, words
+from tests.llm.corpus import ODD_TEXTS, cluttered, documents, edited, prose, words
 
 
 def brute_force(pieces, capacity, per_source):
@@ -78,6 +78,18 @@ def test_odd_texts_are_their_words_and_an_end_and_copies_are_kept_apart(spark):
     assert jobs.pack_documents(documents(spark, [])).isEmpty()
 
 
+def test_the_job_keeps_near_copies_apart_as_well_as_exact_ones(spark, tmp_path):
+    rng = random.Random(0)
+    text = prose(rng, 200)
+    near = [(1, text), (2, edited(rng, text, 1)), (3, text.upper()), (None, edited(rng, text, 1))]
+    rows = [*near, (4, "Ä Ö"), (5, "ä ö"), (6, ""), (7, None), (8, prose(rng, 200))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = {row.doc_id: row for row in jobs.packed_sequences(spark, str(tmp_path)).collect()}
+    for copies in ([1, 2, 3, None], [4, 5], [6, 7]):
+        assert len({packed[each].sequence_id for each in copies}) == len(copies)
+    assert len({row.cluster for row in packed.values()}) == 4
+
+
 def test_the_job_leaves_little_room(spark, medium_source):
     packed = jobs.packed_sequences(spark, medium_source)
     assert packed.selectExpr("sum(n_tokens) / 2048 / count(DISTINCT sequence_id)").first()[0] > 0.98
