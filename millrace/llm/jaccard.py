@@ -8,6 +8,9 @@ A group of copies is never expanded into its pairs. Equal sets are linked by the
 that share a prefix token are first compared with one pivot among them, which connects most groups in linear work.
 Only what that leaves in different components is compared further: pair by pair in small buckets, and tile by tile
 in large ones. So no link is lost that would join two components.
+
+Pairs that share a phrase by chance grow with the square of the corpus. They are ruled out by how many prefix tokens
+they share, before anything but a few numbers travels with a pair.
 """
 
 from __future__ import annotations
@@ -19,15 +22,17 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import list_array, sliced
+from millrace.llm.arrays import sliced
 from millrace.llm.components import components, smallest_reachable
+from millrace.llm.postings import shared_postings
 from millrace.llm.shingles import (
     COUNTERS,
+    Frequencies,
     Sets,
-    frequency_classes,
+    counted_slots,
     overlap_matrix,
     paired_overlaps,
     prefixes,
@@ -37,7 +42,7 @@ from millrace.llm.spread import Keep, count_slots, likely_among, stored, with_bo
 from millrace.operators.lookup import lookup
 from millrace.sinks.scratch import scratch_tables
 
-# Documents that share a prefix token with more than so many others are compared in tiles.
+# A bucket is compared in tiles if more than so many of its documents may be the smaller one of a similar pair.
 SMALL_BUCKET = 48
 # A tile holds about this many documents, or fewer with about this many shingles.
 TILE_DOCS, TILE_SHINGLES = 256, 1 << 18
@@ -64,22 +69,23 @@ def jaccard_groups(
         raise ValueError("min_percent must be from 1 to 100, and shingle_words and orders at least 1")
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (shingle_sets(batch["text"], shingle_words).slots() for batch in sliced(batches, "text"))
+        for batch in sliced(batches, "text"):
+            yield from counted_slots(batch["text"], shingle_words)
 
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
-    classes = spark.sparkContext.broadcast(frequency_classes(count_slots(texts.select("text"), slots, COUNTERS)))
-    measure = Similarity(shingle_words, min_percent, orders, classes)
+    frequencies = spark.sparkContext.broadcast(Frequencies.of(count_slots(texts.select("text"), slots, COUNTERS)))
+    measure = Similarity(shingle_words, min_percent, orders, frequencies)
     with scratch_tables(spark) as keep:
         sets = keep(measure.signatures(texts))
         copies = _copies(sets, keep)
-        postings = _shared_postings(sets, copies, keep)
+        postings = keep(_index(sets, copies, measure))
         with_pivots = keep(_pairs_with_pivots(postings, measure, keep))
         known = components(copies.union(_verified(with_pivots, sets, texts, measure, keep)), keep)
 
-        unsettled = _unsettled(postings, known, keep)
-        pairs = _pairs_across_components(unsettled.where(F.col("members") <= small_bucket), measure)
+        unsettled = _unsettled(postings, known, measure, small_bucket, keep)
+        pairs = _pairs_across_components(unsettled.where(F.col("anchors") <= small_bucket), measure)
         links = _verified(keep(pairs.join(with_pivots, ["a", "b"], "left_anti")), sets, texts, measure, keep)
-        crowded = unsettled.where(F.col("members") > small_bucket)
+        crowded = unsettled.where(F.col("anchors") > small_bucket)
         if not crowded.isEmpty():
             links = links.union(measure.link_tiles(_tile_pairs(crowded, texts, tile_docs, keep)))
         groups = components(links.union(known), keep)
@@ -93,24 +99,22 @@ class Similarity:
     shingle_words: int
     min_percent: int
     orders: int
-    classes: Broadcast
+    frequencies: Broadcast
 
     def signatures(self, texts: DataFrame) -> DataFrame:
         """Each document's set as its size, a fingerprint and a prefix per order. Only the indexed one needs 64 bits."""
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches, "text"):
-                sets = shingle_sets(batch["text"], self.shingle_words)
+                sets = self._weighted_sets(batch["text"])
                 fingerprints = [xxhash.xxh3_128_digest(tokens) for tokens in sets.each()]
                 columns = {"doc_id": batch["doc_id"], "n_shingles": sets.sizes(), "fingerprint": fingerprints}
-                for order, (ranks, bounds) in enumerate(self._prefixes(sets)):
-                    columns[f"prefix_{order}"] = list_array(ranks.astype(np.int32 if order else np.int64), bounds)
+                for order, ranks in enumerate(self._prefixes(sets)):
+                    columns[f"prefix_{order}"] = ranks.to_binary(np.uint32 if order else np.uint64)
                 yield pa.record_batch(columns)
 
-        further = "".join(f", {name} array<int>" for name in self.further_prefixes())
-        return texts.mapInArrow(
-            sign, f"doc_id long, n_shingles long, fingerprint binary, prefix_0 array<long>{further}"
-        )
+        further = "".join(f", {name} binary" for name in self.further_prefixes())
+        return texts.mapInArrow(sign, f"doc_id long, n_shingles long, fingerprint binary, prefix_0 binary{further}")
 
     def further_prefixes(self) -> list[str]:
         """The columns of the signatures that hold the prefixes which are not indexed."""
@@ -120,11 +124,43 @@ class Similarity:
         """Whether sets of two sizes are similar if they share so many tokens; for columns or arrays."""
         return 100 * shared >= self.min_percent * (size + other_size - shared)
 
+    def may_suffice(self, in_prefixes: Column, size: Column, other_size: Column) -> Column:
+        """Whether sets of two sizes can be similar if their prefixes share no more than so many tokens.
+
+        All else that they share lies behind the prefix that ends first.
+        """
+        behind_prefix = F.floor((F.greatest(size, other_size) * self.min_percent - 1) / 100)
+        return self.suffices(F.least(in_prefixes + behind_prefix, size, other_size), size, other_size)
+
     def within_reach(self, one: Column, other: Column) -> Column:
         """Whether two postings leave enough tokens to share, if theirs is the first token that the sets share."""
         left_over = F.least(one["n_shingles"] - one["position"], other["n_shingles"] - other["position"])
         return self.suffices(left_over, one["n_shingles"], other["n_shingles"])
 
+    def share_enough(self, one: Column, other: Column) -> Column:
+        """Whether the documents of two postings each have enough prefix tokens that are ``shared`` with any other."""
+        return self.may_suffice(F.least(one["shared"], other["shared"]), one["n_shingles"], other["n_shingles"])
+
+    def is_anchor(self) -> Column:
+        """Whether a posting can be the first token that its set shares with a similar one that is no smaller.
+
+        The other set lacks all tokens before it, and for each of these their prefixes must share more.
+        """
+        size, position = F.col("n_shingles"), F.col("position")
+        return self.suffices(size - position, size, size) & (100 * F.col("shared") / self.min_percent > position)
+
+    def meet_in_every_order(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` whose further prefixes, with which they come, all have a token in common."""
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name in self.further_prefixes():
+                    left, right = (Sets.from_binary(batch[f"{name}_{end}"], np.uint32) for end in "ab")
+                    batch = batch.filter(paired_overlaps(left, right) > 0)
+                yield batch.select(["a", "b"])
+
+        return pairs.mapInArrow(compare, "a long, b long")
+
     def link_pairs(self, pairs: DataFrame) -> DataFrame:
         """The links ``(a, b)`` among pairs that come with ``text_a`` and ``text_b``."""
 
@@ -145,7 +181,7 @@ class Similarity:
         return tile_pairs.groupBy("a", "b").applyInArrow(verify, "a long, b long").distinct()
 
     def _spanning_links(self, left_docs: pa.StructArray, right_docs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        left, right = (shingle_sets(docs.field("text"), self.shingle_words) for docs in (left_docs, right_docs))
+        left, right = (self._weighted_sets(docs.field("text")) for docs in (left_docs, right_docs))
         left_ids, right_ids = (docs.field("component_id").to_numpy() for docs in (left_docs, right_docs))
         linked = left_ids[:, None] != right_ids
         for left_prefixes, right_prefixes in zip(self._prefixes(left), self._prefixes(right)):
@@ -155,8 +191,11 @@ class Similarity:
         rows, columns = np.nonzero(linked)
         return smallest_reachable(left_ids[rows], right_ids[columns])
 
+    def _weighted_sets(self, texts: pa.Array) -> Sets:
+        return shingle_sets(texts, self.shingle_words, self.frequencies.value.word_weights)
+
     def _prefixes(self, sets: Sets) -> Iterator[Sets]:
-        return (prefixes(sets, self.classes.value, order, self.min_percent) for order in range(self.orders))
+        return (prefixes(sets, self.frequencies.value.classes, order, self.min_percent) for order in range(self.orders))
 
 
 def _copies(sets: DataFrame, keep: Keep) -> DataFrame:
@@ -166,32 +205,38 @@ def _copies(sets: DataFrame, keep: Keep) -> DataFrame:
     return keep(with_group_figures(linkable, keep(firsts), "fingerprint", "n").where("a < b").select("a", "b"))
 
 
-def _shared_postings(sets: DataFrame, copies: DataFrame, keep: Keep) -> DataFrame:
-    """The index without later copies and without the tokens that only one document has in its prefix."""
-    tokens = F.posexplode("prefix_0").alias("position", "token")
-    postings = sets.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", tokens)
-    shared = keep(postings.groupBy("token").count().where("count > 1"))
-    found = with_group_figures(likely_among(postings, shared.select("token")), shared, "token", "count")
-    return keep(found.join(copies, F.col("doc_id") == F.col("b"), "left_anti").drop("count"))
+def _index(sets: DataFrame, copies: DataFrame, measure: Similarity) -> DataFrame:
+    """The postings without those of later copies, each with how many tokens its document has ``shared`` in all."""
+    indexed = sets.where("doc_id IS NOT NULL").selectExpr("doc_id", "n_shingles", "prefix_0 AS prefix")
+    total = indexed.selectExpr(f"sum(n_shingles * {100 - measure.min_percent} DIV 100 + 1)").first()[0]
+    postings = shared_postings(indexed, total).join(copies, F.col("doc_id") == F.col("b"), "left_anti")
+    return postings.withColumn("shared", _per_document(F.col("tokens")))
+
+
+def _per_document(tokens: Column) -> Column:
+    return F.sum(tokens).over(Window.partitionBy("doc_id"))
 
 
 def _pairs_with_pivots(postings: DataFrame, measure: Similarity, keep: Keep) -> DataFrame:
     """Each bucket's documents paired with its most typical one: that with the fewest rarer tokens of its own."""
-    members = postings.select("token", F.struct("position", "doc_id", "n_shingles").alias("member"))
-    pivots = members.groupBy("token").agg(F.min("member").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    paired = with_group_figures(members, keep(pivots), "token", "n").where("member.doc_id <> pivot.doc_id")
-    ids = F.col("member.doc_id"), F.col("pivot.doc_id")
-    likely = paired.where(measure.within_reach(F.col("member"), F.col("pivot")))
-    return likely.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
+    members = postings.select("bucket", F.struct("position", "doc_id", "n_shingles", "shared").alias("member"))
+    pivots = members.groupBy("bucket").agg(F.min("member").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    paired = with_group_figures(members, keep(pivots), "bucket", "n").where("member.doc_id <> pivot.doc_id")
+    member, pivot = F.col("member"), F.col("pivot")
+    likely = paired.where(measure.within_reach(member, pivot) & measure.share_enough(member, pivot))
+    return likely.select(*_ends(member, pivot)).distinct()
+
+
+def _ends(one: Column, other: Column) -> tuple[Column, Column]:
+    ids = one["doc_id"], other["doc_id"]
+    return F.least(*ids).alias("a"), F.greatest(*ids).alias("b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, measure: Similarity, keep: Keep) -> DataFrame:
     """The similar ones among stored ``pairs``. Texts are fetched only for those that pass under every order."""
-    further = measure.further_prefixes()
-    candidates = _with_documents(pairs, sets.select("doc_id", *further))
-    for name in further:
-        candidates = candidates.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
-    return measure.link_pairs(_with_documents(keep(candidates.select("a", "b")), texts))
+    if further := measure.further_prefixes():
+        pairs = keep(measure.meet_in_every_order(_with_documents(pairs, sets.select("doc_id", *further))))
+    return measure.link_pairs(_with_documents(pairs, texts))
 
 
 def _with_documents(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -204,21 +249,41 @@ def _with_components(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _unsettled(postings: DataFrame, known: DataFrame, keep: Keep) -> DataFrame:
-    """The postings of the buckets whose ``members`` are not yet known to be one component."""
+def _unsettled(postings: DataFrame, known: DataFrame, measure: Similarity, small_bucket: int, keep: Keep) -> DataFrame:
+    """The postings of the buckets that are not yet known to be one component, with their bucket's ``anchors``.
+
+    Only these still count as ``shared``. Those of a document that are in large buckets are its ``uncounted`` ones.
+    """
     placed = keep(_with_components(postings, known))
     mixed = (F.min("component_id") < F.max("component_id")).alias("mixed")
-    buckets = placed.groupBy("token").agg(F.count("*").alias("members"), mixed).where("mixed").drop("mixed")
-    return keep(with_group_figures(placed, keep(buckets), "token", "members"))
+    buckets = placed.groupBy("bucket").agg(F.count("*").alias("members"), mixed).where("mixed").drop("mixed")
+    tokens, counted = F.col("tokens"), F.when(F.col("members") <= small_bucket, F.col("tokens")).otherwise(0)
+    figures = {"counted": counted, "uncounted": _per_document(tokens - counted), "shared": _per_document(tokens)}
+    left = with_group_figures(placed, keep(buckets), "bucket", "members").withColumns(figures)
+    left = keep(left.withColumn("is_anchor", measure.is_anchor()))
+    anchors = left.groupBy("bucket").agg(F.count_if("is_anchor").alias("anchors"), F.count("*").alias("n"))
+    return keep(with_group_figures(left, keep(anchors), "bucket", "n").drop("n", "members", "tokens"))
 
 
 def _pairs_across_components(postings: DataFrame, measure: Similarity) -> DataFrame:
-    """The candidates in buckets of a bounded size."""
-    members = postings.select("token", F.struct("doc_id", "component_id", "n_shingles", "position"))
-    pairs = members.toDF("token", "one").join(members.toDF("token", "other"), "token")
-    apart = pairs.where("one.doc_id < other.doc_id AND one.component_id <> other.component_id")
-    likely = apart.where(measure.within_reach(F.col("one"), F.col("other")))
-    return likely.selectExpr("one.doc_id AS a", "other.doc_id AS b").distinct()
+    """The candidates whose first shared token is in a bucket with few anchors.
+
+    A small bucket lists all its pairs, so that the tokens which each shares are counted. A large one pairs only its
+    anchors with its members, and its tokens count as shared by any pair that may have them.
+    """
+    rows = postings.select("bucket", F.struct(*postings.drop("bucket", "anchors").columns))
+    leading = rows.toDF("bucket", "one").where("one.counted > 0 OR one.is_anchor")
+    pairs = lookup(rows.toDF("bucket", "other"), leading, ["bucket"], "inner", spread_by="other.doc_id")
+    one, other = F.col("one"), F.col("other")
+    apart = pairs.where("one.component_id <> other.component_id").where(measure.share_enough(one, other))
+    rising = apart.where("(one.n_shingles, one.doc_id) < (other.n_shingles, other.doc_id)")
+    sizes = one["n_shingles"].alias("size"), other["n_shingles"].alias("other_size")
+    tallied = rising.groupBy(*_ends(one, other), *sizes).agg(
+        F.expr("sum(least(one.counted, other.counted)) + max(least(one.uncounted, other.uncounted)) AS tokens"),
+        F.bool_or(measure.within_reach(one, other)).alias("within_reach"),
+    )
+    enough = measure.may_suffice(F.col("tokens"), F.col("size"), F.col("other_size"))
+    return tallied.where(F.col("within_reach") & enough).select("a", "b")
 
 
 def _tile_pairs(crowded: DataFrame, texts: DataFrame, tile_docs: int, keep: Keep) -> DataFrame:
@@ -231,8 +296,8 @@ def _tile_pairs(crowded: DataFrame, texts: DataFrame, tile_docs: int, keep: Keep
     members = likely_among(texts, tiles.select("doc_id")).join(tiles, "doc_id")
     packed = keep(members.groupBy("family", "tile").agg(F.collect_set(F.struct("component_id", "text")).alias("docs")))
 
-    buckets = lookup(crowded.select("doc_id", "token"), tiles, ["doc_id"]).select("token", "side", "family").distinct()
-    pairs = buckets.toDF("token", "side_a", "family_a").join(buckets.toDF("token", "side_b", "family_b"), "token")
+    met = lookup(crowded.select("doc_id", "bucket"), tiles, ["doc_id"]).select("bucket", "side", "family").distinct()
+    pairs = met.toDF("bucket", "side_a", "family_a").join(met.toDF("bucket", "side_b", "family_b"), "bucket")
     pairs = pairs.where("family_a < family_b OR (family_a = family_b AND side_a IS NULL)")
     pairs = pairs.select("family_a", "family_b").distinct()
     for end in "ab":
@@ -241,12 +306,12 @@ def _tile_pairs(crowded: DataFrame, texts: DataFrame, tile_docs: int, keep: Keep
 
 
 def _tiles(crowded: DataFrame, tile_docs: int, keep: Keep) -> DataFrame:
-    """Each document's ``tile`` within its ``family``: its component, the ``side``, if large, else its first token."""
-    figures = F.min("token").cast("string").alias("token"), F.max("n_shingles").alias("size")
+    """Each document's ``tile`` within its ``family``: its component, the ``side``, if large, else its first bucket."""
+    figures = F.min("bucket").cast("string").alias("bucket"), F.max("n_shingles").alias("size")
     docs = keep(crowded.groupBy("doc_id", "component_id").agg(*figures))
     sized = with_group_figures(docs, keep(docs.groupBy("component_id").count()), "component_id", "count")
     side = F.when(F.col("count") >= tile_docs, F.col("component_id"))
-    docs = keep(sized.withColumns({"side": side, "family": F.coalesce(F.concat(F.lit("side "), side), "token")}))
+    docs = keep(sized.withColumns({"side": side, "family": F.coalesce(F.concat(F.lit("side "), side), "bucket")}))
     tiles_needed = F.ceil(F.sum(F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / tile_docs))))
     dealt = with_group_figures(docs, keep(docs.groupBy("family").agg(tiles_needed.alias("tiles"))), "family", "tiles")
     tile = F.concat_ws("/", "family", F.pmod(F.xxhash64("doc_id"), F.col("tiles")))

@@ -8,11 +8,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from millrace.llm.arrays import bounds_of, row_numbers
+from millrace.llm.arrays import binary_array, bounds_of, flat_bytes, row_numbers
 from millrace.llm.words import extended, scrambled, split_words
 
-# Shingles are counted in so many shared counters, whatever the corpus holds.
-COUNTERS = 1 << 22
+# Shingles and words are counted in so many shared counters, whatever the corpus holds.
+SHINGLE_COUNTERS, WORD_COUNTERS = 1 << 22, 1 << 18
+COUNTERS = SHINGLE_COUNTERS + WORD_COUNTERS
+# A rank starts with the frequency class of its shingle.
+CLASS_BITS = 6
 COMPARED_AT_ONCE = 1 << 12
 
 
@@ -29,21 +32,48 @@ class Sets(NamedTuple):
         """The sets one by one, as views."""
         return [self.tokens[start:stop] for start, stop in pairwise(self.bounds.tolist())]
 
-    def slots(self) -> np.ndarray:
-        """The counter that each token adds to."""
-        return (self.tokens & (COUNTERS - 1)).view(np.int64)
+    def to_binary(self, dtype: type) -> pa.Array:
+        """A binary value for each set, with as many trailing bits of each token as ``dtype`` holds."""
+        return binary_array(self.tokens.astype(dtype), self.bounds).cast(pa.binary())
 
+    @classmethod
+    def from_binary(cls, values: pa.Array, dtype: type) -> Sets:
+        """What ``to_binary`` has kept of the sets."""
+        data, bounds = flat_bytes(values)
+        return cls(data.view(dtype), bounds // np.dtype(dtype).itemsize)
 
-def shingle_sets(texts: pa.Array, width: int) -> Sets:
-    """The distinct runs of ``width`` words in each text. Fewer words are one shingle, and no words are none."""
-    words = split_words(texts)
-    lengths = np.diff(words.bounds)
-    padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
-    hashes, lengths = np.insert(words.hashes(), np.repeat(words.bounds[1:], padding), 0), lengths + padding
-    shingles = hashes
-    for last in range(1, width):
-        shingles = extended(shingles[:-1], hashes[last:])
-    tokens, bounds = _sorted(_leading(Sets(shingles, bounds_of(lengths)), np.maximum(lengths - width + 1, 0)))
+
+class Frequencies(NamedTuple):
+    """How common the shingles and the words of each counter are."""
+
+    classes: np.ndarray
+    word_weights: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> Frequencies:
+        """From how often ``counted_slots`` has named each counter."""
+        shingles, words = np.split(counts, [SHINGLE_COUNTERS])
+        return cls(frequency_classes(shingles), (4 * np.log2(words + 1)).astype(np.uint8))
+
+
+def counted_slots(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The counters that the shingles of some texts add to, and those of their words."""
+    hashes, lengths = _padded_words(texts, width)
+    shingles, _ = _within_texts(_runs(hashes, width), lengths, width)
+    return _slots(shingles, SHINGLE_COUNTERS), SHINGLE_COUNTERS + _slots(hashes, WORD_COUNTERS)
+
+
+def shingle_sets(texts: pa.Array, width: int, word_weights: np.ndarray | None = None) -> Sets:
+    """The distinct runs of ``width`` words in each text. Fewer words are one shingle, and no words are none.
+
+    With ``word_weights``, the first byte of a token is the mean weight of its words.
+    """
+    hashes, lengths = _padded_words(texts, width)
+    shingles = _runs(hashes, width)
+    if word_weights is not None:
+        so_far = bounds_of(word_weights[_slots(hashes, WORD_COUNTERS)]).view(np.uint64)
+        shingles = (so_far[width:] - so_far[:-width]) // np.uint64(width) << 56 | shingles & ((1 << 56) - 1)
+    tokens, bounds = _sorted(_within_texts(shingles, lengths, width))
 
     distinct = np.ones(len(tokens) + 1, bool)
     distinct[1:-1] = tokens[1:] != tokens[:-1]
@@ -62,12 +92,20 @@ def frequency_classes(counts: np.ndarray) -> np.ndarray:
 def prefixes(sets: Sets, classes: np.ndarray, order: int, min_percent: int) -> Sets:
     """The ranks of each set's first tokens under one global order: so many that similar sets must share one.
 
-    Every order puts frequent shingles last, and shuffles those of a frequency class in a way of its own.
+    Every order puts frequent shingles last. The larger a corpus, the more of them its counters take for chance, so
+    order 0 goes on by the weight of their words. Each further order shuffles a frequency class in a way of its own.
     """
-    ranks = classes[sets.slots()].astype(np.uint64) << 56 | scrambled(sets.tokens + np.uint64(order)) >> 8
+    in_class = scrambled(sets.tokens + np.uint64(order)) if order else sets.tokens
+    leading = classes[_slots(sets.tokens, SHINGLE_COUNTERS)].astype(np.uint64) << (64 - CLASS_BITS)
+    ranks = Sets(leading | in_class >> CLASS_BITS, sets.bounds)
     sizes = sets.sizes()
     least_shared = (sizes * min_percent + 99) // 100
-    return _leading(_sorted(Sets(ranks, sets.bounds)), np.minimum(sizes - least_shared + 1, sizes))
+    return _leading(_sorted(ranks), np.minimum(sizes - least_shared + 1, sizes))
+
+
+def is_frequent(ranks: np.ndarray) -> np.ndarray:
+    """Whether a rank is beyond class 0. Other shingles occur little more often than a counter's usual count."""
+    return ranks >> (64 - CLASS_BITS) > 0
 
 
 def paired_overlaps(left: Sets, right: Sets) -> np.ndarray:
@@ -95,6 +133,29 @@ def overlap_matrix(left: Sets, right: Sets) -> np.ndarray:
     return overlaps
 
 
+def _padded_words(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and how many each text has, with zeros that fill a short text up to one shingle."""
+    words = split_words(texts)
+    lengths = np.diff(words.bounds)
+    padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
+    return np.insert(words.hashes(), np.repeat(words.bounds[1:], padding), 0), lengths + padding
+
+
+def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    runs = hashes
+    for last in range(1, width):
+        runs = extended(runs[:-1], hashes[last:])
+    return runs
+
+
+def _within_texts(runs: np.ndarray, lengths: np.ndarray, width: int) -> Sets:
+    return _leading(Sets(runs, bounds_of(lengths)), np.maximum(lengths - width + 1, 0))
+
+
+def _slots(hashes: np.ndarray, counters: int) -> np.ndarray:
+    return (hashes & (counters - 1)).view(np.int64)
+
+
 def _sorted(sets: Sets) -> Sets:
     for tokens in sets.each():
         tokens.sort()

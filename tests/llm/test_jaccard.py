@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from millrace.llm import jaccard
 from millrace.llm.jaccard import Similarity, jaccard_groups
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, edited, prose, smallest_in_group, words
@@ -82,5 +83,32 @@ def test_further_orders_spare_most_comparisons_of_unlike_texts(spark, verified_p
     assert sum(verified_pairs) - by_one_order < by_one_order / 5
 
 
+def test_pairs_that_share_phrases_by_chance_are_ruled_out_before_they_fetch_anything(spark, monkeypatch):
+    counts, with_documents = [], jaccard._with_documents
+
+    def count_and_fetch(pairs, table):
+        counts.append(pairs.count())
+        return with_documents(pairs, table)
+
+    monkeypatch.setattr(jaccard, "_with_documents", count_and_fetch)
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.randrange(200)) for _ in range(200)) for _ in range(1000)]
+    groups = jaccard_groups(documents(spark, enumerate([*texts, edited(rng, texts[7], 2)])), 2, 80)
+    assert rows_of(groups.where("doc_id <> component_id").select("doc_id", "component_id")) == [(1000, 7)]
+    *_, across_components, with_texts = counts
+    assert with_texts <= across_components < 10
+
+
+@pytest.mark.parametrize("small_bucket", [2, 6, 1000])
+def test_no_link_is_lost_between_sets_of_unequal_sizes_near_the_threshold(spark, monkeypatch, small_bucket):
+    with_pivots = jaccard._pairs_with_pivots
+    monkeypatch.setattr(jaccard, "_pairs_with_pivots", lambda *given: with_pivots(*given).where("false"))
+    rng = random.Random(small_bucket)
+    families = [rng.sample(range(1500), rng.randint(3, 40)) for _ in range(250)]
+    sets = [rng.sample(each, round(len(each) * rng.uniform(0.6, 1))) for each in families for _ in range(4)]
+    rows = [(n, " ".join(map(str, each))) for n, each in enumerate(sets)]
+    assert rows_of(jaccard_groups(documents(spark, rows), 1, 75, small_bucket=small_bucket)) == brute_force(rows, 1, 75)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_groups(documents(spark, [])).isEmpty()
