@@ -29,6 +29,7 @@ from millrace.sinks.scratch import scratch_tables
 from millrace.sources.tables import read_table
 
 PRACTICE_PAGES = 3000
+REPACKS = 4
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -52,7 +53,8 @@ def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
         wordings = sized.select(F.coalesce("doc_id", "id"), "id").distinct()
         links = with_both_ends(near.where("a <> b"), wordings).selectExpr("id_a AS a", "id_b AS b")
         clustered = lookup(sized, components(links, keep), ["id"], spread_by="doc_id")
-        return pack_sequences(clustered, F.col("length"), F.col("source"), F.coalesce("component_id", "id"))
+        cluster = F.coalesce("component_id", "id")
+        return pack_sequences(clustered, F.col("length"), F.col("source"), cluster, repacks=REPACKS)
 
 
 def embedding_near_duplicates(spark: SparkSession, source: str) -> DataFrame:

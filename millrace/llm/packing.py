@@ -16,6 +16,8 @@ from millrace.llm.spread import parts_for, stored
 
 # Pieces are packed in shards of about this many. A shard leaves about one sequence in a thousand half empty.
 SHARD_PIECES = 4096
+# A shard that fills less than this share of its sequences is worth packing again.
+GOOD_FILL = 0.99
 TRAITS = ("n_tokens", "source", "cluster")
 
 
@@ -27,12 +29,14 @@ def pack_sequences(
     capacity: int = 2048,
     per_source: int = 4,
     shard_pieces: int = SHARD_PIECES,
+    repacks: int = 0,
 ) -> DataFrame:
     """Give every token of every ``doc_id`` a place in a sequence of at most ``capacity`` tokens.
 
     Only a document longer than a sequence is cut. The hardest pieces are placed first, each in the fullest
     sequence that has room for it, holds no piece of its duplicate ``cluster`` and fewer than ``per_source`` of its
-    ``source``. Shards are dealt by id, so a large source or cluster is spread over all of them.
+    ``source``. Shards are dealt by id, so a large source or cluster is spread over all of them. A shard that
+    leaves much room is packed again up to ``repacks`` times.
 
     Returns a row per piece: ``doc_id``, ``source``, ``cluster``, its ``token_start`` in the document, its
     ``n_tokens``, and ``sequence_id`` and ``sequence_offset``. A null source or cluster conflicts with nothing. A
@@ -51,8 +55,8 @@ def pack_sequences(
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "token_start", *TRAITS)])
-        rows = rows.take(hardest_first(*(rows[name].to_pylist() for name in TRAITS), capacity, per_source))
-        numbers, offsets = zip(*best_fit(*(rows[name].to_pylist() for name in TRAITS), capacity, per_source))
+        order, numbers, offsets = tightest(*(rows[name].to_pylist() for name in TRAITS), capacity, per_source, repacks)
+        rows = rows.take(order)
         shard = rows["shard"][0].as_py()
         placed = rows.append_column("sequence_id", [[number * shards + shard for number in numbers]])
         return placed.append_column("sequence_offset", [offsets]).drop_columns("shard")
@@ -72,6 +76,26 @@ class Bin:
     pieces_by_source: Counter = field(default_factory=Counter)
 
 
+def tightest(
+    lengths: Sequence[int], sources: Sequence, clusters: Sequence, capacity: int, per_source: int, repacks: int
+) -> tuple[list[int], Sequence[int], Sequence[int]]:
+    """The places of the pieces in the order that took the fewest bins, and each one's bin and offset.
+
+    Pieces that conflicts drove into bins beyond those that the tokens need go first in the next attempt.
+    """
+    order, attempts = hardest_first(lengths, sources, clusters, capacity, per_source), []
+    fewest_bins = sum(lengths) / capacity
+    for _ in range(1 + repacks):
+        ordered = ([values[place] for place in order] for values in (lengths, sources, clusters))
+        numbers, offsets = zip(*best_fit(*ordered, capacity, per_source))
+        attempts.append((order, numbers, offsets))
+        left_over = {place for place, number in zip(order, numbers) if number >= fewest_bins}
+        if not left_over or fewest_bins >= GOOD_FILL * (max(numbers) + 1):
+            break
+        order = sorted(order, key=left_over.__contains__, reverse=True)
+    return min(attempts, key=lambda attempt: max(attempt[1]))
+
+
 def hardest_first(
     lengths: Sequence[int], sources: Sequence, clusters: Sequence, capacity: int, per_source: int
 ) -> list[int]:
