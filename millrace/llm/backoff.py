@@ -18,7 +18,17 @@ import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bounds_of, numbered_hashes, pack, row_sums, run_bounds, sliced, unpack
+from millrace.llm.arrays import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    numbered_hashes,
+    pack,
+    row_sums,
+    run_bounds,
+    sliced,
+    unpack,
+)
 from millrace.llm.spread import parts_for
 from millrace.llm.words import extended, split_words
 from millrace.session import shuffle_partitions
@@ -34,6 +44,8 @@ ROOT = 0
 KEY_BITS = 62
 COUNT_BITS = 2
 LARGE_COUNT = (1 << COUNT_BITS) - 1
+# So many low bytes of the distance between two keys are as good as random, and no code makes them shorter.
+RANDOM_BYTES = 5
 LANE_TOKENS = 64
 
 ADDRESS = "length long, shard int, sender int"
@@ -78,7 +90,7 @@ def score_texts(
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
     compressed = dealt.mapInArrow(_compressed, "doc_id long, held_out boolean, block int, text binary")
     blocks = evenly(compressed, "block")
-    requests = blocks.applyInArrow(ask, f"{ADDRESS}, grams binary, large_counts binary")
+    requests = blocks.applyInArrow(ask, f"{ADDRESS}, low_bytes binary, grams binary, large_counts binary")
     shards = evenly(requests, "shard", "length")
     sizes = shards.applyInArrow(_vocabulary_size, "tokens long, words long")
     corpus = sizes.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("words").alias("words"))).scalar()
@@ -167,6 +179,15 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("text", pa.array(map(compressor.compress, texts)))
 
 
+def _squeezed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Rows of integers, packed and then compressed so that the usual ones take less than a byte."""
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, pack(values, bounds).to_pylist()), pa.binary())
+
+
+def _unsqueezed(rows: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return unpack(pa.array(map(zstandard.ZstdDecompressor().decompress, rows.to_pylist()), pa.binary()))
+
+
 def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An end, then the tokens of all texts; which of them count for training; and how many each text has."""
     words = split_words(pa.array(map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())))
@@ -192,7 +213,8 @@ def _grams(tokens: np.ndarray, in_training: np.ndarray, key_bits: Sequence[int])
 def _requests(block: pa.Table, key_bits: Sequence[int], shards: int) -> Iterator[pa.Table]:
     """A block's n-grams and their counts in its training texts, as one row for each shard's range of keys.
 
-    A key travels as its distance from the one before. Nearly all counts are small enough to share those bytes.
+    A key travels as its distance from the one before: the low bytes as they are, and the rest compressed. Nearly all
+    counts are small enough to share that rest.
     """
     tokens, in_training, _ = _tokens(block)
     for length, (keys, _, counts) in enumerate(_grams(tokens, in_training, key_bits), 1):
@@ -200,12 +222,14 @@ def _requests(block: pa.Table, key_bits: Sequence[int], shards: int) -> Iterator
         bounds, large = run_bounds(owners), np.flatnonzero(counts >= LARGE_COUNT)
         gaps = np.diff(keys, prepend=np.uint64(0))
         gaps[bounds[:-1]] = keys[bounds[:-1]]
+        low_bytes = gaps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :RANDOM_BYTES].ravel()
         yield pa.table(
             {
                 "length": pa.repeat(length, len(bounds) - 1),
                 "shard": owners[bounds[:-1]].astype(np.int32),
                 "sender": pa.repeat(block["block"][0], len(bounds) - 1),
-                "grams": pack(gaps << COUNT_BITS | np.minimum(counts, LARGE_COUNT), bounds),
+                "low_bytes": binary_array(low_bytes, RANDOM_BYTES * bounds).cast(pa.binary()),
+                "grams": _squeezed(gaps >> 8 * RANDOM_BYTES << COUNT_BITS | np.minimum(counts, LARGE_COUNT), bounds),
                 "large_counts": pack(counts[large], np.searchsorted(large, bounds)),
             }
         )
@@ -213,8 +237,10 @@ def _requests(block: pa.Table, key_bits: Sequence[int], shards: int) -> Iterator
 
 def _requested(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each requested n-gram as its number within the shard, its count in the sender, and the requests' bounds."""
-    grams, bounds = unpack(requests["grams"])
-    counts, sums = grams & LARGE_COUNT, np.append(np.uint64(0), np.cumsum(grams >> COUNT_BITS))
+    grams, bounds = _unsqueezed(requests["grams"])
+    gaps = (grams >> COUNT_BITS << 8 * RANDOM_BYTES).astype("<u8")
+    gaps.view(np.uint8).reshape(-1, 8)[:, :RANDOM_BYTES] = flat_bytes(requests["low_bytes"])[0].reshape(len(gaps), -1)
+    counts, sums = grams & LARGE_COUNT, np.append(np.uint64(0), np.cumsum(gaps))
     counts[counts == LARGE_COUNT], _ = unpack(requests["large_counts"])
     _, numbers = numbered_hashes(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)))
     return numbers, counts, bounds
@@ -224,7 +250,7 @@ def _answer(requests: pa.Table) -> pa.Table:
     """What other blocks add to each count, which is mostly nothing. It follows the request, so no key travels back."""
     numbers, counts, bounds = _requested(requests)
     elsewhere = np.bincount(numbers, counts)[numbers] - counts
-    return requests.select(["length", "shard", "sender"]).append_column("counts", pack(elsewhere, bounds))
+    return requests.select(["length", "shard", "sender"]).append_column("counts", _squeezed(elsewhere, bounds))
 
 
 def _vocabulary_size(requests: pa.Table) -> pa.Table:
@@ -241,7 +267,7 @@ def _score_block(
 ) -> pa.Table:
     tokens, in_training, n_tokens = _tokens(block)
     grams = list(_grams(tokens, in_training, key_bits))
-    answered, _ = unpack(answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"])
+    answered, _ = _unsqueezed(answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"])
     answered += np.concatenate([each.own_counts for each in grams])
     counts = np.split(answered.view(np.int64), bounds_of([len(each.keys) for each in grams])[1:-1])
     corpus = answers["corpus"][0].as_py()

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,15 @@ def test_bigrams_whose_hashes_share_53_leading_bits_keep_their_own_counts(spark)
     assert_same_rows(rows_of(scores), list(brute_force(rows, priors)))
 
 
+def test_an_n_gram_and_its_answer_travel_in_less_than_seven_bytes():
+    text = prose(random.Random(2), 300_000, "abcdefghijklmnopqrstuvwxyz")
+    texts = pa.record_batch({"doc_id": [1], "held_out": [False], "block": [0], "text": [text]})
+    *_, trigrams = backoff._requests(pa.Table.from_batches(backoff._compressed([texts])), [backoff.KEY_BITS] * 3, 20)
+    _, counts, _ = backoff._requested(trigrams)
+    assert counts.sum() == 300_000
+    assert trigrams.nbytes + backoff._answer(trigrams).nbytes < 7 * len(counts)
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     texts = [""]
     for text in texts:
