@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -78,3 +80,19 @@ def test_components_of_chains_hubs_and_loose_links(strained_spark, links_per_tas
     with scratch_tables(spark) as keep:
         found = dict(rows_of(components(frame(spark, links, "a long, b long"), keep, links_per_task)))
     assert found == smallest_in_group({end for link in links for end in link}, links)
+
+
+def test_a_scratch_table_leaves_no_shuffle_files_and_no_changed_setting(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*")}
+
+    earlier, deadline = shuffle_files(), time.monotonic() + 60
+    with scratch_tables(spark) as keep:
+        kept = keep(spark.range(1000).repartition(3))
+        while shuffle_files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not shuffle_files() - earlier and spark.conf.get(setting) == "false"
+        assert kept.count() == 1000
