@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.columns import LOAD
 from millrace.operators.lookup import lookup
 from millrace.operators.merging import Accumulate
+from millrace.operators.ordered import reused
 from millrace.plans.retail import IS_DELETE, joint_feed, marked_up_total, markup_rate, reported
 from millrace.session import side_by_side
 from millrace.sinks.table import Batch
@@ -72,12 +73,13 @@ class CustomerTables:
         def revised_totals(stored: DataFrame) -> DataFrame:
             return CUSTOMER_TOTALS.merge(anonymised(stored, newly_erased).union(additions))
 
-        side_by_side(
-            sales.sparkSession,
-            lambda: self.customers.revise(batch.number, newly_erased, revised_customers),
-            lambda: self.sales.revise(batch.number, newly_erased, revised_sales),
-            lambda: self.totals.revise(batch.number, changed_totals, revised_totals),
-        )
+        with reused(additions):
+            side_by_side(
+                sales.sparkSession,
+                lambda: self.customers.revise(batch.number, newly_erased, revised_customers),
+                lambda: self.sales.revise(batch.number, newly_erased, revised_sales),
+                lambda: self.totals.revise(batch.number, changed_totals, revised_totals),
+            )
 
     def counts(self) -> dict[str, object]:
         """What the stored tables hold now."""
