@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import lookup
+from millrace.plans.catalog import JOBS, expected_sql
+from tests.comparing import assert_matches_sql
+from tests.made_up_loads import write_loads
 
 
 def test_many_keys_share_a_row_of_the_filter(spark, monkeypatch):
@@ -19,3 +23,12 @@ def test_keys_that_would_fill_the_filter_get_none(spark, monkeypatch):
     monkeypatch.setattr(lookup, "KEY_FILTER_WORDS", 16)
     rows = spark.range(10_000)
     assert lookup.likely_matches(rows, spark.range(5000)) is rows
+
+
+@pytest.mark.parametrize("job", ["refresh_after_corrections"])
+def test_many_new_sales_are_not_broadcast_to_filter_a_few_corrections(strained_spark, tmp_path, monkeypatch, job):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    source = write_loads(tmp_path, 2, sales_raw=12_000, sale_corrections=50)
+    assert_matches_sql(JOBS[job](strained_spark, source), source, expected_sql(JOBS[job]))
+    assert 0 < max(sent) <= 50
