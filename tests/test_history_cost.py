@@ -6,14 +6,17 @@ import pytest
 from pyspark import TaskContext
 
 from millrace.plans.catalog import JOBS, expected_sql
+from millrace.plans.cdc.tables import LIVE_PRODUCTS_SCD2
 from millrace.session import fork_session
-from millrace.settings import UNSLICED_MAX_BYTES
-from tests.comparing import assert_matches_sql
+from millrace.settings import KEY_FILTER_MIN_BYTES, UNSLICED_MAX_BYTES
+from millrace.sinks.workspace import Workspace
+from tests.comparing import assert_matches_sql, physical_plan
 from tests.made_up_loads import write_loads
 
 PARTITIONS = 300
 HISTORIES = [
     "vendor_tables",
+    "scd2_with_deletes",
 ]
 
 
@@ -29,3 +32,13 @@ def test_a_hot_key_does_not_cost_a_task_per_shuffle_partition(spark, tmp_path, j
     result = JOBS[job](wide, source)
     assert tasks_so_far(spark) - before < PARTITIONS
     assert_matches_sql(result, source, expected_sql(JOBS[job]))
+
+
+def test_a_batch_with_most_keys_finds_open_versions_without_a_broadcast_or_a_closed_file(spark, tmp_path):
+    source = write_loads(tmp_path, 1, products_raw=15_000)
+    workspace = Workspace(fork_session(spark, {KEY_FILTER_MIN_BYTES: "0"}))
+    table = LIVE_PRODUCTS_SCD2.update(workspace, source).table
+    for_most, for_few = (table.once_open(workspace.spark.range(keys).toDF("product_id")) for keys in (15_000, 10))
+    assert "Broadcast" not in physical_plan(for_most) and for_most.count() == 10_001
+    assert all("_closed=false" in file for file in for_most.inputFiles())
+    assert for_few.count() == 7
