@@ -18,6 +18,7 @@ HISTORIES = [
     "vendor_tables",
     "scd2_with_deletes",
     "products_cdc_scd2",
+    "scd2_current_versions",
 ]
 
 
