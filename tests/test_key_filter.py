@@ -25,7 +25,7 @@ def test_keys_that_would_fill_the_filter_get_none(spark, monkeypatch):
     assert lookup.likely_matches(rows, spark.range(5000)) is rows
 
 
-@pytest.mark.parametrize("job", ["refresh_after_corrections"])
+@pytest.mark.parametrize("job", ["refresh_after_corrections", "refresh_filtered_view"])
 def test_many_new_sales_are_not_broadcast_to_filter_a_few_corrections(strained_spark, tmp_path, monkeypatch, job):
     sent, broadcast = [], F.broadcast
     monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
