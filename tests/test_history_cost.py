@@ -21,6 +21,7 @@ HISTORIES = [
     "scd2_current_versions",
     "products_cdc_fan_out",
     "cdc_quality_rules",
+    "customers_scd2_by_version",
 ]
 
 
