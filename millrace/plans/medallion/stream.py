@@ -28,6 +28,9 @@ SILVER = "enr_sales_stream"
 # The two ways in which sales reach silver. A table is filled in one of them only.
 IN_PLACE, BY_LOAD = "source_files", "landed_loads"
 
+# Silver reads a batch once, and scanning a file for so many batches is cheaper than writing it again load by load.
+SCANS_PER_COPY = 4
+
 
 class SilverStream:
     """Sales pass through the unstored view ``src_sales_view`` and the markup into ``enr_sales_stream``."""
@@ -66,7 +69,7 @@ def update_streaming_layers(
     workspace: Workspace, source: str, rate: str, loads_at_once: int = 1, loads: slice = slice(None)
 ) -> MergeTable:
     """Carry those waiting ``loads`` of sales through both hops, and return the gold table."""
-    feed = load_feed(workspace, source, "sales_raw", into=SILVER)
+    feed = load_feed(workspace, source, "sales_raw", into=SILVER, loads_in_place=SCANS_PER_COPY * loads_at_once)
     layers = StreamingLayers(workspace, feed, rate)
     for _ in feed.deliveries(loads_at_once, feed.waiting()[loads]):
         layers.run()
