@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark import TaskContext
 
+from millrace.operators.ordered import Slices
 from millrace.plans.catalog import JOBS, expected_sql
 from millrace.plans.cdc.tables import LIVE_PRODUCTS_SCD2
 from millrace.session import fork_session
@@ -14,6 +16,8 @@ from tests.comparing import assert_matches_sql, physical_plan
 from tests.made_up_loads import write_loads
 
 PARTITIONS = 300
+# Fewer than Spark would list by a job of its own.
+FILES = 30
 HISTORIES = [
     "vendor_tables",
     "scd2_with_deletes",
@@ -39,6 +43,25 @@ def test_a_hot_key_does_not_cost_a_task_per_shuffle_partition(spark, tmp_path, j
     assert_matches_sql(result, source, expected_sql(JOBS[job]))
 
 
+def test_the_looks_at_a_hot_key_do_not_cost_a_task_per_file_each(spark, tmp_path):
+    changes = ds.dataset(f"{write_loads(tmp_path, 1, products_raw=80 * FILES)}/products_raw.parquet")
+    source, job = str(tmp_path / "scattered"), JOBS["products_cdc_scd2"]
+    small = {"max_rows_per_file": 80, "max_rows_per_group": 80}
+    ds.write_dataset(changes, f"{source}/products_raw.parquet", format="parquet", **small)
+    task_per_file = fork_session(spark, {UNSLICED_MAX_BYTES: "0", "spark.sql.files.maxPartitionBytes": "1m"})
+    before = tasks_so_far(spark)
+    result = job(task_per_file, source)
+    assert tasks_so_far(spark) - before < 6 * FILES
+    assert_matches_sql(result, source, expected_sql(job))
+
+
+def test_many_rows_of_a_hot_key_are_dealt_evenly_to_several_tasks(spark):
+    rows = spark.range(1_000_000).selectExpr("IF(id < 500000, 0, id) AS key", "id")
+    hot = Slices.of(rows, ["key"], "id").hot_rows(rows, ["key"])
+    sizes = [size for _, size in hot.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 500_000 and len(sizes) > 1 and max(sizes) < 1.1 * min(sizes)
+
+
 def test_a_batch_with_most_keys_finds_open_versions_without_a_broadcast_or_a_closed_file(spark, tmp_path):
     source = write_loads(tmp_path, 1, products_raw=15_000)
     workspace = Workspace(fork_session(spark, {KEY_FILTER_MIN_BYTES: "0"}))
