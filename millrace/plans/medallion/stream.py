@@ -13,7 +13,15 @@ from millrace.columns import LOAD
 from millrace.operators.joins import line_up
 from millrace.operators.merging import KeepNewest
 from millrace.plans.medallion.batch import daily_revenue, with_markup
-from millrace.plans.retail import LOADS_PER_BATCH, load_feed, marked_up_total, markup_rate, reported, with_parsed_date
+from millrace.plans.retail import (
+    LOADS_PER_BATCH,
+    SCANS_PER_COPY,
+    load_feed,
+    marked_up_total,
+    markup_rate,
+    reported,
+    with_parsed_date,
+)
 from millrace.sinks.merge import MergeTable
 from millrace.sinks.table import Batch
 from millrace.sinks.view import temporary_view
@@ -28,9 +36,6 @@ SILVER = "enr_sales_stream"
 # The two ways in which sales reach silver. A table is filled in one of them only.
 IN_PLACE, BY_LOAD = "source_files", "landed_loads"
 
-# Silver reads a batch once, and scanning a file for so many batches is cheaper than writing it again load by load.
-SCANS_PER_COPY = 4
-
 
 class SilverStream:
     """Sales pass through the unstored view ``src_sales_view`` and the markup into ``enr_sales_stream``."""

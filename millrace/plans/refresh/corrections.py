@@ -15,7 +15,7 @@ from millrace.operators.changes import NEWEST
 from millrace.operators.joins import new_and_earlier
 from millrace.operators.lookup import lookup, narrowed_to
 from millrace.operators.merging import Accumulate, Retract
-from millrace.plans.retail import CORRECTIONS, joint_feed, markup_rate, reported, with_parsed_date
+from millrace.plans.retail import CORRECTIONS, SCANS_PER_COPY, joint_feed, markup_rate, reported, with_parsed_date
 from millrace.session import side_by_side
 from millrace.sinks.merge import MergeTable
 from millrace.sinks.table import Batch
@@ -45,12 +45,13 @@ class CorrectedSales:
     """Sales and their corrections arriving together, seen as the state changes that each delivery causes.
 
     The few columns that a later delivery may need of both are kept in the order of ``sale_id``, so that it reads
-    only the pages near the sales that it names.
+    only the pages near the sales that it names. Storing them is a delivery's only scan of the source, so files that
+    mix a few loads need not be copied first.
     """
 
     def __init__(self, workspace: Workspace, source: str, *columns: str, into: str):
         needed = {"sales_raw": ("sale_id", "date", "revenue", *columns), "sale_corrections": ()}
-        self.feed = joint_feed(workspace, source, needed, into)
+        self.feed = joint_feed(workspace, source, needed, into, loads_in_place=SCANS_PER_COPY)
         self._flow, self._columns = into, ("sale_id", LOAD, *columns)
         self._sales, self._corrections = (
             workspace.append_table(f"{into}_{name}", f"What {into} needs of {name}.", ["sale_id"]).create(rows.schema)
@@ -58,25 +59,26 @@ class CorrectedSales:
         )
 
     def apply(self, delivery: Delivery, table: MergeTable, edits: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert the ``edits`` that follow from a delivery's effect, and remember its rows for later ones."""
+        """Remember a delivery's rows for later ones, and upsert the ``edits`` that follow from their effect."""
         sales, corrections = self.feed.read(delivery)
         batch = Batch(self._flow, delivery.number)
         side_by_side(
             self.feed.spark,
-            lambda: table.upsert(edits(self._effect(sales, corrections, batch)), batch.number),
             lambda: self._sales.append(sales, batch),
             lambda: self._corrections.append(corrections.where("sale_id IS NOT NULL"), batch),
         )
+        table.upsert(edits(self._effect(batch)), batch.number)
 
     def no_effect(self) -> DataFrame:
         """No rows, but the columns of an effect."""
         return self._sales.read([]).selectExpr(*self._columns, f"{DELIVERED} AS before", f"{DELIVERED} AS after")
 
-    def _effect(self, new_sales: DataFrame, new_corrections: DataFrame, batch: Batch) -> DataFrame:
+    def _effect(self, batch: Batch) -> DataFrame:
         """The sales rows that a batch adds or alters, with their state ``before`` (null if new) and ``after``.
 
         Of earlier batches, only the sales that this one corrects matter, and the corrections of sales it names.
         """
+        new_sales, new_corrections = self._sales.read([batch]), self._corrections.read([batch])
         corrected_ids = new_corrections.select("sale_id")
         named_ids = corrected_ids.union(new_sales.select("sale_id"))
         sales = new_and_earlier(new_sales, narrowed_to(self._sales.read_before(batch), corrected_ids))

@@ -8,6 +8,7 @@ import pytest
 
 from millrace.plans.catalog import JOBS, expected_sql
 from millrace.plans.retail import load_feed
+from millrace.sinks.merge import MergeTable
 from tests.comparing import assert_matches_sql, physical_plan, rows_of
 from tests.made_up_loads import write_loads
 
@@ -23,6 +24,22 @@ def test_a_whole_run_writes_the_sales_only_to_its_tables(spark, tmp_path, worksp
     assert not copies_of_sales(workspace)
 
 
+@pytest.mark.parametrize("job", ["refresh_filtered_view", "refresh_after_corrections"])
+def test_a_refresh_copies_no_sales_and_resumes_after_storing_a_delivery(spark, tmp_path, workspace, monkeypatch, job):
+    source, upsert = write_loads(tmp_path, 3, sales_raw=60, sale_corrections=50), MergeTable.upsert
+
+    def stop_at_second_batch(table, rows, number):
+        if number == 1:
+            raise InterruptedError
+        upsert(table, rows, number)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(MergeTable, "upsert", stop_at_second_batch)
+        JOBS[job](spark, source, workspace.target)
+    assert_matches_sql(JOBS[job](spark, source, workspace.target), source, expected_sql(JOBS[job]))
+    assert not copies_of_sales(workspace)
+
+
 @pytest.mark.parametrize(("loads", "is_split"), [(4, False), (5, True)])
 def test_a_delivery_of_several_loads_is_one_scan_and_many_loads_are_still_split(tmp_path, workspace, loads, is_split):
     feed = load_feed(workspace, write_loads(tmp_path, loads, sales_raw=2), "sales_raw", into="test", loads_in_place=4)
